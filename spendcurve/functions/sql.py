@@ -1,0 +1,58 @@
+"""Glue between SQL expression text and the DataFrame API."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def double(value: float) -> str:
+    """A DOUBLE literal; a bare ``0.1`` would be read as a DECIMAL."""
+    return f"double('{float(value)!r}')"
+
+
+def identifier(name: str) -> str:
+    """A column name that may hold dots, spaces or quotes."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def distinct_names(wanted: Iterable[str], reserved: Iterable[str] = ()) -> list[str]:
+    """Column names like ``wanted``; one that is already taken gets its position appended.
+
+    Spark compares column names without regard to case, so ``Email`` and ``email`` would clash.
+    """
+    taken, names = {name.casefold() for name in reserved}, []
+    for position, name in enumerate(wanted, start=1):
+        while name.casefold() in taken:
+            name = f"{name}_{position}"
+        taken.add(name.casefold())
+        names.append(name)
+    return names
+
+
+def or_unknown(label: str) -> str:
+    """A grouping label, with nulls gathered under ``unknown``."""
+    return f"coalesce({label}, 'unknown')"
+
+
+def named(**expressions: str) -> list[Column]:
+    """One column per keyword, for ``select``, ``groupBy`` and ``agg``."""
+    return [F.expr(f"{text} AS {identifier(name)}") for name, text in expressions.items()]
+
+
+def with_columns(rows: DataFrame, /, **expressions: str) -> DataFrame:
+    """Add or replace one column per keyword."""
+    return rows.withColumns({name: F.expr(text) for name, text in expressions.items()})
+
+
+def computed_once(rows: DataFrame, /, **expressions: str) -> DataFrame:
+    """Add costly columns so that each is evaluated once per row.
+
+    Spark pushes a filter below a plain projection by repeating the projected expression in it. A
+    generator's output cannot be inlined that way, while filters on other columns still pass
+    through to the scan.
+    """
+    fields = ", ".join(f"'{name}', {text}" for name, text in expressions.items())
+    return rows.selectExpr("*", f"inline(array(named_struct({fields})))")

@@ -1,0 +1,137 @@
+"""Handing sorted rows to numpy inside a task, and its results back to Spark.
+
+A grouped UDF pays for an Arrow round trip per group, which outweighs the arithmetic when there are
+millions of small segments. These helpers stream whole partitions instead and find the groups in
+them, holding about one Arrow batch at a time.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from typing import NamedTuple, TypeVar
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+T = TypeVar("T")
+
+# How many numbers are gathered before they are solved or sent back together.
+CHUNK_SIZE = 500_000
+
+
+class Block(NamedTuple):
+    """Periods of one segment: a matrix row per period, a column per channel, then the target."""
+
+    key: tuple
+    periods: np.ndarray
+    channels: tuple[str, ...]
+    matrix: np.ndarray
+
+
+def by_segment(rows: DataFrame, by: Sequence[str], *order: str) -> DataFrame:
+    """Bring each segment's rows together, in ``order``. Only for rows already summarised."""
+    gathered = rows.repartition(*by) if by else rows.repartition(1)
+    return gathered.sortWithinPartitions(*by, *order)
+
+
+def chunks(items: Iterable[T], size: Callable[[T], int]) -> Iterator[list[T]]:
+    """Cut ``items`` into lists whose sizes add up to about ``CHUNK_SIZE``."""
+    chunk, total = [], 0
+    for item in items:
+        chunk.append(item)
+        total += size(item)
+        if total >= CHUNK_SIZE:
+            yield chunk
+            chunk, total = [], 0
+    if chunk:
+        yield chunk
+
+
+def _row_size(row: tuple) -> int:
+    return sum(len(value) if isinstance(value, (np.ndarray, list)) else 1 for value in row)
+
+
+def map_partitions(
+    rows: DataFrame,
+    kernel: Callable[[Iterator[pa.RecordBatch]], Iterable[tuple]],
+    keys: Sequence[str],
+    fields: str,
+) -> DataFrame:
+    """Run ``kernel`` on each partition; it yields tuples of the ``keys`` and then ``fields``."""
+    key_fields = [rows.schema[key] for key in keys]
+    schema = StructType([*key_fields, *StructType.fromDDL(fields)]).toNullable()
+    arrow_schema = to_arrow_schema(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Unusable input travels as NaN or infinity and is reported per segment.
+        with np.errstate(invalid="ignore", over="ignore", divide="ignore"):
+            for chunk in chunks(kernel(batches), _row_size):
+                columns = map(pa.array, zip(*chunk), arrow_schema.types)
+                yield pa.RecordBatch.from_arrays(list(columns), schema=arrow_schema)
+
+    return rows.mapInArrow(run, schema)
+
+
+def key_tuples(batch: pa.RecordBatch, n_keys: int) -> list[tuple]:
+    """The first ``n_keys`` values of each row."""
+    columns = [column.to_pylist() for column in batch.columns[:n_keys]]
+    return list(zip(*columns)) if columns else [()] * len(batch)
+
+
+def _run_starts(batch: pa.RecordBatch, n_keys: int) -> np.ndarray:
+    """Flag the rows whose first ``n_keys`` values differ from those of the row before."""
+    starts = np.arange(len(batch)) == 0
+    for column in batch.columns[:n_keys]:
+        codes = column.dictionary_encode(null_encoding="encode").indices.to_numpy()
+        starts[1:] |= codes[1:] != codes[:-1]
+    return starts
+
+
+def _whole_runs(batches: Iterable[pa.RecordBatch], n_keys: int) -> Iterator[pa.RecordBatch]:
+    """Move batch borders so that rows with the same first ``n_keys`` values stay together."""
+    held = []
+    for batch in filter(len, batches):
+        batch = pa.concat_batches([*held, batch])
+        last_start = int(np.flatnonzero(_run_starts(batch, n_keys))[-1])
+        if last_start:
+            yield batch.slice(0, last_start)
+        held = [batch.slice(last_start)]
+    yield from held
+
+
+def dense_blocks(
+    batches: Iterable[pa.RecordBatch], n_keys: int, whole_segments: bool = False
+) -> Iterator[Block]:
+    """Turn cells, sorted by key and period, into matrices with 0 for idle channels.
+
+    The columns are the keys, period, channel, the cell's value and its part of the target. A null
+    becomes NaN. A long segment comes as several blocks unless ``whole_segments`` is set.
+    """
+    for batch in _whole_runs(batches, n_keys if whole_segments else n_keys + 1):
+        period, channel, value, target = batch.columns[n_keys:]
+        period, value, target = (c.to_numpy(zero_copy_only=False) for c in (period, value, target))
+        channel = channel.dictionary_encode()
+        names, ranks = np.unique(channel.dictionary.to_numpy(False), return_inverse=True)
+
+        new_segment, new_period = _run_starts(batch, n_keys), _run_starts(batch, n_keys + 1)
+        starts, period_starts = np.flatnonzero(new_segment), np.flatnonzero(new_period)
+        periods, targets = period[period_starts], np.add.reduceat(target, period_starts)
+
+        # Number the periods, and the pairs of segment and channel, through the whole batch.
+        segment, row = np.cumsum(new_segment) - 1, np.cumsum(new_period) - 1
+        pair = segment * len(names) + ranks[channel.indices.to_numpy()]
+        pairs, column = np.unique(pair, return_inverse=True)
+        labels = names[pairs % len(names)].tolist()
+
+        cell_at = [*starts.tolist(), len(batch)]
+        row_at = [*row[starts].tolist(), len(periods)]
+        column_at = [*np.minimum.reduceat(column, starts).tolist(), len(pairs)]
+        for i, key in enumerate(key_tuples(batch.take(starts), n_keys)):
+            cells, rows, columns = (slice(*at[i : i + 2]) for at in (cell_at, row_at, column_at))
+            matrix = np.zeros((rows.stop - rows.start, columns.stop - columns.start + 1))
+            matrix[row[cells] - rows.start, column[cells] - columns.start] = value[cells]
+            matrix[:, -1] = targets[rows]
+            yield Block(key, periods[rows], tuple(labels[columns]), matrix)

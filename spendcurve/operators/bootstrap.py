@@ -1,0 +1,57 @@
+"""Refitting the portfolio's model to resampled periods (Efron, 1979)."""
+
+from __future__ import annotations
+
+import math
+
+import numpy as np
+from pyspark.sql import DataFrame
+
+from spendcurve import defaults
+from spendcurve.functions.sql import named
+from spendcurve.operators.blocks import dense_blocks, map_partitions
+from spendcurve.operators.models import accepted, fit_moments
+from spendcurve.operators.moments import MOMENT_FIELDS, Moments
+
+# The "resample" that holds every period once.
+ORIGINAL = -1
+
+HASH_BUCKETS = 4096
+PERIODS_PER_SHARD = 512
+
+
+def bootstrap_models(
+    cells: DataFrame, n_resamples: int, alpha: float = defaults.RIDGE_ALPHA, seed: int = 0
+) -> DataFrame:
+    """One model per ``resample``, each from as many periods as there are, drawn with replacement.
+
+    No resample is ever put together. Periods are hashed into shards, a multinomial draw decides how
+    many of a resample's periods come from each shard, and each shard draws its own and sends on
+    their moments. The draws depend only on the data and ``seed``. ``cells`` is read twice.
+    """
+    bucket = f"pmod(hash(period), {HASH_BUCKETS})"
+    buckets = cells.select("period").distinct().groupBy(*named(bucket=bucket)).count().collect()
+    n_periods = sum(count for _, count in buckets)
+    n_shards = min(max(math.ceil(n_periods / PERIODS_PER_SHARD), 1), HASH_BUCKETS)
+    shares = np.zeros(n_shards)
+    for number, count in sorted(buckets):
+        shares[number % n_shards] += count / n_periods
+
+    def resample(batches):
+        quotas = np.random.default_rng(seed).multinomial(n_periods, shares.clip(0, 1), n_resamples)
+        for (shard,), _, channels, matrix in dense_blocks(batches, 1, whole_segments=True):
+            yield ORIGINAL, *Moments.of(channels, matrix).to_row()
+            random = np.random.default_rng([seed, shard + 1])
+            for number in np.flatnonzero(quotas[:, shard]).tolist():
+                drawn = random.integers(len(matrix), size=quotas[number, shard])
+                yield number, *Moments.of(channels, matrix[drawn]).to_row()
+
+    shards = (
+        cells.selectExpr(
+            f"{bucket} % {n_shards} AS shard", "period", "channel", "log1p(spend)", "revenue"
+        )
+        .repartitionById(n_shards, "shard")
+        .sortWithinPartitions("shard", "period", "channel")
+    )
+    pieces = map_partitions(shards, resample, [], f"resample INT, {MOMENT_FIELDS}")
+    return accepted(fit_moments(pieces, ["resample"], alpha))

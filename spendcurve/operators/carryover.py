@@ -1,0 +1,72 @@
+"""Spend that keeps working on later days: geometric carry-over, also called adstock."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+import numpy as np
+from pyspark.sql import DataFrame
+
+from spendcurve import defaults
+from spendcurve.functions.sql import with_columns
+from spendcurve.operators.blocks import by_segment, dense_blocks, map_partitions
+from spendcurve.operators.models import FIT_FIELDS, Fit, accepted, check_penalties, solve_fits
+from spendcurve.operators.moments import Moments
+from spendcurve.operators.skew import over
+
+DECAYS = (0.0, 0.3, 0.6)
+# A slower decay is chosen only if it raises r2 by more than this.
+R2_MARGIN = 1e-9
+
+
+def daily_series(daily_cells: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each segment's days in order, as input for ``dense_blocks``; credits count as no spend.
+
+    The cells must be sums per day, so a segment has at most one row per calendar day and channel,
+    whatever its share of the raw rows.
+    """
+    days = daily_cells.selectExpr(
+        *by, "unix_date(period) AS day", "channel", "greatest(spend, 0D) AS spend", "revenue"
+    )
+    return by_segment(days, by, "day", "channel")
+
+
+def carry_over(days: np.ndarray, spend: np.ndarray, decays: Sequence[float]) -> np.ndarray:
+    """The stock per decay, day and channel: all spend so far, faded once per calendar day.
+
+    Each step doubles how many earlier days a stock includes, so there is no loop over days.
+    """
+    rates = np.array(decays)[:, None, None]
+    stock = np.repeat(spend[None], len(rates), axis=0)
+    reach = 1
+    while reach < len(days):
+        stock[:, reach:] += rates ** (days[reach:] - days[:-reach])[:, None] * stock[:, :-reach]
+        reach *= 2
+    return stock
+
+
+def fit_carryover_models(
+    daily_cells: DataFrame,
+    by: Sequence[str],
+    decays: Sequence[float] = DECAYS,
+    alpha: float = defaults.RIDGE_ALPHA,
+) -> DataFrame:
+    """Each segment's model on ``ln(1 + stock)``, with the ``decay`` that explains revenue best."""
+    if not all(0 <= decay < 1 for decay in decays):
+        raise ValueError(f"a decay must be at least 0 and below 1, got {decays}")
+    n_keys, alphas, decays = len(by), check_penalties(alpha), [float(decay) for decay in decays]
+
+    def candidates(batches):
+        for key, days, channels, matrix in dense_blocks(batches, n_keys, whole_segments=True):
+            for decay, stock in zip(decays, carry_over(days, matrix[:, :-1], decays)):
+                moments = Moments.of(channels, np.column_stack([np.log1p(stock), matrix[:, -1]]))
+                yield Fit((*key, decay), moments, moments)
+
+    def fit(batches):
+        return solve_fits(candidates(batches), alphas)
+
+    fits = map_partitions(daily_series(daily_cells, by), fit, by, f"decay DOUBLE, {FIT_FIELDS}")
+    scored = with_columns(accepted(fits), best=f"max(r2) {over(by)}")
+    good_enough = f"r2 IS NULL OR r2 >= best - {R2_MARGIN}"
+    ranked = with_columns(scored, chosen=f"min(IF({good_enough}, decay, NULL)) {over(by)}")
+    return ranked.where("decay = chosen").drop("best", "chosen")

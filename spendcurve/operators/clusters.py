@@ -1,0 +1,70 @@
+"""Peer groups of segments with a similar channel mix."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from functools import partial
+
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
+
+from spendcurve.functions.money import money_sum
+from spendcurve.functions.sql import named, with_columns
+from spendcurve.operators.skew import attach, over
+from spendcurve.sources.outputs import concurrently
+from spendcurve.sources.workspace import materialize
+
+# Shares that agree to this many decimals belong to the same mix.
+SHARE_DECIMALS = 12
+
+
+def channel_mixes(facts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each segment's ``mix``: its share of spend on every channel of the table, in name order.
+
+    A channel's total counts as 0 if credits outweigh it; a segment without any spend has no mix.
+    """
+    totals = facts.groupBy(*by, "channel").agg(*named(spend=money_sum("cost")))
+    totals = materialize(totals.where("spend > 0"))
+    names = totals.select("channel").distinct()
+    channels = names.agg(*named(channels="sort_array(collect_list(channel))"))
+    spends = "map_from_entries(collect_list(struct(channel, spend)))"
+    segments = totals.groupBy(*by).agg(*named(spends=spends, total=money_sum("spend")))
+    share = f"rint(coalesce(try_element_at(spends, name), 0D) / total * 1e{SHARE_DECIMALS})"
+    mix = f"transform(channels, name -> {share} / 1e{SHARE_DECIMALS}) AS mix"
+    return attach(segments, channels, [], spread=", ".join(by)).selectExpr(*by, mix)
+
+
+def _best_kmeans(points: DataFrame, k: int, n_starts: int, seed: int) -> KMeansModel:
+    """The tightest of several k-means runs, preferring those that leave no cluster empty."""
+    runs = (KMeans(k=k, seed=seed + i, initSteps=5, maxIter=200, tol=1e-5) for i in range(n_starts))
+    models = concurrently(points.sparkSession, [partial(run.fit, points) for run in runs])
+    return min(models, key=lambda m: (m.summary.clusterSizes.count(0), m.summary.trainingCost))
+
+
+def cluster_mixes(
+    mixes: DataFrame, by: Sequence[str], k: int, *, n_starts: int = 4, seed: int = 0
+) -> DataFrame:
+    """Each segment's cluster_no, from 0 without gaps, and its distance from the cluster's mean.
+
+    With at most ``k`` distinct mixes, each is a cluster of its own.
+    """
+    mixes = materialize(mixes.sortWithinPartitions(*by))
+    if mixes.select("mix").distinct().limit(k + 1).count() <= k:
+        labelled = with_columns(mixes, label="mix")
+    else:
+        points = mixes.withColumn("features", array_to_vector("mix"))
+        model = _best_kmeans(points, k, n_starts, seed)
+        labelled = model.transform(points).withColumnRenamed("prediction", "label")
+
+    shares = labelled.selectExpr("label", "posexplode(mix) AS (place, share)")
+    means = shares.groupBy("label", "place").agg(*named(share="avg(share)"))
+    centres = means.groupBy("label").agg(
+        *named(centre="sort_array(collect_list(struct(place, share))).share")
+    )
+    # There are at most k centres, so they can be numbered in one task.
+    numbered = with_columns(centres, cluster_no=f"row_number() {over([], ['centre DESC'])} - 1")
+    squares = "zip_with(mix, centre, (own, mean) -> (own - mean) * (own - mean))"
+    distance = f"sqrt(aggregate({squares}, 0D, (total, square) -> total + square)) AS distance"
+    members = attach(labelled, numbered, ["label"], spread=", ".join(by))
+    return members.selectExpr(*by, "cluster_no", distance)

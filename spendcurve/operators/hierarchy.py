@@ -1,0 +1,191 @@
+"""Fitting all segments jointly, so that thin histories borrow from their peer group.
+
+Coefficients are measured relative to a segment's typical revenue, which makes large and small
+segments comparable. They scatter normally around a mean per group and channel, with a spread per
+group that is learned by maximum marginal likelihood (empirical Bayes). The fit alternates between
+two Spark steps, as in expectation propagation (Minka, 2001): each segment reports what its own
+history says about each coefficient, and an aggregation turns everyone else's reports into that
+segment's prior.
+"""
+
+from __future__ import annotations
+
+import zlib
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
+
+import numpy as np
+from pyspark.sql import DataFrame
+
+from spendcurve import defaults
+from spendcurve.functions.sql import double, named, with_columns
+from spendcurve.operators.blocks import map_partitions
+from spendcurve.operators.moments import NOISE, Moments, read_moments
+from spendcurve.operators.ridge import solve_nonnegative
+from spendcurve.operators.skew import attach
+from spendcurve.sources.workspace import materialize
+
+# Standard deviations between segments from which each group's is chosen.
+SPREADS = tuple(np.geomspace(0.001, 1.0, 25).tolist())
+# Variance of a relative coefficient, and of relative revenue noise, before any data is seen.
+VAGUE_VARIANCE = 1.0
+VAGUE_NOISE = 0.25
+# A group's noise level counts for this many periods of a segment's own residuals.
+NOISE_PERIODS = 4.0
+INTERVAL = (0.05, 0.95)
+
+_PRIOR = ("prior_mean", "prior_variance", "prior_noise")
+
+
+class _Posterior(NamedTuple):
+    """A segment's normal prior and posterior, in units of its revenue ``scale``."""
+
+    scale: float
+    prior_mean: np.ndarray
+    prior_variance: np.ndarray
+    noise: float
+    precision: np.ndarray
+    covariance: np.ndarray
+    mean: np.ndarray
+
+
+def _update(moments: Moments, prior_mean, prior_variance, prior_noise: float) -> _Posterior:
+    prior_mean, prior_variance = np.array(prior_mean), np.array(prior_variance)
+    scale = float(np.sqrt(moments.mean[-1] ** 2 + moments.scatter[-1, -1] / moments.n))
+    unit = scale or 1.0
+    gram, cross = moments.scatter[:-1, :-1], moments.scatter[:-1, -1] / unit
+
+    loose = np.linalg.inv(gram + prior_noise / VAGUE_VARIANCE * np.eye(len(gram)))
+    unexplained = max(moments.scatter[-1, -1] / unit**2 - cross @ loose @ cross, 0.0)
+    spare_periods = max(moments.n - 1 - np.vdot(loose, gram), 0.0)
+    noise = (unexplained + NOISE_PERIODS * prior_noise) / (spare_periods + NOISE_PERIODS)
+
+    precision = gram / noise + np.diag(1 / prior_variance)
+    covariance = np.linalg.inv(precision)
+    mean = covariance @ (cross / noise + prior_mean / prior_variance)
+    return _Posterior(scale, prior_mean, prior_variance, noise, precision, covariance, mean)
+
+
+def _posteriors(batches, n_keys: int) -> Iterator[tuple[tuple, Moments, _Posterior]]:
+    for leading, moments in read_moments(batches, n_keys + len(_PRIOR)):
+        yield leading[:n_keys], moments, _update(moments, *leading[n_keys:])
+
+
+def _own_evidence(segments: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per segment and channel, the estimate and precision that remain without that one prior."""
+    n_keys = len(keys)
+
+    def report(batches):
+        for key, moments, post in _posteriors(batches, n_keys):
+            variance = post.covariance.diagonal()
+            precision = 1 / variance - 1 / post.prior_variance
+            informative = (precision * variance > 1e-9) & (post.scale > 0)
+            estimate = (post.mean / variance - post.prior_mean / post.prior_variance) / precision
+            values = np.where(informative, [estimate, precision], 0.0).tolist()
+            for row in zip(moments.channels, *values):
+                yield *key, *row, post.noise
+
+    fields = "channel STRING, estimate DOUBLE, precision DOUBLE, noise DOUBLE"
+    return map_partitions(segments.select(*keys, *_PRIOR, *Moments._fields), report, keys, fields)
+
+
+def _peer_priors(evidence: DataFrame, by: Sequence[str], group: str) -> DataFrame:
+    """Learn each group's spread, and give each segment the prior that its peers imply."""
+    weight = "precision / (1 + precision * spread * spread)"
+    spreads = f"explode(array({', '.join(map(double, SPREADS))})) AS spread"
+    sums = named(
+        weights=f"sum({weight}) + {double(1 / VAGUE_VARIANCE)}",
+        weighted=f"sum({weight} * estimate)",
+        misfit=f"sum({weight} * estimate * estimate + log1p(precision * spread * spread))",
+        noises="sum(noise)",
+        reports="count(*)",
+    )
+    trials = materialize(
+        evidence.selectExpr("*", spreads).groupBy(group, "channel", "spread").agg(*sums)
+    )
+    fit = named(
+        deviance="sum(misfit - weighted * weighted / weights + ln(weights))",
+        prior_noise="sum(noises) / sum(reports)",
+    )
+    learned = (
+        trials.groupBy(group, "spread")
+        .agg(*fit)
+        .groupBy(group)
+        .agg(*named(spread="min(struct(deviance, spread)).spread", prior_noise="max(prior_noise)"))
+    )
+    pooled = trials.join(learned, [group, "spread"])
+
+    others = f"(weights - {weight})"
+    prior = f"""struct(channel,
+        (weighted - {weight} * estimate) / {others} AS mean,
+        spread * spread + 1 / {others} AS variance)"""
+    return (
+        attach(evidence, pooled, [group, "channel"], spread=", ".join(by))
+        .groupBy(*by, "spread", "prior_noise")
+        .agg(*named(priors=f"sort_array(collect_list({prior}))"))
+        .selectExpr("*", "priors.mean AS prior_mean", "priors.variance AS prior_variance")
+    )
+
+
+def _split_budget(coefs: np.ndarray, budget: float) -> np.ndarray:
+    """The optimal spends for each row of coefficients."""
+    leading = np.cumsum(-np.sort(-coefs), axis=1)
+    margin = (leading / (budget + np.arange(1, coefs.shape[1] + 1))).max(axis=1, keepdims=True)
+    return np.where(margin > 0, np.maximum(coefs / margin - 1, 0.0), budget / coefs.shape[1])
+
+
+def _with_interval(draws: np.ndarray) -> list[np.ndarray]:
+    """The first row, and the ends of an interval that covers it and most of the other rows."""
+    low, high = np.quantile(draws[1:], INTERVAL, axis=0)
+    return [draws[0], np.minimum(low, draws[0]), np.maximum(high, draws[0])]
+
+
+def fit_hierarchy(
+    moments: DataFrame,
+    by: Sequence[str],
+    group: str,
+    budget: float = defaults.BUDGET,
+    *,
+    n_passes: int = 2,
+    n_draws: int = 200,
+    seed: int = 0,
+) -> DataFrame:
+    """Per segment and channel: coef and optimal_spend, each with a 90% interval, and ``borrowed``.
+
+    ``moments`` has one merged, fittable row per segment, with its ``group``. The coef is the most
+    likely non-negative one. Intervals come from posterior draws, each moved to the nearest
+    non-negative coefficients and planned in full. ``borrowed`` runs from 0, for a coef that the
+    segment's history settles alone, to 1, for one that it leaves to the peers.
+    """
+    if n_passes < 1 or n_draws < 2:
+        raise ValueError("the fit needs at least one pass and two draws")
+    keys, n_keys = [*by, group], len(by) + 2
+    moments = materialize(moments)
+    segments = with_columns(
+        moments,
+        prior_mean="array_repeat(0D, size(channels))",
+        prior_variance=f"array_repeat({double(VAGUE_VARIANCE)}, size(channels))",
+        prior_noise=double(VAGUE_NOISE),
+    )
+    for _ in range(n_passes):
+        evidence = materialize(_own_evidence(segments, keys))
+        segments = moments.join(_peer_priors(evidence, by, group), list(by))
+
+    def summarise(batches):
+        for key, (channels, n, *_), post in _posteriors(batches, n_keys):
+            random = np.random.default_rng([seed, zlib.crc32(repr(key[:-1]).encode())])
+            shocks = random.standard_normal((n_draws + 1, len(channels)))
+            shocks[0] = 0.0
+            pulls = post.precision @ post.mean + shocks @ np.linalg.cholesky(post.precision).T
+            precision = np.broadcast_to(post.precision, (len(pulls), *post.precision.shape))
+            coefs = post.scale * solve_nonnegative(precision, pulls, NOISE * np.abs(pulls))
+            borrowed = np.minimum(post.covariance.diagonal() / post.prior_variance, 1.0)
+            columns = [*_with_interval(coefs), *_with_interval(_split_budget(coefs, budget))]
+            for row in zip(channels, *np.array([*columns, borrowed]).tolist()):
+                yield *key, *row, n
+
+    fields = """
+        channel STRING, coef DOUBLE, coef_low DOUBLE, coef_high DOUBLE, optimal_spend DOUBLE,
+        spend_low DOUBLE, spend_high DOUBLE, borrowed DOUBLE, n_periods BIGINT"""
+    inputs = segments.select(*keys, "spread", *_PRIOR, *Moments._fields)
+    return map_partitions(inputs, summarise, [*keys, "spread"], fields)

@@ -1,0 +1,51 @@
+"""Predicting the ROI of campaign rows that lack one."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from spendcurve import defaults
+from spendcurve.functions.sql import double, named, with_columns
+from spendcurve.operators.skew import attach
+from spendcurve.sources.workspace import materialize
+
+# ROI is binned on an asinh scale, even near 0 and relative further out. That leaves a bounded
+# number of bins for any doubles, so a median's buffer does not grow with its group.
+BINS_PER_UNIT = 500
+# A group's own median counts half once it rests on this many facts.
+HALF_TRUST = 4
+
+
+def _medians(bins: DataFrame, by: Sequence[str], name: str) -> DataFrame:
+    columns = {
+        f"{name}_roi": f"sinh(percentile(bin, 0.5, n_facts) / {BINS_PER_UNIT})",
+        f"{name}_trust": f"sum(n_facts) / (sum(n_facts) + {HALF_TRUST})",
+    }
+    return bins.groupBy(*by).agg(*named(**columns))
+
+
+def _towards(prior: str, name: str, start: str | None = None) -> str:
+    """``prior``, moved by the trusted part of the way from ``start`` to a group's median."""
+    return f"({prior} + coalesce({name}_trust * ({name}_roi - {start or prior}), 0D))"
+
+
+def predict_roi(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """Add predicted_roi to ``rows``, learned from the facts in ``known`` alone.
+
+    The median, which minimises absolute error, is taken per advertiser and channel. Where few facts
+    back it, it gives way to the channel's median shifted by how the advertiser does overall.
+    """
+    pair = ["advertiser_id", "channel"]
+    binned = known.groupBy(*pair, *named(bin=f"rint(asinh(least(roi, 1e150)) * {BINS_PER_UNIT})"))
+    bins = materialize(binned.agg(*named(n_facts="count(*)")))
+    levels = {"overall": [], "channel": ["channel"], "advertiser": ["advertiser_id"], "pair": pair}
+    joined = rows
+    for name, keys in levels.items():
+        joined = attach(joined, _medians(bins, keys, name), keys, spread="period, cost")
+
+    overall = "coalesce(overall_roi, 0D)"
+    expected = _towards(_towards(overall, "channel"), "advertiser", start=overall)
+    predicted = f"greatest({_towards(expected, 'pair')}, {double(defaults.ROI_FLOOR)})"
+    return with_columns(joined, predicted_roi=predicted).select(*rows.columns, "predicted_roi")

@@ -1,0 +1,203 @@
+"""The response model: ``revenue = intercept + sum(coef * ln(1 + spend))`` with every coef >= 0.
+
+It minimises the summed squared errors plus ``alpha`` times the summed squared coefficients. Each
+period of a segment is one observation, in which an idle channel counts as spend 0.
+"""
+
+from __future__ import annotations
+
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
+from typing import NamedTuple
+
+import numpy as np
+from pyspark.sql import DataFrame
+
+from spendcurve import defaults
+from spendcurve.functions.money import money_sum
+from spendcurve.functions.response import response
+from spendcurve.functions.sql import named, with_columns
+from spendcurve.operators.blocks import chunks, map_partitions
+from spendcurve.operators.moments import (
+    NOISE,
+    Moments,
+    gather_moments,
+    merge_runs,
+    partial_moments,
+    read_moments,
+)
+from spendcurve.operators.ridge import solve_nonnegative
+from spendcurve.operators.skew import attach
+
+MODEL_FIELDS = "coefs MAP<STRING, DOUBLE>, intercept DOUBLE, r2 DOUBLE, n_periods BIGINT"
+MODEL_COLUMNS = ("coefs", "intercept", "r2", "n_periods")
+FIT_FIELDS = f"""
+    {MODEL_FIELDS}, reason STRING, alpha DOUBLE, n_scored BIGINT, sse DOUBLE, baseline_sse DOUBLE"""
+
+# Reasons for which a segment has no model.
+NO_FACTS = "no_usable_rows"
+OUTSIDE_DOMAIN = "spend_outside_log_domain"
+OVERFLOW = "target_overflow"
+
+
+class Fit(NamedTuple):
+    """A model to fit to ``train`` and to score on ``test``; both cover the same channels."""
+
+    key: tuple
+    train: Moments
+    test: Moments
+
+
+def _stack(moments: Iterable[Moments]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    _, n, mean, scatter = zip(*moments)
+    return np.array(n), np.array(mean), np.array(scatter)
+
+
+def _squared_error(stack: tuple, coefs: np.ndarray, intercept: np.ndarray) -> np.ndarray:
+    n, mean, scatter = stack
+    weights = np.column_stack([-coefs, np.ones(len(coefs))])
+    spread = np.einsum("pi,pij,pj->p", weights, scatter, weights)
+    bias = np.einsum("pi,pi->p", weights, mean) - intercept
+    return np.maximum(spread, 0.0) + n * bias**2
+
+
+def _solve_alike(fits: list[Fit], alphas: Sequence[float]) -> Iterator[tuple]:
+    """Rows of ``FIT_FIELDS`` for fits that have the same number of channels."""
+    train, test = _stack(fit.train.denoised() for fit in fits), _stack(fit.test for fit in fits)
+    n, mean, scatter = train
+    gram, cross, total = scatter[:, :-1, :-1], scatter[:, :-1, -1], scatter[:, -1, -1]
+    target_size = np.hypot(np.sqrt(total), np.sqrt(n) * mean[:, -1])
+    noise = NOISE * np.sqrt(np.einsum("pii->pi", gram)) * target_size[:, None]
+    baseline_sse = _squared_error(test, np.zeros_like(cross), mean[:, -1])
+    for alpha in alphas:
+        coefs = solve_nonnegative(gram + alpha * np.eye(cross.shape[1]), cross, noise)
+        intercept = mean[:, -1] - np.einsum("pi,pi->p", coefs, mean[:, :-1])
+        r2 = np.where(total > 0, 1 - _squared_error(train, coefs, intercept) / total, 1.0)
+        results = (coefs, intercept, r2, _squared_error(test, coefs, intercept), baseline_sse)
+        for fit, betas, base, score, *errors in zip(fits, *(part.tolist() for part in results)):
+            channels, count = fit.train.channels, fit.train.n
+            model = (list(zip(channels, betas)), base, score if count > 1 else None, count)
+            yield *fit.key, *model, None, alpha, fit.test.n, *errors
+
+
+def solve_fits(fits: Iterable[Fit], alphas: Sequence[float]) -> Iterator[tuple]:
+    """Inside a task: a row of ``FIT_FIELDS`` for each fit and penalty."""
+    for chunk in chunks(fits, lambda fit: fit.train.scatter.size):
+        alike = defaultdict(list)
+        for fit in chunk:
+            if fit.train.is_finite():
+                alike[len(fit.train.channels)].append(fit)
+                continue
+            reason = OUTSIDE_DOMAIN if np.isnan(fit.train.mean[:-1]).any() else OVERFLOW
+            for alpha in alphas:
+                yield *fit.key, None, None, None, fit.train.n, reason, alpha, None, None, None
+        for group in alike.values():
+            yield from _solve_alike(group, alphas)
+
+
+def check_penalties(*alphas: float) -> list[float]:
+    """The penalties as floats. Only a positive one makes the best fit unique."""
+    if not all(0 < alpha < float("inf") for alpha in alphas):
+        raise ValueError(f"the ridge penalty must be positive, got {alphas}")
+    return [float(alpha) for alpha in alphas]
+
+
+def fit_moments(
+    pieces: DataFrame, by: Sequence[str] = (), alpha: float = defaults.RIDGE_ALPHA
+) -> DataFrame:
+    """Merge each segment's moments and fit them: one row of ``FIT_FIELDS``, scored in sample."""
+    n_keys, alphas = len(by), check_penalties(alpha)
+
+    def fit(batches):
+        merged = merge_runs(read_moments(batches, n_keys))
+        return solve_fits((Fit(key, moments, moments) for key, moments in merged), alphas)
+
+    return map_partitions(gather_moments(pieces, by), fit, by, FIT_FIELDS)
+
+
+def try_fit_models(
+    cells: DataFrame,
+    by: Sequence[str] = (),
+    alpha: float = defaults.RIDGE_ALPHA,
+    target: str = "revenue",
+) -> DataFrame:
+    """One row per segment: its model, or null coefs and the ``reason`` for that."""
+    fits = fit_moments(partial_moments(cells, by, target=target), by, alpha)
+    return fits.select(*by, *MODEL_COLUMNS, "reason")
+
+
+def accepted(outcomes: DataFrame) -> DataFrame:
+    """The rows that have no ``reason`` against them."""
+    return outcomes.where("reason IS NULL").drop("reason")
+
+
+def refused(outcomes: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The key and ``reason`` of the rows that have one."""
+    return outcomes.where("reason IS NOT NULL").select(*by, "reason")
+
+
+def fit_models(
+    cells: DataFrame,
+    by: Sequence[str] = (),
+    alpha: float = defaults.RIDGE_ALPHA,
+    target: str = "revenue",
+) -> DataFrame:
+    """The model of each segment that has one."""
+    return accepted(try_fit_models(cells, by, alpha, target))
+
+
+def cover_segments(segments: DataFrame, outcomes: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Join ``try_fit_models`` to the expected segments, giving those without facts a reason too."""
+    covered = join_segments(segments, outcomes, by, "left")
+    return with_columns(covered, reason=f"IF(n_periods IS NULL, '{NO_FACTS}', reason)")
+
+
+def join_segments(
+    left: DataFrame, right: DataFrame, by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join tables with one row per segment, also when the only segment has no key."""
+    return left.join(right, list(by), how) if by else attach(left, right, by, "0", how)
+
+
+def coefficients(models: DataFrame) -> DataFrame:
+    """Fitted models with one row per channel: channel and coef in place of coefs."""
+    return models.selectExpr("*", "explode(coefs) AS (channel, coef)").drop("coefs")
+
+
+def lookup_coefs(
+    rows: DataFrame, models: DataFrame, by: Sequence[str], spread: str, strict: bool = False
+) -> DataFrame:
+    """Add has_model, known_channel and the coef of each row's exact ``channel``.
+
+    An unknown channel has coef 0, or fails the job with ``strict``.
+    """
+    joined = attach(rows, models.select(*by, "coefs"), by, spread, "left")
+    found = "try_element_at(coefs, channel)"
+    error = "raise_error(concat('no coefficient for channel ', coalesce(channel, 'NULL')))"
+    return with_columns(
+        joined,
+        has_model="coefs IS NOT NULL",
+        known_channel=f"{found} IS NOT NULL",
+        coef=f"coalesce({found}, {error if strict else '0D'})",
+    ).drop("coefs")
+
+
+def score_cells(
+    cells: DataFrame, models: DataFrame, by: Sequence[str] = (), keep: Sequence[str] = ()
+) -> DataFrame:
+    """Add each cell's modelled ``contribution``, the intercept and the model's ``keep`` columns."""
+    coefs = coefficients(models.select(*by, "coefs", "intercept", *keep))
+    joined = attach(cells, coefs, [*by, "channel"], spread="period")
+    return with_columns(joined, contribution=response("coef", "spend"))
+
+
+def score_periods(
+    cells: DataFrame, models: DataFrame, by: Sequence[str] = (), keep: Sequence[str] = ()
+) -> DataFrame:
+    """Each period's revenue beside its incremental_revenue and fitted_revenue."""
+    totals = named(
+        revenue=money_sum("revenue"),
+        incremental_revenue="sum(contribution)",
+        fitted_revenue="max(intercept) + sum(contribution)",
+    )
+    return score_cells(cells, models, by, keep).groupBy(*by, "period", *keep).agg(*totals)

@@ -1,0 +1,170 @@
+"""Sufficient statistics for regression, computed in pieces and merged.
+
+A least-squares fit needs only the count, the means and the centred cross-products of its
+observations. Tasks compute these for the periods they hold, so however long a segment's history is,
+only a few matrices of channels by channels reach the task that fits it.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterable, Iterator, Sequence
+from functools import reduce
+from itertools import groupby
+from operator import itemgetter
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from spendcurve.functions.sql import named, with_columns
+from spendcurve.operators.blocks import by_segment, dense_blocks, key_tuples, map_partitions
+
+MOMENT_FIELDS = "channels ARRAY<STRING>, n BIGINT, mean ARRAY<DOUBLE>, scatter ARRAY<DOUBLE>"
+
+# Differences below this share of a number's size are taken for rounding noise.
+NOISE = 1e-13
+
+# Periods are dealt to tasks by year and minute of the day. Daily data stays in one piece per year,
+# and no piece can exceed 366 * 60 periods however finely a segment reports.
+_TIME_PIECE = ("year(period)", "hour(period) * 60 + minute(period)")
+
+
+class Moments(NamedTuple):
+    """Count, means and centred cross-products of the channels' features and, last, the target."""
+
+    channels: tuple[str, ...]
+    n: int
+    mean: np.ndarray
+    scatter: np.ndarray
+
+    @classmethod
+    def of(cls, channels: tuple[str, ...], matrix: np.ndarray) -> Moments:
+        """Summarise the rows of a matrix. A constant column gets a scatter of exactly 0."""
+        deviations = matrix - matrix[0]
+        shift = deviations.sum(axis=0) / len(matrix)
+        deviations -= shift
+        return cls(channels, len(matrix), matrix[0] + shift, deviations.T @ deviations)
+
+    def widen(self, channels: tuple[str, ...]) -> Moments:
+        """The same observations over more channels, the new ones always idle."""
+        if channels == self.channels:
+            return self
+        size = len(channels) + 1
+        place = dict(zip(channels, range(size)))
+        places = np.array([*map(place.get, self.channels), size - 1])
+        mean, scatter = np.zeros(size), np.zeros((size, size))
+        mean[places] = self.mean
+        scatter[places[:, None], places] = self.scatter
+        return Moments(channels, self.n, mean, scatter)
+
+    def merge(self, other: Moments) -> Moments:
+        """The moments of both sets of observations (Chan, Golub and LeVeque, 1979)."""
+        channels = tuple(sorted({*self.channels, *other.channels}))
+        left, right = self.widen(channels), other.widen(channels)
+        n, gap = left.n + right.n, right.mean - left.mean
+        scatter = left.scatter + right.scatter + gap[:, None] * gap * (left.n * right.n / n)
+        return Moments(channels, n, left.mean + gap * (right.n / n), scatter)
+
+    def silence(self, place: int) -> Moments:
+        """The moments with the variable at ``place`` held at its mean."""
+        scatter = self.scatter.copy()
+        scatter[place, :] = scatter[:, place] = 0.0
+        return self._replace(scatter=scatter)
+
+    def denoised(self) -> Moments:
+        """The moments with a target that is constant but for rounding made exactly constant."""
+        spread = (self.scatter[-1, -1] / self.n) ** 0.5
+        return self.silence(-1) if 0 < spread < NOISE * abs(self.mean[-1]) else self
+
+    def is_finite(self) -> bool:
+        """Whether every feature was defined and nothing overflowed."""
+        return math.isfinite(self.scatter.trace())
+
+    def to_row(self) -> tuple:
+        """The values of ``MOMENT_FIELDS``."""
+        return self.channels, self.n, self.mean, self.scatter.ravel()
+
+
+def _lists(column: pa.ListArray) -> Iterator[np.ndarray]:
+    values, offsets = column.values.to_numpy(zero_copy_only=False), column.offsets.to_pylist()
+    return (values[start:stop] for start, stop in zip(offsets, offsets[1:]))
+
+
+def read_moments(batches: Iterable[pa.RecordBatch], n_keys: int) -> Iterator[tuple[tuple, Moments]]:
+    """The key and moments of each row; the columns are the keys and ``MOMENT_FIELDS``."""
+    for batch in batches:
+        channels, n, mean, scatter = batch.columns[n_keys:]
+        rows = zip(_lists(channels), n.to_pylist(), _lists(mean), _lists(scatter))
+        for key, (names, count, means, products) in zip(key_tuples(batch, n_keys), rows):
+            yield key, Moments(tuple(names), count, means, products.reshape(len(means), -1))
+
+
+def merge_runs(pieces: Iterable[tuple[tuple, Moments]]) -> Iterator[tuple[tuple, Moments]]:
+    """Merge neighbouring pieces that have the same key, one at a time."""
+    for key, run in groupby(pieces, key=itemgetter(0)):
+        yield key, reduce(Moments.merge, map(itemgetter(1), run)).denoised()
+
+
+def partial_moments(
+    cells: DataFrame,
+    by: Sequence[str] = (),
+    *,
+    feature: str = "log1p(spend)",
+    target: str = "revenue",
+) -> DataFrame:
+    """Moments of each segment in a few pieces, with one observation per period.
+
+    ``feature`` is a cell's value for its channel, and ``target`` its part of the period's target.
+    """
+    n_keys = len(by)
+
+    def summarise(batches):
+        blocks = dense_blocks(batches, n_keys)
+        pieces = ((block.key, Moments.of(block.channels, block.matrix)) for block in blocks)
+        return ((*key, *moments.to_row()) for key, moments in merge_runs(pieces))
+
+    values = named(value=f"double({feature})", target=f"double({target})")
+    dealt = (
+        cells.select(*by, "period", "channel", *values)
+        .repartition(*by, *map(F.expr, _TIME_PIECE))
+        .sortWithinPartitions(*by, "period", "channel")
+    )
+    return map_partitions(dealt, summarise, by, MOMENT_FIELDS)
+
+
+def gather_moments(pieces: DataFrame, by: Sequence[str], *within: str) -> DataFrame:
+    """Each segment's pieces side by side, in an order that makes merging them repeatable."""
+    return by_segment(pieces.select(*by, *within, *Moments._fields), by, *within, "n", "mean")
+
+
+def _merge_neighbours(pieces: DataFrame, by: Sequence[str]) -> DataFrame:
+    n_keys = len(by)
+
+    def merge(batches):
+        merged = merge_runs(read_moments(batches, n_keys))
+        return ((*key, *moments.to_row()) for key, moments in merged)
+
+    return map_partitions(pieces, merge, by, MOMENT_FIELDS)
+
+
+def merge_moments(pieces: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One row of moments per segment."""
+    return _merge_neighbours(gather_moments(pieces, by), by)
+
+
+def combine_moments(pieces: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Merge within each task, so that a segment with very many pieces shuffles only a few."""
+    return _merge_neighbours(pieces.select(*by, *Moments._fields).sortWithinPartitions(*by), by)
+
+
+def fittable(moments: DataFrame) -> DataFrame:
+    """The merged moments that a model can be fitted to."""
+    return moments.where("forall(concat(mean, scatter), x -> abs(x) < double('inf'))")
+
+
+def centred(moments: DataFrame) -> DataFrame:
+    """Measure each merged row from its own means, which gives it its own intercept when pooled."""
+    return with_columns(moments, mean="array_repeat(0D, size(mean))")

@@ -1,0 +1,100 @@
+"""Fitting many variants of a segment's model from one pass over its cells.
+
+The cells are summarised once per *part* of the history, such as a month or a fold. A *design* then
+merges the parts into the training sets it wants, which costs nothing that grows with the data.
+"""
+
+from __future__ import annotations
+
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import reduce
+from itertools import accumulate, groupby
+
+from pyspark.sql import DataFrame
+
+from spendcurve import defaults
+from spendcurve.functions.sql import with_columns
+from spendcurve.operators.blocks import map_partitions
+from spendcurve.operators.models import FIT_FIELDS, Fit, check_penalties, solve_fits
+from spendcurve.operators.moments import (
+    Moments,
+    gather_moments,
+    merge_runs,
+    partial_moments,
+    read_moments,
+)
+
+Parts = Iterable[tuple[int, Moments]]
+Variants = Iterator[tuple[int, Moments, Moments]]
+Design = Callable[[Parts], Variants]
+
+# The variant that leaves nothing out.
+FULL = -1
+
+
+def refit_models(
+    cells: DataFrame,
+    by: Sequence[str],
+    design: Design,
+    part: str = "0",
+    alphas: Sequence[float] = (defaults.RIDGE_ALPHA,),
+) -> DataFrame:
+    """One row of ``variant`` and ``FIT_FIELDS`` per segment, variant and penalty.
+
+    ``part`` is an integer expression that is constant within a period. ``design`` gets a segment's
+    parts in ascending order and yields each variant's number, training set and scoring set.
+    """
+    n_keys, alphas = len(by), check_penalties(*alphas)
+
+    def variants(batches):
+        parts = merge_runs(read_moments(batches, n_keys + 1))
+        for segment, run in groupby(parts, key=lambda item: item[0][:n_keys]):
+            for variant, train, test in design((key[-1], moments) for key, moments in run):
+                yield Fit((*segment, variant), train, test)
+
+    def fit(batches):
+        return solve_fits(variants(batches), alphas)
+
+    pieces = partial_moments(with_columns(cells, part=f"int({part})"), [*by, "part"])
+    return map_partitions(gather_moments(pieces, by, "part"), fit, by, f"variant INT, {FIT_FIELDS}")
+
+
+def leave_each_part_out(parts: Parts) -> Variants:
+    """The full fit, and for each part a fit to all the others that is scored on that part.
+
+    Every variant keeps all channels. A segment without a full model has no other variants.
+    """
+    numbers, pieces = zip(*parts)
+    channels = tuple(sorted({channel for piece in pieces for channel in piece.channels}))
+    pieces = [piece.widen(channels) for piece in pieces]
+    up_to = list(accumulate(pieces, Moments.merge))
+    yield FULL, up_to[-1], up_to[-1]
+    if len(pieces) == 1 or not up_to[-1].is_finite():
+        return
+    from_on = list(accumulate(reversed(pieces), Moments.merge))[::-1]
+    for i, number in enumerate(numbers):
+        before, after = up_to[i - 1 : i] if i else [], from_on[i + 1 : i + 2]
+        yield number, reduce(Moments.merge, before + after), pieces[i]
+
+
+def leave_each_channel_out(parts: Parts) -> Variants:
+    """The full fit, and a fit without each channel, numbered by the channel's place from 0."""
+    whole = reduce(Moments.merge, (piece for _, piece in parts))
+    yield FULL, whole, whole
+    if whole.is_finite():
+        for place in range(len(whole.channels)):
+            yield place, whole.silence(place), whole
+
+
+def trailing_windows(width: int) -> Design:
+    """For each part, a fit to the parts numbered up to ``width - 1`` before it and itself."""
+
+    def design(parts: Parts) -> Variants:
+        recent = deque(maxlen=width)
+        for number, piece in parts:
+            recent.append((number, piece))
+            window = reduce(Moments.merge, (m for at, m in recent if at > number - width))
+            yield number, window, window
+
+    return design

@@ -1,0 +1,55 @@
+"""Non-negative least squares on normal equations, for many small problems at once."""
+
+from __future__ import annotations
+
+import numpy as np
+
+
+def _solve_free(matrix: np.ndarray, right: np.ndarray, free: np.ndarray) -> np.ndarray:
+    """Solve each system for its free variables, holding the others at 0."""
+    used = np.flatnonzero(free.any(axis=0))
+    mask = free[:, used]
+    both_free = mask[:, :, None] & mask[:, None, :]
+    reduced = np.where(both_free, matrix[:, used[:, None], used], np.eye(len(used)))
+    solution = np.zeros_like(right)
+    solution[:, used] = np.linalg.solve(reduced, (right[:, used] * mask)[..., None])[..., 0]
+    return solution
+
+
+def solve_nonnegative(matrix: np.ndarray, right: np.ndarray, noise: np.ndarray) -> np.ndarray:
+    """Minimise ``x @ matrix @ x - 2 * right @ x`` over ``x >= 0`` for a stack of problems.
+
+    Each matrix must be positive definite. ``noise`` is the rounding error of ``right``; a variable
+    that is pulled upwards by less stays at exactly 0.
+
+    This is the active-set method of Lawson and Hanson (1974), except that all variables which want
+    to rise are freed together. The loss falls with every set of free variables, so the method ends,
+    at the exact minimum.
+    """
+    solution = np.zeros_like(right)
+    unsolved = np.arange(len(right))
+    x, free = np.zeros_like(right), right > noise
+    for _ in range(100 + 30 * right.shape[1]):
+        goal = _solve_free(matrix, right, free)
+
+        # Walk towards the goal until a variable reaches 0, and hold that one there.
+        crossing = free & (goal <= 0)
+        reach = np.where(crossing, x / np.where(x > goal, x - goal, 1.0), 1.0)
+        step = reach.min(axis=1, keepdims=True)
+        arrived = ~crossing.any(axis=1, keepdims=True)
+        free = free & ~(crossing & (reach == step))
+        x = np.where(free, np.where(arrived, goal, np.maximum(x + step * (goal - x), 0.0)), 0.0)
+
+        pull = right - np.einsum("pij,pj->pi", matrix, x)
+        slack = noise + 1e-14 * np.einsum("pij,pj->pi", np.abs(matrix), x)
+        rising = arrived & ~free & (pull > slack)
+        free |= rising
+
+        done = arrived[:, 0] & ~rising.any(axis=1)
+        solution[unsolved[done]] = x[done]
+        if done.all():
+            return solution
+        if done.any():
+            remaining = (part[~done] for part in (unsolved, matrix, right, noise, x, free))
+            unsolved, matrix, right, noise, x, free = remaining
+    raise ArithmeticError("the non-negative fit did not settle; its equations are too ill-posed")

@@ -1,0 +1,145 @@
+"""A saturation curve and a carry-over rate of its own for every channel.
+
+Following Jin et al. (2017), *Bayesian Methods for Media Mix Modeling with Carryover and Shape
+Effects*, a channel earns ``ceiling * pressure / (pressure + half_saturation)`` a day, a Hill curve
+of slope 1. The pressure is the carried-over spend, scaled so that a steady daily spend is its own
+pressure. The curves are concave, so a budget can still be split over them exactly.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+import numpy as np
+from pyspark.sql import DataFrame
+
+from spendcurve import defaults
+from spendcurve.functions.sql import with_columns
+from spendcurve.operators.blocks import Block, dense_blocks, map_partitions
+from spendcurve.operators.carryover import carry_over, daily_series
+from spendcurve.operators.models import check_penalties
+from spendcurve.operators.moments import NOISE
+from spendcurve.operators.ridge import solve_nonnegative
+from spendcurve.operators.skew import over
+
+# The shapes on offer. Half-saturation points are multiples of the channel's usual spend on an
+# active day. The first of each is what a channel keeps unless its history speaks against it.
+DECAYS = (0.0, 0.15, 0.3, 0.45, 0.6, 0.8)
+HALF_SATURATIONS = (2.0, 0.125, 0.25, 0.5, 1.0, 4.0, 8.0)
+
+# The latest fifth of a history of at least this many days is used to check the curves.
+MIN_DAYS_TO_CHECK = 10
+
+_FIELDS = """
+    channel STRING, ceiling DOUBLE, half_saturation DOUBLE, decay DOUBLE, current_spend DOUBLE,
+    intercept DOUBLE, r2 DOUBLE, n_days BIGINT, holdout_rmse DOUBLE, log_holdout_rmse DOUBLE"""
+
+
+class _Choice(NamedTuple):
+    """The shape picked for each channel, and the fit on those shapes."""
+
+    shapes: np.ndarray
+    coefs: np.ndarray
+    intercept: float
+
+    def rmse(self, options: np.ndarray, revenue: np.ndarray) -> float:
+        predicted = self.intercept + self.coefs @ options[np.arange(len(options)), self.shapes]
+        return float(np.sqrt(np.mean((revenue - predicted) ** 2)))
+
+
+def _choose_shapes(options: np.ndarray, revenue: np.ndarray, alpha: float) -> _Choice:
+    """Pick one feature per channel from ``options`` (channel, shape, day) by coordinate descent.
+
+    A channel changes shape only if that saves over twice the error of one observation, Akaike's
+    price for a parameter. Every change lowers the loss, so the search ends.
+    """
+    means = options.mean(axis=2)
+    features, target = options - means[:, :, None], revenue - revenue.mean()
+    sizes = np.einsum("csd,csd->cs", features, features) + alpha
+    noise = np.full((1, len(options)), NOISE * np.abs(revenue).sum())
+    channels, shapes = np.arange(len(options)), np.zeros(len(options), dtype=int)
+    while True:
+        picked = features[channels, shapes]
+        gram = picked @ picked.T + alpha * np.eye(len(picked))
+        coefs = solve_nonnegative(gram[None], (picked @ target)[None], noise)[0]
+        residual = target - coefs @ picked
+        price = 2 * (residual @ residual) / len(target) + NOISE * (revenue @ revenue)
+        settled = True
+        for channel, shape in enumerate(shapes.tolist()):
+            unexplained = residual + coefs[channel] * picked[channel]
+            pulls = np.maximum(features[channel] @ unexplained, 0.0)
+            savings = pulls**2 / sizes[channel]
+            best = savings.argmax()
+            if savings[best] > savings[shape] + price:
+                shapes[channel], settled = best, False
+                residual = unexplained - pulls[best] / sizes[channel, best] * features[channel, best]
+        if settled:
+            return _Choice(shapes, coefs, float(revenue.mean() - coefs @ means[channels, shapes]))
+
+
+def _held_out_rmse(options: np.ndarray, revenue: np.ndarray, alpha: float) -> float | None:
+    if len(revenue) < MIN_DAYS_TO_CHECK:
+        return None
+    cut = len(revenue) - len(revenue) // 5
+    choice = _choose_shapes(options[:, :, :cut], revenue[:cut], alpha)
+    return choice.rmse(options[:, :, cut:], revenue[cut:])
+
+
+def _curve_rows(block: Block, alpha: float) -> list[tuple]:
+    spend, revenue = block.matrix[:, :-1], block.matrix[:, -1]
+    if not np.isfinite(revenue @ revenue + spend.sum()):
+        return []
+    usual = np.maximum(spend.sum(axis=0) / np.maximum((spend > 0).sum(axis=0), 1), 0.01)
+    decays = np.repeat(DECAYS, len(HALF_SATURATIONS))
+    halves = usual[:, None] * np.tile(HALF_SATURATIONS, len(DECAYS))
+    stock = carry_over(block.periods, spend, DECAYS).transpose(2, 0, 1)
+    pressure = np.repeat(stock, len(HALF_SATURATIONS), axis=1) * (1 - decays[:, None])
+    options = pressure / (pressure + halves[:, :, None])
+
+    choice = _choose_shapes(options, revenue, alpha)
+    varies = revenue.std() > NOISE * abs(revenue.mean())
+    r2 = 1 - choice.rmse(options, revenue) ** 2 / revenue.var() if varies else 1.0
+    checks = [_held_out_rmse(o, revenue, alpha) for o in (options, np.log1p(spend).T[:, None])]
+    fit = (choice.intercept, r2 if len(revenue) > 1 else None, len(revenue), *checks)
+    curves = zip(block.channels, choice.coefs, choice.shapes, halves, spend.mean(axis=0))
+    return [
+        (*block.key, channel, ceiling, half[shape], decays[shape], current, *fit)
+        for channel, ceiling, shape, half, current in curves
+    ]
+
+
+def fit_curves(
+    daily_cells: DataFrame, by: Sequence[str], alpha: float = defaults.RIDGE_ALPHA
+) -> DataFrame:
+    """Each channel's ceiling, half_saturation, decay and current_spend (its mean per day).
+
+    Repeated per segment are intercept, r2 and n_days, and the error on the latest fifth of the days
+    when fitted without them: holdout_rmse for these curves, log_holdout_rmse for the logarithm.
+    """
+    n_keys, (alpha,) = len(by), check_penalties(alpha)
+
+    def fit(batches):
+        for block in dense_blocks(batches, n_keys, whole_segments=True):
+            yield from _curve_rows(block, alpha)
+
+    return map_partitions(daily_series(daily_cells, by), fit, by, _FIELDS)
+
+
+def plan_curves(curves: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Split each segment's daily ``budget``: add optimal_spend and its projected_revenue.
+
+    Channels return the same on their next dollar when each gets ``weight * level -
+    half_saturation``. The level is the lowest that any leading run of channels, by falling return
+    on their first dollar, would reach with the whole budget.
+    """
+    weight = "sqrt(ceiling * half_saturation)"
+    so_far = over(by, ["ceiling / half_saturation DESC", "channel"])
+    reach = f"try_divide(budget + sum(half_saturation) {so_far}, sum({weight}) {so_far})"
+    level = f"min(reach) {over(by)}"
+    spend = f"""IF({level} IS NULL,
+        budget / count(*) {over(by)},
+        greatest({weight} * {level} - half_saturation, 0D))"""
+    planned = with_columns(with_columns(curves, reach=reach), optimal_spend=spend).drop("reach")
+    revenue = "ceiling * optimal_spend / (optimal_spend + half_saturation)"
+    return with_columns(planned, projected_revenue=revenue)
