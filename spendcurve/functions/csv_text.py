@@ -29,10 +29,15 @@ def has_unclosed_quote(records: str) -> str:
     return f"array_contains({records}, '')"
 
 
+def is_whole_record(text: str, max_fields: int | None = None) -> str:
+    """Whether text without a line end is one record, with its quotes closed and no field too many."""
+    more = "*" if max_fields is None else f"{{0,{max_fields - 1}}}"
+    return rf"({text} RLIKE r'^{_FIELD}(?:,{_FIELD}){more}+\z')"
+
+
 def split_fields(record: str) -> str:
-    """The fields of one record, still in their quotes."""
-    line_end = rf"CASE WHEN {record} LIKE '%\r\n' THEN 2 WHEN {record} LIKE '%\n' THEN 1 ELSE 0 END"
-    body = f"left({record}, length({record}) - {line_end})"
+    """The fields of one of the ``split_records``, still in their quotes."""
+    body = rf"left({record}, length({record}) - IF({record} LIKE '%\r\n', 2, 1))"
     return f"regexp_extract_all(concat({body}, ','), r'({_FIELD}),', 1)"
 
 

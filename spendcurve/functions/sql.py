@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,11 @@ def double(value: float) -> str:
     return f"double('{float(value)!r}')"
 
 
+def string(value: str) -> str:
+    """A STRING literal. Dollar signs are escaped too, or ``${name}`` would be substituted."""
+    return "'" + re.sub(r"[\\'$]", lambda found: f"\\u{ord(found[0]):04x}", value) + "'"
+
+
 def identifier(name: str) -> str:
     """A column name that may hold dots, spaces or quotes."""
     return "`" + name.replace("`", "``") + "`"

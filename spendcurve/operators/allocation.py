@@ -21,7 +21,7 @@ from spendcurve.functions.response import (
     optimal_spend,
 )
 from spendcurve.functions.sql import double, named, with_columns
-from spendcurve.operators.skew import attach, explode_range, running_totals
+from spendcurve.operators.skew import attach, explode_range, join_segments, running_totals
 from spendcurve.sources.workspace import materialize
 
 CHANNEL = ("channel",)
@@ -82,7 +82,7 @@ def allocate_within_limits(
         .agg(*named(level=f"max_by({reached}, position)"))
     )
 
-    problems = limits.join(levels, list(by), "left")
+    problems = join_segments(limits, levels, by, "left")
     feasible = f"NOT crossed AND committed <= budget + {double(SMALLEST_SPEND)}"
     spend = f"""CASE
         WHEN NOT ({feasible}) THEN NULL
@@ -108,14 +108,9 @@ def allocate_with_group_caps(
     """
     if not 0 < max_share <= 1:
         raise ValueError(f"max_share must be above 0 and at most 1, got {max_share}")
-    groups = with_columns(
-        channels,
-        group_key=f"coalesce(concat('=', {group}), '')",
-        whole_budget="budget",
-        budget=f"budget * {double(max_share)}",
-    )
+    groups = with_columns(channels, whole_budget="budget", budget=f"budget * {double(max_share)}")
     limited = with_columns(
-        allocate(groups, [*by, "group_key"], item),
+        allocate(groups, [*by, group], item),
         budget="whole_budget",
         lower="0D",
         upper="optimal_spend",

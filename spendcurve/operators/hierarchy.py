@@ -43,7 +43,8 @@ class _Posterior(NamedTuple):
     scale: float
     prior_mean: np.ndarray
     prior_variance: np.ndarray
-    noise: float
+    unexplained: float
+    spare_periods: float
     precision: np.ndarray
     covariance: np.ndarray
     mean: np.ndarray
@@ -63,7 +64,8 @@ def _update(moments: Moments, prior_mean, prior_variance, prior_noise: float) ->
     precision = gram / noise + np.diag(1 / prior_variance)
     covariance = np.linalg.inv(precision)
     mean = covariance @ (cross / noise + prior_mean / prior_variance)
-    return _Posterior(scale, prior_mean, prior_variance, noise, precision, covariance, mean)
+    residuals = (unexplained, spare_periods) if scale else (0.0, 0.0)
+    return _Posterior(scale, prior_mean, prior_variance, *residuals, precision, covariance, mean)
 
 
 def _posteriors(batches, n_keys: int) -> Iterator[tuple[tuple, Moments, _Posterior]]:
@@ -72,7 +74,10 @@ def _posteriors(batches, n_keys: int) -> Iterator[tuple[tuple, Moments, _Posteri
 
 
 def _own_evidence(segments: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per segment and channel, the estimate and precision that remain without that one prior."""
+    """Per segment and channel, the estimate and precision that remain without that one prior.
+
+    The segment's squared residuals, and their degrees of freedom, are shared out over its rows.
+    """
     n_keys = len(keys)
 
     def report(batches):
@@ -82,10 +87,12 @@ def _own_evidence(segments: DataFrame, keys: Sequence[str]) -> DataFrame:
             informative = (precision * variance > 1e-9) & (post.scale > 0)
             estimate = (post.mean / variance - post.prior_mean / post.prior_variance) / precision
             values = np.where(informative, [estimate, precision], 0.0).tolist()
+            residuals = post.unexplained / len(variance), post.spare_periods / len(variance)
             for row in zip(moments.channels, *values):
-                yield *key, *row, post.noise
+                yield *key, *row, *residuals
 
-    fields = "channel STRING, estimate DOUBLE, precision DOUBLE, noise DOUBLE"
+    fields = """
+        channel STRING, estimate DOUBLE, precision DOUBLE, unexplained DOUBLE, spare_periods DOUBLE"""
     return map_partitions(segments.select(*keys, *_PRIOR, *Moments._fields), report, keys, fields)
 
 
@@ -97,15 +104,15 @@ def _peer_priors(evidence: DataFrame, by: Sequence[str], group: str) -> DataFram
         weights=f"sum({weight}) + {double(1 / VAGUE_VARIANCE)}",
         weighted=f"sum({weight} * estimate)",
         misfit=f"sum({weight} * estimate * estimate + log1p(precision * spread * spread))",
-        noises="sum(noise)",
-        reports="count(*)",
+        unexplained="sum(unexplained)",
+        spare_periods="sum(spare_periods)",
     )
     trials = materialize(
         evidence.selectExpr("*", spreads).groupBy(group, "channel", "spread").agg(*sums)
     )
     fit = named(
         deviance="sum(misfit - weighted * weighted / weights + ln(weights))",
-        prior_noise="sum(noises) / sum(reports)",
+        prior_noise=f"(sum(unexplained) + {double(VAGUE_NOISE)}) / (sum(spare_periods) + 1)",
     )
     learned = (
         trials.groupBy(group, "spread")

@@ -1,4 +1,10 @@
-"""Predicting the ROI of campaign rows that lack one."""
+"""Predicting the ROI of campaign rows that lack one.
+
+A row returns ``1 + roi`` dollars per dollar. That is modelled as a level for its advertiser and
+channel, times a lift for how far its cost and conversions lie from what is usual there: larger
+spends return less per dollar, and more conversions mean more revenue. The two elasticities of the
+lift are shared by all advertisers. The level is a median, which minimises absolute error.
+"""
 
 from __future__ import annotations
 
@@ -6,46 +12,74 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from spendcurve import defaults
-from spendcurve.functions.sql import double, named, with_columns
+from spendcurve.functions.sql import named, with_columns
 from spendcurve.operators.skew import attach
+from spendcurve.sources.tables import ADVERTISER
 from spendcurve.sources.workspace import materialize
 
-# ROI is binned on an asinh scale, even near 0 and relative further out. That leaves a bounded
+PAIR = (*ADVERTISER, "channel")
+
+# Levels are binned on an asinh scale, even near 0 and relative further out. That leaves a bounded
 # number of bins for any doubles, so a median's buffer does not grow with its group.
-BINS_PER_UNIT = 500
-# A group's own median counts half once it rests on this many facts.
-HALF_TRUST = 4
+BINS_PER_UNIT = 1000
+# Ridge penalty that keeps elasticities near 0 until many facts speak for them.
+ELASTICITY_PENALTY = 20
+# The lift is at most e to this power, up or down, however unusual a row is.
+MAX_LOG_LIFT = 3
+
+
+def _with_features(rows: DataFrame) -> DataFrame:
+    """Rows with and without counted conversions get separate elasticities; credits get none."""
+    return with_columns(
+        rows,
+        counted="IF(cost > 0, (conversions >= 0) IS TRUE, NULL)",
+        x="ln(cost)",
+        z="ln(greatest(conversions, 0) + 0.5D)",
+    )
 
 
-def _medians(bins: DataFrame, by: Sequence[str], name: str) -> DataFrame:
-    columns = {
-        f"{name}_roi": f"sinh(percentile(bin, 0.5, n_facts) / {BINS_PER_UNIT})",
-        f"{name}_trust": f"sum(n_facts) / (sum(n_facts) + {HALF_TRUST})",
-    }
-    return bins.groupBy(*by).agg(*named(**columns))
+def _lift_models(known: DataFrame) -> DataFrame:
+    """The usual x and z of each pair, and the slopes on them from least squares within pairs."""
+    products = {a + b: f"regr_sxy({a}, {b})" for a, b in ("xx", "xz", "zz", "xy", "zy")}
+    earning = with_columns(known.where("cost > 0 AND roi > -1"), y="log1p(roi)")
+    usual = named(usual_x="avg(x)", usual_z="avg(z)", **products)
+    pairs = materialize(earning.groupBy(*PAIR, "counted").agg(*usual))
 
+    xx, zz = (f"(sum({square}) + {ELASTICITY_PENALTY})" for square in ("xx", "zz"))
+    determinant = f"({xx} * {zz} - sum(xz) * sum(xz))"
+    slopes = named(
+        slope_x=f"({zz} * sum(xy) - sum(xz) * sum(zy)) / {determinant}",
+        slope_z=f"({xx} * sum(zy) - sum(xz) * sum(xy)) / {determinant}",
+    )
+    shared = pairs.groupBy("counted").agg(*slopes)
+    return attach(pairs.drop(*products), shared, ["counted"], spread=", ".join(PAIR))
 
-def _towards(prior: str, name: str, start: str | None = None) -> str:
-    """``prior``, moved by the trusted part of the way from ``start`` to a group's median."""
-    return f"({prior} + coalesce({name}_trust * ({name}_roi - {start or prior}), 0D))"
+
+def _with_lift(rows: DataFrame, models: DataFrame) -> DataFrame:
+    log_lift = "coalesce(slope_x * (x - usual_x) + slope_z * (z - usual_z), 0D)"
+    joined = attach(rows, models, [*PAIR, "counted"], spread="period, cost", how="left")
+    return with_columns(joined, lift=f"exp(least(greatest({log_lift}, -{MAX_LOG_LIFT}), {MAX_LOG_LIFT}))")
+
+
+def _with_level(rows: DataFrame, bins: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Fill ``level``, where it is still null, with the median of the row's group."""
+    median = named(median=f"sinh(percentile(bin, 0.5, n_facts) / {BINS_PER_UNIT})")
+    joined = attach(rows, bins.groupBy(*by).agg(*median), by, spread="period, cost", how="left")
+    return with_columns(joined, level="coalesce(level, median)").drop("median")
 
 
 def predict_roi(rows: DataFrame, known: DataFrame) -> DataFrame:
     """Add predicted_roi to ``rows``, learned from the facts in ``known`` alone.
 
-    The median, which minimises absolute error, is taken per advertiser and channel. Where few facts
-    back it, it gives way to the channel's median shifted by how the advertiser does overall.
+    An unseen channel takes its advertiser's level, and an unseen advertiser the overall one.
     """
-    pair = ["advertiser_id", "channel"]
-    binned = known.groupBy(*pair, *named(bin=f"rint(asinh(least(roi, 1e150)) * {BINS_PER_UNIT})"))
+    known = _with_features(known)
+    models = _lift_models(known)
+    level_bin = named(bin=f"rint(asinh(least((1 + roi) / lift, 1e150)) * {BINS_PER_UNIT})")
+    binned = _with_lift(known, models).groupBy(*PAIR, *level_bin)
     bins = materialize(binned.agg(*named(n_facts="count(*)")))
-    levels = {"overall": [], "channel": ["channel"], "advertiser": ["advertiser_id"], "pair": pair}
-    joined = rows
-    for name, keys in levels.items():
-        joined = attach(joined, _medians(bins, keys, name), keys, spread="period, cost")
-
-    overall = "coalesce(overall_roi, 0D)"
-    expected = _towards(_towards(overall, "channel"), "advertiser", start=overall)
-    predicted = f"greatest({_towards(expected, 'pair')}, {double(defaults.ROI_FLOOR)})"
-    return with_columns(joined, predicted_roi=predicted).select(*rows.columns, "predicted_roi")
+
+    scored = with_columns(_with_lift(_with_features(rows), models), level="double(NULL)")
+    for by in (PAIR, ADVERTISER, ()):
+        scored = _with_level(scored, bins, by)
+    return scored.select(*rows.columns, *named(predicted_roi="coalesce(level * lift - 1, 0D)"))

@@ -27,7 +27,7 @@ from spendcurve.operators.moments import (
     read_moments,
 )
 from spendcurve.operators.ridge import solve_nonnegative
-from spendcurve.operators.skew import attach
+from spendcurve.operators.skew import attach, join_segments
 
 MODEL_FIELDS = "coefs MAP<STRING, DOUBLE>, intercept DOUBLE, r2 DOUBLE, n_periods BIGINT"
 MODEL_COLUMNS = ("coefs", "intercept", "r2", "n_periods")
@@ -152,13 +152,6 @@ def cover_segments(segments: DataFrame, outcomes: DataFrame, by: Sequence[str])
     return with_columns(covered, reason=f"IF(n_periods IS NULL, '{NO_FACTS}', reason)")
 
 
-def join_segments(
-    left: DataFrame, right: DataFrame, by: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join tables with one row per segment, also when the only segment has no key."""
-    return left.join(right, list(by), how) if by else attach(left, right, by, "0", how)
-
-
 def coefficients(models: DataFrame) -> DataFrame:
     """Fitted models with one row per channel: channel and coef in place of coefs."""
     return models.selectExpr("*", "explode(coefs) AS (channel, coef)").drop("coefs")

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from spendcurve.functions.money import from_parts, gross_roi, micros, money_sum, remainder
 from spendcurve.functions.response import budget_tolerance, response
 from spendcurve.functions.sql import named, with_columns
-from spendcurve.operators.models import join_segments, lookup_coefs
+from spendcurve.operators.models import lookup_coefs
 from spendcurve.operators.planning import plan_budgets
-from spendcurve.operators.skew import attach
+from spendcurve.operators.skew import attach, join_segments
 from spendcurve.sources.workspace import materialize
 
 

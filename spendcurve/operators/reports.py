@@ -11,9 +11,10 @@ from spendcurve.functions.formatting import fixed_text, gain_text, money_text, p
 from spendcurve.functions.money import gross_roi, round_cents
 from spendcurve.functions.response import marginal_roi
 from spendcurve.functions.sql import named, with_columns
-from spendcurve.operators.models import cover_segments, join_segments, try_fit_models
+from spendcurve.operators.models import cover_segments, try_fit_models
 from spendcurve.operators.planning import NEGATIVE_BUDGET, by_channel, plan_budgets
 from spendcurve.operators.rollups import history
+from spendcurve.operators.skew import join_segments
 
 INFEASIBLE_PLAN = "infeasible_plan"
 
@@ -24,6 +25,11 @@ RANK_DECIMALS = 6
 CHANNEL_FIGURES = ("channel", "mroi", "recommended_budget", "even_split_budget")
 SEGMENT_FIGURES = ("r2", "optimal_revenue", "even_split_revenue", "historical_roi")
 
+INCREMENTAL_ROI = {
+    "optimal_roi": gross_roi("optimal_revenue", "optimal_total"),
+    "even_split_roi": gross_roi("even_split_revenue", "budget"),
+}
+
 
 def plan_segments(
     segments: DataFrame,
@@ -86,10 +92,7 @@ def financial_summary(plans: DataFrame, by: Sequence[str] = ()) -> DataFrame:
             money_text("even_split_revenue"),
         ),
         "Total Budget Invested": (money_text("optimal_total"), money_text("budget")),
-        "Incremental ROI": (
-            fixed_text(gross_roi("optimal_revenue", "optimal_total"), 2),
-            fixed_text(gross_roi("even_split_revenue", "budget"), 2),
-        ),
+        "Incremental ROI": [fixed_text(roi, 2) for roi in INCREMENTAL_ROI.values()],
         "Optimization Value Add": ("''", gain_text("gain")),
     }
     values = ", ".join(

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from spendcurve import defaults
 from spendcurve.functions.dates import day_of
 from spendcurve.functions.money import money_sum, net_roi
-from spendcurve.functions.sql import distinct_names, named, with_columns
-from spendcurve.operators.skew import attach, over, running_totals
+from spendcurve.functions.sql import distinct_names, identifier, named, string, with_columns
+from spendcurve.operators.skew import attach, join_on, over, running_totals
 
 
 def fact_totals() -> list[Column]:
@@ -75,7 +75,7 @@ def number_periods(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         ),
     )
     position = f"earlier + dense_rank() {over(day, ['period'])}"
-    return with_columns(dated.join(days, day), position=position).drop("day", "earlier")
+    return with_columns(join_on(dated, days, day), position=position).drop("day", "earlier")
 
 
 def list_channels(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -129,13 +129,11 @@ def spend_matrix(
     ``columns`` maps exact channel names to column names. ``other`` names a further column for the
     spend on all remaining channels.
     """
-    names = [*columns.values(), *([other] if other else [])]
-    channels = F.lit(list(columns)).cast("array<string>")
-    place = F.array_position(channels, F.col("channel"))
-    places = [*range(1, len(columns) + 1), *([0] if other else [])]
-    spends = [F.expr(money_sum(f"IF(place = {i}, spend, NULL)")) for i in places]
-    matrix = cells.withColumn("place", place).groupBy(*by, "period")
-    return matrix.agg(*spends, F.expr(money_sum("revenue"))).toDF(*by, "period", *names, target)
+    tests = {name: f"channel = {string(channel)}" for channel, name in columns.items()}
+    if other:
+        tests[other] = f"NOT ({' OR '.join(['false', *tests.values()])})"
+    spends = {name: money_sum(f"IF({test}, spend, 0D)") for name, test in tests.items()}
+    return cells.groupBy(*by, "period").agg(*named(**spends, **{target: money_sum("revenue")}))
 
 
 def model_frame(cells: DataFrame, target: str = defaults.TARGET_NAME) -> DataFrame:
@@ -152,3 +150,8 @@ def model_frame(cells: DataFrame, target: str = defaults.TARGET_NAME) -> DataFra
     numbered = spends.toDF("period", *(f"spend{i}" for i in range(len(channels)))).fillna(0.0)
     revenue = period_totals(cells).select("period", "revenue")
     return numbered.join(revenue, "period").toDF("period", *names, target)
+
+
+def split_target(frame: DataFrame, target: str) -> tuple[DataFrame, DataFrame]:
+    """A wide frame's features and its target as two tables, both keyed by period."""
+    return frame.drop(target), frame.select("period", identifier(target))

@@ -15,6 +15,13 @@ SALTS = 4
 RANGE_CHUNK = 10_000
 
 
+def join_on(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left join in which null is a key like any other, as it is in a grouping."""
+    renamed = {key: f"_right_{key}" for key in on}
+    same = " AND ".join(f"{key} <=> {other}" for key, other in renamed.items())
+    return left.join(right.withColumnsRenamed(renamed), F.expr(same), how).drop(*renamed.values())
+
+
 def attach(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread: str, how: str = "inner"
 ) -> DataFrame:
@@ -27,7 +34,14 @@ def attach(
     """
     salted = rows.selectExpr("*", f"pmod(hash({spread}), {SALTS}) AS _salt")
     copies = lookup.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS _salt")
-    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+    return join_on(salted, copies, [*on, "_salt"], how).drop("_salt")
+
+
+def join_segments(
+    left: DataFrame, right: DataFrame, by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join tables with one row per segment, also when the only segment has no key."""
+    return join_on(left, right, by, how) if by else attach(left, right, by, "0", how)
 
 
 def over(by: Sequence[str], order: Sequence[str] = (), frame: str = "") -> str:
@@ -63,7 +77,7 @@ def running_totals(
         .where("_count IS NOT NULL")
     )
     # Only one group can span each cut, so there are fewer carried rows than slices.
-    joined = sliced.join(F.broadcast(carried), [*by, "_slice"], "left")
+    joined = join_on(sliced, F.broadcast(carried), [*by, "_slice"], "left")
 
     so_far = over([*by, "_slice"], order, "ROWS UNBOUNDED PRECEDING")
     sums = {name: f"(coalesce({name}, 0) + sum({term}) {so_far})" for name, term in terms.items()}

@@ -55,7 +55,7 @@ def log_feature_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def channel_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each advertiser's channels in model order, with how many of its periods back each."""
-    cells = advertiser_cells(spark, data_dir)
+    cells = read_facts(spark, data_dir).select(*ADVERTISER, "period", "channel").distinct()
     periods = rollups.count_periods(cells, ADVERTISER)
     return rollups.list_channels(cells, ADVERTISER).join(periods, list(ADVERTISER))
 

@@ -14,11 +14,11 @@ from spendcurve.operators.models import (
     accepted,
     coefficients,
     cover_segments,
-    join_segments,
     refused,
     try_fit_models,
 )
 from spendcurve.operators.planning import check_budget, with_budget
+from spendcurve.operators.skew import join_segments
 from spendcurve.plans.inputs import portfolio_cells
 from spendcurve.sources.campaign_csv import HEADERS, campaign_fields, scan_csv, write_campaign_csv
 from spendcurve.sources.model_store import save_models
@@ -42,7 +42,7 @@ def report_from_csv(
     *,
     strict: bool = False,
     headers: Mapping[str, str] = HEADERS,
-    multi_line: bool = True,
+    multi_line: bool | None = None,
     month_first: bool = False,
     roi_floor: float = defaults.ROI_FLOOR,
     alpha: float = defaults.RIDGE_ALPHA,
@@ -92,7 +92,7 @@ def prepare_from_csv(
     target: str = defaults.TARGET_NAME,
     strict: bool = False,
     headers: Mapping[str, str] = HEADERS,
-    multi_line: bool = True,
+    multi_line: bool | None = None,
     month_first: bool = False,
     roi_floor: float = defaults.ROI_FLOOR,
 ) -> DataFrame:

@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendcurve.functions.dates import start_of, year_month
 from spendcurve.functions.parsing import is_missing
-from spendcurve.functions.sql import named
-from spendcurve.operators.cleaning import drop_incomplete, parse_campaigns
+from spendcurve.functions.sql import named, with_columns
+from spendcurve.operators.cleaning import parse_campaigns
 from spendcurve.operators.clusters import channel_mixes, cluster_mixes
 from spendcurve.operators.imputation import predict_roi
-from spendcurve.plans.inputs import ADVERTISER, read_facts, read_records
+from spendcurve.plans.inputs import ADVERTISER, read_facts
+from spendcurve.sources.tables import read_table
+from spendcurve.sources.workspace import materialize
 
 PERCENTILES = (5, 25, 50, 75, 95, 99)
 # A quantile's rank is off by at most one part in this many.
@@ -72,11 +74,13 @@ def spend_mix_clusters(spark: SparkSession, data_dir: str, n_clusters: int = 6)
 
 def missing_roi_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the ROI of rows that lack only that, and of held-out facts to check against."""
-    parsed = parse_campaigns(read_records(spark, data_dir))
-    held_out = f"day(period) IN {HOLDOUT_DAYS}"
-    wanted = parsed.dropna(subset=["period", "channel", "cost"]).where(
-        f"IF(floored_roi IS NULL, {is_missing('roi')}, {held_out})"
-    )
-    labels = named(kind="IF(floored_roi IS NULL, 'missing', 'holdout')", actual_roi="floored_roi")
-    rows = wanted.select("record_id", *ADVERTISER, "period", "channel", "cost", *labels)
-    return predict_roi(rows, known=drop_incomplete(parsed).where(f"NOT {held_out}"))
+    parsed = parse_campaigns(read_table(spark, data_dir, "campaigns"))
+    kind = f"""CASE
+        WHEN floored_roi IS NULL THEN IF({is_missing("roi")}, 'missing', NULL)
+        WHEN day(period) IN {HOLDOUT_DAYS} THEN 'holdout'
+        ELSE 'known' END"""
+    shown = ["record_id", *ADVERTISER, "period", "channel", "cost", "kind"]
+    labelled = with_columns(parsed, kind=kind, roi="floored_roi").dropna(subset=shown)
+    rows = materialize(labelled.select(*shown, "conversions", "roi"))
+    predicted = predict_roi(rows.where("kind != 'known'"), known=rows.where("kind = 'known'"))
+    return predicted.selectExpr(*shown, "roi AS actual_roi", "predicted_roi")

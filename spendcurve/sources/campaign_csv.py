@@ -11,7 +11,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from spendcurve.functions import csv_text
 from spendcurve.functions.parsing import null_if_missing
-from spendcurve.functions.sql import distinct_names, identifier, named
+from spendcurve.functions.sql import distinct_names, named, string
 
 # The columns that a campaign export must have, by the name that cleaning knows them under.
 HEADERS = {
@@ -21,8 +21,11 @@ HEADERS = {
     "campaign_date": "Date",
 }
 
+RECORD = "record"
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-_UNEVEN = "_uneven_record"
+
+# A file up to this many bytes is read by one task without looking for a way to split it.
+LARGE_FILE = 256 * 2**20
 
 
 class InputError(ValueError):
@@ -30,10 +33,16 @@ class InputError(ValueError):
 
 
 class CsvTable(NamedTuple):
-    """A CSV's exact header, and its records as text under distinct column names."""
+    """A CSV's exact header, and its records with their fields by position."""
 
     header: list[str]
-    rows: DataFrame
+    records: DataFrame
+
+    @property
+    def rows(self) -> DataFrame:
+        """The fields under distinct column names, with missing-value tokens as null."""
+        values = (null_if_missing(f"_c{i}") for i in range(len(self.header)))
+        return self.records.selectExpr(*values).toDF(*distinct_names(self.header, reserved=[""]))
 
 
 def missing_columns(header: Sequence[str], required: Iterable[str] = HEADERS.values()) -> list[str]:
@@ -41,61 +50,65 @@ def missing_columns(header: Sequence[str], required: Iterable[str] = HEADERS.val
     return [name for name in required if name not in header]
 
 
-def _first_record(spark: SparkSession, path: str, multi_line: bool) -> tuple[list[str], int]:
-    """The first record as Spark sees it, and the number of files."""
+def _first_record(spark: SparkSession, path: str) -> list[str | None]:
     try:
-        records = spark.read.options(**_DIALECT, multiLine=multi_line).csv(path)
+        first = spark.read.options(**_DIALECT, multiLine=True).csv(path).first()
     except AnalysisException as error:
         raise InputError(f"cannot read {path}: {error.getMessage()}") from error
-    first = records.first()
     if not first:
         raise InputError(f"cannot read {path}: it has no header")
-    return [name or "" for name in first], len(records.inputFiles())
+    return list(first)
 
 
-def _refuse_damaged(rows: DataFrame, n_cols: int) -> DataFrame:
-    """Spark flags short and long records alike. Short ones are padded; the rest fail the job."""
-    records = csv_text.split_records(_UNEVEN)
-    too_long = f"exists({records}, record -> size({csv_text.split_fields('record')}) > {n_cols})"
-    damaged = f"{csv_text.has_unclosed_quote(records)} OR {too_long}"
-    error = f"raise_error(concat('unreadable CSV record: ', {_UNEVEN}))"
-    readable = f"CASE WHEN {_UNEVEN} IS NULL THEN true WHEN {damaged} THEN {error} ELSE true END"
-    return rows.where(readable).drop(_UNEVEN)
+def _worth_splitting(spark: SparkSession, path: str) -> bool:
+    """Whether some file is large, and every line is a whole record so that it can be split."""
+    if spark.read.format("binaryFile").load(path).where(f"length > {LARGE_FILE}").isEmpty():
+        return False
+    quoted = spark.read.text(path).where("""contains(value, '"')""")
+    return quoted.where(f"NOT {csv_text.is_whole_record('value')}").isEmpty()
 
 
-def scan_csv(spark: SparkSession, path: str, multi_line: bool = True) -> CsvTable:
-    """Read a headered CSV as text, with missing-value tokens as null.
+def _data_records(records: DataFrame, header: list[str]) -> DataFrame:
+    """Drop each file's header and blank lines, and fail on a damaged record or another header.
 
-    Turn ``multi_line`` off when no field holds a line break: a large file can then be split between
-    tasks, whereas otherwise the files of a folder are the units of work.
+    A record counts as a header if at least half of its fields are column names.
     """
-    first, n_files = _first_record(spark, path, multi_line)
-    header = list(first)
-    if header[0].startswith("\ufeff"):
-        header[0] = header[0][1:].strip('"')
-
-    # Spark binds a schema by position, and can compare each file's header only with clean names.
-    names = distinct_names(first, reserved=["", _UNEVEN])
-    if names != first and n_files > 1:
-        raise InputError(f"cannot read {path}: its files have blank or repeated column names")
-    schema = StructType([StructField(name, StringType()) for name in [*names, _UNEVEN]])
-    rows = spark.read.options(**_DIALECT, multiLine=multi_line).csv(
-        path, schema, header=True, enforceSchema=names != first, columnNameOfCorruptRecord=_UNEVEN
-    )
-    values = (null_if_missing(identifier(name)) for name in names)
-    texts = _refuse_damaged(rows, len(names)).selectExpr(*values)
-    return CsvTable(header, texts.toDF(*distinct_names(header, reserved=[""])))
+    fields, names = records.columns[: len(header)], ", ".join(map(string, header))
+    n_names = " + ".join(f"IF({field} IN ({names}), 1, 0)" for field in fields)
+    same = f"transform(array({', '.join(fields)}), field -> nvl(field, '')) = array({names})"
+    shown = f"nvl({RECORD}, concat_ws(',', {', '.join(fields)}, '...'))"
+    return records.where(f"""CASE
+        WHEN {RECORD} IS NULL OR NOT {csv_text.is_whole_record(RECORD, len(header))}
+            THEN raise_error(concat('unreadable CSV record: ', {shown}))
+        WHEN 2 * ({n_names}) < {len(header)} THEN trim({RECORD}) != ''
+        WHEN {same} THEN false
+        ELSE raise_error(concat('the CSV files have different headers: ', {RECORD})) END""")
+
+
+def scan_csv(spark: SparkSession, path: str, multi_line: bool | None = None) -> CsvTable:
+    """Read a headered CSV as text. Short records are padded; damaged ones fail the job.
+
+    A file whose fields hold line breaks (``multi_line``) cannot be split between tasks. If the
+    caller does not say, large files are searched for such fields first.
+    """
+    header = [name or "" for name in _first_record(spark, path)]
+    if multi_line is None:
+        multi_line = not _worth_splitting(spark, path)
+
+    # Spark repairs damaged records silently, but hands over the text of any with too few or too
+    # many fields. With a spare column, that is every record except one with a field too many.
+    schema = "".join(f"_c{i} STRING, " for i in range(len(header) + 1)) + f"{RECORD} STRING"
+    reader = spark.read.options(**_DIALECT, multiLine=multi_line, columnPruning=False)
+    records = reader.csv(path, schema, columnNameOfCorruptRecord=RECORD)
+    return CsvTable(header, _data_records(records, header))
 
 
 def campaign_fields(table: CsvTable, headers: Mapping[str, str] = HEADERS) -> DataFrame:
-    """Raw campaign rows: the required columns, found by name, and any others as other_fields."""
+    """Raw campaign rows: the required columns, found by name, and the whole ``record``."""
     if absent := missing_columns(table.header, headers.values()):
         raise InputError(f"the CSV lacks the required columns {', '.join(absent)}")
-    columns = [identifier(name) for name in table.rows.columns]
-    fields = {field: columns[table.header.index(name)] for field, name in headers.items()}
-    if others := [column for column in columns if column not in fields.values()]:
-        fields["other_fields"] = f"struct({', '.join(others)})"
-    return table.rows.select(*named(**fields))
+    places = {field: table.header.index(name) for field, name in headers.items()}
+    return table.records.select(*named(**{f: f"_c{i}" for f, i in places.items()}), RECORD)
 
 
 def write_campaign_csv(raw: DataFrame, path: str, headers: Mapping[str, str] = HEADERS) -> str:
