@@ -1,15 +1,11 @@
 """Marketing-mix modelling and budget planning on Apache Spark.
 
-``functions`` holds row-level expressions, ``operators`` the DataFrame transformations built from
-them, ``sources`` the readers and writers, ``plans`` the batch jobs and ``streaming`` the
-continuous ones.
+functions  column expressions: parsing, money, dates, the response curve and display text
+operators  DataFrame transformations: cleaning, totals, budget allocation and reports
+modelling  fitting the response model and its variants, and checking them
+sources    readers, writers and tables that can be updated
+plans      the batch jobs
+streaming  the jobs that keep tables current while data arrives
 """
 
-import sys
-
-from pyspark import cloudpickle
-
-__version__ = "0.1.0"
-
-# The few numpy kernels travel with their tasks, so executors do not need this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+__version__ = "0.2.0"

@@ -3,70 +3,109 @@
 from __future__ import annotations
 
 import argparse
-import importlib
 import inspect
-import pkgutil
 import typing
 from collections.abc import Callable, Sequence
 from types import NoneType
 
 from pyspark.sql import DataFrame
 
-from spendcurve import defaults, plans, streaming
-from spendcurve.plans import inputs, portfolio
+from spendcurve import defaults
+from spendcurve.plans import (
+    advertisers,
+    backfill,
+    diagnostics,
+    history,
+    insights,
+    portfolio,
+    profiles,
+    quality,
+    requests,
+    revisions,
+    scenarios,
+    steps,
+    uploads,
+    variants,
+)
 from spendcurve.session import build_session
 from spendcurve.sources.campaign_csv import HEADERS
-from spendcurve.sources.outputs import write_table
+from spendcurve.streaming import advertisers as live_advertisers
+from spendcurve.streaming import facts as live_facts
+from spendcurve.streaming import totals as live_totals
+from spendcurve.streaming import uploads as live_uploads
 
 Job = Callable[..., DataFrame]
 
+CSV_JOBS = {"report": portfolio.report_from_csv, "frame": portfolio.prepare_from_csv}
+JOB_MODULES = (
+    portfolio,
+    advertisers,
+    requests,
+    scenarios,
+    uploads,
+    quality,
+    history,
+    insights,
+    diagnostics,
+    variants,
+    profiles,
+    revisions,
+    backfill,
+    live_totals,
+    live_facts,
+    live_advertisers,
+    live_uploads,
+    steps,
+)
+
 
 def table_jobs() -> dict[str, Job]:
-    """The jobs that need only a session and the folder of the input tables, by name."""
-    jobs = {}
-    for package in (plans, streaming):
-        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            module = importlib.import_module(found.name)
-            for name, job in inspect.getmembers(module, inspect.isfunction):
-                parameters = inspect.signature(job).parameters.values()
-                required = [p.name for p in parameters if p.default is p.empty]
-                own = job.__module__ == found.name and module is not inputs and name[0] != "_"
-                if own and required == ["spark", "data_dir"]:
-                    jobs[name] = job
-    return jobs
+    """The jobs by name: the public functions of a session and a data folder in ``JOB_MODULES``."""
+    return {
+        name: job
+        for module in JOB_MODULES
+        for name, job in vars(module).items()
+        if inspect.isfunction(job)
+        and job.__module__ == module.__name__
+        and not name.startswith("_")
+        and list(inspect.signature(job).parameters)[:2] == ["spark", "data_dir"]
+    }
 
 
-def _add_parameter(parser: argparse.ArgumentParser, parameter: inspect.Parameter, hint) -> None:
+def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     """A required parameter becomes a positional argument, any other an option."""
+    name, hint = parameter.name, parameter.annotation
     kind = next((arg for arg in typing.get_args(hint) if arg is not NoneType), hint)
-    option = "--" + parameter.name.replace("_", "-")
-    if parameter.name == "headers":
+    option, default = "--" + name.replace("_", "-"), parameter.default
+    if name == "budget" and default is parameter.empty:
+        default = defaults.BUDGET
+
+    if name == "headers":
         for field, header in HEADERS.items():
             flag = f"--{field.replace('_', '-')}-header"
-            parser.add_argument(flag, dest=field, default=header, help=f"default: {header}")
-    elif parameter.default is parameter.empty and parameter.name != "budget":
-        parser.add_argument(parameter.name, type=kind)
+            command.add_argument(flag, dest=field, default=header, help=f"default: {header}")
+    elif default is parameter.empty:
+        command.add_argument(name, type=kind)
     elif kind is bool:
-        parser.add_argument(option, action=argparse.BooleanOptionalAction, default=parameter.default)
+        command.add_argument(option, action=argparse.BooleanOptionalAction, default=default)
     else:
-        default = defaults.BUDGET if parameter.default is parameter.empty else parameter.default
         count = "+" if typing.get_origin(hint) is Sequence else None
-        parser.add_argument(option, type=kind, nargs=count, default=default, help=f"default: {default}")
+        shown = None if default is None else f"default: {default}"
+        command.add_argument(option, type=kind, nargs=count, default=default, help=shown)
 
 
 def build_parser() -> argparse.ArgumentParser:
     """One sub-command per job, with an option for each of the job's parameters."""
     parser = argparse.ArgumentParser("spendcurve", description="Marketing-mix planning on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    csv_jobs = {"report": portfolio.report_from_csv, "frame": portfolio.prepare_from_csv}
-    for name, job in (csv_jobs | table_jobs()).items():
+    for name, job in (CSV_JOBS | table_jobs()).items():
         description = inspect.getdoc(job).replace("``", "")
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
-        hints = typing.get_type_hints(job)
-        for parameter in list(inspect.signature(job).parameters.values())[1:]:
-            _add_parameter(command, parameter, hints[parameter.name])
-        command.add_argument("--save", metavar="PATH", help="write the result there as Parquet")
+        _, *parameters = inspect.signature(job, eval_str=True).parameters.values()
+        for parameter in parameters:
+            _add_parameter(command, parameter)
+        command.add_argument("--save", metavar="PATH", help="write the result to this new folder")
         command.add_argument("--show", metavar="N", type=int, default=50, help="rows to print")
         command.set_defaults(job=job)
     return parser
@@ -79,8 +118,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     job, path, n_rows = (arguments.pop(name) for name in ("job", "save", "show"))
     if HEADERS.keys() <= arguments.keys():
         arguments["headers"] = {field: arguments.pop(field) for field in HEADERS}
+    spark = build_session()
     try:
-        result = job(build_session(), **arguments)
+        result = job(spark, **arguments)
     except ValueError as error:
         parser.exit(1, f"spendcurve: {error}\n")
-    (write_table(result, path) if path else result).show(n_rows, truncate=False)
+    if path:
+        result.write.parquet(path)
+        result = spark.read.parquet(path)
+    result.show(n_rows, truncate=False)

@@ -11,3 +11,5 @@ ROI_FLOOR = -1.0
 # Name of the target column, and prefix of the feature names, in model frames.
 TARGET_NAME = "Revenue"
 FEATURE_PREFIX = "Log_"
+# Figures that agree to this many decimals are ranked as ties.
+RANK_DECIMALS = 6

@@ -1,5 +1 @@
-"""Row-level expressions.
-
-Each helper takes and returns Spark SQL text, so helpers nest, work inside lambda functions and go
-straight into ``selectExpr``, ``where`` or ``F.expr``. All of them run in the JVM.
-"""
+"""Column expressions. Like Spark's own functions, each takes columns or their names."""

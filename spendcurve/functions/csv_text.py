@@ -9,40 +9,51 @@ which keeps matching linear and off the stack however long a field is.
 
 from __future__ import annotations
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from spendcurve.functions.columns import ColumnOrName, as_column
+
+_BYTE_ORDER_MARK = "\ufeff"
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!"))[^,\n]*+'
-_RECORD_OR_REST = rf"(?s)({_FIELD}(?:,{_FIELD})*+\n)|.+"
+_QUOTED_FIELD = rf'(?s)^"({_INSIDE_QUOTES})"(.*)'
+# The first alternative is a shortcut for the usual record, which has no quotes.
+_RECORD_OR_REST = rf'(?s)([^"\n]*+\n|{_FIELD}(?:,{_FIELD})*+\n)|.+'
 
 
-def split_records(text: str) -> str:
+def split_records(text: ColumnOrName) -> Column:
     """The records of a file with their line ends, without byte-order mark and blank lines.
 
     A record with an unclosed quote swallows the rest of the file and comes out as empty text.
     """
-    body = rf"concat(IF(startswith({text}, '\uFEFF'), substr({text}, 2), {text}), '\n')"
-    lines = f"regexp_extract_all({body}, r'{_RECORD_OR_REST}', 1)"
-    return rf"filter({lines}, line -> ltrim(line) NOT IN ('\n', '\r\n'))"
+    text = as_column(text)
+    unmarked = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+    lines = F.regexp_extract_all(F.concat(unmarked, F.lit("\n")), F.lit(_RECORD_OR_REST), 1)
+    return F.filter(lines, lambda line: ~F.ltrim(line).isin("\n", "\r\n"))
 
 
-def has_unclosed_quote(records: str) -> str:
+def has_unclosed_quote(records: ColumnOrName) -> Column:
     """Whether the result of ``split_records`` ends inside a quoted field."""
-    return f"array_contains({records}, '')"
+    return F.array_contains(records, "")
 
 
-def is_whole_record(text: str, max_fields: int | None = None) -> str:
-    """Whether text without a line end is one record, with its quotes closed and no field too many."""
+def is_whole_record(text: ColumnOrName, max_fields: int | None = None) -> Column:
+    """Whether text without a line end is one record: its quotes closed, and no field too many."""
     more = "*" if max_fields is None else f"{{0,{max_fields - 1}}}"
-    return rf"({text} RLIKE r'^{_FIELD}(?:,{_FIELD}){more}+\z')"
+    return as_column(text).rlike(rf"^{_FIELD}(?:,{_FIELD}){more}+\z")
 
 
-def split_fields(record: str) -> str:
+def split_fields(record: Column) -> Column:
     """The fields of one of the ``split_records``, still in their quotes."""
-    body = rf"left({record}, length({record}) - IF({record} LIKE '%\r\n', 2, 1))"
-    return f"regexp_extract_all(concat({body}, ','), r'({_FIELD}),', 1)"
+    line_end = F.when(record.endswith("\r\n"), 2).otherwise(1)
+    body = F.left(record, F.length(record) - line_end)
+    quote_aware = F.regexp_extract_all(F.concat(body, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    return F.when(record.contains('"'), quote_aware).otherwise(F.split(body, ","))
 
 
-def unquote(field: str) -> str:
-    """The text that a field stands for."""
-    quoted = f'(?s)^"({_INSIDE_QUOTES})"(.*)'
-    inside, after = (f"regexp_extract({field}, r'{quoted}', {group})" for group in (1, 2))
-    return f"""IF({field} LIKE '"%', concat(replace({inside}, '""', '"'), {after}), {field})"""
+def unquote(field: Column) -> Column:
+    """The text that one of the ``split_fields`` stands for."""
+    inside = F.replace(F.regexp_extract(field, _QUOTED_FIELD, 1), F.lit('""'), F.lit('"'))
+    after = F.regexp_extract(field, _QUOTED_FIELD, 2)
+    return F.when(field.startswith('"'), F.concat(inside, after)).otherwise(field)

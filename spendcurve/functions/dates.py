@@ -2,27 +2,29 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def day_of(timestamp: str) -> str:
-    """The calendar day."""
-    return f"CAST({timestamp} AS DATE)"
+from spendcurve.functions.columns import ColumnOrName, as_column
 
 
-def start_of(unit: str, timestamp: str) -> str:
-    """The first day of the ``week`` (a Monday), ``month``, ``quarter`` or ``year``."""
-    return f"trunc({day_of(timestamp)}, '{unit}')"
+def start_of(unit: str, timestamp: ColumnOrName) -> Column:
+    """The date that opens the ``day``, ``week`` (a Monday), ``month``, ``quarter`` or ``year``."""
+    day = F.to_date(timestamp)
+    return day if unit == "day" else F.trunc(day, unit)
 
 
-def year_month(timestamp: str) -> str:
+def year_month(timestamp: ColumnOrName) -> Column:
     """The month as ``yyyy-MM`` text."""
-    return f"left(CAST({day_of(timestamp)} AS STRING), 7)"
+    return F.substring(F.to_date(timestamp).cast("string"), 1, 7)
 
 
-def month_number(timestamp: str) -> str:
+def month_number(timestamp: ColumnOrName) -> Column:
     """A number that grows by one with each calendar month."""
-    return f"(year({timestamp}) * 12 + month({timestamp}) - 1)"
+    return F.year(timestamp) * 12 + F.month(timestamp) - 1
 
 
-def month_start(number: str) -> str:
+def month_start(number: ColumnOrName) -> Column:
     """The first day of the month with that ``month_number``."""
-    return f"add_months(DATE '2000-01-01', {number} - 2000 * 12)"
+    number = as_column(number)
+    return F.make_date(F.floor(number / 12), number % 12 + 1, F.lit(1))

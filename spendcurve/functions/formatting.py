@@ -1,29 +1,34 @@
-"""Display text for reports. A null number gives null text."""
+"""Display text for reports. A null number gives null text, and zero has no minus sign."""
 
 from __future__ import annotations
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def _with_commas(value: str, decimals: int) -> str:
-    text = f"format_number({value}, {decimals})"
-    return f"regexp_replace({text}, r'^-(?=[0.]+$)', '')"
+from spendcurve.functions.columns import ColumnOrName
 
+_SIGN_OF_ZERO = r"^-(?=[0.]+$)"
 
-def money_text(amount: str) -> str:
-    """Dollars and cents, such as ``$1,234.50`` or ``$-12.00``; zero has no minus sign."""
-    return f"concat('$', {_with_commas(amount, 2)})"
 
+def _with_commas(value: ColumnOrName, decimals: int) -> Column:
+    return F.regexp_replace(F.format_number(value, decimals), _SIGN_OF_ZERO, "")
 
-def gain_text(amount: str) -> str:
+
+def money_text(amount: ColumnOrName) -> Column:
+    """Dollars and cents, such as ``$1,234.50`` or ``$-12.00``."""
+    return F.concat(F.lit("$"), _with_commas(amount, 2))
+
+
+def gain_text(amount: ColumnOrName) -> Column:
     """Money with a leading plus sign, such as ``+$0.52``."""
-    return f"concat('+', {money_text(amount)})"
+    return F.concat(F.lit("+"), money_text(amount))
 
 
-def fixed_text(value: str, decimals: int) -> str:
+def fixed_text(value: ColumnOrName, decimals: int) -> Column:
     """A number with a fixed count of decimals and no commas."""
-    return f"replace({_with_commas(value, decimals)}, ',')"
+    return F.replace(_with_commas(value, decimals), F.lit(","))
 
 
-def percent_text(percent: str) -> str:
+def percent_text(percent: ColumnOrName) -> Column:
     """A percentage with one decimal, halves to even, such as ``12.5%``."""
-    rounded = f"bround({percent}, 1)"
-    return f"concat({fixed_text(rounded, 1)}, '%')"
+    return F.concat(fixed_text(F.bround(percent, 1), 1), F.lit("%"))

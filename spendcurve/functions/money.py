@@ -9,39 +9,55 @@ ordinary floating-point accuracy, and nothing overflows as a decimal would.
 
 from __future__ import annotations
 
+from pyspark.sql import Column, WindowSpec
+from pyspark.sql import functions as F
 
-def micros(amount: str) -> str:
-    """The part of an amount that is counted in whole micro-dollars."""
-    return f"IF(abs({amount}) < 1e9, rint(({amount}) * 1e6), 0D)"
+from spendcurve.functions.columns import ColumnOrName, as_column, or_zero
 
+_MICROS_PER_DOLLAR = 1e6
+_LARGEST_EXACT_AMOUNT = 1e9
+# A remainder below this share of its amount is only the rounding error of a product.
+_NOISE = 1e-14
 
-def remainder(amount: str) -> str:
-    """What ``micros`` leaves over, ignoring the rounding noise of a product."""
-    rest = f"(({amount}) - {micros(amount)} / 1e6)"
-    return f"IF(abs({rest}) < abs({amount}) * 1e-14, 0D, {rest})"
 
+def split_money(amount: ColumnOrName) -> tuple[Column, Column]:
+    """An amount's whole micro-dollars, and the dollars that remain."""
+    amount = as_column(amount)
+    size = F.abs(amount)
+    micros = or_zero(F.when(size < _LARGEST_EXACT_AMOUNT, F.rint(amount * _MICROS_PER_DOLLAR)))
+    rest = amount - micros / _MICROS_PER_DOLLAR
+    return micros, or_zero(F.when(F.abs(rest) >= size * _NOISE, rest))
 
-def from_parts(whole_micros: str, rest: str) -> str:
-    """The amount made of a ``micros`` and a ``remainder`` part."""
-    return f"({whole_micros} / 1e6 + {rest})"
 
+def join_money(micros: Column, rest: Column) -> Column:
+    """The amount made of the two parts of ``split_money``, or of their sums."""
+    return micros / _MICROS_PER_DOLLAR + rest
 
-def money_sum(amount: str, over: str = "") -> str:
+
+def money_sum(amount: ColumnOrName, over: WindowSpec | None = None) -> Column:
     """Order-independent sum that is 0 without terms; ``over`` makes it a window function."""
-    parts = (f"coalesce(sum({part(amount)}) {over}, 0D)" for part in (micros, remainder))
-    return from_parts(*parts)
+    sums = [F.sum(part) for part in split_money(amount)]
+    if over is not None:
+        sums = [total.over(over) for total in sums]
+    return or_zero(join_money(*sums))
 
 
-def net_roi(revenue: str, spend: str) -> str:
+def net_roi(revenue: ColumnOrName, spend: ColumnOrName) -> Column:
     """Profit per dollar spent; null unless spend is positive."""
-    return f"IF({spend} > 0, ({revenue} - {spend}) / {spend}, NULL)"
+    spend = as_column(spend)
+    return F.when(spend > 0, (as_column(revenue) - spend) / spend)
 
 
-def gross_roi(revenue: str, spend: str) -> str:
+def gross_roi(revenue: ColumnOrName, spend: ColumnOrName) -> Column:
     """Revenue per dollar spent, cost not subtracted; null for no spend."""
-    return f"try_divide({revenue}, {spend})"
+    return F.try_divide(revenue, spend)
+
+
+def unsigned_zero(amount: ColumnOrName) -> Column:
+    """The amount with -0.0 turned into 0.0, which is what adding zero does."""
+    return as_column(amount) + 0.0
 
 
-def round_cents(amount: str) -> str:
-    """An amount in whole cents, halves to even. Adding zero clears the sign of -0.0."""
-    return f"(rint(({amount}) * 100) / 100 + 0D)"
+def round_cents(amount: ColumnOrName) -> Column:
+    """An amount in whole cents, halves to even."""
+    return unsigned_zero(F.rint(as_column(amount) * 100) / 100)

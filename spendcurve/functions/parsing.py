@@ -1,70 +1,94 @@
-"""Reading the text fields of a campaign export."""
+"""Reading the text fields of a campaign export. Text that cannot be read gives null."""
 
 from __future__ import annotations
 
+import math
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from spendcurve import defaults
-from spendcurve.functions.sql import double
+from spendcurve.functions.columns import ColumnOrName, as_column
 
 # What spreadsheets and data tools write in place of a missing value.
 MISSING_TOKENS = (
     "", "NA", "N/A", "n/a", "#NA", "#N/A", "#N/A N/A", "<NA>", "NULL", "null", "None",
     "NaN", "nan", "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
-# How a sender declares month-first dates.
-MONTH_FIRST = "M/d/yyyy"
 
-# Spark's casts accept more than these (`1d`, `0x1p3`, `2024`, `2024-03-07 06:00+01`).
-_NUMBER = r"^ *[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *\z"
-_ISO_PERIOD = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[ T][0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
-_MONTH_FIRST_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4})\z"
+# Spark's casts also accept text such as `1d`, `0x1p3`, `2024` or `2024-03-07 06:00+01`. These
+# patterns keep that out, and leave it to the cast to check the order of the characters in a number
+# and whether a date exists.
+_NUMBER_CHARACTERS = r"^[-+.0-9eE ]*+\z"
+_CURRENCY_CHARACTERS = r"^[-+.0-9eE $,]*+\z"
+_ISO_PERIOD = r"^(?!0000)\d\d\d\d-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d)?+\z"
+_MONTH_FIRST_DATE = r"^(\d\d?)/(\d\d?)/(\d\d\d\d)\z"
 
 
-def is_missing(text: str) -> str:
+def is_missing(text: ColumnOrName) -> Column:
     """Whether a field is null, empty or a missing-value token."""
-    tokens = ", ".join(f"'{token}'" for token in MISSING_TOKENS)
-    return f"({text} IS NULL OR {text} IN ({tokens}))"
+    return F.coalesce(text, F.lit("")).isin(*MISSING_TOKENS)
 
 
-def null_if_missing(text: str) -> str:
+def null_if_missing(text: ColumnOrName) -> Column:
     """The field unchanged, or null where it is missing."""
-    return f"IF({is_missing(text)}, NULL, {text})"
+    return F.when(~is_missing(text), as_column(text))
 
 
-def is_malformed(text: str, value: str) -> str:
+def is_malformed(text: ColumnOrName, value: ColumnOrName) -> Column:
     """Whether a field holds something although parsing it gave no ``value``."""
-    return f"({value} IS NULL AND NOT {is_missing(text)})"
+    return F.isnull(value) & ~is_missing(text)
+
+
+def _if_matches(text: ColumnOrName, pattern: str) -> Column:
+    text = as_column(text)
+    return F.when(text.rlike(pattern), text)
 
 
-def parse_number(text: str) -> str:
-    """A finite decimal with optional sign, exponent and surrounding spaces; else null."""
-    value = f"try_cast(IF({text} RLIKE r'{_NUMBER}', {text}, NULL) AS DOUBLE)"
-    return f"nullif(nullif({value}, double('inf')), double('-inf'))"
+def _finite_double(text: Column) -> Column:
+    # The remainder by infinity is the number itself if that is finite, and NaN otherwise. Unlike a
+    # comparison, it needs the cast only once.
+    return F.nanvl(text.try_cast("double") % math.inf, F.lit(None))
 
 
-def parse_currency(text: str) -> str:
+def parse_number(text: ColumnOrName) -> Column:
+    """A finite decimal with optional sign, exponent and surrounding spaces."""
+    return _finite_double(_if_matches(text, _NUMBER_CHARACTERS))
+
+
+def parse_currency(text: ColumnOrName) -> Column:
     """A number that may carry dollar signs and commas anywhere, such as ``-$1,234.50``."""
-    return parse_number(f"replace(replace({text}, '$'), ',')")
+    amount = _if_matches(text, _CURRENCY_CHARACTERS)
+    return _finite_double(F.replace(F.replace(amount, F.lit("$")), F.lit(",")))
 
 
-def parse_period(text: str, month_first: str | bool = False) -> str:
-    """A real ISO date, with its time of day if it has one; else null.
+def parse_period(text: ColumnOrName, date_format: str | None = None) -> Column:
+    """A real date as a timestamp without zone, with its time of day if it has one.
 
-    Where ``month_first`` holds, only dates written ``M/d/yyyy`` are read instead. It can be a
-    condition that differs from row to row. The session's time zone plays no role.
+    The text is ``yyyy-MM-dd``, optionally followed by a space or ``T`` and ``HH:mm:ss``, unless
+    ``date_format`` gives another of Spark's patterns. The session's time zone plays no role.
     """
-    iso_text = f"IF({text} RLIKE r'{_ISO_PERIOD}', {text}, NULL)"
-    if month_first:
-        year_first = f"regexp_replace({text}, r'{_MONTH_FIRST_DATE}', '$3-$1-$2')"
-        reordered = f"IF({text} RLIKE r'{_MONTH_FIRST_DATE}', {year_first}, NULL)"
-        iso_text = f"IF({month_first}, {reordered}, {iso_text})"
-    return f"try_cast({iso_text} AS TIMESTAMP_NTZ)"
+    if date_format is None:
+        return _if_matches(text, _ISO_PERIOD).try_cast("timestamp_ntz")
+    # Read as UTC, since the session's zone may skip the stated time for daylight saving.
+    instant = F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(f"{date_format}X"))
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
+
+
+def month_first_to_iso(text: ColumnOrName) -> Column:
+    """A date written month/day/four-digit year as ``yyyy-MM-dd`` text."""
+    date = _if_matches(text, _MONTH_FIRST_DATE)
+    reordered = F.regexp_replace(date, _MONTH_FIRST_DATE, "$3-$1-$2")
+    return reordered.try_cast("date").cast("string")
 
 
-def clip_roi(roi: str, floor: float = defaults.ROI_FLOOR) -> str:
+def clip_roi(roi: ColumnOrName, floor: float = defaults.ROI_FLOOR) -> Column:
     """ROI raised to ``floor``. Unlike with ``greatest``, a missing ROI stays missing."""
-    return f"IF({roi} < {double(floor)}, {double(floor)}, {roi})"
+    roi = as_column(roi)
+    return F.when(roi < floor, float(floor)).otherwise(roi)
 
 
-def derive_revenue(cost: str, roi: str) -> str:
+def derive_revenue(cost: ColumnOrName, roi: ColumnOrName) -> Column:
     """Revenue of a spend whose net return, as a ratio, is ``roi``."""
-    return f"({cost} * (1 + {roi}))"
+    return as_column(cost) * (1 + as_column(roi))

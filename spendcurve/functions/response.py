@@ -8,64 +8,74 @@ a struct of their number ``n`` and the ``total``, ``highest`` and ``lowest`` of
 
 from __future__ import annotations
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from spendcurve import defaults
-from spendcurve.functions.sql import double
+from spendcurve.functions.columns import ColumnOrName, as_column, at_least_zero
 
 # A channel counts as funded in reports when it gets more dollars than this.
 SMALLEST_SPEND = 1e-6
 
 
-def response(coef: str, spend: str) -> str:
+def response(coef: ColumnOrName, spend: ColumnOrName) -> Column:
     """Incremental revenue of one period's spend on a channel; the intercept is not part of it."""
-    return f"({coef} * log1p({spend}))"
+    return as_column(coef) * F.log1p(spend)
 
 
-def marginal_return(coef: str, spend: str) -> str:
+def marginal_return(coef: ColumnOrName, spend: ColumnOrName) -> Column:
     """Revenue from the next dollar on a channel that already gets ``spend``."""
-    return f"({coef} / (1 + {spend}))"
+    return as_column(coef) / (1 + as_column(spend))
 
 
-def marginal_roi(coef: str, base_spend: float = defaults.BASE_SPEND) -> str:
+def marginal_roi(coef: ColumnOrName, base_spend: float = defaults.BASE_SPEND) -> Column:
     """Marginal return at one benchmark spend, which makes channels comparable."""
-    return marginal_return(coef, double(base_spend))
+    return marginal_return(coef, F.lit(float(base_spend)))
 
 
-def is_funded(spend: str) -> str:
+def is_funded(spend: ColumnOrName) -> Column:
     """Whether a planned spend is more than rounding noise."""
-    return f"({spend} > {double(SMALLEST_SPEND)})"
+    return as_column(spend) > SMALLEST_SPEND
 
 
-def budget_tolerance(budget: str) -> str:
+def budget_tolerance(budget: ColumnOrName) -> Column:
     """How far a plan may overstep its budget or bounds through rounding."""
-    return f"(1e-9 * greatest({budget}, 1D))"
+    return 1e-9 * F.greatest(budget, F.lit(1.0))
 
 
-def funded_set(n: str, total: str, highest: str, lowest: str) -> str:
+def funded_set(n: Column, total: Column, highest: Column, lowest: Column) -> Column:
     """A funded set from its four parts."""
-    return f"named_struct('n', {n}, 'total', {total}, 'highest', {highest}, 'lowest', {lowest})"
+    return F.struct(
+        n.alias("n"), total.alias("total"), highest.alias("highest"), lowest.alias("lowest")
+    )
 
 
-def earns_funding(coef: str, budget: str, n: str, total: str) -> str:
+def earns_funding(coef: Column, budget: Column, n: Column, total: Column) -> Column:
     """Whether a channel gets money, given the ``n`` channels ahead of it and their ``total``.
 
     The test gives the same answer when ``n`` and ``total`` count the channel itself as well.
     """
-    return f"({coef} > 0 AND {coef} * ({budget} + {n}) > {total})"
+    return (coef > 0) & (coef * (budget + n) > total)
 
 
-def find_funded(coefs: str, budget: str) -> str:
+def find_funded(coefs: Column, budget: Column) -> Column:
     """The funded set for an array of coefficients."""
-    grown = funded_set("f.n + 1", "f.total + c", "greatest(f.highest, c)", "c")
-    return f"""aggregate(
-        sort_array({coefs}, false),
-        {funded_set("0L", "0D", "0D", "0D")},
-        (f, c) -> IF({earns_funding("c", budget, "f.n", "f.total")}, {grown}, f))"""
+
+    def consider(funded: Column, coef: Column) -> Column:
+        n, total = funded["n"], funded["total"]
+        grown = funded_set(n + 1, total + coef, F.greatest(funded["highest"], coef), coef)
+        return F.when(earns_funding(coef, budget, n, total), grown).otherwise(funded)
+
+    nobody = funded_set(F.lit(0), F.lit(0.0), F.lit(0.0), F.lit(0.0))
+    return F.aggregate(F.sort_array(coefs, asc=False), nobody, consider)
 
 
-def optimal_spend(coef: str, budget: str, funded: str, n_channels: str) -> str:
+def optimal_spend(coef: Column, budget: Column, funded: Column, n_channels: Column) -> Column:
     """A channel's part of the best split, which is even when no channel earns anything."""
-    return f"""CASE
-        WHEN {funded}.n = 0 THEN {budget} / {n_channels}
-        WHEN {coef} < {funded}.lowest THEN 0D
-        WHEN {funded}.lowest = {funded}.highest THEN {budget} / {funded}.n
-        ELSE greatest({coef} / {funded}.total * ({budget} + {funded}.n) - 1, 0D) END"""
+    n, lowest = funded["n"], funded["lowest"]
+    return (
+        F.when(n == 0, budget / n_channels)
+        .when(coef < lowest, 0.0)
+        .when(lowest == funded["highest"], budget / n)
+        .otherwise(at_least_zero(coef / funded["total"] * (budget + n) - 1))
+    )

@@ -32,9 +32,13 @@ class Block(NamedTuple):
 
 
 def by_segment(rows: DataFrame, by: Sequence[str], *order: str) -> DataFrame:
-    """Bring each segment's rows together, in ``order``. Only for rows already summarised."""
-    gathered = rows.repartition(*by) if by else rows.repartition(1)
-    return gathered.sortWithinPartitions(*by, *order)
+    """Bring each segment's rows together, in ``order``. Only for rows already summarised.
+
+    The number of tasks is fixed, because Spark would merge them by their few bytes although what
+    follows is arithmetic.
+    """
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) if by else 1
+    return rows.repartition(n_tasks, *by).sortWithinPartitions(*by, *order)
 
 
 def chunks(items: Iterable[T], size: Callable[[T], int]) -> Iterator[list[T]]:

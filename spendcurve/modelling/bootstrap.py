@@ -6,12 +6,13 @@ import math
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from spendcurve import defaults
-from spendcurve.functions.sql import named
-from spendcurve.operators.blocks import dense_blocks, map_partitions
-from spendcurve.operators.models import accepted, fit_moments
-from spendcurve.operators.moments import MOMENT_FIELDS, Moments
+from spendcurve.modelling.blocks import dense_blocks, map_partitions
+from spendcurve.modelling.models import coefficients, fit_moments
+from spendcurve.modelling.moments import MOMENT_FIELDS, Moments
+from spendcurve.operators.outcomes import accepted
 
 # The "resample" that holds every period once.
 ORIGINAL = -1
@@ -27,10 +28,11 @@ def bootstrap_models(
 
     No resample is ever put together. Periods are hashed into shards, a multinomial draw decides how
     many of a resample's periods come from each shard, and each shard draws its own and sends on
-    their moments. The draws depend only on the data and ``seed``. ``cells`` is read twice.
+    their moments. Only the sizes of the ``HASH_BUCKETS`` are fetched. The draws depend only on the
+    data and ``seed``. ``cells`` is read twice.
     """
-    bucket = f"pmod(hash(period), {HASH_BUCKETS})"
-    buckets = cells.select("period").distinct().groupBy(*named(bucket=bucket)).count().collect()
+    bucket = F.pmod(F.hash("period"), F.lit(HASH_BUCKETS))
+    buckets = cells.select("period").distinct().groupBy(bucket).count().collect()
     n_periods = sum(count for _, count in buckets)
     n_shards = min(max(math.ceil(n_periods / PERIODS_PER_SHARD), 1), HASH_BUCKETS)
     shares = np.zeros(n_shards)
@@ -47,11 +49,26 @@ def bootstrap_models(
                 yield number, *Moments.of(channels, matrix[drawn]).to_row()
 
     shards = (
-        cells.selectExpr(
-            f"{bucket} % {n_shards} AS shard", "period", "channel", "log1p(spend)", "revenue"
-        )
+        cells.withColumns({"shard": bucket % n_shards, "log_spend": F.log1p("spend")})
+        .select("shard", "period", "channel", "log_spend", "revenue")
         .repartitionById(n_shards, "shard")
         .sortWithinPartitions("shard", "period", "channel")
     )
     pieces = map_partitions(shards, resample, [], f"resample INT, {MOMENT_FIELDS}")
     return accepted(fit_moments(pieces, ["resample"], alpha))
+
+
+def coefficient_intervals(resampled: DataFrame, coverage: float = 0.9) -> DataFrame:
+    """From ``bootstrap_models``: each channel's coef, and coef_low and coef_high around it."""
+    is_original, coef = F.col("resample") == ORIGINAL, F.col("coef")
+    drawn, tail = F.when(~is_original, coef), (1 - coverage) / 2
+    return (
+        coefficients(resampled)
+        .groupBy("channel")
+        .agg(
+            F.max(F.when(is_original, coef)).alias("coef"),
+            F.percentile(drawn, tail).alias("coef_low"),
+            F.percentile(drawn, 1 - tail).alias("coef_high"),
+        )
+        .where("coef IS NOT NULL")
+    )

@@ -5,14 +5,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from spendcurve import defaults
-from spendcurve.functions.sql import with_columns
-from spendcurve.operators.blocks import by_segment, dense_blocks, map_partitions
-from spendcurve.operators.models import FIT_FIELDS, Fit, accepted, check_penalties, solve_fits
-from spendcurve.operators.moments import Moments
-from spendcurve.operators.skew import over
+from spendcurve.functions.columns import at_least_zero
+from spendcurve.modelling.blocks import by_segment, dense_blocks, map_partitions
+from spendcurve.modelling.models import FIT_FIELDS, Fit, check_penalties, solve_fits
+from spendcurve.modelling.moments import Moments
+from spendcurve.operators.outcomes import accepted
 
 DECAYS = (0.0, 0.3, 0.6)
 # A slower decay is chosen only if it raises r2 by more than this.
@@ -25,9 +26,8 @@ def daily_series(daily_cells: DataFrame, by: Sequence[str]) -> DataFrame:
     The cells must be sums per day, so a segment has at most one row per calendar day and channel,
     whatever its share of the raw rows.
     """
-    days = daily_cells.selectExpr(
-        *by, "unix_date(period) AS day", "channel", "greatest(spend, 0D) AS spend", "revenue"
-    )
+    day, spend = F.unix_date("period").alias("day"), at_least_zero("spend").alias("spend")
+    days = daily_cells.select(*by, day, "channel", spend, "revenue")
     return by_segment(days, by, "day", "channel")
 
 
@@ -66,7 +66,12 @@ def fit_carryover_models(
         return solve_fits(candidates(batches), alphas)
 
     fits = map_partitions(daily_series(daily_cells, by), fit, by, f"decay DOUBLE, {FIT_FIELDS}")
-    scored = with_columns(accepted(fits), best=f"max(r2) {over(by)}")
-    good_enough = f"r2 IS NULL OR r2 >= best - {R2_MARGIN}"
-    ranked = with_columns(scored, chosen=f"min(IF({good_enough}, decay, NULL)) {over(by)}")
-    return ranked.where("decay = chosen").drop("best", "chosen")
+    segment = Window.partitionBy(*by)
+    near_best = F.isnull("r2") | (F.col("r2") >= F.max("r2").over(segment) - R2_MARGIN)
+    return (
+        accepted(fits)
+        .withColumn("candidate", F.when(near_best, F.col("decay")))
+        .withColumn("chosen", F.min("candidate").over(segment))
+        .where("decay = chosen")
+        .drop("candidate", "chosen")
+    )

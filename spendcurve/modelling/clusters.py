@@ -7,16 +7,17 @@ from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
+from spendcurve.functions.columns import or_zero
 from spendcurve.functions.money import money_sum
-from spendcurve.functions.sql import named, with_columns
-from spendcurve.operators.skew import attach, over
+from spendcurve.operators.skew import attach
 from spendcurve.sources.outputs import concurrently
 from spendcurve.sources.workspace import materialize
 
-# Shares that agree to this many decimals belong to the same mix.
-SHARE_DECIMALS = 12
+# Shares that agree to one part in this many belong to the same mix.
+SHARE_STEPS = 1e12
 
 
 def channel_mixes(facts: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -24,15 +25,20 @@ def channel_mixes(facts: DataFrame, by: Sequence[str]) -> DataFrame:
 
     A channel's total counts as 0 if credits outweigh it; a segment without any spend has no mix.
     """
-    totals = facts.groupBy(*by, "channel").agg(*named(spend=money_sum("cost")))
+    totals = facts.groupBy(*by, "channel").agg(money_sum("cost").alias("spend"))
     totals = materialize(totals.where("spend > 0"))
-    names = totals.select("channel").distinct()
-    channels = names.agg(*named(channels="sort_array(collect_list(channel))"))
-    spends = "map_from_entries(collect_list(struct(channel, spend)))"
-    segments = totals.groupBy(*by).agg(*named(spends=spends, total=money_sum("spend")))
-    share = f"rint(coalesce(try_element_at(spends, name), 0D) / total * 1e{SHARE_DECIMALS})"
-    mix = f"transform(channels, name -> {share} / 1e{SHARE_DECIMALS}) AS mix"
-    return attach(segments, channels, [], spread=", ".join(by)).selectExpr(*by, mix)
+    channels = totals.agg(F.sort_array(F.collect_set("channel")).alias("channels"))
+    segments = totals.groupBy(*by).agg(
+        F.map_from_entries(F.collect_list(F.struct("channel", "spend"))).alias("spends"),
+        money_sum("spend").alias("total"),
+    )
+
+    def share(channel: Column) -> Column:
+        spend = or_zero(F.try_element_at("spends", channel))
+        return F.rint(spend / F.col("total") * SHARE_STEPS) / SHARE_STEPS
+
+    mix = F.transform("channels", share).alias("mix")
+    return attach(segments, channels, [], spread=by).select(*by, mix)
 
 
 def _best_kmeans(points: DataFrame, k: int, n_starts: int, seed: int) -> KMeansModel:
@@ -50,21 +56,23 @@ def cluster_mixes(
     With at most ``k`` distinct mixes, each is a cluster of its own.
     """
     mixes = materialize(mixes.sortWithinPartitions(*by))
-    if mixes.select("mix").distinct().limit(k + 1).count() <= k:
-        labelled = with_columns(mixes, label="mix")
+    if mixes.select("mix").distinct().count() <= k:
+        labelled = mixes.withColumn("label", F.col("mix"))
     else:
         points = mixes.withColumn("features", array_to_vector("mix"))
         model = _best_kmeans(points, k, n_starts, seed)
         labelled = model.transform(points).withColumnRenamed("prediction", "label")
 
-    shares = labelled.selectExpr("label", "posexplode(mix) AS (place, share)")
-    means = shares.groupBy("label", "place").agg(*named(share="avg(share)"))
-    centres = means.groupBy("label").agg(
-        *named(centre="sort_array(collect_list(struct(place, share))).share")
-    )
     # There are at most k centres, so they can be numbered in one task.
-    numbered = with_columns(centres, cluster_no=f"row_number() {over([], ['centre DESC'])} - 1")
-    squares = "zip_with(mix, centre, (own, mean) -> (own - mean) * (own - mean))"
-    distance = f"sqrt(aggregate({squares}, 0D, (total, square) -> total + square)) AS distance"
-    members = attach(labelled, numbered, ["label"], spread=", ".join(by))
-    return members.selectExpr(*by, "cluster_no", distance)
+    centres = (
+        labelled.select("label", F.posexplode("mix").alias("place", "share"))
+        .groupBy("label", "place")
+        .agg(F.avg("share").alias("share"))
+        .groupBy("label")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "share")))["share"].alias("centre"))
+        .withColumn("cluster_no", F.row_number().over(Window.orderBy(F.desc("centre"))) - 1)
+    )
+    squares = F.zip_with("mix", "centre", lambda own, mean: F.pow(own - mean, 2))
+    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+    members = attach(labelled, centres, ["label"], spread=by)
+    return members.select(*by, "cluster_no", distance.alias("distance"))

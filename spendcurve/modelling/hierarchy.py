@@ -16,12 +16,12 @@ from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from spendcurve import defaults
-from spendcurve.functions.sql import double, named, with_columns
-from spendcurve.operators.blocks import map_partitions
-from spendcurve.operators.moments import NOISE, Moments, read_moments
-from spendcurve.operators.ridge import solve_nonnegative
+from spendcurve.modelling.blocks import by_segment, map_partitions
+from spendcurve.modelling.moments import NOISE, Moments, read_moments
+from spendcurve.modelling.ridge import solve_nonnegative
 from spendcurve.operators.skew import attach
 from spendcurve.sources.workspace import materialize
 
@@ -92,44 +92,52 @@ def _own_evidence(segments: DataFrame, keys: Sequence[str]) -> DataFrame:
                 yield *key, *row, *residuals
 
     fields = """
-        channel STRING, estimate DOUBLE, precision DOUBLE, unexplained DOUBLE, spare_periods DOUBLE"""
+        channel STRING, estimate DOUBLE, precision DOUBLE, unexplained DOUBLE,
+        spare_periods DOUBLE"""
     return map_partitions(segments.select(*keys, *_PRIOR, *Moments._fields), report, keys, fields)
 
 
 def _peer_priors(evidence: DataFrame, by: Sequence[str], group: str) -> DataFrame:
     """Learn each group's spread, and give each segment the prior that its peers imply."""
-    weight = "precision / (1 + precision * spread * spread)"
-    spreads = f"explode(array({', '.join(map(double, SPREADS))})) AS spread"
-    sums = named(
-        weights=f"sum({weight}) + {double(1 / VAGUE_VARIANCE)}",
-        weighted=f"sum({weight} * estimate)",
-        misfit=f"sum({weight} * estimate * estimate + log1p(precision * spread * spread))",
-        unexplained="sum(unexplained)",
-        spare_periods="sum(spare_periods)",
-    )
+    # An estimate lies around its group's mean with its own variance plus that between segments.
+    weight = F.expr("precision / (1 + precision * spread * spread)")
+    estimate = F.col("estimate")
+    misfit = weight * estimate * estimate + F.expr("log1p(precision * spread * spread)")
     trials = materialize(
-        evidence.selectExpr("*", spreads).groupBy(group, "channel", "spread").agg(*sums)
-    )
-    fit = named(
-        deviance="sum(misfit - weighted * weighted / weights + ln(weights))",
-        prior_noise=f"(sum(unexplained) + {double(VAGUE_NOISE)}) / (sum(spare_periods) + 1)",
+        evidence.withColumn("spread", F.explode(F.lit(list(SPREADS))))
+        .groupBy(group, "channel", "spread")
+        .agg(
+            (F.sum(weight) + 1 / VAGUE_VARIANCE).alias("weights"),
+            F.sum(weight * estimate).alias("weighted"),
+            F.sum(misfit).alias("misfit"),
+            F.sum("unexplained").alias("unexplained"),
+            F.sum("spare_periods").alias("spare_periods"),
+        )
     )
     learned = (
         trials.groupBy(group, "spread")
-        .agg(*fit)
+        .agg(
+            F.sum(F.expr("misfit - weighted * weighted / weights + ln(weights)")).alias("deviance"),
+            ((F.sum("unexplained") + VAGUE_NOISE) / (F.sum("spare_periods") + 1)).alias("noise"),
+        )
         .groupBy(group)
-        .agg(*named(spread="min(struct(deviance, spread)).spread", prior_noise="max(prior_noise)"))
+        .agg(
+            F.min_by("spread", F.struct("deviance", "spread")).alias("spread"),
+            F.max("noise").alias("prior_noise"),
+        )
     )
     pooled = trials.join(learned, [group, "spread"])
 
-    others = f"(weights - {weight})"
-    prior = f"""struct(channel,
-        (weighted - {weight} * estimate) / {others} AS mean,
-        spread * spread + 1 / {others} AS variance)"""
+    others = F.col("weights") - weight
+    prior = F.struct(
+        "channel",
+        ((F.col("weighted") - weight * estimate) / others).alias("mean"),
+        (F.pow("spread", 2) + 1 / others).alias("variance"),
+    )
     return (
-        attach(evidence, pooled, [group, "channel"], spread=", ".join(by))
+        attach(evidence, pooled, [group, "channel"], spread=by)
         .groupBy(*by, "spread", "prior_noise")
-        .agg(*named(priors=f"sort_array(collect_list({prior}))"))
+        .agg(F.sort_array(F.collect_list(prior)).alias("priors"))
         .selectExpr("*", "priors.mean AS prior_mean", "priors.variance AS prior_variance")
     )
 
@@ -168,11 +176,12 @@ def fit_hierarchy(
         raise ValueError("the fit needs at least one pass and two draws")
     keys, n_keys = [*by, group], len(by) + 2
     moments = materialize(moments)
-    segments = with_columns(
-        moments,
-        prior_mean="array_repeat(0D, size(channels))",
-        prior_variance=f"array_repeat({double(VAGUE_VARIANCE)}, size(channels))",
-        prior_noise=double(VAGUE_NOISE),
+    segments = moments.withColumns(
+        {
+            "prior_mean": F.array_repeat(F.lit(0.0), F.size("channels")),
+            "prior_variance": F.array_repeat(F.lit(VAGUE_VARIANCE), F.size("channels")),
+            "prior_noise": F.lit(VAGUE_NOISE),
+        }
     )
     for _ in range(n_passes):
         evidence = materialize(_own_evidence(segments, keys))
@@ -194,5 +203,5 @@ def fit_hierarchy(
     fields = """
         channel STRING, coef DOUBLE, coef_low DOUBLE, coef_high DOUBLE, optimal_spend DOUBLE,
         spend_low DOUBLE, spend_high DOUBLE, borrowed DOUBLE, n_periods BIGINT"""
-    inputs = segments.select(*keys, "spread", *_PRIOR, *Moments._fields)
+    inputs = by_segment(segments.select(*keys, "spread", *_PRIOR, *Moments._fields), by)
     return map_partitions(inputs, summarise, [*keys, "spread"], fields)

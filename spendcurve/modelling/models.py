@@ -12,13 +12,11 @@ from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from spendcurve import defaults
-from spendcurve.functions.money import money_sum
-from spendcurve.functions.response import response
-from spendcurve.functions.sql import named, with_columns
-from spendcurve.operators.blocks import chunks, map_partitions
-from spendcurve.operators.moments import (
+from spendcurve.modelling.blocks import chunks, map_partitions
+from spendcurve.modelling.moments import (
     NOISE,
     Moments,
     gather_moments,
@@ -26,19 +24,16 @@ from spendcurve.operators.moments import (
     partial_moments,
     read_moments,
 )
-from spendcurve.operators.ridge import solve_nonnegative
-from spendcurve.operators.skew import attach, join_segments
+from spendcurve.modelling.ridge import solve_nonnegative
+from spendcurve.operators.outcomes import NO_FACTS, OUTSIDE_DOMAIN, OVERFLOW, accepted
+from spendcurve.operators.skew import join_segments
 
 MODEL_FIELDS = "coefs MAP<STRING, DOUBLE>, intercept DOUBLE, r2 DOUBLE, n_periods BIGINT"
 MODEL_COLUMNS = ("coefs", "intercept", "r2", "n_periods")
+# A fit also has the summed squared errors on n_scored periods: its own, and those of the mean.
 FIT_FIELDS = f"""
     {MODEL_FIELDS}, reason STRING, alpha DOUBLE, n_scored BIGINT, sse DOUBLE, baseline_sse DOUBLE"""
 
-# Reasons for which a segment has no model.
-NO_FACTS = "no_usable_rows"
-OUTSIDE_DOMAIN = "spend_outside_log_domain"
-OVERFLOW = "target_overflow"
-
 
 class Fit(NamedTuple):
     """A model to fit to ``train`` and to score on ``test``; both cover the same channels."""
@@ -126,16 +121,6 @@ def try_fit_models(
     return fits.select(*by, *MODEL_COLUMNS, "reason")
 
 
-def accepted(outcomes: DataFrame) -> DataFrame:
-    """The rows that have no ``reason`` against them."""
-    return outcomes.where("reason IS NULL").drop("reason")
-
-
-def refused(outcomes: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The key and ``reason`` of the rows that have one."""
-    return outcomes.where("reason IS NOT NULL").select(*by, "reason")
-
-
 def fit_models(
     cells: DataFrame,
     by: Sequence[str] = (),
@@ -149,48 +134,10 @@ def fit_models(
 def cover_segments(segments: DataFrame, outcomes: DataFrame, by: Sequence[str]) -> DataFrame:
     """Join ``try_fit_models`` to the expected segments, giving those without facts a reason too."""
     covered = join_segments(segments, outcomes, by, "left")
-    return with_columns(covered, reason=f"IF(n_periods IS NULL, '{NO_FACTS}', reason)")
+    reason = F.when(F.isnull("n_periods"), NO_FACTS).otherwise(F.col("reason"))
+    return covered.withColumn("reason", reason)
 
 
 def coefficients(models: DataFrame) -> DataFrame:
     """Fitted models with one row per channel: channel and coef in place of coefs."""
-    return models.selectExpr("*", "explode(coefs) AS (channel, coef)").drop("coefs")
-
-
-def lookup_coefs(
-    rows: DataFrame, models: DataFrame, by: Sequence[str], spread: str, strict: bool = False
-) -> DataFrame:
-    """Add has_model, known_channel and the coef of each row's exact ``channel``.
-
-    An unknown channel has coef 0, or fails the job with ``strict``.
-    """
-    joined = attach(rows, models.select(*by, "coefs"), by, spread, "left")
-    found = "try_element_at(coefs, channel)"
-    error = "raise_error(concat('no coefficient for channel ', coalesce(channel, 'NULL')))"
-    return with_columns(
-        joined,
-        has_model="coefs IS NOT NULL",
-        known_channel=f"{found} IS NOT NULL",
-        coef=f"coalesce({found}, {error if strict else '0D'})",
-    ).drop("coefs")
-
-
-def score_cells(
-    cells: DataFrame, models: DataFrame, by: Sequence[str] = (), keep: Sequence[str] = ()
-) -> DataFrame:
-    """Add each cell's modelled ``contribution``, the intercept and the model's ``keep`` columns."""
-    coefs = coefficients(models.select(*by, "coefs", "intercept", *keep))
-    joined = attach(cells, coefs, [*by, "channel"], spread="period")
-    return with_columns(joined, contribution=response("coef", "spend"))
-
-
-def score_periods(
-    cells: DataFrame, models: DataFrame, by: Sequence[str] = (), keep: Sequence[str] = ()
-) -> DataFrame:
-    """Each period's revenue beside its incremental_revenue and fitted_revenue."""
-    totals = named(
-        revenue=money_sum("revenue"),
-        incremental_revenue="sum(contribution)",
-        fitted_revenue="max(intercept) + sum(contribution)",
-    )
-    return score_cells(cells, models, by, keep).groupBy(*by, "period", *keep).agg(*totals)
+    return models.select("*", F.explode("coefs").alias("channel", "coef")).drop("coefs")

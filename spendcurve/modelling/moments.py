@@ -19,18 +19,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendcurve.functions.sql import named, with_columns
-from spendcurve.operators.blocks import by_segment, dense_blocks, key_tuples, map_partitions
+from spendcurve.functions.columns import ColumnOrName, as_column
+from spendcurve.modelling.blocks import by_segment, dense_blocks, key_tuples, map_partitions
 
 MOMENT_FIELDS = "channels ARRAY<STRING>, n BIGINT, mean ARRAY<DOUBLE>, scatter ARRAY<DOUBLE>"
 
 # Differences below this share of a number's size are taken for rounding noise.
 NOISE = 1e-13
 
-# Periods are dealt to tasks by year and minute of the day. Daily data stays in one piece per year,
-# and no piece can exceed 366 * 60 periods however finely a segment reports.
-_TIME_PIECE = ("year(period)", "hour(period) * 60 + minute(period)")
-
 
 class Moments(NamedTuple):
     """Count, means and centred cross-products of the channels' features and, last, the target."""
@@ -112,12 +108,16 @@ def partial_moments(
     cells: DataFrame,
     by: Sequence[str] = (),
     *,
-    feature: str = "log1p(spend)",
-    target: str = "revenue",
+    feature: ColumnOrName | None = None,
+    target: ColumnOrName = "revenue",
 ) -> DataFrame:
     """Moments of each segment in a few pieces, with one observation per period.
 
-    ``feature`` is a cell's value for its channel, and ``target`` its part of the period's target.
+    ``feature`` is a cell's value for its channel, by default ``ln(1 + spend)``, and ``target`` is
+    its part of the period's target.
+
+    Periods are dealt to tasks by year and minute of the day. Daily data stays in one piece per
+    year, and no piece can exceed 366 * 60 periods however finely a segment reports.
     """
     n_keys = len(by)
 
@@ -126,10 +126,11 @@ def partial_moments(
         pieces = ((block.key, Moments.of(block.channels, block.matrix)) for block in blocks)
         return ((*key, *moments.to_row()) for key, moments in merge_runs(pieces))
 
-    values = named(value=f"double({feature})", target=f"double({target})")
+    value = F.log1p("spend") if feature is None else as_column(feature).cast("double")
+    part_of_target = as_column(target).cast("double")
     dealt = (
-        cells.select(*by, "period", "channel", *values)
-        .repartition(*by, *map(F.expr, _TIME_PIECE))
+        cells.select(*by, "period", "channel", value.alias("value"), part_of_target.alias("target"))
+        .repartition(*by, F.year("period"), F.hour("period"), F.minute("period"))
         .sortWithinPartitions(*by, "period", "channel")
     )
     return map_partitions(dealt, summarise, by, MOMENT_FIELDS)
@@ -162,9 +163,9 @@ def combine_moments(pieces: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def fittable(moments: DataFrame) -> DataFrame:
     """The merged moments that a model can be fitted to."""
-    return moments.where("forall(concat(mean, scatter), x -> abs(x) < double('inf'))")
+    return moments.where(F.forall(F.concat("mean", "scatter"), lambda x: F.abs(x) < math.inf))
 
 
 def centred(moments: DataFrame) -> DataFrame:
     """Measure each merged row from its own means, which gives it its own intercept when pooled."""
-    return with_columns(moments, mean="array_repeat(0D, size(mean))")
+    return moments.withColumn("mean", F.array_repeat(F.lit(0.0), F.size("mean")))

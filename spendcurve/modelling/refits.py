@@ -11,13 +11,12 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
 from itertools import accumulate, groupby
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from spendcurve import defaults
-from spendcurve.functions.sql import with_columns
-from spendcurve.operators.blocks import map_partitions
-from spendcurve.operators.models import FIT_FIELDS, Fit, check_penalties, solve_fits
-from spendcurve.operators.moments import (
+from spendcurve.modelling.blocks import map_partitions
+from spendcurve.modelling.models import FIT_FIELDS, Fit, check_penalties, solve_fits
+from spendcurve.modelling.moments import (
     Moments,
     gather_moments,
     merge_runs,
@@ -37,13 +36,13 @@ def refit_models(
     cells: DataFrame,
     by: Sequence[str],
     design: Design,
-    part: str = "0",
+    part: Column,
     alphas: Sequence[float] = (defaults.RIDGE_ALPHA,),
 ) -> DataFrame:
     """One row of ``variant`` and ``FIT_FIELDS`` per segment, variant and penalty.
 
-    ``part`` is an integer expression that is constant within a period. ``design`` gets a segment's
-    parts in ascending order and yields each variant's number, training set and scoring set.
+    ``part`` is an integer that is constant within a period. ``design`` gets a segment's parts in
+    ascending order and yields each variant's number, training set and scoring set.
     """
     n_keys, alphas = len(by), check_penalties(*alphas)
 
@@ -56,7 +55,7 @@ def refit_models(
     def fit(batches):
         return solve_fits(variants(batches), alphas)
 
-    pieces = partial_moments(with_columns(cells, part=f"int({part})"), [*by, "part"])
+    pieces = partial_moments(cells.withColumn("part", part.cast("int")), [*by, "part"])
     return map_partitions(gather_moments(pieces, by, "part"), fit, by, f"variant INT, {FIT_FIELDS}")
 
 

@@ -12,16 +12,16 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from spendcurve import defaults
-from spendcurve.functions.sql import with_columns
-from spendcurve.operators.blocks import Block, dense_blocks, map_partitions
-from spendcurve.operators.carryover import carry_over, daily_series
-from spendcurve.operators.models import check_penalties
-from spendcurve.operators.moments import NOISE
-from spendcurve.operators.ridge import solve_nonnegative
-from spendcurve.operators.skew import over
+from spendcurve.functions.columns import at_least_zero
+from spendcurve.modelling.blocks import Block, dense_blocks, map_partitions
+from spendcurve.modelling.carryover import carry_over, daily_series
+from spendcurve.modelling.models import check_penalties
+from spendcurve.modelling.moments import NOISE
+from spendcurve.modelling.ridge import solve_nonnegative
 
 # The shapes on offer. Half-saturation points are multiples of the channel's usual spend on an
 # active day. The first of each is what a channel keeps unless its history speaks against it.
@@ -73,7 +73,8 @@ def _choose_shapes(options: np.ndarray, revenue: np.ndarray, alpha: float) -> _C
             best = savings.argmax()
             if savings[best] > savings[shape] + price:
                 shapes[channel], settled = best, False
-                residual = unexplained - pulls[best] / sizes[channel, best] * features[channel, best]
+                coef = pulls[best] / sizes[channel, best]
+                residual = unexplained - coef * features[channel, best]
         if settled:
             return _Choice(shapes, coefs, float(revenue.mean() - coefs @ means[channels, shapes]))
 
@@ -133,13 +134,18 @@ def plan_curves(curves: DataFrame, by: Sequence[str]) -> DataFrame:
     half_saturation``. The level is the lowest that any leading run of channels, by falling return
     on their first dollar, would reach with the whole budget.
     """
-    weight = "sqrt(ceiling * half_saturation)"
-    so_far = over(by, ["ceiling / half_saturation DESC", "channel"])
-    reach = f"try_divide(budget + sum(half_saturation) {so_far}, sum({weight}) {so_far})"
-    level = f"min(reach) {over(by)}"
-    spend = f"""IF({level} IS NULL,
-        budget / count(*) {over(by)},
-        greatest({weight} * {level} - half_saturation, 0D))"""
-    planned = with_columns(with_columns(curves, reach=reach), optimal_spend=spend).drop("reach")
-    revenue = "ceiling * optimal_spend / (optimal_spend + half_saturation)"
-    return with_columns(planned, projected_revenue=revenue)
+    ceiling, half, budget = F.col("ceiling"), F.col("half_saturation"), F.col("budget")
+    weight = F.sqrt(ceiling * half)
+    segment = Window.partitionBy(*by)
+    leading = segment.orderBy((ceiling / half).desc(), "channel")
+    reach = F.try_divide(budget + F.sum(half).over(leading), F.sum(weight).over(leading))
+    level = F.min("reach").over(segment)
+    even = budget / F.count("*").over(segment)
+    spend = F.when(level.isNull(), even).otherwise(at_least_zero(weight * level - half))
+    revenue = F.expr("ceiling * optimal_spend / (optimal_spend + half_saturation)")
+    return (
+        curves.withColumn("reach", reach)
+        .withColumn("optimal_spend", spend)
+        .withColumn("projected_revenue", revenue)
+        .drop("reach")
+    )

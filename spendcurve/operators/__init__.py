@@ -3,10 +3,9 @@
 They pass a few table shapes to each other. ``by`` names the columns that identify a *segment*,
 such as an advertiser or an uploaded file; with ``by=()`` the whole input is one portfolio.
 
-raw      campaign_date, channel_used, acquisition_cost and roi, all still text
-facts    period, channel, cost, roi and revenue of each usable raw row
-cells    n_facts, spend and revenue per segment, period and channel
-moments  n, mean and scatter of a segment's features and target; they can be merged
-models   coefs (a map by channel), intercept, r2 and n_periods per segment, or a reason for none
-plans    a model with a budget, its split over the channels and what the split earns
+raw     campaign_date, channel_used, acquisition_cost and roi, all still text
+facts   period, channel, cost, roi and revenue of each usable raw row
+cells   n_facts, spend and revenue per segment, period and channel
+models  coefs (a map by channel), intercept, r2 and n_periods per segment, or a reason for none
+plans   a model with a budget, its split over the channels and what the split earns
 """

@@ -8,38 +8,74 @@ where its money runs out.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from spendcurve.functions.money import money_sum
+from spendcurve.functions.columns import at_least_zero
+from spendcurve.functions.money import gross_roi, money_sum
 from spendcurve.functions.response import (
     SMALLEST_SPEND,
     earns_funding,
     funded_set,
     is_funded,
     optimal_spend,
+    response,
 )
-from spendcurve.functions.sql import double, named, with_columns
+from spendcurve.operators.planning import gain_over_even_split
 from spendcurve.operators.skew import attach, explode_range, join_segments, running_totals
 from spendcurve.sources.workspace import materialize
 
 CHANNEL = ("channel",)
 
 
+def split_evenly(
+    channels: DataFrame, by: Sequence[str], item: Sequence[str] = CHANNEL
+) -> DataFrame:
+    """Add even_spend, the same part of the budget for every channel. No coef is needed."""
+    sizes = channels.groupBy(*by).agg(F.count("*").alias("n_channels"))
+    sized = attach(channels, sizes, by, spread=item)
+    return sized.withColumn("even_spend", F.expr("budget / n_channels")).drop("n_channels")
+
+
 def allocate(channels: DataFrame, by: Sequence[str], item: Sequence[str] = CHANNEL) -> DataFrame:
     """Add optimal_spend, which maximises each problem's revenue, and even_spend."""
-    ranked = running_totals(
-        channels.select(*by, *item, "coef", "budget"), by, ["-coef", *item], total="coef"
+    coef, budget, n_channels = F.col("coef"), F.col("budget"), F.col("n_channels")
+    ranked = running_totals(channels, by, [coef.desc(), *item], total=coef)
+
+    gets_money = earns_funding(coef, budget, F.col("position"), F.col("total"))
+    funded_coef = F.when(gets_money, coef)
+    funded = funded_set(
+        n=F.count(funded_coef),
+        total=F.max(F.when(gets_money, F.col("total"))),
+        highest=F.max(funded_coef),
+        lowest=F.min(funded_coef),
+    )
+    problems = ranked.groupBy(*by).agg(funded.alias("funded"), F.count("*").alias("n_channels"))
+    return attach(ranked.select(channels.columns), problems, by, spread=item).select(
+        *channels.columns,
+        optimal_spend(coef, budget, F.col("funded"), n_channels).alias("optimal_spend"),
+        (budget / n_channels).alias("even_spend"),
+    )
+
+
+def compare_with_even_split(allocated: DataFrame, by: Sequence[str]) -> DataFrame:
+    """One row per problem of ``allocate``: its channels, both plans' revenue and ROI, the gain."""
+    totals = allocated.groupBy(*by, "budget").agg(
+        F.count("*").alias("n_channels"),
+        F.count_if(is_funded("optimal_spend")).alias("n_funded"),
+        F.sum(response("coef", "optimal_spend")).alias("optimal_revenue"),
+        F.sum(response("coef", "even_spend")).alias("even_split_revenue"),
+    )
+    return totals.withColumns(
+        {
+            "gain": gain_over_even_split(),
+            "optimal_roi": gross_roi("optimal_revenue", "budget"),
+            "even_split_roi": gross_roi("even_split_revenue", "budget"),
+        }
     )
-    funded = f"FILTER (WHERE {earns_funding('coef', 'budget', 'position', 'total')})"
-    parts = (f"{part} {funded}" for part in ("count(*)", "max(total)", "max(coef)", "min(coef)"))
-    problems = ranked.groupBy(*by).agg(*named(funded=funded_set(*parts), n_channels="count(*)"))
-    return with_columns(
-        attach(channels, problems, by, spread=", ".join(item)),
-        optimal_spend=optimal_spend("coef", "budget", "funded", "n_channels"),
-        even_spend="budget / n_channels",
-    ).drop("funded", "n_channels")
 
 
 def allocate_within_limits(
@@ -54,43 +90,42 @@ def allocate_within_limits(
     piecewise linearly with the level, bending where a channel opens (leaves its lower limit) or
     closes (reaches its upper one); the answer lies after the last bend that the budget affords.
     """
-    opens, closes = "try_divide(1 + lower, coef)", "try_divide(1 + upper, coef)"
-    bends = channels.selectExpr(
-        *by,
-        *item,
-        "coef",
-        "budget",
-        f"""inline(array(
-            named_struct('level', {opens}, 'turn', 1, 'shift', -1 - lower),
-            named_struct('level', {closes}, 'turn', -1, 'shift', 1 + upper)))""",
-    ).where("level IS NOT NULL")
-    lines = running_totals(
-        bends, by, ["level", "-turn", *item], n_open="turn", slope="turn * coef", offset="shift"
-    )
-
+    channels = materialize(channels)
+    coef, lower, upper, level = map(F.col, ("coef", "lower", "upper", "level"))
+    opens, closes = F.try_divide(1 + lower, coef), F.try_divide(1 + upper, coef)
     limits = channels.groupBy(*by).agg(
-        *named(committed=money_sum("lower"), crossed="count_if(lower > upper) > 0")
+        (F.max("budget") - money_sum(lower)).alias("spare"),
+        F.count_if(lower > upper).alias("n_crossed"),
     )
-    spread = ", ".join(item)
-    spare = "(budget - committed)"
-    reached = f"IF(n_open > 0, greatest(try_divide({spare} - offset, slope), level), level)"
-    affordable = f"slope * level + offset <= {spare}"
+
+    # After a bend, spend above the lower limits follows the line slope * level + offset.
+    opening, closing = (opens, F.lit(1), -1 - lower), (closes, F.lit(-1), 1 + upper)
+    bends = channels.select(
+        *by, *item, coef, F.stack(F.lit(2), *opening, *closing).alias("level", "turn", "shift")
+    ).where("level IS NOT NULL")
+    order = [level, F.desc("turn"), *item]
+    slope = F.col("turn") * coef
+    lines = running_totals(bends, by, order, n_open="turn", slope=slope, offset="shift")
+    reached = F.expr("IF(n_open > 0, greatest(try_divide(spare - offset, slope), level), level)")
     levels = (
-        attach(lines, limits, by, spread)
-        .where(affordable)
+        attach(lines, limits, by, spread=item)
+        .where("slope * level + offset <= spare")
         .groupBy(*by)
-        .agg(*named(level=f"max_by({reached}, position)"))
+        .agg(F.max_by(reached, "position").alias("level"))
     )
 
+    feasible = (F.col("n_crossed") == 0) & (F.col("spare") >= -SMALLEST_SPEND)
+    # The factor keeps a channel shut, at exactly its limit, if only rounding would open it.
+    stays_shut = (coef == 0) | level.isNull() | (level <= opens * (1 + 1e-14))
+    spend = (
+        F.when(stays_shut, lower)
+        .when(level >= closes, upper)
+        .otherwise(F.least(F.greatest(coef * level - 1, lower), upper))
+    )
     problems = join_segments(limits, levels, by, "left")
-    feasible = f"NOT crossed AND committed <= budget + {double(SMALLEST_SPEND)}"
-    spend = f"""CASE
-        WHEN NOT ({feasible}) THEN NULL
-        WHEN coef = 0 OR level IS NULL OR level <= {opens} * (1 + 1e-14) THEN lower
-        WHEN level >= {closes} THEN upper
-        ELSE least(greatest(coef * level - 1, lower), upper) END"""
-    solved = with_columns(attach(channels, problems, by, spread), feasible=feasible, spend=spend)
-    return solved.drop("committed", "crossed", "level")
+    return attach(channels, problems, by, spread=item).select(
+        *channels.columns, feasible.alias("feasible"), F.when(feasible, spend).alias("spend")
+    )
 
 
 def allocate_with_group_caps(
@@ -108,14 +143,13 @@ def allocate_with_group_caps(
     """
     if not 0 < max_share <= 1:
         raise ValueError(f"max_share must be above 0 and at most 1, got {max_share}")
-    groups = with_columns(channels, whole_budget="budget", budget=f"budget * {double(max_share)}")
-    limited = with_columns(
-        allocate(groups, [*by, group], item),
-        budget="whole_budget",
-        lower="0D",
-        upper="optimal_spend",
-    ).select(*channels.columns, "lower", "upper")
-    return allocate_within_limits(materialize(limited), by, item).select(*channels.columns, "spend")
+    budget = F.col("budget")
+    groups = channels.withColumns({"whole_budget": budget, "budget": budget * max_share})
+    limited = allocate(groups, [*by, group], item).withColumns(
+        {"budget": F.col("whole_budget"), "lower": F.lit(0.0), "upper": F.col("optimal_spend")}
+    )
+    plans = allocate_within_limits(limited.select(*channels.columns, "lower", "upper"), by, item)
+    return plans.select(*channels.columns, "spend")
 
 
 def allocate_lots(
@@ -130,42 +164,48 @@ def allocate_lots(
     """
     if not lot_size >= 1:
         raise ValueError(f"a lot must cost at least 1, got {lot_size}")
-    size = double(lot_size)
-    sums = channels.groupBy(*by).agg(*named(n_channels="count(*)", coefs=money_sum("coef")))
+    sums = channels.groupBy(*by).agg(
+        F.count("*").alias("n_channels"), money_sum("coef").alias("coefs")
+    )
     # Equal weights spread the lots evenly when no channel earns anything.
-    weighted = with_columns(
-        attach(channels, sums, by, spread=", ".join(item)),
-        weight="IF(coefs > 0, coef, 1D)",
-        weights="IF(coefs > 0, coefs, n_channels)",
-        n_lots=f"floor(budget / {size})",
+    weighted = attach(channels, sums, by, spread=item).withColumns(
+        {
+            "weight": F.expr("IF(coefs > 0, coef, 1)"),
+            "weights": F.expr("IF(coefs > 0, coefs, n_channels)"),
+            "n_lots": F.floor(F.col("budget") / lot_size),
+        }
     )
-
-    def lots_among_best(count: str) -> str:
-        ratio = f"weights / weight / ({count})"
-        lots = f"floor(1 / expm1({ratio}) + 1 - 1 / {size})"
-        return f"IF(weight > 0 AND {count} > 0, least({lots}, n_lots), 0L)"
-
-    bracketed = with_columns(
-        weighted,
-        certain=lots_among_best("n_lots - n_channels"),
-        possible=lots_among_best(f"n_lots + n_channels * (0.6D + 1 / {size})"),
+    weight, n_lots, n_channels = F.col("weight"), F.col("n_lots"), F.col("n_channels")
+
+    def lots_among_best(count: Column) -> Column:
+        """How many of a channel's lots gain at least ``weights / count``."""
+        lots = F.floor(1 / F.expm1(F.col("weights") / weight / count) + (1 - 1 / lot_size))
+        return F.when((weight > 0) & (count > 0), F.least(lots, n_lots)).otherwise(0)
+
+    # That number is less than 1 above, and less than 0.6 + 1 / lot_size below, the channel's
+    # proportional part of the count. So the first count finds too few lots and the second enough.
+    bracketed = weighted.withColumns(
+        {
+            "certain": lots_among_best(n_lots - n_channels),
+            "possible": lots_among_best(n_lots + n_channels * (0.6 + 1 / lot_size)),
+        }
     )
+
     # A channel's first row stands for all of its certain lots and sorts before any other lot.
-    gain = f"weight * log1p({size} / (1 + {size} * (lot - 1)))"
-    offers = explode_range(bracketed, "certain", "possible", "lot").select(
+    lot, certain = F.col("lot"), F.col("certain")
+    gain = weight * F.log1p(lot_size / (1 + float(lot_size) * (lot - 1)))
+    offers = explode_range(bracketed, certain, "possible", "lot").select(
         *by,
         *item,
         "coef",
-        "n_lots",
-        "lot",
-        *named(
-            gain=f"IF(lot = certain, double('inf'), {gain})",
-            offered="IF(lot = certain, certain, 1L)",
-        ),
+        n_lots,
+        lot,
+        F.when(lot == certain, math.inf).otherwise(gain).alias("gain"),
+        F.when(lot == certain, certain).otherwise(1).alias("offered"),
     )
-    ranked = running_totals(offers, by, ["-gain", *item, "lot"], bought="offered")
-    lots = named(lots="sum(IF(rint(bought) <= n_lots, offered, 0L))")
-    return ranked.groupBy(*by, *item, "coef").agg(*lots)
+    ranked = running_totals(offers, by, [F.desc("gain"), *item, lot], bought="offered")
+    lots = F.sum(F.when(F.rint("bought") <= n_lots, F.col("offered")).otherwise(0))
+    return ranked.groupBy(*by, *item, "coef").agg(lots.alias("lots"))
 
 
 def cheapest_budgets(
@@ -177,13 +217,21 @@ def cheapest_budgets(
     level ``v`` the channels with ``coef * v > 1`` earn ``coef * ln(coef * v)`` each, which is
     solved for ``ln(v)`` over the channels that open before the target is met.
     """
-    useful = channels.where("coef > 0").select(*by, *item, "coef", "target")
-    ranked = running_totals(useful, by, ["-coef", *item], total="coef", logs="coef * ln(coef)")
+    coef = F.col("coef")
+    useful = channels.where(coef > 0).select(*by, *item, coef, "target")
+    ranked = running_totals(useful, by, [coef.desc(), *item], total=coef, logs=coef * F.ln(coef))
     levels = (
         ranked.where("position = 1 OR logs - total * ln(coef) < target")
         .groupBy(*by)
-        .agg(*named(log_level="max_by((target - logs) / total, position)"))
+        .agg(F.max_by(F.expr("(target - logs) / total"), "position").alias("log_level"))
+    )
+    spend = at_least_zero(F.expm1(F.ln(coef) + F.col("log_level")))
+    return (
+        attach(useful, levels, by, spread=item)
+        .withColumn("spend", spend)
+        .groupBy(*by)
+        .agg(
+            money_sum("spend").alias("required_budget"),
+            F.count_if(is_funded("spend")).alias("n_funded"),
+        )
     )
-    spend = "greatest(expm1(ln(coef) + log_level), 0D)"
-    totals = named(required_budget=money_sum(spend), n_funded=f"count_if({is_funded(spend)})")
-    return attach(useful, levels, by, spread=", ".join(item)).groupBy(*by).agg(*totals)

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cache
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from spendcurve import defaults
 from spendcurve.functions import parsing
-from spendcurve.functions.parsing import is_malformed, is_missing
-from spendcurve.functions.sql import computed_once, identifier, named, with_columns
+from spendcurve.functions.columns import compute_once, exact_column, or_zero
 from spendcurve.operators.rollups import fact_totals
 from spendcurve.operators.skew import explode_range
 from spendcurve.sources.workspace import materialize
@@ -18,73 +20,106 @@ from spendcurve.sources.workspace import materialize
 RAW_FIELDS = ("campaign_date", "channel_used", "acquisition_cost", "roi")
 FACT_FIELDS = ("period", "channel", "cost", "roi", "revenue")
 
-# Tests on the rows of parse_campaigns.
-_MALFORMED_COST = is_malformed("acquisition_cost", "cost")
-_MALFORMED_ROI = is_malformed("roi", "stated_roi")
-IS_MALFORMED = f"({_MALFORMED_COST} OR {_MALFORMED_ROI})"
-IS_USABLE = "(period IS NOT NULL AND channel IS NOT NULL AND revenue IS NOT NULL)"
-
-_REJECTION_REASON = f"""CASE
-    WHEN {_MALFORMED_COST} THEN 'malformed_cost'
-    WHEN {_MALFORMED_ROI} THEN 'malformed_roi'
-    WHEN {is_missing("campaign_date")} THEN 'missing_date'
-    WHEN period IS NULL THEN 'bad_date'
-    WHEN channel IS NULL THEN 'missing_channel'
-    WHEN cost IS NULL THEN 'missing_cost'
-    ELSE 'missing_roi' END"""
-
-
-def _or_fail(value: str, text: str) -> str:
-    error = f"raise_error(concat('malformed number in {text}: ', {text}))"
-    return f"coalesce({value}, IF({is_missing(text)}, NULL, {error}))"
-
-
-def parse_campaigns(
-    raw: DataFrame,
-    *,
-    strict: bool = False,
-    month_first: str | bool = False,
-    roi_floor: float = defaults.ROI_FLOOR,
-) -> DataFrame:
-    """Keep every row and add period, channel, cost, stated_roi, floored_roi and revenue.
-
-    Each is null where its text is unusable. With ``strict``, a malformed number fails the job.
-    For ``month_first``, see :func:`spendcurve.functions.parsing.parse_period`.
+
+@dataclass(frozen=True)
+class CleaningRules:
+    """How raw text is read.
+
+    With ``strict``, a malformed cost or ROI fails the job instead of dropping its row.
+    ``date_format`` is one of Spark's datetime patterns, for dates that are not written the ISO way.
     """
-    cost, roi = parsing.parse_currency("acquisition_cost"), parsing.parse_number("roi")
-    if strict:
-        cost, roi = _or_fail(cost, "acquisition_cost"), _or_fail(roi, "roi")
-    period = parsing.parse_period("campaign_date", month_first)
-    floored_roi = parsing.clip_roi("stated_roi", roi_floor)
-    return with_columns(
-        computed_once(raw, period=period, cost=cost, stated_roi=roi),
-        channel=parsing.null_if_missing("channel_used"),
-        floored_roi=floored_roi,
-        revenue=parsing.derive_revenue("cost", floored_roi),
-    )
+
+    strict: bool = False
+    date_format: str | None = None
+    roi_floor: float = defaults.ROI_FLOOR
+
+
+DEFAULT_RULES = CleaningRules()
+
+
+def _or_fail(value: Column, field: str) -> Column:
+    error = F.raise_error(F.format_string(f"malformed number in {field}: %s", field))
+    return F.coalesce(value, F.when(~parsing.is_missing(field), error))
+
+
+# Building a column costs a call to the JVM per operation, so those that every job needs are cached.
+@cache
+def _parsed_fields(rules: CleaningRules) -> dict[str, Column]:
+    cost = parsing.parse_currency("acquisition_cost")
+    roi = parsing.parse_number("roi")
+    return {
+        "period": parsing.parse_period("campaign_date", rules.date_format),
+        "cost": _or_fail(cost, "acquisition_cost") if rules.strict else cost,
+        "stated_roi": _or_fail(roi, "roi") if rules.strict else roi,
+        "channel": parsing.null_if_missing("channel_used"),
+    }
+
+
+@cache
+def _derived_fields(rules: CleaningRules) -> dict[str, Column]:
+    floored_roi = parsing.clip_roi("stated_roi", rules.roi_floor)
+    return {"floored_roi": floored_roi, "revenue": parsing.derive_revenue("cost", floored_roi)}
+
+
+def is_usable() -> Column:
+    """Whether a parsed row is a fact."""
+    return F.expr("period IS NOT NULL AND channel IS NOT NULL AND revenue IS NOT NULL")
+
+
+@cache
+def _malformed_field() -> Column:
+    """The reason to quarantine a parsed row, or null."""
+    bad_cost = parsing.is_malformed("acquisition_cost", "cost")
+    bad_roi = parsing.is_malformed("roi", "stated_roi")
+    return F.when(bad_cost, "malformed_cost").when(bad_roi, "malformed_roi")
+
+
+def has_malformed_number() -> Column:
+    """Whether a parsed row would end a strict run."""
+    return _malformed_field().isNotNull()
+
+
+def parse_campaigns(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """Keep every row and add period, cost, stated_roi, channel, floored_roi and revenue.
+
+    Each is null where its text is missing or unusable.
+    """
+    return compute_once(raw, **_parsed_fields(rules)).withColumns(_derived_fields(rules))
 
 
 def drop_incomplete(parsed: DataFrame) -> DataFrame:
     """The facts among parsed rows. Repeats, zero costs, credits and other columns stay."""
-    usable = parsed.where(IS_USABLE).drop(*RAW_FIELDS, "stated_roi")
+    usable = parsed.where(is_usable()).drop(*RAW_FIELDS, "stated_roi")
     return usable.withColumnRenamed("floored_roi", "roi")
 
 
-def clean_facts(raw: DataFrame, **options) -> DataFrame:
-    """The facts of raw rows, batch or streaming; ``options`` go to :func:`parse_campaigns`."""
-    return drop_incomplete(parse_campaigns(raw, **options))
+def clean_facts(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """The facts of raw rows, batch or streaming."""
+    return drop_incomplete(parse_campaigns(raw, rules))
 
 
-def rejected_rows(raw: DataFrame, **options) -> DataFrame:
-    """The rows that cleaning drops, with the ``reason`` and whether a strict run would fail."""
-    rejected = parse_campaigns(raw, **options).where(f"NOT {IS_USABLE}")
-    columns = map(identifier, raw.columns)
-    return rejected.select(*columns, *named(reason=_REJECTION_REASON, fatal=IS_MALFORMED))
+def rejected_rows(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """The rows that cleaning drops, with the ``reason`` and whether it is ``fatal`` when strict."""
+    lacking = (
+        F.when(parsing.is_missing("campaign_date"), "missing_date")
+        .when(F.isnull("period"), "bad_date")
+        .when(F.isnull("channel"), "missing_channel")
+        .when(F.isnull("cost"), "missing_cost")
+        .otherwise("missing_roi")
+    )
+    rejected = parse_campaigns(raw, rules).where(~is_usable())
+    return rejected.select(
+        *map(exact_column, raw.columns),
+        F.coalesce(_malformed_field(), lacking).alias("reason"),
+        has_malformed_number().alias("fatal"),
+    )
 
 
-def malformed_rows(raw: DataFrame, **options) -> DataFrame:
+def malformed_rows(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """The rows to quarantine for a malformed cost or ROI, with the ``reason``."""
-    return rejected_rows(raw, **options).where("fatal").drop("fatal")
+    numbers = {name: _parsed_fields(rules)[name] for name in ("cost", "stated_roi")}
+    judged = compute_once(raw, **numbers).withColumn("reason", _malformed_field())
+    return judged.where("reason IS NOT NULL").drop(*numbers)
 
 
 class Screening(NamedTuple):
@@ -95,22 +130,25 @@ class Screening(NamedTuple):
     row_counts: DataFrame
 
 
-def screen_campaigns(raw: DataFrame, by: Sequence[str] = (), **options) -> Screening:
+def screen_campaigns(
+    raw: DataFrame, by: Sequence[str] = (), rules: CleaningRules = DEFAULT_RULES
+) -> Screening:
     """Roll up, quarantine and count raw rows while reading and parsing them only once.
 
     Malformed rows ride through the aggregation as grouping keys of their own, and incomplete rows
-    collapse into one group per segment. ``options`` go to :func:`parse_campaigns`.
+    collapse into one group per segment.
     """
-    whole_row = f"struct({', '.join(map(identifier, raw.columns))}, {_REJECTION_REASON} AS reason)"
-    keys = named(
-        period=f"IF({IS_USABLE}, period, NULL)",
-        channel=f"IF({IS_USABLE}, channel, NULL)",
-        malformed=f"IF({IS_MALFORMED}, {whole_row}, NULL)",
+    whole_row = F.struct(*map(exact_column, raw.columns), _malformed_field().alias("reason"))
+    grouped = parse_campaigns(raw, rules).groupBy(
+        *by,
+        F.when(is_usable(), F.col("period")).alias("period"),
+        F.when(is_usable(), F.col("channel")).alias("channel"),
+        F.when(has_malformed_number(), whole_row).alias("malformed"),
     )
-    groups = materialize(parse_campaigns(raw, **options).groupBy(*by, *keys).agg(*fact_totals()))
+    groups = materialize(grouped.agg(*fact_totals()))
     malformed = groups.where("malformed IS NOT NULL")
     return Screening(
         cells=groups.where("period IS NOT NULL").drop("malformed"),
-        malformed=explode_range(malformed, "1L", "n_facts", "copy").select("malformed.*"),
-        row_counts=groups.groupBy(*by).agg(*named(n_rows="coalesce(sum(n_facts), 0)")),
+        malformed=explode_range(malformed, F.lit(1), "n_facts", "copy").select("malformed.*"),
+        row_counts=groups.groupBy(*by).agg(or_zero(F.sum("n_facts")).alias("n_rows")),
     )

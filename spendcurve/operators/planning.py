@@ -7,14 +7,23 @@ For problems with a row per channel, of any size, see :mod:`spendcurve.operators
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Sequence
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from spendcurve import defaults
-from spendcurve.functions.response import budget_tolerance, find_funded, optimal_spend, response
-from spendcurve.functions.sql import computed_once, double, with_columns
-
-NEGATIVE_BUDGET = "negative_budget"
+from spendcurve.functions.columns import at_least_zero, compute_once
+from spendcurve.functions.money import unsigned_zero
+from spendcurve.functions.response import (
+    budget_tolerance,
+    find_funded,
+    is_funded,
+    marginal_return,
+    optimal_spend,
+    response,
+)
 
 
 def check_budget(budget: float) -> float:
@@ -26,16 +35,50 @@ def check_budget(budget: float) -> float:
 
 def with_budget(rows: DataFrame, budget: float = defaults.BUDGET) -> DataFrame:
     """Give every row the same ``budget`` column."""
-    return with_columns(rows, budget=double(check_budget(budget)))
+    return rows.withColumn("budget", F.lit(float(check_budget(budget))))
 
 
 def fill_budget(rows: DataFrame, default: float = defaults.BUDGET) -> DataFrame:
-    """Put ``default`` where the ``budget`` column is null. Adding zero clears the sign of -0.0."""
-    return with_columns(rows, budget=f"coalesce(budget + 0D, {double(check_budget(default))})")
+    """Put ``default`` where the ``budget`` column is null."""
+    filled = F.coalesce(unsigned_zero("budget"), F.lit(float(check_budget(default))))
+    return rows.withColumn("budget", filled)
+
+
+@cache
+def _funded() -> Column:
+    return find_funded(F.map_values("coefs"), F.col("budget"))
+
+
+@cache
+def _plan_lines() -> Column:
+    budget, funded, n_channels = F.col("budget"), F.col("funded"), F.size("coefs")
+
+    def line(entry: Column) -> Column:
+        return F.struct(
+            entry["key"].alias("channel"),
+            entry["value"].alias("coef"),
+            optimal_spend(entry["value"], budget, funded, n_channels).alias("optimal_spend"),
+            (budget / n_channels).alias("even_spend"),
+        )
+
+    return F.transform(F.map_entries("coefs"), line)
+
 
+@cache
+def _plan_totals() -> dict[str, Column]:
+    def total(term: Callable[[Column], Column]) -> Column:
+        return F.aggregate("plan", F.lit(0.0), lambda so_far, line: so_far + term(line))
 
-def _plan_total(term: str) -> str:
-    return f"aggregate(plan, 0D, (total, line) -> total + {term})"
+    return {
+        "optimal_revenue": total(lambda line: response(line.coef, line.optimal_spend)),
+        "even_split_revenue": total(lambda line: response(line.coef, line.even_spend)),
+        "optimal_total": total(lambda line: line.optimal_spend),
+    }
+
+
+def gain_over_even_split() -> Column:
+    """optimal_revenue minus even_split_revenue, which only rounding could make negative."""
+    return at_least_zero(F.expr("optimal_revenue - even_split_revenue"))
 
 
 def plan_budgets(models: DataFrame) -> DataFrame:
@@ -45,31 +88,29 @@ def plan_budgets(models: DataFrame) -> DataFrame:
     even_split_revenue and the gain between them; optimal_total, the money placed; and success,
     whether the optimal plan keeps its budget and bounds. The whole budget is one period's spend.
     """
-    funded = computed_once(models, funded=find_funded("map_values(coefs)", "budget"))
-    plan = f"""transform(map_entries(coefs), entry -> named_struct(
-        'channel', entry.key,
-        'coef', entry.value,
-        'optimal_spend', {optimal_spend("entry.value", "budget", "funded", "size(coefs)")},
-        'even_spend', budget / size(coefs)))"""
-    totals = with_columns(
-        computed_once(funded, plan=plan).drop("funded"),
-        optimal_revenue=_plan_total(response("line.coef", "line.optimal_spend")),
-        even_split_revenue=_plan_total(response("line.coef", "line.even_spend")),
-        optimal_total=_plan_total("line.optimal_spend"),
-    )
-    within_budget = f"optimal_total <= budget + {budget_tolerance('budget')}"
-    return with_columns(
-        totals,
-        gain="greatest(optimal_revenue - even_split_revenue, 0D)",
-        success=f"array_min(plan.optimal_spend) >= 0 AND {within_budget}",
-    )
+    funded = compute_once(models, funded=_funded())
+    plans = compute_once(funded, plan=_plan_lines()).drop("funded").withColumns(_plan_totals())
+    within_budget = F.expr("optimal_total - budget") <= budget_tolerance("budget")
+    success = within_budget & (F.array_min("plan.optimal_spend") >= 0)
+    return plans.withColumns({"gain": gain_over_even_split(), "success": success})
 
 
 def by_channel(plans: DataFrame) -> DataFrame:
     """Plans with one row per channel: channel, coef, optimal_spend and even_spend."""
-    return plans.selectExpr("*", "inline(plan)").drop("plan", "coefs")
+    return plans.select("*", F.inline("plan")).drop("plan", "coefs")
 
 
 def plan_channels(models: DataFrame, budget: float = defaults.BUDGET) -> DataFrame:
     """Split the same budget for every model, with one row per channel."""
     return by_channel(plan_budgets(with_budget(models, budget)))
+
+
+def sweep_budgets(models: DataFrame, budgets: Sequence[float]) -> DataFrame:
+    """A plan per model and budget, with n_funded and the marginal_return of one more dollar."""
+    amounts = F.lit([float(check_budget(budget)) for budget in budgets])
+    plans = plan_budgets(models.withColumn("budget", F.explode(amounts)))
+    funded = F.filter("plan.optimal_spend", is_funded)
+    returns = F.zip_with("plan.coef", "plan.optimal_spend", marginal_return)
+    return plans.withColumns(
+        {"n_funded": F.size(funded).cast("bigint"), "marginal_return": F.array_max(returns)}
+    )

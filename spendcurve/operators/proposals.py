@@ -5,11 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from spendcurve.functions.money import from_parts, gross_roi, micros, money_sum, remainder
+from spendcurve.functions.columns import or_zero
+from spendcurve.functions.money import gross_roi, join_money, money_sum, split_money
 from spendcurve.functions.response import budget_tolerance, response
-from spendcurve.functions.sql import named, with_columns
-from spendcurve.operators.models import lookup_coefs
+from spendcurve.modelling.scoring import lookup_coefs
+from spendcurve.operators.outcomes import NO_MODEL
 from spendcurve.operators.planning import plan_budgets
 from spendcurve.operators.skew import attach, join_segments
 from spendcurve.sources.workspace import materialize
@@ -21,56 +23,92 @@ def project_revenue(
     """Each ``plan``'s status and, if that is ok, what it earns and what its money could earn.
 
     The lines carry the key ``by`` of their model. Lines of one channel are added up first, since
-    the response is not linear.
+    the response is not linear. A null or negative amount is ``bad_spend``.
     """
-    models, spread = materialize(models), ", ".join([*plan, "channel"])
-    spends = named(
-        spend=money_sum("planned_spend"), bad="count_if(planned_spend >= 0) < count(*)"
+    models = materialize(models.select(*by, "coefs"))
+    channels = lines.groupBy(*plan, *by, "channel").agg(
+        money_sum("planned_spend").alias("spend"),
+        F.bool_or(F.expr("planned_spend IS NULL OR planned_spend < 0")).alias("bad_spend"),
     )
-    channels = lookup_coefs(lines.groupBy(*plan, *by, "channel").agg(*spends), models, by, spread)
-    status = """CASE
-        WHEN NOT bool_and(has_model) THEN 'no_model'
-        WHEN NOT bool_and(known_channel) THEN 'unknown_channel'
-        WHEN bool_or(bad) THEN 'bad_spend'
-        ELSE 'ok' END"""
-    totals = named(
-        status=status,
-        budget=f"IF({status} = 'ok', {money_sum('spend')}, NULL)",
-        earned=f"IF({status} = 'ok', sum({response('coef', 'spend')}), NULL)",
+    status = (
+        F.when(~F.bool_and("has_model"), NO_MODEL)
+        .when(~F.bool_and("known_channel"), "unknown_channel")
+        .when(F.bool_or("bad_spend"), "bad_spend")
+        .otherwise("ok")
     )
-    plans = channels.groupBy(*plan, *by).agg(*totals)
-    best = plan_budgets(attach(plans, models.select(*by, "coefs"), by, ", ".join(plan), "left"))
-    figures = named(
-        total_spend="budget",
-        planned_revenue="earned",
-        incremental_roi=gross_roi("earned", "budget"),
-        optimal_revenue="IF(status = 'ok', greatest(optimal_revenue, earned), NULL)",
+    plans = (
+        lookup_coefs(channels, models, by, spread=[*plan, "channel"])
+        .groupBy(*plan, *by)
+        .agg(
+            status.alias("status"),
+            F.when(status == "ok", money_sum("spend")).alias("budget"),
+            F.when(status == "ok", F.sum(response("coef", "spend"))).alias("planned_revenue"),
+        )
+    )
+    best = F.when(F.col("status") == "ok", F.greatest("optimal_revenue", "planned_revenue"))
+    return plan_budgets(attach(plans, models, by, spread=plan, how="left")).select(
+        *plan,
+        "status",
+        F.col("budget").alias("total_spend"),
+        "planned_revenue",
+        gross_roi("planned_revenue", "budget").alias("incremental_roi"),
+        best.alias("optimal_revenue"),
     )
-    return best.select(*plan, "status", *figures)
 
 
 def check_feasibility(
-    lines: DataFrame, budgets: DataFrame, plan: Sequence[str], spread: str
+    lines: DataFrame, budgets: DataFrame, plan: Sequence[str], spread: Sequence[str]
 ) -> DataFrame:
     """For each row of ``budgets``: the plan's lines, total and slack, and whether it is feasible.
 
     A plan succeeds if its budget is not negative, its total keeps the budget and every line is an
     amount between 0 and the budget. ``spread`` is as for ``attach``.
     """
-    budgets, tolerance = budgets.select(*plan, "budget"), budget_tolerance("budget")
-    in_bounds = f"planned_spend BETWEEN -{tolerance} AND budget + {tolerance}"
-    totals = named(
-        n_lines="count(*)",
-        total_spend=money_sum("planned_spend"),
-        n_out_of_bounds=f"count(*) - count_if({in_bounds})",
+    budgets = budgets.select(*plan, "budget")
+    budget, tolerance = F.col("budget"), budget_tolerance("budget")
+    in_bounds = F.col("planned_spend").between(-tolerance, budget + tolerance)
+    totals = (
+        attach(lines, budgets, plan, spread)
+        .groupBy(*plan)
+        .agg(
+            F.count("*").alias("n_lines"),
+            money_sum("planned_spend").alias("total_spend"),
+            (F.count("*") - F.count_if(in_bounds)).alias("n_out_of_bounds"),
+        )
+    )
+    plans = join_segments(budgets, totals, plan, "left")
+
+    parts = zip(split_money(budget), split_money("total_spend"))
+    slack = join_money(*(given - spent for given, spent in parts))
+    affordable = (budget >= 0) & (F.col("total_spend") <= budget + tolerance)
+    return plans.fillna(0, ["n_lines", "total_spend", "n_out_of_bounds"]).select(
+        *plan,
+        budget,
+        "n_lines",
+        "total_spend",
+        F.bround(slack, 2).alias("slack"),
+        "n_out_of_bounds",
+        (affordable & (F.col("n_out_of_bounds") == 0)).alias("success"),
     )
-    plans = attach(lines, budgets, plan, spread).groupBy(*plan).agg(*totals)
-    left = from_parts(*(f"({p('budget')} - {p('total_spend')})" for p in (micros, remainder)))
-    checked = with_columns(
-        join_segments(budgets, plans, plan, "left").fillna(0, plans.columns[len(plan) :]),
-        slack=f"bround({left}, 2)",
-        success=f"budget >= 0 AND n_out_of_bounds = 0 AND total_spend <= budget + {tolerance}",
+
+
+def compare_with_actuals(lines: DataFrame, actuals: DataFrame, plan: Sequence[str]) -> DataFrame:
+    """Planned beside actual figures for each plan and channel that has either, 0 for the other.
+
+    ``actuals`` has spend and revenue per plan and channel. Lines without a channel are ignored.
+    """
+    key = [*plan, "channel"]
+    named_lines = lines.where("channel IS NOT NULL")
+    planned = named_lines.groupBy(key).agg(money_sum("planned_spend").alias("planned"))
+    coverage = (
+        F.when(F.isnull("planned"), "actual_only")
+        .when(F.isnull("spend"), "planned_only")
+        .otherwise("both")
     )
-    return checked.select(
-        *plan, "budget", "n_lines", "total_spend", "slack", "n_out_of_bounds", "success"
+    return planned.join(actuals, key, "full").select(
+        *key,
+        or_zero("planned").alias("planned_spend"),
+        or_zero("spend").alias("actual_spend"),
+        or_zero("revenue").alias("actual_revenue"),
+        coverage.alias("coverage"),
     )

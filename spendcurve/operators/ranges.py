@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from spendcurve.functions.money import from_parts, micros, money_sum, remainder
-from spendcurve.functions.sql import double, named, with_columns
-from spendcurve.operators.skew import attach, over
-from spendcurve.sources.tables import ADVERTISER
+from spendcurve.functions.money import join_money, money_sum, split_money
+from spendcurve.operators.skew import attach
+from spendcurve.sources.tables import ADVERTISER, REQUEST
 
 # A budget is overrun once it is exceeded by more than half a cent.
 OVERRUN_MARGIN = 0.005
@@ -26,27 +26,35 @@ def channel_totals_in_ranges(requests: DataFrame, daily_cells: DataFrame) -> Dat
     every day. A running total has at most two rows per calendar day. ``daily_cells`` is read twice.
     """
     series = [*ADVERTISER, "channel"]
-    terms = {"n_facts": "n_facts"}
+    terms = {"n_facts": F.col("n_facts")}
     for amount in ("spend", "revenue"):
-        terms |= {f"{amount}_micros": micros(amount), f"{amount}_rest": remainder(amount)}
+        terms[f"{amount}_micros"], terms[f"{amount}_rest"] = split_money(amount)
 
     edges = dated(requests).selectExpr(
-        "request_id", *ADVERTISER, "stack(2, start_date - 1, -1, end_date, 1) AS (period, sign)"
+        *REQUEST, *ADVERTISER, "stack(2, start_date - 1, -1, end_date, 1) AS (period, sign)"
     )
+    # A probe is a row without figures that picks up its channel's running total on a wanted day.
     days_wanted = edges.select(*ADVERTISER, "period").distinct()
-    probes = attach(days_wanted, daily_cells.select(*series).distinct(), ADVERTISER, "period")
-    timeline = daily_cells.unionByName(probes, allowMissingColumns=True)
-    so_far = {name: f"sum({term}) {over(series, ['period'])}" for name, term in terms.items()}
-    readings = timeline.select(*series, "period", *named(probe="n_facts IS NULL", **so_far))
+    probes = attach(days_wanted, daily_cells.select(series).distinct(), ADVERTISER, ["period"])
+    so_far = Window.partitionBy(series).orderBy("period")
+    readings = daily_cells.unionByName(probes, allowMissingColumns=True).select(
+        *series,
+        "period",
+        F.isnull("n_facts").alias("is_probe"),
+        *(F.sum(term).over(so_far).alias(name) for name, term in terms.items()),
+    )
 
-    net = {name: f"sum(sign * {name})" for name in terms}
-    totals = named(
-        n_facts=net["n_facts"],
-        spend=from_parts(net["spend_micros"], net["spend_rest"]),
-        revenue=from_parts(net["revenue_micros"], net["revenue_rest"]),
+    net = {name: F.sum(F.col("sign") * F.col(name)) for name in terms}
+    return (
+        attach(edges, readings.where("is_probe"), [*ADVERTISER, "period"], spread=REQUEST)
+        .groupBy(*REQUEST, "channel")
+        .agg(
+            net["n_facts"].alias("n_facts"),
+            join_money(net["spend_micros"], net["spend_rest"]).alias("spend"),
+            join_money(net["revenue_micros"], net["revenue_rest"]).alias("revenue"),
+        )
+        .where("n_facts > 0")
     )
-    looked_up = attach(edges, readings.where("probe"), [*ADVERTISER, "period"], "request_id")
-    return looked_up.groupBy("request_id", "channel").agg(*totals).where("n_facts > 0")
 
 
 def pace_requests(requests: DataFrame, daily: DataFrame) -> DataFrame:
@@ -56,19 +64,20 @@ def pace_requests(requests: DataFrame, daily: DataFrame) -> DataFrame:
     and fall, so each day of a range has to be seen; days are packed by month, and a request unpacks
     only the months it overlaps.
     """
-    months = daily.groupBy(*ADVERTISER, *named(month="trunc(day, 'month')")).agg(
-        *named(days="collect_list(struct(day, n_facts, spend))")
+    months = daily.groupBy(*ADVERTISER, F.trunc("day", "month").alias("month")).agg(
+        F.collect_list(F.struct("day", "n_facts", "spend")).alias("days")
     )
-    days = (
-        attach(dated(requests), months, ADVERTISER, spread="request_id")
+    running_cost = money_sum("spend", Window.partitionBy(*REQUEST).orderBy("day"))
+    return (
+        attach(dated(requests), months, ADVERTISER, spread=REQUEST)
         .where("month BETWEEN trunc(start_date, 'month') AND end_date")
-        .selectExpr("request_id", "budget", "start_date", "end_date", "inline(days)")
+        .select(*REQUEST, "budget", "start_date", "end_date", F.inline("days"))
         .where("day BETWEEN start_date AND end_date")
+        .withColumn("overrun", running_cost > F.col("budget") + OVERRUN_MARGIN)
+        .groupBy(*REQUEST, "budget")
+        .agg(
+            F.sum("n_facts").alias("n_facts"),
+            money_sum("spend").alias("spend"),
+            F.min(F.when(F.col("overrun"), F.col("day"))).alias("overrun_date"),
+        )
     )
-    running = with_columns(days, spent=money_sum("spend", over(["request_id"], ["day"])))
-    pacing = named(
-        n_facts="sum(n_facts)",
-        spend=money_sum("spend"),
-        overrun_date=f"min(day) FILTER (WHERE spent > budget + {double(OVERRUN_MARGIN)})",
-    )
-    return running.groupBy("request_id", "budget").agg(*pacing)

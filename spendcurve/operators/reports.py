@@ -4,32 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from spendcurve import defaults
 from spendcurve.functions.formatting import fixed_text, gain_text, money_text, percent_text
 from spendcurve.functions.money import gross_roi, round_cents
 from spendcurve.functions.response import marginal_roi
-from spendcurve.functions.sql import named, with_columns
-from spendcurve.operators.models import cover_segments, try_fit_models
-from spendcurve.operators.planning import NEGATIVE_BUDGET, by_channel, plan_budgets
+from spendcurve.modelling.models import cover_segments, try_fit_models
+from spendcurve.operators.outcomes import INFEASIBLE_PLAN, NEGATIVE_BUDGET
+from spendcurve.operators.planning import by_channel, plan_budgets
 from spendcurve.operators.rollups import history
 from spendcurve.operators.skew import join_segments
 
-INFEASIBLE_PLAN = "infeasible_plan"
-
-# Marginal ROIs that agree to this many decimals are ranked as ties.
-RANK_DECIMALS = 6
-
 # The key figures among the columns of recommend: those of a channel and those of its segment.
 CHANNEL_FIGURES = ("channel", "mroi", "recommended_budget", "even_split_budget")
 SEGMENT_FIGURES = ("r2", "optimal_revenue", "even_split_revenue", "historical_roi")
 
-INCREMENTAL_ROI = {
-    "optimal_roi": gross_roi("optimal_revenue", "optimal_total"),
-    "even_split_roi": gross_roi("even_split_revenue", "budget"),
-}
-
 
 def plan_segments(
     segments: DataFrame,
@@ -43,23 +34,24 @@ def plan_segments(
     gets a ``reason`` and does not disturb the others. ``cells`` is read twice.
     """
     fitted = join_segments(try_fit_models(cells, by, alpha), history(cells, by), by)
-    plans = plan_budgets(cover_segments(segments, fitted, by))
-    reason = f"""CASE
-        WHEN budget < 0 THEN '{NEGATIVE_BUDGET}'
-        WHEN reason IS NOT NULL THEN reason
-        WHEN NOT success THEN '{INFEASIBLE_PLAN}' END"""
-    return with_columns(plans, reason=reason)
+    reason = (
+        F.when(F.col("budget") < 0, NEGATIVE_BUDGET)
+        .when(F.isnotnull("reason"), F.col("reason"))
+        .when(~F.col("success"), INFEASIBLE_PLAN)
+    )
+    return plan_budgets(cover_segments(segments, fitted, by)).withColumn("reason", reason)
 
 
 def recommend(plans: DataFrame, base_spend: float = defaults.BASE_SPEND) -> DataFrame:
     """Plans by channel, with mroi, mroi_text and both budgets rounded to cents for display."""
     mroi = marginal_roi("coef", base_spend)
-    return with_columns(
-        by_channel(plans),
-        mroi=mroi,
-        mroi_text=fixed_text(mroi, 3),
-        recommended_budget=round_cents("optimal_spend"),
-        even_split_budget=round_cents("even_spend"),
+    return by_channel(plans).withColumns(
+        {
+            "mroi": mroi,
+            "mroi_text": fixed_text(mroi, 3),
+            "recommended_budget": round_cents("optimal_spend"),
+            "even_split_budget": round_cents("even_spend"),
+        }
     )
 
 
@@ -74,60 +66,84 @@ def recommendation(
 
 def model_summary(plans: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The report's header: model quality, history and budget, as numbers and as text."""
-    texts = named(
-        r2_text=fixed_text("r2", 4),
-        roi_text=fixed_text("historical_roi", 2),
-        budget_text=money_text("budget"),
-        spend_text=money_text("spend"),
-        revenue_text=money_text("revenue"),
+    return plans.select(
+        *by,
+        "r2",
+        "spend",
+        "revenue",
+        "historical_roi",
+        fixed_text("r2", 4).alias("r2_text"),
+        fixed_text("historical_roi", 2).alias("roi_text"),
+        money_text("budget").alias("budget_text"),
+        money_text("spend").alias("spend_text"),
+        money_text("revenue").alias("revenue_text"),
+    )
+
+
+def with_incremental_roi(plans: DataFrame) -> DataFrame:
+    """Add optimal_roi and even_split_roi: projected revenue per dollar, cost not subtracted."""
+    return plans.withColumns(
+        {
+            "optimal_roi": gross_roi("optimal_revenue", "optimal_total"),
+            "even_split_roi": gross_roi("even_split_revenue", "budget"),
+        }
     )
-    return plans.select(*by, "r2", "spend", "revenue", "historical_roi", *texts)
 
 
 def financial_summary(plans: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Four lines of text that compare each optimal plan with the even split."""
+    # Each line's metric, and its text for the optimal plan and for the even split.
     lines = {
         "Projected Incremental Revenue": (
             money_text("optimal_revenue"),
             money_text("even_split_revenue"),
         ),
         "Total Budget Invested": (money_text("optimal_total"), money_text("budget")),
-        "Incremental ROI": [fixed_text(roi, 2) for roi in INCREMENTAL_ROI.values()],
-        "Optimization Value Add": ("''", gain_text("gain")),
+        "Incremental ROI": (fixed_text("optimal_roi", 2), fixed_text("even_split_roi", 2)),
+        "Optimization Value Add": (F.lit(""), gain_text("gain")),
     }
-    values = ", ".join(
-        f"{position}, '{metric}', {optimized}, {even}"
-        for position, (metric, (optimized, even)) in enumerate(lines.items(), start=1)
-    )
-    return plans.selectExpr(
-        *by, f"stack({len(lines)}, {values}) AS (position, metric, optimized, even_split)"
+    values = []
+    for position, (metric, texts) in enumerate(lines.items(), start=1):
+        values += [F.lit(position), F.lit(metric), *texts]
+    stacked = F.stack(F.lit(len(lines)), *values)
+    return with_incremental_roi(plans).select(
+        *by, stacked.alias("position", "metric", "optimized", "even_split")
     )
 
 
 def mroi_ranking(
     models: DataFrame, by: Sequence[str] = (), base_spend: float = defaults.BASE_SPEND
 ) -> DataFrame:
-    """Each model's channels by falling marginal ROI, ties in name order."""
-    mroi = marginal_roi("entry.value", base_spend)
-    ranked = f"""sort_array(transform(map_entries(coefs), entry -> named_struct(
-        'sort_key', 0D - round({mroi}, {RANK_DECIMALS}), 'channel', entry.key, 'mroi', {mroi})))"""
-    columns = named(
-        channel="line.channel",
-        position="place + 1",
-        mroi="line.mroi",
-        mroi_text=fixed_text("line.mroi", 3),
+    """Each model's channels by falling marginal ROI, ties in name order. Nothing is shuffled."""
+
+    def sortable(entry: Column) -> Column:
+        mroi = marginal_roi(entry["value"], base_spend)
+        falling = 0.0 - F.round(mroi, defaults.RANK_DECIMALS)
+        return F.struct(falling.alias("order"), entry["key"].alias("channel"), mroi.alias("mroi"))
+
+    ranked = F.sort_array(F.transform(F.map_entries("coefs"), sortable))
+    return models.select(*by, F.posexplode(ranked).alias("place", "line")).select(
+        *by,
+        "line.channel",
+        (F.col("place") + 1).alias("position"),
+        "line.mroi",
+        fixed_text("line.mroi", 3).alias("mroi_text"),
     )
-    return models.selectExpr(*by, f"posexplode({ranked}) AS (place, line)").select(*by, *columns)
 
 
 def allocation_shares(plans: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each channel's percentage of the optimal plan and of the even split; null for no budget."""
-    shares = """stack(2,
-        'optimal', try_divide(100 * optimal_spend, optimal_total),
-        'even_split', try_divide(100 * even_spend, budget)) AS (plan_name, share_pct)"""
-    text = named(share_text=percent_text("share_pct"))
-    lines = by_channel(plans).selectExpr(*by, "channel", shares)
-    return lines.select(*by, "plan_name", "channel", "share_pct", *text)
+    shares = {
+        "optimal": F.try_divide(100 * F.col("optimal_spend"), "optimal_total"),
+        "even_split": F.try_divide(100 * F.col("even_spend"), "budget"),
+    }
+    return (
+        by_channel(plans)
+        .withColumns(shares)
+        .unpivot([*by, "channel"], list(shares), "plan_name", "share_pct")
+        .select(*by, "plan_name", "channel", "share_pct")
+        .withColumn("share_text", percent_text("share_pct"))
+    )
 
 
 def plan_gain(plans: DataFrame, by: Sequence[str] = ()) -> DataFrame:

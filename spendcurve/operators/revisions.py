@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from spendcurve.functions.sql import named
 from spendcurve.operators.cleaning import RAW_FIELDS, clean_facts
 from spendcurve.operators.rollups import cell_totals
-from spendcurve.operators.skew import over
+from spendcurve.operators.skew import keep_keys
 from spendcurve.sources.workspace import materialize
 
 CELL = ("advertiser_id", "period", "channel")
@@ -18,22 +18,21 @@ def winning_revisions(revisions: DataFrame) -> DataFrame:
 
     Spark applies the limit of one row per record before the shuffle, so copies never pile up.
     """
-    latest_first = over(["record_id"], ["revised_at DESC", "revision_id DESC"])
-    ranked = revisions.select("*", *named(age=f"row_number() {latest_first}"))
-    deleted = named(deleted="change_type = 'delete'")
-    return ranked.where("age = 1").select(
-        "record_id", "advertiser_id", *RAW_FIELDS, "revision_id", "revised_at", *deleted
+    latest = Window.partitionBy("record_id").orderBy(F.desc("revised_at"), F.desc("revision_id"))
+    return (
+        revisions.withColumn("age", F.row_number().over(latest))
+        .where("age = 1")
+        .withColumn("deleted", F.col("change_type") == "delete")
+        .select("record_id", "advertiser_id", *RAW_FIELDS, "revision_id", "revised_at", "deleted")
     )
 
 
 def effective_revisions(revisions: DataFrame, records: DataFrame) -> DataFrame:
     """The winning revisions that are newer than what ``records`` already reflects."""
-    applied = records.where("revision_id IS NOT NULL").selectExpr(
-        "record_id", "struct(revised_at, revision_id) AS applied"
-    )
+    stamp = F.struct("revised_at", "revision_id")
+    applied = records.where("revision_id IS NOT NULL").select("record_id", stamp.alias("applied"))
     compared = winning_revisions(revisions).join(applied, "record_id", "left")
-    newer = "applied IS NULL OR struct(revised_at, revision_id) > applied"
-    return compared.where(newer).drop("applied")
+    return compared.where(F.isnull("applied") | (stamp > F.col("applied"))).drop("applied")
 
 
 def restate_cells(cells: DataFrame, withdrawn: DataFrame, added: DataFrame) -> DataFrame:
@@ -41,12 +40,10 @@ def restate_cells(cells: DataFrame, withdrawn: DataFrame, added: DataFrame) -> D
 
     Only those rows are parsed. A cell that is left without facts has n_facts 0.
     """
-    movements = [
-        clean_facts(raw).selectExpr(
-            *CELL, f"{sign}1L AS n_facts", f"{sign}cost AS spend", f"{sign}revenue AS revenue"
-        )
-        for raw, sign in ((withdrawn, "-"), (added, "+"))
-    ]
-    net = materialize(movements[0].unionByName(movements[1]).groupBy(*CELL).agg(*cell_totals()))
-    touched = cells.join(net, list(CELL), "left_semi")
+    signed = withdrawn.withColumn("sign", F.lit(-1)).unionByName(added.withColumn("sign", F.lit(1)))
+    movements = clean_facts(signed).selectExpr(
+        *CELL, "sign AS n_facts", "sign * cost AS spend", "sign * revenue AS revenue"
+    )
+    net = materialize(movements.groupBy(*CELL).agg(*cell_totals()))
+    touched = keep_keys(cells, net.select(*CELL))
     return touched.unionByName(net).groupBy(*CELL).agg(*cell_totals())

@@ -1,40 +1,49 @@
-"""Sums of facts, and the dense and wide shapes that a model sees."""
+"""Sums of facts by period, channel and segment."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from functools import cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendcurve import defaults
-from spendcurve.functions.dates import day_of
+from spendcurve.functions.columns import or_zero
+from spendcurve.functions.dates import start_of
 from spendcurve.functions.money import money_sum, net_roi
-from spendcurve.functions.sql import distinct_names, identifier, named, string, with_columns
-from spendcurve.operators.skew import attach, join_on, over, running_totals
+from spendcurve.operators.skew import running_totals
 
 
-def fact_totals() -> list[Column]:
+@cache
+def fact_totals() -> tuple[Column, ...]:
     """The aggregates n_facts, spend and revenue over facts."""
-    return named(n_facts="count(*)", spend=money_sum("cost"), revenue=money_sum("revenue"))
+    return (
+        F.count("*").alias("n_facts"),
+        money_sum("cost").alias("spend"),
+        money_sum("revenue").alias("revenue"),
+    )
 
 
-def cell_totals() -> list[Column]:
+@cache
+def cell_totals() -> tuple[Column, ...]:
     """The aggregates n_facts, spend and revenue over rows that already hold them."""
-    return named(
-        n_facts="coalesce(sum(n_facts), 0)", spend=money_sum("spend"), revenue=money_sum("revenue")
+    return (
+        or_zero(F.sum("n_facts")).alias("n_facts"),
+        money_sum("spend").alias("spend"),
+        money_sum("revenue").alias("revenue"),
     )
 
 
 def period_channel_cells(
-    facts: DataFrame, by: Sequence[str] = (), period: str = "period"
+    facts: DataFrame, by: Sequence[str] = (), per: str | None = None
 ) -> DataFrame:
-    """Sum facts into cells. ``period`` is the exact timestamp, or a coarser expression of it.
+    """Sum facts into cells. A period is an exact timestamp, or with ``per`` a day, week or month.
 
     This is the one shuffle that raw rows feed. It is combined on the map side and keyed by period
     and channel too, so a dominant segment spreads over all tasks.
     """
-    return facts.groupBy(*by, *named(period=period), "channel").agg(*fact_totals())
+    dated = facts.withColumn("period", start_of(per, "period")) if per else facts
+    return dated.groupBy(*by, "period", "channel").agg(*fact_totals())
 
 
 def period_totals(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -51,107 +60,28 @@ def spend_trend(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def history(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each segment's n_facts, spend, revenue and net historical_roi."""
     totals = cells.groupBy(*by).agg(*cell_totals())
-    return with_columns(totals, historical_roi=net_roi("revenue", "spend"))
+    return totals.withColumn("historical_roi", net_roi("revenue", "spend"))
 
 
 def count_periods(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each segment's number of distinct periods, as n_periods."""
-    return cells.groupBy(*by).agg(*named(n_periods="count(DISTINCT period)"))
+    return cells.groupBy(*by).agg(F.count_distinct("period").alias("n_periods"))
 
 
 def number_periods(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add the ``position`` in time of each cell's period, from 1, and its segment's n_periods.
 
-    Periods are ranked within their day, which has at most 86,400, and days are counted up along the
-    calendar, so no window holds a segment's cells. ``cells`` is read twice.
+    Periods are ranked within their week, and weeks are counted up along the calendar, so no window
+    holds more than a week of a segment's cells. ``cells`` is read twice.
     """
-    day = [*by, "day"]
-    dated = with_columns(cells, day=day_of("period"))
-    days = count_periods(dated, day).select(
-        *day,
-        *named(
-            earlier=f"sum(n_periods) {over(by, ['day'])} - n_periods",
-            n_periods=f"sum(n_periods) {over(by)}",
-        ),
-    )
-    position = f"earlier + dense_rank() {over(day, ['period'])}"
-    return with_columns(join_on(dated, days, day), position=position).drop("day", "earlier")
-
-
-def list_channels(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Each segment's channels with their position in code-point order and their activity."""
-    activity = cells.groupBy(*by, "channel").agg(
-        *named(active_periods="count(*)", first_period="min(period)", last_period="max(period)")
-    )
-    position = named(position=f"row_number() {over(by, ['channel'])}")
-    return activity.select(
-        *by, "channel", *position, "active_periods", "first_period", "last_period"
-    )
-
-
-def dense_grid(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """A row for each period and each channel of a segment: position, spend and period revenue.
-
-    An idle channel has spend 0. The zeros are filled in after the last shuffle, so only the cells
-    that exist cross the network. ``cells`` is read twice.
-    """
-    periods = cells.groupBy(*by, "period").agg(
-        *named(
-            spends="map_from_entries(collect_list(struct(channel, spend)))",
-            revenue=money_sum("revenue"),
-        )
-    )
-    names = cells.select(*by, "channel").distinct()
-    channels = names.groupBy(*by).agg(*named(channels="sort_array(collect_list(channel))"))
-    grid = attach(periods, channels, by, spread="period").selectExpr(
-        "*", "posexplode(channels) AS (place, channel)"
+    dated = cells.withColumn("week", F.struct(*by, start_of("week", "period").alias("monday")))
+    segment = Window.partitionBy(*(f"week.{key}" for key in by))
+    before = segment.orderBy("week.monday").rowsBetween(Window.unboundedPreceding, -1)
+    weeks = count_periods(dated, ["week"]).select(
+        "week",
+        or_zero(F.sum("n_periods").over(before)).alias("earlier"),
+        F.sum("n_periods").over(segment).alias("n_periods"),
     )
-    filled = named(position="place + 1", spend="coalesce(try_element_at(spends, channel), 0D)")
-    return grid.select(*by, "period", "channel", *filled, "revenue")
-
-
-def log_features(cells: DataFrame) -> DataFrame:
-    """Add each row's feature name and log_spend, which is null for a spend of -1 or less."""
-    feature = f"concat('{defaults.FEATURE_PREFIX}', channel)"
-    return with_columns(cells, feature=feature, log_spend="log1p(spend)")
-
-
-def spend_matrix(
-    cells: DataFrame,
-    columns: Mapping[str, str],
-    by: Sequence[str] = (),
-    *,
-    other: str | None = None,
-    target: str = "revenue",
-) -> DataFrame:
-    """A row per period, with a spend column per channel and the period's revenue as ``target``.
-
-    ``columns`` maps exact channel names to column names. ``other`` names a further column for the
-    spend on all remaining channels.
-    """
-    tests = {name: f"channel = {string(channel)}" for channel, name in columns.items()}
-    if other:
-        tests[other] = f"NOT ({' OR '.join(['false', *tests.values()])})"
-    spends = {name: money_sum(f"IF({test}, spend, 0D)") for name, test in tests.items()}
-    return cells.groupBy(*by, "period").agg(*named(**spends, **{target: money_sum("revenue")}))
-
-
-def model_frame(cells: DataFrame, target: str = defaults.TARGET_NAME) -> DataFrame:
-    """A portfolio's wide time series: period, the spend on every channel in order, and ``target``.
-
-    The channel names become the schema, so they are fetched, up to Spark's limit for pivots.
-    """
-    limit = int(cells.sparkSession.conf.get("spark.sql.pivotMaxValues"))
-    channels = sorted(row.channel for row in cells.select("channel").distinct().take(limit + 1))
-    if len(channels) > limit:
-        raise ValueError(f"over {limit} channels; raise spark.sql.pivotMaxValues or stay long")
-    names = distinct_names(channels, reserved=["period", target])
-    spends = cells.groupBy("period").pivot("channel", channels).agg(F.sum("spend"))
-    numbered = spends.toDF("period", *(f"spend{i}" for i in range(len(channels)))).fillna(0.0)
-    revenue = period_totals(cells).select("period", "revenue")
-    return numbered.join(revenue, "period").toDF("period", *names, target)
-
-
-def split_target(frame: DataFrame, target: str) -> tuple[DataFrame, DataFrame]:
-    """A wide frame's features and its target as two tables, both keyed by period."""
-    return frame.drop(target), frame.select("period", identifier(target))
+    within_week = F.dense_rank().over(Window.partitionBy("week").orderBy("period"))
+    numbered = dated.join(weeks, "week").withColumn("position", F.col("earlier") + within_week)
+    return numbered.drop("week", "earlier")

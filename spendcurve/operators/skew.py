@@ -4,92 +4,110 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendcurve.functions.money import from_parts, micros, remainder
-from spendcurve.functions.sql import named, with_columns
+from spendcurve.functions.columns import ColumnOrName, or_zero
+from spendcurve.functions.money import join_money, split_money
 from spendcurve.sources.workspace import materialize
 
 SALTS = 4
+# Up to this many keys are broadcast; as a hash table of ids they take some tens of megabytes.
+MAX_BROADCAST_KEYS = 1_000_000
 RANGE_CHUNK = 10_000
 
 
-def join_on(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left join in which null is a key like any other, as it is in a grouping."""
+def _join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """An inner, left or semi join in which null is a key like any other, as in a grouping."""
     renamed = {key: f"_right_{key}" for key in on}
-    same = " AND ".join(f"{key} <=> {other}" for key, other in renamed.items())
-    return left.join(right.withColumnsRenamed(renamed), F.expr(same), how).drop(*renamed.values())
+    same = [F.equal_null(key, other) for key, other in renamed.items()]
+    return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
 def attach(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread: str, how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    spread: Sequence[ColumnOrName],
+    how: str = "inner",
 ) -> DataFrame:
     """Join ``lookup``, which has few rows per key, to ``rows``, where one key may dominate.
 
-    ``spread`` is an expression that varies within a key of ``rows`` and picks the salt. A few salts
-    are enough, because their main effect is on the plan: each side gets a shuffle of its own that
-    no later step depends on, which is when adaptive execution may cut an oversized partition into
-    as many pieces as it needs. Whether to broadcast is left to Spark's size checks.
+    The ``spread`` columns vary within a key of ``rows`` and pick its salt. A few salts are enough,
+    because they also change the plan: each side gets a shuffle of its own that no later step
+    depends on, which is when adaptive execution may cut an oversized partition into as many pieces
+    as it needs. Whether to broadcast is left to Spark's size checks, except without keys: then the
+    lookup is the few rows of the only key.
     """
-    salted = rows.selectExpr("*", f"pmod(hash({spread}), {SALTS}) AS _salt")
-    copies = lookup.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS _salt")
-    return join_on(salted, copies, [*on, "_salt"], how).drop("_salt")
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread), F.lit(SALTS)))
+    copies = lookup.withColumn("_salt", F.explode(F.lit(list(range(SALTS)))))
+    return _join(salted, copies if on else F.broadcast(copies), [*on, "_salt"], how).drop("_salt")
 
 
 def join_segments(
     left: DataFrame, right: DataFrame, by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join tables with one row per segment, also when the only segment has no key."""
-    return join_on(left, right, by, how) if by else attach(left, right, by, "0", how)
+    """Join tables with few rows per segment, also when the only segment has no key."""
+    return _join(left, right, by, how) if by else attach(left, right, by, [F.lit(0)], how)
 
 
-def over(by: Sequence[str], order: Sequence[str] = (), frame: str = "") -> str:
-    """An ``OVER`` clause, for groups that are known to fit in one task."""
-    partitioning = f"PARTITION BY {', '.join(by)}" if by else ""
-    ordering = f"ORDER BY {', '.join(order)}" if order else ""
-    return f"OVER ({partitioning} {ordering} {frame})"
+def keep_keys(rows: DataFrame, keys: DataFrame, spread: Sequence[str] = ()) -> DataFrame:
+    """The ``rows`` that agree with some row of ``keys`` in all of its columns.
+
+    The keys are counted. Few are broadcast, which filters a large table where it is read, without
+    a shuffle. Many are joined, salted by ``spread`` as in ``attach`` if one key may dominate.
+    """
+    if keys.count() <= MAX_BROADCAST_KEYS:
+        return _join(rows, F.broadcast(keys), keys.columns, "left_semi")
+    if spread:
+        return attach(rows, keys, keys.columns, spread, "left_semi")
+    return _join(rows, keys, keys.columns, "left_semi")
 
 
 def running_totals(
-    rows: DataFrame, by: Sequence[str], order: Sequence[str], **amounts: str
+    rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], **amounts: ColumnOrName
 ) -> DataFrame:
     """Add each row's ``position`` in its group, from 1, and the running sum of each keyword.
 
-    ``order`` lists ascending expressions that together tell a group's rows apart. A window would
-    sort a whole group in one task. Here the rows are cut into sorted slices of similar size, each
-    slice is summed alone, and a group that spans slices carries its totals across the cuts.
+    The ``order`` columns must tell a group's rows apart. A window would sort a whole group in one
+    task. Here the rows are cut into sorted slices of similar size, each slice is summed alone, and
+    a group that spans slices carries its totals across the cuts.
     """
-    sort_keys = {f"_order{i}": key for i, key in enumerate(order)}
-    terms = {"_count": "1L"}
+    terms = {"_count": F.lit(1)}
     for name, amount in amounts.items():
-        terms |= {f"_{name}_micros": micros(amount), f"_{name}_rest": remainder(amount)}
+        terms[f"_{name}_micros"], terms[f"_{name}_rest"] = split_money(amount)
 
     # Slice borders come from sampling, so the slices are stored before they are read twice.
-    ranged = with_columns(rows, **sort_keys).repartitionByRange(*by, *sort_keys)
-    sliced = materialize(ranged.drop(*sort_keys).withColumn("_slice", F.spark_partition_id()))
+    ranged = rows.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id())
+    sliced = materialize(ranged).withColumns(terms)
 
-    earlier = over(by, ["_slice"], "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
+    earlier = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         sliced.groupBy(*by, "_slice")
-        .agg(*named(**{name: f"sum({term})" for name, term in terms.items()}))
-        .transform(with_columns, **{name: f"sum({name}) {earlier}" for name in terms})
-        .where("_count IS NOT NULL")
+        .agg(*(F.sum(F.sum(term)).over(earlier).alias(f"{term}_before") for term in terms))
+        .where("_count_before IS NOT NULL")
     )
     # Only one group can span each cut, so there are fewer carried rows than slices.
-    joined = join_on(sliced, F.broadcast(carried), [*by, "_slice"], "left")
+    joined = _join(sliced, F.broadcast(carried), [*by, "_slice"], "left")
 
-    so_far = over([*by, "_slice"], order, "ROWS UNBOUNDED PRECEDING")
-    sums = {name: f"(coalesce({name}, 0) + sum({term}) {so_far})" for name, term in terms.items()}
-    totals = {name: from_parts(sums[f"_{name}_micros"], sums[f"_{name}_rest"]) for name in amounts}
-    return joined.select(*rows.columns, *named(position=sums["_count"], **totals))
+    so_far = (
+        Window.partitionBy(*by, "_slice")
+        .orderBy(*order)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    sums = {term: or_zero(f"{term}_before") + F.sum(term).over(so_far) for term in terms}
+    totals = [
+        join_money(sums[f"_{name}_micros"], sums[f"_{name}_rest"]).alias(name) for name in amounts
+    ]
+    return joined.select(*rows.columns, sums["_count"].alias("position"), *totals)
 
 
-def explode_range(rows: DataFrame, first: str, last: str, name: str) -> DataFrame:
+def explode_range(rows: DataFrame, first: ColumnOrName, last: ColumnOrName, name: str) -> DataFrame:
     """Repeat each row for the integers ``first`` to ``last`` (not less than ``first``).
 
     The range is unrolled in chunks, so that a very long one never exists as a single array.
     """
-    chunks = rows.selectExpr("*", f"explode(sequence({first}, {last}, {RANGE_CHUNK})) AS _from")
-    chunk = f"sequence(_from, least(_from + {RANGE_CHUNK - 1}, {last}))"
-    return chunks.selectExpr("*", f"explode({chunk}) AS {name}").drop("_from")
+    starts = F.sequence(first, last, F.lit(RANGE_CHUNK))
+    chunk = F.sequence("_start", F.least(F.col("_start") + (RANGE_CHUNK - 1), last))
+    chunks = rows.withColumn("_start", F.explode(starts))
+    return chunks.withColumn(name, F.explode(chunk)).drop("_start")

@@ -2,76 +2,109 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from spendcurve import defaults
-from spendcurve.functions import csv_text
-from spendcurve.functions.parsing import MONTH_FIRST, is_malformed, parse_currency, parse_number
-from spendcurve.functions.sql import computed_once, named, with_columns
-from spendcurve.operators.cleaning import IS_USABLE, clean_facts, parse_campaigns
+from spendcurve.functions import parsing
+from spendcurve.functions.columns import compute_once
+from spendcurve.functions.csv_text import has_unclosed_quote, split_fields, split_records, unquote
+from spendcurve.operators.cleaning import clean_facts, is_usable, parse_campaigns
 from spendcurve.operators.planning import with_budget
 from spendcurve.operators.reports import plan_segments
 from spendcurve.operators.rollups import fact_totals
 from spendcurve.sources.campaign_csv import HEADERS
+from spendcurve.sources.tables import FILE
+from spendcurve.sources.upload_folder import MONTH_FIRST
 from spendcurve.sources.workspace import materialize
 
-FILE = ("file_id",)
 
-_MONTH_FIRST = f"date_format = '{MONTH_FIRST}'"
+@cache
+def _layout() -> dict[str, Column]:
+    """From a file's ``lines``: the names in its header, and the fields of each later record."""
+    records = F.slice("lines", 2, F.size("lines"))
+    return {
+        "header": F.transform(split_fields(F.get("lines", 0)), unquote),
+        "body": F.transform(records, split_fields),
+        "cut_off": has_unclosed_quote("lines"),
+    }
+
+
+@cache
+def _content() -> dict[str, Column]:
+    """From the layout: the required fields of each record, and what is wrong with the file."""
+
+    def field(fields: Column, name: str) -> Column:
+        return unquote(F.get(fields, F.array_position("header", name).cast("int") - 1))
+
+    def required_fields(fields: Column) -> Column:
+        return F.struct([field(fields, name).alias(column) for column, name in HEADERS.items()])
+
+    too_long = F.exists("body", lambda fields: F.size(fields) > F.size("header"))
+    return {
+        "raw": F.transform("body", required_fields),
+        "absent": F.array_join(F.array_except(F.lit(list(HEADERS.values())), "header"), ","),
+        "unreadable": F.isnull("header") | F.col("cut_off") | too_long,
+    }
+
+
+@cache
+def _status() -> Column:
+    def is_malformed(record: Column) -> Column:
+        cost, roi = record["acquisition_cost"], record["roi"]
+        bad_cost = parsing.is_malformed(cost, parsing.parse_currency(cost))
+        return bad_cost | parsing.is_malformed(roi, parsing.parse_number(roi))
+
+    return (
+        F.when(F.col("unreadable"), "unreadable")
+        .when(F.col("absent") != "", "missing_columns")
+        .when(F.exists("raw", is_malformed), "malformed_number")
+        .otherwise("ok")
+    )
 
 
 def validate_uploads(files: DataFrame) -> DataFrame:
     """Replace ``csv_text`` by status, missing_columns, n_rows, n_cols and the raw ``records``.
 
-    The status is the first that applies of unreadable, missing_columns, malformed_number and ok.
-    Only a file that is ok keeps its records. Nothing is shuffled.
+    The status is the first that applies of ``unreadable`` (no header, an unclosed quote or a record
+    longer than the header), ``missing_columns``, ``malformed_number`` and ``ok``. Only a file that
+    is ok keeps its records. Nothing is shuffled.
     """
-    lines = computed_once(files, lines=csv_text.split_records("csv_text")).drop("csv_text")
-    names = csv_text.split_fields("get(lines, 0)")
-    table = computed_once(
-        lines,
-        header=f"transform({names}, field -> {csv_text.unquote('field')})",
-        body=f"transform(slice(lines, 2, size(lines)), line -> {csv_text.split_fields('line')})",
-        cut_off=csv_text.has_unclosed_quote("lines"),
-    )
-    fields = ", ".join(
-        f"'{field}', " + csv_text.unquote(f"get(line, int(array_position(header, '{name}')) - 1)")
-        for field, name in HEADERS.items()
+    judged = (
+        files.transform(compute_once, lines=split_records("csv_text"))
+        .transform(compute_once, **_layout())
+        .transform(compute_once, **_content())
+        .transform(compute_once, status=_status())
     )
-    required = ", ".join(f"'{name}'" for name in HEADERS.values())
-    picked = computed_once(
-        table,
-        raw=f"transform(body, line -> named_struct({fields}))",
-        absent=f"array_join(array_except(array({required}), header), ',')",
-        unreadable="header IS NULL OR cut_off OR exists(body, line -> size(line) > size(header))",
+    readable = ~F.col("unreadable")
+    return judged.select(
+        *(column for column in files.columns if column != "csv_text"),
+        "status",
+        F.when(readable, F.col("absent")).alias("missing_columns"),
+        F.when(readable, F.size("raw").cast("bigint")).alias("n_rows"),
+        F.when(readable, F.size("header")).alias("n_cols"),
+        F.when(F.col("status") == "ok", F.col("raw")).alias("records"),
     )
-    bad_cost = is_malformed("record.acquisition_cost", parse_currency("record.acquisition_cost"))
-    bad_roi = is_malformed("record.roi", parse_number("record.roi"))
-    status = f"""CASE
-        WHEN unreadable THEN 'unreadable'
-        WHEN absent != '' THEN 'missing_columns'
-        WHEN exists(raw, record -> {bad_cost} OR {bad_roi}) THEN 'malformed_number'
-        ELSE 'ok' END"""
-    results = named(
-        missing_columns="IF(unreadable, NULL, absent)",
-        n_rows="IF(unreadable, NULL, bigint(size(body)))",
-        n_cols="IF(unreadable, NULL, size(header))",
-        records="IF(status = 'ok', raw, NULL)",
-    )
-    kept = [column for column in files.columns if column != "csv_text"]
-    return computed_once(picked, status=status).select(*kept, "status", *results)
 
 
 def _raw_records(validated: DataFrame) -> DataFrame:
     """A raw row per record with its record_no from 1, and an empty one for a file without any."""
-    numbered = validated.selectExpr("*", "posexplode_outer(records) AS (place, record)")
-    raw = numbered.selectExpr("*", "bigint(place + 1) AS record_no", "record.*")
-    return raw.drop("records", "place", "record")
+    month_first = F.col("date_format") == MONTH_FIRST
+    date = F.col("campaign_date")
+    iso_date = F.when(month_first, parsing.month_first_to_iso(date)).otherwise(date)
+    return (
+        validated.select("*", F.posexplode_outer("records").alias("place", "record"))
+        .select("*", (F.col("place") + 1).cast("bigint").alias("record_no"), "record.*")
+        .withColumn("campaign_date", iso_date)
+        .drop("records", "place", "record")
+    )
 
 
 def upload_facts(validated: DataFrame) -> DataFrame:
     """The facts of the accepted files, each read in its file's ``date_format``."""
-    return clean_facts(_raw_records(validated), month_first=_MONTH_FIRST)
+    return clean_facts(_raw_records(validated))
 
 
 def plan_uploads(
@@ -82,9 +115,12 @@ def plan_uploads(
     A rejected file has its status as the reason. The text is parsed once: rows that are no facts
     form a group without period, which keeps every file in sight.
     """
-    parsed = parse_campaigns(_raw_records(validate_uploads(files)), month_first=_MONTH_FIRST)
-    period = named(period=f"IF({IS_USABLE}, period, NULL)")
-    groups = materialize(parsed.groupBy(*FILE, "status", *period, "channel").agg(*fact_totals()))
+    groups = materialize(
+        parse_campaigns(_raw_records(validate_uploads(files)))
+        .withColumn("period", F.when(is_usable(), F.col("period")))
+        .groupBy(*FILE, "status", "period", "channel")
+        .agg(*fact_totals())
+    )
     segments = with_budget(groups.select(*FILE, "status").distinct(), budget)
     plans = plan_segments(segments, groups.where("period IS NOT NULL"), FILE, alpha)
-    return with_columns(plans, reason="IF(status = 'ok', reason, status)").drop("status")
+    return plans.withColumn("reason", F.expr("IF(status = 'ok', reason, status)")).drop("status")

@@ -1,6 +1,6 @@
 """Batch jobs.
 
 A job takes a session and the folder of the input tables, and returns its main result. One that
-stores tables also takes ``out_dir``; without it, they go to a new folder under
-``spark.checkpoint.dir``.
+stores tables also takes ``out_dir``, and replaces its own tables there on a rerun; without it, they
+go to a new folder under ``spark.checkpoint.dir``.
 """

@@ -3,35 +3,30 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spendcurve import defaults
-from spendcurve.functions.sql import named
+from spendcurve.modelling.models import coefficients, cover_segments, try_fit_models
 from spendcurve.operators import reports
-from spendcurve.operators.cleaning import RAW_FIELDS, screen_campaigns
-from spendcurve.operators.models import (
-    accepted,
-    coefficients,
-    cover_segments,
-    fit_models,
-    refused,
-    try_fit_models,
-)
+from spendcurve.operators.cleaning import RAW_FIELDS, clean_facts, screen_campaigns
+from spendcurve.operators.outcomes import accepted, refused
 from spendcurve.operators.planning import fill_budget, plan_budgets, with_budget
-from spendcurve.operators.rollups import history
-from spendcurve.plans.inputs import ADVERTISER, advertiser_cells, advertiser_models
+from spendcurve.operators.rollups import history, period_channel_cells
+from spendcurve.plans.inputs import advertiser_models, cells_and_models
 from spendcurve.sources.model_store import save_models
 from spendcurve.sources.outputs import write_tables
-from spendcurve.sources.tables import read_table
+from spendcurve.sources.tables import ADVERTISER, read_table
 from spendcurve.sources.workspace import materialize, new_run_dir
 
 
 def store_advertiser_models(
-    spark: SparkSession, data_dir: str, out_dir: str, alpha: float = defaults.RIDGE_ALPHA
+    campaigns: DataFrame, out_dir: str, alpha: float = defaults.RIDGE_ALPHA
 ) -> DataFrame:
-    """Fit every advertiser, write the models and the list of those without one, return the models."""
-    everyone = read_table(spark, data_dir, "campaigns").select(*ADVERTISER).distinct()
-    fitted = try_fit_models(advertiser_cells(spark, data_dir), ADVERTISER, alpha)
-    return save_models(cover_segments(everyone, fitted, ADVERTISER), ADVERTISER, out_dir)
+    """Fit every advertiser, write the tables models and no_model, and return the stored models."""
+    everyone = campaigns.select(*ADVERTISER).distinct()
+    cells = period_channel_cells(clean_facts(campaigns), ADVERTISER)
+    outcomes = cover_segments(everyone, try_fit_models(cells, ADVERTISER, alpha), ADVERTISER)
+    return save_models(outcomes, ADVERTISER, out_dir)
 
 
 def advertiser_response_models(
@@ -40,10 +35,16 @@ def advertiser_response_models(
     out_dir: str | None = None,
     alpha: float = defaults.RIDGE_ALPHA,
 ) -> DataFrame:
-    """Fit, score and store one model per advertiser; a row per advertiser and channel."""
+    """Fit, score and store one revenue model per advertiser, for later jobs to plan with.
+
+    One row per advertiser and channel has its coef, beside the model's intercept, r2 and number of
+    periods. An advertiser that can have no model is listed in no_model with the reason.
+    """
     out_dir = out_dir or new_run_dir(spark, "advertiser_models")
-    coefs = coefficients(store_advertiser_models(spark, data_dir, out_dir, alpha))
-    return coefs.select(*ADVERTISER, "channel", "coef", "intercept", "r2", "n_periods")
+    models = store_advertiser_models(read_table(spark, data_dir, "campaigns"), out_dir, alpha)
+    return coefficients(models).select(
+        *ADVERTISER, "channel", "coef", "intercept", "r2", "n_periods"
+    )
 
 
 def report_advertisers(
@@ -60,8 +61,8 @@ def report_advertisers(
     advertisers without one and the reason. A rerun replaces them all.
     """
     screened = screen_campaigns(campaigns.select("record_id", *ADVERTISER, *RAW_FIELDS), ADVERTISER)
-    latest = named(budget="max_by(budget, struct(submitted_at, request_id))")
-    budgets = requests.groupBy(*ADVERTISER).agg(*latest)
+    latest = F.max_by("budget", F.struct("submitted_at", "request_id"))
+    budgets = requests.groupBy(*ADVERTISER).agg(latest.alias("budget"))
     everyone = screened.row_counts.select(*ADVERTISER).join(budgets, list(ADVERTISER), "left")
     segments = fill_budget(everyone, default_budget)
     outcomes = materialize(reports.plan_segments(segments, screened.cells, ADVERTISER, alpha))
@@ -78,7 +79,11 @@ def report_advertisers(
 def advertiser_budget_reports(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """The whole budget report for every advertiser, each with its latest requested budget."""
+    """Write the whole budget report for every advertiser, each with its latest requested budget.
+
+    One row per advertiser and channel has its marginal ROI and its recommended and even budget,
+    beside the advertiser's key figures. Without a requested amount, the default budget is split.
+    """
     plans = report_advertisers(
         read_table(spark, data_dir, "campaigns"),
         read_table(spark, data_dir, "budget_requests"),
@@ -91,21 +96,21 @@ def advertiser_budget_reports(
 
 def model_summary(spark: SparkSession, data_dir: str, budget: float = defaults.BUDGET) -> DataFrame:
     """Each advertiser's report header: model quality, history and budget, as numbers and text."""
-    cells = materialize(advertiser_cells(spark, data_dir))
-    models = fit_models(cells, ADVERTISER).join(history(cells, ADVERTISER), list(ADVERTISER))
-    return reports.model_summary(with_budget(models, budget), ADVERTISER)
+    cells, models = cells_and_models(spark, data_dir)
+    benchmarked = models.join(history(cells, ADVERTISER), list(ADVERTISER))
+    return reports.model_summary(with_budget(benchmarked, budget), ADVERTISER)
 
 
 def mroi_ranking(
     spark: SparkSession, data_dir: str, base_spend: float = defaults.BASE_SPEND
 ) -> DataFrame:
-    """Each advertiser's channels, ranked by their marginal ROI at the benchmark spend."""
+    """Each advertiser's channels, ranked by what one more dollar earns at the same base spend."""
     return reports.mroi_ranking(advertiser_models(spark, data_dir), ADVERTISER, base_spend)
 
 
 def allocation_share(
     spark: SparkSession, data_dir: str, budget: float = defaults.BUDGET
 ) -> DataFrame:
-    """Each channel's percentage of its advertiser's optimal plan and of the even split."""
+    """Each channel's percentage of its advertiser's optimal plan and even split, for pie charts."""
     plans = plan_budgets(with_budget(advertiser_models(spark, data_dir), budget))
     return reports.allocation_shares(plans, ADVERTISER)

@@ -6,10 +6,10 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spendcurve import defaults
 from spendcurve.functions.dates import start_of
-from spendcurve.functions.sql import named, with_columns
 from spendcurve.operators.cleaning import RAW_FIELDS, screen_campaigns
 from spendcurve.operators.planning import with_budget
 from spendcurve.operators.reports import plan_segments
@@ -33,12 +33,12 @@ def finished_months(spark: SparkSession, path: str) -> set[date]:
 
 def _plans_as_of(arrivals: DataFrame, months: Sequence[date], budget: float) -> DataFrame:
     """Each month's plan from the cells received up to it, or one row with the reason for none."""
-    runs = f"explode(array({', '.join(f'DATE {month.isoformat()!r}' for month in months)}))"
-    known = arrivals.select("*", *named(month_start=runs)).where("received <= month_start")
+    runs = F.explode(F.lit(list(months))).alias("month_start")
+    known = arrivals.select("*", runs).where("received <= month_start")
     cells = known.groupBy(*MONTH, "period", "channel").agg(*cell_totals())
-    segments = with_budget(arrivals.sparkSession.sql(f"SELECT {runs} AS month_start"), budget)
+    segments = with_budget(arrivals.sparkSession.range(1).select(runs), budget)
     plans = plan_segments(segments, materialize(cells), MONTH)
-    return plans.selectExpr("*", "inline_outer(plan)").select(*MONTH, *_FIGURES, "reason")
+    return plans.select("*", F.inline_outer("plan")).select(*MONTH, *_FIGURES, "reason")
 
 
 def backfill_months(
@@ -53,10 +53,10 @@ def backfill_months(
 
     The campaigns are read once, into cells per month of arrival, and several months are fitted side
     by side. A month is one file that replaces only its own partition, so a stopped run keeps what
-    it finished.
+    it finished. Only the list of months is fetched.
     """
-    raw = with_columns(campaigns, received=start_of("month", "received_at"))
-    screened = screen_campaigns(raw.select("received", *RAW_FIELDS), ["received"])
+    raw = campaigns.select(start_of("month", "received_at").alias("received"), *RAW_FIELDS)
+    screened = screen_campaigns(raw, ["received"])
     months = {row.received for row in screened.row_counts.collect()}
     pending = sorted(months - (finished_months(campaigns.sparkSession, path) - set(redo)))
     for first in range(0, len(pending), months_per_write):
@@ -74,7 +74,8 @@ def monthly_report_backfill(
 ) -> DataFrame:
     """Rebuild the portfolio's plan for each month's end, from only the rows received by then.
 
-    Months already in ``out_dir`` are kept, except those that ``redo`` names as ``yyyy-MM``.
+    One row per month and channel shows what would have been recommended at the time. Months already
+    in ``out_dir`` are kept, except those that ``redo`` names as ``yyyy-MM``.
     """
     path = f"{out_dir or new_run_dir(spark, 'backfill')}/monthly_plans"
     months = [date.fromisoformat(f"{month}-01") for month in redo]

@@ -7,145 +7,86 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from spendcurve import defaults
-from spendcurve.functions.dates import month_number, month_start
-from spendcurve.functions.sql import double, named, with_columns
-from spendcurve.operators import moments, refits
-from spendcurve.operators.bootstrap import ORIGINAL, bootstrap_models
-from spendcurve.operators.models import accepted, coefficients
-from spendcurve.operators.planning import plan_channels
-from spendcurve.operators.refits import FULL, refit_models
-from spendcurve.operators.rollups import number_periods
-from spendcurve.operators.skew import over
-from spendcurve.plans.inputs import ADVERTISER, advertiser_cells, portfolio_cells
+from spendcurve.modelling import validation
+from spendcurve.modelling.bootstrap import bootstrap_models, coefficient_intervals
+from spendcurve.modelling.models import coefficients
+from spendcurve.modelling.scoring import describe_residuals, score_periods
+from spendcurve.plans.inputs import advertiser_cells, cells_and_models, portfolio_cells
+from spendcurve.sources.tables import ADVERTISER
 from spendcurve.sources.workspace import materialize
 
-# Shorter histories are not tested, and shorter windows not reported.
-MIN_PERIODS = 10
-MIN_MONTHS = 3
-PENALTIES = (0.1, 1.0, 10.0, 100.0, 1000.0)
-# A penalty is as good as the best if its error is at most this many times as large.
-ERROR_MARGIN = 1.000001
-
-
-def _held_out_fits(cells: DataFrame, part: str, alphas: Sequence[float]) -> DataFrame:
-    """Fits without each ``part``, an expression of a period's position and n_periods."""
-    numbered = number_periods(materialize(cells), ADVERTISER).where(f"n_periods >= {MIN_PERIODS}")
-    fits = refit_models(numbered, ADVERTISER, refits.leave_each_part_out, part, alphas)
-    return accepted(fits).where(f"variant != {FULL}")
-
 
 def holdout_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well each model predicts the latest fifth of its periods when fitted without them."""
-    is_recent = "position > n_periods - n_periods DIV 5"
-    fits = _held_out_fits(advertiser_cells(spark, data_dir), is_recent, [defaults.RIDGE_ALPHA])
-    figures = named(
-        n_train="n_periods",
-        n_test="n_scored",
-        train_r2="r2",
-        test_rmse="sqrt(sse / n_scored)",
-        baseline_rmse="sqrt(baseline_sse / n_scored)",
-    )
-    return fits.where("variant = 1").select(*ADVERTISER, *figures)
+    """How well each model predicts the latest fifth of its periods when fitted without them.
+
+    One row per advertiser with at least ten periods. A model is worth planning with if its
+    test_rmse is below the baseline_rmse of always predicting the mean.
+    """
+    return validation.backtest(advertiser_cells(spark, data_dir), ADVERTISER)
 
 
 def penalty_cross_validation(
-    spark: SparkSession, data_dir: str, alphas: Sequence[float] = PENALTIES, n_folds: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    alphas: Sequence[float] = validation.PENALTIES,
+    n_folds: int = 5,
 ) -> DataFrame:
-    """Choose each advertiser's ridge penalty by cross-validation over blocks of time."""
-    fold = f"{n_folds:d} * (position - 1) DIV n_periods"
-    fits = _held_out_fits(advertiser_cells(spark, data_dir), fold, alphas)
-    errors = fits.groupBy(*ADVERTISER, "alpha").agg(*named(cv_rmse="sqrt(sum(sse) / sum(n_scored))"))
-    good = f"cv_rmse <= {double(ERROR_MARGIN)} * min(cv_rmse) {over(ADVERTISER)}"
-    rising = over(ADVERTISER, ["alpha"])
-    return with_columns(errors, good=good).selectExpr(
-        *ADVERTISER,
-        f"row_number() {rising} AS alpha_no",
-        "alpha",
-        "cv_rmse",
-        f"good AND count_if(good) {rising} = 1 AS chosen",
-    )
+    """Choose each advertiser's ridge penalty by cross-validation over blocks of time.
+
+    One row per penalty and advertiser with at least ten periods has the error of predicting each
+    block from the others, and whether that penalty is the chosen one.
+    """
+    return validation.cross_validate(advertiser_cells(spark, data_dir), ADVERTISER, alphas, n_folds)
 
 
 def rolling_window_models(spark: SparkSession, data_dir: str, n_months: int = 3) -> DataFrame:
-    """Refit each advertiser every month on its last ``n_months``, to show how effects drift."""
-    cells, windows = advertiser_cells(spark, data_dir), refits.trailing_windows(n_months)
-    fits = accepted(refit_models(cells, ADVERTISER, windows, part=month_number("period")))
-    coefs = coefficients(fits.where(f"n_periods >= {MIN_PERIODS}"))
-    month = named(month_start=month_start("variant"))
-    return coefs.select(*ADVERTISER, *month, "channel", "coef", "intercept", "r2", "n_periods")
+    """Refit each advertiser every month on its last ``n_months``, to show how effects drift.
+
+    One row per advertiser, month and channel, for the windows with at least ten periods.
+    """
+    models = validation.rolling_models(advertiser_cells(spark, data_dir), ADVERTISER, n_months)
+    return coefficients(models).select(
+        *ADVERTISER, "month_start", "channel", "coef", "intercept", "r2", "n_periods"
+    )
 
 
 def channel_drop_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each model's r2 depends on each channel, by refitting without it."""
-    cells = advertiser_cells(spark, data_dir)
-    fits = accepted(refit_models(cells, ADVERTISER, refits.leave_each_channel_out))
-    figures = named(
-        channel="get(map_keys(coefs), variant)",
-        r2=f"max(IF(variant = {FULL}, r2, NULL)) {over(ADVERTISER)}",
-        r2_without="r2",
-    )
-    return fits.where("n_periods > 1").select(*ADVERTISER, *figures).where("channel IS NOT NULL")
+    """How much of each advertiser's r2 depends on each channel, by refitting without it."""
+    return validation.drop_importance(advertiser_cells(spark, data_dir), ADVERTISER)
 
 
 def allocation_stability(
     spark: SparkSession, data_dir: str, budget: float = defaults.BUDGET
 ) -> DataFrame:
-    """How far each recommended split moves when any one month of history is left out."""
-    cells, month = advertiser_cells(spark, data_dir), month_number("period")
-    fits = accepted(refit_models(cells, ADVERTISER, refits.leave_each_part_out, part=month))
-    refit = f"FILTER (WHERE variant != {FULL})"
-    spends = named(
-        n_months=f"count(*) {refit}",
-        optimal_spend=f"max(optimal_spend) FILTER (WHERE variant = {FULL})",
-        low_spend=f"min(optimal_spend) {refit}",
-        high_spend=f"max(optimal_spend) {refit}",
-    )
-    ranges = plan_channels(fits, budget).groupBy(*ADVERTISER, "channel").agg(*spends)
-    return ranges.where(f"n_months >= {MIN_MONTHS}")
+    """How far each recommended split moves when any one month of history is left out.
+
+    One row per channel of each advertiser with at least three months. A wide range between
+    low_spend and high_spend means that the recommendation hangs on a single month.
+    """
+    return validation.plan_stability(advertiser_cells(spark, data_dir), ADVERTISER, budget)
 
 
 def bootstrap_coefficient_intervals(
     spark: SparkSession, data_dir: str, n_resamples: int = 1000, seed: int = 0
 ) -> DataFrame:
-    """A 90% interval for each coefficient of the portfolio's model, by resampling periods."""
-    models = bootstrap_models(materialize(portfolio_cells(spark, data_dir)), n_resamples, seed=seed)
-    drawn = f"FILTER (WHERE resample != {ORIGINAL})"
-    intervals = named(
-        coef=f"max(coef) FILTER (WHERE resample = {ORIGINAL})",
-        coef_low=f"percentile(coef, 0.05) {drawn}",
-        coef_high=f"percentile(coef, 0.95) {drawn}",
-    )
-    return coefficients(models).groupBy("channel").agg(*intervals).where("coef IS NOT NULL")
+    """A 90% interval for each coefficient of the portfolio's model, by resampling whole periods."""
+    cells = materialize(portfolio_cells(spark, data_dir))
+    return coefficient_intervals(bootstrap_models(cells, n_resamples, seed=seed))
 
 
 def channel_collinearity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The correlation of every two channels of an advertiser; a high one blurs their effects.
+    """The correlation between the log spends of every two channels of an advertiser.
 
-    Both figures are read off moment matrices, so periods are never joined into pairs of channels.
+    The model cannot tell apart the effects of channels that move together.
     """
-    by = [*ADVERTISER, "measure"]
-    measures = "stack(2, 'logs', log1p(spend), 'presence', 1D) AS (measure, measured)"
-    cells = advertiser_cells(spark, data_dir).selectExpr("*", measures)
-    pieces = moments.partial_moments(cells, by, feature="measured", target="0D")
-    matrices = moments.fittable(moments.merge_moments(pieces, by))
-
-    def entry(row: str, column: str) -> str:
-        return f"scatter[{row} * size(mean) + {column}]"
-
-    correlation = f"try_divide({entry('a', 'b')}, sqrt({entry('a', 'a')} * {entry('b', 'b')}))"
-    figures = named(
-        shared_periods=f"""
-            bigint(max(rint({entry("a", "b")} + n * mean[a] * mean[b]))
-                FILTER (WHERE measure = 'presence'))""",
-        correlation=f"max({correlation}) FILTER (WHERE measure = 'logs')",
-        defined="bool_or(measure = 'logs')",
-    )
-    pairs = (
-        matrices.selectExpr("*", "posexplode(channels) AS (a, channel_a)")
-        .selectExpr("*", "posexplode(channels) AS (b, channel_b)")
-        .where("a < b")
-        .groupBy(*ADVERTISER, "channel_a", "channel_b")
-        .agg(*figures)
-    )
-    clipped = "IF(abs(correlation) > 1, sign(correlation), correlation)"
-    return with_columns(pairs.where("defined").drop("defined"), correlation=clipped)
+    return validation.channel_correlations(advertiser_cells(spark, data_dir), ADVERTISER)
+
+
+def residual_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How large each model's errors are, and whether they persist from period to period.
+
+    One row per advertiser. A durbin_watson far below 2 points to something that the model lacks,
+    such as a trend, a season or carry-over, even where r2 looks good.
+    """
+    scored = score_periods(*cells_and_models(spark, data_dir), ADVERTISER)
+    return describe_residuals(scored, ADVERTISER)

@@ -6,21 +6,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendcurve.functions.dates import day_of, start_of, year_month
-from spendcurve.functions.money import money_sum, net_roi
-from spendcurve.functions.sql import distinct_names, named, or_unknown, with_columns
-from spendcurve.operators import rollups
-from spendcurve.operators.cleaning import IS_USABLE, parse_campaigns
-from spendcurve.operators.skew import attach, over
-from spendcurve.plans.inputs import (
-    ADVERTISER,
-    advertiser_cells,
-    read_facts,
-    read_records,
-    with_industry,
-)
+from spendcurve.functions.columns import distinct_names, or_unknown
+from spendcurve.functions.dates import start_of, year_month
+from spendcurve.operators import frames, performance
+from spendcurve.operators.cleaning import parse_campaigns
+from spendcurve.operators.rollups import cell_totals
+from spendcurve.operators.skew import attach
+from spendcurve.plans.inputs import advertiser_cells, read_facts, read_records, with_industry
 from spendcurve.sources.outputs import write_table
-from spendcurve.sources.tables import read_table
+from spendcurve.sources.tables import ADVERTISER, read_table
 from spendcurve.sources.workspace import materialize, new_run_dir
 
 MAIN_CHANNELS = ("Affiliate", "Display", "Email", "Search", "Social", "Video")
@@ -29,7 +23,11 @@ MAIN_CHANNELS = ("Affiliate", "Display", "Email", "Search", "Social", "Video")
 def period_channel_totals(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store spend and revenue per advertiser, period and channel, where models and reports start."""
+    """Store facts, spend and revenue per advertiser, period and channel as the table totals.
+
+    Models and reports need nothing finer. A period is an exact timestamp, and combinations without
+    facts get no row.
+    """
     cells = advertiser_cells(spark, data_dir)
     totals = cells.withColumnsRenamed({"spend": "total_spend", "revenue": "total_revenue"})
     return write_table(totals, f"{out_dir or new_run_dir(spark, 'totals')}/totals")
@@ -38,110 +36,69 @@ def period_channel_totals(
 def spend_pivot(
     spark: SparkSession, data_dir: str, channels: Sequence[str] = MAIN_CHANNELS
 ) -> DataFrame:
-    """Each advertiser's periods with a spend column per requested channel, the rest and revenue."""
+    """Each advertiser's periods with a spend column per requested channel, the rest and revenue.
+
+    Channels are matched exactly, and their columns are named in lower case.
+    """
     reserved = [*ADVERTISER, "period", "other_spend", "revenue"]
     columns = dict(zip(channels, distinct_names(map(str.lower, channels), reserved)))
-    spends = read_facts(spark, data_dir).withColumnRenamed("cost", "spend")
-    return rollups.spend_matrix(spends, columns, ADVERTISER, other="other_spend")
+    return frames.spend_matrix(read_facts(spark, data_dir), columns, ADVERTISER)
 
 
 def log_feature_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each advertiser's dense grid of log-spend features, with the period's revenue beside it."""
-    grid = rollups.dense_grid(materialize(advertiser_cells(spark, data_dir)), ADVERTISER)
-    return rollups.log_features(grid).select(
+    """Each advertiser's dense grid of log-spend features, with the period's revenue beside it.
+
+    One row for each of its periods and each of its channels: the training data of its model.
+    """
+    grid = frames.dense_grid(materialize(advertiser_cells(spark, data_dir)), ADVERTISER)
+    return frames.log_features(grid).select(
         *ADVERTISER, "period", "channel", "feature", "spend", "log_spend", "revenue"
     )
 
 
 def channel_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each advertiser's channels in model order, with how many of its periods back each."""
-    cells = read_facts(spark, data_dir).select(*ADVERTISER, "period", "channel").distinct()
-    periods = rollups.count_periods(cells, ADVERTISER)
-    return rollups.list_channels(cells, ADVERTISER).join(periods, list(ADVERTISER))
+    return frames.list_channels(read_facts(spark, data_dir), ADVERTISER)
 
 
 def historical_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each advertiser's rows read and kept, periods, total spend and revenue, and net ROI."""
-    fields = {name: f"IF({IS_USABLE}, {name}, NULL)" for name in ("period", "cost", "revenue")}
-    rows = parse_campaigns(read_records(spark, data_dir)).select(*ADVERTISER, *named(**fields))
-    totals = named(
-        n_rows="count(*)",
-        n_facts="count(period)",
-        n_periods="count(DISTINCT period)",
-        spend=money_sum("cost"),
-        revenue=money_sum("revenue"),
-    )
-    advertisers = rows.groupBy(*ADVERTISER).agg(*totals)
-    return with_columns(advertisers, historical_roi=net_roi("revenue", "spend"))
+    """Each advertiser's benchmark: rows read and kept, periods, spend, revenue and net ROI."""
+    return performance.summarise_rows(parse_campaigns(read_records(spark, data_dir)), ADVERTISER)
 
 
 def performance_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spend, revenue and ROI by industry, channel family and month, with subtotals and a total."""
-    months = advertiser_cells(spark, data_dir, period=start_of("month", "period"))
-    by_industry = with_industry(months, data_dir, spread="period")
-    channels = by_industry.groupBy("industry", "channel", "period").agg(*rollups.cell_totals())
+    """Spend, revenue and ROI by industry, channel family and month, with subtotals and a total.
+
+    Facts are summed by month before they meet the advertisers, and by industry before they meet the
+    catalog, so neither join sees raw rows.
+    """
+    months = with_industry(advertiser_cells(spark, data_dir, per="month"), data_dir, ["period"])
+    channels = months.groupBy("industry", "channel", "period").agg(*cell_totals())
     catalog = read_table(spark, data_dir, "channel_catalog")
-    labelled = with_columns(
-        attach(channels, catalog, ["channel"], spread="period", how="left"),
-        channel_group=or_unknown("channel_group"),
-        year_month=year_month("period"),
+    labelled = attach(channels, catalog, ["channel"], spread=["period"], how="left").withColumns(
+        {"channel_group": or_unknown("channel_group"), "year_month": year_month("period")}
     )
-    keys = ("industry", "channel_group", "year_month")
-    depth = named(n_keys=f"{len(keys)} - bit_count(grouping_id())")
-    totals = labelled.rollup(*keys).agg(*depth, *rollups.cell_totals())
-    labels = named(**{key: f"coalesce({key}, 'all')" for key in keys})
-    roi = named(historical_roi=net_roi("revenue", "spend"))
-    return totals.select("n_keys", *labels, "n_facts", "spend", "revenue", *roi)
+    return performance.subtotals(labelled, ["industry", "channel_group", "year_month"])
 
 
 def trailing_roi(spark: SparkSession, data_dir: str, n_days: int = 28) -> DataFrame:
-    """Each advertiser's return per channel over the ``n_days`` up to each day with spend."""
-    days = advertiser_cells(spark, data_dir, period=day_of("period"))
-    recent = over([*ADVERTISER, "channel"], ["unix_date(period)"], f"RANGE {n_days - 1:d} PRECEDING")
-    totals = named(
-        spend_date="period",
-        active_days=f"int(count(*) {recent})",
-        spend=money_sum("spend", recent),
-        revenue=money_sum("revenue", recent),
-    )
-    windows = days.select(*ADVERTISER, "channel", *totals)
-    return with_columns(windows, trailing_roi=net_roi("revenue", "spend"))
+    """Each advertiser's return per channel over the ``n_days`` up to each day with facts."""
+    days = advertiser_cells(spark, data_dir, per="day")
+    return performance.trailing_returns(days, ADVERTISER, n_days)
 
 
 def top_campaigns(spark: SparkSession, data_dir: str, n_best: int = 10) -> DataFrame:
-    """The campaigns with the largest net return in each channel and quarter.
-
-    Spark cuts each task's rows to the best few before it shuffles them for the ranking.
-    """
+    """The campaigns with the largest revenue minus spend in each channel and quarter."""
     facts = read_facts(spark, data_dir).where("campaign_id IS NOT NULL")
-    quarter, campaign = named(quarter_start=start_of("quarter", "period")), "campaign_id"
-    totals = facts.groupBy("channel", *quarter, *ADVERTISER, campaign).agg(*rollups.fact_totals())
-    order = ["round(revenue - spend, 6) DESC", *ADVERTISER, campaign]
-    position = named(position=f"row_number() {over(['channel', 'quarter_start'], order)}")
-    ranked = totals.select(
-        "channel", "quarter_start", *position, *ADVERTISER, campaign, "spend", "revenue"
+    return performance.most_profitable(
+        facts.withColumn("quarter_start", start_of("quarter", "period")),
+        by=["channel", "quarter_start"],
+        item=[*ADVERTISER, "campaign_id"],
+        n_best=n_best,
     )
-    return ranked.where(f"position <= {n_best:d}")
 
 
 def channel_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cost per thousand impressions and per conversion, by channel and audience.
-
-    A ratio counts only the cost of facts whose count was measured: neither null nor negative.
-    """
-
-    def measured(count: str) -> str:
-        return f"sum(IF({count} >= 0, {count}, 0))"
-
-    def cost_per(count: str) -> str:
-        return f"try_divide({money_sum(f'IF({count} >= 0, cost, 0D)')}, {measured(count)})"
-
-    figures = named(
-        spend=money_sum("cost"),
-        impressions=measured("impressions"),
-        conversions=measured("conversions"),
-        cpm=f"1000 * {cost_per('impressions')}",
-        cost_per_conversion=cost_per("conversions"),
-    )
-    audience = named(audience=or_unknown("audience"))
-    return read_facts(spark, data_dir).groupBy("channel", *audience).agg(*figures)
+    """Cost per thousand impressions and per conversion, by channel and audience."""
+    facts = read_facts(spark, data_dir).withColumn("audience", or_unknown("audience"))
+    return performance.unit_costs(facts, ["channel", "audience"])

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from spendcurve.functions.sql import or_unknown, with_columns
+from spendcurve.functions.columns import or_unknown
+from spendcurve.modelling.models import fit_models
 from spendcurve.operators.cleaning import RAW_FIELDS, clean_facts
-from spendcurve.operators.models import fit_models
 from spendcurve.operators.rollups import period_channel_cells
 from spendcurve.operators.skew import attach
+from spendcurve.sources.campaign_csv import write_campaign_csv
 from spendcurve.sources.tables import ADVERTISER, read_table
+from spendcurve.sources.workspace import materialize, new_run_dir
 
 
 def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,14 +26,19 @@ def read_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_facts(read_table(spark, data_dir, "campaigns"))
 
 
+def export_csv(campaigns: DataFrame) -> str:
+    """Write campaign rows to the shared folder as the CSV that advertisers exchange."""
+    return write_campaign_csv(campaigns, new_run_dir(campaigns.sparkSession, "campaign_csv"))
+
+
 def portfolio_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cells with all advertisers pooled."""
     return period_channel_cells(read_facts(spark, data_dir))
 
 
-def advertiser_cells(spark: SparkSession, data_dir: str, period: str = "period") -> DataFrame:
-    """Cells per advertiser."""
-    return period_channel_cells(read_facts(spark, data_dir), ADVERTISER, period)
+def advertiser_cells(spark: SparkSession, data_dir: str, per: str | None = None) -> DataFrame:
+    """Cells per advertiser, for exact periods or ``per`` day, week or month."""
+    return period_channel_cells(read_facts(spark, data_dir), ADVERTISER, per)
 
 
 def advertiser_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +46,13 @@ def advertiser_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_models(advertiser_cells(spark, data_dir), ADVERTISER)
 
 
-def with_industry(rows: DataFrame, data_dir: str, spread: str | None = None) -> DataFrame:
+def cells_and_models(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The advertisers' cells and their models, from one pass over the campaigns."""
+    cells = materialize(advertiser_cells(spark, data_dir))
+    return cells, fit_models(cells, ADVERTISER)
+
+
+def with_industry(rows: DataFrame, data_dir: str, spread: Sequence[str] = ()) -> DataFrame:
     """Add each advertiser's industry, ``unknown`` if it has none or is not listed.
 
     Give ``spread``, as for ``attach``, if an advertiser can have many rows.
@@ -48,4 +63,4 @@ def with_industry(rows: DataFrame, data_dir: str, spread: str | None = None) ->
         joined = attach(rows, industries, ADVERTISER, spread, "left")
     else:
         joined = rows.join(industries, list(ADVERTISER), "left")
-    return with_columns(joined, industry=or_unknown("industry"))
+    return joined.withColumn("industry", or_unknown("industry"))

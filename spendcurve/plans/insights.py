@@ -5,166 +5,99 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-
-from spendcurve.functions.dates import start_of
-from spendcurve.functions.money import money_sum
-from spendcurve.functions.response import is_funded, marginal_return, marginal_roi, response
-from spendcurve.functions.sql import double, named, with_columns
-from spendcurve.operators.models import (
-    accepted,
-    coefficients,
-    fit_models,
-    fit_moments,
-    score_cells,
-    score_periods,
+from pyspark.sql import functions as F
+
+from spendcurve.functions.response import marginal_roi
+from spendcurve.modelling.models import coefficients
+from spendcurve.modelling.scoring import find_anomalies, score_periods
+from spendcurve.operators import insights
+from spendcurve.operators.benchmarks import rank_among_peers
+from spendcurve.operators.planning import sweep_budgets
+from spendcurve.plans.inputs import (
+    advertiser_cells,
+    advertiser_models,
+    cells_and_models,
+    with_industry,
 )
-from spendcurve.operators.moments import partial_moments
-from spendcurve.operators.planning import by_channel, check_budget, plan_budgets
-from spendcurve.operators.reports import RANK_DECIMALS
-from spendcurve.operators.rollups import count_periods
-from spendcurve.operators.skew import attach, running_totals
-from spendcurve.plans.inputs import ADVERTISER, advertiser_cells, advertiser_models, with_industry
+from spendcurve.sources.tables import ADVERTISER
 from spendcurve.sources.workspace import materialize
 
-ADVERTISER_CHANNEL = [*ADVERTISER, "channel"]
 SWEEP_BUDGETS = (10, 100, 1_000, 10_000, 100_000, 1_000_000)
-# A residual of a cent or less is never an anomaly, however well the model fits otherwise.
-SMALLEST_ANOMALY = 0.01
-
-
-def _cells_and_models(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    cells = materialize(advertiser_cells(spark, data_dir))
-    return cells, fit_models(cells, ADVERTISER)
 
 
 def fitted_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every period of every advertiser: its actual revenue beside what the model predicts."""
-    return score_periods(*_cells_and_models(spark, data_dir), ADVERTISER)
+    """Every period of every advertiser: its actual revenue beside what the model predicts.
+
+    incremental_revenue is the part of the prediction that the channels earn, without the intercept.
+    """
+    return score_periods(*cells_and_models(spark, data_dir), ADVERTISER)
 
 
 def revenue_anomalies(spark: SparkSession, data_dir: str, threshold: float = 3.0) -> DataFrame:
-    """The periods whose revenue misses the model by over ``threshold`` times its usual error."""
-    cells = materialize(advertiser_cells(spark, data_dir))
-    fits = accepted(fit_moments(partial_moments(cells, ADVERTISER), ADVERTISER))
-    models = with_columns(fits, rmse="sqrt(sse / n_periods)")
-    residual = "(revenue - fitted_revenue)"
-    limit = f"greatest({double(threshold)} * rmse, {double(SMALLEST_ANOMALY)})"
-    unusual = score_periods(cells, models, ADVERTISER, ["rmse"]).where(f"abs({residual}) > {limit}")
-    score = named(score=f"try_divide({residual}, rmse)")
-    return unusual.select(*ADVERTISER, "period", "revenue", "fitted_revenue", *score)
+    """The periods whose revenue misses the model by over ``threshold`` times its usual error.
+
+    Such a period points to a reporting mistake, or to an event that spend does not explain.
+    """
+    return find_anomalies(materialize(advertiser_cells(spark, data_dir)), ADVERTISER, threshold)
 
 
 def revenue_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each advertiser's modelled revenue per month, as a baseline and channel contributions."""
-    cells, models = _cells_and_models(spark, data_dir)
-    month = [*ADVERTISER, "month_start"]
-    dated = with_columns(cells, month_start=start_of("month", "period"))
-    totals = named(
-        spend=money_sum("spend"), reported_revenue=money_sum("revenue"), logs="sum(log1p(spend))"
-    )
-    months = dated.groupBy(*month, "channel").agg(*totals).join(count_periods(dated, month), month)
-    coefs = coefficients(models).select(*ADVERTISER_CHANNEL, "coef", "intercept")
-    modelled = named(contribution="coef * logs + 0D", baseline="intercept * n_periods")
-    return months.join(coefs, ADVERTISER_CHANNEL).select(
-        *month, "channel", "spend", "reported_revenue", *modelled
-    )
+    """Each advertiser's modelled revenue per month, as a baseline and channel contributions.
+
+    One row per advertiser, month and channel sets what the model credits to the channel against the
+    revenue that the channel reports for itself.
+    """
+    return insights.decompose_revenue(*cells_and_models(spark, data_dir), ADVERTISER)
 
 
 def budget_sweep(
     spark: SparkSession, data_dir: str, budgets: Sequence[int] = SWEEP_BUDGETS
 ) -> DataFrame:
-    """How each advertiser's revenue and the return on its next dollar change with the budget."""
-    amounts = ", ".join(f"{check_budget(budget):d}L" for budget in budgets)
-    models = advertiser_models(spark, data_dir)
-    plans = plan_budgets(models.selectExpr("*", f"explode(array({amounts})) AS budget"))
-    next_dollar = marginal_return("line.coef", "line.optimal_spend")
-    margins = named(
-        n_funded=f"bigint(size(filter(plan, line -> {is_funded('line.optimal_spend')})))",
-        marginal_return=f"array_max(transform(plan, line -> {next_dollar}))",
+    """How each advertiser's revenue and the return on its next dollar change with the budget.
+
+    One row per advertiser and budget. More budget stops paying where marginal_return falls below 1.
+    """
+    return sweep_budgets(advertiser_models(spark, data_dir), budgets).select(
+        *ADVERTISER,
+        F.col("budget").cast("bigint"),
+        "optimal_revenue",
+        "even_split_revenue",
+        "n_funded",
+        "marginal_return",
     )
-    return plans.select(*ADVERTISER, "budget", "optimal_revenue", "even_split_revenue", *margins)
 
 
 def channel_saturation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which channels return less than a dollar on their next dollar, and where they break even."""
-    cells, models = _cells_and_models(spark, data_dir)
-    mean = f"try_divide({money_sum('greatest(spend, 0D)')}, count_if(spend > 0))"
-    usual = cells.groupBy(*ADVERTISER_CHANNEL).agg(*named(usual_spend=f"coalesce({mean}, 0D)"))
-    break_even = "greatest(coef - 1, 0D)"
-    figures = named(
-        current_mroi=marginal_return("coef", "usual_spend"),
-        break_even_spend=break_even,
-        saturated=f"usual_spend > {break_even}",
-    )
-    channels = coefficients(models).join(usual, ADVERTISER_CHANNEL)
-    return channels.select(*ADVERTISER_CHANNEL, "usual_spend", *figures)
+    return insights.break_even_points(*cells_and_models(spark, data_dir), ADVERTISER)
 
 
 def reallocation_vs_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each advertiser should move its average spend per period, and what that earns."""
-    cells, models = _cells_and_models(spark, data_dir)
-    totals = cells.groupBy(*ADVERTISER_CHANNEL).agg(*named(spend=money_sum("spend")))
-    spends = totals.groupBy(*ADVERTISER).agg(
-        *named(
-            spends="map_from_entries(collect_list(struct(channel, greatest(spend, 0D))))",
-            total=money_sum("greatest(spend, 0D)"),
-        )
-    )
-    budgeted = with_columns(models.join(spends, list(ADVERTISER)), budget="total / n_periods")
-    current = "spends[channel] / n_periods"
-    figures = named(
-        current_spend=current,
-        optimal_spend="optimal_spend",
-        current_revenue=response("coef", current),
-        optimal_revenue=response("coef", "optimal_spend"),
-    )
-    return by_channel(plan_budgets(budgeted)).select(*ADVERTISER_CHANNEL, *figures)
+    """How each advertiser should move its average spend per period, and what that earns.
+
+    One row per advertiser and channel. The total stays the same, so the gain needs no new money.
+    """
+    return insights.reallocate(*cells_and_models(spark, data_dir), ADVERTISER)
+
+
+def gradual_reallocation(spark: SparkSession, data_dir: str, max_change: float = 0.3) -> DataFrame:
+    """The best move of each advertiser's spend that changes no channel by over ``max_change``.
+
+    The free optimum may shut a channel or multiply it, which contracts and caution rarely allow.
+    One row per advertiser and channel has its spend per period and its revenue, now and as planned.
+    """
+    return insights.reallocate_gradually(*cells_and_models(spark, data_dir), ADVERTISER, max_change)
 
 
 def period_allocation_regret(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each past period's modelled revenue beside that of the best split of the same money."""
-    cells, models = _cells_and_models(spark, data_dir)
-    models = materialize(models)
-    spent = score_cells(with_columns(cells, spend="greatest(spend, 0D)"), models, ADVERTISER)
-    periods = spent.groupBy(*ADVERTISER, "period").agg(
-        *named(budget=money_sum("spend"), actual_mix_revenue="sum(contribution)")
-    )
-    plans = plan_budgets(attach(periods, models, ADVERTISER, spread="period"))
-    return plans.selectExpr(
-        *ADVERTISER,
-        "period",
-        "budget AS total_spend",
-        "actual_mix_revenue",
-        "greatest(optimal_revenue, actual_mix_revenue) AS optimal_revenue",
-    )
+    cells, models = cells_and_models(spark, data_dir)
+    return insights.allocation_regret(cells, materialize(models), ADVERTISER)
 
 
 def industry_mroi_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each advertiser's marginal ROI per channel, with its exact rank and median in its industry.
-
-    One industry can hold most advertisers, so peers are ordered across tasks, not in a window.
-    """
-    peers = ["industry", "channel"]
+    """Each advertiser's marginal ROI per channel, with its rank and the median in its industry."""
     coefs = coefficients(with_industry(advertiser_models(spark, data_dir), data_dir))
-    scores = materialize(coefs.select(*peers, *ADVERTISER, *named(mroi=marginal_roi("coef"))))
-    sizes = scores.groupBy(*peers).agg(*named(n_peers="count(*)"))
-    ordered = running_totals(scores, peers, ["-mroi", *ADVERTISER])
-
-    tier = f"round(mroi, {RANK_DECIMALS})"
-    middle = "FILTER (WHERE abs(2 * position - n_peers - 1) <= 1)"
-    tiers = attach(ordered, sizes, peers, "advertiser_id").groupBy(*peers, *named(tier=tier))
-    ranks = materialize(
-        tiers.agg(
-            *named(
-                peer_rank="min(position)",
-                size="count(*)",
-                low=f"min(mroi) {middle}",
-                high=f"max(mroi) {middle}",
-            )
-        )
-    )
-    medians = named(n_peers="sum(size)", peer_median="(min(low) + max(high)) / 2")
-    ranked = attach(with_columns(scores, tier=tier), ranks, [*peers, "tier"], "advertiser_id")
-    return attach(ranked, ranks.groupBy(*peers).agg(*medians), peers, "advertiser_id").select(
-        *ADVERTISER_CHANNEL, "industry", "mroi", "n_peers", "peer_median", "peer_rank"
-    )
+    scores = coefs.select(*ADVERTISER, "channel", "industry", marginal_roi("coef").alias("mroi"))
+    ranked = rank_among_peers(scores, ["industry", "channel"], ADVERTISER, score="mroi")
+    return ranked.select(*scores.columns, "n_peers", "peer_median", "peer_rank")

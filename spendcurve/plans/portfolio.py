@@ -1,4 +1,4 @@
-"""One budget for one portfolio: from a campaign CSV to the model frame, the model and the report."""
+"""One budget for one portfolio: from a campaign CSV to the model frame, model and report."""
 
 from __future__ import annotations
 
@@ -6,24 +6,19 @@ import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spendcurve import defaults
-from spendcurve.operators import reports, rollups
-from spendcurve.operators.cleaning import screen_campaigns
-from spendcurve.operators.models import (
-    accepted,
-    coefficients,
-    cover_segments,
-    refused,
-    try_fit_models,
-)
-from spendcurve.operators.planning import check_budget, with_budget
+from spendcurve.modelling.models import coefficients, cover_segments, try_fit_models
+from spendcurve.operators import frames, reports, rollups
+from spendcurve.operators.cleaning import CleaningRules, screen_campaigns
+from spendcurve.operators.outcomes import accepted, refused
+from spendcurve.operators.planning import with_budget
 from spendcurve.operators.skew import join_segments
-from spendcurve.plans.inputs import portfolio_cells
-from spendcurve.sources.campaign_csv import HEADERS, campaign_fields, scan_csv, write_campaign_csv
+from spendcurve.plans.inputs import export_csv, portfolio_cells, read_records
+from spendcurve.sources.campaign_csv import HEADERS, campaign_fields, scan_csv
 from spendcurve.sources.model_store import save_models
 from spendcurve.sources.outputs import write_tables
-from spendcurve.sources.tables import read_table
 from spendcurve.sources.workspace import materialize, new_run_dir
 
 log = logging.getLogger(__name__)
@@ -43,7 +38,7 @@ def report_from_csv(
     strict: bool = False,
     headers: Mapping[str, str] = HEADERS,
     multi_line: bool | None = None,
-    month_first: bool = False,
+    date_format: str | None = None,
     roi_floor: float = defaults.ROI_FLOOR,
     alpha: float = defaults.RIDGE_ALPHA,
     base_spend: float = defaults.BASE_SPEND,
@@ -54,11 +49,12 @@ def report_from_csv(
     mroi_ranking, allocation_share and gain. Rows with a malformed number go to quarantine, or fail
     the run with ``strict``. Without a model, or if the plan breaks its budget, the report's tables
     are left empty and no_report holds the reason. Returns the recommendation with the key figures.
+
+    Unreadable input, absent columns and a negative budget raise an error.
     """
-    check_budget(budget)
-    raw = campaign_fields(scan_csv(spark, csv_path, multi_line), headers)
-    screened = screen_campaigns(raw, strict=strict, month_first=month_first, roi_floor=roi_floor)
     portfolio = with_budget(_the_portfolio(spark), budget)
+    raw = campaign_fields(scan_csv(spark, csv_path, multi_line), headers)
+    screened = screen_campaigns(raw, rules=CleaningRules(strict, date_format, roi_floor))
     outcome = materialize(reports.plan_segments(portfolio, screened.cells, alpha=alpha))
     if reason := outcome.select("reason").first().reason:
         log.warning("no budget report for %s: %s", csv_path, reason)
@@ -66,20 +62,20 @@ def report_from_csv(
     plans = accepted(outcome)
     tables = {
         **reports.report_tables(plans, base_spend=base_spend),
-        "trend": rollups.spend_trend(screened.cells.limit(0) if reason else screened.cells),
+        "trend": rollups.spend_trend(screened.cells.where(F.lit(reason is None))),
         "mroi_ranking": reports.mroi_ranking(plans, base_spend=base_spend),
         "allocation_share": reports.allocation_shares(plans),
         "gain": reports.plan_gain(plans),
         "quarantine": screened.malformed,
-        "no_report": refused(outcome, []),
+        "no_report": refused(outcome),
     }
     write_tables(tables, out_dir)
-    return reports.recommend(plans, base_spend).selectExpr(
+    return reports.recommend(plans, base_spend).select(
         *tables["recommendation"].columns,
         *tables["gain"].columns,
         "r2",
-        "spend AS historical_spend",
-        "revenue AS historical_revenue",
+        F.col("spend").alias("historical_spend"),
+        F.col("revenue").alias("historical_revenue"),
         "historical_roi",
     )
 
@@ -93,45 +89,43 @@ def prepare_from_csv(
     strict: bool = False,
     headers: Mapping[str, str] = HEADERS,
     multi_line: bool | None = None,
-    month_first: bool = False,
+    date_format: str | None = None,
     roi_floor: float = defaults.ROI_FLOOR,
 ) -> DataFrame:
     """Turn a campaign CSV into the time series that the model sees, and return it in long form.
 
-    Writes model_frame, with a spend column per channel and the revenue as ``target``; input_summary,
-    with the input's shape and totals; and quarantine, unless ``strict`` fails the run instead.
+    Writes model_frame, with a spend column per channel and the revenue as ``target``;
+    input_summary, with the input's shape and totals; and quarantine, for rows with a malformed
+    number, unless ``strict`` fails the run instead.
     """
     table = scan_csv(spark, csv_path, multi_line)
-    raw = campaign_fields(table, headers)
-    cells, malformed, row_counts = screen_campaigns(
-        raw, strict=strict, month_first=month_first, roi_floor=roi_floor
-    )
-    totals = join_segments(rollups.count_periods(cells), rollups.history(cells), [])
-    summary = join_segments(row_counts, totals, []).selectExpr(
+    rules = CleaningRules(strict, date_format, roi_floor)
+    cells, malformed, row_counts = screen_campaigns(campaign_fields(table, headers), rules=rules)
+    totals = cells.agg(*rollups.cell_totals(), F.count_distinct("period").alias("n_periods"))
+    summary = join_segments(row_counts, totals, []).select(
         "n_rows",
-        f"{len(table.header)} AS n_cols",
+        F.lit(len(table.header)).alias("n_cols"),
         "n_facts",
         "n_periods",
-        "spend AS total_spend",
-        "revenue AS total_revenue",
+        F.col("spend").alias("total_spend"),
+        F.col("revenue").alias("total_revenue"),
     )
-    frame = rollups.model_frame(cells, target)
+    frame = frames.model_frame(cells, target)
     write_tables({"model_frame": frame, "input_summary": summary, "quarantine": malformed}, out_dir)
-    return rollups.dense_grid(cells)
-
-
-def export_campaigns(spark: SparkSession, data_dir: str) -> str:
-    """Write the campaigns table as the CSV that advertisers exchange, and return its path."""
-    campaigns = read_table(spark, data_dir, "campaigns")
-    return write_campaign_csv(campaigns, new_run_dir(spark, "campaign_csv"))
+    return frames.dense_grid(cells)
 
 
 def budget_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, budget: float = defaults.BUDGET
 ) -> DataFrame:
-    """The whole budget report, on a CSV export of all campaigns as one portfolio."""
+    """How to split one budget over the channels, with all campaigns as one portfolio.
+
+    The campaign records are exported as CSV and go through ``report_from_csv``. One row per channel
+    has its marginal ROI and its recommended and even budget, beside what both plans earn, the
+    model's r2 and the historical totals.
+    """
     out_dir = out_dir or new_run_dir(spark, "budget_report")
-    return report_from_csv(spark, export_campaigns(spark, data_dir), budget, out_dir)
+    return report_from_csv(spark, export_csv(read_records(spark, data_dir)), budget, out_dir)
 
 
 def prepare_model_frame(
@@ -140,9 +134,14 @@ def prepare_model_frame(
     out_dir: str | None = None,
     target: str = defaults.TARGET_NAME,
 ) -> DataFrame:
-    """Spend per period and channel beside revenue, from a CSV export of all campaigns."""
+    """The portfolio's time series as the model sees it, for use in other tools.
+
+    The campaign records are exported as CSV and go through ``prepare_from_csv``. One row per period
+    and channel has the spend, 0 if the channel was idle, beside the whole period's revenue.
+    """
+    csv_path = export_csv(read_records(spark, data_dir))
     out_dir = out_dir or new_run_dir(spark, "model_frame")
-    return prepare_from_csv(spark, export_campaigns(spark, data_dir), out_dir, target=target)
+    return prepare_from_csv(spark, csv_path, out_dir, target=target)
 
 
 def fit_response_model(
@@ -151,7 +150,10 @@ def fit_response_model(
     out_dir: str | None = None,
     alpha: float = defaults.RIDGE_ALPHA,
 ) -> DataFrame:
-    """Fit and store the portfolio's model, or the reason why it has none; a row per channel."""
+    """Fit and store the revenue model of all advertisers pooled, or the reason why there is none.
+
+    One row per channel has its coef, beside the model's intercept, r2 and number of periods.
+    """
     fitted = try_fit_models(portfolio_cells(spark, data_dir), alpha=alpha)
     outcome = cover_segments(_the_portfolio(spark), fitted, [])
     stored = save_models(outcome, [], out_dir or new_run_dir(spark, "portfolio_model"))
@@ -159,5 +161,5 @@ def fit_response_model(
 
 
 def spend_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The portfolio's total spend beside its revenue, period by period."""
+    """The portfolio's total spend beside its revenue, period by period, for a trend chart."""
     return rollups.spend_trend(portfolio_cells(spark, data_dir))

@@ -5,22 +5,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from spendcurve.functions.dates import start_of, year_month
 from spendcurve.functions.parsing import is_missing
-from spendcurve.functions.sql import named, with_columns
+from spendcurve.modelling.clusters import channel_mixes, cluster_mixes
+from spendcurve.modelling.imputation import predict_roi
+from spendcurve.operators import sketches
 from spendcurve.operators.cleaning import parse_campaigns
-from spendcurve.operators.clusters import channel_mixes, cluster_mixes
-from spendcurve.operators.imputation import predict_roi
-from spendcurve.plans.inputs import ADVERTISER, read_facts
-from spendcurve.sources.tables import read_table
+from spendcurve.plans.inputs import read_facts
+from spendcurve.sources.tables import ADVERTISER, read_table
 from spendcurve.sources.workspace import materialize
 
 PERCENTILES = (5, 25, 50, 75, 95, 99)
-# A quantile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 2000
-# 2 ** 14 registers give distinct counts a standard error of 0.8%.
-SKETCH_BITS = 14
 # Facts on these days of the month are held out to check the predicted ROI.
 HOLDOUT_DAYS = (10, 20, 30)
 
@@ -28,59 +24,44 @@ HOLDOUT_DAYS = (10, 20, 30)
 def approx_cost_roi_quantiles(
     spark: SparkSession, data_dir: str, percentiles: Sequence[int] = PERCENTILES
 ) -> DataFrame:
-    """Percentiles of cost and ROI per channel, from mergeable sketches, to spot outliers."""
-    points = f"array({', '.join(f'{pct:d}' for pct in percentiles)})"
-    fractions = f"array({', '.join(f'{pct:d}D / 100' for pct in percentiles)})"
-    sketches = {m: f"percentile_approx({m}, {fractions}, {QUANTILE_ACCURACY})" for m in ("cost", "roi")}
-    channels = read_facts(spark, data_dir).groupBy("channel")
-    return (
-        channels.agg(*named(n_facts="count(*)", **sketches))
-        .unpivot(["channel", "n_facts"], list(sketches), "measure", "estimates")
-        .selectExpr("*", "posexplode(estimates) AS (place, estimate)")
-        .selectExpr("channel", "measure", f"{points}[place] AS pct", "n_facts", "estimate")
-    )
+    """Estimated percentiles of cost and ROI per channel, to spot outliers before fitting."""
+    facts = read_facts(spark, data_dir)
+    return sketches.estimate_percentiles(facts, ["channel"], ["cost", "roi"], percentiles)
 
 
 def approx_active_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated numbers of campaigns and advertisers per channel, by month and over ``all`` time.
-
-    The monthly HyperLogLog sketches are merged for the total, so the facts are read once.
-    """
-    sketches = named(
-        n_facts="count(*)",
-        campaigns=f"hll_sketch_agg(campaign_id, {SKETCH_BITS})",
-        advertisers=f"hll_sketch_agg(advertiser_id, {SKETCH_BITS})",
-    )
-    estimates = named(
-        n_facts="sum(n_facts)",
-        approx_campaigns="hll_sketch_estimate(hll_union_agg(campaigns))",
-        approx_advertisers="hll_sketch_estimate(hll_union_agg(advertisers))",
-    )
-    return (
-        read_facts(spark, data_dir)
-        .groupBy("channel", *named(month=start_of("month", "period")))
-        .agg(*sketches)
-        .selectExpr("*", f"explode(array({year_month('month')}, 'all')) AS year_month")
-        .groupBy("channel", "year_month")
-        .agg(*estimates)
-    )
+    """Estimated numbers of campaigns and advertisers per channel, by month and over all time."""
+    counted = {"approx_campaigns": "campaign_id", "approx_advertisers": "advertiser_id"}
+    return sketches.estimate_monthly_distinct(read_facts(spark, data_dir), ["channel"], counted)
 
 
 def spend_mix_clusters(spark: SparkSession, data_dir: str, n_clusters: int = 6) -> DataFrame:
-    """Group advertisers with a similar channel mix into peer groups, by k-means."""
+    """Group advertisers with a similar channel mix into peer groups for benchmarking, by k-means.
+
+    One row per advertiser with any spend has its cluster and its distance from the cluster's mean.
+    """
     mixes = channel_mixes(read_facts(spark, data_dir), ADVERTISER)
     return cluster_mixes(mixes, ADVERTISER, n_clusters)
 
 
 def missing_roi_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict the ROI of rows that lack only that, and of held-out facts to check against."""
-    parsed = parse_campaigns(read_table(spark, data_dir, "campaigns"))
-    kind = f"""CASE
-        WHEN floored_roi IS NULL THEN IF({is_missing("roi")}, 'missing', NULL)
-        WHEN day(period) IN {HOLDOUT_DAYS} THEN 'holdout'
-        ELSE 'known' END"""
+    """Predict the ROI of the rows that cleaning drops only for lacking one.
+
+    Those rows have kind ``missing``. Facts of kind ``holdout`` are predicted in the same way
+    without being learned from, so their actual_roi shows how good the predictions are.
+    """
+    kind = (
+        F.when(is_missing("roi"), "missing")
+        .when(F.isnull("floored_roi"), None)
+        .when(F.dayofmonth("period").isin(*HOLDOUT_DAYS), "holdout")
+        .otherwise("known")
+    )
     shown = ["record_id", *ADVERTISER, "period", "channel", "cost", "kind"]
-    labelled = with_columns(parsed, kind=kind, roi="floored_roi").dropna(subset=shown)
-    rows = materialize(labelled.select(*shown, "conversions", "roi"))
+    rows = materialize(
+        parse_campaigns(read_table(spark, data_dir, "campaigns"))
+        .withColumn("kind", kind)
+        .dropna(subset=shown)
+        .select(*shown, "conversions", F.col("floored_roi").alias("roi"))
+    )
     predicted = predict_roi(rows.where("kind != 'known'"), known=rows.where("kind = 'known'"))
-    return predicted.selectExpr(*shown, "roi AS actual_roi", "predicted_roi")
+    return predicted.select(*shown, F.col("roi").alias("actual_roi"), "predicted_roi")

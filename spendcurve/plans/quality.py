@@ -2,18 +2,12 @@
 
 from __future__ import annotations
 
-import string
-
 from pyspark.sql import DataFrame, SparkSession
 
-from spendcurve.functions.dates import day_of
-from spendcurve.functions.money import money_sum
-from spendcurve.functions.sql import named, with_columns
-from spendcurve.operators import cleaning
-from spendcurve.operators.skew import over
-from spendcurve.plans.inputs import ADVERTISER, read_facts, read_records
+from spendcurve.operators import audits, cleaning
+from spendcurve.plans.inputs import read_facts, read_records
 from spendcurve.sources.outputs import write_table
-from spendcurve.sources.tables import read_table
+from spendcurve.sources.tables import ADVERTISER, read_table
 from spendcurve.sources.workspace import new_run_dir
 
 
@@ -22,46 +16,52 @@ def clean_campaign_facts(
 ) -> DataFrame:
     """Parse cost, ROI and date of every campaign row, derive its revenue and drop incomplete rows.
 
-    Rows with a malformed number are written to quarantine; with ``strict`` they fail the run.
+    The rows that remain are the *facts* that all other jobs work on; repeats and credits stay. Rows
+    with a malformed number are written to quarantine; with ``strict`` they fail the run.
     """
     raw = read_records(spark, data_dir)
-    out_dir = out_dir or new_run_dir(spark, "cleaning")
-    write_table(cleaning.malformed_rows(raw, strict=strict), f"{out_dir}/quarantine")
+    malformed = cleaning.malformed_rows(raw, cleaning.CleaningRules(strict=strict))
+    write_table(malformed, f"{out_dir or new_run_dir(spark, 'cleaning')}/quarantine")
     return cleaning.clean_facts(raw).select("record_id", *ADVERTISER, *cleaning.FACT_FIELDS)
 
 
 def rejected_campaign_rows(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store every row that cleaning drops, unchanged and with the reason."""
-    out_dir = out_dir or new_run_dir(spark, "rejected_rows")
-    return write_table(cleaning.rejected_rows(read_records(spark, data_dir)), f"{out_dir}/rejected")
+    """Store every row that cleaning drops, unchanged and with the reason, to have it repaired."""
+    rejected = cleaning.rejected_rows(read_records(spark, data_dir))
+    return write_table(rejected, f"{out_dir or new_run_dir(spark, 'rejected_rows')}/rejected")
 
 
 def channel_name_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match every channel spelling to the catalog, to find those that split one real channel.
+    """Match every channel spelling to the catalog, with the facts and spend behind it.
 
-    A variant differs from a catalog channel only in surrounding spaces or the case of A-Z.
+    Each spelling is a feature of its own, so a variant splits one real channel in the model.
     """
-    folded = f"translate(trim(channel), '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
-    usage = named(
-        n_facts="count(*)", n_advertisers="count(DISTINCT advertiser_id)", spend=money_sum("cost")
-    )
-    spellings = read_facts(spark, data_dir).groupBy("channel").agg(*usage)
-    catalog = read_table(spark, data_dir, "channel_catalog").groupBy(*named(folded=folded))
-    official = catalog.agg(*named(names="collect_list(channel)"))
-    exact = "array_contains(names, channel)"
-    match = named(
-        match_kind=f"IF(names IS NULL, 'unknown', IF({exact}, 'exact', 'variant'))",
-        catalog_channel=f"IF({exact}, channel, array_min(names))",
-    )
-    matched = with_columns(spellings, folded=folded).join(official, "folded", "left")
-    return matched.select("channel", *match, "n_facts", "n_advertisers", "spend")
+    catalog = read_table(spark, data_dir, "channel_catalog")
+    return audits.match_channel_names(read_facts(spark, data_dir), catalog)
 
 
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The runs of days without facts in each advertiser's history, which its model skips."""
-    days = read_facts(spark, data_dir).select(*ADVERTISER, *named(day=day_of("period"))).distinct()
-    steps = with_columns(days, previous=f"lag(day) {over(ADVERTISER, ['day'])}")
-    gaps = named(gap_start="previous + 1", gap_end="day - 1", n_days="datediff(day, previous) - 1")
-    return steps.select(*ADVERTISER, *gaps).where("n_days > 0")
+    """The runs of days without facts inside each advertiser's history.
+
+    Its model skips these days instead of counting them as days without spend.
+    """
+    return audits.find_gaps(read_facts(spark, data_dir), ADVERTISER)
+
+
+def arrival_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each channel's facts and spend that has arrived so many days after its own day.
+
+    It tells how long to wait before a day's totals are complete enough to fit a model to.
+    """
+    return audits.arrival_curve(read_facts(spark, data_dir), ["channel"])
+
+
+def resent_record_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each advertiser's facts are re-sent copies, and how they distort its totals.
+
+    The batch jobs count every row. This shows the spend and revenue that copies add, and the
+    historical ROI with and without them.
+    """
+    return audits.measure_copies(read_facts(spark, data_dir), ADVERTISER)

@@ -3,46 +3,57 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from spendcurve.functions.dates import day_of
-from spendcurve.functions.money import money_sum
-from spendcurve.functions.response import marginal_roi
-from spendcurve.functions.sql import named, with_columns
+from spendcurve.functions.response import marginal_roi, response
+from spendcurve.modelling.models import fit_models
+from spendcurve.modelling.scoring import lookup_coefs
 from spendcurve.operators import proposals, reports
-from spendcurve.operators.models import accepted, lookup_coefs, refused
-from spendcurve.operators.planning import NEGATIVE_BUDGET, by_channel, fill_budget, plan_budgets
+from spendcurve.operators.insights import measure_extrapolation
+from spendcurve.operators.outcomes import NEGATIVE_BUDGET, NO_MODEL, accepted, refused
+from spendcurve.operators.planning import by_channel, fill_budget, plan_budgets
 from spendcurve.operators.ranges import channel_totals_in_ranges, dated
 from spendcurve.operators.skew import attach
 from spendcurve.plans.advertisers import store_advertiser_models
-from spendcurve.plans.inputs import ADVERTISER, advertiser_cells, advertiser_models
+from spendcurve.plans.inputs import advertiser_cells, advertiser_models, cells_and_models
 from spendcurve.sources.model_store import load_models
 from spendcurve.sources.outputs import write_tables
-from spendcurve.sources.tables import read_table
+from spendcurve.sources.tables import ADVERTISER, REQUEST, read_table
 from spendcurve.sources.workspace import materialize, new_run_dir
 
-REQUEST = ("request_id",)
+
+def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The budget requests, with the default budget for those that name no amount."""
+    return fill_budget(read_table(spark, data_dir, "budget_requests"))
 
 
 def _with_models(requests: DataFrame, models: DataFrame) -> DataFrame:
-    """Each request with its budget and its advertiser's coefs, or a reason to refuse it."""
-    coefs = models.select(*ADVERTISER, "coefs")
-    joined = attach(fill_budget(requests), coefs, ADVERTISER, spread="request_id", how="left")
-    reason = f"CASE WHEN budget < 0 THEN '{NEGATIVE_BUDGET}' WHEN coefs IS NULL THEN 'no_model' END"
-    return with_columns(joined, reason=reason)
+    """Each request with its advertiser's coefs, or a reason to refuse it."""
+    joined = attach(requests, models.select(*ADVERTISER, "coefs"), ADVERTISER, REQUEST, "left")
+    reason = F.when(F.col("budget") < 0, NEGATIVE_BUDGET).when(F.isnull("coefs"), NO_MODEL)
+    return joined.withColumn("reason", reason)
+
+
+def _plans(requests: DataFrame, models: DataFrame) -> DataFrame:
+    """The plan for each request that can be answered."""
+    return plan_budgets(accepted(_with_models(requests, models)))
 
 
 def _lines_with(requests: DataFrame, data_dir: str, how: str = "inner") -> DataFrame:
     """The planners' lines, each with the columns of its request."""
     lines = read_table(requests.sparkSession, data_dir, "plan_lines")
-    return attach(lines, requests, REQUEST, spread="line_id", how=how)
+    return attach(lines, requests, REQUEST, spread=["line_id"], how=how)
 
 
 def answer_requests(requests: DataFrame, models: DataFrame, out_dir: str) -> DataFrame:
     """Write the tables plans and refused, the latter with reasons, and return the stored plans."""
-    outcomes = _with_models(requests, models)
-    lines = by_channel(plan_budgets(accepted(outcomes)))
-    plans = lines.select(*REQUEST, "channel", "optimal_spend", "even_spend")
-    return write_tables({"plans": plans, "refused": refused(outcomes, REQUEST)}, out_dir)["plans"]
+    requests = fill_budget(requests)
+    lines = by_channel(_plans(requests, models))
+    tables = {
+        "plans": lines.select(*REQUEST, "channel", "optimal_spend", "even_spend"),
+        "refused": refused(_with_models(requests, models), REQUEST),
+    }
+    return write_tables(tables, out_dir)["plans"]
 
 
 def allocate_budget_requests(
@@ -50,56 +61,94 @@ def allocate_budget_requests(
 ) -> DataFrame:
     """Answer every budget request with the optimal and the even split, from stored models.
 
-    The models are loaded from ``model_dir``; without it they are fitted and stored first.
+    The models are loaded from ``model_dir``; without it they are fitted and stored first. One row
+    per request and channel. Requests with a negative budget or no model are listed in refused.
     """
     out_dir = out_dir or new_run_dir(spark, "request_plans")
     if model_dir:
         models = load_models(spark, model_dir)
     else:
-        models = store_advertiser_models(spark, data_dir, out_dir)
+        models = store_advertiser_models(read_table(spark, data_dir, "campaigns"), out_dir)
     return answer_requests(read_table(spark, data_dir, "budget_requests"), models, out_dir)
 
 
 def financial_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each budget request's formatted comparison of the optimal plan with the even split."""
-    requests = read_table(spark, data_dir, "budget_requests")
-    answered = accepted(_with_models(requests, advertiser_models(spark, data_dir)))
-    return reports.financial_summary(plan_budgets(answered), REQUEST)
+    """Each budget request's comparison of the optimal plan with the even split, as display text.
+
+    Four rows per request: projected revenue, money invested, their ratio, and the gain.
+    """
+    plans = _plans(_requests(spark, data_dir), advertiser_models(spark, data_dir))
+    return reports.financial_summary(plans, REQUEST)
+
+
+def daily_request_plans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spread each dated request's budget over its days as well as its channels.
+
+    The other jobs treat a budget as a single period's spend. Returns diminish within each day, so
+    the best schedule spends the same on every day, and earns more than that suggests. One row per
+    request and channel has its daily and total spend and its revenue, from a model of daily totals.
+    """
+    n_days, spend = F.col("n_days"), F.col("optimal_spend")
+    one_day = (
+        dated(_requests(spark, data_dir))
+        .withColumn("n_days", F.datediff("end_date", "start_date") + 1)
+        .withColumn("budget", F.col("budget") / n_days)
+    )
+    models = fit_models(advertiser_cells(spark, data_dir, per="day"), ADVERTISER)
+    return by_channel(_plans(one_day, models)).select(
+        *REQUEST,
+        "channel",
+        n_days,
+        spend.alias("daily_spend"),
+        (n_days * spend).alias("total_spend"),
+        (n_days * response("coef", spend)).alias("projected_revenue"),
+    )
+
+
+def plan_extrapolation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each request's projected revenue rests on spend that was never tried.
+
+    One row per request and channel sets the optimal spend against the highest that the channel has
+    had in any period. Beyond that, the curve is an assumption and not an observation.
+    """
+    cells, models = cells_and_models(spark, data_dir)
+    lines = by_channel(_plans(_requests(spark, data_dir), models))
+    figures = ("optimal_spend", "highest_spend", "projected_revenue", "untested_revenue")
+    measured = measure_extrapolation(lines, cells, ADVERTISER, spread=REQUEST)
+    return measured.select(*REQUEST, "channel", *figures)
 
 
 def plan_line_mroi(spark: SparkSession, data_dir: str) -> DataFrame:
     """The marginal ROI of every line that planners propose; unknown channels score zero."""
-    lines = _lines_with(read_table(spark, data_dir, "budget_requests"), data_dir, "left")
+    lines = _lines_with(_requests(spark, data_dir), data_dir, "left")
     # Lines of withdrawn requests all share a null advertiser, which the salt spreads as well.
-    scored = lookup_coefs(lines, advertiser_models(spark, data_dir), ADVERTISER, spread="line_id")
-    mroi = named(mroi=marginal_roi("coef"))
-    return scored.select("line_id", *REQUEST, "channel", "known_channel", *mroi)
+    scored = lookup_coefs(lines, advertiser_models(spark, data_dir), ADVERTISER, ["line_id"])
+    mroi = marginal_roi("coef").alias("mroi")
+    return scored.select("line_id", *REQUEST, "channel", "known_channel", mroi)
 
 
 def proposed_plan_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The projected revenue of each hand-made plan, beside the best use of the same money."""
-    lines = _lines_with(read_table(spark, data_dir, "budget_requests"), data_dir)
+    """The projected revenue of each hand-made plan, beside the best use of the same money.
+
+    One row per request with lines. Its status tells why a plan cannot be projected: no model, an
+    unknown channel, or an amount that is missing or negative.
+    """
+    lines = _lines_with(_requests(spark, data_dir), data_dir)
     return proposals.project_revenue(lines, advertiser_models(spark, data_dir), REQUEST, ADVERTISER)
 
 
 def plan_feasibility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each hand-made plan against its request's budget and the bounds on a line's spend."""
-    budgets = fill_budget(read_table(spark, data_dir, "budget_requests"))
     lines = read_table(spark, data_dir, "plan_lines")
-    return proposals.check_feasibility(lines, budgets, REQUEST, spread="line_id")
+    return proposals.check_feasibility(lines, _requests(spark, data_dir), REQUEST, ["line_id"])
 
 
 def plan_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each request's planned spend per channel, beside what was spent and earned in its dates."""
-    requests = read_table(spark, data_dir, "budget_requests")
-    days = materialize(advertiser_cells(spark, data_dir, period=day_of("period")))
-    lines = _lines_with(dated(requests), data_dir).where("channel IS NOT NULL")
-    planned = lines.groupBy(*REQUEST, "channel").agg(*named(planned=money_sum("planned_spend")))
-    both = planned.join(channel_totals_in_ranges(requests, days), [*REQUEST, "channel"], "full")
-    figures = named(
-        planned_spend="coalesce(planned, 0D)",
-        actual_spend="coalesce(spend, 0D)",
-        actual_revenue="coalesce(revenue, 0D)",
-        coverage="IF(planned IS NULL, 'actual_only', IF(spend IS NULL, 'planned_only', 'both'))",
-    )
-    return both.select(*REQUEST, "channel", *figures)
+    """Each request's planned spend per channel, beside what was spent and earned in its dates.
+
+    Requests whose dates overlap each count the same facts in full.
+    """
+    requests = dated(_requests(spark, data_dir))
+    days = materialize(advertiser_cells(spark, data_dir, per="day"))
+    actuals = channel_totals_in_ranges(requests, days)
+    return proposals.compare_with_actuals(_lines_with(requests, data_dir), actuals, REQUEST)

@@ -5,21 +5,21 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spendcurve import defaults
-from spendcurve.functions.sql import with_columns
+from spendcurve.modelling.models import MODEL_FIELDS, fit_models
 from spendcurve.operators.cleaning import RAW_FIELDS, clean_facts
-from spendcurve.operators.models import MODEL_FIELDS, fit_models
 from spendcurve.operators.planning import plan_channels
 from spendcurve.operators.revisions import CELL, effective_revisions, restate_cells
 from spendcurve.operators.rollups import period_channel_cells
-from spendcurve.operators.skew import attach
-from spendcurve.plans.inputs import ADVERTISER, read_records
+from spendcurve.operators.skew import keep_keys
+from spendcurve.plans.inputs import read_records
 from spendcurve.sources.outputs import concurrently
-from spendcurve.sources.tables import read_table
+from spendcurve.sources.tables import ADVERTISER, read_table
 from spendcurve.sources.versioned import VersionedTable
 from spendcurve.sources.workspace import materialize, new_run_dir
-from spendcurve.streaming.feeds import for_each_batch, replay_table
+from spendcurve.streaming.feeds import await_all, for_each_batch, replay_table
 
 _RECORDS = """
     record_id BIGINT, advertiser_id BIGINT, campaign_date STRING, channel_used STRING,
@@ -31,6 +31,9 @@ _TOTALS = """
 _MODELS = f"advertiser_id BIGINT, {MODEL_FIELDS}"
 _PLANS = "advertiser_id BIGINT, channel STRING, coef DOUBLE, optimal_spend DOUBLE"
 
+# The version of every table before any revision.
+ORIGINAL = 0
+
 
 class CampaignStore:
     """Campaign records in a folder, with the totals, models and plans derived from them.
@@ -40,7 +43,8 @@ class CampaignStore:
     """
 
     def __init__(self, spark: SparkSession, folder: str, budget: float = defaults.BUDGET) -> None:
-        self.spark, self.budget = spark, budget
+        self.spark = spark
+        self.budget = budget
         self.records = VersionedTable(spark, f"{folder}/records", _RECORDS, ["record_id"])
         self.totals = VersionedTable(spark, f"{folder}/totals", _TOTALS, CELL)
         self.models = VersionedTable(spark, f"{folder}/models", _MODELS, ADVERTISER)
@@ -48,13 +52,17 @@ class CampaignStore:
 
     def load(self, campaigns: DataFrame) -> None:
         """Store the uncorrected campaign rows, unless that has been done."""
-        unrevised = {"revision_id": "NULL", "revised_at": "NULL", "deleted": "false"}
-        self.records.create(with_columns(campaigns, **unrevised))
+        unrevised = {"revision_id": F.lit(None), "revised_at": F.lit(None), "deleted": F.lit(False)}
+        self.records.create(campaigns.withColumns(unrevised), ORIGINAL)
 
     def campaigns(self, version: int | None = None) -> DataFrame:
         """The campaign rows that stand. Deleted records are kept only to outrank late revisions."""
         return self.records.read(version).where("NOT deleted")
 
+    def superseded(self, version: int) -> DataFrame:
+        """The campaign rows of ``version`` whose records have been revised since."""
+        return keep_keys(self.campaigns(version), self.records.changed_keys(since=version))
+
     def apply(self, revisions: DataFrame) -> None:
         """Merge a batch of revisions; one that is old or already applied changes nothing."""
         changes = effective_revisions(revisions, self.records.read())
@@ -67,12 +75,8 @@ class CampaignStore:
             cells = period_channel_cells(clean_facts(self.campaigns()), ADVERTISER)
             self.totals.create(cells, wanted)
         elif done < wanted:
-            revised = self.records.changed_keys(since=done)
-            before, after = (
-                self.campaigns(version).join(revised, "record_id", "left_semi")
-                for version in (done, wanted)
-            )
-            cells = materialize(restate_cells(self.totals.read(), before, after))
+            added = self.records.changed_rows(since=done).where("NOT deleted")
+            cells = materialize(restate_cells(self.totals.read(), self.superseded(done), added))
             self.totals.replace(cells.where("n_facts > 0"), wanted, cells.where("n_facts = 0"))
 
     def replan(self) -> None:
@@ -84,11 +88,15 @@ class CampaignStore:
         if done := [version for version in versions if version is not None]:
             changed = self.totals.changed_keys(since=min(done))
             affected = materialize(changed.select(*ADVERTISER).distinct())
+        # A table that has no version yet needs every advertiser, not only the affected ones.
         if None not in versions:
-            cells = attach(cells, affected, ADVERTISER, spread="period", how="left_semi")
+            cells = keep_keys(cells, affected, spread=["period"])
         models = materialize(fit_models(cells, ADVERTISER))
-        updates = ((self.models, models), (self.plans, plan_channels(models, self.budget)))
-        concurrently(self.spark, [partial(t.replace, rows, wanted, affected) for t, rows in updates])
+        writes = [
+            partial(self.models.replace, models, wanted, affected),
+            partial(self.plans.replace, plan_channels(models, self.budget), wanted, affected),
+        ]
+        concurrently(self.spark, writes)
 
 
 def _loaded_store(spark: SparkSession, data_dir: str, out_dir: str) -> CampaignStore:
@@ -97,41 +105,50 @@ def _loaded_store(spark: SparkSession, data_dir: str, out_dir: str) -> CampaignS
     return store
 
 
-def _before_and_after(table: VersionedTable, **columns: str) -> list[DataFrame]:
-    """The first and the latest version of ``table``, with ``columns`` renamed old_ and new_."""
-    return [
-        table.read(version).withColumnsRenamed({c: f"{side}_{n}" for n, c in columns.items()})
-        for side, version in (("old", 0), ("new", None))
-    ]
-
-
 def merge_campaign_revisions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store the campaigns and merge the feed of corrections and deletions in, batch by batch."""
+    """Store the campaigns and merge the feed of corrections and deletions in, batch by batch.
+
+    A record's latest revision replaces or removes all of its rows, in whatever order and however
+    often revisions are delivered. Returns the merged table; revised rows carry their revision_id.
+    """
     out_dir = out_dir or new_run_dir(spark, "campaign_store")
     store = _loaded_store(spark, data_dir, out_dir)
     feed = replay_table(spark, data_dir, "campaign_revisions", out_dir)
-    for_each_batch(feed, lambda batch, _: store.apply(batch), out_dir).awaitTermination()
+    await_all(for_each_batch(feed, lambda batch, _: store.apply(batch), out_dir))
     return store.campaigns().select("record_id", *ADVERTISER, *RAW_FIELDS, "revision_id")
 
 
 def restated_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Update the stored totals after corrections, and show each affected one before and after."""
+    """Update the stored totals after corrections, and show each affected one before and after.
+
+    One row per advertiser, period and channel that a revised record left or entered; a side without
+    facts reads 0.
+    """
     store = _loaded_store(spark, data_dir, out_dir or new_run_dir(spark, "campaign_store"))
     store.restate()
     store.apply(read_table(spark, data_dir, "campaign_revisions"))
     store.restate()
 
-    old, new = _before_and_after(store.totals, facts="n_facts", spend="spend", revenue="revenue")
-    affected = store.totals.changed_keys(since=0)
-    return affected.join(old, list(CELL), "left").join(new, list(CELL), "left").fillna(0)
+    affected = store.totals.changed_keys(since=ORIGINAL)
+    old = keep_keys(store.totals.read(ORIGINAL), affected)
+    new = store.totals.changed_rows(since=ORIGINAL)
+    return (
+        affected.join(old.toDF(*CELL, "old_facts", "old_spend", "old_revenue"), list(CELL), "left")
+        .join(new.toDF(*CELL, "new_facts", "new_spend", "new_revenue"), list(CELL), "left")
+        .fillna(0)
+    )
 
 
 def replan_after_revisions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Refit and replan the advertisers whose history was corrected, and show how their plans move."""
+    """Refit and replan the advertisers whose history was corrected, and show how their plans move.
+
+    One row per such advertiser and channel has coef and optimal spend before and after, null where
+    that model lacks the channel. The stored models and plans of other advertisers stay untouched.
+    """
     store = _loaded_store(spark, data_dir, out_dir or new_run_dir(spark, "campaign_store"))
     revisions = read_table(spark, data_dir, "campaign_revisions")
     store.restate()
@@ -140,9 +157,9 @@ def replan_after_revisions(
     store.restate()
     store.replan()
 
-    revised = store.records.changed_keys(since=0)
-    former_owners = store.campaigns(0).join(revised, "record_id", "left_semi")
-    affected = revisions.select(*ADVERTISER).union(former_owners.select(*ADVERTISER)).distinct()
-    old, new = _before_and_after(store.plans, coef="coef", spend="optimal_spend")
-    compared = old.join(new, [*ADVERTISER, "channel"], "full")
-    return compared.join(affected, list(ADVERTISER), "left_semi")
+    former_owners = store.superseded(ORIGINAL).select(*ADVERTISER)
+    affected = revisions.select(*ADVERTISER).union(former_owners).distinct()
+    key = [*ADVERTISER, "channel"]
+    old = store.plans.read(ORIGINAL).toDF(*key, "old_coef", "old_spend")
+    new = store.plans.read().toDF(*key, "new_coef", "new_spend")
+    return old.join(new, key, "full").join(affected, list(ADVERTISER), "left_semi")

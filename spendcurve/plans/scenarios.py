@@ -1,31 +1,33 @@
-"""What-if plans that rest on planners' assumed coefficients instead of a fitted model."""
+"""What-if plans that rest on planners' assumed coefficients instead of a fitted model.
+
+A missing or negative guess counts as coefficient 0, and a missing budget as the default. Scenarios
+with a negative budget or without channels get no plan.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from spendcurve.functions.money import gross_roi
-from spendcurve.functions.response import is_funded, response
-from spendcurve.functions.sql import double, named, with_columns
+from spendcurve.functions.columns import ColumnOrName, at_least_zero, or_zero
+from spendcurve.functions.response import response
 from spendcurve.operators import allocation
 from spendcurve.operators.planning import fill_budget
 from spendcurve.operators.skew import attach
-from spendcurve.sources.tables import read_table
-
-SCENARIO = ("scenario_id",)
+from spendcurve.sources.tables import SCENARIO, read_table
 
 
 def _channels_with(scenarios: DataFrame, data_dir: str) -> DataFrame:
-    """The channels of ``scenarios``, where a missing or negative guess counts as coef 0."""
+    """The channels of ``scenarios``, each with its coef and the columns of its scenario."""
     channels = read_table(scenarios.sparkSession, data_dir, "scenario_channels")
-    guessed = with_columns(channels, coef="IF(assumed_coef > 0, assumed_coef, 0D)")
-    return attach(guessed, scenarios, SCENARIO, spread="channel")
+    guessed = channels.withColumn("coef", at_least_zero("assumed_coef"))
+    return attach(guessed, scenarios, SCENARIO, spread=["channel"])
 
 
-def _budgeted_channels(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+def _budgeted_channels(spark: SparkSession, data_dir: str, *columns: ColumnOrName) -> DataFrame:
     scenarios = fill_budget(read_table(spark, data_dir, "scenarios")).where("budget >= 0")
     channels = _channels_with(scenarios, data_dir)
-    return channels.selectExpr(*SCENARIO, "channel", "coef", "budget", *columns)
+    return channels.select(*SCENARIO, "channel", "coef", "budget", *columns)
 
 
 def scenario_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,42 +37,38 @@ def scenario_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scenario_gain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What optimising adds over an even split in each scenario."""
+    """What optimising adds over an even split in each scenario, and how many channels it funds."""
     plans = allocation.allocate(_budgeted_channels(spark, data_dir), SCENARIO)
-    totals = named(
-        n_channels="count(*)",
-        n_funded=f"count_if({is_funded('optimal_spend')})",
-        optimal_revenue=f"sum({response('coef', 'optimal_spend')})",
-        even_split_revenue=f"sum({response('coef', 'even_spend')})",
-    )
-    return with_columns(
-        plans.groupBy(*SCENARIO, "budget").agg(*totals),
-        gain="greatest(optimal_revenue - even_split_revenue, 0D)",
-        optimal_roi=gross_roi("optimal_revenue", "budget"),
-        even_split_roi=gross_roi("even_split_revenue", "budget"),
-    ).drop("budget")
+    return allocation.compare_with_even_split(plans, SCENARIO).drop("budget")
 
 
 def budget_for_revenue_target(
     spark: SparkSession, data_dir: str, max_budget: float = 1e12
 ) -> DataFrame:
-    """The smallest budget with which each scenario reaches its revenue target, if any does."""
+    """The smallest budget with which each scenario reaches its revenue target.
+
+    One row per scenario with a target. It is not reachable if that takes over ``max_budget``.
+    """
     scenarios = read_table(spark, data_dir, "scenarios").where("revenue_target IS NOT NULL")
-    targets = scenarios.selectExpr(*SCENARIO, "revenue_target AS target")
+    targets = scenarios.select(*SCENARIO, F.col("revenue_target").alias("target"))
     channels = _channels_with(targets.where("target > 0"), data_dir)
     solved = targets.join(allocation.cheapest_budgets(channels, SCENARIO), list(SCENARIO), "left")
-    reachable = f"target <= 0 OR (required_budget <= {double(max_budget)}) IS TRUE"
-    answers = named(
-        reachable=reachable,
-        required_budget=f"IF({reachable}, coalesce(required_budget, 0D), NULL)",
-        n_funded=f"IF({reachable}, coalesce(n_funded, 0L), NULL)",
+    reachable = F.coalesce(F.col("required_budget") <= max_budget, F.col("target") <= 0)
+    return solved.select(
+        *SCENARIO,
+        reachable.alias("reachable"),
+        F.when(reachable, or_zero("required_budget")).alias("required_budget"),
+        F.when(reachable, or_zero("n_funded")).alias("n_funded"),
     )
-    return solved.select(*SCENARIO, *answers)
 
 
 def min_max_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split each scenario's budget within every channel's committed and largest possible spend."""
-    limits = ("IF(min_spend > 0, min_spend, 0D) AS lower", "max_spend AS upper")
+    """Split each scenario's budget within every channel's committed and largest possible spend.
+
+    A scenario is not feasible, and has no spends, if its limits cross or its commitments exceed its
+    budget.
+    """
+    limits = at_least_zero("min_spend").alias("lower"), F.col("max_spend").alias("upper")
     channels = _budgeted_channels(spark, data_dir, *limits)
     plans = allocation.allocate_within_limits(channels, SCENARIO)
     return plans.select(*SCENARIO, "channel", "feasible", "spend")
@@ -79,14 +77,20 @@ def min_max_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_capped_allocation(
     spark: SparkSession, data_dir: str, max_share: float = 0.4
 ) -> DataFrame:
-    """Split each scenario's budget so that no family of channels takes over ``max_share`` of it."""
+    """Split each scenario's budget so that no family of channels takes over ``max_share`` of it.
+
+    With too few families that earn anything, part of the budget stays unspent.
+    """
     channels = _budgeted_channels(spark, data_dir, "channel_group")
     plans = allocation.allocate_with_group_caps(channels, SCENARIO, "channel_group", max_share)
     return plans.select(*SCENARIO, "channel", "channel_group", "spend")
 
 
 def whole_lot_allocation(spark: SparkSession, data_dir: str, lot_size: float = 100.0) -> DataFrame:
-    """Split each scenario's budget when media can only be bought in whole lots."""
+    """Split each scenario's budget when media can only be bought in whole lots.
+
+    The result is the exact optimum, which rounding the continuous plan does not always give.
+    """
     plans = allocation.allocate_lots(_budgeted_channels(spark, data_dir), SCENARIO, lot_size)
-    revenue = named(projected_revenue=response("coef", f"{double(lot_size)} * lots"))
-    return plans.select(*SCENARIO, "channel", "lots", *revenue)
+    revenue = response("coef", float(lot_size) * F.col("lots"))
+    return plans.select(*SCENARIO, "channel", "lots", revenue.alias("projected_revenue"))

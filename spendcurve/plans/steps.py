@@ -1,30 +1,32 @@
 """Each step of the portfolio's budget report as a table of its own.
 
 They answer "where did this figure come from?": every function runs the report's operators over the
-campaigns up to one step and returns what that step produced. Nothing is stored.
+campaigns up to one step and returns what that step produced.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spendcurve import defaults
 from spendcurve.functions import formatting, money, response
+from spendcurve.functions.columns import ColumnOrName
 from spendcurve.functions.parsing import is_malformed
-from spendcurve.functions.sql import named, with_columns
-from spendcurve.operators import models, planning, reports, rollups
+from spendcurve.modelling import models
+from spendcurve.modelling.scoring import lookup_coefs
+from spendcurve.operators import frames, planning, reports, rollups
+from spendcurve.operators.allocation import split_evenly
 from spendcurve.operators.cleaning import parse_campaigns
-from spendcurve.operators.skew import over
-from spendcurve.operators.uploads import FILE, validate_uploads
-from spendcurve.plans.inputs import portfolio_cells, read_facts, read_records
-from spendcurve.plans.portfolio import export_campaigns
+from spendcurve.operators.uploads import validate_uploads
+from spendcurve.plans.inputs import export_csv, portfolio_cells, read_facts, read_records
 from spendcurve.sources.campaign_csv import HEADERS, scan_csv
-from spendcurve.sources.tables import read_table
+from spendcurve.sources.tables import FILE, read_table
 from spendcurve.sources.workspace import materialize
 
 
-def _parsed(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    return parse_campaigns(read_records(spark, data_dir)).selectExpr("record_id", *columns)
+def _parsed(spark: SparkSession, data_dir: str, *columns: ColumnOrName) -> DataFrame:
+    return parse_campaigns(read_records(spark, data_dir)).select("record_id", *columns)
 
 
 def _model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,30 +39,29 @@ def _plan(spark: SparkSession, data_dir: str, budget: float) -> DataFrame:
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """A CSV export of the campaigns as the report reads it: text, with missing values as null."""
-    return scan_csv(spark, export_campaigns(spark, data_dir)).rows
+    return scan_csv(spark, export_csv(read_table(spark, data_dir, "campaigns"))).rows
 
 
 def required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each readable upload has each of the four required columns."""
     files = validate_uploads(read_table(spark, data_dir, "campaign_files"))
-    names = ", ".join(f"'{name}'" for name in HEADERS.values())
-    present = named(present="NOT array_contains(split(missing_columns, ','), column_name)")
+    absent = F.array_contains(F.split("missing_columns", ","), F.col("column_name"))
     return (
         files.where("status != 'unreadable'")
-        .selectExpr(*FILE, "missing_columns", f"explode(array({names})) AS column_name")
-        .select(*FILE, "column_name", *present)
+        .withColumn("column_name", F.explode(F.lit(list(HEADERS.values()))))
+        .select(*FILE, "column_name", (~absent).alias("present"))
     )
 
 
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers of rows and columns before cleaning."""
     raw = read_table(spark, data_dir, "campaigns")
-    return raw.agg(*named(n_rows="count(*)", n_cols=str(len(raw.columns))))
+    return raw.agg(F.count("*").alias("n_rows"), F.lit(len(raw.columns)).alias("n_cols"))
 
 
 def parse_currency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row's cost as text and as a number, and whether the text is malformed."""
-    malformed = f"{is_malformed('acquisition_cost', 'cost')} AS malformed"
+    malformed = is_malformed("acquisition_cost", "cost").alias("malformed")
     return _parsed(spark, data_dir, "acquisition_cost", "cost", malformed)
 
 
@@ -108,24 +109,24 @@ def model_frame(
     spark: SparkSession, data_dir: str, target: str = defaults.TARGET_NAME
 ) -> DataFrame:
     """The wide time series: a spend column per channel, joined with the revenue as ``target``."""
-    return rollups.model_frame(materialize(portfolio_cells(spark, data_dir)), target)
+    return frames.model_frame(materialize(portfolio_cells(spark, data_dir)), target)
 
 
 def select_target(
     spark: SparkSession, data_dir: str, target: str = defaults.TARGET_NAME
 ) -> DataFrame:
     """The column of the model frame that the model predicts, apart from its features."""
-    return rollups.split_target(model_frame(spark, data_dir, target), target)[1]
+    return frames.split_target(model_frame(spark, data_dir, target), target)[1]
 
 
 def prepare(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model frame in long form, which keeps one schema whatever the channels are called."""
-    return rollups.dense_grid(materialize(portfolio_cells(spark, data_dir)))
+    return frames.dense_grid(materialize(portfolio_cells(spark, data_dir)))
 
 
 def log_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's features: the logarithm of one plus each channel's spend in each period."""
-    return rollups.log_features(prepare(spark, data_dir)).select("period", "feature", "log_spend")
+    return frames.log_features(prepare(spark, data_dir)).select("period", "feature", "log_spend")
 
 
 def fit_response(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,7 +142,7 @@ def model_score(spark: SparkSession, data_dir: str) -> DataFrame:
 def coefficient_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficient of each catalog channel, 0 for one that the model has never seen."""
     catalog = read_table(spark, data_dir, "channel_catalog")
-    found = models.lookup_coefs(catalog, _model(spark, data_dir), [], spread="channel")
+    found = lookup_coefs(catalog, _model(spark, data_dir), [], spread=["channel"])
     return found.select("channel", "known_channel", "coef")
 
 
@@ -149,14 +150,14 @@ def marginal_roi(
     spark: SparkSession, data_dir: str, base_spend: float = defaults.BASE_SPEND
 ) -> DataFrame:
     """Each channel's revenue from the next dollar at the benchmark spend."""
-    mroi = named(mroi=response.marginal_roi("coef", base_spend))
-    return fit_response(spark, data_dir).select("channel", *mroi)
+    mroi = response.marginal_roi("coef", base_spend)
+    return fit_response(spark, data_dir).select("channel", mroi.alias("mroi"))
 
 
 def even_split(spark: SparkSession, data_dir: str, budget: float = defaults.BUDGET) -> DataFrame:
     """The plan to beat: the same amount on every channel."""
-    channels = planning.with_budget(read_facts(spark, data_dir).select("channel").distinct(), budget)
-    return channels.select("channel", *named(even_spend=f"budget / count(*) {over([])}"))
+    channels = materialize(read_facts(spark, data_dir).select("channel").distinct())
+    return split_evenly(planning.with_budget(channels, budget), []).drop("budget")
 
 
 def optimal_allocation(
@@ -168,11 +169,11 @@ def optimal_allocation(
 
 def plan_revenue(spark: SparkSession, data_dir: str, budget: float = defaults.BUDGET) -> DataFrame:
     """What each channel is projected to earn under the optimal plan and under the even split."""
-    revenues = named(
-        optimal_revenue=response.response("coef", "optimal_spend"),
-        even_split_revenue=response.response("coef", "even_spend"),
+    return planning.by_channel(_plan(spark, data_dir, budget)).select(
+        "channel",
+        response.response("coef", "optimal_spend").alias("optimal_revenue"),
+        response.response("coef", "even_spend").alias("even_split_revenue"),
     )
-    return planning.by_channel(_plan(spark, data_dir, budget)).select("channel", *revenues)
 
 
 def optimization_gain(
@@ -186,7 +187,8 @@ def incremental_roi(
     spark: SparkSession, data_dir: str, budget: float = defaults.BUDGET
 ) -> DataFrame:
     """Projected revenue per dollar of both plans; unlike historical ROI, cost is not subtracted."""
-    return _plan(spark, data_dir, budget).select(*named(**reports.INCREMENTAL_ROI))
+    plan = reports.with_incremental_roi(_plan(spark, data_dir, budget))
+    return plan.select("optimal_roi", "even_split_roi")
 
 
 def round_budget(spark: SparkSession, data_dir: str, budget: float = defaults.BUDGET) -> DataFrame:
@@ -205,10 +207,11 @@ def recommendation(
 
 def format_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each period's spend, revenue and net ROI in the display text that reports use."""
-    periods = rollups.period_totals(portfolio_cells(spark, data_dir))
-    return with_columns(
-        periods,
-        spend_text=formatting.money_text("spend"),
-        revenue_text=formatting.money_text("revenue"),
-        roi_text=formatting.fixed_text(money.net_roi("revenue", "spend"), 2),
-    ).drop("n_facts")
+    return rollups.period_totals(portfolio_cells(spark, data_dir)).select(
+        "period",
+        "spend",
+        "revenue",
+        formatting.money_text("spend").alias("spend_text"),
+        formatting.money_text("revenue").alias("revenue_text"),
+        formatting.fixed_text(money.net_roi("revenue", "spend"), 2).alias("roi_text"),
+    )

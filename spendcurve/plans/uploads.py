@@ -6,15 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendcurve import defaults
 from spendcurve.operators import reports
-from spendcurve.operators.models import accepted, refused
-from spendcurve.operators.uploads import FILE, plan_uploads, validate_uploads
+from spendcurve.operators.outcomes import accepted, refused
+from spendcurve.operators.uploads import plan_uploads, validate_uploads
 from spendcurve.sources.outputs import write_tables
-from spendcurve.sources.tables import read_table
+from spendcurve.sources.tables import FILE, read_table
 from spendcurve.sources.workspace import materialize, new_run_dir
 
 
 def upload_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check every uploaded file for readability, shape, required columns and malformed numbers."""
+    """Check every uploaded file for readability, shape, required columns and malformed numbers.
+
+    One row per file has its status and, if it is readable, its absent columns and its size.
+    """
     validated = validate_uploads(read_table(spark, data_dir, "campaign_files"))
     return validated.select(*FILE, "status", "missing_columns", "n_rows", "n_cols")
 
@@ -22,9 +25,14 @@ def upload_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def upload_budget_reports(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, budget: float = defaults.BUDGET
 ) -> DataFrame:
-    """The whole budget report once per uploaded file; no_report lists the others with the reason."""
+    """Write the whole budget report once per uploaded file, each as a portfolio of its own.
+
+    One row per file and channel. no_report lists the other files with the reason.
+    """
     outcomes = materialize(plan_uploads(read_table(spark, data_dir, "campaign_files"), budget))
     plans = accepted(outcomes)
     tables = {**reports.report_tables(plans, FILE), "no_report": refused(outcomes, FILE)}
     write_tables(tables, out_dir or new_run_dir(spark, "upload_reports"))
-    return reports.recommend(plans).select(*FILE, *reports.CHANNEL_FIGURES, *reports.SEGMENT_FIGURES)
+    return reports.recommend(plans).select(
+        *FILE, *reports.CHANNEL_FIGURES, *reports.SEGMENT_FIGURES
+    )

@@ -4,33 +4,26 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from spendcurve import defaults
-from spendcurve.functions.dates import day_of, start_of
+from spendcurve.functions.columns import or_unknown
 from spendcurve.functions.money import money_sum
 from spendcurve.functions.response import response
-from spendcurve.functions.sql import double, named, or_unknown, with_columns
-from spendcurve.operators import carryover, moments, saturation
+from spendcurve.modelling import baselines, carryover, moments, saturation
+from spendcurve.modelling.hierarchy import fit_hierarchy
+from spendcurve.modelling.models import coefficients, fit_models
 from spendcurve.operators.allocation import allocate
-from spendcurve.operators.hierarchy import fit_hierarchy
-from spendcurve.operators.models import accepted, coefficients, fit_models, fit_moments
 from spendcurve.operators.planning import check_budget, plan_channels, with_budget
 from spendcurve.operators.rollups import period_channel_cells
-from spendcurve.operators.skew import over
-from spendcurve.plans.inputs import (
-    ADVERTISER,
-    advertiser_cells,
-    advertiser_models,
-    read_facts,
-    with_industry,
-)
-from spendcurve.sources.tables import read_table
+from spendcurve.plans.inputs import advertiser_cells, advertiser_models, read_facts, with_industry
+from spendcurve.sources.tables import ADVERTISER, read_table
 from spendcurve.sources.workspace import materialize
 
 
 def _market_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_columns(read_facts(spark, data_dir), market=or_unknown("market"))
+    return read_facts(spark, data_dir).withColumn("market", or_unknown("market"))
 
 
 def _industry_moments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,21 +35,29 @@ def _industry_moments(spark: SparkSession, data_dir: str) -> DataFrame:
 def conversion_budget_plan(
     spark: SparkSession, data_dir: str, budget: float = defaults.BUDGET
 ) -> DataFrame:
-    """Split each advertiser's budget for the most conversions instead of the most revenue."""
+    """Split each advertiser's budget for the most conversions instead of the most revenue.
+
+    Facts whose conversions were not counted are left out, together with their cost.
+    """
     counted = read_facts(spark, data_dir).where("conversions IS NOT NULL")
-    totals = named(spend=money_sum("cost"), conversions="sum(double(conversions))")
-    cells = counted.groupBy(*ADVERTISER, "period", "channel").agg(*totals)
+    cells = counted.groupBy(*ADVERTISER, "period", "channel").agg(
+        money_sum("cost").alias("spend"),
+        F.sum(F.col("conversions").cast("double")).alias("conversions"),
+    )
     plans = plan_channels(fit_models(cells, ADVERTISER, target="conversions"), budget)
-    projected = named(projected_conversions="optimal_revenue")
-    return plans.select(*ADVERTISER, "channel", "coef", "optimal_spend", "r2", *projected)
+    projected = F.col("optimal_revenue").alias("projected_conversions")
+    return plans.select(*ADVERTISER, "channel", "coef", "optimal_spend", "r2", projected)
 
 
 def market_weekly_plans(
     spark: SparkSession, data_dir: str, budget: float = defaults.BUDGET
 ) -> DataFrame:
-    """Fit on weekly totals and plan separately for each of an advertiser's sales areas."""
+    """Fit on weekly totals and plan separately for each of an advertiser's sales areas.
+
+    A single area has too few facts a day for a daily model. Weeks run from Monday to Sunday.
+    """
     by = [*ADVERTISER, "market"]
-    weeks = period_channel_cells(_market_facts(spark, data_dir), by, start_of("week", "period"))
+    weeks = period_channel_cells(_market_facts(spark, data_dir), by, per="week")
     plans = plan_channels(fit_models(weeks, by), budget)
     return plans.selectExpr(*by, "channel", "coef", "optimal_spend", "n_periods AS n_weeks", "r2")
 
@@ -64,11 +65,14 @@ def market_weekly_plans(
 def channel_market_model(
     spark: SparkSession, data_dir: str, budget: float = defaults.BUDGET
 ) -> DataFrame:
-    """One wide portfolio model, and its plan, with a feature per channel in each sales area."""
+    """One wide portfolio model, and its plan, with a feature per channel in each sales area.
+
+    Each pair passes through the fit as one channel, named by a JSON array so that any text is safe.
+    """
     cells = period_channel_cells(_market_facts(spark, data_dir), ["market"])
-    pairs = with_columns(cells, channel="to_json(array(channel, market))")
-    pair = "from_json(channel, 'ARRAY<STRING>')"
-    names = named(channel=f"{pair}[0]", market=f"{pair}[1]")
+    pairs = cells.withColumn("channel", F.to_json(F.array("channel", "market")))
+    pair = F.from_json("channel", "ARRAY<STRING>")
+    names = pair[0].alias("channel"), pair[1].alias("market")
     plans = plan_channels(fit_models(pairs), budget)
     return plans.select(*names, "coef", "optimal_spend", "intercept", "r2")
 
@@ -76,64 +80,52 @@ def channel_market_model(
 def agency_pooled_allocation(
     spark: SparkSession, data_dir: str, budget: float = defaults.BUDGET
 ) -> DataFrame:
-    """Split one budget per agency over all channels of all the advertisers it buys for."""
+    """Split one budget per agency over all channels of all the advertisers it buys for.
+
+    One row per advertiser and channel, each with the coefficient of that advertiser's own model.
+    """
     clients = read_table(spark, data_dir, "advertisers").where("agency_id IS NOT NULL")
     pair = [*ADVERTISER, "channel"]
     coefs = coefficients(advertiser_models(spark, data_dir).join(clients, list(ADVERTISER)))
-    channels = with_budget(materialize(coefs.select("agency_id", *pair, "coef")), budget)
-    revenue = named(projected_revenue=response("coef", "optimal_spend"))
-    plans = allocate(channels, ["agency_id"], item=pair)
-    return plans.select(*pair, "agency_id", "optimal_spend", *revenue)
+    channels = with_budget(coefs.select("agency_id", *pair, "coef"), budget)
+    revenue = response("coef", "optimal_spend").alias("projected_revenue")
+    plans = allocate(materialize(channels), ["agency_id"], item=pair)
+    return plans.select(*pair, "agency_id", "optimal_spend", revenue)
 
 
 def weekday_adjusted_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each advertiser's channel effects with a baseline per weekday (1 is Monday).
+    """Each advertiser's channel effects with a baseline per weekday.
 
-    Measuring every period from its weekday's means removes the baselines from the fit; each is then
-    what its weekday's mean revenue leaves unexplained.
+    That keeps a weekly rhythm from being credited to spend. A row of kind ``channel`` has a
+    channel's coefficient, and one of kind ``weekday`` the baseline of a day, from 1 for Monday.
     """
-    by = [*ADVERTISER, "weekday"]
-    cells = with_columns(advertiser_cells(spark, data_dir), weekday="weekday(period) + 1")
-    weekdays = materialize(moments.merge_moments(moments.partial_moments(cells, by), by))
-    fits = accepted(fit_moments(moments.centred(weekdays), ADVERTISER))
-
-    revenue, spread, everyday = "element_at(mean, -1)", "element_at(scatter, -1)", over(ADVERTISER)
-    effects = "transform(channels, (name, place) -> coefs[name] * mean[place])"
-    days = with_columns(
-        weekdays.join(fits, list(ADVERTISER)),
-        baseline=f"aggregate({effects}, {revenue}, (rest, effect) -> rest - effect)",
-        overall=f"sum(n * {revenue}) {everyday} / n_periods",
-    )
-    total = f"sum({spread} + n * pow({revenue} - overall, 2))"
-    r2 = f"""CASE
-        WHEN sum(n) = 1 THEN NULL
-        WHEN {total} <= sum(n * pow({double(moments.NOISE)} * overall, 2)) THEN 1D
-        ELSE greatest(1 - first(sse) / {total}, 0D) END"""
-    baselines = "map_from_entries(collect_list(struct(string(weekday), baseline)))"
+    models = baselines.fit_weekday_models(advertiser_cells(spark, data_dir), ADVERTISER)
+    kinds = {"channel": F.col("coefs"), "weekday": F.col("baselines").cast("MAP<STRING, DOUBLE>")}
     return (
-        days.groupBy(*ADVERTISER)
-        .agg(*named(r2=r2, channel="first(coefs)", weekday=baselines))
-        .unpivot([*ADVERTISER, "r2"], ["channel", "weekday"], "kind", "estimates")
-        .selectExpr(*ADVERTISER, "kind", "explode(estimates) AS (term, estimate)", "r2")
+        models.withColumns(kinds)
+        .unpivot([*ADVERTISER, "r2"], list(kinds), "kind", "estimates")
+        .select(*ADVERTISER, "kind", F.explode("estimates").alias("term", "estimate"), "r2")
     )
 
 
 def industry_pooled_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Channel effects shared by an industry's advertisers, each of which keeps its own intercept."""
-    by = ["industry"]
-    advertisers = materialize(_industry_moments(spark, data_dir))
-    fits = accepted(fit_moments(moments.combine_moments(moments.centred(advertisers), by), by))
-    sizes = advertisers.groupBy(*by).agg(*named(n_advertisers="count(*)"))
-    quality = named(n_observations="n_periods", rmse="sqrt(sse / n_periods)")
-    coefs = coefficients(fits.join(sizes, by))
-    return coefs.select(*by, "channel", "coef", "n_advertisers", *quality)
+    """Channel effects shared by an industry's advertisers, each of which keeps its own intercept.
+
+    One row per industry and channel, as a guide for advertisers with little history of their own.
+    """
+    models = baselines.fit_pooled_models(_industry_moments(spark, data_dir), ["industry"])
+    sizes = ("n_members AS n_advertisers", "n_periods AS n_observations")
+    return coefficients(models).selectExpr("industry", "channel", "coef", *sizes, "rmse")
 
 
 def carryover_models(
     spark: SparkSession, data_dir: str, decays: Sequence[float] = carryover.DECAYS
 ) -> DataFrame:
-    """Models in which spend keeps working on later days, with each advertiser's best decay rate."""
-    days = advertiser_cells(spark, data_dir, period=day_of("period"))
+    """Models in which spend keeps working on later days, with each advertiser's best decay rate.
+
+    The decay is the share of a day's effect that is left on the next day.
+    """
+    days = advertiser_cells(spark, data_dir, per="day")
     coefs = coefficients(carryover.fit_carryover_models(days, ADVERTISER, decays))
     return coefs.select(*ADVERTISER, "channel", "coef", "decay", "intercept", "r2")
 
@@ -143,14 +135,17 @@ def saturation_shape_fit(
 ) -> DataFrame:
     """Learn each channel's own saturation curve and carry-over, and plan a day's spend with them.
 
-    The daily ``budget`` is by default what the advertiser now spends on an average day, since
-    curves learned from its history say little about spend far beyond it.
+    One row per advertiser and channel has its curve, its present and its optimal daily spend, and
+    the held-out error of the curves beside that of the logarithm. The daily ``budget`` is by
+    default what the advertiser now spends on an average day, since curves learned from its history
+    say little about spend far beyond it.
     """
-    days = advertiser_cells(spark, data_dir, period=day_of("period"))
-    present = money_sum("current_spend", over(ADVERTISER))
-    amount = present if budget is None else double(check_budget(budget))
-    curves = with_columns(saturation.fit_curves(days, ADVERTISER), budget=amount)
-    return saturation.plan_curves(curves, ADVERTISER)
+    curves = saturation.fit_curves(advertiser_cells(spark, data_dir, per="day"), ADVERTISER)
+    if budget is None:
+        amount = money_sum("current_spend", Window.partitionBy(*ADVERTISER))
+    else:
+        amount = F.lit(float(check_budget(budget)))
+    return saturation.plan_curves(curves.withColumn("budget", amount), ADVERTISER)
 
 
 def hierarchical_response_model(
@@ -158,8 +153,10 @@ def hierarchical_response_model(
 ) -> DataFrame:
     """Fit all advertisers jointly, borrowing from their industry, with 90% intervals throughout.
 
-    industry_spread is the learned standard deviation of coefficients between an industry's
-    advertisers, as a share of their revenue per period: the smaller it is, the more they borrow.
+    One row per advertiser and channel has coef and optimal_spend with their intervals, and the
+    share ``borrowed`` from the peers. industry_spread is the learned standard deviation of
+    coefficients between an industry's advertisers, as a share of their revenue per period: the
+    smaller it is, the more they borrow.
     """
     advertisers = _industry_moments(spark, data_dir)
     models = fit_hierarchy(advertisers, ADVERTISER, "industry", check_budget(budget))

@@ -6,12 +6,12 @@ from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from spendcurve.functions import csv_text
+from spendcurve.functions.columns import distinct_names
+from spendcurve.functions.csv_text import is_whole_record
 from spendcurve.functions.parsing import null_if_missing
-from spendcurve.functions.sql import distinct_names, named, string
 
 # The columns that a campaign export must have, by the name that cleaning knows them under.
 HEADERS = {
@@ -21,19 +21,18 @@ HEADERS = {
     "campaign_date": "Date",
 }
 
-RECORD = "record"
-_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-
 # A file up to this many bytes is read by one task without looking for a way to split it.
 LARGE_FILE = 256 * 2**20
 
+_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 
 class InputError(ValueError):
     """A CSV input cannot be used at all."""
 
 
 class CsvTable(NamedTuple):
-    """A CSV's exact header, and its records with their fields by position."""
+    """A CSV's exact header, and its records: their text as ``record`` and their fields in order."""
 
     header: list[str]
     records: DataFrame
@@ -41,8 +40,12 @@ class CsvTable(NamedTuple):
     @property
     def rows(self) -> DataFrame:
         """The fields under distinct column names, with missing-value tokens as null."""
-        values = (null_if_missing(f"_c{i}") for i in range(len(self.header)))
-        return self.records.selectExpr(*values).toDF(*distinct_names(self.header, reserved=[""]))
+        values = [null_if_missing(_field(place)) for place in range(len(self.header))]
+        return self.records.select(values).toDF(*distinct_names(self.header, reserved=[""]))
+
+
+def _field(place: int) -> str:
+    return f"_c{place}"
 
 
 def missing_columns(header: Sequence[str], required: Iterable[str] = HEADERS.values()) -> list[str]:
@@ -50,39 +53,42 @@ def missing_columns(header: Sequence[str], required: Iterable[str] = HEADERS.val
     return [name for name in required if name not in header]
 
 
-def _first_record(spark: SparkSession, path: str) -> list[str | None]:
+def _read_header(spark: SparkSession, path: str) -> list[str]:
+    """The first record as it is written; Spark's ``header`` option would rename some columns."""
     try:
         first = spark.read.options(**_DIALECT, multiLine=True).csv(path).first()
     except AnalysisException as error:
         raise InputError(f"cannot read {path}: {error.getMessage()}") from error
     if not first:
         raise InputError(f"cannot read {path}: it has no header")
-    return list(first)
+    return [name or "" for name in first]
 
 
 def _worth_splitting(spark: SparkSession, path: str) -> bool:
     """Whether some file is large, and every line is a whole record so that it can be split."""
-    if spark.read.format("binaryFile").load(path).where(f"length > {LARGE_FILE}").isEmpty():
+    if spark.read.format("binaryFile").load(path).where(F.col("length") > LARGE_FILE).isEmpty():
         return False
-    quoted = spark.read.text(path).where("""contains(value, '"')""")
-    return quoted.where(f"NOT {csv_text.is_whole_record('value')}").isEmpty()
+    quoted = spark.read.text(path).where(F.col("value").contains('"'))
+    return quoted.where(~is_whole_record("value")).isEmpty()
 
 
-def _data_records(records: DataFrame, header: list[str]) -> DataFrame:
-    """Drop each file's header and blank lines, and fail on a damaged record or another header.
+def _is_data(header: list[str]) -> Column:
+    """False for a file's header and blank lines; an error for a damaged record or another header.
 
     A record counts as a header if at least half of its fields are column names.
     """
-    fields, names = records.columns[: len(header)], ", ".join(map(string, header))
-    n_names = " + ".join(f"IF({field} IN ({names}), 1, 0)" for field in fields)
-    same = f"transform(array({', '.join(fields)}), field -> nvl(field, '')) = array({names})"
-    shown = f"nvl({RECORD}, concat_ws(',', {', '.join(fields)}, '...'))"
-    return records.where(f"""CASE
-        WHEN {RECORD} IS NULL OR NOT {csv_text.is_whole_record(RECORD, len(header))}
-            THEN raise_error(concat('unreadable CSV record: ', {shown}))
-        WHEN 2 * ({n_names}) < {len(header)} THEN trim({RECORD}) != ''
-        WHEN {same} THEN false
-        ELSE raise_error(concat('the CSV files have different headers: ', {RECORD})) END""")
+    record = F.col("record")
+    fields = [F.coalesce(_field(place), F.lit("")) for place in range(len(header))]
+    names = [name for name in header if name]
+    n_names = sum(field.isin(names).cast("int") for field in fields)
+    damaged = record.isNull() | ~is_whole_record(record, len(header))
+    shown = F.coalesce(record, F.concat_ws(",", *fields, F.lit("...")))
+    return (
+        F.when(damaged, F.raise_error(F.format_string("unreadable CSV record: %s", shown)))
+        .when(2 * n_names < len(names), F.trim(record) != "")
+        .when(F.array(fields) == F.lit(header), False)
+        .otherwise(F.raise_error(F.format_string("the files have different headers: %s", record)))
+    )
 
 
 def scan_csv(spark: SparkSession, path: str, multi_line: bool | None = None) -> CsvTable:
@@ -91,27 +97,30 @@ def scan_csv(spark: SparkSession, path: str, multi_line: bool | None = None) ->
     A file whose fields hold line breaks (``multi_line``) cannot be split between tasks. If the
     caller does not say, large files are searched for such fields first.
     """
-    header = [name or "" for name in _first_record(spark, path)]
+    header = _read_header(spark, path)
     if multi_line is None:
         multi_line = not _worth_splitting(spark, path)
 
     # Spark repairs damaged records silently, but hands over the text of any with too few or too
     # many fields. With a spare column, that is every record except one with a field too many.
-    schema = "".join(f"_c{i} STRING, " for i in range(len(header) + 1)) + f"{RECORD} STRING"
-    reader = spark.read.options(**_DIALECT, multiLine=multi_line, columnPruning=False)
-    records = reader.csv(path, schema, columnNameOfCorruptRecord=RECORD)
-    return CsvTable(header, _data_records(records, header))
+    columns = [*map(_field, range(len(header) + 1)), "record"]
+    records = (
+        spark.read.schema(", ".join(f"{name} STRING" for name in columns))
+        .options(**_DIALECT, multiLine=multi_line, columnPruning=False)
+        .csv(path, columnNameOfCorruptRecord="record")
+    )
+    return CsvTable(header, records.where(_is_data(header)))
 
 
 def campaign_fields(table: CsvTable, headers: Mapping[str, str] = HEADERS) -> DataFrame:
     """Raw campaign rows: the required columns, found by name, and the whole ``record``."""
     if absent := missing_columns(table.header, headers.values()):
         raise InputError(f"the CSV lacks the required columns {', '.join(absent)}")
-    places = {field: table.header.index(name) for field, name in headers.items()}
-    return table.records.select(*named(**{f: f"_c{i}" for f, i in places.items()}), RECORD)
+    places = [_field(table.header.index(name)) for name in headers.values()]
+    return table.records.select(*places, "record").toDF(*headers, "record")
 
 
 def write_campaign_csv(raw: DataFrame, path: str, headers: Mapping[str, str] = HEADERS) -> str:
-    """Export raw campaign rows, with all their columns, as a folder of CSV files at ``path``."""
+    """Export raw campaign rows, with all their columns, as a new folder of CSV files."""
     raw.withColumnsRenamed(dict(headers)).write.options(**_DIALECT, header=True).csv(path)
     return path

@@ -6,17 +6,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spendcurve.operators.outcomes import accepted, refused
 from spendcurve.sources.outputs import write_tables
 from spendcurve.sources.workspace import materialize
 
 
 def save_models(outcomes: DataFrame, by: Sequence[str], folder: str) -> DataFrame:
-    """Write ``models``, and ``no_model`` with the other segments' reasons; return the stored models."""
+    """Write ``models``, and ``no_model`` with the others' reasons; return the stored models."""
     outcomes = materialize(outcomes)
-    tables = {
-        "models": outcomes.where("reason IS NULL").drop("reason"),
-        "no_model": outcomes.where("reason IS NOT NULL").select(*by, "reason"),
-    }
+    tables = {"models": accepted(outcomes), "no_model": refused(outcomes, by)}
     return write_tables(tables, folder)["models"]
 
 

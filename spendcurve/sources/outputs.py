@@ -36,8 +36,8 @@ def write_tables(tables: Mapping[str, DataFrame], out_dir: str) -> dict[str, Dat
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
-    """An empty table that the optimizer knows to be empty."""
-    return spark.sql(f"SELECT inline(CAST(NULL AS ARRAY<STRUCT<{schema}>>)) LIMIT 0")
+    """An empty table; the limit tells the optimizer that it is empty."""
+    return spark.createDataFrame([], schema).limit(0)
 
 
 def read_if_written(spark: SparkSession, path: str, schema: str) -> DataFrame:

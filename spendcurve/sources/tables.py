@@ -4,7 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+# The keys by which jobs tell their segments apart.
 ADVERTISER = ("advertiser_id",)
+FILE = ("file_id",)
+REQUEST = ("request_id",)
+SCENARIO = ("scenario_id",)
 
 SCHEMAS = {
     "campaigns": """

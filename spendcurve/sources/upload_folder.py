@@ -12,18 +12,19 @@ from collections.abc import Iterable
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
-from spendcurve.functions.parsing import MONTH_FIRST
-from spendcurve.functions.sql import named
 from spendcurve.sources.workspace import qualified
 
+# How a sender declares month-first dates.
+MONTH_FIRST = "M/d/yyyy"
+# A file stream ignores files much older than its newest one; copied files can be of any age.
+ANY_AGE = "36500d"
+
 _NAME = r"upload-(-?[0-9]+)_advertiser-(-?[0-9]+)[^/]*\.csv$"
 _MONTH_FIRST_SUFFIX = "_month-first.csv"
 _BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
-# A file stream ignores files much older than its newest one; copied files can be of any age.
-ANY_AGE = "36500d"
-
 
 def write_upload_folder(files: DataFrame, folder: str) -> str:
     """Put each row's ``csv_text`` into ``folder`` as a file of its own, from the executors.
@@ -31,9 +32,10 @@ def write_upload_folder(files: DataFrame, folder: str) -> str:
     A file appears under its name only when complete, so a repeated task does no harm.
     """
     uri = re.sub(r"^s3[an]:", "s3:", qualified(files.sparkSession, folder))
+    uri = uri.replace("%", "%25").replace(" ", "%20")
 
     def write(rows: Iterable[Row]) -> None:
-        storage, root = fs.FileSystem.from_uri(uri.replace("%", "%25").replace(" ", "%20"))
+        storage, root = fs.FileSystem.from_uri(uri)
         storage.create_dir(root)
         for name, content in rows:
             hidden = f"{root}/.{uuid.uuid4().hex}"
@@ -41,12 +43,11 @@ def write_upload_folder(files: DataFrame, folder: str) -> str:
                 file.write(content)
             storage.move(hidden, f"{root}/{name}")
 
-    suffix = f"IF(date_format = '{MONTH_FIRST}', '{_MONTH_FIRST_SUFFIX}', '.csv')"
+    suffix = F.when(F.col("date_format") == MONTH_FIRST, _MONTH_FIRST_SUFFIX).otherwise(".csv")
+    name = F.format_string("upload-%d_advertiser-%d%s", "file_id", "advertiser_id", suffix)
     # Spark skips files without bytes. A blank line means the same and gets the file reported.
-    files.selectExpr(
-        f"concat('upload-', file_id, '_advertiser-', advertiser_id, {suffix})",
-        r"binary(coalesce(nullif(csv_text, ''), '\n'))",
-    ).foreachPartition(write)
+    text = F.when(F.col("csv_text") != "", F.col("csv_text")).otherwise("\n")
+    files.select(name, text.cast("binary")).foreachPartition(write)
     return folder
 
 
@@ -56,11 +57,26 @@ def watch_upload_folder(spark: SparkSession, folder: str, files_per_batch: int)
     The text is null if the file is not UTF-8, and the ids are null if its name has none.
     """
     options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": ANY_AGE}
-    files = spark.readStream.load(folder, "binaryFile", _BINARY_FILE, **options)
-    fields = named(
-        file_id=f"try_cast(regexp_extract(path, r'{_NAME}', 1) AS BIGINT)",
-        advertiser_id=f"try_cast(regexp_extract(path, r'{_NAME}', 2) AS BIGINT)",
-        date_format=f"IF(endswith(path, '{_MONTH_FIRST_SUFFIX}'), '{MONTH_FIRST}', NULL)",
-        csv_text="try_validate_utf8(string(content))",
+    reader = _for_small_files(spark).readStream
+    return reader.load(folder, "binaryFile", _BINARY_FILE, **options).select(
+        "path",
+        F.regexp_extract("path", _NAME, 1).try_cast("bigint").alias("file_id"),
+        F.regexp_extract("path", _NAME, 2).try_cast("bigint").alias("advertiser_id"),
+        F.when(F.col("path").endswith(_MONTH_FIRST_SUFFIX), MONTH_FIRST).alias("date_format"),
+        F.try_validate_utf8(F.col("content").cast("string")).alias("csv_text"),
     )
-    return files.select("path", *fields)
+
+
+def _for_small_files(spark: SparkSession) -> SparkSession:
+    """A copy of the session that lists and reads many small files per task.
+
+    By default Spark starts a task for every file that it lists, and for every 32 that it reads.
+    """
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(name):
+            session.conf.set(name, value)
+    n_tasks = 2 * spark.sparkContext.defaultParallelism
+    session.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", n_tasks)
+    session.conf.set("spark.sql.files.openCostInBytes", "64k")
+    return session

@@ -1,29 +1,36 @@
-"""Keyed updates to a Parquet table, without rewriting it and without a table format."""
+"""Updating Parquet tables without rewriting them, for clusters that have no table format.
+
+A table is a snapshot and the numbered sets of changes made since, each in its own folder. A folder
+counts once Spark has marked it complete and is never touched again. So a stopped writer leaves the
+last version readable, and writing a version a second time does nothing. There must be one writer
+at a time, and no null keys.
+"""
 
 from __future__ import annotations
 
-import re
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from spendcurve.functions.sql import with_columns
+from spendcurve.functions.money import money_sum
 from spendcurve.sources.outputs import no_rows
 from spendcurve.sources.workspace import glob_paths
 
-_SNAPSHOT, _CHANGES = "snapshot", "changes"
+_SNAPSHOT = "snapshot"
+_CHANGES = "changes"
+_BEFORE_ANY_VERSION = -1
 
 
 @dataclass(frozen=True)
-class VersionedTable:
-    """A Parquet snapshot and the numbered sets of changes made since, each in its own folder.
-
-    A change replaces all rows of a key, and costs only as much as the rows it writes. A folder
-    counts once Spark has marked it complete and is never touched again, so a stopped writer leaves
-    the last version readable, and a repeated write of a version does nothing. After every
-    ``compact_every`` changes a new snapshot is written; folders older than the newest snapshot are
-    only needed to read earlier versions. There must be one writer at a time, and no null keys.
+class _Table(ABC):
+    """The folders of a table; subclasses say what a set of changes means.
+
+    After every ``compact_every`` changes a new snapshot is written, so reads stay short. Folders
+    older than the newest snapshot are only needed to read earlier versions.
     """
 
     spark: SparkSession
@@ -34,65 +41,108 @@ class VersionedTable:
 
     def version(self) -> int | None:
         """The number of the last complete version, or None before the first."""
-        return max((v for versions in self._complete().values() for v in versions), default=None)
+        return max(self._versions("*"), default=None)
 
     def create(self, rows: DataFrame, version: int = 0) -> None:
         """Store ``rows`` as the first version, unless the table exists."""
         if self.version() is None:
-            self._write(rows.to(self._empty().schema), _SNAPSHOT, version)
+            self._write(self._conform(rows), _SNAPSHOT, version)
 
-    def replace(self, rows: DataFrame, version: int, keys: DataFrame | None = None) -> bool:
-        """Make ``rows`` the only rows of their keys, and drop other ``keys``; False if done before."""
-        complete = self._complete()
-        if any(done >= version for versions in complete.values() for done in versions):
+    def read(self, version: int | None = None) -> DataFrame:
+        """The rows as of ``version``, by default the latest."""
+        snapshot = self._versions(_SNAPSHOT, up_to=version)[-1:]
+        rows = self._scan(_SNAPSHOT, snapshot).drop("_version", "_removed")
+        base = max(snapshot, default=_BEFORE_ANY_VERSION)
+        newer = self._versions(_CHANGES, after=base, up_to=version)
+        return self._apply(rows, self._scan(_CHANGES, newer)) if newer else rows
+
+    def changed_keys(self, since: int) -> DataFrame:
+        """The distinct keys that were changed or dropped after version ``since``."""
+        return self._changes(since).select(*self.key).distinct()
+
+    @abstractmethod
+    def _apply(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        """The rows of a snapshot after the changes."""
+
+    def _commit(self, changes: DataFrame, version: int) -> bool:
+        if self._versions("*", after=version - 1):
             return False
-        changes = with_columns(rows.to(self._empty().schema), _removed="false")
-        if keys is not None:
-            removals = with_columns(keys.select(*self.key), _removed="true")
-            changes = changes.unionByName(removals, allowMissingColumns=True)
         self._write(changes, _CHANGES, version)
-
-        base = max(complete[_SNAPSHOT], default=-1)
-        if sum(done > base for done in complete[_CHANGES]) + 1 >= self.compact_every:
+        base = max(self._versions(_SNAPSHOT), default=_BEFORE_ANY_VERSION)
+        if len(self._versions(_CHANGES, after=base)) >= self.compact_every:
             self._write(self.read(), _SNAPSHOT, version)
         return True
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows as of ``version``, by default the latest."""
-        complete = self._complete(up_to=version)
-        base = max(complete[_SNAPSHOT], default=-1)
-        rows = self._scan(_SNAPSHOT, [base], self.schema) if base >= 0 else self._empty()
-        rows = rows.drop("_version")
-        if not (newer := [done for done in complete[_CHANGES] if done > base]):
-            return rows
-        changes = self._scan(_CHANGES, newer, f"{self.schema}, _removed BOOLEAN")
-        age = f"rank() OVER (PARTITION BY {', '.join(self.key)} ORDER BY _version DESC)"
-        latest = with_columns(changes, _age=age).where("_age = 1 AND NOT _removed")
-        untouched = rows.join(changes.select(*self.key), list(self.key), "left_anti")
-        return latest.select(*rows.columns).unionByName(untouched)
+    def _versions(
+        self, kind: str, after: int = _BEFORE_ANY_VERSION, up_to: int | None = None
+    ) -> list[int]:
+        markers = glob_paths(self.spark, self.path, f"{kind}/_version=*/_SUCCESS")
+        numbers = (int(marker.removesuffix("/_SUCCESS").rpartition("=")[2]) for marker in markers)
+        return sorted(n for n in numbers if n > after and (up_to is None or n <= up_to))
 
-    def changed_keys(self, since: int) -> DataFrame:
-        """The distinct keys that were replaced or dropped after version ``since``."""
-        newer = [done for done in self._complete()[_CHANGES] if done > since]
-        changes = self._scan(_CHANGES, newer, self.schema) if newer else self._empty()
-        return changes.select(*self.key).distinct()
-
-    def _complete(self, up_to: int | None = None) -> dict[str, list[int]]:
-        found = {_SNAPSHOT: [], _CHANGES: []}
-        for marker in glob_paths(self.spark, self.path, "*/_version=*/_SUCCESS"):
-            kind, number = re.search(r"(\w+)/_version=(\d+)/_SUCCESS$", marker).groups()
-            if up_to is None or int(number) <= up_to:
-                found[kind].append(int(number))
-        return found
-
-    def _empty(self) -> DataFrame:
-        return no_rows(self.spark, self.schema)
-
-    def _scan(self, kind: str, versions: Sequence[int], schema: str) -> DataFrame:
-        folders = [f"{self.path}/{kind}/_version={version}" for version in versions]
-        reader = self.spark.read.schema(f"{schema}, _version BIGINT")
-        return reader.option("basePath", f"{self.path}/{kind}").parquet(*folders)
+    def _changes(self, since: int) -> DataFrame:
+        return self._scan(_CHANGES, self._versions(_CHANGES, after=since))
+
+    def _scan(self, kind: str, versions: Sequence[int]) -> DataFrame:
+        schema = f"{self.schema}, _removed BOOLEAN, _version BIGINT"
+        if not versions:
+            return no_rows(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/{kind}")
+        return reader.parquet(*(self._folder(kind, version) for version in versions))
 
     def _write(self, rows: DataFrame, kind: str, version: int) -> None:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.mode("overwrite").parquet(f"{self.path}/{kind}/_version={version}")
+        writer.mode("overwrite").parquet(self._folder(kind, version))
+
+    def _folder(self, kind: str, version: int) -> str:
+        return f"{self.path}/{kind}/_version={version}"
+
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        return rows.to(StructType.fromDDL(self.schema))
+
+
+class VersionedTable(_Table):
+    """A table in which a change replaces all rows of a key, at the cost of the rows it writes."""
+
+    def replace(self, rows: DataFrame, version: int, keys: DataFrame | None = None) -> bool:
+        """Make ``rows`` the only rows of their keys, and drop the rows of any other ``keys``.
+
+        Returns False, and reads neither argument, if the table already has that version.
+        """
+        changes = self._conform(rows).withColumn("_removed", F.lit(False))
+        if keys is not None:
+            removals = keys.select(*self.key).withColumn("_removed", F.lit(True))
+            changes = changes.unionByName(removals, allowMissingColumns=True)
+        return self._commit(changes, version)
+
+    def changed_rows(self, since: int) -> DataFrame:
+        """The current rows of the ``changed_keys``, found without reading the snapshot."""
+        return self._latest(self._changes(since))
+
+    def _latest(self, changes: DataFrame) -> DataFrame:
+        newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_version"))
+        return (
+            changes.withColumn("_age", F.rank().over(newest_first))
+            .where("_age = 1 AND NOT _removed")
+            .drop("_age", "_version", "_removed")
+        )
+
+    def _apply(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        untouched = rows.join(changes.select(*self.key), list(self.key), "left_anti")
+        return self._latest(changes).unionByName(untouched)
+
+
+class SummedTable(_Table):
+    """A table of counts and money per key, to which a change adds without reading what is there."""
+
+    def add(self, rows: DataFrame, version: int) -> bool:
+        """Add ``rows`` to the totals of their keys; False if the table already has that version."""
+        return self._commit(self._conform(rows), version)
+
+    def _apply(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        totals = [
+            (money_sum(name) if kind == "double" else F.sum(name)).alias(name)
+            for name, kind in rows.dtypes
+            if name not in self.key
+        ]
+        return rows.unionByName(changes.select(rows.columns)).groupBy(*self.key).agg(*totals)

@@ -1,38 +1,40 @@
 """Models, plans and budget pacing that follow the campaign feed, advertiser by advertiser.
 
 A new row makes these jobs look at its advertiser's whole history again, which a state store cannot
-hand out. So they mirror their running sums in a stored table, and recompute from it only the
-advertisers that a batch touched.
+hand out. So they keep no state: each batch adds its sums to a stored table, and only the
+advertisers that it touched are worked out again from there.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spendcurve import defaults
-from spendcurve.functions.dates import day_of
-from spendcurve.functions.sql import named, with_columns
+from spendcurve.modelling.models import fit_models
 from spendcurve.operators.cleaning import clean_facts
-from spendcurve.operators.models import fit_models
 from spendcurve.operators.planning import fill_budget, plan_channels
 from spendcurve.operators.ranges import dated, pace_requests
-from spendcurve.operators.rollups import fact_totals
-from spendcurve.operators.skew import attach
-from spendcurve.sources.tables import ADVERTISER, read_table
-from spendcurve.sources.versioned import VersionedTable
-from spendcurve.sources.workspace import new_run_dir
-from spendcurve.streaming.feeds import await_all, replay_campaigns, upsert_into
-
-_SUMS = "n_facts BIGINT, spend DOUBLE, revenue DOUBLE"
+from spendcurve.operators.rollups import fact_totals, period_channel_cells
+from spendcurve.operators.skew import attach, keep_keys
+from spendcurve.sources.tables import ADVERTISER, REQUEST, read_table
+from spendcurve.sources.versioned import SummedTable, VersionedTable
+from spendcurve.sources.workspace import materialize, new_run_dir
+from spendcurve.streaming.feeds import await_all, for_each_batch, replay_campaigns
+
+_CELLS = """
+    advertiser_id BIGINT, period TIMESTAMP_NTZ, channel STRING, spend DOUBLE, revenue DOUBLE"""
+_PLANS = """
+    advertiser_id BIGINT, channel STRING, coef DOUBLE, optimal_spend DOUBLE, intercept DOUBLE,
+    r2 DOUBLE, n_periods BIGINT"""
+_DAYS = "advertiser_id BIGINT, day DATE, n_facts BIGINT, spend DOUBLE"
+_PACING = "request_id BIGINT, budget DOUBLE, n_facts BIGINT, spend DOUBLE, overrun_date DATE"
 
 
 def plans_table(spark: SparkSession, out_dir: str) -> VersionedTable:
     """The table that ``maintain_models`` keeps: each advertiser's model and plan by channel."""
-    schema = """
-        advertiser_id BIGINT, channel STRING, coef DOUBLE, optimal_spend DOUBLE, intercept DOUBLE,
-        r2 DOUBLE, n_periods BIGINT"""
-    return VersionedTable(spark, f"{out_dir}/plans", schema, ADVERTISER)
+    return VersionedTable(spark, f"{out_dir}/plans", _PLANS, ADVERTISER)
 
 
 def maintain_models(
@@ -42,24 +44,25 @@ def maintain_models(
     interval: str | None = None,
 ) -> StreamingQuery:
     """After each batch, replace the model and plan of the advertisers that it has facts for."""
-    spark, cell = campaigns.sparkSession, [*ADVERTISER, "period", "channel"]
-    schema = f"advertiser_id BIGINT, period TIMESTAMP_NTZ, channel STRING, {_SUMS}"
-    cells = VersionedTable(spark, f"{out_dir}/cells", schema, cell)
+    spark = campaigns.sparkSession
+    cells = SummedTable(spark, f"{out_dir}/cells", _CELLS, [*ADVERTISER, "period", "channel"])
 
-    def refit(version: int) -> None:
-        touched = cells.changed_keys(since=version - 1).select(*ADVERTISER).distinct()
-        theirs = attach(cells.read(), touched, ADVERTISER, spread="period", how="left_semi")
-        plans = plan_channels(fit_models(theirs, ADVERTISER), budget)
-        plans_table(spark, out_dir).replace(plans, version, touched)
+    def refit(facts: DataFrame, version: int) -> None:
+        cells.add(period_channel_cells(facts, ADVERTISER), version)
+        touched = materialize(cells.changed_keys(since=version - 1).select(*ADVERTISER).distinct())
+        models = fit_models(keep_keys(cells.read(), touched, spread=["period"]), ADVERTISER)
+        plans_table(spark, out_dir).replace(plan_channels(models, budget), version, touched)
 
-    totals = clean_facts(campaigns).groupBy(*cell).agg(*fact_totals())
-    return upsert_into(totals, cells, out_dir, interval, then=refit)
+    return for_each_batch(clean_facts(campaigns), refit, out_dir, interval)
 
 
 def stream_model_refresh(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Every advertiser's model and recommended split, kept current as campaign rows stream in."""
+    """Every advertiser's model and recommended split, kept current as campaign rows stream in.
+
+    One row per advertiser and channel. In the end it equals a batch fit to all rows.
+    """
     out_dir = out_dir or new_run_dir(spark, "stream_models")
     await_all(maintain_models(replay_campaigns(spark, data_dir, out_dir), out_dir))
     return plans_table(spark, out_dir).read()
@@ -67,8 +70,7 @@ def stream_model_refresh(
 
 def pacing_table(spark: SparkSession, out_dir: str) -> VersionedTable:
     """The table that ``maintain_pacing`` keeps."""
-    schema = "request_id BIGINT, budget DOUBLE, n_facts BIGINT, spend DOUBLE, overrun_date DATE"
-    return VersionedTable(spark, f"{out_dir}/pacing", schema, ["request_id"])
+    return VersionedTable(spark, f"{out_dir}/pacing", _PACING, REQUEST)
 
 
 def maintain_pacing(
@@ -76,29 +78,37 @@ def maintain_pacing(
 ) -> StreamingQuery:
     """After each batch, update spend and overrun date of the requests whose dates it reaches."""
     spark = campaigns.sparkSession
-    schema = f"advertiser_id BIGINT, day DATE, {_SUMS}"
-    days = VersionedTable(spark, f"{out_dir}/days", schema, [*ADVERTISER, "day"])
-    watched = dated(fill_budget(requests)).where("budget >= 0")
+    days = SummedTable(spark, f"{out_dir}/days", _DAYS, [*ADVERTISER, "day"])
     pacing = pacing_table(spark, out_dir)
-    pacing.create(with_columns(watched, n_facts="0L", spend="0D", overrun_date="date(NULL)"))
-
-    def repace(version: int) -> None:
-        changed = days.changed_keys(since=version - 1).groupBy(*ADVERTISER)
-        spans = changed.agg(*named(first_day="min(day)", last_day="max(day)"))
-        reached = attach(watched, spans, ADVERTISER, spread="request_id").where(
+    watched = dated(fill_budget(requests)).where("budget >= 0")
+    nothing_yet = {"n_facts": F.lit(0), "spend": F.lit(0.0), "overrun_date": F.lit(None)}
+    pacing.create(watched.withColumns(nothing_yet))
+
+    def repace(facts: DataFrame, version: int) -> None:
+        days.add(facts.groupBy(*days.key).agg(*fact_totals()), version)
+        spans = materialize(
+            days.changed_keys(since=version - 1)
+            .groupBy(*ADVERTISER)
+            .agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
+        )
+        theirs = keep_keys(days.read(), spans.select(*ADVERTISER), spread=["day"])
+        reached = attach(watched, spans, ADVERTISER, spread=REQUEST).where(
             "start_date <= last_day AND first_day <= end_date"
         )
-        pacing.replace(pace_requests(reached, days.read()), version)
+        pacing.replace(pace_requests(reached, theirs), version)
 
-    facts = with_columns(clean_facts(campaigns), day=day_of("period"))
-    totals = facts.groupBy(*days.key).agg(*fact_totals())
-    return upsert_into(totals, days, out_dir, interval, then=repace)
+    dated_facts = clean_facts(campaigns).withColumn("day", F.to_date("period"))
+    return for_each_batch(dated_facts, repace, out_dir, interval)
 
 
 def stream_budget_pacing(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Arriving spend against each requested budget, with the day on which it was overrun."""
+    """Arriving spend against each requested budget, with the day on which it was overrun.
+
+    One row per dated request. A fact counts on its own day however late it arrives, and a later
+    credit does not clear an overrun.
+    """
     out_dir = out_dir or new_run_dir(spark, "stream_pacing")
     requests = read_table(spark, data_dir, "budget_requests")
     await_all(maintain_pacing(replay_campaigns(spark, data_dir, out_dir), requests, out_dir))

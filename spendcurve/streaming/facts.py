@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from spendcurve.functions.sql import with_columns
+from spendcurve.operators.audits import drop_copies
 from spendcurve.operators.cleaning import clean_facts
 from spendcurve.sources.outputs import read_if_written
 from spendcurve.sources.workspace import new_run_dir
 from spendcurve.streaming.feeds import append_to, await_all, replay_campaigns
 
-IDENTITY = ["record_id", "advertiser_id", "period", "channel", "cost", "roi"]
 _SCHEMA = """
     record_id BIGINT, advertiser_id BIGINT, period TIMESTAMP_NTZ, channel STRING, cost DOUBLE,
     roi DOUBLE, revenue DOUBLE"""
@@ -24,16 +23,17 @@ def maintain_facts(
 
     A copy can follow after any time, so every fact is remembered, on disk rather than on the heap.
     """
-    # The state store compares bytes, in which -0.0 and 0.0 differ until zero is added.
-    facts = with_columns(clean_facts(campaigns), cost="cost + 0D", roi="roi + 0D")
-    first_seen = facts.select(*IDENTITY, "revenue").dropDuplicates(IDENTITY)
-    return append_to(first_seen, out_dir, "facts", interval)
+    return append_to(drop_copies(clean_facts(campaigns)), out_dir, "facts", interval)
 
 
 def stream_deduplicated_facts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """The campaign facts without the re-sent records that would inflate spend and revenue."""
+    """The campaign facts without the re-sent records that would inflate spend and revenue.
+
+    Facts are copies if they agree in record, advertiser, period, channel, cost and ROI after
+    cleaning, however far apart they arrive.
+    """
     out_dir = out_dir or new_run_dir(spark, "stream_facts")
     await_all(maintain_facts(replay_campaigns(spark, data_dir, out_dir), out_dir))
     return read_if_written(spark, f"{out_dir}/facts", _SCHEMA)

@@ -109,20 +109,14 @@ def for_each_batch(
 
 
 def upsert_into(
-    rows: DataFrame,
-    table: VersionedTable,
-    out_dir: str,
-    interval: str | None = None,
-    then: Callable[[int], None] | None = None,
+    rows: DataFrame, table: VersionedTable, out_dir: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Write the changed rows of a streaming aggregation to ``table``; ``then`` gets the version."""
+    """Write the changed rows of a streaming aggregation to ``table``, a version per batch."""
 
     def upsert(batch: DataFrame, version: int) -> None:
         if not table.replace(batch, version):
             # The table has this batch already, but the aggregation's state still has to see it.
             batch.write.format("noop").mode("overwrite").save()
-        if then:
-            then(version)
 
     return for_each_batch(rows, upsert, out_dir, interval)
 

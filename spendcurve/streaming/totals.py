@@ -1,13 +1,15 @@
-"""Running totals over the campaign feed, kept in Spark's state store."""
+"""Running totals over the campaign feed, kept in Spark's state store.
+
+Their state grows with the calendar, not with the number of rows or advertisers.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spendcurve.functions.dates import day_of
 from spendcurve.functions.money import money_sum
-from spendcurve.functions.sql import named, with_columns
 from spendcurve.operators import cleaning
 from spendcurve.sources.versioned import VersionedTable
 from spendcurve.sources.workspace import new_run_dir
@@ -28,14 +30,14 @@ def totals_table(spark: SparkSession, out_dir: str) -> VersionedTable:
 def maintain_totals(
     campaigns: DataFrame, out_dir: str, interval: str | None = None
 ) -> list[StreamingQuery]:
-    """Keep spend and revenue per period and channel, and quarantine rows with malformed numbers."""
-    sums = named(
-        n_facts="count(*)",
-        total_spend=money_sum("cost"),
-        total_revenue=money_sum("revenue"),
-        last_received_at="max(received_at)",
+    """Keep spend and revenue per period and channel; quarantine rows with a malformed number."""
+    cells = cleaning.clean_facts(campaigns).groupBy("period", "channel")
+    totals = cells.agg(
+        F.count("*").alias("n_facts"),
+        money_sum("cost").alias("total_spend"),
+        money_sum("revenue").alias("total_revenue"),
+        F.max("received_at").alias("last_received_at"),
     )
-    totals = cleaning.clean_facts(campaigns).groupBy("period", "channel").agg(*sums)
     return [
         upsert_into(totals, totals_table(campaigns.sparkSession, out_dir), out_dir, interval),
         append_to(cleaning.malformed_rows(campaigns), out_dir, "quarantine", interval),
@@ -63,23 +65,21 @@ def maintain_feed_health(
     campaigns: DataFrame, out_dir: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the numbers of usable, malformed, incomplete and late rows per day of arrival."""
-    delay = f"datediff({day_of('received_at')}, {day_of('period')})"
-    rows = with_columns(
-        cleaning.parse_campaigns(campaigns),
-        received_date=day_of("received_at"),
-        usable=cleaning.IS_USABLE,
-        malformed=cleaning.IS_MALFORMED,
-        late=f"{cleaning.IS_USABLE} AND {delay} > {ON_TIME_DAYS}",
-    )
-    counts = named(
-        n_rows="count(*)",
-        n_facts="count_if(usable)",
-        n_malformed="count_if(malformed)",
-        n_incomplete="count_if(NOT usable AND NOT malformed)",
-        n_late="count_if(late)",
-        late_spend=money_sum("IF(late, cost, 0D)"),
+    usable, malformed = cleaning.is_usable(), cleaning.has_malformed_number()
+    late = usable & (F.datediff("received_date", F.to_date("period")) > ON_TIME_DAYS)
+    days = (
+        cleaning.parse_campaigns(campaigns)
+        .withColumn("received_date", F.to_date("received_at"))
+        .groupBy("received_date")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count_if(usable).alias("n_facts"),
+            F.count_if(malformed).alias("n_malformed"),
+            F.count_if(~usable & ~malformed).alias("n_incomplete"),
+            F.count_if(late).alias("n_late"),
+            money_sum(F.when(late, F.col("cost"))).alias("late_spend"),
+        )
     )
-    days = rows.groupBy("received_date").agg(*counts)
     return upsert_into(days, health_table(campaigns.sparkSession, out_dir), out_dir, interval)
 
 

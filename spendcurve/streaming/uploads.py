@@ -4,18 +4,17 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spendcurve import defaults
-from spendcurve.functions.sql import named, with_columns
 from spendcurve.operators.cleaning import FACT_FIELDS
-from spendcurve.operators.models import accepted, refused
+from spendcurve.operators.outcomes import accepted, refused
 from spendcurve.operators.reports import recommend
-from spendcurve.operators.skew import over
-from spendcurve.operators.uploads import FILE, plan_uploads, upload_facts, validate_uploads
+from spendcurve.operators.uploads import plan_uploads, upload_facts, validate_uploads
 from spendcurve.sources.outputs import concurrently, read_if_written, write_table, write_tables
-from spendcurve.sources.tables import ADVERTISER, read_table
+from spendcurve.sources.tables import ADVERTISER, FILE, read_table
 from spendcurve.sources.upload_folder import watch_upload_folder, write_upload_folder
 from spendcurve.sources.versioned import VersionedTable
 from spendcurve.sources.workspace import materialize, new_run_dir
@@ -52,7 +51,11 @@ def maintain_upload_facts(
 
 
 def upload_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Put the uploads into a drop folder and load them into one fact table, bad files refused whole."""
+    """Put the uploads into a drop folder, and load that folder into one clean fact table.
+
+    Each file's own header locates its columns, and a file that fails validation is refused whole.
+    One row per surviving record has its file and its record_no there.
+    """
     out_dir = out_dir or new_run_dir(spark, "upload_ingest")
     folder = write_upload_folder(read_table(spark, data_dir, "campaign_files"), f"{out_dir}/inbox")
     await_all(maintain_upload_facts(spark, folder, out_dir))
@@ -70,18 +73,18 @@ def latest_plans_table(spark: SparkSession, out_dir: str) -> VersionedTable:
 def maintain_latest_plans(
     uploads: DataFrame, out_dir: str, budget: float = defaults.BUDGET, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep each advertiser's recommendation from its newest usable file; quarantine the unusable."""
+    """Keep each advertiser's recommendation from its newest usable file; quarantine bad files."""
     table = latest_plans_table(uploads.sparkSession, out_dir)
-    age = "struct(uploaded_at, file_id)"
+    stamp = F.struct("uploaded_at", "file_id")
+    age = F.row_number().over(Window.partitionBy(*ADVERTISER).orderBy(stamp.desc()))
 
     def update(files: DataFrame, version: int) -> None:
         senders = files.select(*FILE, *ADVERTISER, "uploaded_at")
         outcomes = materialize(plan_uploads(files, budget).join(senders, list(FILE)))
-        place = f"row_number() {over(ADVERTISER, [f'{age} DESC'])}"
-        newest = with_columns(accepted(outcomes), place=place).where("place = 1")
-        stored = table.read().groupBy(*ADVERTISER).agg(*named(stored=f"max({age})"))
+        newest = accepted(outcomes).withColumn("age", age).where("age = 1")
+        stored = table.read().groupBy(*ADVERTISER).agg(F.max(stamp).alias("stored"))
         compared = newest.join(stored, list(ADVERTISER), "left")
-        newer = compared.where(f"stored IS NULL OR {age} > stored")
+        newer = compared.where(F.isnull("stored") | (stamp > F.col("stored")))
         unusable = refused(outcomes, [*FILE, *ADVERTISER])
         writes = [
             partial(table.replace, recommend(newer), version),

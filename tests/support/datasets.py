@@ -38,7 +38,7 @@ def read_tables(folder):
 
 
 class Dataset:
-    """A folder of input tables, with each table's rows as an attribute and what follows from them."""
+    """A folder of input tables: each table's rows as an attribute, and what follows from them."""
 
     def __init__(self, folder):
         self.dir = str(folder)

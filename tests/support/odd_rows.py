@@ -16,11 +16,12 @@ ODD_NUMBERS = (
 ODD_DATES = (
     "2024-02-29", "2023-02-29", "2024-3-7", "2024", " 2024-03-07", "2024-03-07 ", "2024-03-07\n",
     "2024-03-07T00:00:00", "2024-03-07 06:00", "2024-03-07 24:00:00", "2024-03-07 23:59:60",
-    "2024-03-07 06:00:00Z", "2024-03-07 06:00:00.5", "0000-01-01", "3/7/2024", "today", "null", None,
-    "2018-11-04 00:30:00", "1500-03-01", "9999-12-31 23:59:59",
+    "2024-03-07 06:00:00Z", "2024-03-07 06:00:00.5", "0000-01-01", "3/7/2024", "today", "null",
+    None, "2018-11-04 00:30:00", "1500-03-01", "9999-12-31 23:59:59",
 )
 ODD_CHANNELS = (
-    "Email", "email", " EMAIL ", "a.b", "`q`", "Revenue", "period", "x,\"y\"", "two\nlines", "back\\",
+    "Email", "email", " EMAIL ", "a.b", "`q`", "Revenue", "period",
+    'x,"y"', "two\nlines", "back\\",
     "Vid\u00e9o", "Vide\u0301o", "\uff5e", "\U0001f4c8", " ", "na", "it's", "${user.name}",
 )
 ODD_FILES = (
@@ -32,7 +33,8 @@ ODD_FILES = (
     f"{HEADER}\n{GOOD_RECORDS}",
     f"\ufeff\n  \n{HEADER}\n\n{GOOD_RECORDS}   ".replace("\n", "\r\n"),
     f'\ufeff"Date",Channel_Used,Acquisition_Cost,"R"OI\n{GOOD_RECORDS}',
-    f'{HEADER},ROI,Note\n2024-01-01,"a""b"c"d,1,2,junk,"x,\r\n\n""y"\n2024-01-02,e"f,3,1\n,,,\n""\n',
+    f"{HEADER},ROI,Note\n"
+    + '2024-01-01,"a""b"c"d,1,2,junk,"x,\r\n\n""y"\n2024-01-02,e"f,3,1\n,,,\n""\n',
     f'{HEADER}\n{GOOD_RECORDS}2024-01-03,"Email,1,1\n',
     f'{HEADER}\n{GOOD_RECORDS}2024-01-03,Email,1,"1""',
     f"{HEADER}\n{GOOD_RECORDS}2024-01-03,Email,1,1,\n",
@@ -78,10 +80,10 @@ def _histories():
         "nothing helps": [(_day(n), c, f"{n + 1}", f"{50 / (n + 1) ** 2 - 1:.2f}")
             for n in range(6) for c in "AB"],
         "twins": [(_day(n), c, f"{10 * n + 5}", "2") for n in range(11) for c in "ABC"],
-        "credit of exactly one": [(_day(300), "Shared", cost, "0") for cost in ("0.7", "0.2", "-1.9")]
+        "credit of exactly one": [(_day(300), "Shared", c, "0") for c in ("0.7", "0.2", "-1.9")]
         + busy(map(_day, range(120)), "AB"),
         "covers that credit": [(_day(300), "Shared", "500", "1")],
-        "spend cancels": [(_day(n), "A", cost, "1") for n, cost in enumerate(("0.1", "0.2", "-0.3"))],
+        "spend cancels": [(_day(n), "A", c, "1") for n, c in enumerate(("0.1", "0.2", "-0.3"))],
         "more channels than periods": busy(map(_day, range(3)), ODD_CHANNELS),
         "hourly": busy([f"{_day(n // 9)} {n % 9:02}:{n:02}:07" for n in range(40)], "AB"),
         "odd costs": [(_day(n), "A", cost, "1") for n, cost in enumerate(ODD_NUMBERS)],
@@ -146,7 +148,8 @@ def _requests():
     january, forever = (date(2024, 1, 1), date(2024, 1, 31)), (date(1, 1, 2), date(9999, 12, 31))
     requests = [(-1, budget, *january) for budget in (None, 0.0, -0.0, 0.01, 0.125, -5.0, 900.0)]
     requests += [(-number, 21.81, *forever) for number in range(1, 20)]
-    requests += [(-1, 5.0, *ends) for ends in (january[::-1], (None, january[1]), (january[0], None))]
+    undated = (january[::-1], (None, january[1]), (january[0], None))
+    requests += [(-1, 5.0, *ends) for ends in undated]
     requests += [(-12, 0.2, *january), (-12, 0.295, *january), (-2, -1.0, january[0], january[0])]
     names = ("advertiser_id", "budget", "start_date", "end_date")
     return [
@@ -220,8 +223,9 @@ def odd_tables():
         "advertisers": [
             {"advertiser_id": -n, "advertiser_name": "x", "industry": industry, "agency_id": agency}
             for n, industry, agency in [
-                (1, "odd", -1), (2, "flat", -2), (3, "odd", -3), (4, "flat", -2), (5, "unknown", None),
-                (6, None, -1), (9, "all", -1), (10, "odd", -1), (13, "odd", -1), (500, "idle", -4),
+                (1, "odd", -1), (2, "flat", -2), (3, "odd", -3), (4, "flat", -2),
+                (5, "unknown", None), (6, None, -1), (9, "all", -1), (10, "odd", -1),
+                (13, "odd", -1), (500, "idle", -4),
             ]
         ],
         "channel_catalog": [{"channel": name, "channel_group": "odd"} for name in ("EMAIL", "a")],

@@ -56,7 +56,8 @@ def test_reports_use_the_latest_requested_budget(spark, data, tmp_path):
 
 def test_a_rerun_replaces_the_reports(spark, tmp_path):
     for key in (1, 2):
-        Dataset.write(tmp_path, campaigns=[campaign("2024-01-01", "A", "1", "1", advertiser_id=key)])
+        row = campaign("2024-01-01", "A", "1", "1", advertiser_id=key)
+        Dataset.write(tmp_path, campaigns=[row])
         advertisers.advertiser_budget_reports(spark, str(tmp_path), f"{tmp_path}/out")
     stored = spark.read.parquet(f"{tmp_path}/out/recommendation")
     assert_rows(stored, [(2, "A", 0.0, "0.000", 1e6, 1e6)])

@@ -1,4 +1,5 @@
 import pytest
+from pyspark.errors import AnalysisException
 
 from spendcurve import cli
 from tests.support.compare import assert_rows
@@ -10,8 +11,9 @@ def shared_session(spark, monkeypatch):
 
 
 def test_report_on_a_csv_with_other_headers(spark, tmp_path, capsys):
-    (tmp_path / "in.csv").write_text("Date,Medium,Acquisition_Cost,ROI\n1/2/2024,A,1,1\n1/3/2024,A,9,1")
-    options = ["--budget", "250", "--month-first", "--channel-used-header", "Medium"]
+    text = "Date,Medium,Acquisition_Cost,ROI\n1/2/2024,A,1,1\n1/3/2024,A,9,1"
+    (tmp_path / "in.csv").write_text(text)
+    options = ["--budget", "250", "--date-format", "M/d/yyyy", "--channel-used-header", "Medium"]
     cli.main(["report", f"{tmp_path}/in.csv", f"{tmp_path}/out", *options])
     stored = spark.read.parquet(f"{tmp_path}/out/recommendation")
     assert_rows(stored.select("channel", "recommended_budget"), [("A", 250.0)])
@@ -23,6 +25,13 @@ def test_a_table_job_takes_its_parameters_as_options(spark, odd_data, tmp_path):
     assert_rows(spark.read.parquet(f"{tmp_path}/sweep").select("budget").distinct(), [(5,), (50,)])
 
 
+def test_saving_never_replaces_an_existing_folder(odd_data, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(AnalysisException, match="already exists"):
+        cli.main(["table_shape", odd_data.dir, "--save", str(tmp_path)])
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_unreadable_input_ends_with_a_message(tmp_path, capsys):
     with pytest.raises(SystemExit) as stop:
         cli.main(["report", f"{tmp_path}/absent.csv", f"{tmp_path}/out"])
@@ -32,3 +41,7 @@ def test_unreadable_input_ends_with_a_message(tmp_path, capsys):
 def test_help_lists_every_job():
     listing = cli.build_parser().format_help()
     assert all(name in listing for name in cli.table_jobs())
+
+
+def test_every_command_returns_a_table():
+    assert {job.__annotations__["return"] for job in cli.table_jobs().values()} == {"DataFrame"}

@@ -102,3 +102,15 @@ def test_bootstrap_intervals_agree_with_plain_resampling(spark, data, settings):
 
     settings({"spark.sql.shuffle.partitions": "7"})
     assert_rows(diagnostics.bootstrap_coefficient_intervals(spark, data.dir), rows, 1, 1e-10)
+
+
+def test_residual_diagnostics(spark, data):
+    expected = []
+    for key, model in data.models.items():
+        residuals, revenue = model.y - model.fitted, np.abs(model.y).sum()
+        rmse = naive.rmse(residuals)
+        relative = np.abs(residuals).sum() / revenue if revenue else None
+        steps = (np.diff(residuals) ** 2).sum()
+        persistence = steps / (residuals**2).sum() if rmse > 0.01 else None
+        expected.append((key, model.n, rmse, relative, persistence))
+    assert_rows(diagnostics.residual_diagnostics(spark, data.dir), expected, 1)

@@ -12,9 +12,10 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 from pyspark.errors import PySparkException
 
-from spendcurve.operators.models import coefficients, fit_models, lookup_coefs
-from spendcurve.operators.moments import Moments, partial_moments
-from spendcurve.operators.ridge import solve_nonnegative
+from spendcurve.modelling.models import coefficients, fit_models
+from spendcurve.modelling.moments import Moments, partial_moments
+from spendcurve.modelling.ridge import solve_nonnegative
+from spendcurve.modelling.scoring import lookup_coefs
 from tests.support import naive
 from tests.support.compare import assert_rows
 
@@ -124,7 +125,7 @@ def test_the_penalty_must_be_positive(spark):
 def test_an_unknown_channel_scores_zero_or_fails(spark):
     model = spark.sql("SELECT map('a', 2D) AS coefs")
     lines = spark.sql("SELECT explode(array('a', 'A')) AS channel")
-    found = lookup_coefs(lines, model, [], spread="channel")
+    found = lookup_coefs(lines, model, [], spread=["channel"])
     assert_rows(found.select("channel", "known_channel", "coef"), [("a", True, 2), ("A", False, 0)])
     with pytest.raises(PySparkException, match="no coefficient for channel A"):
-        lookup_coefs(lines, model, [], spread="channel", strict=True).collect()
+        lookup_coefs(lines, model, [], spread=["channel"], strict=True).collect()

@@ -2,71 +2,98 @@ import random
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from spendcurve.functions import dates, formatting, money, parsing
-from spendcurve.functions.sql import distinct_names, double, named, string
+from spendcurve.functions.columns import compute_once, distinct_names, exact_column
 from tests.support import naive
 from tests.support.compare import assert_rows
 from tests.support.odd_rows import ODD_CHANNELS, ODD_DATES, ODD_NUMBERS
 
 
-def _value(spark, expression):
-    return spark.sql(f"SELECT {expression}").first()[0]
+def _value(spark, column):
+    return spark.range(1).select(column).first()[0]
+
+
+def _number(value):
+    return F.lit(value).cast("double")
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_text_is_read_the_same_in_either_sql_mode(spark, settings, ansi):
     settings({"spark.sql.ansi.enabled": ansi})
-    texts = [*ODD_NUMBERS, *ODD_DATES, "12/31/2024", "13/1/2024", "1/1/0000"]
-    result = spark.createDataFrame([(text,) for text in texts], "text STRING").selectExpr(
+    texts = [*ODD_NUMBERS, *ODD_DATES, "12/31/2024", "13/1/2024", "1/1/0000", "001/2/2024"]
+    result = spark.createDataFrame([(text,) for text in texts], "text STRING").select(
         "text",
         parsing.parse_number("text"),
         parsing.parse_period("text"),
-        parsing.parse_period("text", month_first=True),
+        parsing.parse_period(parsing.month_first_to_iso("text")),
     )
-    assert_rows(result, [(t, naive.number(t), naive.period(t), naive.period(t, True)) for t in texts])
+    expected = [(t, naive.number(t), naive.period(t), naive.period(t, True)) for t in texts]
+    assert_rows(result, expected)
 
 
 def test_random_text_is_a_number_exactly_when_decimal_says_so(spark):
     dice, characters = random.Random(0), "0011223..++--eE  dfxpN\t\n\0,"
     texts = {"".join(dice.choices(characters, k=dice.randint(1, 6))) for _ in range(30_000)}
     rows = spark.createDataFrame([(text,) for text in texts], "text STRING")
-    result = rows.selectExpr("text", parsing.parse_number("text"))
-    assert_rows(result, [(text, naive.number(text)) for text in texts])
+    result = rows.select("text", parsing.parse_number("text"), parsing.parse_currency("text"))
+    assert_rows(result, [(t, naive.number(t), naive.number(t.replace(",", ""))) for t in texts])
+
+
+@pytest.mark.parametrize(
+    ("text", "expected"), [("-$1,234.50", -1234.5), (" $-12 ", -12.0), ("€5", None)]
+)
+def test_currency(spark, text, expected):
+    assert _value(spark, parsing.parse_currency(F.lit(text))) == expected
+
+
+@pytest.mark.parametrize(
+    ("text", "date_format", "expected"),
+    [
+        # The test session's time zone skipped this half hour.
+        ("2018-11-04T00:30:00", None, datetime(2018, 11, 4, 0, 30)),
+        ("4.11.2018 00:30", "d.M.yyyy HH:mm", datetime(2018, 11, 4, 0, 30)),
+        ("1/2/2021", "M/d/yyyy", datetime(2021, 1, 2)),
+        ("2/30/2021", "M/d/yyyy", None),
+        ("2021-01-02", "M/d/yyyy", None),
+    ],
+)
+def test_period(spark, text, date_format, expected):
+    assert _value(spark, parsing.parse_period(F.lit(text), date_format)) == expected
 
 
 @pytest.mark.parametrize(
-    ("expression", "expected"),
+    ("function", "numbers", "options", "expected"),
     [
-        (parsing.parse_currency("'-$1,234.50'"), -1234.5),
-        (parsing.parse_currency("' $-12 '"), -12.0),
-        (parsing.parse_currency("'€5'"), None),
-        (parsing.parse_period("'2018-11-04T00:30:00'"), datetime(2018, 11, 4, 0, 30)),
-        (parsing.clip_roi("-1.5D"), -1.0),
-        (parsing.clip_roi("double(NULL)"), None),
-        (parsing.clip_roi("-0.7D", floor=-0.5), -0.5),
-        (parsing.derive_revenue("10D", "2.5D"), 35.0),
-        (money.round_cents("0.125D"), 0.12),
-        (money.round_cents("1.015D"), 1.01),
-        (money.net_roi("15D", "10D"), 0.5),
-        (money.net_roi("15D", "-10D"), None),
-        (money.gross_roi("15D", "0D"), None),
-        (formatting.money_text("2.675D"), "$2.67"),
-        (formatting.money_text("-1234.5D"), "$-1,234.50"),
-        (formatting.money_text("-0.001D"), "$0.00"),
-        (formatting.gain_text("0.523D"), "+$0.52"),
-        (formatting.fixed_text("1234.56789D", 3), "1234.568"),
-        (formatting.fixed_text("double(NULL)", 3), None),
-        (formatting.percent_text("6.25D"), "6.2%"),
-        (dates.start_of("week", "TIMESTAMP_NTZ '2023-01-01 23:00:00'"), date(2022, 12, 26)),
-        (dates.month_start(dates.month_number("DATE '0001-12-31'")), date(1, 12, 1)),
-        (double(1e-7), 1e-7),
-        (f"array({', '.join(map(string, ODD_CHANNELS))})", list(ODD_CHANNELS)),
+        (parsing.clip_roi, [-1.5], {}, -1.0),
+        (parsing.clip_roi, [None], {}, None),
+        (parsing.clip_roi, [-0.7], {"floor": -0.5}, -0.5),
+        (parsing.derive_revenue, [10, 2.5], {}, 35.0),
+        (money.round_cents, [0.125], {}, 0.12),
+        (money.round_cents, [1.015], {}, 1.01),
+        (money.net_roi, [15, 10], {}, 0.5),
+        (money.net_roi, [15, -10], {}, None),
+        (money.gross_roi, [15, 0], {}, None),
+        (formatting.money_text, [2.675], {}, "$2.67"),
+        (formatting.money_text, [-1234.5], {}, "$-1,234.50"),
+        (formatting.money_text, [-0.001], {}, "$0.00"),
+        (formatting.gain_text, [0.523], {}, "+$0.52"),
+        (formatting.fixed_text, [1234.56789], {"decimals": 3}, "1234.568"),
+        (formatting.fixed_text, [None], {"decimals": 3}, None),
+        (formatting.percent_text, [6.25], {}, "6.2%"),
     ],
-    ids=lambda value: str(value)[:20],
 )
-def test_expression(spark, expression, expected):
-    assert _value(spark, expression) == expected
+def test_function_of_numbers(spark, function, numbers, options, expected):
+    assert _value(spark, function(*map(_number, numbers), **options)) == expected
+
+
+def test_calendar_buckets(spark):
+    sunday_night = F.lit("2023-01-01 23:00:00").cast("timestamp_ntz")
+    assert _value(spark, dates.start_of("week", sunday_night)) == date(2022, 12, 26)
+    assert _value(spark, dates.start_of("day", sunday_night)) == date(2023, 1, 1)
+    december = dates.month_number(F.to_date(F.lit("0001-12-31")))
+    assert _value(spark, dates.month_start(december)) == date(1, 12, 1)
 
 
 @pytest.mark.parametrize(
@@ -84,8 +111,20 @@ def test_expression(spark, expression, expected):
 )
 def test_money_sums_are_exact_at_any_size(spark, amounts, expected):
     rows = spark.createDataFrame([(amount,) for amount in amounts], "amount DOUBLE")
-    assert rows.agg(*named(total=money.money_sum("amount"))).first().total == expected
+    assert rows.agg(money.money_sum("amount")).first()[0] == expected
 
 
 def test_distinct_names_never_clash():
     assert distinct_names(["a", "A_3", "A", "b"], reserved=["B"]) == ["a", "A_3", "A_3_3", "b_4"]
+
+
+def test_any_channel_can_name_a_column(spark):
+    names = distinct_names(ODD_CHANNELS)
+    row = spark.range(1).select(*map(F.lit, ODD_CHANNELS)).toDF(*names)
+    assert_rows(row.select(*map(exact_column, names)), [ODD_CHANNELS])
+
+
+def test_a_filter_does_not_repeat_a_column_that_is_computed_once(spark):
+    rows = compute_once(spark.range(9), root=F.sqrt("id")).where("root > 1 AND root < 2")
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("SQRT") == 1
+    assert_rows(rows.select("id"), [(2,), (3,)])

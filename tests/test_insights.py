@@ -82,6 +82,26 @@ def test_reallocation_vs_history(spark, data):
     assert_rows(insights.reallocation_vs_history(spark, data.dir), expected, 2)
 
 
+def _best_within(coefs, budget, lower, upper):
+    def spends(level):
+        return np.clip(coefs * level - 1, lower, upper)
+
+    return spends(naive.highest_level(lambda level: spends(level).sum() <= budget))
+
+
+def test_gradual_reallocation(spark, data):
+    expected = []
+    for key, model in data.models.items():
+        facts = naive.group(model.facts, "channel")
+        totals = [float(naive.total(facts[channel], "cost")) for channel in model.channels]
+        now = np.maximum(totals, 0) / model.n
+        best = _best_within(model.coefs, now.sum(), 0.7 * now, 1.3 * now)
+        assert model.coefs @ np.log1p(best) >= model.coefs @ np.log1p(now) * (1 - 1e-12)
+        columns = (now, best, model.coefs * np.log1p(now), model.coefs * np.log1p(best))
+        expected += [(key, *row) for row in zip(model.channels, *columns)]
+    assert_rows(insights.gradual_reallocation(spark, data.dir), expected, 2)
+
+
 def test_period_allocation_regret(spark, data):
     expected = []
     for key, model in data.models.items():

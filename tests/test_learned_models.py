@@ -29,9 +29,11 @@ def _spends(dice, n_days, n_channels):
 
 def test_curve_plans_spend_the_budget_at_equal_marginal_returns(spark, data):
     rows = variants.saturation_shape_fit(spark, data.dir).collect()
-    assert sorted(row[:2] for row in rows) == sorted(naive.group(data.facts, "advertiser_id", "channel"))
+    channels = naive.group(data.facts, "advertiser_id", "channel")
+    assert sorted(row[:2] for row in rows) == sorted(channels)
     for own in naive.group(rows, "advertiser_id").values():
-        ceiling, half, spend = np.array([(r.ceiling, r.half_saturation, r.optimal_spend) for r in own]).T
+        curves = [(row.ceiling, row.half_saturation, row.optimal_spend) for row in own]
+        ceiling, half, spend = np.array(curves).T
         margins = ceiling * half / (spend + half) ** 2
         assert min(ceiling) >= 0 and min(spend) >= 0
         assert spend.sum() == pytest.approx(own[0].budget, abs=1e-6)

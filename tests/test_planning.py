@@ -2,8 +2,8 @@
 
 import pytest
 
+from spendcurve.modelling.models import coefficients
 from spendcurve.operators import allocation, reports
-from spendcurve.operators.models import coefficients
 from spendcurve.operators.planning import by_channel, plan_budgets
 from tests.support.compare import assert_rows
 
@@ -53,5 +53,6 @@ def test_report_tables(spark):
 
 
 def test_a_trillion_lots_are_not_listed_one_by_one(spark):
-    plan = allocation.allocate_lots(coefficients(_model(spark, (1, 1, 0), 1e12 + 1)), [], lot_size=1)
+    channels = coefficients(_model(spark, (1, 1, 0), 1e12 + 1))
+    plan = allocation.allocate_lots(channels, [], lot_size=1)
     assert_rows(plan.drop("coef"), [("a", 500_000_000_001), ("b", 500_000_000_000), ("c", 0)])

@@ -5,6 +5,7 @@ from datetime import datetime
 import pytest
 from pyspark.errors import PySparkException
 
+from spendcurve.operators import planning
 from spendcurve.plans import portfolio
 from spendcurve.sources.campaign_csv import HEADERS, InputError, campaign_fields, scan_csv
 from tests.support import naive
@@ -58,7 +59,8 @@ def test_budget_report(spark, data, tmp_path):
     for model in data.portfolio:
         plan, k = naive.plan(model.coefs), len(model.coefs)
         past = [naive.total(data.facts, name) for name in ("cost", "revenue")]
-        shared = plan.revenue, plan.even_revenue, plan.gain, model.r2, *past, naive.net_roi(data.facts)
+        past.append(naive.net_roi(data.facts))
+        shared = plan.revenue, plan.even_revenue, plan.gain, model.r2, *past
         for channel, mroi, spend in zip(model.channels, model.coefs / 101, plan.optimal):
             shown = naive.text(mroi, "{:.3f}"), naive.cents(spend), naive.cents(plan.even)
             expected.append((channel, mroi, *shown, *shared))
@@ -105,9 +107,10 @@ def test_wide_frame_and_input_summary(spark, csv_file, tmp_path):
 def test_wide_frame_keeps_clashing_channels_apart(spark, csv_file, tmp_path):
     channels = ("Email", "Revenue", "a.b", "email", "period")
     text = HEADER + "".join(f"1/2/2021,{name},{n},0\n" for n, name in enumerate(channels))
-    portfolio.prepare_from_csv(spark, csv_file(text), str(tmp_path), month_first=True)
+    portfolio.prepare_from_csv(spark, csv_file(text), str(tmp_path), date_format="M/d/yyyy")
     frame = spark.read.parquet(f"{tmp_path}/model_frame")
-    assert frame.columns == ["period", "Email", "Revenue_2", "a.b", "email_4", "period_5", "Revenue"]
+    spend_columns = ["Email", "Revenue_2", "a.b", "email_4", "period_5"]
+    assert frame.columns == ["period", *spend_columns, "Revenue"]
     assert_rows(frame, [(datetime(2021, 1, 2), 0, 1, 2, 3, 4, 10)])
 
 
@@ -121,7 +124,8 @@ def test_a_run_without_a_model_leaves_no_stale_report(spark, csv_file, tmp_path,
 
 
 def test_a_plan_that_breaks_its_budget_gives_no_report(spark, csv_file, tmp_path, monkeypatch):
-    monkeypatch.setattr("spendcurve.operators.planning.optimal_spend", lambda *_: "budget")
+    monkeypatch.setattr(planning, "optimal_spend", lambda coef, budget, *_: budget)
+    monkeypatch.setattr(planning, "_plan_lines", planning._plan_lines.__wrapped__)
     assert portfolio.report_from_csv(spark, csv_file(DIRTY), 10.0, str(tmp_path)).isEmpty()
     assert_rows(spark.read.parquet(f"{tmp_path}/no_report"), [("infeasible_plan",)])
 
@@ -157,7 +161,8 @@ def test_every_absent_column_is_named(spark, csv_file):
         'ROI,Note,Acquisition_Cost,Channel_Used,Date\n2,"a ""q"", b","$1,000", A ,today\n3\n',
         '\ufeffDate,Channel_Used,Acquisition_Cost,ROI\r\ntoday, A ,"$1,000",2\r\n\r\n,,,3\r\n',
         '\ufeff"Date",Channel_Used,Acquisition_Cost,ROI\ntoday, A ,"$1,000",2\n,,"",3',
-        ',roi,ROI,ROI,Cost,Date,Channel_Used,Acquisition_Cost\n0,8,2,9,5,today, A ,"$1,000"\n1,8,3\n',
+        ",roi,ROI,ROI,Cost,Date,Channel_Used,Acquisition_Cost\n"
+        + '0,8,2,9,5,today, A ,"$1,000"\n1,8,3\n',
         '\nDate,Channel_Used,Acquisition_Cost,ROI\ntoday, A ,"$1,000",2\n  \n,,,3\n',
     ],
     ids=["reordered", "marked", "marked and quoted", "repeated names", "blank lines"],

@@ -24,7 +24,8 @@ def test_quantile_estimates_lie_near_their_rank(spark, data):
         for measure in ("cost", "roi")
     }
     result = profiles.approx_cost_roi_quantiles(spark, data.dir)
-    wanted = [(*key, pct, len(own)) for key, own in values.items() for pct in (5, 25, 50, 75, 95, 99)]
+    percentiles = (5, 25, 50, 75, 95, 99)
+    wanted = [(*key, pct, len(own)) for key, own in values.items() for pct in percentiles]
     assert_rows(result.drop("estimate"), wanted)
     for channel, measure, pct, n, estimate in result.collect():
         own, leeway = values[channel, measure], 0.005 * n + 1
@@ -36,7 +37,8 @@ def test_distinct_estimates_lie_near_the_true_counts(spark, data):
     groups = naive.group(data.facts, "channel", lambda fact: fact.period.isoformat()[:7])
     groups |= naive.group(data.facts, "channel", lambda fact: "all")
     rows = profiles.approx_active_campaigns(spark, data.dir).collect()
-    assert sorted(row[:3] for row in rows) == sorted((*key, len(own)) for key, own in groups.items())
+    sizes = [(*key, len(own)) for key, own in groups.items()]
+    assert sorted(row[:3] for row in rows) == sorted(sizes)
     for row in rows:
         for estimate, field in zip(row[3:], ("campaign_id", "advertiser_id")):
             exact = len({getattr(fact, field) for fact in groups[row[:2]]} - {None})
@@ -60,7 +62,8 @@ def _check_clusters(spark, data):
         points = np.array([mixes[row.advertiser_id] for row in rows])
         labels = np.array([row.cluster_no for row in rows])
         assert set(labels) == set(range(min(6, len(np.unique(points.round(12), axis=0)))))
-        distances = _distances(points, [points[labels == n].mean(axis=0) for n in sorted(set(labels))])
+        centres = [points[labels == n].mean(axis=0) for n in sorted(set(labels))]
+        distances = _distances(points, centres)
         own = distances[np.arange(len(rows)), labels]
         np.testing.assert_allclose([row.distance for row in rows], own, atol=1e-9)
         assert np.mean(own <= distances.min(axis=1) + 0.001) >= 0.99
@@ -111,7 +114,8 @@ def test_imputation_beats_the_plain_median_on_the_holdout(spark, larger_data):
     known = [fact for fact in larger_data.facts if not _held_out(fact)]
     groups = {None: known, **naive.group(known, "advertiser_id", "channel")}
     medians = {key: float(statistics.median(f.roi for f in own)) for key, own in groups.items()}
-    rows = profiles.missing_roi_imputation(spark, larger_data.dir).where("kind = 'holdout'").collect()
+    result = profiles.missing_roi_imputation(spark, larger_data.dir)
+    rows = result.where("kind = 'holdout'").collect()
     plain = [medians.get((row.advertiser_id, row.channel), medians[None]) for row in rows]
     actual, predicted = np.array([row[-2:] for row in rows]).T
     assert len(rows) > 1000
@@ -122,6 +126,7 @@ def test_imputation_never_sees_a_held_out_roi(spark, tmp_path):
     rows = [campaign(f"2024-01-{day}", "A", "1", "99") for day in (10, 20, 30)]
     alone = profiles.missing_roi_imputation(spark, Dataset.write(tmp_path, campaigns=rows).dir)
     assert_rows(alone.select("predicted_roi"), [(0.0,)] * 3)
-    Dataset.write(tmp_path, campaigns=[*rows, campaign("2024-01-11", "B", "1", "2", advertiser_id=2)])
+    known = campaign("2024-01-11", "B", "1", "2", advertiser_id=2)
+    Dataset.write(tmp_path, campaigns=[*rows, known])
     informed = profiles.missing_roi_imputation(spark, str(tmp_path))
     assert_rows(informed.selectExpr("round(predicted_roi, 2)"), [(2.0,)] * 3)

@@ -44,7 +44,8 @@ def test_financial_summary(spark, data):
     expected = []
     for key, _, budget, plan in _answered(data):
         revenues = plan.revenue, plan.even_revenue
-        returns = [naive.text(revenue / budget if budget else None, "{:.2f}") for revenue in revenues]
+        ratios = [revenue / budget if budget else None for revenue in revenues]
+        returns = [naive.text(ratio, "{:.2f}") for ratio in ratios]
         expected += [
             (key, 1, "Projected Incremental Revenue", *map(naive.money, revenues)),
             (key, 2, "Total Budget Invested", naive.money(budget), naive.money(budget)),
@@ -54,6 +55,34 @@ def test_financial_summary(spark, data):
     assert_rows(requests.financial_summary(spark, data.dir), expected, 2)
 
 
+def test_daily_plans_spend_each_budget_over_its_days(spark, data):
+    models = naive.fit_each(naive.group(data.facts, "advertiser_id"), when=naive.day)
+    expected = []
+    for request in data.budget_requests:
+        model, budget = models.get(request.advertiser_id), naive.budget_of(request)
+        first, last = request.start_date, request.end_date
+        if not (model and budget >= 0 and first and last and first <= last):
+            continue
+        n_days = (last - first).days + 1
+        spends = naive.split(model.coefs, budget / n_days)
+        revenues = model.coefs * np.log1p(spends)
+        for channel, spend, revenue in zip(model.channels, spends, revenues):
+            totals = n_days * spend, n_days * revenue
+            expected.append((request.request_id, channel, n_days, spend, *totals))
+    assert_rows(requests.daily_request_plans(spark, data.dir), expected, 2)
+
+
+def test_plan_extrapolation(spark, data):
+    expected = []
+    for key, model, _, plan in _answered(data):
+        highest = np.maximum(model.spend.max(axis=0), 0)
+        projected = model.coefs * np.log1p(plan.optimal)
+        untested = np.maximum(projected - model.coefs * np.log1p(highest), 0)
+        lines = zip(model.channels, plan.optimal, highest, projected, untested)
+        expected += [(key, *line) for line in lines]
+    assert_rows(requests.plan_extrapolation(spark, data.dir), expected, 2)
+
+
 def test_plan_line_mroi(spark, data):
     models = {row.request_id: data.models.get(row.advertiser_id) for row in data.budget_requests}
     expected = []
@@ -72,7 +101,8 @@ def _projection(model, lines):
         return "unknown_channel", None, None, None, None
     if any(line.planned_spend is None or line.planned_spend < 0 for line in lines):
         return "bad_spend", None, None, None, None
-    spends = [sum(line.planned_spend for line in lines if line.channel == c) for c in model.channels]
+    own = naive.group(lines, "channel")
+    spends = [sum(line.planned_spend for line in own.get(c, [])) for c in model.channels]
     spent, earned = sum(spends), model.coefs @ np.log1p(spends)
     best = naive.plan(model.coefs, spent).revenue
     return "ok", spent, earned, earned / spent if spent else None, best

@@ -1,12 +1,15 @@
 """Properties of the physical plans that decide whether the jobs hold up on large, skewed data."""
 
 import re
+from datetime import datetime, timedelta
 from itertools import accumulate
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
-from spendcurve.operators.skew import attach, explode_range, running_totals
+from spendcurve.operators.rollups import number_periods
+from spendcurve.operators.skew import attach, explode_range, keep_keys, running_totals
 from spendcurve.plans import advertisers, diagnostics, history, profiles, requests, uploads
 from spendcurve.sources.workspace import materialize, shared_dir
 from tests.support.compare import assert_rows
@@ -19,12 +22,14 @@ def _final_plan(rows):
 
 @pytest.fixture
 def whole_plans(settings):
-    settings({"spark.sql.maxMetadataStringLength": "1000", "spark.sql.debug.maxToStringFields": "99"})
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    settings({"spark.sql.debug.maxToStringFields": "99"})
 
 
 def test_running_totals_split_a_dominant_group_and_stay_exact(spark, many_tasks):
-    rows = spark.range(6000).selectExpr("IF(id < 3000, NULL, id % 7) AS key", "id", "id / 100 AS cost")
-    result = running_totals(rows, ["key"], ["-id"], spent="cost")
+    half_null = "IF(id < 3000, NULL, id % 7) AS key"
+    rows = spark.range(6000).selectExpr(half_null, "id", "id / 100 AS cost")
+    result = running_totals(rows, ["key"], [F.desc("id")], spent="cost")
     expected = []
     for key in (None, *range(7)):
         ids = [n for n in reversed(range(6000)) if key == (None if n < 3000 else n % 7)]
@@ -46,13 +51,34 @@ def test_attach_lets_spark_split_a_hot_key_even_before_an_aggregation(spark, man
     )
     rows = spark.range(0, 90_000, 1, 8).selectExpr("IF(id % 2 = 0, 0, id % 1000) AS key", "id")
     sizes = rows.groupBy("key").count()
-    joined = attach(rows, sizes, ["key"], spread="id").groupBy("key").max("count", "id")
+    joined = attach(rows, sizes, ["key"], spread=["id"]).groupBy("key").max("count", "id")
     assert "skew=true" in _final_plan(joined)
     assert_rows(joined.select("key", "`max(count)`"), sizes.collect())
 
 
+@pytest.mark.parametrize("spread", [[], ["id"]])
+@pytest.mark.parametrize(("limit", "is_broadcast"), [(3, True), (2, False)])
+def test_keys_are_broadcast_only_if_they_are_few(
+    spark, many_tasks, monkeypatch, spread, limit, is_broadcast
+):
+    monkeypatch.setattr("spendcurve.operators.skew.MAX_BROADCAST_KEYS", limit)
+    rows = spark.range(20).selectExpr("nullif(id % 5, 0) AS key", "id")
+    keys = spark.createDataFrame([(None,), (2,), (9,)], "key BIGINT")
+    kept = keep_keys(rows, keys, spread)
+    assert ("BroadcastHashJoin" in _final_plan(kept)) == is_broadcast
+    assert_rows(kept, [(n % 5 or None, n) for n in range(20) if n % 5 in (0, 2)])
+
+
+def test_periods_are_numbered_across_weeks_and_for_a_null_segment(spark, many_tasks):
+    periods = [datetime(2024, 1, 1) + timedelta(hours=31 * n) for n in range(40)]
+    rows = [(key, period, channel) for key in (None, 1) for period in periods for channel in "ab"]
+    cells = spark.createDataFrame(rows, "key INT, period TIMESTAMP_NTZ, channel STRING")
+    numbered = number_periods(cells, ["key"]).select(*cells.columns, "position", "n_periods")
+    assert_rows(numbered, [(*row, periods.index(row[1]) + 1, 40) for row in rows])
+
+
 def test_a_long_range_is_unrolled_completely(spark):
-    numbers = explode_range(spark.range(1), "5L", "25005L", "n")
+    numbers = explode_range(spark.range(1), F.lit(5), F.lit(25_005), "n")
     assert_rows(numbers.select("n"), [(n,) for n in range(5, 25_006)])
 
 
@@ -91,7 +117,8 @@ def test_top_campaigns_are_cut_before_the_ranking_shuffle(spark, odd_data, whole
 
 
 def test_uploads_are_validated_without_a_shuffle_or_python(spark, odd_data):
-    assert not re.search("Exchange|Arrow|Python", _final_plan(uploads.upload_validation(spark, odd_data.dir)))
+    plan = _final_plan(uploads.upload_validation(spark, odd_data.dir))
+    assert not re.search("Exchange|Arrow|Python", plan)
 
 
 def test_sketches_are_merged_instead_of_rescanning(spark, odd_data):

@@ -43,7 +43,8 @@ def test_scenario_gain(spark, data):
         plan = naive.plan(coefs, budget)
         revenues = plan.revenue, plan.even_revenue
         returns = [revenue / budget if budget else None for revenue in revenues]
-        expected.append((key, len(rows), (plan.optimal > 1e-6).sum(), *revenues, plan.gain, *returns))
+        n_funded = (plan.optimal > 1e-6).sum()
+        expected.append((key, len(rows), n_funded, *revenues, plan.gain, *returns))
         if np.ptp(coefs) == 0:
             all_equal.add(key)
     result = scenarios.scenario_gain(spark, data.dir)

@@ -73,11 +73,13 @@ def test_late_rows_update_their_total_and_malformed_ones_are_quarantined(spark,
         await_all(*totals.maintain_totals(feed(*rows), str(tmp_path)))
     stored = totals.totals_table(spark, str(tmp_path)).read()
     assert_rows(stored.select("n_facts", "total_spend"), [(3, 0.3), (1, 1.0)])
-    assert_rows(spark.read.parquet(f"{tmp_path}/quarantine").select("reason"), [("malformed_cost",)])
+    quarantine = spark.read.parquet(f"{tmp_path}/quarantine")
+    assert_rows(quarantine.select("reason"), [("malformed_cost",)])
 
 
 def test_copies_are_recognised_across_restarts(spark, feed, tmp_path):
-    first, respelt = campaign("2020-01-01", "A", "$1.00", "-1"), ("2020-01-01T00:00:00", "A", "1", "-7")
+    first = campaign("2020-01-01", "A", "$1.00", "-1")
+    respelt = ("2020-01-01T00:00:00", "A", "1", "-7")
     for rows in ([first], [campaign(*respelt), campaign(*respelt, record_id=2)]):
         await_all(facts.maintain_facts(feed(*rows), str(tmp_path)))
     assert_rows(spark.read.parquet(f"{tmp_path}/facts").select("record_id"), [(1,), (2,)])
@@ -103,7 +105,8 @@ def test_each_dropped_file_is_loaded_exactly_once(spark, tmp_path):
         (inbox / f"upload-{key}_advertiser-9.csv").write_bytes(content)
 
     def load():
-        await_all(uploads.maintain_upload_facts(spark, str(inbox), str(tmp_path), files_per_batch=1))
+        folders = str(inbox), str(tmp_path)
+        await_all(uploads.maintain_upload_facts(spark, *folders, files_per_batch=1))
 
     _stop_in_second_batch(load)
     load()

@@ -16,7 +16,8 @@ def _unusable(data):
         if (status := upload.verdict[0]) != "ok":
             reasons[upload.file_id] = status
         elif upload.file_id not in data.upload_models:
-            reasons[upload.file_id] = "spend_outside_log_domain" if upload.facts else "no_usable_rows"
+            reason = "spend_outside_log_domain" if upload.facts else "no_usable_rows"
+            reasons[upload.file_id] = reason
     return reasons
 
 
@@ -38,7 +39,8 @@ def test_random_text_is_split_as_a_character_by_character_reader_does(spark):
     validated = validate_uploads(spark.createDataFrame(list(map(vars, files)), schema))
     expected = list(map(naive.read_upload, files))
     assert {upload.verdict[0] for upload in expected} == {"ok", "unreadable", "malformed_number"}
-    assert_rows(validated.drop("date_format", "records"), [(u.file_id, *u.verdict) for u in expected])
+    verdicts = [(upload.file_id, *upload.verdict) for upload in expected]
+    assert_rows(validated.drop("date_format", "records"), verdicts)
     assert_rows(
         upload_facts(validated).select("file_id", "record_no", "channel"),
         [(u.file_id, fact.record_no, fact.channel) for u in expected for fact in u.facts],
@@ -62,7 +64,8 @@ def test_upload_ingest(spark, data, tmp_path):
     for _ in range(2):
         assert_rows(upload_ingest(spark, data.dir, out_dir), expected, 2)
     if rejected := [(u.file_id, u.verdict[0]) for u in data.uploads if u.verdict[0] != "ok"]:
-        assert_rows(spark.read.parquet(f"{out_dir}/quarantine").select("file_id", "status"), rejected)
+        quarantine = spark.read.parquet(f"{out_dir}/quarantine")
+        assert_rows(quarantine.select("file_id", "status"), rejected)
 
 
 def test_upload_budget_reports(spark, data, tmp_path):
@@ -75,7 +78,8 @@ def test_upload_budget_reports(spark, data, tmp_path):
             expected.append((key, channel, coef / 101, *budgets, *shared))
     assert_rows(uploads.upload_budget_reports(spark, data.dir, str(tmp_path)), expected, 2)
     assert_rows(spark.read.parquet(f"{tmp_path}/no_report"), _unusable(data).items())
-    assert spark.read.parquet(f"{tmp_path}/financial_summary").count() == 4 * len(data.upload_models)
+    summaries = spark.read.parquet(f"{tmp_path}/financial_summary")
+    assert summaries.count() == 4 * len(data.upload_models)
 
 
 def test_stream_latest_upload_plan(spark, data, tmp_path):
