@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from spendcurve.operators.skew import shuffle_width
+
 T = TypeVar("T")
 
 # How many numbers are gathered before they are solved or sent back together.
@@ -23,12 +25,16 @@ CHUNK_SIZE = 500_000
 
 
 class Block(NamedTuple):
-    """Periods of one segment: a matrix row per period, a column per channel, then the target."""
+    """Periods of one segment: a matrix row per period, a column per channel, then the target.
+
+    Each of the ``traits`` is an array with one further value per channel.
+    """
 
     key: tuple
     periods: np.ndarray
     channels: tuple[str, ...]
     matrix: np.ndarray
+    traits: list[np.ndarray]
 
 
 def by_segment(rows: DataFrame, by: Sequence[str], *order: str) -> DataFrame:
@@ -37,7 +43,7 @@ def by_segment(rows: DataFrame, by: Sequence[str], *order: str) -> DataFrame:
     The number of tasks is fixed, because Spark would merge them by their few bytes although what
     follows is arithmetic.
     """
-    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) if by else 1
+    n_tasks = shuffle_width(rows) if by else 1
     return rows.repartition(n_tasks, *by).sortWithinPartitions(*by, *order)
 
 
@@ -106,36 +112,43 @@ def _whole_runs(batches: Iterable[pa.RecordBatch], n_keys: int) -> Iterator[pa.R
     yield from held
 
 
+def _blocks(batch: pa.RecordBatch, n_keys: int) -> Iterator[Block]:
+    period, channel, *numbers = batch.columns[n_keys:]
+    period, value, target, *traits = (c.to_numpy(zero_copy_only=False) for c in (period, *numbers))
+    channel = channel.dictionary_encode()
+    names, ranks = np.unique(channel.dictionary.to_numpy(zero_copy_only=False), return_inverse=True)
+
+    new_segment, new_period = _run_starts(batch, n_keys), _run_starts(batch, n_keys + 1)
+    starts, period_starts = np.flatnonzero(new_segment), np.flatnonzero(new_period)
+    periods, targets = period[period_starts], np.add.reduceat(target, period_starts)
+
+    # Rows are periods and columns are pairs of segment and channel, numbered through the batch.
+    segment, row = np.cumsum(new_segment) - 1, np.cumsum(new_period) - 1
+    pair = segment * len(names) + ranks[channel.indices.to_numpy()]
+    pairs, first_cells, column = np.unique(pair, return_index=True, return_inverse=True)
+    labels = names[pairs % len(names)].tolist()
+
+    # Where each segment's cells, rows and columns begin.
+    cell_at = [*starts.tolist(), len(batch)]
+    row_at = [*row[starts].tolist(), len(periods)]
+    column_at = [*np.minimum.reduceat(column, starts).tolist(), len(pairs)]
+    for i, key in enumerate(key_tuples(batch.take(starts), n_keys)):
+        cells, rows, columns = (slice(*at[i : i + 2]) for at in (cell_at, row_at, column_at))
+        matrix = np.zeros((rows.stop - rows.start, columns.stop - columns.start + 1))
+        matrix[row[cells] - rows.start, column[cells] - columns.start] = value[cells]
+        matrix[:, -1] = targets[rows]
+        own_traits = [trait[first_cells[columns]] for trait in traits]
+        yield Block(key, periods[rows], tuple(labels[columns]), matrix, own_traits)
+
+
 def dense_blocks(
     batches: Iterable[pa.RecordBatch], n_keys: int, whole_segments: bool = False
 ) -> Iterator[Block]:
     """Turn cells, sorted by key and period, into matrices with 0 for idle channels.
 
-    The columns are the keys, period, channel, the cell's value and its part of the target. A null
-    becomes NaN. A long segment comes as several blocks unless ``whole_segments`` is set.
+    The columns are the keys, period, channel, the cell's value, its part of the target and any
+    traits of its channel. A null becomes NaN. A long segment comes as several blocks unless
+    ``whole_segments`` is set.
     """
     for batch in _whole_runs(batches, n_keys if whole_segments else n_keys + 1):
-        period, channel, value, target = batch.columns[n_keys:]
-        period, value, target = (c.to_numpy(zero_copy_only=False) for c in (period, value, target))
-        channel = channel.dictionary_encode()
-        names, ranks = np.unique(channel.dictionary.to_numpy(False), return_inverse=True)
-
-        new_segment, new_period = _run_starts(batch, n_keys), _run_starts(batch, n_keys + 1)
-        starts, period_starts = np.flatnonzero(new_segment), np.flatnonzero(new_period)
-        periods, targets = period[period_starts], np.add.reduceat(target, period_starts)
-
-        # Number the periods, and the pairs of segment and channel, through the whole batch.
-        segment, row = np.cumsum(new_segment) - 1, np.cumsum(new_period) - 1
-        pair = segment * len(names) + ranks[channel.indices.to_numpy()]
-        pairs, column = np.unique(pair, return_inverse=True)
-        labels = names[pairs % len(names)].tolist()
-
-        cell_at = [*starts.tolist(), len(batch)]
-        row_at = [*row[starts].tolist(), len(periods)]
-        column_at = [*np.minimum.reduceat(column, starts).tolist(), len(pairs)]
-        for i, key in enumerate(key_tuples(batch.take(starts), n_keys)):
-            cells, rows, columns = (slice(*at[i : i + 2]) for at in (cell_at, row_at, column_at))
-            matrix = np.zeros((rows.stop - rows.start, columns.stop - columns.start + 1))
-            matrix[row[cells] - rows.start, column[cells] - columns.start] = value[cells]
-            matrix[:, -1] = targets[rows]
-            yield Block(key, periods[rows], tuple(labels[columns]), matrix)
+        yield from _blocks(batch, n_keys)

@@ -41,7 +41,7 @@ def bootstrap_models(
 
     def resample(batches):
         quotas = np.random.default_rng(seed).multinomial(n_periods, shares.clip(0, 1), n_resamples)
-        for (shard,), _, channels, matrix in dense_blocks(batches, 1, whole_segments=True):
+        for (shard,), _, channels, matrix, _ in dense_blocks(batches, 1, whole_segments=True):
             yield ORIGINAL, *Moments.of(channels, matrix).to_row()
             random = np.random.default_rng([seed, shard + 1])
             for number in np.flatnonzero(quotas[:, shard]).tolist():

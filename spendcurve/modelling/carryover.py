@@ -20,14 +20,14 @@ DECAYS = (0.0, 0.3, 0.6)
 R2_MARGIN = 1e-9
 
 
-def daily_series(daily_cells: DataFrame, by: Sequence[str]) -> DataFrame:
+def daily_series(daily_cells: DataFrame, by: Sequence[str], *traits: str) -> DataFrame:
     """Each segment's days in order, as input for ``dense_blocks``; credits count as no spend.
 
     The cells must be sums per day, so a segment has at most one row per calendar day and channel,
     whatever its share of the raw rows.
     """
     day, spend = F.unix_date("period").alias("day"), at_least_zero("spend").alias("spend")
-    days = daily_cells.select(*by, day, "channel", spend, "revenue")
+    days = daily_cells.select(*by, day, "channel", spend, "revenue", *traits)
     return by_segment(days, by, "day", "channel")
 
 
@@ -57,7 +57,7 @@ def fit_carryover_models(
     n_keys, alphas, decays = len(by), check_penalties(alpha), [float(decay) for decay in decays]
 
     def candidates(batches):
-        for key, days, channels, matrix in dense_blocks(batches, n_keys, whole_segments=True):
+        for key, days, channels, matrix, _ in dense_blocks(batches, n_keys, whole_segments=True):
             for decay, stock in zip(decays, carry_over(days, matrix[:, :-1], decays)):
                 moments = Moments.of(channels, np.column_stack([np.log1p(stock), matrix[:, -1]]))
                 yield Fit((*key, decay), moments, moments)

@@ -26,7 +26,7 @@ from spendcurve.operators.skew import attach
 from spendcurve.sources.workspace import materialize
 
 # Standard deviations between segments from which each group's is chosen.
-SPREADS = tuple(np.geomspace(0.001, 1.0, 25).tolist())
+SPREADS = tuple(np.geomspace(0.001, 1.0, 64).tolist())
 # Variance of a relative coefficient, and of relative revenue noise, before any data is seen.
 VAGUE_VARIANCE = 1.0
 VAGUE_NOISE = 0.25

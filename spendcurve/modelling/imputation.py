@@ -8,6 +8,8 @@ lift are shared by all advertisers. The level is a median, which minimises absol
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -73,23 +75,31 @@ def _with_lift(rows: DataFrame, models: DataFrame) -> DataFrame:
     return joined.withColumn("lift", F.exp(limited))
 
 
+def _medians(bins: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each group's median ``bin``, weighted by ``count``, and its total count."""
+    median = F.rint(F.percentile("bin", 0.5, F.col("count")))
+    return bins.groupBy(*by).agg(median.alias("bin"), F.sum("count").alias("count"))
+
+
 def predict_roi(rows: DataFrame, known: DataFrame) -> DataFrame:
     """Add predicted_roi to ``rows``, learned from the facts in ``known`` alone.
 
-    An unseen channel takes its advertiser's level, and an unseen advertiser the overall one.
-    ``known`` is read twice.
+    An unseen channel takes the median level of its advertiser's channels, and an unseen advertiser
+    that of all channels. ``known`` is read twice.
     """
     known = _with_features(known)
     models = _lift_models(known)
-    level = F.least(F.expr("(1 + roi) / lift"), F.lit(LARGEST_LEVEL))
-    level_bin = F.rint(F.asinh(level) * BINS_PER_UNIT).alias("bin")
-    bins = materialize(_with_lift(known, models).groupBy(*PAIR, level_bin).count())
+    own_level = F.least(F.expr("(1 + roi) / lift"), F.lit(LARGEST_LEVEL))
+    own_bin = F.rint(F.asinh(own_level) * BINS_PER_UNIT).alias("bin")
+    pairs = materialize(_medians(_with_lift(known, models).groupBy(*PAIR, own_bin).count(), PAIR))
 
-    median = F.sinh(F.percentile("bin", 0.5, F.col("count")) / BINS_PER_UNIT)
-    groupings = {"pair_level": PAIR, "advertiser_level": ADVERTISER, "overall_level": ()}
     scored = _with_lift(_with_features(rows), models)
+    groupings = {"pair_bin": PAIR, "advertiser_bin": ADVERTISER, "overall_bin": ()}
     for name, by in groupings.items():
-        scored = attach(scored, bins.groupBy(*by).agg(median.alias(name)), by, _WITHIN_PAIR, "left")
+        medians = pairs if by == PAIR else _medians(pairs, by)
+        levels = medians.select(*by, F.col("bin").alias(name))
+        scored = attach(scored, levels, by, _WITHIN_PAIR, "left")
+    level = F.sinh(F.coalesce(*groupings) / BINS_PER_UNIT)
     # Rounding hides that the last digits of the lift depend on the order in which tasks finish.
-    predicted = F.round(or_zero(F.coalesce(*groupings) * F.col("lift") - 1), 6)
+    predicted = F.round(or_zero(level * F.col("lift") - 1), 6)
     return scored.select(*rows.columns, predicted.alias("predicted_roi"))

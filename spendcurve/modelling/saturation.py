@@ -4,11 +4,17 @@ Following Jin et al. (2017), *Bayesian Methods for Media Mix Modeling with Carry
 Effects*, a channel earns ``ceiling * pressure / (pressure + half_saturation)`` a day, a Hill curve
 of slope 1. The pressure is the carried-over spend, scaled so that a steady daily spend is its own
 pressure. The curves are concave, so a budget can still be split over them exactly.
+
+A *shape* is a decay together with a half-saturation point. Most histories are too short to choose
+one alone, so there are two passes. First all segments pool their evidence on each channel's usual
+shape. Then each segment fits its own ceilings, and leaves a usual shape only where its history
+clearly speaks for another.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -22,92 +28,169 @@ from spendcurve.modelling.carryover import carry_over, daily_series
 from spendcurve.modelling.models import check_penalties
 from spendcurve.modelling.moments import NOISE
 from spendcurve.modelling.ridge import solve_nonnegative
+from spendcurve.operators.skew import attach
+from spendcurve.sources.workspace import materialize
 
-# The shapes on offer. Half-saturation points are multiples of the channel's usual spend on an
-# active day. The first of each is what a channel keeps unless its history speaks against it.
+# Every pair of these is a shape, numbered in this order; shape 0 is where the search starts.
+# Half-saturation points are multiples of the channel's mean spend on an active day.
 DECAYS = (0.0, 0.15, 0.3, 0.45, 0.6, 0.8)
-HALF_SATURATIONS = (2.0, 0.125, 0.25, 0.5, 1.0, 4.0, 8.0)
-
-# The latest fifth of a history of at least this many days is used to check the curves.
+HALF_SATURATIONS = (1.0, 0.0625, 0.125, 0.25, 0.5, 2.0, 4.0, 8.0)
+_DECAY_OF = np.repeat(DECAYS, len(HALF_SATURATIONS))
+_HALF_OF = np.tile(HALF_SATURATIONS, len(DECAYS))
+
+# Evidence is log-likelihood. A shape of one's own must outweigh having had so many to choose from.
+SWITCH_PRICE = math.log(len(_DECAY_OF))
+# The most that one segment can hold against a shape, so that no large one decides for all.
+MAX_OBJECTION = 8.0
+# What is usual over all channels counts like this many segments, which steadies a rare channel.
+OVERALL_WEIGHT = 3
+# The latest fifth of a history of at least this many days is held out to check the curves.
 MIN_DAYS_TO_CHECK = 10
 
 _FIELDS = """
-    channel STRING, ceiling DOUBLE, half_saturation DOUBLE, decay DOUBLE, current_spend DOUBLE,
-    intercept DOUBLE, r2 DOUBLE, n_days BIGINT, holdout_rmse DOUBLE, log_holdout_rmse DOUBLE"""
+    channel STRING, ceiling DOUBLE, half_saturation DOUBLE, decay DOUBLE, own_shape BOOLEAN,
+    current_spend DOUBLE, intercept DOUBLE, r2 DOUBLE, n_days BIGINT, holdout_rmse DOUBLE,
+    log_holdout_rmse DOUBLE"""
 
 
-class _Choice(NamedTuple):
-    """The shape picked for each channel, and the fit on those shapes."""
+class _Fit(NamedTuple):
+    """A shape for each channel, and the regression on those shapes."""
 
     shapes: np.ndarray
     coefs: np.ndarray
     intercept: float
 
-    def rmse(self, options: np.ndarray, revenue: np.ndarray) -> float:
-        predicted = self.intercept + self.coefs @ options[np.arange(len(options)), self.shapes]
-        return float(np.sqrt(np.mean((revenue - predicted) ** 2)))
 
+class _Days:
+    """Some days of one segment: their revenue, and a feature per channel, shape and day."""
+
+    def __init__(self, features: np.ndarray, revenue: np.ndarray, alpha: float) -> None:
+        self.revenue, self.alpha = revenue, alpha
+        self.channels = np.arange(len(features))
+        self.means = features.mean(axis=2)
+        self.centred = features - self.means[:, :, None]
+        self.sizes = np.einsum("csd,csd->cs", self.centred, self.centred) + alpha
+
+    def fit(self, shapes: np.ndarray) -> _Fit:
+        picked, mean = self.centred[self.channels, shapes], self.revenue.mean()
+        gram = picked @ picked.T + self.alpha * np.eye(len(picked))
+        noise = np.full((1, len(picked)), NOISE * np.abs(self.revenue).sum())
+        (coefs,) = solve_nonnegative(gram[None], (picked @ (self.revenue - mean))[None], noise)
+        return _Fit(shapes, coefs, float(mean - coefs @ self.means[self.channels, shapes]))
+
+    def residuals(self, fit: _Fit) -> np.ndarray:
+        level = fit.intercept + fit.coefs @ self.means[self.channels, fit.shapes]
+        return self.revenue - level - fit.coefs @ self.centred[self.channels, fit.shapes]
+
+    def rmse(self, fit: _Fit) -> float:
+        return math.sqrt(np.mean(self.residuals(fit) ** 2))
+
+    def evidence(self, fit: _Fit) -> np.ndarray:
+        """Per channel and shape: what switching to it gains while the other channels stay put."""
+        residuals = self.residuals(fit)
+        own_parts = residuals + fit.coefs[:, None] * self.centred[self.channels, fit.shapes]
+        pulls = np.maximum(np.einsum("csd,cd->cs", self.centred, own_parts), 0.0)
+        explained = pulls**2 / self.sizes
+        spare_days = max(len(residuals) - len(self.channels) - 1, 1)
+        variance = residuals @ residuals / spare_days + NOISE * (1 + self.revenue @ self.revenue)
+        return (explained - explained[self.channels, fit.shapes, None]) / (2 * variance)
+
+    def search(self, usual: np.ndarray) -> _Fit:
+        """Make the best switch of one channel's shape until none is worth its price.
+
+        No combination of shapes is visited twice, so the search ends.
+        """
+        prices = SWITCH_PRICE * (np.arange(self.sizes.shape[1]) != usual[:, None])
+        shapes, visited = usual, set()
+        while shapes.tobytes() not in visited:
+            visited.add(shapes.tobytes())
+            fit = self.fit(shapes)
+            gains = self.evidence(fit) - prices + prices[self.channels, shapes, None]
+            if gains.max() > 0:
+                channel, shape = np.unravel_index(gains.argmax(), gains.shape)
+                shapes = shapes.copy()
+                shapes[channel] = shape
+        return fit
+
+
+def _histories(batches, n_keys: int) -> Iterator[Block]:
+    """Each segment's days, except where the amounts are so large that their squares overflow."""
+    blocks = dense_blocks(batches, n_keys, whole_segments=True)
+    return (block for block in blocks if np.isfinite(np.vdot(block.matrix, block.matrix)))
+
+
+def _n_training_days(block: Block) -> int:
+    n_days = len(block.periods)
+    return n_days - n_days // 5 if n_days >= MIN_DAYS_TO_CHECK else n_days
+
+
+def _curve_features(block: Block) -> tuple[np.ndarray, np.ndarray]:
+    """Each channel's mean active spend, and its features, which are 1 at that steady spend."""
+    spend = block.matrix[:, :-1]
+    typical = np.maximum(spend.sum(axis=0) / np.maximum((spend > 0).sum(axis=0), 1), 0.01)
+    stock = carry_over(block.periods, spend / typical, DECAYS).transpose(2, 0, 1)
+    pressure = np.repeat(stock * (1 - np.array(DECAYS))[:, None], len(HALF_SATURATIONS), axis=1)
+    halves = _HALF_OF[:, None]
+    return typical, pressure / (pressure + halves) * (1 + halves)
+
+
+def usual_shapes(daily_cells: DataFrame, by: Sequence[str], alpha: float) -> DataFrame:
+    """The number of the ``shape`` that suits each channel best over all segments.
+
+    Held-out days play no part in it.
+    """
+    n_keys = len(by)
+
+    def weigh(batches):
+        for block in _histories(batches, n_keys):
+            n, (_, features) = _n_training_days(block), _curve_features(block)
+            days = _Days(features[:, :, :n], block.matrix[:n, -1], alpha)
+            evidence = days.evidence(days.fit(np.zeros_like(days.channels)))
+            objections = evidence.max(axis=1, keepdims=True) - evidence
+            yield from zip(block.channels, np.minimum(objections, MAX_OBJECTION))
+
+    fields = "channel STRING, objections ARRAY<DOUBLE>"
+    totals = materialize(
+        map_partitions(daily_series(daily_cells, by), weigh, [], fields)
+        .select("channel", F.posexplode("objections").alias("shape", "objection"))
+        .groupBy("channel", "shape")
+        .agg(F.sum("objection").alias("objection"), F.count("*").alias("n_segments"))
+    )
+    overall = totals.groupBy("shape").agg((F.sum("objection") / F.sum("n_segments")).alias("mean"))
+    objection = F.round(F.col("objection") + OVERALL_WEIGHT * F.col("mean"), defaults.RANK_DECIMALS)
+    best = F.min_by("shape", F.struct(objection, "shape")).alias("shape")
+    return attach(totals, overall, ["shape"], spread=["channel"]).groupBy("channel").agg(best)
 
-def _choose_shapes(options: np.ndarray, revenue: np.ndarray, alpha: float) -> _Choice:
-    """Pick one feature per channel from ``options`` (channel, shape, day) by coordinate descent.
 
-    A channel changes shape only if that saves over twice the error of one observation, Akaike's
-    price for a parameter. Every change lowers the loss, so the search ends.
-    """
-    means = options.mean(axis=2)
-    features, target = options - means[:, :, None], revenue - revenue.mean()
-    sizes = np.einsum("csd,csd->cs", features, features) + alpha
-    noise = np.full((1, len(options)), NOISE * np.abs(revenue).sum())
-    channels, shapes = np.arange(len(options)), np.zeros(len(options), dtype=int)
-    while True:
-        picked = features[channels, shapes]
-        gram = picked @ picked.T + alpha * np.eye(len(picked))
-        coefs = solve_nonnegative(gram[None], (picked @ target)[None], noise)[0]
-        residual = target - coefs @ picked
-        price = 2 * (residual @ residual) / len(target) + NOISE * (revenue @ revenue)
-        settled = True
-        for channel, shape in enumerate(shapes.tolist()):
-            unexplained = residual + coefs[channel] * picked[channel]
-            pulls = np.maximum(features[channel] @ unexplained, 0.0)
-            savings = pulls**2 / sizes[channel]
-            best = savings.argmax()
-            if savings[best] > savings[shape] + price:
-                shapes[channel], settled = best, False
-                coef = pulls[best] / sizes[channel, best]
-                residual = unexplained - coef * features[channel, best]
-        if settled:
-            return _Choice(shapes, coefs, float(revenue.mean() - coefs @ means[channels, shapes]))
-
-
-def _held_out_rmse(options: np.ndarray, revenue: np.ndarray, alpha: float) -> float | None:
-    if len(revenue) < MIN_DAYS_TO_CHECK:
+def _held_out_rmse(block: Block, features: np.ndarray, usual: np.ndarray, alpha: float):
+    n, revenue = _n_training_days(block), block.matrix[:, -1]
+    if n == len(revenue):
         return None
-    cut = len(revenue) - len(revenue) // 5
-    choice = _choose_shapes(options[:, :, :cut], revenue[:cut], alpha)
-    return choice.rmse(options[:, :, cut:], revenue[cut:])
-
-
-def _curve_rows(block: Block, alpha: float) -> list[tuple]:
-    spend, revenue = block.matrix[:, :-1], block.matrix[:, -1]
-    if not np.isfinite(revenue @ revenue + spend.sum()):
-        return []
-    usual = np.maximum(spend.sum(axis=0) / np.maximum((spend > 0).sum(axis=0), 1), 0.01)
-    decays = np.repeat(DECAYS, len(HALF_SATURATIONS))
-    halves = usual[:, None] * np.tile(HALF_SATURATIONS, len(DECAYS))
-    stock = carry_over(block.periods, spend, DECAYS).transpose(2, 0, 1)
-    pressure = np.repeat(stock, len(HALF_SATURATIONS), axis=1) * (1 - decays[:, None])
-    options = pressure / (pressure + halves[:, :, None])
-
-    choice = _choose_shapes(options, revenue, alpha)
+    fit = _Days(features[:, :, :n], revenue[:n], alpha).search(usual)
+    return _Days(features[:, :, n:], revenue[n:], alpha).rmse(fit)
+
+
+def _curve_rows(block: Block, alpha: float) -> Iterator[tuple]:
+    """The rows of ``_FIELDS`` for one segment, whose only trait is each channel's usual shape."""
+    (usual,), spend, revenue = block.traits, block.matrix[:, :-1], block.matrix[:, -1]
+    typical, features = _curve_features(block)
+    days = _Days(features, revenue, alpha)
+    fit = days.search(usual)
+
     varies = revenue.std() > NOISE * abs(revenue.mean())
-    r2 = 1 - choice.rmse(options, revenue) ** 2 / revenue.var() if varies else 1.0
-    checks = [_held_out_rmse(o, revenue, alpha) for o in (options, np.log1p(spend).T[:, None])]
-    fit = (choice.intercept, r2 if len(revenue) > 1 else None, len(revenue), *checks)
-    curves = zip(block.channels, choice.coefs, choice.shapes, halves, spend.mean(axis=0))
-    return [
-        (*block.key, channel, ceiling, half[shape], decays[shape], current, *fit)
-        for channel, ceiling, shape, half, current in curves
-    ]
+    r2 = 1 - days.rmse(fit) ** 2 / revenue.var() if varies else 1.0
+    segment = (
+        fit.intercept,
+        r2 if len(revenue) > 1 else None,
+        len(revenue),
+        _held_out_rmse(block, features, usual, alpha),
+        _held_out_rmse(block, np.log1p(spend).T[:, None], np.zeros_like(usual), alpha),
+    )
+    halves = _HALF_OF[fit.shapes]
+    curves = (fit.coefs * (1 + halves), typical * halves, _DECAY_OF[fit.shapes])
+    columns = (*curves, fit.shapes != usual, spend.mean(axis=0))
+    for channel in zip(block.channels, *(column.tolist() for column in columns)):
+        yield *block.key, *channel, *segment
 
 
 def fit_curves(
@@ -115,16 +198,20 @@ def fit_curves(
 ) -> DataFrame:
     """Each channel's ceiling, half_saturation, decay and current_spend (its mean per day).
 
-    Repeated per segment are intercept, r2 and n_days, and the error on the latest fifth of the days
-    when fitted without them: holdout_rmse for these curves, log_holdout_rmse for the logarithm.
+    own_shape says whether the segment left the channel's usual shape. Repeated per segment are
+    intercept, r2 and n_days, and the error on the latest fifth of the days when fitted without
+    them: holdout_rmse for these curves, log_holdout_rmse for the logarithm. ``daily_cells`` is read
+    twice.
     """
     n_keys, (alpha,) = len(by), check_penalties(alpha)
 
     def fit(batches):
-        for block in dense_blocks(batches, n_keys, whole_segments=True):
+        for block in _histories(batches, n_keys):
             yield from _curve_rows(block, alpha)
 
-    return map_partitions(daily_series(daily_cells, by), fit, by, _FIELDS)
+    shapes = usual_shapes(daily_cells, by, alpha)
+    shaped = attach(daily_cells, shapes, ["channel"], [*by, "period"], "left").fillna({"shape": 0})
+    return map_partitions(daily_series(shaped, by, "shape"), fit, by, _FIELDS)
 
 
 def plan_curves(curves: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -18,7 +18,7 @@ from spendcurve.functions.response import marginal_return, response
 from spendcurve.modelling.models import coefficients
 from spendcurve.modelling.scoring import score_cells
 from spendcurve.operators.allocation import allocate_within_limits
-from spendcurve.operators.planning import by_channel, plan_budgets
+from spendcurve.operators.planning import best_revenue, by_channel, plan_budgets
 from spendcurve.operators.rollups import cell_totals, count_periods
 from spendcurve.operators.skew import attach, join_segments
 
@@ -125,7 +125,7 @@ def allocation_regret(cells: DataFrame, models: DataFrame, by: Sequence[str] = (
     periods = spent.groupBy(*by, "period").agg(
         money_sum("spend").alias("budget"), F.sum("contribution").alias("actual_mix_revenue")
     )
-    return plan_budgets(attach(periods, models, by, spread=["period"])).select(
+    return best_revenue(periods, models, by, spread=["period"]).select(
         *by,
         "period",
         F.col("budget").alias("total_spend"),

@@ -10,11 +10,11 @@ import math
 from collections.abc import Callable, Sequence
 from functools import cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendcurve import defaults
-from spendcurve.functions.columns import at_least_zero, compute_once
+from spendcurve.functions.columns import at_least_zero, compute_once, or_zero
 from spendcurve.functions.money import unsigned_zero
 from spendcurve.functions.response import (
     budget_tolerance,
@@ -24,6 +24,7 @@ from spendcurve.functions.response import (
     optimal_spend,
     response,
 )
+from spendcurve.operators.skew import attach
 
 
 def check_budget(budget: float) -> float:
@@ -114,3 +115,42 @@ def sweep_budgets(models: DataFrame, budgets: Sequence[float]) -> DataFrame:
     return plans.withColumns(
         {"n_funded": F.size(funded).cast("bigint"), "marginal_return": F.array_max(returns)}
     )
+
+
+def _frontier(models: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each model's best revenue as a function of the budget, in one stretch per funded channel.
+
+    A stretch runs from the budget that ``opens`` its channel until it ``closes`` with the next. On
+    it, revenue rises from ``opening_revenue`` along one logarithm, weighted by the funded_total of
+    the coefficients.
+    """
+    ahead = Window.partitionBy(*by).orderBy(F.desc("coef"), "channel")
+    channels = models.select(*by, F.explode("coefs").alias("channel", "coef")).where("coef > 0")
+    sums = {
+        "n_funded": F.count("*").over(ahead),
+        "funded_total": F.sum("coef").over(ahead),
+        "logs": F.sum(F.expr("coef * ln(coef)")).over(ahead),
+    }
+    # The running maximum keeps stretches from overlapping where tied coefficients round apart.
+    return (
+        channels.withColumns(sums)
+        .withColumn("opens", F.max(F.expr("funded_total / coef - n_funded")).over(ahead))
+        .withColumn("closes", F.lead("opens", default=math.inf).over(ahead))
+        .withColumn("opening_revenue", F.expr("logs - funded_total * ln(coef)"))
+        .select(*by, "opens", "closes", "opening_revenue", "funded_total", "n_funded")
+    )
+
+
+def best_revenue(
+    rows: DataFrame, models: DataFrame, by: Sequence[str], spread: Sequence[str]
+) -> DataFrame:
+    """Add the optimal_revenue of each row's ``budget``, 0 if its model has no positive coef.
+
+    No plan is worked out: the figure is read off the model's frontier, which is far cheaper when
+    there are many budgets per model. For ``spread`` see ``attach``.
+    """
+    on_stretch = F.expr("opens <= budget AND budget < closes")
+    rise = F.expr("funded_total * log1p((budget - opens) / (opens + n_funded))")
+    revenue = F.col("opening_revenue") + rise
+    placed = attach(rows, _frontier(models, by), by, spread, "left", where=on_stretch)
+    return placed.select(*rows.columns, or_zero(revenue).alias("optimal_revenue"))

@@ -12,7 +12,7 @@ from spendcurve.functions.money import gross_roi, join_money, money_sum, split_m
 from spendcurve.functions.response import budget_tolerance, response
 from spendcurve.modelling.scoring import lookup_coefs
 from spendcurve.operators.outcomes import NO_MODEL
-from spendcurve.operators.planning import plan_budgets
+from spendcurve.operators.planning import best_revenue
 from spendcurve.operators.skew import attach, join_segments
 from spendcurve.sources.workspace import materialize
 
@@ -46,7 +46,7 @@ def project_revenue(
         )
     )
     best = F.when(F.col("status") == "ok", F.greatest("optimal_revenue", "planned_revenue"))
-    return plan_budgets(attach(plans, models, by, spread=plan, how="left")).select(
+    return best_revenue(plans, models, by, spread=plan).select(
         *plan,
         "status",
         F.col("budget").alias("total_spend"),

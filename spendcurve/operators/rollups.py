@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from spendcurve.functions.columns import or_zero
 from spendcurve.functions.dates import start_of
 from spendcurve.functions.money import money_sum, net_roi
-from spendcurve.operators.skew import running_totals
 
 
 @cache
@@ -51,12 +50,6 @@ def period_totals(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return cells.groupBy(*by, "period").agg(*cell_totals())
 
 
-def spend_trend(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Total spend beside revenue for each period, with the period's place in time."""
-    numbered = running_totals(period_totals(cells, by).drop("n_facts"), by, ["period"])
-    return numbered.selectExpr(*by, "period", "position", "spend AS total_spend", "revenue")
-
-
 def history(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each segment's n_facts, spend, revenue and net historical_roi."""
     totals = cells.groupBy(*by).agg(*cell_totals())
@@ -85,3 +78,9 @@ def number_periods(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     within_week = F.dense_rank().over(Window.partitionBy("week").orderBy("period"))
     numbered = dated.join(weeks, "week").withColumn("position", F.col("earlier") + within_week)
     return numbered.drop("week", "earlier")
+
+
+def spend_trend(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Each period's position in time, total_spend and revenue. ``cells`` is read twice."""
+    numbered = number_periods(period_totals(cells, by), by)
+    return numbered.selectExpr(*by, "period", "position", "spend AS total_spend", "revenue")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendcurve.functions.columns import ColumnOrName, or_zero
@@ -17,11 +17,20 @@ MAX_BROADCAST_KEYS = 1_000_000
 RANGE_CHUNK = 10_000
 
 
-def _join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+def shuffle_width(rows: DataFrame) -> int:
+    """The session's number of tasks after a shuffle, before Spark merges those with few bytes."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str, where: Column | None = None
+) -> DataFrame:
     """An inner, left or semi join in which null is a key like any other, as in a grouping."""
     renamed = {key: f"_right_{key}" for key in on}
-    same = [F.equal_null(key, other) for key, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
+    conditions = [F.equal_null(key, other) for key, other in renamed.items()]
+    if where is not None:
+        conditions.append(where)
+    return left.join(right.withColumnsRenamed(renamed), conditions, how).drop(*renamed.values())
 
 
 def attach(
@@ -30,6 +39,7 @@ def attach(
     on: Sequence[str],
     spread: Sequence[ColumnOrName],
     how: str = "inner",
+    where: Column | None = None,
 ) -> DataFrame:
     """Join ``lookup``, which has few rows per key, to ``rows``, where one key may dominate.
 
@@ -37,11 +47,13 @@ def attach(
     because they also change the plan: each side gets a shuffle of its own that no later step
     depends on, which is when adaptive execution may cut an oversized partition into as many pieces
     as it needs. Whether to broadcast is left to Spark's size checks, except without keys: then the
-    lookup is the few rows of the only key.
+    lookup is the few rows of the only key. ``where`` is a further condition on a match.
     """
     salted = rows.withColumn("_salt", F.pmod(F.hash(*spread), F.lit(SALTS)))
     copies = lookup.withColumn("_salt", F.explode(F.lit(list(range(SALTS)))))
-    return _join(salted, copies if on else F.broadcast(copies), [*on, "_salt"], how).drop("_salt")
+    if not on:
+        copies = F.broadcast(copies)
+    return _join(salted, copies, [*on, "_salt"], how, where).drop("_salt")
 
 
 def join_segments(
@@ -59,9 +71,11 @@ def keep_keys(rows: DataFrame, keys: DataFrame, spread: Sequence[str] = ()) -> D
     """
     if keys.count() <= MAX_BROADCAST_KEYS:
         return _join(rows, F.broadcast(keys), keys.columns, "left_semi")
+    # Spark's own estimate rests on compressed file sizes and could still choose a broadcast.
+    many = keys.hint("merge")
     if spread:
-        return attach(rows, keys, keys.columns, spread, "left_semi")
-    return _join(rows, keys, keys.columns, "left_semi")
+        return attach(rows, many, keys.columns, spread, "left_semi")
+    return _join(rows, many, keys.columns, "left_semi")
 
 
 def running_totals(
@@ -105,9 +119,10 @@ def running_totals(
 def explode_range(rows: DataFrame, first: ColumnOrName, last: ColumnOrName, name: str) -> DataFrame:
     """Repeat each row for the integers ``first`` to ``last`` (not less than ``first``).
 
-    The range is unrolled in chunks, so that a very long one never exists as a single array.
+    The range is cut into chunks that are dealt out before they are unrolled, so a very long one is
+    neither a single array nor the work of a single task.
     """
     starts = F.sequence(first, last, F.lit(RANGE_CHUNK))
     chunk = F.sequence("_start", F.least(F.col("_start") + (RANGE_CHUNK - 1), last))
-    chunks = rows.withColumn("_start", F.explode(starts))
+    chunks = rows.withColumn("_start", F.explode(starts)).repartition(shuffle_width(rows))
     return chunks.withColumn(name, F.explode(chunk)).drop("_start")

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +16,7 @@ from spendcurve.operators.cleaning import RAW_FIELDS, screen_campaigns
 from spendcurve.operators.planning import with_budget
 from spendcurve.operators.reports import plan_segments
 from spendcurve.operators.rollups import cell_totals
-from spendcurve.sources.outputs import read_if_written
+from spendcurve.sources.outputs import concurrently, read_if_written
 from spendcurve.sources.tables import read_table
 from spendcurve.sources.workspace import glob_paths, materialize, new_run_dir
 
@@ -51,19 +53,23 @@ def backfill_months(
 ) -> None:
     """Write a partition of ``path`` for each month of arrivals that lacks one or is in ``redo``.
 
-    The campaigns are read once, into cells per month of arrival, and several months are fitted side
-    by side. A month is one file that replaces only its own partition, so a stopped run keeps what
-    it finished. Only the list of months is fetched.
+    The campaigns are read once, into cells per month of arrival, and the months are fitted and
+    written in groups. A month is one file that replaces only its own partition, so a stopped run
+    keeps what it finished. Only the list of months is fetched.
     """
     raw = campaigns.select(start_of("month", "received_at").alias("received"), *RAW_FIELDS)
     screened = screen_campaigns(raw, ["received"])
     months = {row.received for row in screened.row_counts.collect()}
     pending = sorted(months - (finished_months(campaigns.sparkSession, path) - set(redo)))
-    for first in range(0, len(pending), months_per_write):
-        plans = _plans_as_of(screened.cells, pending[first : first + months_per_write], budget)
+
+    def write(group: Sequence[date]) -> None:
+        plans = _plans_as_of(screened.cells, group, budget)
         writer = plans.repartition(*MONTH).write.option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").partitionBy(*MONTH).parquet(path)
 
+    groups = batched(pending, months_per_write)
+    concurrently(campaigns.sparkSession, [partial(write, group) for group in groups])
+
 
 def monthly_report_backfill(
     spark: SparkSession,

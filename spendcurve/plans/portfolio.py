@@ -162,4 +162,4 @@ def fit_response_model(
 
 def spend_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The portfolio's total spend beside its revenue, period by period, for a trend chart."""
-    return rollups.spend_trend(portfolio_cells(spark, data_dir))
+    return rollups.spend_trend(materialize(portfolio_cells(spark, data_dir)))

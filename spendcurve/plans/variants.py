@@ -140,7 +140,8 @@ def saturation_shape_fit(
     default what the advertiser now spends on an average day, since curves learned from its history
     say little about spend far beyond it.
     """
-    curves = saturation.fit_curves(advertiser_cells(spark, data_dir, per="day"), ADVERTISER)
+    days = materialize(advertiser_cells(spark, data_dir, per="day"))
+    curves = saturation.fit_curves(days, ADVERTISER)
     if budget is None:
         amount = money_sum("current_spend", Window.partitionBy(*ADVERTISER))
     else:

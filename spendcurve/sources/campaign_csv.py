@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from spendcurve.functions.columns import distinct_names
 from spendcurve.functions.csv_text import is_whole_record
 from spendcurve.functions.parsing import null_if_missing
+from spendcurve.sources.outputs import in_files
 
 # The columns that a campaign export must have, by the name that cleaning knows them under.
 HEADERS = {
@@ -122,5 +123,5 @@ def campaign_fields(table: CsvTable, headers: Mapping[str, str] = HEADERS) -> Da
 
 def write_campaign_csv(raw: DataFrame, path: str, headers: Mapping[str, str] = HEADERS) -> str:
     """Export raw campaign rows, with all their columns, as a new folder of CSV files."""
-    raw.withColumnsRenamed(dict(headers)).write.options(**_DIALECT, header=True).csv(path)
+    in_files(raw.withColumnsRenamed(dict(headers))).options(**_DIALECT, header=True).csv(path)
     return path

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from spendcurve.sources.workspace import glob_paths
 
@@ -35,6 +36,12 @@ def write_tables(tables: Mapping[str, DataFrame], out_dir: str) -> dict[str, Dat
     return dict(zip(tables, concurrently(spark, writes)))
 
 
+def in_files(rows: DataFrame, files_per_core: int = 1) -> DataFrameWriter:
+    """A writer that leaves enough files for all cores to read them, without shuffling ``rows``."""
+    n_files = files_per_core * rows.sparkSession.sparkContext.defaultParallelism
+    return rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / n_files))
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty table; the limit tells the optimizer that it is empty."""
     return spark.createDataFrame([], schema).limit(0)

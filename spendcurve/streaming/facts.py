@@ -1,19 +1,41 @@
-"""A fact table without re-sent records."""
+"""A fact table without re-sent records.
+
+A copy can follow after any time, so a state store would have to hold every fact for ever. The table
+itself serves as that memory instead. Copies share their period, so the table is partitioned by
+month and a batch is checked only against the months that it has facts for.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spendcurve.operators.audits import drop_copies
+from spendcurve.functions.dates import year_month
+from spendcurve.operators.audits import IDENTITY
 from spendcurve.operators.cleaning import clean_facts
+from spendcurve.operators.skew import MAX_BROADCAST_KEYS
 from spendcurve.sources.outputs import read_if_written
-from spendcurve.sources.workspace import new_run_dir
-from spendcurve.streaming.feeds import append_to, await_all, replay_campaigns
+from spendcurve.sources.workspace import materialize, new_run_dir
+from spendcurve.streaming.feeds import await_all, for_each_batch, replay_campaigns
 
 _SCHEMA = """
     record_id BIGINT, advertiser_id BIGINT, period TIMESTAMP_NTZ, channel STRING, cost DOUBLE,
-    roi DOUBLE, revenue DOUBLE"""
+    roi DOUBLE, revenue DOUBLE, batch BIGINT, month STRING"""
+
+
+def stored_facts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The table that ``maintain_facts`` keeps, with the ``batch`` that brought each fact."""
+    return read_if_written(spark, f"{out_dir}/facts", _SCHEMA)
+
+
+def _possible_originals(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The stored facts of the months that have arrived; for a small batch, only of its records."""
+    sizes = dict(arrived.groupBy("month").count().collect())
+    same_months = stored.where(F.col("month").isin(list(sizes)))
+    if sum(sizes.values()) > MAX_BROADCAST_KEYS:
+        return same_months
+    return same_months.join(F.broadcast(arrived.select("record_id")), "record_id", "left_semi")
 
 
 def maintain_facts(
@@ -21,9 +43,24 @@ def maintain_facts(
 ) -> StreamingQuery:
     """Append each cleaned fact to the table ``facts`` the first time it arrives.
 
-    A copy can follow after any time, so every fact is remembered, on disk rather than on the heap.
+    Each batch has its own partition, which a repeat of the batch replaces.
     """
-    return append_to(drop_copies(clean_facts(campaigns)), out_dir, "facts", interval)
+
+    def append_unseen(facts: DataFrame, number: int) -> None:
+        partition = F.lit(number).alias("batch"), year_month("period").alias("month")
+        arrived = materialize(facts.select(*IDENTITY, "revenue", *partition))
+        earlier = stored_facts(facts.sparkSession, out_dir).where(F.col("batch") < number)
+        unseen = (
+            arrived.unionByName(_possible_originals(earlier, arrived))
+            .groupBy(*IDENTITY, "revenue", "month")
+            .agg(F.min("batch").alias("first_batch"))
+            .where(F.col("first_batch") == number)
+            .drop("first_batch")
+        )
+        writer = unseen.hint("rebalance", "month").write.partitionBy("month")
+        writer.mode("overwrite").parquet(f"{out_dir}/facts/batch={number}")
+
+    return for_each_batch(clean_facts(campaigns), append_unseen, out_dir, interval)
 
 
 def stream_deduplicated_facts(
@@ -36,4 +73,4 @@ def stream_deduplicated_facts(
     """
     out_dir = out_dir or new_run_dir(spark, "stream_facts")
     await_all(maintain_facts(replay_campaigns(spark, data_dir, out_dir), out_dir))
-    return read_if_written(spark, f"{out_dir}/facts", _SCHEMA)
+    return stored_facts(spark, out_dir).drop("batch", "month")

@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from spendcurve.sources.outputs import in_files
 from spendcurve.sources.tables import SCHEMAS, read_table, table_path
 from spendcurve.sources.upload_folder import ANY_AGE
 from spendcurve.sources.versioned import VersionedTable
@@ -58,9 +59,7 @@ def replay_table(
     if n_files < max(n_batches, 2):
         folder = f"{out_dir}/feed"
         if not glob_paths(spark, folder, "_SUCCESS"):
-            size = math.ceil(rows.count() / n_batches)
-            writer = rows.select(*columns).write.option("maxRecordsPerFile", size)
-            writer.mode("overwrite").parquet(folder)
+            in_files(rows.select(*columns), n_batches).mode("overwrite").parquet(folder)
         n_files = len(glob_paths(spark, folder, "*.parquet"))
     return read_feed(spark, folder, table, math.ceil(n_files / n_batches)).select(*columns)
 

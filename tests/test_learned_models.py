@@ -1,5 +1,6 @@
 """The models without a fixed answer, on simulated histories whose truth is known."""
 
+import os
 from datetime import date, timedelta
 
 import numpy as np
@@ -40,14 +41,18 @@ def test_curve_plans_spend_the_budget_at_equal_marginal_returns(spark, data):
         assert margins[spend > 1e-6] == pytest.approx(margins.max())
 
 
+def _curve_revenue(spend, decay, half, ceiling):
+    pressure = spend * (1 - decay)
+    for day in range(1, len(spend)):
+        pressure[day] += decay * pressure[day - 1]
+    return (pressure / (pressure + half)) @ ceiling
+
+
 def test_saturation_and_carry_over_are_recovered_per_channel(spark, tmp_path):
     dice = np.random.default_rng(5)
     decay, half, ceiling = np.array([(0.0, 60, 900), (0.6, 200, 3000), (0.3, 800, 5000)]).T
     spend = _spends(dice, 500, 3)
-    pressure = spend * (1 - decay)
-    for day in range(1, len(spend)):
-        pressure[day] += decay * pressure[day - 1]
-    revenue = 500 + (pressure / (pressure + half)) @ ceiling + dice.normal(0, 20, len(spend))
+    revenue = 500 + _curve_revenue(spend, decay, half, ceiling) + dice.normal(0, 20, len(spend))
 
     tables = Dataset.write(tmp_path, campaigns=_history(1, spend, revenue))
     rows = sorted(variants.saturation_shape_fit(spark, tables.dir, budget=900.0).collect())
@@ -58,6 +63,31 @@ def test_saturation_and_carry_over_are_recovered_per_channel(spark, tmp_path):
     assert sum(row.optimal_spend for row in rows) == pytest.approx(900.0)
 
 
+def test_short_histories_learn_a_channels_shape_from_each_other(spark, tmp_path):
+    dice, rows = np.random.default_rng(8), []
+    decay, half, ceiling = np.array([(0.0, 50, 1000), (0.6, 400, 4000)]).T
+    for key in range(150):
+        spend = _spends(dice, 15, 2)
+        revenue = _curve_revenue(spend, decay, half, ceiling) + dice.normal(2000, 200, len(spend))
+        rows += _history(key, spend, revenue)
+    spend = _spends(dice, 400, 2)
+    reversed_decay = _curve_revenue(spend, decay[::-1], half, ceiling)
+    rows += _history(-1, spend, reversed_decay + dice.normal(2000, 20, len(spend)))
+
+    tables = Dataset.write(tmp_path, campaigns=rows)
+    fit = variants.saturation_shape_fit(spark, tables.dir).toPandas().sort_values("channel")
+    short, exception = fit[fit.advertiser_id >= 0], fit[fit.advertiser_id < 0]
+    assert (short.decay == short.channel.map(dict(zip("AB", decay)))).mean() > 0.9
+    assert short.holdout_rmse.mean() < short.log_holdout_rmse.mean()
+    assert list(exception.decay) == list(decay[::-1]) and exception.own_shape.all()
+
+
+def test_the_curves_predict_the_sample_better_than_the_logarithm(spark):
+    fit = variants.saturation_shape_fit(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.01")
+    checked = fit.where("log_holdout_rmse > 0.01").dropDuplicates(["advertiser_id"])
+    assert checked.selectExpr("avg(ln(holdout_rmse / log_holdout_rmse))").first()[0] < 0
+
+
 def test_hierarchy_plans_every_model_with_ordered_intervals(spark, data):
     rows = variants.hierarchical_response_model(spark, data.dir).collect()
     by_advertiser = naive.group(rows, "advertiser_id")

@@ -58,9 +58,7 @@ def test_attach_lets_spark_split_a_hot_key_even_before_an_aggregation(spark, man
 
 @pytest.mark.parametrize("spread", [[], ["id"]])
 @pytest.mark.parametrize(("limit", "is_broadcast"), [(3, True), (2, False)])
-def test_keys_are_broadcast_only_if_they_are_few(
-    spark, many_tasks, monkeypatch, spread, limit, is_broadcast
-):
+def test_keys_are_broadcast_only_if_they_are_few(spark, monkeypatch, spread, limit, is_broadcast):
     monkeypatch.setattr("spendcurve.operators.skew.MAX_BROADCAST_KEYS", limit)
     rows = spark.range(20).selectExpr("nullif(id % 5, 0) AS key", "id")
     keys = spark.createDataFrame([(None,), (2,), (9,)], "key BIGINT")

@@ -56,6 +56,7 @@ def test_stream_model_refresh(spark, data):
     [
         (totals.stream_period_channel_totals, 2),
         (totals.stream_feed_health, 1),
+        (facts.stream_deduplicated_facts, None),
         (advertisers.stream_model_refresh, 2),
         (advertisers.stream_budget_pacing, 1),
         (uploads.stream_latest_upload_plan, 2),
@@ -75,15 +76,17 @@ def test_late_rows_update_their_total_and_malformed_ones_are_quarantined(spark,
     assert_rows(stored.select("n_facts", "total_spend"), [(3, 0.3), (1, 1.0)])
     quarantine = spark.read.parquet(f"{tmp_path}/quarantine")
     assert_rows(quarantine.select("reason"), [("malformed_cost",)])
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
-def test_copies_are_recognised_across_restarts(spark, feed, tmp_path):
+@pytest.mark.parametrize("small_batch", [100, 0])
+def test_copies_are_recognised_across_restarts(spark, feed, tmp_path, monkeypatch, small_batch):
+    monkeypatch.setattr(facts, "MAX_BROADCAST_KEYS", small_batch)
     first = campaign("2020-01-01", "A", "$1.00", "-1")
     respelt = ("2020-01-01T00:00:00", "A", "1", "-7")
     for rows in ([first], [campaign(*respelt), campaign(*respelt, record_id=2)]):
         await_all(facts.maintain_facts(feed(*rows), str(tmp_path)))
     assert_rows(spark.read.parquet(f"{tmp_path}/facts").select("record_id"), [(1,), (2,)])
-    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
 def test_a_batch_replaces_only_the_advertisers_it_touches(spark, feed, tmp_path):
