@@ -8,9 +8,12 @@ import typing
 from collections.abc import Callable, Sequence
 from types import NoneType
 
-from pyspark.sql import DataFrame
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spendcurve import defaults
+from spendcurve.functions.formatting import money_text
 from spendcurve.plans import (
     advertisers,
     backfill,
@@ -58,6 +61,40 @@ JOB_MODULES = (
     steps,
 )
 
+PARAMETER_HELP = {
+    "alpha": "weight of the squared coefficients in the fitting loss",
+    "alphas": "ridge penalties to choose from",
+    "base_spend": "spend at which marginal ROI is compared",
+    "budget": "dollars to split",
+    "budgets": "whole-dollar budgets to try",
+    "channels": "channels that get a column of their own",
+    "csv_path": "a campaign CSV, or a folder of them with the same header",
+    "data_dir": "folder of the input tables",
+    "date_format": "Spark datetime pattern, such as M/d/yyyy, if dates are not written the ISO way",
+    "decays": "daily carry-over rates to choose from",
+    "headers": "what the CSV calls its %s column",
+    "lot_size": "price of one lot",
+    "max_budget": "largest budget that still counts as reachable",
+    "max_change": "largest change of a channel's spend, as a share of it",
+    "max_share": "largest share of the budget for one family of channels",
+    "model_dir": "out_dir of an earlier advertiser_response_models run",
+    "multi_line": "whether fields hold line breaks; found out if not given",
+    "n_best": "campaigns to list per channel and quarter",
+    "n_clusters": "number of peer groups",
+    "n_days": "length of the window in days",
+    "n_folds": "number of blocks of time",
+    "n_months": "length of the window in months",
+    "n_resamples": "number of resamples",
+    "out_dir": "folder for the tables that the job stores",
+    "percentiles": "percentiles to estimate",
+    "redo": "finished months to compute again, as yyyy-MM",
+    "roi_floor": "lowest ROI that a row can have",
+    "seed": "seed of the random draws",
+    "strict": "fail on a malformed number instead of quarantining its row",
+    "target": "name of the revenue column",
+    "threshold": "how many times its usual error a model must miss by",
+}
+
 
 def table_jobs() -> dict[str, Job]:
     """The jobs by name: the public functions of a session and a data folder in ``JOB_MODULES``."""
@@ -74,24 +111,26 @@ def table_jobs() -> dict[str, Job]:
 
 def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     """A required parameter becomes a positional argument, any other an option."""
-    name, hint = parameter.name, parameter.annotation
+    name, hint, default = parameter.name, parameter.annotation, parameter.default
     kind = next((arg for arg in typing.get_args(hint) if arg is not NoneType), hint)
-    option, default = "--" + name.replace("_", "-"), parameter.default
+    option, text = "--" + name.replace("_", "-"), PARAMETER_HELP[name]
     if name == "budget" and default is parameter.empty:
         default = defaults.BUDGET
 
     if name == "headers":
         for field, header in HEADERS.items():
             flag = f"--{field.replace('_', '-')}-header"
-            command.add_argument(flag, dest=field, default=header, help=f"default: {header}")
+            command.add_argument(flag, dest=field, default=header, help=text % header)
     elif default is parameter.empty:
-        command.add_argument(name, type=kind)
+        command.add_argument(name, type=kind, help=text)
     elif kind is bool:
-        command.add_argument(option, action=argparse.BooleanOptionalAction, default=default)
+        switch = argparse.BooleanOptionalAction
+        command.add_argument(option, action=switch, default=default, help=text)
     else:
         count = "+" if typing.get_origin(hint) is Sequence else None
-        shown = None if default is None else f"default: {default}"
-        command.add_argument(option, type=kind, nargs=count, default=default, help=shown)
+        if default not in (None, ()):
+            text += " (default: %(default)s)"
+        command.add_argument(option, type=kind, nargs=count, default=default, help=text)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -111,19 +150,50 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _print_report(spark: SparkSession, out_dir: str, n_rows: int) -> None:
+    """The written report, section by section."""
+    summary, channels, finances = (
+        spark.read.parquet(f"{out_dir}/{name}")
+        for name in ("model_summary", "recommendation", "financial_summary")
+    )
+    texts = [name for name in summary.columns if name.endswith("_text")]
+    sections = {
+        "Model and history": summary.select(texts).toDF(*(t.removesuffix("_text") for t in texts)),
+        "Budget by channel": channels.orderBy(F.desc("mroi"), "channel").select(
+            "channel",
+            F.col("mroi_text").alias("marginal_roi"),
+            money_text("recommended_budget").alias("recommended_budget"),
+            money_text("even_split_budget").alias("even_split_budget"),
+        ),
+        "Optimal plan against the even split": finances.orderBy("position").drop("position"),
+    }
+    for title, table in sections.items():
+        print(title)
+        table.show(n_rows, truncate=False)
+
+
+def _run(spark: SparkSession, job: Job, save: str | None, show: int, **arguments) -> None:
+    if HEADERS.keys() <= arguments.keys():
+        arguments["headers"] = {field: arguments.pop(field) for field in HEADERS}
+    result = job(spark, **arguments)
+    if save:
+        result.write.parquet(save)
+        result = spark.read.parquet(save)
+    if job is portfolio.report_from_csv:
+        _print_report(spark, arguments["out_dir"], show)
+    else:
+        result.show(show, truncate=False)
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job; unusable input or parameters end the process with a message and status 1."""
     parser = build_parser()
     arguments = vars(parser.parse_args(argv))
-    job, path, n_rows = (arguments.pop(name) for name in ("job", "save", "show"))
-    if HEADERS.keys() <= arguments.keys():
-        arguments["headers"] = {field: arguments.pop(field) for field in HEADERS}
-    spark = build_session()
     try:
-        result = job(spark, **arguments)
+        _run(build_session(), **arguments)
     except ValueError as error:
         parser.exit(1, f"spendcurve: {error}\n")
-    if path:
-        result.write.parquet(path)
-        result = spark.read.parquet(path)
-    result.show(n_rows, truncate=False)
+    except SparkRuntimeException as error:
+        if error.getCondition() != "USER_RAISED_EXCEPTION":
+            raise
+        parser.exit(1, f"spendcurve: {error.getMessageParameters()['errorMessage']}\n")

@@ -18,7 +18,7 @@ from spendcurve.operators.outcomes import accepted
 ORIGINAL = -1
 
 HASH_BUCKETS = 4096
-PERIODS_PER_SHARD = 512
+PERIODS_PER_SHARD = 8192
 
 
 def bootstrap_models(

@@ -1,15 +1,19 @@
 """Fitting all segments jointly, so that thin histories borrow from their peer group.
 
-Coefficients are measured relative to a segment's typical revenue, which makes large and small
-segments comparable. They scatter normally around a mean per group and channel, with a spread per
-group that is learned by maximum marginal likelihood (empirical Bayes). The fit alternates between
-two Spark steps, as in expectation propagation (Minka, 2001): each segment reports what its own
-history says about each coefficient, and an aggregation turns everyone else's reports into that
-segment's prior.
+Coefficients are measured relative to a segment's revenue per unit of log spend, which makes large
+and small segments comparable, and those with few and many channels. They scatter normally around a
+mean per group and channel, with a spread per group that is learned by maximum marginal likelihood
+(empirical Bayes).
+
+The fit alternates between two Spark steps, as in expectation propagation (Minka, 2001): each
+segment reports what its own history says about each coefficient, and an aggregation turns everyone
+else's reports into that segment's prior. A report hardly depends on the prior that it was made
+under, so two passes are enough in practice.
 """
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
@@ -19,26 +23,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendcurve import defaults
-from spendcurve.modelling.blocks import by_segment, map_partitions
+from spendcurve.modelling.blocks import map_partitions
 from spendcurve.modelling.moments import NOISE, Moments, read_moments
 from spendcurve.modelling.ridge import solve_nonnegative
-from spendcurve.operators.skew import attach
+from spendcurve.operators.skew import attach, join_segments, shuffle_width
 from spendcurve.sources.workspace import materialize
 
 # Standard deviations between segments from which each group's is chosen.
-SPREADS = tuple(np.geomspace(0.001, 1.0, 64).tolist())
+SPREADS = tuple(np.geomspace(0.01, 10.0, 64).tolist())
 # Variance of a relative coefficient, and of relative revenue noise, before any data is seen.
-VAGUE_VARIANCE = 1.0
+VAGUE_VARIANCE = 25.0
 VAGUE_NOISE = 0.25
 # A group's noise level counts for this many periods of a segment's own residuals.
 NOISE_PERIODS = 4.0
 INTERVAL = (0.05, 0.95)
 
 _PRIOR = ("prior_mean", "prior_variance", "prior_noise")
+_FIELDS = """
+    channel STRING, coef DOUBLE, coef_low DOUBLE, coef_high DOUBLE, optimal_spend DOUBLE,
+    spend_low DOUBLE, spend_high DOUBLE, borrowed DOUBLE, optimal_revenue DOUBLE,
+    revenue_low DOUBLE, revenue_high DOUBLE, intercept DOUBLE, n_periods BIGINT"""
 
 
 class _Posterior(NamedTuple):
-    """A segment's normal prior and posterior, in units of its revenue ``scale``."""
+    """A segment's normal prior and posterior; times ``scale``, a coefficient is in dollars."""
 
     scale: float
     prior_mean: np.ndarray
@@ -51,21 +59,28 @@ class _Posterior(NamedTuple):
 
 
 def _update(moments: Moments, prior_mean, prior_variance, prior_noise: float) -> _Posterior:
+    """Combine a segment's history with its prior: Bayesian linear regression."""
+    _, n, means, scatter = moments
     prior_mean, prior_variance = np.array(prior_mean), np.array(prior_variance)
-    scale = float(np.sqrt(moments.mean[-1] ** 2 + moments.scatter[-1, -1] / moments.n))
-    unit = scale or 1.0
-    gram, cross = moments.scatter[:-1, :-1], moments.scatter[:-1, -1] / unit
 
+    # The units are the root mean squares of a period's revenue and of its summed log spend.
+    revenue = math.sqrt(means[-1] ** 2 + scatter[-1, -1] / n)
+    effort = math.sqrt(max(means[:-1].sum() ** 2 + scatter[:-1, :-1].sum() / n, 1.0))
+    units = np.append(np.full(len(prior_mean), effort), revenue or 1.0)
+    relative = scatter / np.outer(units, units)
+    gram, cross, total = relative[:-1, :-1], relative[:-1, -1], relative[-1, -1]
+
+    # The noise level comes from a nearly free fit, steadied by that of the group.
     loose = np.linalg.inv(gram + prior_noise / VAGUE_VARIANCE * np.eye(len(gram)))
-    unexplained = max(moments.scatter[-1, -1] / unit**2 - cross @ loose @ cross, 0.0)
-    spare_periods = max(moments.n - 1 - np.vdot(loose, gram), 0.0)
+    unexplained = max(total - cross @ loose @ cross, 0.0)
+    spare_periods = max(n - 1 - np.vdot(loose, gram), 0.0) if revenue else 0.0
     noise = (unexplained + NOISE_PERIODS * prior_noise) / (spare_periods + NOISE_PERIODS)
 
     precision = gram / noise + np.diag(1 / prior_variance)
     covariance = np.linalg.inv(precision)
     mean = covariance @ (cross / noise + prior_mean / prior_variance)
-    residuals = (unexplained, spare_periods) if scale else (0.0, 0.0)
-    return _Posterior(scale, prior_mean, prior_variance, *residuals, precision, covariance, mean)
+    priors, residuals = (prior_mean, prior_variance), (unexplained, spare_periods)
+    return _Posterior(revenue / effort, *priors, *residuals, precision, covariance, mean)
 
 
 def _posteriors(batches, n_keys: int) -> Iterator[tuple[tuple, Moments, _Posterior]]:
@@ -155,6 +170,26 @@ def _with_interval(draws: np.ndarray) -> list[np.ndarray]:
     return [draws[0], np.minimum(low, draws[0]), np.maximum(high, draws[0])]
 
 
+def _draw_coefs(post: _Posterior, random: np.random.Generator, n_draws: int) -> np.ndarray:
+    """The most likely non-negative coefficients, then posterior draws moved to the nearest such."""
+    shocks = random.standard_normal((n_draws + 1, len(post.mean)))
+    shocks[0] = 0.0
+    pulls = post.precision @ post.mean + shocks @ np.linalg.cholesky(post.precision).T
+    precision = np.broadcast_to(post.precision, (len(pulls), *post.precision.shape))
+    return post.scale * solve_nonnegative(precision, pulls, NOISE * np.abs(pulls))
+
+
+def _plan_rows(moments: Moments, post: _Posterior, coefs: np.ndarray, budget: float) -> list[tuple]:
+    """One segment's rows of ``_FIELDS``, from the result of ``_draw_coefs``."""
+    spends = _split_budget(coefs, budget)
+    borrowed = np.minimum(post.covariance.diagonal() / post.prior_variance, 1.0)
+    by_channel = np.array([*_with_interval(coefs), *_with_interval(spends), borrowed]).T.tolist()
+    revenues = _with_interval(coefs @ np.log1p(spends[0]))
+    intercept = moments.mean[-1] - coefs[0] @ moments.mean[:-1]
+    shared = (*map(float, revenues), float(intercept), moments.n)
+    return [(channel, *own, *shared) for channel, own in zip(moments.channels, by_channel)]
+
+
 def fit_hierarchy(
     moments: DataFrame,
     by: Sequence[str],
@@ -165,16 +200,15 @@ def fit_hierarchy(
     n_draws: int = 200,
     seed: int = 0,
 ) -> DataFrame:
-    """Per segment and channel: coef and optimal_spend, each with a 90% interval, and ``borrowed``.
+    """Per segment and channel: coef, optimal_spend and the plan's revenue, with 90% intervals.
 
-    ``moments`` has one merged, fittable row per segment, with its ``group``. The coef is the most
-    likely non-negative one. Intervals come from posterior draws, each moved to the nearest
-    non-negative coefficients and planned in full. ``borrowed`` runs from 0, for a coef that the
-    segment's history settles alone, to 1, for one that it leaves to the peers.
+    ``moments`` has one merged, fittable row per segment, with its ``group``. Every posterior draw
+    is planned in full for the interval of the spend; that of the revenue is what the recommended
+    plan earns under the draws. ``borrowed`` runs from 0, for a coef that the segment's history
+    settles alone, to 1, for one that it leaves to the peers.
     """
     if n_passes < 1 or n_draws < 2:
         raise ValueError("the fit needs at least one pass and two draws")
-    keys, n_keys = [*by, group], len(by) + 2
     moments = materialize(moments)
     segments = moments.withColumns(
         {
@@ -184,24 +218,17 @@ def fit_hierarchy(
         }
     )
     for _ in range(n_passes):
-        evidence = materialize(_own_evidence(segments, keys))
-        segments = moments.join(_peer_priors(evidence, by, group), list(by))
+        evidence = materialize(_own_evidence(segments, [*by, group]))
+        segments = join_segments(moments, _peer_priors(evidence, by, group), by)
 
-    def summarise(batches):
-        for key, (channels, n, *_), post in _posteriors(batches, n_keys):
-            random = np.random.default_rng([seed, zlib.crc32(repr(key[:-1]).encode())])
-            shocks = random.standard_normal((n_draws + 1, len(channels)))
-            shocks[0] = 0.0
-            pulls = post.precision @ post.mean + shocks @ np.linalg.cholesky(post.precision).T
-            precision = np.broadcast_to(post.precision, (len(pulls), *post.precision.shape))
-            coefs = post.scale * solve_nonnegative(precision, pulls, NOISE * np.abs(pulls))
-            borrowed = np.minimum(post.covariance.diagonal() / post.prior_variance, 1.0)
-            columns = [*_with_interval(coefs), *_with_interval(_split_budget(coefs, budget))]
-            for row in zip(channels, *np.array([*columns, borrowed]).tolist()):
-                yield *key, *row, n
+    keys = [*by, group, "spread"]
 
-    fields = """
-        channel STRING, coef DOUBLE, coef_low DOUBLE, coef_high DOUBLE, optimal_spend DOUBLE,
-        spend_low DOUBLE, spend_high DOUBLE, borrowed DOUBLE, n_periods BIGINT"""
-    inputs = by_segment(segments.select(*keys, "spread", *_PRIOR, *Moments._fields), by)
-    return map_partitions(inputs, summarise, [*keys, "spread"], fields)
+    def summarise(batches):
+        for key, history, post in _posteriors(batches, len(keys)):
+            random = np.random.default_rng([seed, zlib.crc32(repr(key[: len(by)]).encode())])
+            rows = _plan_rows(history, post, _draw_coefs(post, random, n_draws), budget)
+            yield from ((*key, *row) for row in rows)
+
+    # The draws are costly, so Spark must not merge the tasks because of their few bytes.
+    inputs = segments.select(*keys, *_PRIOR, *Moments._fields)
+    return map_partitions(inputs.repartition(shuffle_width(inputs), *by), summarise, keys, _FIELDS)

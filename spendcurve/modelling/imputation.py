@@ -19,7 +19,6 @@ from spendcurve.sources.tables import ADVERTISER
 from spendcurve.sources.workspace import materialize
 
 PAIR = (*ADVERTISER, "channel")
-_WITHIN_PAIR = ("period", "cost")
 
 # Levels are binned on an asinh scale, even near 0 and relative further out. That leaves a bounded
 # number of bins for any doubles, so a median's buffer does not grow with its group.
@@ -68,10 +67,10 @@ def _lift_models(known: DataFrame) -> DataFrame:
     return attach(pairs.drop(*products), shared, ["counted"], spread=PAIR)
 
 
-def _with_lift(rows: DataFrame, models: DataFrame) -> DataFrame:
+def _with_lift(rows: DataFrame, models: DataFrame, spread: Sequence[str]) -> DataFrame:
     log_lift = or_zero(F.expr("slope_x * (x - usual_x) + slope_z * (z - usual_z)"))
     limited = F.least(F.greatest(log_lift, F.lit(-MAX_LOG_LIFT)), F.lit(MAX_LOG_LIFT))
-    joined = attach(rows, models, [*PAIR, "counted"], _WITHIN_PAIR, "left")
+    joined = attach(rows, models, [*PAIR, "counted"], spread, "left")
     return joined.withColumn("lift", F.exp(limited))
 
 
@@ -81,24 +80,25 @@ def _medians(bins: DataFrame, by: Sequence[str]) -> DataFrame:
     return bins.groupBy(*by).agg(median.alias("bin"), F.sum("count").alias("count"))
 
 
-def predict_roi(rows: DataFrame, known: DataFrame) -> DataFrame:
+def predict_roi(rows: DataFrame, known: DataFrame, spread: Sequence[str]) -> DataFrame:
     """Add predicted_roi to ``rows``, learned from the facts in ``known`` alone.
 
     An unseen channel takes the median level of its advertiser's channels, and an unseen advertiser
-    that of all channels. ``known`` is read twice.
+    that of all channels. ``known`` is read twice. For ``spread`` see ``attach``.
     """
     known = _with_features(known)
     models = _lift_models(known)
     own_level = F.least(F.expr("(1 + roi) / lift"), F.lit(LARGEST_LEVEL))
     own_bin = F.rint(F.asinh(own_level) * BINS_PER_UNIT).alias("bin")
-    pairs = materialize(_medians(_with_lift(known, models).groupBy(*PAIR, own_bin).count(), PAIR))
+    bins = _with_lift(known, models, spread).groupBy(*PAIR, own_bin).count()
+    pairs = materialize(_medians(bins, PAIR))
 
-    scored = _with_lift(_with_features(rows), models)
+    scored = _with_lift(_with_features(rows), models, spread)
     groupings = {"pair_bin": PAIR, "advertiser_bin": ADVERTISER, "overall_bin": ()}
     for name, by in groupings.items():
         medians = pairs if by == PAIR else _medians(pairs, by)
         levels = medians.select(*by, F.col("bin").alias(name))
-        scored = attach(scored, levels, by, _WITHIN_PAIR, "left")
+        scored = attach(scored, levels, by, spread, "left")
     level = F.sinh(F.coalesce(*groupings) / BINS_PER_UNIT)
     # Rounding hides that the last digits of the lift depend on the order in which tasks finish.
     predicted = F.round(or_zero(level * F.col("lift") - 1), 6)

@@ -83,7 +83,7 @@ def reallocation_vs_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def gradual_reallocation(spark: SparkSession, data_dir: str, max_change: float = 0.3) -> DataFrame:
     """The best move of each advertiser's spend that changes no channel by over ``max_change``.
 
-    The free optimum may shut a channel or multiply it, which contracts and caution rarely allow.
+    The free optimum may shut a channel or multiply it, which few planners would risk at once.
     One row per advertiser and channel has its spend per period and its revenue, now and as planned.
     """
     return insights.reallocate_gradually(*cells_and_models(spark, data_dir), ADVERTISER, max_change)

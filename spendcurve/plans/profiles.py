@@ -62,6 +62,8 @@ def missing_roi_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("kind", kind)
         .dropna(subset=shown)
         .select(*shown, "conversions", F.col("floored_roi").alias("roi"))
+        .withColumn("row_no", F.monotonically_increasing_id())
     )
-    predicted = predict_roi(rows.where("kind != 'known'"), known=rows.where("kind = 'known'"))
+    # Salting by row number spreads even identical rows over several tasks.
+    predicted = predict_roi(rows.where("kind != 'known'"), rows.where("kind = 'known'"), ["row_no"])
     return predicted.select(*shown, F.col("roi").alias("actual_roi"), "predicted_roi")

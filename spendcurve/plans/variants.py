@@ -14,6 +14,7 @@ from spendcurve.functions.response import response
 from spendcurve.modelling import baselines, carryover, moments, saturation
 from spendcurve.modelling.hierarchy import fit_hierarchy
 from spendcurve.modelling.models import coefficients, fit_models
+from spendcurve.modelling.wide import fit_wide_model
 from spendcurve.operators.allocation import allocate
 from spendcurve.operators.planning import check_budget, plan_channels, with_budget
 from spendcurve.operators.rollups import period_channel_cells
@@ -73,7 +74,7 @@ def channel_market_model(
     pairs = cells.withColumn("channel", F.to_json(F.array("channel", "market")))
     pair = F.from_json("channel", "ARRAY<STRING>")
     names = pair[0].alias("channel"), pair[1].alias("market")
-    plans = plan_channels(fit_models(pairs), budget)
+    plans = plan_channels(fit_wide_model(pairs), budget)
     return plans.select(*names, "coef", "optimal_spend", "intercept", "r2")
 
 
@@ -154,10 +155,10 @@ def hierarchical_response_model(
 ) -> DataFrame:
     """Fit all advertisers jointly, borrowing from their industry, with 90% intervals throughout.
 
-    One row per advertiser and channel has coef and optimal_spend with their intervals, and the
-    share ``borrowed`` from the peers. industry_spread is the learned standard deviation of
-    coefficients between an industry's advertisers, as a share of their revenue per period: the
-    smaller it is, the more they borrow.
+    One row per advertiser and channel has coef, optimal_spend and the plan's optimal_revenue with
+    their intervals, and the share ``borrowed`` from the peers. industry_spread is the learned
+    standard deviation of relative coefficients between an industry's advertisers: the smaller it
+    is, the more they borrow.
     """
     advertisers = _industry_moments(spark, data_dir)
     models = fit_hierarchy(advertisers, ADVERTISER, "industry", check_budget(budget))

@@ -15,6 +15,9 @@ from spendcurve.sources.workspace import glob_paths
 
 T = TypeVar("T")
 
+# As CSV, this many campaign records are about what one task should read.
+MAX_ROWS_PER_FILE = 2_000_000
+
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, in the caller's job group."""
@@ -39,7 +42,8 @@ def write_tables(tables: Mapping[str, DataFrame], out_dir: str) -> dict[str, Dat
 def in_files(rows: DataFrame, files_per_core: int = 1) -> DataFrameWriter:
     """A writer that leaves enough files for all cores to read them, without shuffling ``rows``."""
     n_files = files_per_core * rows.sparkSession.sparkContext.defaultParallelism
-    return rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / n_files))
+    size = min(math.ceil(rows.count() / n_files), MAX_ROWS_PER_FILE)
+    return rows.write.option("maxRecordsPerFile", size)
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:

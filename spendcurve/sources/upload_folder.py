@@ -74,7 +74,7 @@ def _for_small_files(spark: SparkSession) -> SparkSession:
     """
     session = spark.newSession()
     for name, value in spark.conf.getAll.items():
-        if spark.conf.isModifiable(name):
+        if session.conf.get(name, None) != value:
             session.conf.set(name, value)
     n_tasks = 2 * spark.sparkContext.defaultParallelism
     session.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", n_tasks)

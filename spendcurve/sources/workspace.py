@@ -40,7 +40,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system and path that Spark itself would use for ``path``."""
-    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), located
 
 

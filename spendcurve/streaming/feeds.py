@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -69,19 +70,31 @@ def replay_campaigns(spark: SparkSession, data_dir: str, out_dir: str) -> DataFr
     return replay_table(spark, data_dir, "campaigns", out_dir, CAMPAIGN_COLUMNS)
 
 
-def _start(
-    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interval: str | None
-) -> StreamingQuery:
-    """Start a query, which copies the session's settings, with ``_STATE_ON_DISK`` where unset."""
+def _start(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    unset = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
+    return writer.trigger(**trigger).start(checkpointLocation=checkpoint)
+
+
+@contextmanager
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Settings for a stateful query to copy as it starts; the session gets its own back after.
+
+    Every state store is committed in every batch, so there are no more of them than cores.
+    """
+    width = "spark.sql.shuffle.partitions"
+    before = {name: spark.conf.get(name, None) for name in (width, *_STATE_ON_DISK)}
+    n_stores = min(int(spark.conf.get(width)), spark.sparkContext.defaultParallelism)
     try:
-        for name in unset:
-            spark.conf.set(name, _STATE_ON_DISK[name])
-        return writer.trigger(**trigger).start(checkpointLocation=checkpoint)
+        spark.conf.set(width, n_stores)
+        for name, default in _STATE_ON_DISK.items():
+            spark.conf.set(name, before[name] or default)
+        yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def append_to(
@@ -89,7 +102,7 @@ def append_to(
 ) -> StreamingQuery:
     """Append a stream to the Parquet table ``name``, each row exactly once."""
     writer = rows.writeStream.format("parquet").option("path", f"{out_dir}/{name}")
-    return _start(rows.sparkSession, writer, f"{out_dir}/checkpoints/{name}", interval)
+    return _start(writer, f"{out_dir}/checkpoints/{name}", interval)
 
 
 def for_each_batch(
@@ -104,7 +117,7 @@ def for_each_batch(
     """
     writer = rows.writeStream.outputMode("update")
     writer = writer.foreachBatch(lambda batch, batch_id: handle(batch, batch_id + 1))
-    return _start(rows.sparkSession, writer, f"{out_dir}/checkpoints/batches", interval)
+    return _start(writer, f"{out_dir}/checkpoints/batches", interval)
 
 
 def upsert_into(
@@ -117,7 +130,8 @@ def upsert_into(
             # The table has this batch already, but the aggregation's state still has to see it.
             batch.write.format("noop").mode("overwrite").save()
 
-    return for_each_batch(rows, upsert, out_dir, interval)
+    with _state_settings(rows.sparkSession):
+        return for_each_batch(rows, upsert, out_dir, interval)
 
 
 def await_all(*queries: StreamingQuery) -> None:

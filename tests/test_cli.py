@@ -38,6 +38,15 @@ def test_unreadable_input_ends_with_a_message(tmp_path, capsys):
     assert stop.value.code == 1 and "cannot read" in capsys.readouterr().err
 
 
+def test_a_strict_run_names_the_malformed_number(tmp_path, capsys):
+    # A made-up export with a deliberately malformed ROI.
+    (tmp_path / "in.csv").write_text("Date,Channel_Used,Acquisition_Cost,ROI\n2024-01-01,A,1,5%")
+    with pytest.raises(SystemExit) as stop:
+        cli.main(["report", f"{tmp_path}/in.csv", f"{tmp_path}/out", "--strict"])
+    assert stop.value.code == 1
+    assert capsys.readouterr().err.endswith("spendcurve: malformed number in roi: 5%\n")
+
+
 def test_help_lists_every_job():
     listing = cli.build_parser().format_help()
     assert all(name in listing for name in cli.table_jobs())

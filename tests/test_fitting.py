@@ -16,6 +16,7 @@ from spendcurve.modelling.models import coefficients, fit_models
 from spendcurve.modelling.moments import Moments, partial_moments
 from spendcurve.modelling.ridge import solve_nonnegative
 from spendcurve.modelling.scoring import lookup_coefs
+from spendcurve.modelling.wide import fit_wide_model
 from tests.support import naive
 from tests.support.compare import assert_rows
 
@@ -117,6 +118,31 @@ def test_one_long_history_is_summarised_by_many_tasks(spark, many_tasks):
     assert_rows(coefficients(fit_models(cells)).select("channel", "coef"), expected, 1, 1e-10)
 
 
+def _wide_cells(spark, spend, revenue):
+    rows = [
+        (datetime(2024, 1, day), f"{channel:03}", cost, earned * (channel == 0), 1)
+        for day, (costs, earned) in enumerate(zip(spend.tolist(), revenue.tolist()), start=1)
+        for channel, cost in enumerate(costs)
+        if cost or channel == 0 or day == 1
+    ]
+    return spark.createDataFrame(rows, f"{CELLS}, n_facts BIGINT")
+
+
+def test_a_wide_model_fitted_in_passes_is_the_exact_optimum(spark):
+    dice = np.random.default_rng(6)
+    spend = dice.gamma(2, 50, (25, 120)) * (dice.random((25, 120)) < 0.4)
+    revenue = np.log1p(spend[:, :6]) @ dice.uniform(100, 900, 6) + dice.normal(5000, 300, 25)
+    best = naive.regress(np.log1p(spend), revenue)
+    model = coefficients(fit_wide_model(_wide_cells(spark, spend, revenue), per_pass=30))
+    expected = [(f"{n:03}", coef, best.intercept, best.r2) for n, coef in enumerate(best.coefs)]
+    assert_rows(model.select("channel", "coef", "intercept", "r2"), expected, 1)
+
+
+def test_a_large_credit_on_any_channel_leaves_no_wide_model(spark):
+    cells = _wide_cells(spark, np.array([[1.0, 0, 0], [5.0, 0, -1]]), np.array([2.0, 9.0]))
+    assert fit_wide_model(cells, per_pass=1).isEmpty()
+
+
 def test_the_penalty_must_be_positive(spark):
     with pytest.raises(ValueError, match="penalty"):
         fit_models(spark.createDataFrame([], CELLS), alpha=0)

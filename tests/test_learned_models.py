@@ -100,6 +100,10 @@ def test_hierarchy_plans_every_model_with_ordered_intervals(spark, data):
             assert row.industry == data.industries[key] and 0 <= row.borrowed <= 1
             assert 0 <= row.coef_low <= row.coef <= row.coef_high
             assert 0 <= row.spend_low <= row.optimal_spend <= row.spend_high <= naive.BUDGET + 1e-6
+            assert 0 <= row.revenue_low <= row.optimal_revenue <= row.revenue_high
+        model, coefs = data.models[key], np.array([row.coef for row in sorted(own)])
+        assert own[0].optimal_revenue == pytest.approx(naive.plan(coefs).revenue)
+        assert own[0].intercept == pytest.approx((model.y - model.z @ coefs).mean(), abs=1e-6)
 
 
 def test_thin_histories_borrow_as_much_as_their_industry_justifies(spark, tmp_path):
