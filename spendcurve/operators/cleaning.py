@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from spendcurve import defaults
 from spendcurve.functions import parsing
 from spendcurve.functions.columns import compute_once, exact_column, or_zero
-from spendcurve.operators.rollups import fact_totals
+from spendcurve.functions.money import net_roi
+from spendcurve.operators.rollups import cell_totals, fact_totals
 from spendcurve.operators.skew import explode_range
 from spendcurve.sources.workspace import materialize
 
@@ -122,12 +123,25 @@ def malformed_rows(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Data
     return judged.where("reason IS NOT NULL").drop(*numbers)
 
 
+def blank_unusable(parsed: DataFrame) -> DataFrame:
+    """Parsed rows with period, channel, cost and revenue null unless the row is a fact.
+
+    An aggregation can then count all rows and sum only the facts, in one pass.
+    """
+    fields = ("period", "channel", "cost", "revenue")
+    return parsed.withColumns({name: F.when(is_usable(), F.col(name)) for name in fields})
+
+
 class Screening(NamedTuple):
-    """What one pass over raw rows yields: cells, rows to quarantine and n_rows per segment."""
+    """What one pass over raw rows yields.
+
+    ``segments`` has a row for every segment, even one without facts: its n_rows before cleaning,
+    and its n_facts, spend, revenue and historical_roi.
+    """
 
     cells: DataFrame
     malformed: DataFrame
-    row_counts: DataFrame
+    segments: DataFrame
 
 
 def screen_campaigns(
@@ -139,16 +153,17 @@ def screen_campaigns(
     collapse into one group per segment.
     """
     whole_row = F.struct(*map(exact_column, raw.columns), _malformed_field().alias("reason"))
-    grouped = parse_campaigns(raw, rules).groupBy(
-        *by,
-        F.when(is_usable(), F.col("period")).alias("period"),
-        F.when(is_usable(), F.col("channel")).alias("channel"),
-        F.when(has_malformed_number(), whole_row).alias("malformed"),
+    groups = materialize(
+        parse_campaigns(raw, rules)
+        .withColumn("malformed", F.when(has_malformed_number(), whole_row))
+        .transform(blank_unusable)
+        .groupBy(*by, "period", "channel", "malformed")
+        .agg(*fact_totals(), F.count("*").alias("n_rows"))
     )
-    groups = materialize(grouped.agg(*fact_totals()))
     malformed = groups.where("malformed IS NOT NULL")
+    segments = groups.groupBy(*by).agg(or_zero(F.sum("n_rows")).alias("n_rows"), *cell_totals())
     return Screening(
-        cells=groups.where("period IS NOT NULL").drop("malformed"),
-        malformed=explode_range(malformed, F.lit(1), "n_facts", "copy").select("malformed.*"),
-        row_counts=groups.groupBy(*by).agg(or_zero(F.sum("n_facts")).alias("n_rows")),
+        cells=groups.where("n_facts > 0").drop("malformed", "n_rows"),
+        malformed=explode_range(malformed, F.lit(1), "n_rows", "copy").select("malformed.*"),
+        segments=segments.withColumn("historical_roi", net_roi("revenue", "spend")),
     )

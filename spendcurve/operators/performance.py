@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spendcurve import defaults
 from spendcurve.functions.money import money_sum, net_roi
-from spendcurve.operators.cleaning import is_usable
+from spendcurve.operators.cleaning import blank_unusable
 from spendcurve.operators.rollups import cell_totals, fact_totals
 
 
@@ -18,17 +18,12 @@ def summarise_rows(parsed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     It takes parsed rows, not facts, so a segment whose rows are all dropped is still reported.
     """
-    kept = {name: F.when(is_usable(), F.col(name)) for name in ("period", "cost", "revenue")}
+    counts = F.count("*").alias("n_rows"), F.count_distinct("period").alias("n_periods")
     return (
-        parsed.withColumns(kept)
+        blank_unusable(parsed)
         .groupBy(*by)
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.count("period").alias("n_facts"),
-            F.count_distinct("period").alias("n_periods"),
-            money_sum("cost").alias("spend"),
-            money_sum("revenue").alias("revenue"),
-        )
+        .agg(*counts, *fact_totals())
+        .select(*by, "n_rows", "n_facts", "n_periods", "spend", "revenue")
         .withColumn("historical_roi", net_roi("revenue", "spend"))
     )
 

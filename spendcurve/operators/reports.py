@@ -14,8 +14,6 @@ from spendcurve.functions.response import marginal_roi
 from spendcurve.modelling.models import cover_segments, try_fit_models
 from spendcurve.operators.outcomes import INFEASIBLE_PLAN, NEGATIVE_BUDGET
 from spendcurve.operators.planning import by_channel, plan_budgets
-from spendcurve.operators.rollups import history
-from spendcurve.operators.skew import join_segments
 
 # The key figures among the columns of recommend: those of a channel and those of its segment.
 CHANNEL_FIGURES = ("channel", "mroi", "recommended_budget", "even_split_budget")
@@ -28,12 +26,11 @@ def plan_segments(
     by: Sequence[str] = (),
     alpha: float = defaults.RIDGE_ALPHA,
 ) -> DataFrame:
-    """Fit, plan and benchmark: one row per segment with all that its report shows.
+    """Fit and plan: add to each row of ``segments`` its model and the plan for its ``budget``.
 
-    ``segments`` has one row per segment, with its ``budget``. A segment that can have no report
-    gets a ``reason`` and does not disturb the others. ``cells`` is read twice.
+    A segment that can have no report gets a ``reason`` and does not disturb the others.
     """
-    fitted = join_segments(try_fit_models(cells, by, alpha), history(cells, by), by)
+    fitted = try_fit_models(cells, by, alpha)
     reason = (
         F.when(F.col("budget") < 0, NEGATIVE_BUDGET)
         .when(F.isnotnull("reason"), F.col("reason"))

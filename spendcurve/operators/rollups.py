@@ -17,7 +17,7 @@ from spendcurve.functions.money import money_sum, net_roi
 def fact_totals() -> tuple[Column, ...]:
     """The aggregates n_facts, spend and revenue over facts."""
     return (
-        F.count("*").alias("n_facts"),
+        F.count("cost").alias("n_facts"),
         money_sum("cost").alias("spend"),
         money_sum("revenue").alias("revenue"),
     )

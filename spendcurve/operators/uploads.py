@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -11,14 +12,12 @@ from spendcurve import defaults
 from spendcurve.functions import parsing
 from spendcurve.functions.columns import compute_once
 from spendcurve.functions.csv_text import has_unclosed_quote, split_fields, split_records, unquote
-from spendcurve.operators.cleaning import clean_facts, is_usable, parse_campaigns
+from spendcurve.operators.cleaning import RAW_FIELDS, clean_facts, screen_campaigns
 from spendcurve.operators.planning import with_budget
 from spendcurve.operators.reports import plan_segments
-from spendcurve.operators.rollups import fact_totals
 from spendcurve.sources.campaign_csv import HEADERS
 from spendcurve.sources.tables import FILE
 from spendcurve.sources.upload_folder import MONTH_FIRST
-from spendcurve.sources.workspace import materialize
 
 
 @cache
@@ -108,19 +107,17 @@ def upload_facts(validated: DataFrame) -> DataFrame:
 
 
 def plan_uploads(
-    files: DataFrame, budget: float = defaults.BUDGET, alpha: float = defaults.RIDGE_ALPHA
+    files: DataFrame,
+    budget: float = defaults.BUDGET,
+    alpha: float = defaults.RIDGE_ALPHA,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Treat each file as a portfolio: one row of ``plan_segments`` per file_id.
 
-    A rejected file has its status as the reason. The text is parsed once: rows that are no facts
-    form a group without period, which keeps every file in sight.
+    A rejected file has its status as the reason. ``keep`` names further columns of ``files`` to
+    carry along.
     """
-    groups = materialize(
-        parse_campaigns(_raw_records(validate_uploads(files)))
-        .withColumn("period", F.when(is_usable(), F.col("period")))
-        .groupBy(*FILE, "status", "period", "channel")
-        .agg(*fact_totals())
-    )
-    segments = with_budget(groups.select(*FILE, "status").distinct(), budget)
-    plans = plan_segments(segments, groups.where("period IS NOT NULL"), FILE, alpha)
+    by = [*FILE, *keep, "status"]
+    screened = screen_campaigns(_raw_records(validate_uploads(files)).select(*by, *RAW_FIELDS), by)
+    plans = plan_segments(with_budget(screened.segments, budget), screened.cells, FILE, alpha)
     return plans.withColumn("reason", F.expr("IF(status = 'ok', reason, status)")).drop("status")

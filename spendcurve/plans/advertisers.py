@@ -63,7 +63,7 @@ def report_advertisers(
     screened = screen_campaigns(campaigns.select("record_id", *ADVERTISER, *RAW_FIELDS), ADVERTISER)
     latest = F.max_by("budget", F.struct("submitted_at", "request_id"))
     budgets = requests.groupBy(*ADVERTISER).agg(latest.alias("budget"))
-    everyone = screened.row_counts.select(*ADVERTISER).join(budgets, list(ADVERTISER), "left")
+    everyone = screened.segments.join(budgets, list(ADVERTISER), "left")
     segments = fill_budget(everyone, default_budget)
     outcomes = materialize(reports.plan_segments(segments, screened.cells, ADVERTISER, alpha))
     plans = accepted(outcomes)

@@ -15,7 +15,7 @@ from spendcurve.functions.dates import start_of
 from spendcurve.operators.cleaning import RAW_FIELDS, screen_campaigns
 from spendcurve.operators.planning import with_budget
 from spendcurve.operators.reports import plan_segments
-from spendcurve.operators.rollups import cell_totals
+from spendcurve.operators.rollups import cell_totals, history
 from spendcurve.sources.outputs import concurrently, read_if_written
 from spendcurve.sources.tables import read_table
 from spendcurve.sources.workspace import glob_paths, materialize, new_run_dir
@@ -37,9 +37,10 @@ def _plans_as_of(arrivals: DataFrame, months: Sequence[date], budget: float) ->
     """Each month's plan from the cells received up to it, or one row with the reason for none."""
     runs = F.explode(F.lit(list(months))).alias("month_start")
     known = arrivals.select("*", runs).where("received <= month_start")
-    cells = known.groupBy(*MONTH, "period", "channel").agg(*cell_totals())
-    segments = with_budget(arrivals.sparkSession.range(1).select(runs), budget)
-    plans = plan_segments(segments, materialize(cells), MONTH)
+    cells = materialize(known.groupBy(*MONTH, "period", "channel").agg(*cell_totals()))
+    every_month = arrivals.sparkSession.range(1, numPartitions=1).select(runs)
+    segments = every_month.join(history(cells, MONTH), list(MONTH), "left")
+    plans = plan_segments(with_budget(segments, budget), cells, MONTH)
     return plans.select("*", F.inline_outer("plan")).select(*MONTH, *_FIGURES, "reason")
 
 
@@ -59,7 +60,7 @@ def backfill_months(
     """
     raw = campaigns.select(start_of("month", "received_at").alias("received"), *RAW_FIELDS)
     screened = screen_campaigns(raw, ["received"])
-    months = {row.received for row in screened.row_counts.collect()}
+    months = {row.received for row in screened.segments.select("received").collect()}
     pending = sorted(months - (finished_months(campaigns.sparkSession, path) - set(redo)))
 
     def write(group: Sequence[date]) -> None:

@@ -13,7 +13,7 @@ from spendcurve.modelling.models import coefficients, cover_segments, try_fit_mo
 from spendcurve.operators import frames, reports, rollups
 from spendcurve.operators.cleaning import CleaningRules, screen_campaigns
 from spendcurve.operators.outcomes import accepted, refused
-from spendcurve.operators.planning import with_budget
+from spendcurve.operators.planning import check_budget, with_budget
 from spendcurve.operators.skew import join_segments
 from spendcurve.plans.inputs import export_csv, portfolio_cells, read_records
 from spendcurve.sources.campaign_csv import HEADERS, campaign_fields, scan_csv
@@ -24,11 +24,6 @@ from spendcurve.sources.workspace import materialize, new_run_dir
 log = logging.getLogger(__name__)
 
 
-def _the_portfolio(spark: SparkSession) -> DataFrame:
-    """The list of segments when there is only one, which has no key."""
-    return spark.range(0, 1, numPartitions=1).drop("id")
-
-
 def report_from_csv(
     spark: SparkSession,
     csv_path: str,
@@ -52,9 +47,10 @@ def report_from_csv(
 
     Unreadable input, absent columns and a negative budget raise an error.
     """
-    portfolio = with_budget(_the_portfolio(spark), budget)
+    check_budget(budget)
     raw = campaign_fields(scan_csv(spark, csv_path, multi_line), headers)
     screened = screen_campaigns(raw, rules=CleaningRules(strict, date_format, roi_floor))
+    portfolio = with_budget(screened.segments, budget)
     outcome = materialize(reports.plan_segments(portfolio, screened.cells, alpha=alpha))
     if reason := outcome.select("reason").first().reason:
         log.warning("no budget report for %s: %s", csv_path, reason)
@@ -100,9 +96,8 @@ def prepare_from_csv(
     """
     table = scan_csv(spark, csv_path, multi_line)
     rules = CleaningRules(strict, date_format, roi_floor)
-    cells, malformed, row_counts = screen_campaigns(campaign_fields(table, headers), rules=rules)
-    totals = cells.agg(*rollups.cell_totals(), F.count_distinct("period").alias("n_periods"))
-    summary = join_segments(row_counts, totals, []).select(
+    cells, malformed, totals = screen_campaigns(campaign_fields(table, headers), rules=rules)
+    summary = join_segments(totals, rollups.count_periods(cells), []).select(
         "n_rows",
         F.lit(len(table.header)).alias("n_cols"),
         "n_facts",
@@ -155,7 +150,8 @@ def fit_response_model(
     One row per channel has its coef, beside the model's intercept, r2 and number of periods.
     """
     fitted = try_fit_models(portfolio_cells(spark, data_dir), alpha=alpha)
-    outcome = cover_segments(_the_portfolio(spark), fitted, [])
+    the_portfolio = spark.range(1, numPartitions=1).drop("id")
+    outcome = cover_segments(the_portfolio, fitted, [])
     stored = save_models(outcome, [], out_dir or new_run_dir(spark, "portfolio_model"))
     return coefficients(stored).select("channel", "coef", "intercept", "r2", "n_periods")
 

@@ -79,8 +79,7 @@ def maintain_latest_plans(
     age = F.row_number().over(Window.partitionBy(*ADVERTISER).orderBy(stamp.desc()))
 
     def update(files: DataFrame, version: int) -> None:
-        senders = files.select(*FILE, *ADVERTISER, "uploaded_at")
-        outcomes = materialize(plan_uploads(files, budget).join(senders, list(FILE)))
+        outcomes = materialize(plan_uploads(files, budget, keep=[*ADVERTISER, "uploaded_at"]))
         newest = accepted(outcomes).withColumn("age", age).where("age = 1")
         stored = table.read().groupBy(*ADVERTISER).agg(F.max(stamp).alias("stored"))
         compared = newest.join(stored, list(ADVERTISER), "left")

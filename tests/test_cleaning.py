@@ -2,9 +2,10 @@ import pytest
 from pyspark.errors import PySparkException
 
 from spendcurve.operators import cleaning
-from spendcurve.operators.rollups import period_channel_cells
+from spendcurve.operators.rollups import history, period_channel_cells
 from spendcurve.plans import quality
-from spendcurve.plans.inputs import ADVERTISER, read_records
+from spendcurve.plans.inputs import read_records
+from spendcurve.sources.tables import ADVERTISER
 from tests.support import naive
 from tests.support.compare import assert_rows
 from tests.support.datasets import Dataset, campaign
@@ -21,10 +22,11 @@ def test_every_row_is_a_fact_or_has_a_reason(spark, data, tmp_path):
 
 def test_screening_equals_its_separate_steps(spark, data):
     raw = read_records(spark, data.dir)
-    cells, malformed, row_counts = cleaning.screen_campaigns(raw, ADVERTISER)
+    cells, malformed, segments = cleaning.screen_campaigns(raw, ADVERTISER)
     assert_rows(cells, period_channel_cells(cleaning.clean_facts(raw), ADVERTISER).collect())
     assert_rows(malformed, cleaning.malformed_rows(raw).collect())
-    assert_rows(row_counts, raw.groupBy(*ADVERTISER).count().collect())
+    assert_rows(segments.select(*ADVERTISER, "n_rows"), raw.groupBy(*ADVERTISER).count().collect())
+    assert_rows(segments.where("n_facts > 0").drop("n_rows"), history(cells, ADVERTISER).collect())
 
 
 def test_a_strict_run_fails_on_malformed_numbers_only(spark, tmp_path):
