@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import typing
 from collections.abc import Callable, Sequence
 from types import NoneType
@@ -189,6 +190,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one job; unusable input or parameters end the process with a message and status 1."""
     parser = build_parser()
     arguments = vars(parser.parse_args(argv))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("spendcurve").setLevel(logging.INFO)
     try:
         _run(build_session(), **arguments)
     except ValueError as error:

@@ -51,11 +51,13 @@ def at_least_zero(number: ColumnOrName) -> Column:
 
 
 def compute_once(rows: DataFrame, /, **columns: Column) -> DataFrame:
-    """Add costly columns so that each is evaluated once per row.
+    """Add or replace costly columns so that each is evaluated once per row.
 
     Spark pushes a filter below ``withColumn`` by repeating the column's expression in the filter.
     It cannot do that with the output of ``inline``, while filters on other columns still reach the
     scan.
     """
     fields = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select("*", F.inline(F.array(fields)))
+    extended = rows.select("*", F.inline(F.array(fields)))
+    replaced = [rows[name] for name in rows.columns if name.lower() in columns]
+    return extended.drop(*replaced) if replaced else extended

@@ -30,6 +30,8 @@ def marginal_return(coef: ColumnOrName, spend: ColumnOrName) -> Column:
 
 def marginal_roi(coef: ColumnOrName, base_spend: float = defaults.BASE_SPEND) -> Column:
     """Marginal return at one benchmark spend, which makes channels comparable."""
+    if not base_spend >= 0:
+        raise ValueError(f"the base spend must not be negative, got {base_spend}")
     return marginal_return(coef, F.lit(float(base_spend)))
 
 

@@ -43,35 +43,50 @@ class Fit(NamedTuple):
     test: Moments
 
 
-def _stack(moments: Iterable[Moments]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    _, n, mean, scatter = zip(*moments)
-    return np.array(n), np.array(mean), np.array(scatter)
+class _Stack(NamedTuple):
+    """The moments of many fits with the same number of channels, along a leading axis."""
+
+    n: np.ndarray
+    mean: np.ndarray
+    scatter: np.ndarray
+
+    @classmethod
+    def of(cls, moments: Iterable[Moments]) -> _Stack:
+        _, *fields = zip(*moments)
+        return cls(*map(np.array, fields))
+
+    def squared_error(self, coefs: np.ndarray, intercepts: np.ndarray) -> np.ndarray:
+        """Each model's summed squared errors: their spread plus their bias."""
+        weights = np.column_stack([-coefs, np.ones(len(coefs))])
+        spread = np.einsum("pi,pij,pj->p", weights, self.scatter, weights)
+        bias = np.einsum("pi,pi->p", weights, self.mean) - intercepts
+        return np.maximum(spread, 0.0) + self.n * bias**2
+
+    def solve(self, alpha: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each model's coefs, intercept and r2, which is 1 for a constant target."""
+        gram, cross = self.scatter[:, :-1, :-1], self.scatter[:, :-1, -1]
+        target_mean, total = self.mean[:, -1], self.scatter[:, -1, -1]
+        # A cross-product's rounding error grows with the lengths of its two columns.
+        target_length = np.hypot(np.sqrt(total), np.sqrt(self.n) * target_mean)
+        noise = NOISE * np.sqrt(np.einsum("pii->pi", gram)) * target_length[:, None]
 
-
-def _squared_error(stack: tuple, coefs: np.ndarray, intercept: np.ndarray) -> np.ndarray:
-    n, mean, scatter = stack
-    weights = np.column_stack([-coefs, np.ones(len(coefs))])
-    spread = np.einsum("pi,pij,pj->p", weights, scatter, weights)
-    bias = np.einsum("pi,pi->p", weights, mean) - intercept
-    return np.maximum(spread, 0.0) + n * bias**2
+        coefs = solve_nonnegative(gram + alpha * np.eye(cross.shape[1]), cross, noise)
+        intercepts = target_mean - np.einsum("pi,pi->p", coefs, self.mean[:, :-1])
+        r2 = np.where(total > 0, 1 - self.squared_error(coefs, intercepts) / total, 1.0)
+        return coefs, intercepts, r2
 
 
 def _solve_alike(fits: list[Fit], alphas: Sequence[float]) -> Iterator[tuple]:
     """Rows of ``FIT_FIELDS`` for fits that have the same number of channels."""
-    train, test = _stack(fit.train.denoised() for fit in fits), _stack(fit.test for fit in fits)
-    n, mean, scatter = train
-    gram, cross, total = scatter[:, :-1, :-1], scatter[:, :-1, -1], scatter[:, -1, -1]
-    target_size = np.hypot(np.sqrt(total), np.sqrt(n) * mean[:, -1])
-    noise = NOISE * np.sqrt(np.einsum("pii->pi", gram)) * target_size[:, None]
-    baseline_sse = _squared_error(test, np.zeros_like(cross), mean[:, -1])
+    train = _Stack.of(fit.train.denoised() for fit in fits)
+    test = _Stack.of(fit.test for fit in fits)
+    baseline_sse = test.squared_error(np.zeros_like(train.mean[:, :-1]), train.mean[:, -1])
     for alpha in alphas:
-        coefs = solve_nonnegative(gram + alpha * np.eye(cross.shape[1]), cross, noise)
-        intercept = mean[:, -1] - np.einsum("pi,pi->p", coefs, mean[:, :-1])
-        r2 = np.where(total > 0, 1 - _squared_error(train, coefs, intercept) / total, 1.0)
-        results = (coefs, intercept, r2, _squared_error(test, coefs, intercept), baseline_sse)
-        for fit, betas, base, score, *errors in zip(fits, *(part.tolist() for part in results)):
-            channels, count = fit.train.channels, fit.train.n
-            model = (list(zip(channels, betas)), base, score if count > 1 else None, count)
+        solved = train.solve(alpha)
+        columns = (*solved, test.squared_error(*solved[:2]), baseline_sse)
+        for fit, coefs, intercept, r2, *errors in zip(fits, *(c.tolist() for c in columns)):
+            channels, n = fit.train.channels, fit.train.n
+            model = (list(zip(channels, coefs)), intercept, r2 if n > 1 else None, n)
             yield *fit.key, *model, None, alpha, fit.test.n, *errors
 
 

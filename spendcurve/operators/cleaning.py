@@ -80,12 +80,18 @@ def has_malformed_number() -> Column:
     return _malformed_field().isNotNull()
 
 
+def _as_text(raw: DataFrame) -> DataFrame:
+    """Turn raw fields that a source has already typed, as numbers or dates, back into text."""
+    typed = [name for name, kind in raw.dtypes if name in RAW_FIELDS and kind != "string"]
+    return raw.withColumns({name: F.col(name).cast("string") for name in typed}) if typed else raw
+
+
 def parse_campaigns(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Keep every row and add period, cost, stated_roi, channel, floored_roi and revenue.
 
     Each is null where its text is missing or unusable.
     """
-    return compute_once(raw, **_parsed_fields(rules)).withColumns(_derived_fields(rules))
+    return compute_once(_as_text(raw), **_parsed_fields(rules)).withColumns(_derived_fields(rules))
 
 
 def drop_incomplete(parsed: DataFrame) -> DataFrame:
@@ -119,8 +125,8 @@ def rejected_rows(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataF
 def malformed_rows(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """The rows to quarantine for a malformed cost or ROI, with the ``reason``."""
     numbers = {name: _parsed_fields(rules)[name] for name in ("cost", "stated_roi")}
-    judged = compute_once(raw, **numbers).withColumn("reason", _malformed_field())
-    return judged.where("reason IS NOT NULL").drop(*numbers)
+    checked = compute_once(_as_text(raw), **numbers).withColumn("reason", _malformed_field())
+    return checked.where("reason IS NOT NULL").drop(*numbers)
 
 
 def blank_unusable(parsed: DataFrame) -> DataFrame:

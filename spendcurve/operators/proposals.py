@@ -1,4 +1,4 @@
-"""Judging plans that were made elsewhere: lines of ``channel`` and ``planned_spend``."""
+"""Checking plans that were made elsewhere: lines of ``channel`` and ``planned_spend``."""
 
 from __future__ import annotations
 

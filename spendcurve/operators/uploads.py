@@ -71,14 +71,14 @@ def validate_uploads(files: DataFrame) -> DataFrame:
     longer than the header), ``missing_columns``, ``malformed_number`` and ``ok``. Only a file that
     is ok keeps its records. Nothing is shuffled.
     """
-    judged = (
+    checked = (
         files.transform(compute_once, lines=split_records("csv_text"))
         .transform(compute_once, **_layout())
         .transform(compute_once, **_content())
         .transform(compute_once, status=_status())
     )
     readable = ~F.col("unreadable")
-    return judged.select(
+    return checked.select(
         *(column for column in files.columns if column != "csv_text"),
         "status",
         F.when(readable, F.col("absent")).alias("missing_columns"),

@@ -52,7 +52,9 @@ def report_from_csv(
     screened = screen_campaigns(raw, rules=CleaningRules(strict, date_format, roi_floor))
     portfolio = with_budget(screened.segments, budget)
     outcome = materialize(reports.plan_segments(portfolio, screened.cells, alpha=alpha))
-    if reason := outcome.select("reason").first().reason:
+    n_rows, n_facts, reason = outcome.select("n_rows", "n_facts", "reason").first()
+    log.info("%s has %d records, of which %d are usable", csv_path, n_rows, n_facts)
+    if reason:
         log.warning("no budget report for %s: %s", csv_path, reason)
 
     plans = accepted(outcome)

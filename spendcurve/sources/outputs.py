@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -13,6 +14,8 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from spendcurve.sources.workspace import glob_paths
 
+log = logging.getLogger(__name__)
+
 T = TypeVar("T")
 
 # As CSV, this many campaign records are about what one task should read.
@@ -29,6 +32,7 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Store ``rows`` as Parquet in place of an earlier run's table, and return the stored rows."""
     rows.write.mode("overwrite").parquet(path)
+    log.info("wrote %s", path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -2,12 +2,13 @@
 
 A table is a snapshot and the numbered sets of changes made since, each in its own folder. A folder
 counts once Spark has marked it complete and is never touched again. So a stopped writer leaves the
-last version readable, and writing a version a second time does nothing. There must be one writer
+last version readable, and writing that version again does nothing. There must be one writer
 at a time, and no null keys.
 """
 
 from __future__ import annotations
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -20,6 +21,8 @@ from spendcurve.functions.money import money_sum
 from spendcurve.sources.outputs import no_rows
 from spendcurve.sources.workspace import glob_paths
 
+log = logging.getLogger(__name__)
+
 _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
 _BEFORE_ANY_VERSION = -1
@@ -65,8 +68,12 @@ class _Table(ABC):
         """The rows of a snapshot after the changes."""
 
     def _commit(self, changes: DataFrame, version: int) -> bool:
-        if self._versions("*", after=version - 1):
+        latest = self.version()
+        if latest == version:
             return False
+        if latest is not None and latest > version:
+            # A stream that has lost its checkpoint counts its batches from the start again.
+            raise ValueError(f"{self.path} is at version {latest}; cannot write version {version}")
         self._write(changes, _CHANGES, version)
         base = max(self._versions(_SNAPSHOT), default=_BEFORE_ANY_VERSION)
         if len(self._versions(_CHANGES, after=base)) >= self.compact_every:
@@ -93,6 +100,7 @@ class _Table(ABC):
     def _write(self, rows: DataFrame, kind: str, version: int) -> None:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.mode("overwrite").parquet(self._folder(kind, version))
+        log.info("wrote %s %d of %s", kind, version, self.path)
 
     def _folder(self, kind: str, version: int) -> str:
         return f"{self.path}/{kind}/_version={version}"
@@ -107,7 +115,7 @@ class VersionedTable(_Table):
     def replace(self, rows: DataFrame, version: int, keys: DataFrame | None = None) -> bool:
         """Make ``rows`` the only rows of their keys, and drop the rows of any other ``keys``.
 
-        Returns False, and reads neither argument, if the table already has that version.
+        Returns False, and reads neither argument, if the table is already at that version.
         """
         changes = self._conform(rows).withColumn("_removed", F.lit(False))
         if keys is not None:
@@ -136,7 +144,7 @@ class SummedTable(_Table):
     """A table of counts and money per key, to which a change adds without reading what is there."""
 
     def add(self, rows: DataFrame, version: int) -> bool:
-        """Add ``rows`` to the totals of their keys; False if the table already has that version."""
+        """Add ``rows`` to the totals of their keys; False if it is already at that version."""
         return self._commit(self._conform(rows), version)
 
     def _apply(self, rows: DataFrame, changes: DataFrame) -> DataFrame:

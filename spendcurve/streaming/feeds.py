@@ -135,10 +135,11 @@ def upsert_into(
 
 
 def await_all(*queries: StreamingQuery) -> None:
-    """Wait for all queries to end; if one fails, the others are stopped."""
+    """Wait for all queries to end; as soon as one fails, the others are stopped."""
+    running = queries
     try:
-        for query in queries:
-            query.awaitTermination()
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
     finally:
         for query in queries:
             query.stop()

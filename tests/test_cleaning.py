@@ -1,3 +1,6 @@
+import math
+from datetime import date, datetime
+
 import pytest
 from pyspark.errors import PySparkException
 
@@ -29,6 +32,16 @@ def test_screening_equals_its_separate_steps(spark, data):
     assert_rows(segments.where("n_facts > 0").drop("n_rows"), history(cells, ADVERTISER).collect())
 
 
+def test_typed_fields_are_read_like_text_and_derived_columns_are_replaced(spark):
+    day = date(2024, 3, 7)
+    rows = [(day, "A", 1e10, 1, "stale"), (day, "A", math.nan, 1, ""), (day, "A", math.inf, 1, "")]
+    fields = "campaign_date DATE, channel_used STRING, acquisition_cost DOUBLE, roi INT"
+    raw = spark.createDataFrame(rows, f"{fields}, Cost STRING")
+    facts = cleaning.clean_facts(raw).select(*cleaning.FACT_FIELDS)
+    assert_rows(facts, [(datetime(2024, 3, 7), "A", 1e10, 1.0, 2e10)])
+    assert_rows(cleaning.malformed_rows(raw).select("reason"), [("malformed_cost",)])
+
+
 def test_a_strict_run_fails_on_malformed_numbers_only(spark, tmp_path):
     incomplete = [campaign("someday", "A", "1", "1"), campaign("2024-01-01", "A", "NA", None)]
     Dataset.write(tmp_path, campaigns=incomplete)

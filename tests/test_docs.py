@@ -1,18 +1,24 @@
 import re
 from pathlib import Path
 
+import pytest
+
 from spendcurve.cli import table_jobs
 from spendcurve.sources.tables import read_table
 
-README = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+
+def _read(document):
+    return (Path(__file__).parents[1] / document).read_text(encoding="utf-8")
 
 
-def test_every_job_is_listed():
-    assert [name for name in table_jobs() if f"`{name}`" not in README] == []
+@pytest.mark.parametrize("document", ["README.md", "docs/jobs.md"])
+def test_every_job_is_listed(document):
+    text = _read(document)
+    assert [name for name in table_jobs() if f"`{name}`" not in text] == []
 
 
 def test_the_python_example_runs(spark, odd_data):
-    (example,) = re.findall(r"```python\n(.*?)```", README, re.DOTALL)
+    (example,) = re.findall(r"```python\n(.*?)```", _read("README.md"), re.DOTALL)
     names = {"campaigns": read_table(spark, odd_data.dir, "campaigns")}
     exec(example, names)
     assert not names["plans"].where("market IS NULL").isEmpty()

@@ -13,7 +13,7 @@ from tests.support.datasets import Dataset, campaign
 
 @pytest.fixture(scope="module")
 def larger_data():
-    """A sample with enough advertisers and facts to judge statistical quality."""
+    """A sample with enough advertisers and facts to measure statistical quality."""
     return Dataset(f"{os.environ['TEST_DATA_DIR']}/sf0.01")
 
 

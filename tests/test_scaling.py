@@ -1,16 +1,27 @@
 """Properties of the physical plans that decide whether the jobs hold up on large, skewed data."""
 
 import re
+import subprocess
+import sys
 from datetime import datetime, timedelta
 from itertools import accumulate
 from types import SimpleNamespace
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from spendcurve.operators.rollups import number_periods
 from spendcurve.operators.skew import attach, explode_range, keep_keys, running_totals
-from spendcurve.plans import advertisers, diagnostics, history, profiles, requests, uploads
+from spendcurve.plans import (
+    advertisers,
+    diagnostics,
+    history,
+    profiles,
+    requests,
+    uploads,
+    variants,
+)
 from spendcurve.sources.workspace import materialize, shared_dir
 from tests.support.compare import assert_rows
 
@@ -123,6 +134,27 @@ def test_sketches_are_merged_instead_of_rescanning(spark, odd_data):
     assert _final_plan(profiles.approx_active_campaigns(spark, odd_data.dir)).count("FileScan") == 1
 
 
+def test_tasks_do_not_need_the_package_installed(spark, odd_data, tmp_path, monkeypatch):
+    frame, kernels = type(spark.range(1)), []
+
+    def record(rows, kernel, schema, map_in_arrow=frame.mapInArrow):
+        kernels.append(kernel)
+        return map_in_arrow(rows, kernel, schema)
+
+    monkeypatch.setattr(frame, "mapInArrow", record)
+    for job in (
+        diagnostics.allocation_stability,
+        diagnostics.bootstrap_coefficient_intervals,
+        variants.carryover_models,
+        variants.saturation_shape_fit,
+        variants.hierarchical_response_model,
+    ):
+        job(spark, odd_data.dir)
+    load = "import pickle, sys; sys.modules['spendcurve'] = None; pickle.load(sys.stdin.buffer)"
+    shipped = cloudpickle.dumps(kernels)
+    subprocess.run([sys.executable, "-c", load], input=shipped, cwd=tmp_path, check=True)
+
+
 def test_intermediate_results_lie_in_the_shared_folder(spark):
     stored = materialize(spark.range(3))._jdf.queryExecution().logical().rdd()
     assert shared_dir(spark) in stored.getCheckpointFile().get()

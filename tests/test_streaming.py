@@ -5,7 +5,13 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from spendcurve.streaming import advertisers, facts, totals, uploads
-from spendcurve.streaming.feeds import await_all, read_feed, replay_table
+from spendcurve.streaming.feeds import (
+    append_to,
+    await_all,
+    for_each_batch,
+    read_feed,
+    replay_table,
+)
 from tests.support import naive
 from tests.support.compare import assert_rows
 from tests.support.datasets import campaign, write_rows
@@ -119,6 +125,17 @@ def test_each_dropped_file_is_loaded_exactly_once(spark, tmp_path):
     assert_rows(quarantine.select("file_id", "status"), [(3, "unreadable")])
 
 
+def test_a_failed_query_stops_the_one_beside_it(feed, tmp_path):
+    def fail(batch, number):
+        raise InterruptedError("stopped for the test")
+
+    stream = feed(campaign("2024-01-01", "A", "1", "1"))
+    endless = append_to(stream, str(tmp_path), "copy", interval="1 second")
+    with pytest.raises(StreamingQueryException, match="stopped for the test"):
+        await_all(endless, for_each_batch(stream, fail, str(tmp_path)))
+    assert not endless.isActive
+
+
 def test_a_table_of_many_files_is_streamed_where_it_lies(spark, tmp_path):
     (tmp_path / "campaigns.parquet").mkdir()
     for n in range(6):
