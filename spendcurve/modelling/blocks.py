@@ -8,6 +8,7 @@ them, holding about one Arrow batch at a time.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from operator import length_hint
 from typing import NamedTuple, TypeVar
 
 import numpy as np
@@ -55,7 +56,7 @@ def chunks(items: Iterable[T], size: Callable[[T], int]) -> Iterator[list[T]]:
 
 
 def _row_size(row: tuple) -> int:
-    return sum(len(value) if isinstance(value, (np.ndarray, list)) else 1 for value in row)
+    return len(row) + sum(map(length_hint, row))
 
 
 def map_partitions(

@@ -10,6 +10,7 @@ from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
 from itertools import accumulate, groupby
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 
@@ -59,22 +60,56 @@ def refit_models(
     return map_partitions(gather_moments(pieces, by, "part"), fit, by, f"variant INT, {FIT_FIELDS}")
 
 
+class _Timeline(NamedTuple):
+    """A segment's parts over all its channels, each alone, with all earlier and with all later."""
+
+    numbers: tuple[int, ...]
+    alone: list[Moments]
+    up_to: list[Moments]
+    from_on: list[Moments]
+
+    @classmethod
+    def of(cls, parts: Parts) -> _Timeline:
+        numbers, pieces = zip(*parts)
+        channels = tuple(sorted({channel for piece in pieces for channel in piece.channels}))
+        alone = [piece.widen(channels) for piece in pieces]
+        from_on = list(accumulate(reversed(alone), Moments.merge))[::-1]
+        return cls(numbers, alone, list(accumulate(alone, Moments.merge)), from_on)
+
+
 def leave_each_part_out(parts: Parts) -> Variants:
     """The full fit, and for each part a fit to all the others that is scored on that part.
 
     Every variant keeps all channels. A segment without a full model has no other variants.
     """
-    numbers, pieces = zip(*parts)
-    channels = tuple(sorted({channel for piece in pieces for channel in piece.channels}))
-    pieces = [piece.widen(channels) for piece in pieces]
-    up_to = list(accumulate(pieces, Moments.merge))
-    yield FULL, up_to[-1], up_to[-1]
-    if len(pieces) == 1 or not up_to[-1].is_finite():
-        return
-    from_on = list(accumulate(reversed(pieces), Moments.merge))[::-1]
-    for i, number in enumerate(numbers):
-        before, after = up_to[i - 1 : i] if i else [], from_on[i + 1 : i + 2]
-        yield number, reduce(Moments.merge, before + after), pieces[i]
+    numbers, alone, up_to, from_on = _Timeline.of(parts)
+    whole = up_to[-1]
+    yield FULL, whole, whole
+    if len(numbers) > 1 and whole.is_finite():
+        for i, number in enumerate(numbers):
+            before, after = up_to[:i][-1:], from_on[i + 1 :][:1]
+            yield number, reduce(Moments.merge, before + after), alone[i]
+
+
+def predict_each_part(parts: Parts) -> Variants:
+    """For each part but the first, a fit to all earlier ones that is scored on that part."""
+    numbers, alone, up_to, _ = _Timeline.of(parts)
+    if up_to[-1].is_finite():
+        yield from zip(numbers[1:], up_to, alone[1:])
+
+
+def split_at_each_part(parts: Parts) -> Variants:
+    """The full fit, and for each part ``p`` but the first two separate fits.
+
+    Variant ``2 * p`` covers all parts before it, and variant ``2 * p + 1`` the rest.
+    """
+    numbers, _, up_to, from_on = _Timeline.of(parts)
+    whole = up_to[-1]
+    yield FULL, whole, whole
+    if whole.is_finite():
+        for number, before, rest in zip(numbers[1:], up_to, from_on[1:]):
+            yield 2 * number, before, before
+            yield 2 * number + 1, rest, rest
 
 
 def leave_each_channel_out(parts: Parts) -> Variants:

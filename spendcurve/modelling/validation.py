@@ -12,6 +12,7 @@ from spendcurve.functions.dates import month_number, month_start
 from spendcurve.modelling import moments, refits
 from spendcurve.modelling.models import MODEL_COLUMNS
 from spendcurve.modelling.refits import FULL, refit_models
+from spendcurve.modelling.scoring import SMALLEST_RESIDUAL
 from spendcurve.operators.outcomes import accepted
 from spendcurve.operators.planning import plan_channels
 from spendcurve.operators.rollups import number_periods
@@ -34,6 +35,17 @@ def _held_out_fits(
     return accepted(fits).where(F.col("variant") != FULL)
 
 
+def _prediction_errors(fits: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return fits.selectExpr(
+        *keys,
+        "n_periods AS n_train",
+        "n_scored AS n_test",
+        "r2 AS train_r2",
+        "sqrt(sse / n_scored) AS test_rmse",
+        "sqrt(baseline_sse / n_scored) AS baseline_rmse",
+    )
+
+
 def backtest(
     cells: DataFrame, by: Sequence[str] = (), alpha: float = defaults.RIDGE_ALPHA
 ) -> DataFrame:
@@ -44,14 +56,16 @@ def backtest(
     """
     is_recent = F.expr("position > n_periods - n_periods DIV 5")
     without_recent = _held_out_fits(cells, by, is_recent, [alpha]).where("variant = 1")
-    return without_recent.selectExpr(
-        *by,
-        "n_periods AS n_train",
-        "n_scored AS n_test",
-        "r2 AS train_r2",
-        "sqrt(sse / n_scored) AS test_rmse",
-        "sqrt(baseline_sse / n_scored) AS baseline_rmse",
-    )
+    return _prediction_errors(without_recent, by)
+
+
+def walk_forward(
+    cells: DataFrame, by: Sequence[str] = (), alpha: float = defaults.RIDGE_ALPHA
+) -> DataFrame:
+    """Like ``backtest``, but for every month_start, predicted from all the months before it."""
+    fits = refit_models(cells, by, refits.predict_each_part, month_number("period"), [alpha])
+    months = accepted(fits).withColumn("month_start", month_start("variant"))
+    return _prediction_errors(months.where(F.col("n_periods") >= MIN_PERIODS), [*by, "month_start"])
 
 
 def cross_validate(
@@ -91,6 +105,42 @@ def rolling_models(
     )
 
 
+def find_change_points(
+    cells: DataFrame, by: Sequence[str] = (), alpha: float = defaults.RIDGE_ALPHA
+) -> DataFrame:
+    """The change_month from which a second model helps each segment most, and how much.
+
+    f_statistic is that of Chow (1960): the error saved per extra parameter, over the error left per
+    spare period. Both sides need ``MIN_PERIODS`` periods, and more periods than parameters.
+    """
+    fits = refit_models(cells, by, refits.split_at_each_part, month_number("period"), [alpha])
+    variant, n_periods = F.col("variant"), F.col("n_periods")
+    segment = Window.partitionBy(*by)
+    splits = (
+        accepted(fits)
+        .withColumn("whole_sse", F.max(F.when(variant == FULL, F.col("sse"))).over(segment))
+        .withColumn("n_parameters", F.size("coefs") + 1)
+        .where((variant != FULL) & (n_periods >= MIN_PERIODS) & (n_periods > F.col("n_parameters")))
+        .withColumn("change_month", month_start(F.floor(variant / 2)))
+        .groupBy(*by, "change_month", "whole_sse", "n_parameters")
+        .agg(
+            F.max(F.when(variant % 2 == 0, n_periods)).alias("n_before"),
+            F.max(F.when(variant % 2 == 1, n_periods)).alias("n_after"),
+            F.sum("sse").alias("sse"),
+        )
+        .where(F.expr("sqrt(sse / (n_before + n_after))") > SMALLEST_RESIDUAL)
+    )
+    saved = F.expr("(whole_sse - sse) / n_parameters")
+    left = F.expr("sse / (n_before + n_after - 2 * n_parameters)")
+    best_first = segment.orderBy(F.desc("f_statistic"), "change_month")
+    return (
+        splits.withColumn("f_statistic", saved / left)
+        .withColumn("place", F.row_number().over(best_first))
+        .where("place = 1")
+        .select(*by, "change_month", "n_before", "n_after", "f_statistic")
+    )
+
+
 def drop_importance(
     cells: DataFrame, by: Sequence[str] = (), alpha: float = defaults.RIDGE_ALPHA
 ) -> DataFrame:

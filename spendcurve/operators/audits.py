@@ -10,35 +10,46 @@ from pyspark.sql import functions as F
 
 from spendcurve.functions.columns import at_least_zero
 from spendcurve.functions.money import money_sum, net_roi
-from spendcurve.operators.rollups import fact_totals
+from spendcurve.operators.rollups import cell_totals, fact_totals
+from spendcurve.operators.skew import attach
 
 # Facts that agree in these columns are copies of one record.
 IDENTITY = ("record_id", "advertiser_id", "period", "channel", "cost", "roi")
 
 
-def match_channel_names(facts: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Each channel spelling with its match_kind, catalog_channel and how much it is used.
+def _with_catalog_match(rows: DataFrame, catalog: DataFrame, spread: Sequence[str]) -> DataFrame:
+    """Add the match_kind and catalog_channel of each row's channel.
 
     A spelling is ``exact`` if the catalog lists it, and a ``variant`` if it differs from a listed
     one only in surrounding spaces or the case of A-Z. All others are ``unknown``.
     """
     folded = F.translate(F.trim("channel"), string.ascii_uppercase, string.ascii_lowercase)
     official = catalog.groupBy(folded.alias("folded")).agg(F.collect_list("channel").alias("names"))
-    spellings = facts.groupBy("channel").agg(
-        *fact_totals(), F.count_distinct("advertiser_id").alias("n_advertisers")
-    )
     exact = F.array_contains("names", F.col("channel"))
-    matched = spellings.withColumn("folded", folded).join(official, "folded", "left")
-    return matched.select(
-        "channel",
+    return attach(rows.withColumn("folded", folded), official, ["folded"], spread, "left").select(
+        *rows.columns,
         F.when(exact, "exact").when(~exact, "variant").otherwise("unknown").alias("match_kind"),
         F.when(exact, F.col("channel")).otherwise(F.array_min("names")).alias("catalog_channel"),
-        "n_facts",
-        "n_advertisers",
-        "spend",
     )
 
 
+def match_channel_names(facts: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Each channel spelling with its match in the catalog, and how much it is used."""
+    spellings = facts.groupBy("channel").agg(
+        *fact_totals(), F.count_distinct("advertiser_id").alias("n_advertisers")
+    )
+    return _with_catalog_match(spellings, catalog, spread=["channel"]).select(
+        "channel", "match_kind", "catalog_channel", "n_facts", "n_advertisers", "spend"
+    )
+
+
+def merge_spellings(cells: DataFrame, catalog: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The cells with every variant spelling counted under its catalog channel."""
+    matched = _with_catalog_match(cells, catalog, spread=[*by, "period"])
+    renamed = matched.withColumn("channel", F.coalesce("catalog_channel", "channel"))
+    return renamed.groupBy(*by, "period", "channel").agg(*cell_totals())
+
+
 def find_gaps(facts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The gap_start, gap_end and n_days of each run of days without facts inside a history.
 

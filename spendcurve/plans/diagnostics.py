@@ -25,6 +25,15 @@ def holdout_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.backtest(advertiser_cells(spark, data_dir), ADVERTISER)
 
 
+def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well a model refitted at the start of every month would have predicted that month.
+
+    One row per advertiser and month with at least ten earlier periods. Unlike a single holdout, it
+    shows whether accuracy is steady, and how much history the model needs to beat the mean.
+    """
+    return validation.walk_forward(advertiser_cells(spark, data_dir), ADVERTISER)
+
+
 def penalty_cross_validation(
     spark: SparkSession,
     data_dir: str,
@@ -50,6 +59,15 @@ def rolling_window_models(spark: SparkSession, data_dir: str, n_months: int = 3)
     )
 
 
+def effect_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The month in which each advertiser's response to spend most likely changed.
+
+    One row per advertiser with enough history on both sides of some month. The best of many months
+    can score up to about 5 by chance alone; far above that, plans should rest on the later part.
+    """
+    return validation.find_change_points(advertiser_cells(spark, data_dir), ADVERTISER)
+
+
 def channel_drop_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each advertiser's r2 depends on each channel, by refitting without it."""
     return validation.drop_importance(advertiser_cells(spark, data_dir), ADVERTISER)

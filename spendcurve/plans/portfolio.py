@@ -121,8 +121,9 @@ def budget_report(
     has its marginal ROI and its recommended and even budget, beside what both plans earn, the
     model's r2 and the historical totals.
     """
+    csv_path = export_csv(read_records(spark, data_dir))
     out_dir = out_dir or new_run_dir(spark, "budget_report")
-    return report_from_csv(spark, export_csv(read_records(spark, data_dir)), budget, out_dir)
+    return report_from_csv(spark, csv_path, budget, out_dir, multi_line=True)
 
 
 def prepare_model_frame(
@@ -138,7 +139,7 @@ def prepare_model_frame(
     """
     csv_path = export_csv(read_records(spark, data_dir))
     out_dir = out_dir or new_run_dir(spark, "model_frame")
-    return prepare_from_csv(spark, csv_path, out_dir, target=target)
+    return prepare_from_csv(spark, csv_path, out_dir, target=target, multi_line=True)
 
 
 def fit_response_model(

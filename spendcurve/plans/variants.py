@@ -16,6 +16,7 @@ from spendcurve.modelling.hierarchy import fit_hierarchy
 from spendcurve.modelling.models import coefficients, fit_models
 from spendcurve.modelling.wide import fit_wide_model
 from spendcurve.operators.allocation import allocate
+from spendcurve.operators.audits import merge_spellings
 from spendcurve.operators.planning import check_budget, plan_channels, with_budget
 from spendcurve.operators.rollups import period_channel_cells
 from spendcurve.plans.inputs import advertiser_cells, advertiser_models, read_facts, with_industry
@@ -50,6 +51,20 @@ def conversion_budget_plan(
     return plans.select(*ADVERTISER, "channel", "coef", "optimal_spend", "r2", projected)
 
 
+def catalog_channel_plans(
+    spark: SparkSession, data_dir: str, budget: float = defaults.BUDGET
+) -> DataFrame:
+    """Fit and plan each advertiser with variant spellings merged into their catalog channel.
+
+    Otherwise a few rows spelt ``email`` get a coefficient, and a budget, apart from ``Email``.
+    Spellings that the catalog does not know stay channels of their own.
+    """
+    catalog = read_table(spark, data_dir, "channel_catalog")
+    cells = merge_spellings(advertiser_cells(spark, data_dir), catalog, ADVERTISER)
+    plans = plan_channels(fit_models(cells, ADVERTISER), budget)
+    return plans.select(*ADVERTISER, "channel", "coef", "optimal_spend", "r2")
+
+
 def market_weekly_plans(
     spark: SparkSession, data_dir: str, budget: float = defaults.BUDGET
 ) -> DataFrame:

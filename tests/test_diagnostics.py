@@ -1,3 +1,4 @@
+from datetime import date, timedelta
 from itertools import combinations
 
 import numpy as np
@@ -5,6 +6,7 @@ import numpy as np
 from spendcurve.plans import diagnostics
 from tests.support import naive
 from tests.support.compare import assert_rows
+from tests.support.datasets import Dataset, campaign
 
 
 def _long_histories(data):
@@ -114,3 +116,58 @@ def test_residual_diagnostics(spark, data):
         persistence = steps / (residuals**2).sum() if rmse > 0.01 else None
         expected.append((key, model.n, rmse, relative, persistence))
     assert_rows(diagnostics.residual_diagnostics(spark, data.dir), expected, 1)
+
+
+def _cuts(model):
+    """Each month of a model but the first, with the number of periods before it."""
+    months = [period.date().replace(day=1) for period in model.periods]
+    return [(month, months.index(month)) for month in sorted(set(months))[1:]]
+
+
+def test_walk_forward_backtest(spark, data):
+    expected = []
+    for key, model in data.models.items():
+        cuts = _cuts(model)
+        for (month, start), (_, stop) in zip(cuts, [*cuts[1:], (None, model.n)]):
+            if start < 10:
+                continue
+            fit = naive.regress(model.z[:start], model.y[:start])
+            z, y = model.z[start:stop], model.y[start:stop]
+            errors = y - fit.intercept - z @ fit.coefs, y - model.y[:start].mean()
+            expected.append((key, month, start, len(y), fit.r2, *map(naive.rmse, errors)))
+    assert_rows(diagnostics.walk_forward_backtest(spark, data.dir), expected, 2)
+
+
+def _squared_errors(model, periods):
+    y = model.y[periods]
+    return ((y - naive.regress(model.z[periods], y).fitted) ** 2).sum()
+
+
+def test_effect_change_points(spark, data):
+    expected = []
+    for key, model in data.models.items():
+        n, k, splits = model.n, len(model.channels) + 1, []
+        for month, cut in _cuts(model):
+            if min(cut, n - cut) < max(10, k + 1):
+                continue
+            left = _squared_errors(model, slice(cut)) + _squared_errors(model, slice(cut, n))
+            saved = _squared_errors(model, slice(n)) - left
+            if left > n * 0.01**2:
+                splits.append((key, month, cut, n - cut, saved / k / (left / (n - 2 * k))))
+        if splits:
+            expected.append(max(splits, key=lambda split: split[-1]))
+    assert_rows(diagnostics.effect_change_points(spark, data.dir), expected, 1)
+
+
+def test_a_planted_change_is_found_and_a_steady_history_scores_low(spark, tmp_path):
+    dice, rows = np.random.default_rng(9), []
+    for key, later_coef in enumerate([300, 600]):
+        for day in (date(2024, 1, 1) + timedelta(n) for n in range(300)):
+            cost = round(dice.uniform(50, 900), 2)
+            revenue = (300 if day.month < 7 else later_coef) * np.log1p(cost) + dice.normal(0, 80)
+            roi = f"{revenue / cost - 1:.6f}"
+            rows.append(campaign(str(day), "A", f"{cost}", roi, advertiser_id=key))
+    tables = Dataset.write(tmp_path, campaigns=rows)
+    steady, changed = sorted(diagnostics.effect_change_points(spark, tables.dir).collect())
+    assert changed.change_month == date(2024, 7, 1)
+    assert steady.f_statistic < 5 and changed.f_statistic > 100

@@ -104,3 +104,20 @@ def test_carryover_models(spark, data):
         lines = zip(table.channels, fit.coefs)
         expected += [(key, *line, decay, fit.intercept, fit.r2) for line in lines]
     assert_rows(variants.carryover_models(spark, data.dir), expected, 2)
+
+
+def test_catalog_channel_plans(spark, data):
+    listed = sorted(row.channel for row in data.channel_catalog)
+    variants_of = naive.group(listed, lambda name: name.strip(" ").encode().lower())
+
+    def official(fact):
+        names = variants_of.get(fact.channel.strip(" ").encode().lower(), [fact.channel])
+        return fact.channel if fact.channel in names else names[0]
+
+    models = naive.fit_each(naive.group(data.facts, "advertiser_id"), channel=official)
+    expected = [
+        (key, *line, model.r2)
+        for key, model in models.items()
+        for line in zip(model.channels, model.coefs, naive.split(model.coefs))
+    ]
+    assert_rows(variants.catalog_channel_plans(spark, data.dir), expected, 2)
