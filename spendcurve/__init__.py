@@ -6,6 +6,22 @@ modelling  fitting the response model and its variants, and checking them
 sources    readers, writers and tables that can be updated
 plans      the batch jobs
 streaming  the jobs that keep tables current while data arrives
+
+The four steps from raw rows to a plan, and the whole report, can be imported from here.
 """
 
+from spendcurve.modelling.models import fit_models
+from spendcurve.operators.cleaning import CleaningRules, clean_facts
+from spendcurve.operators.planning import plan_channels
+from spendcurve.operators.rollups import period_channel_cells
+from spendcurve.plans.portfolio import report_from_csv
+
+__all__ = [
+    "CleaningRules",
+    "clean_facts",
+    "fit_models",
+    "period_channel_cells",
+    "plan_channels",
+    "report_from_csv",
+]
 __version__ = "0.2.0"

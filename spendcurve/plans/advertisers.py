@@ -104,7 +104,10 @@ def model_summary(spark: SparkSession, data_dir: str, budget: float = defaults.B
 def mroi_ranking(
     spark: SparkSession, data_dir: str, base_spend: float = defaults.BASE_SPEND
 ) -> DataFrame:
-    """Each advertiser's channels, ranked by what one more dollar earns at the same base spend."""
+    """Each advertiser's channels, ranked by what one more dollar earns at the same base spend.
+
+    Comparing at one spend, not at each channel's own, shows which is most effective in itself.
+    """
     return reports.mroi_ranking(advertiser_models(spark, data_dir), ADVERTISER, base_spend)
 
 

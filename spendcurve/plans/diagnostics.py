@@ -69,7 +69,11 @@ def effect_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def channel_drop_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each advertiser's r2 depends on each channel, by refitting without it."""
+    """How much of each advertiser's r2 depends on each channel, by refitting without it.
+
+    One row per advertiser and channel. If r2_without is close to r2, the other channels explain
+    revenue just as well, however large this one's coefficient is.
+    """
     return validation.drop_importance(advertiser_cells(spark, data_dir), ADVERTISER)
 
 
@@ -87,7 +91,11 @@ def allocation_stability(
 def bootstrap_coefficient_intervals(
     spark: SparkSession, data_dir: str, n_resamples: int = 1000, seed: int = 0
 ) -> DataFrame:
-    """A 90% interval for each coefficient of the portfolio's model, by resampling whole periods."""
+    """A 90% interval for each coefficient of the portfolio's model, by resampling whole periods.
+
+    One row per channel. An interval that reaches down to 0 means that the history does not prove
+    any effect. The same data and ``seed`` give the same intervals.
+    """
     cells = materialize(portfolio_cells(spark, data_dir))
     return coefficient_intervals(bootstrap_models(cells, n_resamples, seed=seed))
 

@@ -57,12 +57,20 @@ def log_feature_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def channel_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each advertiser's channels in model order, with how many of its periods back each."""
+    """Each advertiser's channels in model order, with how many of its periods back each.
+
+    Model order is the code-point order of the names. A coefficient that rests on few active_periods
+    deserves little trust.
+    """
     return frames.list_channels(read_facts(spark, data_dir), ADVERTISER)
 
 
 def historical_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each advertiser's benchmark: rows read and kept, periods, spend, revenue and net ROI."""
+    """Each advertiser's benchmark: rows read and kept, periods, spend, revenue and net ROI.
+
+    One row per advertiser, even if cleaning drops all its rows. The ROI is a ratio of totals, not a
+    mean of the rows' ROI.
+    """
     return performance.summarise_rows(parse_campaigns(read_records(spark, data_dir)), ADVERTISER)
 
 
@@ -82,13 +90,19 @@ def performance_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trailing_roi(spark: SparkSession, data_dir: str, n_days: int = 28) -> DataFrame:
-    """Each advertiser's return per channel over the ``n_days`` up to each day with facts."""
+    """Each advertiser's return per channel over the ``n_days`` up to each day with facts.
+
+    The window counts calendar days, active or not, and smooths out a single day's luck.
+    """
     days = advertiser_cells(spark, data_dir, per="day")
     return performance.trailing_returns(days, ADVERTISER, n_days)
 
 
 def top_campaigns(spark: SparkSession, data_dir: str, n_best: int = 10) -> DataFrame:
-    """The campaigns with the largest revenue minus spend in each channel and quarter."""
+    """The campaigns with the largest revenue minus spend in each channel and quarter.
+
+    A campaign is an advertiser_id with a campaign_id; facts without the latter are left out.
+    """
     facts = read_facts(spark, data_dir).where("campaign_id IS NOT NULL")
     return performance.most_profitable(
         facts.withColumn("quarter_start", start_of("quarter", "period")),
@@ -99,6 +113,10 @@ def top_campaigns(spark: SparkSession, data_dir: str, n_best: int = 10) -> DataF
 
 
 def channel_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cost per thousand impressions and per conversion, by channel and audience."""
+    """Cost per thousand impressions and per conversion, by channel and audience.
+
+    It compares what the media cost, apart from the revenue that they report. Each ratio takes only
+    the facts whose count was measured.
+    """
     facts = read_facts(spark, data_dir).withColumn("audience", or_unknown("audience"))
     return performance.unit_costs(facts, ["channel", "audience"])

@@ -68,7 +68,11 @@ def budget_sweep(
 
 
 def channel_saturation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which channels return less than a dollar on their next dollar, and where they break even."""
+    """Which channels return less than a dollar on their next dollar, and where they break even.
+
+    One row per advertiser and channel. A saturated channel's usual spend lies beyond its break-even
+    point, so cutting it would raise profit.
+    """
     return insights.break_even_points(*cells_and_models(spark, data_dir), ADVERTISER)
 
 
@@ -90,13 +94,19 @@ def gradual_reallocation(spark: SparkSession, data_dir: str, max_change: float =
 
 
 def period_allocation_regret(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each past period's modelled revenue beside that of the best split of the same money."""
+    """Each past period's modelled revenue beside that of the best split of the same money.
+
+    One row per advertiser and period. The difference is what a better channel mix would have added.
+    """
     cells, models = cells_and_models(spark, data_dir)
     return insights.allocation_regret(cells, materialize(models), ADVERTISER)
 
 
 def industry_mroi_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each advertiser's marginal ROI per channel, with its rank and the median in its industry."""
+    """Each advertiser's marginal ROI per channel, with its rank and the median in its industry.
+
+    The peers are the industry's advertisers that use the same channel. Rank and median are exact.
+    """
     coefs = coefficients(with_industry(advertiser_models(spark, data_dir), data_dir))
     scores = coefs.select(*ADVERTISER, "channel", "industry", marginal_roi("coef").alias("mroi"))
     ranked = rank_among_peers(scores, ["industry", "channel"], ADVERTISER, score="mroi")

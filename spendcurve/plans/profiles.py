@@ -24,13 +24,20 @@ HOLDOUT_DAYS = (10, 20, 30)
 def approx_cost_roi_quantiles(
     spark: SparkSession, data_dir: str, percentiles: Sequence[int] = PERCENTILES
 ) -> DataFrame:
-    """Estimated percentiles of cost and ROI per channel, to spot outliers before fitting."""
+    """Estimated percentiles of cost and ROI per channel, to spot outliers before fitting.
+
+    Each estimate is a value that occurs, and its rank is off by about 0.05% of the facts at most.
+    """
     facts = read_facts(spark, data_dir)
     return sketches.estimate_percentiles(facts, ["channel"], ["cost", "roi"], percentiles)
 
 
 def approx_active_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated numbers of campaigns and advertisers per channel, by month and over all time."""
+    """Estimated numbers of campaigns and advertisers per channel, by month and over all time.
+
+    They show how broadly a channel is used. The row for all time has year_month ``all`` and counts
+    an id once; the standard error is under 1%.
+    """
     counted = {"approx_campaigns": "campaign_id", "approx_advertisers": "advertiser_id"}
     return sketches.estimate_monthly_distinct(read_facts(spark, data_dir), ["channel"], counted)
 

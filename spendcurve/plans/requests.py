@@ -13,7 +13,7 @@ from spendcurve.operators.insights import measure_extrapolation
 from spendcurve.operators.outcomes import NEGATIVE_BUDGET, NO_MODEL, accepted, refused
 from spendcurve.operators.planning import by_channel, fill_budget, plan_budgets
 from spendcurve.operators.ranges import channel_totals_in_ranges, dated
-from spendcurve.operators.skew import attach
+from spendcurve.operators.skew import attach, shuffle_width
 from spendcurve.plans.advertisers import store_advertiser_models
 from spendcurve.plans.inputs import advertiser_cells, advertiser_models, cells_and_models
 from spendcurve.sources.model_store import load_models
@@ -35,8 +35,12 @@ def _with_models(requests: DataFrame, models: DataFrame) -> DataFrame:
 
 
 def _plans(requests: DataFrame, models: DataFrame) -> DataFrame:
-    """The plan for each request that can be answered."""
-    return plan_budgets(accepted(_with_models(requests, models)))
+    """The plan for each request that can be answered.
+
+    Requests take few bytes for the work they cause, so they are dealt out over all tasks first.
+    """
+    answerable = accepted(_with_models(requests, models))
+    return plan_budgets(answerable.repartition(shuffle_width(requests), *REQUEST))
 
 
 def _lines_with(requests: DataFrame, data_dir: str, how: str = "inner") -> DataFrame:
@@ -119,7 +123,11 @@ def plan_extrapolation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def plan_line_mroi(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The marginal ROI of every line that planners propose; unknown channels score zero."""
+    """The marginal ROI of every line that planners propose; unknown channels score zero.
+
+    known_channel tells a channel that earns nothing from one that the advertiser's model lacks,
+    which is often a typing mistake.
+    """
     lines = _lines_with(_requests(spark, data_dir), data_dir, "left")
     # Lines of withdrawn requests all share a null advertiser, which the salt spreads as well.
     scored = lookup_coefs(lines, advertiser_models(spark, data_dir), ADVERTISER, ["line_id"])
@@ -138,7 +146,11 @@ def proposed_plan_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def plan_feasibility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each hand-made plan against its request's budget and the bounds on a line's spend."""
+    """Check each hand-made plan against its request's budget and the bounds on a line's spend.
+
+    One row per request, with or without lines. It needs no model, so it can run before any is
+    fitted. Negative slack means that the plan overspends.
+    """
     lines = read_table(spark, data_dir, "plan_lines")
     return proposals.check_feasibility(lines, _requests(spark, data_dir), REQUEST, ["line_id"])
 

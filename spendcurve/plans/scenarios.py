@@ -31,7 +31,10 @@ def _budgeted_channels(spark: SparkSession, data_dir: str, *columns: ColumnOrNam
 
 
 def scenario_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split each scenario's budget optimally, and evenly, over its channels or placements."""
+    """Split each scenario's budget optimally, and evenly, over its channels or placements.
+
+    One row per scenario and channel, unrounded. A scenario may have millions of placements.
+    """
     plans = allocation.allocate(_budgeted_channels(spark, data_dir), SCENARIO)
     return plans.select(*SCENARIO, "channel", "optimal_spend", "even_spend")
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spendcurve import defaults
 from spendcurve.operators import reports
 from spendcurve.operators.outcomes import accepted, refused
+from spendcurve.operators.skew import shuffle_width
 from spendcurve.operators.uploads import plan_uploads, validate_uploads
 from spendcurve.sources.outputs import write_tables
 from spendcurve.sources.tables import FILE, read_table
@@ -29,7 +30,9 @@ def upload_budget_reports(
 
     One row per file and channel. no_report lists the other files with the reason.
     """
-    outcomes = materialize(plan_uploads(read_table(spark, data_dir, "campaign_files"), budget))
+    files = read_table(spark, data_dir, "campaign_files")
+    # Parsing a file costs far more than moving it, so the files are dealt out over all tasks.
+    outcomes = materialize(plan_uploads(files.repartition(shuffle_width(files), *FILE), budget))
     plans = accepted(outcomes)
     tables = {**reports.report_tables(plans, FILE), "no_report": refused(outcomes, FILE)}
     write_tables(tables, out_dir or new_run_dir(spark, "upload_reports"))

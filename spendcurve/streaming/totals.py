@@ -47,7 +47,11 @@ def maintain_totals(
 def stream_period_channel_totals(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """The portfolio's totals per period and channel, built up as the campaign rows stream in."""
+    """The portfolio's totals per period and channel, built up as the campaign rows stream in.
+
+    Each batch upserts the totals that it changed. A fact counts in its own period however late it
+    arrives.
+    """
     out_dir = out_dir or new_run_dir(spark, "stream_totals")
     await_all(*maintain_totals(replay_campaigns(spark, data_dir, out_dir), out_dir))
     return totals_table(spark, out_dir).read()
@@ -84,7 +88,11 @@ def maintain_feed_health(
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """How many of each day's arriving campaign rows are usable, malformed, incomplete or late."""
+    """How many of each day's arriving campaign rows are usable, malformed, incomplete or late.
+
+    One row per day of arrival, to notice a broken export before it reaches the models. A fact is
+    late if it arrives more than three days after its own day.
+    """
     out_dir = out_dir or new_run_dir(spark, "feed_health")
     await_all(maintain_feed_health(replay_campaigns(spark, data_dir, out_dir), out_dir))
     return health_table(spark, out_dir).read()

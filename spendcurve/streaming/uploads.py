@@ -97,7 +97,11 @@ def maintain_latest_plans(
 def stream_latest_upload_plan(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Each advertiser's recommendation from its newest usable file, kept as uploads stream in."""
+    """Each advertiser's recommendation from its newest usable file, kept as uploads stream in.
+
+    One row per advertiser and channel of that file. A newer file replaces the whole recommendation,
+    unless it gives no report; then it is quarantined with the reason.
+    """
     out_dir = out_dir or new_run_dir(spark, "stream_uploads")
     uploads = replay_table(spark, data_dir, "campaign_files", out_dir)
     await_all(maintain_latest_plans(uploads, out_dir))
