@@ -38,6 +38,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, for large tables: as Parquet, so readers prune columns and rows."""
+    path = new_run_dir(rows.sparkSession, "table")
+    rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system and path that Spark itself would use for ``path``."""
     located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
