@@ -171,15 +171,18 @@ def _search_shard(shard: pa.RecordBatch, min_bytes: int, scratch: Scratch) -> np
         last_number, last_position = window_numbers[-1], windows[-1]
         last_exported = crowded_numbers[-1]
 
-    edges, exported = np.flatnonzero(np.diff(repeated, prepend=False)), np.concatenate(exported)
-    starts, view = np.concatenate([exported, edges[::2]]), memoryview(text)
+    joined = np.concatenate([[False], repeated[:-1] & repeated[1:], [False]])
+    joined[offsets] = False
+    firsts, lasts = np.flatnonzero(repeated & ~joined[:-1]), np.flatnonzero(repeated & ~joined[1:])
+    exported = np.concatenate(exported)
+    starts, view = np.concatenate([exported, firsts]), memoryview(text)
     rows = np.searchsorted(offsets, starts, "right") - 1
     claims = np.zeros(len(starts), _CLAIM)
     for name in _TEXT_KEY:
         claims[name] = shard[name].to_numpy()[rows]
     claims["start"] = shard["start"].to_numpy()[rows] + (starts - offsets[rows])
     # An exported window that is already in a repeated run only bears witness for others.
-    claims["n_windows"] = np.concatenate([~repeated[exported], edges[1::2] - edges[::2]])
+    claims["n_windows"] = np.concatenate([~repeated[exported], lasts - firsts + 1])
     claims["repeated"][len(exported) :] = True
     digests = (xxhash.xxh3_128_digest(view[start : start + min_bytes]) for start in exported)
     claims["digest"][: len(exported)] = np.fromiter(digests, "S16", len(exported))
