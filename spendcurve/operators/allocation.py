@@ -25,7 +25,13 @@ from spendcurve.functions.response import (
     response,
 )
 from spendcurve.operators.planning import gain_over_even_split
-from spendcurve.operators.skew import attach, explode_range, join_segments, running_totals
+from spendcurve.operators.skew import (
+    attach,
+    explode_range,
+    join_segments,
+    running_totals,
+    sorted_slices,
+)
 from spendcurve.sources.workspace import materialize
 
 CHANNEL = ("channel",)
@@ -43,7 +49,9 @@ def split_evenly(
 def allocate(channels: DataFrame, by: Sequence[str], item: Sequence[str] = CHANNEL) -> DataFrame:
     """Add optimal_spend, which maximises each problem's revenue, and even_spend."""
     coef, budget, n_channels = F.col("coef"), F.col("budget"), F.col("n_channels")
-    ranked = running_totals(channels, by, [coef.desc(), *item], total=coef)
+    order = [coef.desc(), *item]
+    slices = sorted_slices(channels, by, order)
+    ranked = running_totals(slices, by, order, total=coef)
 
     gets_money = earns_funding(coef, budget, F.col("position"), F.col("total"))
     funded_coef = F.when(gets_money, coef)
@@ -54,7 +62,7 @@ def allocate(channels: DataFrame, by: Sequence[str], item: Sequence[str] = CHANN
         lowest=F.min(funded_coef),
     )
     problems = ranked.groupBy(*by).agg(funded.alias("funded"), F.count("*").alias("n_channels"))
-    return attach(ranked.select(channels.columns), problems, by, spread=item).select(
+    return attach(slices, problems, by, spread=item).select(
         *channels.columns,
         optimal_spend(coef, budget, F.col("funded"), n_channels).alias("optimal_spend"),
         (budget / n_channels).alias("even_spend"),

@@ -30,7 +30,23 @@ def _join(
     conditions = [F.equal_null(key, other) for key, other in renamed.items()]
     if where is not None:
         conditions.append(where)
-    return left.join(right.withColumnsRenamed(renamed), conditions, how).drop(*renamed.values())
+    joined = left.join(right.withColumnsRenamed(renamed), conditions or F.lit(True), how)
+    return joined.drop(*renamed.values())
+
+
+def spread_small_scan(rows: DataFrame) -> DataFrame:
+    """Deal out a scan that has fewer splits than there are cores; a large one is not moved."""
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(n_cores) if rows.rdd.getNumPartitions() < n_cores else rows
+
+
+def measure_salts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that have more than one task's share of ``rows``, with the ``n_salts`` they need.
+
+    There are fewer of them than tasks, whatever the data.
+    """
+    n_salts = F.ceil(F.count("*") * shuffle_width(rows) / max(rows.count(), 1)).cast("int")
+    return materialize(rows.groupBy(*keys).agg(n_salts.alias("n_salts")).where("n_salts > 1"))
 
 
 def attach(
@@ -40,27 +56,53 @@ def attach(
     spread: Sequence[ColumnOrName],
     how: str = "inner",
     where: Column | None = None,
+    *,
+    size: int | None = None,
+    salts: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``lookup``, which has few rows per key, to ``rows``, where one key may dominate.
 
     The ``spread`` columns vary within a key of ``rows`` and pick its salt. A few salts are enough,
     because they also change the plan: each side gets a shuffle of its own that no later step
     depends on, which is when adaptive execution may cut an oversized partition into as many pieces
-    as it needs. Whether to broadcast is left to Spark's size checks, except without keys: then the
-    lookup is the few rows of the only key. ``where`` is a further condition on a match.
+    as it needs. With ``salts`` from ``measure_salts``, each key gets as many as its size calls for.
+    ``where`` is a further condition on a match.
+
+    A lookup whose ``size`` in rows is known to be small is broadcast instead. Without keys this is
+    a cross join with the rows of the only segment, so those are always counted first.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread), F.lit(SALTS)))
-    copies = lookup.withColumn("_salt", F.explode(F.lit(list(range(SALTS)))))
-    if not on:
-        copies = F.broadcast(copies)
-    return _join(salted, copies, [*on, "_salt"], how, where).drop("_salt")
+    if not on and size is None:
+        lookup = materialize(lookup)
+        size = lookup.count()
+    if size is not None and size <= MAX_BROADCAST_KEYS:
+        return _join(rows, F.broadcast(lookup), on, how, where)
+
+    n_salts = F.lit(SALTS)
+    if salts is not None:
+        n_salts, keys = F.coalesce("n_salts", F.lit(1)), salts.drop("n_salts").columns
+        rows, lookup = (_join(side, F.broadcast(salts), keys, "left") for side in (rows, lookup))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread), n_salts))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    joined = _join(salted.drop("n_salts"), copies.drop("n_salts"), [*on, "_salt"], how, where)
+    return joined.drop("_salt")
+
+
+def join_summary(
+    rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join an aggregate with very many keys back to ``rows``, where one key may dominate.
+
+    A plain join would reuse the aggregate's partitioning, and adaptive execution could then not
+    split a hot key. Null-safe keys give it a shuffle of its own, without the copies of ``attach``.
+    """
+    return _join(rows, summary, on, how)
 
 
 def join_segments(
     left: DataFrame, right: DataFrame, by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join tables with few rows per segment, also when the only segment has no key."""
-    return _join(left, right, by, how) if by else attach(left, right, by, [F.lit(0)], how)
+    """Join tables with one row per segment; without keys, that is a cross join of single rows."""
+    return _join(left, right, by, how) if by else attach(left, right, by, [], how, size=1)
 
 
 def keep_keys(rows: DataFrame, keys: DataFrame, spread: Sequence[str] = ()) -> DataFrame:
@@ -78,6 +120,15 @@ def keep_keys(rows: DataFrame, keys: DataFrame, spread: Sequence[str] = ()) -> D
     return _join(rows, many, keys.columns, "left_semi")
 
 
+def sorted_slices(rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
+    """Cut ``rows`` into ranges of similar size, numbered in order by ``_slice``.
+
+    The borders come from sampling, so the slices are stored before they are read more than once.
+    """
+    ranged = rows.repartitionByRange(*by, *order)
+    return materialize(ranged.withColumn("_slice", F.spark_partition_id()))
+
+
 def running_totals(
     rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], **amounts: ColumnOrName
 ) -> DataFrame:
@@ -85,15 +136,15 @@ def running_totals(
 
     The ``order`` columns must tell a group's rows apart. A window would sort a whole group in one
     task. Here the rows are cut into sorted slices of similar size, each slice is summed alone, and
-    a group that spans slices carries its totals across the cuts.
+    a group that spans slices carries its totals across the cuts. ``rows`` may be the result of
+    ``sorted_slices`` for the same order, which is then used as it is.
     """
     terms = {"_count": F.lit(1)}
     for name, amount in amounts.items():
         terms[f"_{name}_micros"], terms[f"_{name}_rest"] = split_money(amount)
 
-    # Slice borders come from sampling, so the slices are stored before they are read twice.
-    ranged = rows.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id())
-    sliced = materialize(ranged).withColumns(terms)
+    sliced = rows if "_slice" in rows.columns else sorted_slices(rows, by, order)
+    sliced = sliced.withColumns(terms)
 
     earlier = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
