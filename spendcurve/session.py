@@ -21,6 +21,16 @@ SETTINGS = {
 }
 
 
+def copy_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A new session with the settings of ``spark``, overridden there alone by ``settings``."""
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        if inherited.get(name) != value:
+            session.conf.set(name, value)
+    return session
+
+
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with ``SETTINGS``, overridden by ``settings``.
 

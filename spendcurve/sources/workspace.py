@@ -2,26 +2,29 @@
 
 from __future__ import annotations
 
+import os
 import re
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+LOCAL_WORK_DIR = "SPENDCURVE_WORK_DIR"
 
 
 def shared_dir(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a session that runs in a single local process may leave the setting unset.
+    Only a session that runs in a single local process may leave the setting unset. It then uses the
+    folder in the environment variable ``SPENDCURVE_WORK_DIR``, or else one in its warehouse.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="spendcurve-")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        folder = os.environ.get(LOCAL_WORK_DIR) or f"{warehouse}/spendcurve-work"
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -57,6 +60,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return files.makeQualified(located).toString()
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and those above it, unless it exists."""
+    files, located = _locate(spark, path)
+    files.mkdirs(located)
+
+
 def glob_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below ``folder`` that match ``pattern``, hidden files included."""
     files, located = _locate(spark, re.sub(r"[][{}*?\\]", r"\\\g<0>", folder) + f"/{pattern}")

@@ -1,9 +1,7 @@
-import os
-
 import pytest
 
 from spendcurve.session import build_session
-from tests.support.datasets import Dataset, read_tables
+from tests.support.datasets import Dataset, read_tables, sample_dir
 from tests.support.odd_rows import odd_tables
 
 
@@ -31,6 +29,7 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "America/Sao_Paulo",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # Small batches make segments and periods straddle batch borders.
             "spark.sql.execution.arrow.maxRecordsPerBatch": "211",
@@ -43,14 +42,13 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data(request, tmp_path_factory):
     """Input tables; by default the smallest sample with hand-made odd rows mixed in."""
-    root = os.environ["TEST_DATA_DIR"]
     if request.param == "empty":
         return Dataset.write(tmp_path_factory.mktemp("empty"))
     if request.param == "mixed":
-        sample, odd = read_tables(f"{root}/sf0.001"), odd_tables()
+        sample, odd = read_tables(sample_dir()), odd_tables()
         tables = {name: rows + odd[name] for name, rows in sample.items()}
         return Dataset.write(tmp_path_factory.mktemp("mixed"), **tables)
-    return Dataset(f"{root}/{request.param}")
+    return Dataset(sample_dir(request.param))
 
 
 @pytest.fixture(scope="session")

@@ -1,5 +1,6 @@
 """Input tables on disk and in memory."""
 
+import os
 from datetime import datetime
 from functools import cached_property
 from types import SimpleNamespace
@@ -7,6 +8,7 @@ from types import SimpleNamespace
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from spendcurve.sources.tables import SCHEMAS
 from tests.support import naive
@@ -20,6 +22,14 @@ _TYPES = {
 }
 
 
+def sample_dir(name="sf0.001"):
+    """The folder of one set of sample tables."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        message = "set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1"
+        pytest.fail(message, pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+
 def campaign(date, channel, cost, roi, **fields):
     """A row of the campaigns table."""
     text = {"campaign_date": date, "channel_used": channel, "acquisition_cost": cost, "roi": roi}
