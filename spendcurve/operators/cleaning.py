@@ -16,7 +16,7 @@ from spendcurve.functions.columns import compute_once, exact_column, or_zero
 from spendcurve.functions.money import net_roi
 from spendcurve.operators.rollups import cell_totals, fact_totals
 from spendcurve.operators.skew import explode_range
-from spendcurve.sources.workspace import materialize
+from spendcurve.sources.workspace import store
 
 RAW_FIELDS = ("campaign_date", "channel_used", "acquisition_cost", "roi")
 FACT_FIELDS = ("period", "channel", "cost", "roi", "revenue")
@@ -129,6 +129,23 @@ def malformed_rows(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Data
     return checked.where("reason IS NOT NULL").drop(*numbers)
 
 
+def _with_malformed(raw: DataFrame, rules: CleaningRules) -> DataFrame:
+    """Parsed rows; one to quarantine also has its raw columns and reason as ``malformed``."""
+    whole_row = F.struct(*map(exact_column, raw.columns), _malformed_field().alias("reason"))
+    malformed = F.when(has_malformed_number(), whole_row)
+    return parse_campaigns(raw, rules).withColumn("malformed", malformed)
+
+
+def separate_facts(
+    raw: DataFrame, rules: CleaningRules = DEFAULT_RULES
+) -> tuple[DataFrame, DataFrame]:
+    """The ``clean_facts`` and the ``malformed_rows``, stored after one pass over the raw rows."""
+    parsed = _with_malformed(raw, rules).where(is_usable() | has_malformed_number())
+    stored = store(parsed.drop(*RAW_FIELDS, "stated_roi"))
+    malformed = stored.where("malformed.reason IS NOT NULL").select("malformed.*")
+    return drop_incomplete(stored).drop("malformed"), malformed
+
+
 def blank_unusable(parsed: DataFrame) -> DataFrame:
     """Parsed rows with period, channel, cost and revenue null unless the row is a fact.
 
@@ -151,20 +168,21 @@ class Screening(NamedTuple):
 
 
 def screen_campaigns(
-    raw: DataFrame, by: Sequence[str] = (), rules: CleaningRules = DEFAULT_RULES
+    raw: DataFrame,
+    by: Sequence[str] = (),
+    rules: CleaningRules = DEFAULT_RULES,
+    more_totals: Sequence[Column] = (),
 ) -> Screening:
     """Roll up, quarantine and count raw rows while reading and parsing them only once.
 
     Malformed rows ride through the aggregation as grouping keys of their own, and incomplete rows
-    collapse into one group per segment.
+    collapse into one group per segment. ``more_totals`` are further aggregates for each cell.
     """
-    whole_row = F.struct(*map(exact_column, raw.columns), _malformed_field().alias("reason"))
-    groups = materialize(
-        parse_campaigns(raw, rules)
-        .withColumn("malformed", F.when(has_malformed_number(), whole_row))
+    groups = store(
+        _with_malformed(raw, rules)
         .transform(blank_unusable)
         .groupBy(*by, "period", "channel", "malformed")
-        .agg(*fact_totals(), F.count("*").alias("n_rows"))
+        .agg(*fact_totals(), *more_totals, F.count("*").alias("n_rows"))
     )
     malformed = groups.where("malformed IS NOT NULL")
     segments = groups.groupBy(*by).agg(or_zero(F.sum("n_rows")).alias("n_rows"), *cell_totals())

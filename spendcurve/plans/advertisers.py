@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from spendcurve import defaults
 from spendcurve.modelling.models import coefficients, cover_segments, try_fit_models
 from spendcurve.operators import reports
-from spendcurve.operators.cleaning import RAW_FIELDS, clean_facts, screen_campaigns
+from spendcurve.operators.cleaning import RAW_FIELDS, screen_campaigns
 from spendcurve.operators.outcomes import accepted, refused
 from spendcurve.operators.planning import fill_budget, plan_budgets, with_budget
-from spendcurve.operators.rollups import history, period_channel_cells
+from spendcurve.operators.rollups import history
 from spendcurve.plans.inputs import advertiser_models, cells_and_models
 from spendcurve.sources.model_store import save_models
 from spendcurve.sources.outputs import write_tables
@@ -23,8 +23,8 @@ def store_advertiser_models(
     campaigns: DataFrame, out_dir: str, alpha: float = defaults.RIDGE_ALPHA
 ) -> DataFrame:
     """Fit every advertiser, write the tables models and no_model, and return the stored models."""
-    everyone = campaigns.select(*ADVERTISER).distinct()
-    cells = period_channel_cells(clean_facts(campaigns), ADVERTISER)
+    cells, _, segments = screen_campaigns(campaigns.select(*ADVERTISER, *RAW_FIELDS), ADVERTISER)
+    everyone = segments.select(*ADVERTISER)
     outcomes = cover_segments(everyone, try_fit_models(cells, ADVERTISER, alpha), ADVERTISER)
     return save_models(outcomes, ADVERTISER, out_dir)
 
@@ -58,12 +58,12 @@ def report_advertisers(
     """Write each advertiser's report for its latest requested budget, and return the plans.
 
     Beside the report's tables go quarantine, for rows with a malformed number, and no_report, for
-    advertisers without one and the reason. A rerun replaces them all.
+    each advertiser of either table that has no report, with the reason. A rerun replaces them all.
     """
     screened = screen_campaigns(campaigns.select("record_id", *ADVERTISER, *RAW_FIELDS), ADVERTISER)
     latest = F.max_by("budget", F.struct("submitted_at", "request_id"))
     budgets = requests.groupBy(*ADVERTISER).agg(latest.alias("budget"))
-    everyone = screened.segments.join(budgets, list(ADVERTISER), "left")
+    everyone = screened.segments.join(budgets, list(ADVERTISER), "full")
     segments = fill_budget(everyone, default_budget)
     outcomes = materialize(reports.plan_segments(segments, screened.cells, ADVERTISER, alpha))
     plans = accepted(outcomes)

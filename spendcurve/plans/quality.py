@@ -19,10 +19,10 @@ def clean_campaign_facts(
     The rows that remain are the *facts* that all other jobs work on; repeats and credits stay. Rows
     with a malformed number are written to quarantine; with ``strict`` they fail the run.
     """
-    raw = read_records(spark, data_dir)
-    malformed = cleaning.malformed_rows(raw, cleaning.CleaningRules(strict=strict))
+    rules = cleaning.CleaningRules(strict=strict)
+    facts, malformed = cleaning.separate_facts(read_records(spark, data_dir), rules)
     write_table(malformed, f"{out_dir or new_run_dir(spark, 'cleaning')}/quarantine")
-    return cleaning.clean_facts(raw).select("record_id", *ADVERTISER, *cleaning.FACT_FIELDS)
+    return facts.select("record_id", *ADVERTISER, *cleaning.FACT_FIELDS)
 
 
 def rejected_campaign_rows(

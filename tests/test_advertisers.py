@@ -1,3 +1,5 @@
+from datetime import datetime
+
 from spendcurve.plans import advertisers
 from spendcurve.sources.model_store import load_models
 from tests.support import naive
@@ -40,6 +42,8 @@ def test_reports_use_the_latest_requested_budget(spark, data, tmp_path):
                 expected.append((key, channel, coef / 101, naive.cents(spend), even, *shared))
     assert_rows(advertisers.advertiser_budget_reports(spark, data.dir, str(tmp_path)), expected, 2)
 
+    only_requested = budgets.keys() - {row.advertiser_id for row in data.campaigns}
+    reasons |= dict.fromkeys(only_requested, "no_usable_rows")
     everyone = [*reasons, *data.models]
     reasons |= {key: "negative_budget" for key in everyone if budgets.get(key, 0) < 0}
     assert_rows(spark.read.parquet(f"{tmp_path}/no_report"), reasons.items())
@@ -54,6 +58,20 @@ def test_reports_use_the_latest_requested_budget(spark, data, tmp_path):
     assert counts == [len(expected), n_reports, 4 * n_reports]
 
 
+def test_advertisers_with_only_a_request_are_listed(spark, tmp_path):
+    sent = datetime(2024, 1, 1)
+    requests = [
+        {"request_id": key, "advertiser_id": key, "budget": budget, "submitted_at": sent}
+        for key, budget in [(1, 5.0), (2, 5.0), (3, None), (4, -5.0)]
+    ]
+    row = campaign("2024-01-01", "A", "1", "1")
+    Dataset.write(tmp_path, campaigns=[row], budget_requests=requests)
+    reported = advertisers.advertiser_budget_reports(spark, str(tmp_path), f"{tmp_path}/out")
+    assert_rows(reported.select("advertiser_id", "budget"), [(1, 5.0)])
+    reasons = [(2, "no_usable_rows"), (3, "no_usable_rows"), (4, "negative_budget")]
+    assert_rows(spark.read.parquet(f"{tmp_path}/out/no_report"), reasons)
+
+
 def test_a_rerun_replaces_the_reports(spark, tmp_path):
     for key in (1, 2):
         row = campaign("2024-01-01", "A", "1", "1", advertiser_id=key)
