@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spendcurve.functions.dates import month_number
 from spendcurve.functions.money import join_money, money_sum, split_money
 from spendcurve.operators.skew import attach
 from spendcurve.sources.tables import ADVERTISER, REQUEST
@@ -57,20 +60,27 @@ def channel_totals_in_ranges(requests: DataFrame, daily_cells: DataFrame) -> Dat
     )
 
 
-def pace_requests(requests: DataFrame, daily: DataFrame) -> DataFrame:
+def by_month(requests: DataFrame, months: Sequence[int]) -> DataFrame:
+    """Repeat each dated request for every ``month`` of the given numbers that it overlaps."""
+    first, last = month_number("start_date"), month_number("end_date")
+    listed = F.lit(list(months)).cast("array<int>")
+    overlapped = F.filter(listed, lambda month: month.between(first, last))
+    return dated(requests).withColumn("month", F.explode(overlapped))
+
+
+def pace_requests(request_months: DataFrame, daily: DataFrame) -> DataFrame:
     """n_facts, spend and overrun_date of the requests that have a fact in their range.
 
-    ``daily`` holds n_facts and spend per advertiser and ``day``. Credits make the running cost rise
-    and fall, so each day of a range has to be seen; days are packed by month, and a request unpacks
-    only the months it overlaps.
+    ``request_months`` comes from ``by_month``, and ``daily`` holds n_facts and spend per
+    advertiser, ``month`` and ``day``. Credits make the running cost rise and fall, so each day of a
+    range has to be seen; days are packed by month, and a request meets only the months it overlaps.
     """
-    months = daily.groupBy(*ADVERTISER, F.trunc("day", "month").alias("month")).agg(
+    months = daily.groupBy(*ADVERTISER, "month").agg(
         F.collect_list(F.struct("day", "n_facts", "spend")).alias("days")
     )
     running_cost = money_sum("spend", Window.partitionBy(*REQUEST).orderBy("day"))
     return (
-        attach(dated(requests), months, ADVERTISER, spread=REQUEST)
-        .where("month BETWEEN trunc(start_date, 'month') AND end_date")
+        attach(request_months, months, [*ADVERTISER, "month"], spread=REQUEST)
         .select(*REQUEST, "budget", "start_date", "end_date", F.inline("days"))
         .where("day BETWEEN start_date AND end_date")
         .withColumn("overrun", running_cost > F.col("budget") + OVERRUN_MARGIN)

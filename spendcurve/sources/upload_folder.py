@@ -1,26 +1,36 @@
 """A drop folder of uploaded CSV files.
 
 A file's name says what its content does not: ``upload-<file_id>_advertiser-<advertiser_id>.csv``,
-with ``_month-first`` before the extension if its dates are written that way.
+with ``_month-first`` before the extension if its dates are written that way. Files may lie in
+sub-folders at any depth, which lets Spark list a large inbox in parallel.
 """
 
 from __future__ import annotations
 
+import logging
 import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendcurve.sources.workspace import qualified
+from spendcurve.session import copy_session
+from spendcurve.sources.workspace import make_folder, qualified
+
+log = logging.getLogger(__name__)
 
 # How a sender declares month-first dates.
 MONTH_FIRST = "M/d/yyyy"
 # A file stream ignores files much older than its newest one; copied files can be of any age.
 ANY_AGE = "36500d"
 
+IDS_PER_SHARD = 1000
+WRITES_AT_ONCE = 8
+
 _NAME = r"upload-(-?[0-9]+)_advertiser-(-?[0-9]+)[^/]*\.csv$"
 _MONTH_FIRST_SUFFIX = "_month-first.csv"
 _BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
@@ -29,25 +39,42 @@ _BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content
 def write_upload_folder(files: DataFrame, folder: str) -> str:
     """Put each row's ``csv_text`` into ``folder`` as a file of its own, from the executors.
 
-    A file appears under its name only when complete, so a repeated task does no harm.
+    Neighbouring ids share a sub-folder. For each Arrow batch a task lists those sub-folders, skips
+    the files that are there, and writes the others side by side. A file appears under its name only
+    when complete, so a repeated task or run does no harm. Spark's writers cannot name files, so the
+    store is reached through pyarrow, which takes its credentials from the executors' environment.
     """
+    make_folder(files.sparkSession, folder)
     uri = re.sub(r"^s3[an]:", "s3:", qualified(files.sparkSession, folder))
     uri = uri.replace("%", "%25").replace(" ", "%20")
 
-    def write(rows: Iterable[Row]) -> None:
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, root = fs.FileSystem.from_uri(uri)
-        storage.create_dir(root)
-        for name, content in rows:
-            hidden = f"{root}/.{uuid.uuid4().hex}"
+
+        def put(path: str, content: pa.BinaryScalar) -> None:
+            hidden = f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}"
             with storage.open_output_stream(hidden) as file:
-                file.write(content)
-            storage.move(hidden, f"{root}/{name}")
+                file.write(content.as_buffer())
+            storage.move(hidden, path)
+
+        with ThreadPoolExecutor(WRITES_AT_ONCE) as pool:
+            for batch in batches:
+                paths = (f"{root}/{name}" for name in batch["name"].to_pylist())
+                due = dict(zip(paths, batch["content"]))
+                for shard in {path.rpartition("/")[0] for path in due}:
+                    storage.create_dir(shard)
+                    for present in storage.get_file_info(fs.FileSelector(shard)):
+                        due.pop(present.path, None)
+                yield pa.record_batch({"n_written": [len(list(pool.map(put, due, due.values())))]})
 
     suffix = F.when(F.col("date_format") == MONTH_FIRST, _MONTH_FIRST_SUFFIX).otherwise(".csv")
-    name = F.format_string("upload-%d_advertiser-%d%s", "file_id", "advertiser_id", suffix)
+    parts = F.floor(F.col("file_id") / IDS_PER_SHARD), "file_id", "advertiser_id", suffix
+    name = F.format_string("shard-%d/upload-%d_advertiser-%d%s", *parts)
     # Spark skips files without bytes. A blank line means the same and gets the file reported.
     text = F.when(F.col("csv_text") != "", F.col("csv_text")).otherwise("\n")
-    files.select(name, text.cast("binary")).foreachPartition(write)
+    named = files.select(name.alias("name"), text.cast("binary").alias("content"))
+    n_written = named.mapInArrow(write, "n_written BIGINT").agg(F.sum("n_written")).first()[0]
+    log.info("put %d new files into %s", n_written or 0, folder)
     return folder
 
 
@@ -57,7 +84,7 @@ def watch_upload_folder(spark: SparkSession, folder: str, files_per_batch: int)
     The text is null if the file is not UTF-8, and the ids are null if its name has none.
     """
     options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": ANY_AGE}
-    reader = _for_small_files(spark).readStream
+    reader = _for_small_files(spark).readStream.option("recursiveFileLookup", True)
     return reader.load(folder, "binaryFile", _BINARY_FILE, **options).select(
         "path",
         F.regexp_extract("path", _NAME, 1).try_cast("bigint").alias("file_id"),
@@ -72,11 +99,9 @@ def _for_small_files(spark: SparkSession) -> SparkSession:
 
     By default Spark starts a task for every file that it lists, and for every 32 that it reads.
     """
-    session = spark.newSession()
-    for name, value in spark.conf.getAll.items():
-        if session.conf.get(name, None) != value:
-            session.conf.set(name, value)
     n_tasks = 2 * spark.sparkContext.defaultParallelism
-    session.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", n_tasks)
-    session.conf.set("spark.sql.files.openCostInBytes", "64k")
-    return session
+    settings = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(n_tasks),
+        "spark.sql.files.openCostInBytes": "64k",
+    }
+    return copy_session(spark, settings)

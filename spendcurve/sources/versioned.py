@@ -33,7 +33,8 @@ class _Table(ABC):
     """The folders of a table; subclasses say what a set of changes means.
 
     After every ``compact_every`` changes a new snapshot is written, so reads stay short. Folders
-    older than the newest snapshot are only needed to read earlier versions.
+    older than the newest snapshot are only needed to read earlier versions. ``partition`` names an
+    integer column of the key by which each folder is divided, so that parts can be read alone.
     """
 
     spark: SparkSession
@@ -41,6 +42,7 @@ class _Table(ABC):
     schema: str
     key: Sequence[str]
     compact_every: int = 16
+    partition: str | None = None
 
     def version(self) -> int | None:
         """The number of the last complete version, or None before the first."""
@@ -51,13 +53,19 @@ class _Table(ABC):
         if self.version() is None:
             self._write(self._conform(rows), _SNAPSHOT, version)
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows as of ``version``, by default the latest."""
+    def read(self, version: int | None = None, parts: Sequence[int] | None = None) -> DataFrame:
+        """The rows as of ``version``, by default the latest, of all or the given ``parts``."""
+        wanted = F.lit(True) if parts is None else F.col(self.partition).isin(list(parts))
         snapshot = self._versions(_SNAPSHOT, up_to=version)[-1:]
-        rows = self._scan(_SNAPSHOT, snapshot).drop("_version", "_removed")
+        rows = self._scan(_SNAPSHOT, snapshot).where(wanted).drop("_version", "_removed")
         base = max(snapshot, default=_BEFORE_ANY_VERSION)
         newer = self._versions(_CHANGES, after=base, up_to=version)
-        return self._apply(rows, self._scan(_CHANGES, newer)) if newer else rows
+        return self._apply(rows, self._scan(_CHANGES, newer).where(wanted)) if newer else rows
+
+    def parts(self) -> list[int]:
+        """The values of ``partition`` that have ever been written, in order."""
+        folders = glob_paths(self.spark, self.path, f"*/_version=*/{self.partition}=*")
+        return sorted({int(folder.rpartition("=")[2]) for folder in folders})
 
     def changed_keys(self, since: int) -> DataFrame:
         """The distinct keys that were changed or dropped after version ``since``."""
@@ -95,11 +103,14 @@ class _Table(ABC):
         if not versions:
             return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/{kind}")
-        return reader.parquet(*(self._folder(kind, version) for version in versions))
+        rows = reader.parquet(*(self._folder(kind, version) for version in versions))
+        return rows.select(StructType.fromDDL(schema).names)
 
     def _write(self, rows: DataFrame, kind: str, version: int) -> None:
+        if self.partition:
+            rows = rows.hint("rebalance", self.partition)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.mode("overwrite").parquet(self._folder(kind, version))
+        writer.mode("overwrite").parquet(self._folder(kind, version), partitionBy=self.partition)
         log.info("wrote %s %d of %s", kind, version, self.path)
 
     def _folder(self, kind: str, version: int) -> str:

@@ -1,8 +1,8 @@
 """Models, plans and budget pacing that follow the campaign feed, advertiser by advertiser.
 
-A new row makes these jobs look at its advertiser's whole history again, which a state store cannot
-hand out. So they keep no state: each batch adds its sums to a stored table, and only the
-advertisers that it touched are worked out again from there.
+A row can arrive months late and change any part of a history, so these jobs keep their sums in
+stored tables rather than in a state store. The tables are divided by month or by group of
+advertisers, and a batch reads only the parts that it touches.
 """
 
 from __future__ import annotations
@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spendcurve import defaults
-from spendcurve.modelling.models import fit_models
+from spendcurve.functions.dates import month_number
+from spendcurve.modelling.models import fit_moments
+from spendcurve.modelling.moments import MOMENT_FIELDS, partial_moments
 from spendcurve.operators.cleaning import clean_facts
+from spendcurve.operators.outcomes import accepted
 from spendcurve.operators.planning import fill_budget, plan_channels
-from spendcurve.operators.ranges import dated, pace_requests
+from spendcurve.operators.ranges import by_month, dated, pace_requests
 from spendcurve.operators.rollups import fact_totals, period_channel_cells
 from spendcurve.operators.skew import attach, keep_keys
 from spendcurve.sources.tables import ADVERTISER, REQUEST, read_table
@@ -23,12 +26,15 @@ from spendcurve.sources.versioned import SummedTable, VersionedTable
 from spendcurve.sources.workspace import materialize, new_run_dir
 from spendcurve.streaming.feeds import await_all, for_each_batch, replay_campaigns
 
+_MONTH = (*ADVERTISER, "month")
 _CELLS = """
-    advertiser_id BIGINT, period TIMESTAMP_NTZ, channel STRING, spend DOUBLE, revenue DOUBLE"""
+    advertiser_id BIGINT, month INT, period TIMESTAMP_NTZ, channel STRING, spend DOUBLE,
+    revenue DOUBLE"""
+_MOMENTS = f"bucket INT, advertiser_id BIGINT, month INT, {MOMENT_FIELDS}"
 _PLANS = """
     advertiser_id BIGINT, channel STRING, coef DOUBLE, optimal_spend DOUBLE, intercept DOUBLE,
     r2 DOUBLE, n_periods BIGINT"""
-_DAYS = "advertiser_id BIGINT, day DATE, n_facts BIGINT, spend DOUBLE"
+_DAYS = "advertiser_id BIGINT, month INT, day DATE, n_facts BIGINT, spend DOUBLE"
 _PACING = "request_id BIGINT, budget DOUBLE, n_facts BIGINT, spend DOUBLE, overrun_date DATE"
 
 
@@ -42,16 +48,32 @@ def maintain_models(
     out_dir: str,
     budget: float = defaults.BUDGET,
     interval: str | None = None,
+    n_buckets: int = 16,
 ) -> StreamingQuery:
-    """After each batch, replace the model and plan of the advertisers that it has facts for."""
+    """After each batch, replace the model and plan of the advertisers that it has facts for.
+
+    The months that changed are summarised again from their cells, and merged with the stored
+    moments of the others. Those are divided by advertiser into ``n_buckets``, which ``out_dir``
+    must keep.
+    """
     spark = campaigns.sparkSession
-    cells = SummedTable(spark, f"{out_dir}/cells", _CELLS, [*ADVERTISER, "period", "channel"])
+    cell_key, moment_key = [*_MONTH, "period", "channel"], ["bucket", *_MONTH]
+    cells = SummedTable(spark, f"{out_dir}/cells", _CELLS, cell_key, partition="month")
+    moments = VersionedTable(spark, f"{out_dir}/moments", _MOMENTS, moment_key, partition="bucket")
+    bucket = F.pmod(F.hash(*ADVERTISER), F.lit(n_buckets))
 
     def refit(facts: DataFrame, version: int) -> None:
-        cells.add(period_channel_cells(facts, ADVERTISER), version)
-        touched = materialize(cells.changed_keys(since=version - 1).select(*ADVERTISER).distinct())
-        models = fit_models(keep_keys(cells.read(), touched, spread=["period"]), ADVERTISER)
-        plans_table(spark, out_dir).replace(plan_channels(models, budget), version, touched)
+        dated_facts = facts.withColumn("month", month_number("period"))
+        cells.add(period_channel_cells(dated_facts, _MONTH), version)
+        touched = materialize(cells.changed_keys(since=version - 1).select(*_MONTH).distinct())
+        months, buckets = touched.agg(F.collect_set("month"), F.collect_set(bucket)).first()
+        changed = keep_keys(cells.read(parts=months), touched, spread=["period"])
+        moments.replace(partial_moments(changed, _MONTH).withColumn("bucket", bucket), version)
+
+        advertisers = touched.select(*ADVERTISER).distinct()
+        pieces = keep_keys(moments.read(parts=buckets), advertisers, spread=["month"])
+        models = accepted(fit_moments(pieces, ADVERTISER))
+        plans_table(spark, out_dir).replace(plan_channels(models, budget), version, advertisers)
 
     return for_each_batch(clean_facts(campaigns), refit, out_dir, interval)
 
@@ -78,7 +100,7 @@ def maintain_pacing(
 ) -> StreamingQuery:
     """After each batch, update spend and overrun date of the requests whose dates it reaches."""
     spark = campaigns.sparkSession
-    days = SummedTable(spark, f"{out_dir}/days", _DAYS, [*ADVERTISER, "day"])
+    days = SummedTable(spark, f"{out_dir}/days", _DAYS, [*_MONTH, "day"], partition="month")
     pacing = pacing_table(spark, out_dir)
     watched = dated(fill_budget(requests)).where("budget >= 0")
     nothing_yet = {"n_facts": F.lit(0), "spend": F.lit(0.0), "overrun_date": F.lit(None)}
@@ -86,18 +108,23 @@ def maintain_pacing(
 
     def repace(facts: DataFrame, version: int) -> None:
         days.add(facts.groupBy(*days.key).agg(*fact_totals()), version)
-        spans = materialize(
+        spans = (
             days.changed_keys(since=version - 1)
-            .groupBy(*ADVERTISER)
+            .groupBy(*_MONTH)
             .agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
         )
-        theirs = keep_keys(days.read(), spans.select(*ADVERTISER), spread=["day"])
-        reached = attach(watched, spans, ADVERTISER, spread=REQUEST).where(
-            "start_date <= last_day AND first_day <= end_date"
+        request_months = by_month(watched, days.parts())
+        overlaps = F.expr("start_date <= last_day AND first_day <= end_date")
+        hits = attach(request_months, spans, _MONTH, REQUEST, "left_semi", overlaps)
+        reached = materialize(
+            request_months.join(hits.select(*REQUEST), list(REQUEST), "left_semi")
         )
+        months = reached.agg(F.collect_set("month")).first()[0]
+        theirs = keep_keys(days.read(parts=months), reached.select(*_MONTH))
         pacing.replace(pace_requests(reached, theirs), version)
 
-    dated_facts = clean_facts(campaigns).withColumn("day", F.to_date("period"))
+    calendar = {"month": month_number("period"), "day": F.to_date("period")}
+    dated_facts = clean_facts(campaigns).withColumns(calendar)
     return for_each_batch(dated_facts, repace, out_dir, interval)
 
 

@@ -1,27 +1,30 @@
 """A fact table without re-sent records.
 
 A copy can follow after any time, so a state store would have to hold every fact for ever. The table
-itself serves as that memory instead. Copies share their period, so the table is partitioned by
-month and a batch is checked only against the months that it has facts for.
+itself serves as that memory instead. Copies share their period and record, so the table is divided
+by month and sorted by day and record. A batch reads only the months, days and ranges of records
+that it has facts for.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spendcurve.functions.dates import year_month
 from spendcurve.operators.audits import IDENTITY
 from spendcurve.operators.cleaning import clean_facts
-from spendcurve.operators.skew import MAX_BROADCAST_KEYS
+from spendcurve.operators.skew import MAX_BROADCAST_KEYS, attach
 from spendcurve.sources.outputs import read_if_written
 from spendcurve.sources.workspace import materialize, new_run_dir
 from spendcurve.streaming.feeds import await_all, for_each_batch, replay_campaigns
 
 _SCHEMA = """
     record_id BIGINT, advertiser_id BIGINT, period TIMESTAMP_NTZ, channel STRING, cost DOUBLE,
-    roi DOUBLE, revenue DOUBLE, batch BIGINT, month STRING"""
+    roi DOUBLE, revenue DOUBLE, day DATE, batch BIGINT, month STRING"""
 
 
 def stored_facts(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -29,13 +32,32 @@ def stored_facts(spark: SparkSession, out_dir: str) -> DataFrame:
     return read_if_written(spark, f"{out_dir}/facts", _SCHEMA)
 
 
+def _any_of(tests: Sequence[Column]) -> Column:
+    """A balanced disjunction, which stays shallow however many tests there are."""
+    if len(tests) <= 1:
+        return tests[0] if tests else F.lit(False)
+    return _any_of(tests[::2]) | _any_of(tests[1::2])
+
+
 def _possible_originals(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The stored facts of the months that have arrived; for a small batch, only of its records."""
-    sizes = dict(arrived.groupBy("month").count().collect())
-    same_months = stored.where(F.col("month").isin(list(sizes)))
-    if sum(sizes.values()) > MAX_BROADCAST_KEYS:
-        return same_months
-    return same_months.join(F.broadcast(arrived.select("record_id")), "record_id", "left_semi")
+    """The stored facts within each arrived day's range of records; for a small batch, just those.
+
+    The filter lets the scan skip folders, row groups and pages, and the joins need no shuffle.
+    """
+    ends = F.min("record_id").alias("low"), F.max("record_id").alias("high")
+    months = arrived.groupBy("month").agg(*ends, F.collect_set("day"), F.count("*")).collect()
+    tests = [
+        (F.col("month") == month) & F.col("day").isin(days) & F.col("record_id").between(low, high)
+        for month, low, high, days, _ in months
+    ]
+    near = stored.where(_any_of(tests))
+    if sum(count for *_, count in months) <= MAX_BROADCAST_KEYS:
+        return near.join(F.broadcast(arrived.select("record_id")), "record_id", "left_semi")
+    n_days, within = sum(len(days) for *_, days, _ in months), F.expr(
+        "record_id BETWEEN low AND high"
+    )
+    ranges = arrived.groupBy("day").agg(*ends)
+    return attach(near, ranges, ["day"], ["record_id"], "left_semi", within, size=n_days)
 
 
 def maintain_facts(
@@ -47,17 +69,12 @@ def maintain_facts(
     """
 
     def append_unseen(facts: DataFrame, number: int) -> None:
-        partition = F.lit(number).alias("batch"), year_month("period").alias("month")
-        arrived = materialize(facts.select(*IDENTITY, "revenue", *partition))
+        calendar = F.to_date("period").alias("day"), year_month("period").alias("month")
+        arrived = materialize(facts.select(*IDENTITY, "revenue", *calendar).distinct())
         earlier = stored_facts(facts.sparkSession, out_dir).where(F.col("batch") < number)
-        unseen = (
-            arrived.unionByName(_possible_originals(earlier, arrived))
-            .groupBy(*IDENTITY, "revenue", "month")
-            .agg(F.min("batch").alias("first_batch"))
-            .where(F.col("first_batch") == number)
-            .drop("first_batch")
-        )
-        writer = unseen.hint("rebalance", "month").write.partitionBy("month")
+        originals = _possible_originals(earlier, arrived).select(*IDENTITY)
+        unseen = arrived.join(originals, list(IDENTITY), "left_anti").hint("rebalance", "month")
+        writer = unseen.sortWithinPartitions("month", "day", "record_id").write.partitionBy("month")
         writer.mode("overwrite").parquet(f"{out_dir}/facts/batch={number}")
 
     return for_each_batch(clean_facts(campaigns), append_unseen, out_dir, interval)
@@ -73,4 +90,4 @@ def stream_deduplicated_facts(
     """
     out_dir = out_dir or new_run_dir(spark, "stream_facts")
     await_all(maintain_facts(replay_campaigns(spark, data_dir, out_dir), out_dir))
-    return stored_facts(spark, out_dir).drop("batch", "month")
+    return stored_facts(spark, out_dir).drop("day", "batch", "month")

@@ -3,19 +3,19 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from spendcurve.sources.outputs import in_files
+from spendcurve.session import copy_session
 from spendcurve.sources.tables import SCHEMAS, read_table, table_path
 from spendcurve.sources.upload_folder import ANY_AGE
 from spendcurve.sources.versioned import VersionedTable
 from spendcurve.sources.workspace import glob_paths
 
 REPLAY_BATCHES = 3
+MAX_ROWS_PER_FILE = 2_000_000
 CAMPAIGN_COLUMNS = (
     "record_id",
     "advertiser_id",
@@ -26,6 +26,8 @@ CAMPAIGN_COLUMNS = (
     "received_at",
 )
 
+# Every state store is committed in every batch, and state per calendar day needs only a few.
+STATE_STORES = 4
 # Without a watermark, state grows with the history, so it belongs on disk and not on the heap.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -60,7 +62,10 @@ def replay_table(
     if n_files < max(n_batches, 2):
         folder = f"{out_dir}/feed"
         if not glob_paths(spark, folder, "_SUCCESS"):
-            in_files(rows.select(*columns), n_batches).mode("overwrite").parquet(folder)
+            n_tasks = n_batches * spark.sparkContext.defaultParallelism
+            size = min(math.ceil(rows.count() / n_tasks), MAX_ROWS_PER_FILE)
+            writer = rows.select(*columns).write.option("maxRecordsPerFile", size)
+            writer.mode("overwrite").parquet(folder)
         n_files = len(glob_paths(spark, folder, "*.parquet"))
     return read_feed(spark, folder, table, math.ceil(n_files / n_batches)).select(*columns)
 
@@ -75,26 +80,14 @@ def _start(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> S
     return writer.trigger(**trigger).start(checkpointLocation=checkpoint)
 
 
-@contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """Settings for a stateful query to copy as it starts; the session gets its own back after.
+def stateful_session(spark: SparkSession, n_stores: int = STATE_STORES) -> SparkSession:
+    """A copy of the session to read a feed with, for a job that keeps state.
 
-    Every state store is committed in every batch, so there are no more of them than cores.
+    The state lies on disk in ``n_stores`` parts, a number that the job's first start fixes for
+    good.
     """
-    width = "spark.sql.shuffle.partitions"
-    before = {name: spark.conf.get(name, None) for name in (width, *_STATE_ON_DISK)}
-    n_stores = min(int(spark.conf.get(width)), spark.sparkContext.defaultParallelism)
-    try:
-        spark.conf.set(width, n_stores)
-        for name, default in _STATE_ON_DISK.items():
-            spark.conf.set(name, before[name] or default)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+    on_disk = {name: spark.conf.get(name, None) or value for name, value in _STATE_ON_DISK.items()}
+    return copy_session(spark, on_disk | {"spark.sql.shuffle.partitions": str(n_stores)})
 
 
 def append_to(
@@ -130,8 +123,7 @@ def upsert_into(
             # The table has this batch already, but the aggregation's state still has to see it.
             batch.write.format("noop").mode("overwrite").save()
 
-    with _state_settings(rows.sparkSession):
-        return for_each_batch(rows, upsert, out_dir, interval)
+    return for_each_batch(rows, upsert, out_dir, interval)
 
 
 def await_all(*queries: StreamingQuery) -> None:

@@ -1,19 +1,29 @@
-"""Running totals over the campaign feed, kept in Spark's state store.
+"""Running totals over the campaign feed.
 
-Their state grows with the calendar, not with the number of rows or advertisers.
+What they keep grows with the calendar, not with the number of rows or advertisers.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spendcurve.functions.money import money_sum
 from spendcurve.operators import cleaning
+from spendcurve.sources.outputs import concurrently, write_table
 from spendcurve.sources.versioned import VersionedTable
 from spendcurve.sources.workspace import new_run_dir
-from spendcurve.streaming.feeds import append_to, await_all, replay_campaigns, upsert_into
+from spendcurve.streaming.feeds import (
+    STATE_STORES,
+    await_all,
+    for_each_batch,
+    replay_campaigns,
+    stateful_session,
+    upsert_into,
+)
 
 # A fact is late if it arrives more than this many days after its own day.
 ON_TIME_DAYS = 3
@@ -29,19 +39,32 @@ def totals_table(spark: SparkSession, out_dir: str) -> VersionedTable:
 
 def maintain_totals(
     campaigns: DataFrame, out_dir: str, interval: str | None = None
-) -> list[StreamingQuery]:
-    """Keep spend and revenue per period and channel; quarantine rows with a malformed number."""
-    cells = cleaning.clean_facts(campaigns).groupBy("period", "channel")
-    totals = cells.agg(
-        F.count("*").alias("n_facts"),
-        money_sum("cost").alias("total_spend"),
-        money_sum("revenue").alias("total_revenue"),
-        F.max("received_at").alias("last_received_at"),
-    )
-    return [
-        upsert_into(totals, totals_table(campaigns.sparkSession, out_dir), out_dir, interval),
-        append_to(cleaning.malformed_rows(campaigns), out_dir, "quarantine", interval),
-    ]
+) -> StreamingQuery:
+    """Keep spend and revenue per period and channel; quarantine rows with a malformed number.
+
+    Both come from one pass over each batch, and a repeat of the batch changes neither.
+    """
+    table = totals_table(campaigns.sparkSession, out_dir)
+
+    def update(rows: DataFrame, version: int) -> None:
+        latest = F.max("received_at").alias("last_received_at")
+        cells, malformed, _ = cleaning.screen_campaigns(rows, more_totals=[latest])
+        arrived = cells.withColumnsRenamed({"spend": "total_spend", "revenue": "total_revenue"})
+        earlier = table.read().join(arrived, list(table.key), "left_semi")
+        totals = (
+            arrived.unionByName(earlier)
+            .groupBy(*table.key)
+            .agg(
+                F.sum("n_facts").alias("n_facts"),
+                money_sum("total_spend").alias("total_spend"),
+                money_sum("total_revenue").alias("total_revenue"),
+                F.max("last_received_at").alias("last_received_at"),
+            )
+        )
+        quarantine = partial(write_table, malformed, f"{out_dir}/quarantine/batch={version}")
+        concurrently(table.spark, [partial(table.replace, totals, version), quarantine])
+
+    return for_each_batch(campaigns, update, out_dir, interval)
 
 
 def stream_period_channel_totals(
@@ -53,7 +76,7 @@ def stream_period_channel_totals(
     arrives.
     """
     out_dir = out_dir or new_run_dir(spark, "stream_totals")
-    await_all(*maintain_totals(replay_campaigns(spark, data_dir, out_dir), out_dir))
+    await_all(maintain_totals(replay_campaigns(spark, data_dir, out_dir), out_dir))
     return totals_table(spark, out_dir).read()
 
 
@@ -68,7 +91,10 @@ def health_table(spark: SparkSession, out_dir: str) -> VersionedTable:
 def maintain_feed_health(
     campaigns: DataFrame, out_dir: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep the numbers of usable, malformed, incomplete and late rows per day of arrival."""
+    """Keep the numbers of usable, malformed, incomplete and late rows per day of arrival.
+
+    They are kept in Spark's state store, so read ``campaigns`` with a ``stateful_session``.
+    """
     usable, malformed = cleaning.is_usable(), cleaning.has_malformed_number()
     late = usable & (F.datediff("received_date", F.to_date("period")) > ON_TIME_DAYS)
     days = (
@@ -87,12 +113,15 @@ def maintain_feed_health(
     return upsert_into(days, health_table(campaigns.sparkSession, out_dir), out_dir, interval)
 
 
-def stream_feed_health(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_feed_health(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, n_stores: int = STATE_STORES
+) -> DataFrame:
     """How many of each day's arriving campaign rows are usable, malformed, incomplete or late.
 
     One row per day of arrival, to notice a broken export before it reaches the models. A fact is
     late if it arrives more than three days after its own day.
     """
     out_dir = out_dir or new_run_dir(spark, "feed_health")
-    await_all(maintain_feed_health(replay_campaigns(spark, data_dir, out_dir), out_dir))
+    feed = replay_campaigns(stateful_session(spark, n_stores), data_dir, out_dir)
+    await_all(maintain_feed_health(feed, out_dir))
     return health_table(spark, out_dir).read()

@@ -1,5 +1,7 @@
 """Restarts of the streaming jobs. Their final results are checked with the other jobs' too."""
 
+from datetime import date
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
@@ -14,7 +16,7 @@ from spendcurve.streaming.feeds import (
 )
 from tests.support import naive
 from tests.support.compare import assert_rows
-from tests.support.datasets import campaign, write_rows
+from tests.support.datasets import Dataset, campaign, write_rows
 from tests.support.odd_rows import GOOD_RECORDS, HEADER
 
 
@@ -77,12 +79,112 @@ def test_a_repeated_batch_neither_loses_nor_doubles_rows(spark, odd_data, tmp_pa
 def test_late_rows_update_their_total_and_malformed_ones_are_quarantined(spark, feed, tmp_path):
     good, bad = campaign("2020-01-01", "A", "0.1", "1"), campaign("2020-01-01", "A", "5%", "1")
     for rows in ([good, bad], [campaign("2024-01-01", "A", "1", "0")], [good, good]):
-        await_all(*totals.maintain_totals(feed(*rows), str(tmp_path)))
+        await_all(totals.maintain_totals(feed(*rows), str(tmp_path)))
     stored = totals.totals_table(spark, str(tmp_path)).read()
     assert_rows(stored.select("n_facts", "total_spend"), [(3, 0.3), (1, 1.0)])
     quarantine = spark.read.parquet(f"{tmp_path}/quarantine")
     assert_rows(quarantine.select("reason"), [("malformed_cost",)])
-    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_state_has_its_own_settings_and_the_session_keeps_its(spark, odd_data, tmp_path):
+    before = spark.conf.getAll
+    totals.stream_feed_health(spark, odd_data.dir, str(tmp_path), n_stores=3)
+    assert spark.conf.getAll == before
+    stores = {
+        file.parent.name for file in tmp_path.glob("checkpoints/batches/state/0/*/*.changelog")
+    }
+    assert stores == {"0", "1", "2"}
+
+
+def _two_years():
+    months = [f"{year}-{month:02}" for year in (2023, 2024) for month in range(1, 13)]
+    days = [f"{month}-{day}" for month in months for day in (10, 20)]
+    return [
+        campaign(day, "A", f"{n + 1}", f"{n % 3}", record_id=n, advertiser_id=key)
+        for n, day in enumerate(days)
+        for key in (1, 2, 3)
+    ]
+
+
+def _run_without(files, job):
+    """Run a job while the given files are deliberately corrupted, so that reading one fails it."""
+    contents = {file: file.read_bytes() for file in files}
+    for file, content in contents.items():
+        file.write_bytes(b"?" * len(content))
+    await_all(job())
+    for file, content in contents.items():
+        file.write_bytes(content)
+    return len({file.parent for file in files})
+
+
+def _files_outside(table, *parts):
+    return [
+        file for file in table.rglob("*.parquet") if file.parent.name.split("=")[1] not in parts
+    ]
+
+
+def test_a_small_batch_refits_from_its_own_month_and_bucket(spark, feed, tmp_path):
+    history, late = _two_years(), campaign("2024-03-10", "B", "7", "5")
+    await_all(advertisers.maintain_models(feed(*history), str(tmp_path)))
+    bucket = spark.sql("SELECT string(pmod(hash(1L), 16))").first()[0]
+    others = _files_outside(tmp_path / "cells", str(2024 * 12 + 2))
+    others += _files_outside(tmp_path / "moments", bucket)
+    assert _run_without(others, lambda: advertisers.maintain_models(feed(late), str(tmp_path))) > 23
+
+    models = Dataset.write(tmp_path, campaigns=[*history, late]).models
+    expected = [
+        (key, *line) for key, model in models.items() for line in zip(model.channels, model.coefs)
+    ]
+    plans = advertisers.plans_table(spark, str(tmp_path)).read()
+    assert_rows(plans.select("advertiser_id", "channel", "coef"), expected, 2)
+
+
+def test_a_small_batch_reads_only_the_months_of_the_requests_it_reaches(spark, feed, tmp_path):
+    asked = [
+        (1, 1, 150.0, date(2024, 2, 15), date(2024, 3, 31)), (2, 1, 1.0, date.min, date(2024, 3, 9))
+    ]
+    schema = "request_id LONG, advertiser_id LONG, budget DOUBLE, start_date DATE, end_date DATE"
+
+    def pace(*rows):
+        requests = spark.createDataFrame(asked, schema)
+        return advertisers.maintain_pacing(feed(*rows), requests, str(tmp_path))
+
+    await_all(pace(*_two_years()))
+    others = _files_outside(tmp_path / "days", str(2024 * 12 + 1), str(2024 * 12 + 2))
+    assert _run_without(others, lambda: pace(campaign("2024-03-10", "B", "100", "0"))) == 22
+    expected = [
+        (1, 150, 4, 28 + 29 + 100 + 30, date(2024, 3, 10)), (2, 1, 28, 406, date(2023, 1, 20))
+    ]
+    assert_rows(advertisers.pacing_table(spark, str(tmp_path)).read(), expected)
+
+
+def test_a_small_batch_is_checked_only_against_its_own_days_and_records(spark, feed, tmp_path):
+    history = _two_years()
+    await_all(facts.maintain_facts(feed(*history), str(tmp_path)))
+    batch = [history[0], history[0] | {"roi": "9"}]
+    others = _files_outside(tmp_path / "facts", "2023-01")
+    assert _run_without(others, lambda: facts.maintain_facts(feed(*batch), str(tmp_path))) == 23
+
+    stored = facts.stored_facts(spark, str(tmp_path))
+    assert stored.count() == len(history) + 1
+    candidates = facts._possible_originals(stored, stored.where("batch = 2").checkpoint())
+    plan = spark._jvm.PythonSQLUtils.explainString(candidates._jdf.queryExecution(), "formatted")
+    assert "EqualTo(day,2023-01-10)" in plan and "LessThanOrEqual(record_id,0)" in plan
+
+
+def test_the_inbox_is_sharded_and_a_rerun_rewrites_no_file(spark, tmp_path):
+    def ingest(*keys):
+        text = f"{HEADER}\n{GOOD_RECORDS}"
+        files = [{"file_id": key, "advertiser_id": 9, "csv_text": text} for key in keys]
+        Dataset.write(tmp_path, campaign_files=files)
+        loaded = uploads.upload_ingest(spark, str(tmp_path), f"{tmp_path}/out")
+        assert_rows(loaded.groupBy("file_id").count(), [(key, 3) for key in keys])
+        written = tmp_path.glob("out/inbox/*/*.csv")
+        return {(file.parent.name, file.stat().st_ino, file.stat().st_mtime_ns) for file in written}
+
+    first, second = ingest(1, 2, 1500), ingest(1, 2, 1500, 3, 7000)
+    assert len(first) == 3 and first < second
+    assert {shard for shard, *_ in second} == {"shard-0", "shard-1", "shard-7"}
 
 
 @pytest.mark.parametrize("small_batch", [100, 0])
