@@ -5,7 +5,10 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import os
+import tempfile
 import typing
+import uuid
 from collections.abc import Callable, Sequence
 from types import NoneType
 
@@ -33,6 +36,7 @@ from spendcurve.plans import (
 )
 from spendcurve.session import build_session
 from spendcurve.sources.campaign_csv import HEADERS
+from spendcurve.sources.workspace import LOCAL_WORK_DIR
 from spendcurve.streaming import advertisers as live_advertisers
 from spendcurve.streaming import facts as live_facts
 from spendcurve.streaming import totals as live_totals
@@ -40,7 +44,11 @@ from spendcurve.streaming import uploads as live_uploads
 
 Job = Callable[..., DataFrame]
 
-CSV_JOBS = {"report": portfolio.report_from_csv, "frame": portfolio.prepare_from_csv}
+CSV_JOBS = {
+    "report": portfolio.report_from_csv,
+    "replan": portfolio.plan_from_model,
+    "frame": portfolio.prepare_from_csv,
+}
 JOB_MODULES = (
     portfolio,
     advertisers,
@@ -69,7 +77,7 @@ PARAMETER_HELP = {
     "budget": "dollars to split",
     "budgets": "whole-dollar budgets to try",
     "channels": "channels that get a column of their own",
-    "csv_path": "a campaign CSV, or a folder of them with the same header",
+    "csv_path": "a campaign CSV, or a folder of them",
     "data_dir": "folder of the input tables",
     "date_format": "Spark datetime pattern, such as M/d/yyyy, if dates are not written the ISO way",
     "decays": "daily carry-over rates to choose from",
@@ -78,14 +86,14 @@ PARAMETER_HELP = {
     "max_budget": "largest budget that still counts as reachable",
     "max_change": "largest change of a channel's spend, as a share of it",
     "max_share": "largest share of the budget for one family of channels",
-    "model_dir": "out_dir of an earlier advertiser_response_models run",
-    "multi_line": "whether fields hold line breaks; found out if not given",
+    "model_dir": "out_dir of the earlier run that stored the model or models",
     "n_best": "campaigns to list per channel and quarter",
     "n_clusters": "number of peer groups",
     "n_days": "length of the window in days",
     "n_folds": "number of blocks of time",
     "n_months": "length of the window in months",
     "n_resamples": "number of resamples",
+    "n_stores": "number of parts of the stream's state",
     "out_dir": "folder for the tables that the job stores",
     "percentiles": "percentiles to estimate",
     "redo": "finished months to compute again, as yyyy-MM",
@@ -94,6 +102,7 @@ PARAMETER_HELP = {
     "strict": "fail on a malformed number instead of quarantining its row",
     "target": "name of the revenue column",
     "threshold": "how many times its usual error a model must miss by",
+    "tolerance": "largest share of the best possible revenue that the plan may miss",
 }
 
 
@@ -192,6 +201,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(parser.parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("spendcurve").setLevel(logging.INFO)
+    os.environ.setdefault(LOCAL_WORK_DIR, f"{tempfile.gettempdir()}/spendcurve-{uuid.uuid4().hex}")
     try:
         _run(build_session(), **arguments)
     except ValueError as error:

@@ -38,10 +38,9 @@ def has_unclosed_quote(records: ColumnOrName) -> Column:
     return F.array_contains(records, "")
 
 
-def is_whole_record(text: ColumnOrName, max_fields: int | None = None) -> Column:
-    """Whether text without a line end is one record: its quotes closed, and no field too many."""
-    more = "*" if max_fields is None else f"{{0,{max_fields - 1}}}"
-    return as_column(text).rlike(rf"^{_FIELD}(?:,{_FIELD}){more}+\z")
+def is_whole_record(text: ColumnOrName) -> Column:
+    """Whether text without a line end is one record, with all its quotes closed."""
+    return as_column(text).rlike(rf"^{_FIELD}(?:,{_FIELD})*+\z")
 
 
 def split_fields(record: Column) -> Column:

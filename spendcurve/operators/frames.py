@@ -111,6 +111,11 @@ def model_frame(cells: DataFrame, target: str = defaults.TARGET_NAME) -> DataFra
     return numbered.join(revenue, "period").toDF("period", *names, target)
 
 
+def target_series(cells: DataFrame, target: str = defaults.TARGET_NAME) -> DataFrame:
+    """Each period's revenue as ``target``, which needs no column per channel."""
+    return period_totals(cells).select("period", F.col("revenue").alias(target))
+
+
 def split_target(frame: DataFrame, target: str) -> tuple[DataFrame, DataFrame]:
     """A wide frame's features and its target as two tables, both keyed by period."""
     return frame.drop(target), frame.select("period", exact_column(target))

@@ -30,13 +30,17 @@ def plan_segments(
 
     A segment that can have no report gets a ``reason`` and does not disturb the others.
     """
-    fitted = try_fit_models(cells, by, alpha)
+    return plan_models(cover_segments(segments, try_fit_models(cells, by, alpha), by))
+
+
+def plan_models(models: DataFrame) -> DataFrame:
+    """Add the plan for each row's ``budget``, and complete its ``reason`` against a report."""
     reason = (
         F.when(F.col("budget") < 0, NEGATIVE_BUDGET)
         .when(F.isnotnull("reason"), F.col("reason"))
         .when(~F.col("success"), INFEASIBLE_PLAN)
     )
-    return plan_budgets(cover_segments(segments, fitted, by)).withColumn("reason", reason)
+    return plan_budgets(models).withColumn("reason", reason)
 
 
 def recommend(plans: DataFrame, base_spend: float = defaults.BASE_SPEND) -> DataFrame:

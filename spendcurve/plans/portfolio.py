@@ -3,26 +3,32 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from spendcurve import defaults
-from spendcurve.modelling.models import coefficients, cover_segments, try_fit_models
+from spendcurve.functions.columns import distinct_names
+from spendcurve.modelling.models import MODEL_FIELDS, coefficients, cover_segments, try_fit_models
 from spendcurve.operators import frames, reports, rollups
 from spendcurve.operators.cleaning import CleaningRules, screen_campaigns
-from spendcurve.operators.outcomes import accepted, refused
-from spendcurve.operators.planning import check_budget, with_budget
+from spendcurve.operators.outcomes import INFEASIBLE_PLAN, NO_MODEL, accepted, refused
+from spendcurve.operators.planning import by_channel, check_budget, with_budget
 from spendcurve.operators.skew import join_segments
 from spendcurve.plans.inputs import export_csv, portfolio_cells, read_records
 from spendcurve.sources.campaign_csv import HEADERS, campaign_fields, scan_csv
 from spendcurve.sources.model_store import save_models
-from spendcurve.sources.outputs import write_tables
+from spendcurve.sources.outputs import concurrently, read_if_written, write_table, write_tables
 from spendcurve.sources.workspace import materialize, new_run_dir
 
 log = logging.getLogger(__name__)
 
+STORED_MODEL = f"{MODEL_FIELDS}, target_name STRING"
+LATER_BUDGETS = (0, 100, 250_000, 5_000_000)
+
 
 def report_from_csv(
     spark: SparkSession,
@@ -30,9 +36,9 @@ def report_from_csv(
     budget: float,
     out_dir: str,
     *,
+    target: str = defaults.TARGET_NAME,
     strict: bool = False,
     headers: Mapping[str, str] = HEADERS,
-    multi_line: bool | None = None,
     date_format: str | None = None,
     roi_floor: float = defaults.ROI_FLOOR,
     alpha: float = defaults.RIDGE_ALPHA,
@@ -45,10 +51,13 @@ def report_from_csv(
     the run with ``strict``. Without a model, or if the plan breaks its budget, the report's tables
     are left empty and no_report holds the reason. Returns the recommendation with the key figures.
 
+    The table models holds the model for ``plan_from_model``. ``target`` is what it and the trend
+    call the revenue; it changes no number.
+
     Unreadable input, absent columns and a negative budget raise an error.
     """
     check_budget(budget)
-    raw = campaign_fields(scan_csv(spark, csv_path, multi_line), headers)
+    raw = campaign_fields(scan_csv(spark, csv_path, headers.values()), headers)
     screened = screen_campaigns(raw, rules=CleaningRules(strict, date_format, roi_floor))
     portfolio = with_budget(screened.segments, budget)
     outcome = materialize(reports.plan_segments(portfolio, screened.cells, alpha=alpha))
@@ -58,9 +67,14 @@ def report_from_csv(
         log.warning("no budget report for %s: %s", csv_path, reason)
 
     plans = accepted(outcome)
+    fitted = outcome.where(F.lit(reason in (None, INFEASIBLE_PLAN)))
+    trend = rollups.spend_trend(screened.cells.where(F.lit(reason is None)))
     tables = {
         **reports.report_tables(plans, base_spend=base_spend),
-        "trend": rollups.spend_trend(screened.cells.where(F.lit(reason is None))),
+        "models": fitted.withColumn("target_name", F.lit(target)).to(
+            StructType.fromDDL(STORED_MODEL)
+        ),
+        "trend": trend.toDF(*distinct_names(trend.columns[:-1], reserved=[target]), target),
         "mroi_ranking": reports.mroi_ranking(plans, base_spend=base_spend),
         "allocation_share": reports.allocation_shares(plans),
         "gain": reports.plan_gain(plans),
@@ -78,6 +92,40 @@ def report_from_csv(
     )
 
 
+def plan_from_model(
+    spark: SparkSession,
+    model_dir: str,
+    budget: float,
+    out_dir: str,
+    *,
+    base_spend: float = defaults.BASE_SPEND,
+) -> DataFrame:
+    """Split ``budget`` with the model that ``report_from_csv`` stored, reading no campaign data.
+
+    Writes recommendation and financial_summary. For a negative budget or an absent model they are
+    left empty, and no_report holds the reason. Returns the unrounded plan, one row per channel.
+    """
+    check_budget(abs(budget))
+    request = spark.range(1, numPartitions=1).select(F.lit(float(budget)).alias("budget"))
+    model = read_if_written(spark, f"{model_dir}/models", STORED_MODEL)
+    asked = join_segments(request, model, [], "left")
+    asked = asked.withColumn("reason", F.when(F.isnull("coefs"), NO_MODEL))
+    outcome = materialize(reports.plan_models(asked))
+    plans = accepted(outcome)
+    tables = {
+        "recommendation": reports.recommendation(plans, base_spend=base_spend),
+        "financial_summary": reports.financial_summary(plans),
+        "no_report": refused(outcome),
+    }
+    write_tables(tables, out_dir)
+    if reason := outcome.select("reason").first().reason:
+        log.warning("no plan for a budget of %s from %s: %s", budget, model_dir, reason)
+    return by_channel(plans).select(
+        *("budget", "channel", "coef", "optimal_spend", "even_spend"),
+        *("optimal_revenue", "even_split_revenue", "target_name", "intercept", "r2"),
+    )
+
+
 def prepare_from_csv(
     spark: SparkSession,
     csv_path: str,
@@ -86,17 +134,17 @@ def prepare_from_csv(
     target: str = defaults.TARGET_NAME,
     strict: bool = False,
     headers: Mapping[str, str] = HEADERS,
-    multi_line: bool | None = None,
     date_format: str | None = None,
     roi_floor: float = defaults.ROI_FLOOR,
 ) -> DataFrame:
     """Turn a campaign CSV into the time series that the model sees, and return it in long form.
 
-    Writes model_frame, with a spend column per channel and the revenue as ``target``;
-    input_summary, with the input's shape and totals; and quarantine, for rows with a malformed
-    number, unless ``strict`` fails the run instead.
+    Writes that as model_frame_long; input_summary, with the input's shape and totals; and
+    quarantine, for rows with a malformed number, unless ``strict`` fails the run instead. Last
+    comes model_frame, with a spend column per channel and the revenue as ``target``. So if it fails
+    for more channels than ``spark.sql.pivotMaxValues``, the other tables are complete.
     """
-    table = scan_csv(spark, csv_path, multi_line)
+    table = scan_csv(spark, csv_path, headers.values())
     rules = CleaningRules(strict, date_format, roi_floor)
     cells, malformed, totals = screen_campaigns(campaign_fields(table, headers), rules=rules)
     summary = join_segments(totals, rollups.count_periods(cells), []).select(
@@ -107,9 +155,10 @@ def prepare_from_csv(
         F.col("spend").alias("total_spend"),
         F.col("revenue").alias("total_revenue"),
     )
-    frame = frames.model_frame(cells, target)
-    write_tables({"model_frame": frame, "input_summary": summary, "quarantine": malformed}, out_dir)
-    return frames.dense_grid(cells)
+    tables = {"input_summary": summary, "quarantine": malformed}
+    grid = write_tables({"model_frame_long": frames.dense_grid(cells), **tables}, out_dir)
+    write_table(frames.model_frame(cells, target), f"{out_dir}/model_frame")
+    return grid["model_frame_long"]
 
 
 def budget_report(
@@ -123,7 +172,28 @@ def budget_report(
     """
     csv_path = export_csv(read_records(spark, data_dir))
     out_dir = out_dir or new_run_dir(spark, "budget_report")
-    return report_from_csv(spark, csv_path, budget, out_dir, multi_line=True)
+    return report_from_csv(spark, csv_path, budget, out_dir)
+
+
+def stored_model_replan(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    target: str = "Sales",
+    budgets: Sequence[int] = LATER_BUDGETS,
+) -> DataFrame:
+    """Run the CSV report once, and plan further budgets from the model that it stored.
+
+    One row per later budget and channel has the unrounded optimal and even spend, beside what both
+    plans earn and the stored model's target name, intercept and r2.
+    """
+    csv_path = export_csv(read_records(spark, data_dir))
+    out_dir = out_dir or new_run_dir(spark, "replan")
+    report_from_csv(spark, csv_path, defaults.BUDGET, f"{out_dir}/report", target=target)
+    replan = partial(plan_from_model, spark, f"{out_dir}/report")
+    runs = [partial(replan, budget, f"{out_dir}/budget-{budget}") for budget in set(budgets)]
+    plans = reduce(DataFrame.unionByName, concurrently(spark, runs))
+    return plans.withColumn("budget", F.col("budget").cast("bigint"))
 
 
 def prepare_model_frame(
@@ -139,7 +209,7 @@ def prepare_model_frame(
     """
     csv_path = export_csv(read_records(spark, data_dir))
     out_dir = out_dir or new_run_dir(spark, "model_frame")
-    return prepare_from_csv(spark, csv_path, out_dir, target=target, multi_line=True)
+    return prepare_from_csv(spark, csv_path, out_dir, target=target)
 
 
 def fit_response_model(

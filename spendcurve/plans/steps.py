@@ -116,7 +116,7 @@ def select_target(
     spark: SparkSession, data_dir: str, target: str = defaults.TARGET_NAME
 ) -> DataFrame:
     """The column of the model frame that the model predicts, apart from its features."""
-    return frames.split_target(model_frame(spark, data_dir, target), target)[1]
+    return frames.target_series(portfolio_cells(spark, data_dir), target)
 
 
 def prepare(spark: SparkSession, data_dir: str) -> DataFrame:

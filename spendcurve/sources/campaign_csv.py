@@ -1,18 +1,27 @@
-"""Campaign exports as headered CSV: one file, or a folder of files with the same header."""
+"""Campaign exports as headered CSV: one file, or a folder of files with a header each.
+
+Outside quotes, a record ends at LF or CRLF. A file's first record is its header and locates its
+columns. Files are read as lines, so any file can be split between tasks, and the result does not
+depend on their size. A first pass finds the headers; the second splits the records where they lie.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendcurve.functions.columns import distinct_names
-from spendcurve.functions.csv_text import is_whole_record
+from spendcurve.functions.columns import compute_once, distinct_names
+from spendcurve.functions.csv_text import split_fields, unquote
 from spendcurve.functions.parsing import null_if_missing
-from spendcurve.sources.outputs import in_files
+from spendcurve.operators.skew import attach, explode_range, keep_keys
+from spendcurve.sources.csv_lines import join_broken_records, opens_quote, read_lines, unreadable
+from spendcurve.sources.workspace import materialize, store
 
 # The columns that a campaign export must have, by the name that cleaning knows them under.
 HEADERS = {
@@ -21,11 +30,7 @@ HEADERS = {
     "channel_used": "Channel_Used",
     "campaign_date": "Date",
 }
-
-# A file up to this many bytes is read by one task without looking for a way to split it.
-LARGE_FILE = 256 * 2**20
-
-_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+RECORDS_PER_EXPORT_FILE = 2_000_000
 
 
 class InputError(ValueError):
@@ -33,20 +38,27 @@ class InputError(ValueError):
 
 
 class CsvTable(NamedTuple):
-    """A CSV's exact header, and its records: their text as ``record`` and their fields in order."""
+    """The exact column names of all files, and their records.
+
+    A record has its text as ``record``, its ``fields``, and the ``places`` among those of the
+    names.
+    """
 
     header: list[str]
     records: DataFrame
 
+    def field(self, column: int) -> Column:
+        """A record's value in a column of ``header``; null if it is empty or its file has none."""
+        return F.nullif(unquote(F.get("fields", F.get("places", column))), F.lit(""))
+
     @property
     def rows(self) -> DataFrame:
         """The fields under distinct column names, with missing-value tokens as null."""
-        values = [null_if_missing(_field(place)) for place in range(len(self.header))]
-        return self.records.select(values).toDF(*distinct_names(self.header, reserved=[""]))
-
-
-def _field(place: int) -> str:
-    return f"_c{place}"
+        fields = self.records.select(
+            [self.field(n).alias(f"_{n}") for n in range(len(self.header))]
+        )
+        values = fields.select([null_if_missing(name) for name in fields.columns])
+        return values.toDF(*distinct_names(self.header, reserved=[""]))
 
 
 def missing_columns(header: Sequence[str], required: Iterable[str] = HEADERS.values()) -> list[str]:
@@ -54,74 +66,135 @@ def missing_columns(header: Sequence[str], required: Iterable[str] = HEADERS.val
     return [name for name in required if name not in header]
 
 
-def _read_header(spark: SparkSession, path: str) -> list[str]:
-    """The first record as it is written; Spark's ``header`` option would rename some columns."""
-    try:
-        first = spark.read.options(**_DIALECT, multiLine=True).csv(path).first()
-    except AnalysisException as error:
-        raise InputError(f"cannot read {path}: {error.getMessage()}") from error
-    if not first:
-        raise InputError(f"cannot read {path}: it has no header")
-    return [name or "" for name in first]
+def _fields_of(line: str) -> Column:
+    return split_fields(F.concat(line, F.lit("\n")))
 
 
-def _worth_splitting(spark: SparkSession, path: str) -> bool:
-    """Whether some file is large, and every line is a whole record so that it can be split."""
-    if spark.read.format("binaryFile").load(path).where(F.col("length") > LARGE_FILE).isEmpty():
-        return False
-    quoted = spark.read.text(path).where(F.col("value").contains('"'))
-    return quoted.where(~is_whole_record("value")).isEmpty()
+def _not_blank() -> Column:
+    return ~F.ltrim("text").isin("", "\r")
 
 
-def _is_data(header: list[str]) -> Column:
-    """False for a file's header and blank lines; an error for a damaged record or another header.
+def _find_headers(lines: DataFrame, required: Sequence[str]) -> DataFrame:
+    """Per file: its ``header``, its ``names``, ``n_repeats`` of it, and whether it ``has_breaks``.
 
-    A record counts as a header if at least half of its fields are column names.
+    A first line that mentions no required name lacks them all, so only the others keep their text.
     """
-    record = F.col("record")
-    fields = [F.coalesce(_field(place), F.lit("")) for place in range(len(header))]
-    names = [name for name in header if name]
-    n_names = sum(field.isin(names).cast("int") for field in fields)
-    damaged = record.isNull() | ~is_whole_record(record, len(header))
-    shown = F.coalesce(record, F.concat_ws(",", *fields, F.lit("...")))
-    return (
-        F.when(damaged, F.raise_error(F.format_string("unreadable CSV record: %s", shown)))
-        .when(2 * n_names < len(names), F.trim(record) != "")
-        .when(F.array(fields) == F.lit(header), False)
-        .otherwise(F.raise_error(F.format_string("the files have different headers: %s", record)))
+    mentions = reduce(or_, (F.col("text").contains(name.partition('"')[0]) for name in required))
+    kinds = (
+        lines.where(_not_blank())
+        .groupBy("file", "split", F.when(mentions, F.col("text")).alias("header"))
+        .agg(
+            F.min("line").alias("line"),
+            F.count("*").alias("count"),
+            F.max(opens_quote("text")).alias("has_breaks"),
+        )
+        .repartition("file", "header")
+        .groupBy("file", "header")
+        .agg(
+            F.min(F.struct("split", "line")).alias("first"),
+            (F.sum("count") - 1).alias("n_repeats"),
+            F.max("has_breaks").alias("has_breaks"),
+        )
+    )
+    files = kinds.groupBy("file").agg(
+        *(F.min_by(name, "first").alias(name) for name in ("header", "n_repeats")),
+        F.max("has_breaks").alias("has_breaks"),
     )
+    return files.withColumn("names", F.transform(_fields_of("header"), unquote))
 
 
-def scan_csv(spark: SparkSession, path: str, multi_line: bool | None = None) -> CsvTable:
-    """Read a headered CSV as text. Short records are padded; damaged ones fail the job.
+def _layouts(files: DataFrame) -> list:
+    """The distinct headers in the order of their first files. Spark's listing has more entries."""
+    totals = (F.sum("n_repeats").alias("n_repeats"), F.max("has_breaks").alias("has_breaks"))
+    layouts = files.groupBy("header", "names").agg(
+        F.min("file").alias("file"), F.count("*").alias("n_files"), *totals
+    )
+    return sorted(layouts.collect(), key=lambda layout: layout.file)
 
-    A file whose fields hold line breaks (``multi_line``) cannot be split between tasks. If the
-    caller does not say, large files are searched for such fields first.
+
+def _check(path: str, layouts: list, required: Sequence[str]) -> None:
+    if not layouts:
+        raise InputError(f"cannot read {path}: it has no header")
+    faults = []
+    for layout in layouts:
+        outside_quotes = "".join((layout.header or "").split('"')[::2])
+        if "\r" in outside_quotes.removesuffix("\r"):
+            faults.append(f"cannot read {layout.file}: its lines must end with LF or CRLF")
+        elif absent := missing_columns(layout.names or [], required):
+            faults.append(f"{layout.file} lacks the required columns {', '.join(absent)}")
+    if faults:
+        raise InputError("; ".join(faults))
+
+
+def _places(columns: Sequence[tuple[str, int]]) -> Column:
+    """Where each column, given as a name and how often it came before, is in a file's ``names``."""
+    names, occurrences = (F.lit(list(values)) for values in zip(*columns))
+
+    def place(name: Column, occurrence: Column) -> Column:
+        found = F.transform("names", lambda own, number: F.when(own == name, number))
+        return F.get(F.array_compact(found), occurrence)
+
+    return F.zip_with(names, occurrences, place)
+
+
+def scan_csv(
+    spark: SparkSession, path: str, required: Iterable[str] = HEADERS.values()
+) -> CsvTable:
+    """Read headered CSV files as text, matching their columns by name.
+
+    Every file must have the ``required`` names, and other columns are null where a file lacks them.
+    Blank lines and empty files are skipped, short records are padded, and a later record that looks
+    like a header is data. A record with an unclosed quote or a field too many fails the job.
     """
-    header = _read_header(spark, path)
-    if multi_line is None:
-        multi_line = not _worth_splitting(spark, path)
-
-    # Spark repairs damaged records silently, but hands over the text of any with too few or too
-    # many fields. With a spare column, that is every record except one with a field too many.
-    columns = [*map(_field, range(len(header) + 1)), "record"]
-    records = (
-        spark.read.schema(", ".join(f"{name} STRING" for name in columns))
-        .options(**_DIALECT, multiLine=multi_line, columnPruning=False)
-        .csv(path, columnNameOfCorruptRecord="record")
+    required = list(required)
+    try:
+        lines = read_lines(spark, path)
+    except AnalysisException as error:
+        raise InputError(f"cannot read {path}: {error.getMessage()}") from error
+    files = materialize(_find_headers(lines, required))
+    layouts = _layouts(files)
+    if any(layout.has_breaks for layout in layouts):
+        plain, broken = files.where("NOT has_breaks"), files.where("has_breaks")
+        mended = store(join_broken_records(keep_keys(lines, broken.select("file"), ["line"])))
+        lines = keep_keys(lines, plain.select("file"), ["line"]).unionByName(mended)
+        files = materialize(plain.unionByName(_find_headers(mended, required)))
+        layouts = _layouts(files)
+    _check(path, layouts, required)
+
+    headers = (layout.names for layout in layouts)
+    columns = {(name, own[:n].count(name)): None for own in headers for n, name in enumerate(own)}
+    layout = [_places(list(columns)).alias("places"), F.size("names").alias("n_columns")]
+    n_files = sum(layout.n_files for layout in layouts)
+    located = attach(
+        lines, files.select("file", "header", *layout), ["file"], ["text"], size=n_files
     )
-    return CsvTable(header, records.where(_is_data(header)))
+    data = located.where(_not_blank() & (F.col("text") != F.col("header")))
+    data = data.select("text", "places", "n_columns")
+    if any(layout.n_repeats for layout in layouts):
+        # A line's place in its file is not known here, so the header's repeats went with it.
+        repeats = explode_range(files.where("n_repeats > 0"), F.lit(1), "n_repeats", "repeat")
+        data = data.union(repeats.select("header", *layout))
+
+    text = F.col("text")
+    record = F.left(text, F.length(text) - text.endswith("\r").cast("int")).alias("record")
+    fits = F.when(F.size("fields") > F.col("n_columns"), unreadable(text)).otherwise(True)
+    records = compute_once(data, fields=_fields_of("text")).where(fits)
+    return CsvTable([name for name, _ in columns], records.select(record, "fields", "places"))
 
 
 def campaign_fields(table: CsvTable, headers: Mapping[str, str] = HEADERS) -> DataFrame:
-    """Raw campaign rows: the required columns, found by name, and the whole ``record``."""
-    if absent := missing_columns(table.header, headers.values()):
-        raise InputError(f"the CSV lacks the required columns {', '.join(absent)}")
-    places = [_field(table.header.index(name)) for name in headers.values()]
-    return table.records.select(*places, "record").toDF(*headers, "record")
+    """Raw campaign rows: the columns that ``scan_csv`` required, and the whole ``record``."""
+    fields = {field: table.field(table.header.index(name)) for field, name in headers.items()}
+    return compute_once(table.records, **fields).select(*headers, "record")
 
 
 def write_campaign_csv(raw: DataFrame, path: str, headers: Mapping[str, str] = HEADERS) -> str:
     """Export raw campaign rows, with all their columns, as a new folder of CSV files."""
-    in_files(raw.withColumnsRenamed(dict(headers))).options(**_DIALECT, header=True).csv(path)
+    raw.withColumnsRenamed(dict(headers)).write.options(
+        header=True,
+        escape='"',
+        ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
+        maxRecordsPerFile=RECORDS_PER_EXPORT_FILE,
+    ).csv(path)
     return path

@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from spendcurve.operators import planning
-from spendcurve.plans import portfolio
+from spendcurve.plans import portfolio, steps
 from spendcurve.sources.campaign_csv import HEADERS, InputError, campaign_fields, scan_csv
 from tests.support import naive
 from tests.support.compare import assert_rows
@@ -118,7 +118,7 @@ def test_a_run_without_a_model_leaves_no_stale_report(spark, csv_file, tmp_path,
     assert portfolio.report_from_csv(spark, csv_file(DIRTY), 10.0, str(tmp_path)).count() == 3
     credited = csv_file(DIRTY + "15,2021-01-05,Email,-$1.00,0\n")
     assert portfolio.report_from_csv(spark, credited, 10.0, str(tmp_path)).isEmpty()
-    assert not any(_counts(spark, tmp_path))
+    assert not any(_counts(spark, tmp_path)) and spark.read.parquet(f"{tmp_path}/models").isEmpty()
     assert_rows(spark.read.parquet(f"{tmp_path}/no_report"), [("spend_outside_log_domain",)])
     assert "no budget report" in caplog.text
 
@@ -154,7 +154,6 @@ def test_every_absent_column_is_named(spark, csv_file):
         campaign_fields(scan_csv(spark, csv_file("Channel_Used,Acquisition_Cost,roi\nA,1,1\n")))
 
 
-@pytest.mark.parametrize("multi_line", [True, False])
 @pytest.mark.parametrize(
     "text",
     [
@@ -167,34 +166,61 @@ def test_every_absent_column_is_named(spark, csv_file):
     ],
     ids=["reordered", "marked", "marked and quoted", "repeated names", "blank lines"],
 )
-def test_columns_are_found_by_exact_name(spark, csv_file, text, multi_line):
-    raw = campaign_fields(scan_csv(spark, csv_file(text), multi_line))
+def test_columns_are_found_by_exact_name(spark, csv_file, text):
+    raw = campaign_fields(scan_csv(spark, csv_file(text)))
     assert_rows(raw.select(*HEADERS), [("$1,000", "2", " A ", "today"), (None, "3", None, None)])
 
 
-@pytest.mark.parametrize("multi_line", [True, False])
 @pytest.mark.parametrize(
     "record", ["2021-01-01,A,$1,000.00,2\n", '2021-01-01,"A,1,1\n', '2021-01-01,A,1,"1\n']
 )
-def test_a_damaged_record_fails_the_run(spark, csv_file, record, multi_line):
-    table = scan_csv(spark, csv_file(f"{HEADER}{record}2021-01-02,A,1,1\n"), multi_line)
+def test_a_damaged_record_fails_the_run(spark, csv_file, record):
+    path = csv_file(f"{HEADER}{record}2021-01-02,A,1,1\n")
     with pytest.raises(PySparkException, match="unreadable CSV record"):
-        table.rows.collect()
+        scan_csv(spark, path).rows.count()
 
 
 def test_files_with_different_headers_are_not_misread(spark, csv_file, tmp_path):
     csv_file(HEADER + "2021-01-01,A,100,2\n", "a.csv")
     csv_file("Date,Channel_Used,ROI,Acquisition_Cost\n2021-01-01,A,2,100\n", "b.csv")
-    with pytest.raises(PySparkException, match="different headers"):
-        scan_csv(spark, f"{tmp_path}/in").rows.collect()
-
-
-@pytest.mark.parametrize(("channel", "is_split"), [('"a, b"', True), ('"a\nb"', False)])
-def test_a_large_file_is_split_if_its_lines_are_records(
-    spark, csv_file, settings, monkeypatch, channel, is_split
-):
-    monkeypatch.setattr("spendcurve.sources.campaign_csv.LARGE_FILE", 4096)
-    settings({"spark.sql.files.maxPartitionBytes": "4096"})
-    rows = scan_csv(spark, csv_file(HEADER + f"2021-01-01,{channel},1,1\n" * 1000)).rows
-    assert (rows.rdd.getNumPartitions() > 1) == is_split
-    assert_rows(rows, [("2021-01-01", channel.strip('"'), "1", "1")] * 1000)
+    assert_rows(scan_csv(spark, f"{tmp_path}/in").rows, [("2021-01-01", "A", "100", "2")] * 2)
+
+
+def test_too_many_channels_cost_only_the_wide_frame(spark, tmp_path, settings):
+    settings({"spark.sql.pivotMaxValues": "5"})
+    Dataset.write(tmp_path, campaigns=[campaign("2024-01-01", name, "1", "1") for name in "ABCDEF"])
+    assert_rows(steps.select_target(spark, str(tmp_path)), [(datetime(2024, 1, 1), 12)])
+    with pytest.raises(ValueError, match="over 5 channels"):
+        portfolio.prepare_model_frame(spark, str(tmp_path), f"{tmp_path}/out")
+    tables = ("model_frame_long", "input_summary", "quarantine")
+    assert [spark.read.parquet(f"{tmp_path}/out/{name}").count() for name in tables] == [6, 1, 0]
+
+
+def test_stored_model_replan(spark, data):
+    expected = []
+    for model in data.portfolio:
+        for budget in (0, 100, 250_000, 5_000_000):
+            plan = naive.plan(model.coefs, budget)
+            shared = plan.even, plan.revenue, plan.even_revenue, "Sales", model.intercept, model.r2
+            lines = zip(model.channels, model.coefs, plan.optimal)
+            expected += [(budget, *line, *shared) for line in lines]
+    assert_rows(portfolio.stored_model_replan(spark, data.dir), expected, 2)
+
+
+def test_a_second_budget_is_planned_without_the_csv(spark, csv_file, tmp_path):
+    first, second = f"{tmp_path}/first", f"{tmp_path}/second"
+    portfolio.report_from_csv(spark, csv_file(DIRTY), 777.0, f"{tmp_path}/fresh")
+    portfolio.report_from_csv(spark, csv_file(DIRTY), 10.0, first, target="Period")
+    csv_file("no longer a table")
+    plan = portfolio.plan_from_model(spark, first, 777.0, second)
+    assert_rows(plan.select("budget", "target_name"), [(777, "Period")] * 3)
+    for name in ("recommendation", "financial_summary"):
+        fresh = spark.read.parquet(f"{tmp_path}/fresh/{name}").collect()
+        assert_rows(spark.read.parquet(f"{second}/{name}"), fresh)
+    assert spark.read.parquet(f"{tmp_path}/fresh/trend").columns[-1] == "Revenue"
+    assert spark.read.parquet(f"{first}/trend").columns[::3] == ["period_1", "Period"]
+
+    for folder, budget, reason in [(first, -1, "negative_budget"), (str(tmp_path), 5, "no_model")]:
+        assert portfolio.plan_from_model(spark, folder, budget, second).isEmpty()
+        assert spark.read.parquet(f"{second}/recommendation").isEmpty()
+        assert_rows(spark.read.parquet(f"{second}/no_report"), [(reason,)])
