@@ -14,11 +14,13 @@ from spendcurve.functions.money import money_sum
 from spendcurve.functions.response import response
 from spendcurve.modelling.models import coefficients, fit_moments
 from spendcurve.modelling.moments import partial_moments
-from spendcurve.operators.outcomes import accepted
+from spendcurve.operators.outcomes import BAD_SPEND, NO_MODEL, accepted
 from spendcurve.operators.skew import attach
 
 # A residual of a cent or less says nothing, however well the model fits otherwise.
 SMALLEST_RESIDUAL = 0.01
+# Revenues that lie closer together than this have no variance to explain.
+SMALLEST_RANGE = 1e-6
 
 
 def lookup_coefs(
@@ -67,6 +69,53 @@ def score_periods(
     )
 
 
+def score_new_data(
+    cells: DataFrame, models: DataFrame, by: Sequence[str], batch: Sequence[str]
+) -> DataFrame:
+    """How well each segment's model explains each ``batch`` of cells that it was not fitted to.
+
+    One row per batch has its n_periods, revenue and status. If that is ``ok``, it also has the
+    unknown_spend on channels that the model lacks, predicted_revenue, rmse, r2 and train_r2.
+    """
+    coefs = coefficients(models.select(*by, "coefs"))
+    periods = (
+        attach(cells, coefs, [*by, "channel"], [*batch, "period"], "left")
+        .groupBy(*batch, *by, "period")
+        .agg(
+            money_sum("revenue").alias("revenue"),
+            or_zero(F.sum(response("coef", "spend"))).alias("incremental"),
+            money_sum(F.when(F.isnull("coef"), F.col("spend"))).alias("unknown_spend"),
+            F.bool_or(F.isnotnull("coef") & (F.col("spend") <= -1)).alias("bad_spend"),
+        )
+    )
+    predicted = F.col("intercept") + F.col("incremental")
+    squared_error = F.avg(F.pow(F.col("revenue") - predicted, 2))
+    varies = F.max("revenue") - F.min("revenue") >= SMALLEST_RANGE
+    figures = {
+        "unknown_spend": money_sum("unknown_spend"),
+        "predicted_revenue": F.sum(predicted),
+        "rmse": F.sqrt(squared_error),
+        "r2": F.when(varies, 1 - squared_error / F.var_pop("revenue")),
+        "train_r2": F.max("model_r2"),
+    }
+    status = (
+        F.when(F.count("intercept") == 0, NO_MODEL)
+        .when(F.bool_or("bad_spend"), BAD_SPEND)
+        .otherwise("ok")
+    )
+    headers = models.selectExpr(*by, "intercept", "r2 AS model_r2")
+    return (
+        attach(periods, headers, by, [*batch, "period"], "left")
+        .groupBy(*batch, *by)
+        .agg(
+            F.count("*").alias("n_periods"),
+            money_sum("revenue").alias("revenue"),
+            status.alias("status"),
+            *(F.when(status == "ok", figure).alias(name) for name, figure in figures.items()),
+        )
+    )
+
+
 def find_anomalies(
     cells: DataFrame,
     by: Sequence[str] = (),

@@ -14,6 +14,7 @@ NO_FACTS = "no_usable_rows"
 OUTSIDE_DOMAIN = "spend_outside_log_domain"
 OVERFLOW = "target_overflow"
 NO_MODEL = "no_model"
+BAD_SPEND = "bad_spend"
 NEGATIVE_BUDGET = "negative_budget"
 INFEASIBLE_PLAN = "infeasible_plan"
 

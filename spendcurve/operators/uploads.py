@@ -12,11 +12,12 @@ from spendcurve import defaults
 from spendcurve.functions import parsing
 from spendcurve.functions.columns import compute_once
 from spendcurve.functions.csv_text import has_unclosed_quote, split_fields, split_records, unquote
-from spendcurve.operators.cleaning import RAW_FIELDS, clean_facts, screen_campaigns
+from spendcurve.operators.cleaning import RAW_FIELDS, Screening, clean_facts, screen_campaigns
 from spendcurve.operators.planning import with_budget
 from spendcurve.operators.reports import plan_segments
+from spendcurve.operators.skew import attach, explode_range
 from spendcurve.sources.campaign_csv import HEADERS
-from spendcurve.sources.tables import FILE
+from spendcurve.sources.tables import ADVERTISER, FILE
 from spendcurve.sources.upload_folder import MONTH_FIRST
 
 
@@ -106,6 +107,35 @@ def upload_facts(validated: DataFrame) -> DataFrame:
     return clean_facts(_raw_records(validated))
 
 
+def screen_uploads(files: DataFrame, keep: Sequence[str] = ()) -> Screening:
+    """Validate and roll up files in one pass; a segment is a file with its status and ``keep``."""
+    by = [*FILE, *keep, "status"]
+    return screen_campaigns(_raw_records(validate_uploads(files)).select(*by, *RAW_FIELDS), by)
+
+
+def newest_cells(cells: DataFrame) -> DataFrame:
+    """Of the cells per file, those whose file is its advertiser's newest that covers their day.
+
+    A file covers all days from its first fact to its last. n_replaced_files counts the others that
+    cover the day. Days are decided by an aggregation, so an advertiser may have any number of
+    files. ``cells`` has the files' uploaded_at, and is read twice.
+    """
+    day = F.unix_date(F.to_date("period"))
+    spans = cells.groupBy(*ADVERTISER, "uploaded_at", *FILE).agg(
+        F.min(day).alias("first_day"), F.max(day).alias("last_day")
+    )
+    winners = (
+        explode_range(spans, "first_day", "last_day", "day")
+        .groupBy(*ADVERTISER, "day")
+        .agg(
+            F.max(F.struct("uploaded_at", *FILE))["file_id"].alias("file_id"),
+            (F.count("*") - 1).alias("n_replaced_files"),
+        )
+    )
+    keys = [*ADVERTISER, *FILE, "day"]
+    return attach(cells.withColumn("day", day), winners, keys, ["period", "channel"]).drop("day")
+
+
 def plan_uploads(
     files: DataFrame,
     budget: float = defaults.BUDGET,
@@ -117,7 +147,6 @@ def plan_uploads(
     A rejected file has its status as the reason. ``keep`` names further columns of ``files`` to
     carry along.
     """
-    by = [*FILE, *keep, "status"]
-    screened = screen_campaigns(_raw_records(validate_uploads(files)).select(*by, *RAW_FIELDS), by)
+    screened = screen_uploads(files, keep)
     plans = plan_segments(with_budget(screened.segments, budget), screened.cells, FILE, alpha)
     return plans.withColumn("reason", F.expr("IF(status = 'ok', reason, status)")).drop("status")

@@ -3,17 +3,31 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spendcurve import defaults
+from spendcurve.modelling.scoring import score_new_data
 from spendcurve.operators import reports
-from spendcurve.operators.outcomes import accepted, refused
-from spendcurve.operators.skew import shuffle_width
-from spendcurve.operators.uploads import plan_uploads, validate_uploads
-from spendcurve.sources.outputs import write_tables
-from spendcurve.sources.tables import FILE, read_table
+from spendcurve.operators.outcomes import NO_FACTS, accepted, refused
+from spendcurve.operators.skew import spread_small_scan
+from spendcurve.operators.uploads import (
+    newest_cells,
+    plan_uploads,
+    screen_uploads,
+    validate_uploads,
+)
+from spendcurve.plans.advertisers import store_advertiser_models
+from spendcurve.sources.model_store import load_models
+from spendcurve.sources.outputs import write_table, write_tables
+from spendcurve.sources.tables import ADVERTISER, FILE, read_table
 from spendcurve.sources.workspace import materialize, new_run_dir
 
 
+def _files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The uploads, which are costly to parse for their size, in enough tasks for all cores."""
+    return spread_small_scan(read_table(spark, data_dir, "campaign_files"))
+
+
 def upload_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every uploaded file for readability, shape, required columns and malformed numbers.
 
@@ -30,12 +44,57 @@ def upload_budget_reports(
 
     One row per file and channel. no_report lists the other files with the reason.
     """
-    files = read_table(spark, data_dir, "campaign_files")
-    # Parsing a file costs far more than moving it, so the files are dealt out over all tasks.
-    outcomes = materialize(plan_uploads(files.repartition(shuffle_width(files), *FILE), budget))
+    outcomes = materialize(plan_uploads(_files(spark, data_dir), budget))
     plans = accepted(outcomes)
     tables = {**reports.report_tables(plans, FILE), "no_report": refused(outcomes, FILE)}
     write_tables(tables, out_dir or new_run_dir(spark, "upload_reports"))
     return reports.recommend(plans).select(
         *FILE, *reports.CHANNEL_FIGURES, *reports.SEGMENT_FIGURES
     )
+
+
+def consolidate_upload_history(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Merge each advertiser's overlapping exports into one stored history to fit models from.
+
+    On every day that it covers, the newest file replaces all others, so a file sent twice doubles
+    nothing. One row per advertiser, period and channel has the winning file, its totals and how
+    many files it replaced. The table rejected lists the files that failed validation.
+    """
+    screened = screen_uploads(_files(spark, data_dir), [*ADVERTISER, "uploaded_at"])
+    history = newest_cells(screened.cells).select(
+        *ADVERTISER, "period", "channel", *FILE, "n_facts", "spend", "revenue", "n_replaced_files"
+    )
+    rejected = screened.segments.where("status != 'ok'").select(*FILE, *ADVERTISER, "status")
+    out_dir = out_dir or new_run_dir(spark, "upload_history")
+    stored = write_tables({"history": history, "rejected": rejected}, out_dir)["history"]
+    return stored.withColumnsRenamed({"spend": "total_spend", "revenue": "total_revenue"})
+
+
+def stored_model_monitoring(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Score every upload with its advertiser's stored model, to find models that need refitting.
+
+    One row per file with facts has the model's error on it, and its spend on channels that the
+    model lacks. Without ``model_dir``, the models are first fitted to the campaigns and stored. The
+    table not_scored lists every file without a score, and the reason.
+    """
+    out_dir = out_dir or new_run_dir(spark, "model_monitoring")
+    if model_dir is None:
+        store_advertiser_models(read_table(spark, data_dir, "campaigns"), out_dir)
+    models = load_models(spark, model_dir or out_dir)
+    screened = screen_uploads(_files(spark, data_dir), ADVERTISER)
+    scores = write_table(
+        score_new_data(screened.cells, models, ADVERTISER, FILE), f"{out_dir}/scores"
+    )
+
+    columns = [*FILE, *ADVERTISER, "status"]
+    without_facts = screened.segments.where("n_facts = 0").select(columns)
+    unscored = scores.where("status != 'ok'").select(columns).union(without_facts)
+    reason = F.when(F.col("status") == "ok", NO_FACTS).otherwise(F.col("status"))
+    write_table(
+        unscored.select(*FILE, *ADVERTISER, reason.alias("reason")), f"{out_dir}/not_scored"
+    )
+    return scores
