@@ -10,6 +10,7 @@ from spendcurve.functions.columns import distinct_names, or_unknown
 from spendcurve.functions.dates import start_of, year_month
 from spendcurve.operators import frames, performance
 from spendcurve.operators.cleaning import parse_campaigns
+from spendcurve.operators.lift import market_lift
 from spendcurve.operators.rollups import cell_totals
 from spendcurve.operators.skew import attach
 from spendcurve.plans.inputs import advertiser_cells, read_facts, read_records, with_industry
@@ -120,3 +121,14 @@ def channel_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     facts = read_facts(spark, data_dir).withColumn("audience", or_unknown("audience"))
     return performance.unit_costs(facts, ["channel", "audience"])
+
+
+def campaign_market_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each campaign's incremental revenue against its advertiser's other sales areas.
+
+    A check on reported ROI that needs no model. One row per campaign and market compares the
+    market's revenue during the campaign, and as many days before it, with that of the other
+    markets. The lift is null if either had no revenue before. Overlapping campaigns are not told
+    apart.
+    """
+    return market_lift(read_facts(spark, data_dir))
