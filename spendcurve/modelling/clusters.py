@@ -6,13 +6,14 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from spendcurve.functions.columns import or_zero
+from spendcurve.functions.columns import at_least_zero
 from spendcurve.functions.money import money_sum
-from spendcurve.operators.skew import attach
+from spendcurve.operators.skew import attach, running_totals
 from spendcurve.sources.outputs import concurrently
 from spendcurve.sources.workspace import materialize
 
@@ -21,24 +22,37 @@ SHARE_STEPS = 1e12
 
 
 def channel_mixes(facts: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Each segment's ``mix``: its share of spend on every channel of the table, in name order.
+    """Each segment's ``mix``: (place, share) of spend for the channels that it uses, in order.
 
-    A channel's total counts as 0 if credits outweigh it; a segment without any spend has no mix.
+    A place is the channel's number in the whole table, from 0 in name order. A channel's total
+    counts as 0 if credits outweigh it; a segment without any spend has no mix.
     """
     totals = facts.groupBy(*by, "channel").agg(money_sum("cost").alias("spend"))
     totals = materialize(totals.where("spend > 0"))
-    channels = totals.agg(F.sort_array(F.collect_set("channel")).alias("channels"))
-    segments = totals.groupBy(*by).agg(
-        F.map_from_entries(F.collect_list(F.struct("channel", "spend"))).alias("spends"),
-        money_sum("spend").alias("total"),
+    numbers = running_totals(totals.select("channel").distinct(), [], ["channel"])
+    place = (F.col("position") - 1).cast("int").alias("place")
+    segments = (
+        attach(totals, numbers, ["channel"], spread=by)
+        .groupBy(*by)
+        .agg(
+            F.sort_array(F.collect_list(F.struct(place, "spend"))).alias("spends"),
+            money_sum("spend").alias("total"),
+        )
     )
 
-    def share(channel: Column) -> Column:
-        spend = or_zero(F.try_element_at("spends", channel))
-        return F.rint(spend / F.col("total") * SHARE_STEPS) / SHARE_STEPS
+    def share(entry: Column) -> Column:
+        rounded = F.rint(entry["spend"] / F.col("total") * SHARE_STEPS) / SHARE_STEPS
+        return F.struct(entry["place"].alias("place"), rounded.alias("share"))
 
-    mix = F.transform("channels", share).alias("mix")
-    return attach(segments, channels, [], spread=by).select(*by, mix)
+    mix = F.filter(F.transform("spends", share), lambda entry: entry["share"] > 0)
+    return segments.select(*by, mix.alias("mix"))
+
+
+def _sparse_vector(size: int) -> Column:
+    """The ``mix`` as an MLlib vector. Only the JSON reader can make one without a Python UDF."""
+    fields = f"'type', 0, 'size', {size}, 'indices', mix.place, 'values', mix.share"
+    text = F.to_json(F.struct(F.expr(f"named_struct({fields})").alias("vector")))
+    return F.from_json(text, StructType().add("vector", VectorUDT()))["vector"]
 
 
 def _best_kmeans(points: DataFrame, k: int, n_starts: int, seed: int) -> KMeansModel:
@@ -53,26 +67,42 @@ def cluster_mixes(
 ) -> DataFrame:
     """Each segment's cluster_no, from 0 without gaps, and its distance from the cluster's mean.
 
-    With at most ``k`` distinct mixes, each is a cluster of its own.
+    With at most ``k`` distinct mixes, each is a cluster of its own. A segment costs only as much as
+    the channels that it uses.
     """
     mixes = materialize(mixes.sortWithinPartitions(*by))
-    if mixes.select("mix").distinct().count() <= k:
-        labelled = mixes.withColumn("label", F.col("mix"))
+    n_mixes, last_place = mixes.agg(
+        F.count_distinct("mix"), F.max(F.array_max("mix.place"))
+    ).first()
+    if n_mixes <= k:
+        labelled = mixes.withColumn("label", F.xxhash64("mix"))
     else:
-        points = mixes.withColumn("features", array_to_vector("mix"))
+        points = materialize(mixes.withColumn("features", _sparse_vector(last_place + 1)))
         model = _best_kmeans(points, k, n_starts, seed)
         labelled = model.transform(points).withColumnRenamed("prediction", "label")
+    labelled = materialize(labelled.select(*by, "label", "mix"))
 
-    # There are at most k centres, so they can be numbered in one task.
-    centres = (
-        labelled.select("label", F.posexplode("mix").alias("place", "share"))
-        .groupBy("label", "place")
-        .agg(F.avg("share").alias("share"))
-        .groupBy("label")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "share")))["share"].alias("centre"))
-        .withColumn("cluster_no", F.row_number().over(Window.orderBy(F.desc("centre"))) - 1)
+    shares = labelled.select(*by, "label", F.inline("mix"))
+    sizes = labelled.groupBy("label").agg(
+        F.count("*").alias("n"), F.min(F.struct(*by)).alias("first")
+    )
+    sums = shares.groupBy("label", "place").agg(F.sum("share").alias("sum"))
+    centres = attach(sums, sizes, ["label"], ["place"], size=k).selectExpr("*", "sum / n AS mean")
+    # There are at most k clusters, so they can be numbered in one task.
+    clusters = centres.groupBy("label", "first").agg(
+        F.sum(F.pow("mean", 2)).alias("squared_length"),
+        F.count("*").alias("n_places"),
+        (F.row_number().over(Window.orderBy("first")) - 1).alias("cluster_no"),
+    )
+    members = (
+        attach(shares, centres.select("label", "place", "mean"), ["label", "place"], spread=by)
+        .groupBy(*by, "label")
+        .agg(
+            F.sum(F.pow(F.col("share") - F.col("mean"), 2)).alias("on_own_places"),
+            F.sum(F.pow("mean", 2)).alias("covered"),
+            F.count("*").alias("n_own_places"),
+        )
     )
-    squares = F.zip_with("mix", "centre", lambda own, mean: F.pow(own - mean, 2))
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    members = attach(labelled, centres, ["label"], spread=by)
-    return members.select(*by, "cluster_no", distance.alias("distance"))
+    elsewhere = at_least_zero(F.expr("IF(n_own_places < n_places, squared_length - covered, 0)"))
+    distance = F.sqrt(F.col("on_own_places") + elsewhere).alias("distance")
+    return attach(members, clusters, ["label"], by, size=k).select(*by, "cluster_no", distance)

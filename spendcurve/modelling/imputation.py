@@ -10,20 +10,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendcurve.functions.columns import at_least_zero, or_zero
-from spendcurve.operators.skew import attach
+from spendcurve.operators.skew import attach, join_segments, measure_salts
 from spendcurve.sources.tables import ADVERTISER
 from spendcurve.sources.workspace import materialize
 
 PAIR = (*ADVERTISER, "channel")
 
-# Levels are binned on an asinh scale, even near 0 and relative further out. That leaves a bounded
-# number of bins for any doubles, so a median's buffer does not grow with its group.
+# Logarithms of levels are binned, and cut off far out. That leaves a bounded number of bins for any
+# doubles, so neither a join nor a median's buffer grows with its group.
 BINS_PER_UNIT = 1000
-LARGEST_LEVEL = 1e150
+LARGEST_LOG_LEVEL = 300
 # Ridge penalty that keeps elasticities near 0 until many facts speak for them.
 ELASTICITY_PENALTY = 20
 # The lift is at most e to this power, up or down, however unusual a row is.
@@ -44,34 +44,40 @@ def _with_features(rows: DataFrame) -> DataFrame:
     )
 
 
-def _lift_models(known: DataFrame) -> DataFrame:
-    """The usual x and z of each pair, and the slopes on them from least squares within pairs."""
+def _with_score(rows: DataFrame, slopes: DataFrame) -> DataFrame:
+    """Add the ``score`` of x and z; a row's log lift is its score less its pair's usual one."""
+    joined = attach(rows, slopes, ["counted"], [], "left", size=2)
+    return joined.select(*rows.columns, or_zero(F.expr("slope_x * x + slope_z * z")).alias("score"))
+
+
+def _clamp(value: Column, limit: float) -> Column:
+    """The value within plus and minus ``limit``; null becomes the lower end."""
+    return F.least(F.greatest(value, F.lit(-limit)), F.lit(limit))
+
+
+def _lift_models(known: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The slopes on x and z from least squares within pairs, and each pair's usual_score."""
     products = ("xx", "xz", "zz", "xy", "zy")
     pairs = materialize(
         known.where("cost > 0 AND roi > -1")
         .withColumn("y", F.log1p("roi"))
         .groupBy(*PAIR, "counted")
         .agg(
-            F.avg("x").alias("usual_x"),
-            F.avg("z").alias("usual_z"),
+            F.avg("x").alias("x"),
+            F.avg("z").alias("z"),
             *(F.regr_sxy(left, right).alias(left + right) for left, right in products),
         )
     )
     xx, xz, zz, xy, zy = map(F.sum, products)
     xx, zz = xx + ELASTICITY_PENALTY, zz + ELASTICITY_PENALTY
     determinant = xx * zz - xz * xz
-    shared = pairs.groupBy("counted").agg(
-        ((zz * xy - xz * zy) / determinant).alias("slope_x"),
-        ((xx * zy - xz * xy) / determinant).alias("slope_z"),
+    slopes = materialize(
+        pairs.groupBy("counted").agg(
+            ((zz * xy - xz * zy) / determinant).alias("slope_x"),
+            ((xx * zy - xz * xy) / determinant).alias("slope_z"),
+        )
     )
-    return attach(pairs.drop(*products), shared, ["counted"], spread=PAIR)
-
-
-def _with_lift(rows: DataFrame, models: DataFrame, spread: Sequence[str]) -> DataFrame:
-    log_lift = or_zero(F.expr("slope_x * (x - usual_x) + slope_z * (z - usual_z)"))
-    limited = F.least(F.greatest(log_lift, F.lit(-MAX_LOG_LIFT)), F.lit(MAX_LOG_LIFT))
-    joined = attach(rows, models, [*PAIR, "counted"], spread, "left")
-    return joined.withColumn("lift", F.exp(limited))
+    return slopes, _with_score(pairs, slopes).selectExpr(*PAIR, "counted", "score AS usual_score")
 
 
 def _medians(bins: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -84,22 +90,35 @@ def predict_roi(rows: DataFrame, known: DataFrame, spread: Sequence[str]) -> Dat
     """Add predicted_roi to ``rows``, learned from the facts in ``known`` alone.
 
     An unseen channel takes the median level of its advertiser's channels, and an unseen advertiser
-    that of all channels. ``known`` is read twice. For ``spread`` see ``attach``.
+    that of all channels. ``known`` is read twice, and reduced to a histogram per advertiser and
+    channel before it is joined. ``rows`` are salted by ``spread`` as their advertiser's size
+    demands.
     """
     known = _with_features(known)
-    models = _lift_models(known)
-    own_level = F.least(F.expr("(1 + roi) / lift"), F.lit(LARGEST_LEVEL))
-    own_bin = F.rint(F.asinh(own_level) * BINS_PER_UNIT).alias("bin")
-    bins = _with_lift(known, models, spread).groupBy(*PAIR, own_bin).count()
+    slopes, usual = _lift_models(known)
+    unlifted = _clamp(F.log1p("roi") - F.col("score"), LARGEST_LOG_LEVEL)
+    histogram = (
+        _with_score(known, slopes)
+        .groupBy(*PAIR, "counted", F.rint(unlifted * BINS_PER_UNIT).alias("bin"))
+        .count()
+    )
+    own_bin = F.col("bin") + F.rint(or_zero("usual_score") * BINS_PER_UNIT)
+    bins = attach(histogram, usual, [*PAIR, "counted"], ["bin"], "left").withColumn("bin", own_bin)
     pairs = materialize(_medians(bins, PAIR))
 
-    scored = _with_lift(_with_features(rows), models, spread)
-    groupings = {"pair_bin": PAIR, "advertiser_bin": ADVERTISER, "overall_bin": ()}
-    for name, by in groupings.items():
-        medians = pairs if by == PAIR else _medians(pairs, by)
-        levels = medians.select(*by, F.col("bin").alias(name))
-        scored = attach(scored, levels, by, spread, "left")
-    level = F.sinh(F.coalesce(*groupings) / BINS_PER_UNIT)
+    scores = usual.groupBy(*PAIR).agg(
+        F.map_from_entries(F.collect_list(F.struct("counted", "usual_score"))).alias("usual_scores")
+    )
+    lookups = {
+        PAIR: join_segments(pairs.selectExpr(*PAIR, "bin AS pair_bin"), scores, PAIR, "left"),
+        ADVERTISER: _medians(pairs, ADVERTISER).selectExpr(*ADVERTISER, "bin AS advertiser_bin"),
+        (): _medians(pairs, ()).selectExpr("bin AS overall_bin"),
+    }
+    scored, salts = _with_score(_with_features(rows), slopes), measure_salts(rows, ADVERTISER)
+    for keys, lookup in lookups.items():
+        scored = attach(scored, lookup, keys, spread, "left", salts=salts)
+    log_lift = or_zero(F.col("score") - F.try_element_at("usual_scores", "counted"))
+    log_level = F.coalesce("pair_bin", "advertiser_bin", "overall_bin") / BINS_PER_UNIT
     # Rounding hides that the last digits of the lift depend on the order in which tasks finish.
-    predicted = F.round(or_zero(level * F.col("lift") - 1), 6)
+    predicted = F.round(or_zero(F.expm1(log_level + _clamp(log_lift, MAX_LOG_LIFT))), 6)
     return scored.select(*rows.columns, predicted.alias("predicted_roi"))

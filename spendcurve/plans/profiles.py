@@ -14,7 +14,7 @@ from spendcurve.operators import sketches
 from spendcurve.operators.cleaning import parse_campaigns
 from spendcurve.plans.inputs import read_facts
 from spendcurve.sources.tables import ADVERTISER, read_table
-from spendcurve.sources.workspace import materialize
+from spendcurve.sources.workspace import store
 
 PERCENTILES = (5, 25, 50, 75, 95, 99)
 # Facts on these days of the month are held out to check the predicted ROI.
@@ -64,7 +64,7 @@ def missing_roi_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise("known")
     )
     shown = ["record_id", *ADVERTISER, "period", "channel", "cost", "kind"]
-    rows = materialize(
+    rows = store(
         parse_campaigns(read_table(spark, data_dir, "campaigns"))
         .withColumn("kind", kind)
         .dropna(subset=shown)

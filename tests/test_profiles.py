@@ -1,5 +1,4 @@
 import bisect
-import os
 import statistics
 
 import numpy as np
@@ -8,13 +7,13 @@ import pytest
 from spendcurve.plans import profiles
 from tests.support import naive
 from tests.support.compare import assert_rows
-from tests.support.datasets import Dataset, campaign
+from tests.support.datasets import Dataset, campaign, sample_dir
 
 
 @pytest.fixture(scope="module")
 def larger_data():
     """A sample with enough advertisers and facts to measure statistical quality."""
-    return Dataset(f"{os.environ['TEST_DATA_DIR']}/sf0.01")
+    return Dataset(sample_dir("sf0.01"))
 
 
 def test_quantile_estimates_lie_near_their_rank(spark, data):
