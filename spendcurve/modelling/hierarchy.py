@@ -8,11 +8,12 @@ mean per group and channel, with a spread per group that is learned by maximum m
 The fit alternates between two Spark steps, as in expectation propagation (Minka, 2001): each
 segment reports what its own history says about each coefficient, and an aggregation turns everyone
 else's reports into that segment's prior. A report hardly depends on the prior that it was made
-under, so two passes are enough in practice.
+under, so the priors settle within a few passes.
 """
 
 from __future__ import annotations
 
+import logging
 import math
 import zlib
 from collections.abc import Iterator, Sequence
@@ -27,7 +28,9 @@ from spendcurve.modelling.blocks import map_partitions
 from spendcurve.modelling.moments import NOISE, Moments, read_moments
 from spendcurve.modelling.ridge import solve_nonnegative
 from spendcurve.operators.skew import attach, join_segments, shuffle_width
-from spendcurve.sources.workspace import materialize
+from spendcurve.sources.workspace import materialize, store
+
+log = logging.getLogger(__name__)
 
 # Standard deviations between segments from which each group's is chosen.
 SPREADS = tuple(np.geomspace(0.01, 10.0, 64).tolist())
@@ -37,6 +40,7 @@ VAGUE_NOISE = 0.25
 # A group's noise level counts for this many periods of a segment's own residuals.
 NOISE_PERIODS = 4.0
 INTERVAL = (0.05, 0.95)
+MAX_PASSES = 30
 
 _PRIOR = ("prior_mean", "prior_variance", "prior_noise")
 _FIELDS = """
@@ -113,13 +117,14 @@ def _own_evidence(segments: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _peer_priors(evidence: DataFrame, by: Sequence[str], group: str) -> DataFrame:
-    """Learn each group's spread, and give each segment the prior that its peers imply."""
+    """Give each segment the prior that its peers imply; learn the spread unless it is a column."""
+    candidates = F.array("spread") if "spread" in evidence.columns else F.lit(list(SPREADS))
     # An estimate lies around its group's mean with its own variance plus that between segments.
     weight = F.expr("precision / (1 + precision * spread * spread)")
     estimate = F.col("estimate")
     misfit = weight * estimate * estimate + F.expr("log1p(precision * spread * spread)")
     trials = materialize(
-        evidence.withColumn("spread", F.explode(F.lit(list(SPREADS))))
+        evidence.withColumn("spread", F.explode(candidates))
         .groupBy(group, "channel", "spread")
         .agg(
             (F.sum(weight) + 1 / VAGUE_VARIANCE).alias("weights"),
@@ -150,13 +155,50 @@ def _peer_priors(evidence: DataFrame, by: Sequence[str], group: str) -> DataFram
         (F.pow("spread", 2) + 1 / others).alias("variance"),
     )
     return (
-        attach(evidence, pooled, [group, "channel"], spread=by)
+        attach(evidence.drop("spread"), pooled, [group, "channel"], spread=by)
         .groupBy(*by, "spread", "prior_noise")
         .agg(F.sort_array(F.collect_list(prior)).alias("priors"))
         .selectExpr("*", "priors.mean AS prior_mean", "priors.variance AS prior_variance")
     )
 
 
+def _largest_move(before: DataFrame, after: DataFrame, by: Sequence[str]) -> float:
+    """How far any prior moved: a mean in standard deviations, or a variance in proportion."""
+    move = """greatest(abs(ln(prior_noise / old_prior_noise)), array_max(transform(
+        prior_variance, (variance, i) -> greatest(
+            abs(prior_mean[i] - old_prior_mean[i]) / sqrt(variance),
+            abs(ln(variance / old_prior_variance[i]))))))"""
+    old = before.select(*by, *(F.col(name).alias(f"old_{name}") for name in _PRIOR))
+    return join_segments(after, old, by).agg(F.max(F.expr(move))).first()[0] or 0.0
+
+
+def settle_priors(moments: DataFrame, by: Sequence[str], group: str, tolerance: float) -> DataFrame:
+    """Each segment's prior, once a further pass moves none by more than ``tolerance``.
+
+    A small group can alternate between two spreads for ever. So once a pass brings no progress, the
+    spreads are held while the other priors settle.
+    """
+    priors = moments.select(
+        *by,
+        F.array_repeat(F.lit(0.0), F.size("channels")).alias("prior_mean"),
+        F.array_repeat(F.lit(VAGUE_VARIANCE), F.size("channels")).alias("prior_variance"),
+        F.lit(VAGUE_NOISE).alias("prior_noise"),
+    )
+    keys, last_move = [*by, group], math.inf
+    for n_passes in range(1, MAX_PASSES + 1):
+        evidence = materialize(_own_evidence(join_segments(moments, priors, by), keys))
+        # Unlike a checkpoint, a file has a fresh size estimate; theirs would square with each pass.
+        before, priors = priors, store(_peer_priors(evidence, by, group).drop("priors"))
+        if (move := _largest_move(before, priors, by)) <= tolerance:
+            log.info("the priors settled after %d passes", n_passes)
+            return priors
+        if move > 0.75 * last_move:
+            keys = [*by, group, "spread"]
+        last_move = move
+    log.warning("the priors still move by %.3g after %d passes", move, MAX_PASSES)
+    return priors
+
+
 def _split_budget(coefs: np.ndarray, budget: float) -> np.ndarray:
     """The optimal spends for each row of coefficients."""
     leading = np.cumsum(-np.sort(-coefs), axis=1)
@@ -196,7 +238,7 @@ def fit_hierarchy(
     group: str,
     budget: float = defaults.BUDGET,
     *,
-    n_passes: int = 2,
+    tolerance: float = 0.01,
     n_draws: int = 200,
     seed: int = 0,
 ) -> DataFrame:
@@ -205,22 +247,13 @@ def fit_hierarchy(
     ``moments`` has one merged, fittable row per segment, with its ``group``. Every posterior draw
     is planned in full for the interval of the spend; that of the revenue is what the recommended
     plan earns under the draws. ``borrowed`` runs from 0, for a coef that the segment's history
-    settles alone, to 1, for one that it leaves to the peers.
+    settles alone, to 1, for one that it leaves to the peers. For ``tolerance`` see
+    ``settle_priors``.
     """
-    if n_passes < 1 or n_draws < 2:
-        raise ValueError("the fit needs at least one pass and two draws")
+    if not tolerance > 0 or n_draws < 2:
+        raise ValueError("the fit needs a positive tolerance and at least two draws")
     moments = materialize(moments)
-    segments = moments.withColumns(
-        {
-            "prior_mean": F.array_repeat(F.lit(0.0), F.size("channels")),
-            "prior_variance": F.array_repeat(F.lit(VAGUE_VARIANCE), F.size("channels")),
-            "prior_noise": F.lit(VAGUE_NOISE),
-        }
-    )
-    for _ in range(n_passes):
-        evidence = materialize(_own_evidence(segments, [*by, group]))
-        segments = join_segments(moments, _peer_priors(evidence, by, group), by)
-
+    segments = join_segments(moments, settle_priors(moments, by, group, tolerance), by)
     keys = [*by, group, "spread"]
 
     def summarise(batches):

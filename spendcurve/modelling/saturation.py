@@ -28,6 +28,7 @@ from spendcurve.modelling.carryover import carry_over, daily_series
 from spendcurve.modelling.models import check_penalties
 from spendcurve.modelling.moments import NOISE
 from spendcurve.modelling.ridge import solve_nonnegative
+from spendcurve.operators.outcomes import OVERFLOW
 from spendcurve.operators.skew import attach
 from spendcurve.sources.workspace import materialize
 
@@ -50,7 +51,7 @@ MIN_DAYS_TO_CHECK = 10
 _FIELDS = """
     channel STRING, ceiling DOUBLE, half_saturation DOUBLE, decay DOUBLE, own_shape BOOLEAN,
     current_spend DOUBLE, intercept DOUBLE, r2 DOUBLE, n_days BIGINT, holdout_rmse DOUBLE,
-    log_holdout_rmse DOUBLE"""
+    log_holdout_rmse DOUBLE, reason STRING"""
 
 
 class _Fit(NamedTuple):
@@ -92,7 +93,7 @@ class _Days:
         pulls = np.maximum(np.einsum("csd,cd->cs", self.centred, own_parts), 0.0)
         explained = pulls**2 / self.sizes
         spare_days = max(len(residuals) - len(self.channels) - 1, 1)
-        variance = residuals @ residuals / spare_days + NOISE * (1 + self.revenue @ self.revenue)
+        variance = residuals @ residuals / spare_days + NOISE * (self.revenue @ self.revenue or 1)
         return (explained - explained[self.channels, fit.shapes, None]) / (2 * variance)
 
     def search(self, usual: np.ndarray) -> _Fit:
@@ -113,10 +114,17 @@ class _Days:
         return fit
 
 
-def _histories(batches, n_keys: int) -> Iterator[Block]:
-    """Each segment's days, except where the amounts are so large that their squares overflow."""
-    blocks = dense_blocks(batches, n_keys, whole_segments=True)
-    return (block for block in blocks if np.isfinite(np.vdot(block.matrix, block.matrix)))
+def _histories(batches, n_keys: int) -> Iterator[tuple[Block, float]]:
+    """Each segment's days, and the unit to which its revenue was scaled to keep squares finite.
+
+    The unit is a power of two, so scaling is exact. It is NaN if the segment's totals overflow.
+    """
+    for block in dense_blocks(batches, n_keys, whole_segments=True):
+        unit = math.nan
+        if np.isfinite(np.abs(block.matrix).sum()):
+            unit = 2.0 ** math.floor(math.log2(max(np.abs(block.matrix[:, -1]).max(), 1.0)))
+            block.matrix[:, -1] /= unit
+        yield block, unit
 
 
 def _n_training_days(block: Block) -> int:
@@ -124,10 +132,13 @@ def _n_training_days(block: Block) -> int:
     return n_days - n_days // 5 if n_days >= MIN_DAYS_TO_CHECK else n_days
 
 
-def _curve_features(block: Block) -> tuple[np.ndarray, np.ndarray]:
-    """Each channel's mean active spend, and its features, which are 1 at that steady spend."""
-    spend = block.matrix[:, :-1]
-    typical = np.maximum(spend.sum(axis=0) / np.maximum((spend > 0).sum(axis=0), 1), 0.01)
+def _curve_features(block: Block, n_known: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each channel's mean active spend in the first ``n_known`` days, and its features on all days.
+
+    A feature is 1 at that steady spend.
+    """
+    spend, known = block.matrix[:, :-1], block.matrix[:n_known, :-1]
+    typical = np.maximum(known.sum(axis=0) / np.maximum((known > 0).sum(axis=0), 1), 0.01)
     stock = carry_over(block.periods, spend / typical, DECAYS).transpose(2, 0, 1)
     pressure = np.repeat(stock * (1 - np.array(DECAYS))[:, None], len(HALF_SATURATIONS), axis=1)
     halves = _HALF_OF[:, None]
@@ -142,8 +153,11 @@ def usual_shapes(daily_cells: DataFrame, by: Sequence[str], alpha: float) -> Dat
     n_keys = len(by)
 
     def weigh(batches):
-        for block in _histories(batches, n_keys):
-            n, (_, features) = _n_training_days(block), _curve_features(block)
+        for block, unit in _histories(batches, n_keys):
+            if math.isnan(unit):
+                continue
+            n = _n_training_days(block)
+            _, features = _curve_features(block, n)
             days = _Days(features[:, :, :n], block.matrix[:n, -1], alpha)
             evidence = days.evidence(days.fit(np.zeros_like(days.channels)))
             objections = evidence.max(axis=1, keepdims=True) - evidence
@@ -162,32 +176,36 @@ def usual_shapes(daily_cells: DataFrame, by: Sequence[str], alpha: float) -> Dat
     return attach(totals, overall, ["shape"], spread=["channel"]).groupBy("channel").agg(best)
 
 
-def _held_out_rmse(block: Block, features: np.ndarray, usual: np.ndarray, alpha: float):
-    n, revenue = _n_training_days(block), block.matrix[:, -1]
+def _held_out_rmse(block: Block, usual: np.ndarray, alpha: float) -> list[float]:
+    """The errors of curves and logarithm on the latest days; none for a short history."""
+    n, spend, revenue = _n_training_days(block), block.matrix[:, :-1], block.matrix[:, -1]
     if n == len(revenue):
-        return None
-    fit = _Days(features[:, :, :n], revenue[:n], alpha).search(usual)
-    return _Days(features[:, :, n:], revenue[n:], alpha).rmse(fit)
+        return []
 
+    def error(features: np.ndarray, shapes: np.ndarray) -> float:
+        fit = _Days(features[:, :, :n], revenue[:n], alpha).search(shapes)
+        return _Days(features[:, :, n:], revenue[n:], alpha).rmse(fit)
 
-def _curve_rows(block: Block, alpha: float) -> Iterator[tuple]:
+    logarithms = np.log1p(spend).T[:, None]
+    return [error(_curve_features(block, n)[1], usual), error(logarithms, np.zeros_like(usual))]
+
+
+def _curve_rows(block: Block, unit: float, alpha: float) -> Iterator[tuple]:
     """The rows of ``_FIELDS`` for one segment, whose only trait is each channel's usual shape."""
+    if math.isnan(unit):
+        yield *block.key, *[None] * _FIELDS.count(","), OVERFLOW
+        return
     (usual,), spend, revenue = block.traits, block.matrix[:, :-1], block.matrix[:, -1]
-    typical, features = _curve_features(block)
+    typical, features = _curve_features(block, len(revenue))
     days = _Days(features, revenue, alpha)
     fit = days.search(usual)
 
     varies = revenue.std() > NOISE * abs(revenue.mean())
     r2 = 1 - days.rmse(fit) ** 2 / revenue.var() if varies else 1.0
-    segment = (
-        fit.intercept,
-        r2 if len(revenue) > 1 else None,
-        len(revenue),
-        _held_out_rmse(block, features, usual, alpha),
-        _held_out_rmse(block, np.log1p(spend).T[:, None], np.zeros_like(usual), alpha),
-    )
+    errors = [unit * error for error in _held_out_rmse(block, usual, alpha)] or [None, None]
+    segment = (unit * fit.intercept, r2 if len(revenue) > 1 else None, len(revenue), *errors, None)
     halves = _HALF_OF[fit.shapes]
-    curves = (fit.coefs * (1 + halves), typical * halves, _DECAY_OF[fit.shapes])
+    curves = (unit * fit.coefs * (1 + halves), typical * halves, _DECAY_OF[fit.shapes])
     columns = (*curves, fit.shapes != usual, spend.mean(axis=0))
     for channel in zip(block.channels, *(column.tolist() for column in columns)):
         yield *block.key, *channel, *segment
@@ -200,14 +218,14 @@ def fit_curves(
 
     own_shape says whether the segment left the channel's usual shape. Repeated per segment are
     intercept, r2 and n_days, and the error on the latest fifth of the days when fitted without
-    them: holdout_rmse for these curves, log_holdout_rmse for the logarithm. ``daily_cells`` is read
-    twice.
+    them: holdout_rmse for these curves, log_holdout_rmse for the logarithm. A segment whose totals
+    overflow has one row with that ``reason`` instead. ``daily_cells`` is read twice.
     """
     n_keys, (alpha,) = len(by), check_penalties(alpha)
 
     def fit(batches):
-        for block in _histories(batches, n_keys):
-            yield from _curve_rows(block, alpha)
+        for block, unit in _histories(batches, n_keys):
+            yield from _curve_rows(block, unit, alpha)
 
     shapes = usual_shapes(daily_cells, by, alpha)
     shaped = attach(daily_cells, shapes, ["channel"], [*by, "period"], "left").fillna({"shape": 0})
@@ -222,14 +240,14 @@ def plan_curves(curves: DataFrame, by: Sequence[str]) -> DataFrame:
     on their first dollar, would reach with the whole budget.
     """
     ceiling, half, budget = F.col("ceiling"), F.col("half_saturation"), F.col("budget")
-    weight = F.sqrt(ceiling * half)
+    weight = F.sqrt(ceiling) * F.sqrt(half)
     segment = Window.partitionBy(*by)
     leading = segment.orderBy((ceiling / half).desc(), "channel")
     reach = F.try_divide(budget + F.sum(half).over(leading), F.sum(weight).over(leading))
     level = F.min("reach").over(segment)
     even = budget / F.count("*").over(segment)
     spend = F.when(level.isNull(), even).otherwise(at_least_zero(weight * level - half))
-    revenue = F.expr("ceiling * optimal_spend / (optimal_spend + half_saturation)")
+    revenue = F.expr("ceiling * (optimal_spend / (optimal_spend + half_saturation))")
     return (
         curves.withColumn("reach", reach)
         .withColumn("optimal_spend", spend)

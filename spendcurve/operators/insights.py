@@ -63,6 +63,14 @@ def break_even_points(cells: DataFrame, models: DataFrame, by: Sequence[str] = (
     )
 
 
+def current_spends(cells: DataFrame, models: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Each channel's coef and current_spend: its cost per period of the segment, at least 0."""
+    totals = cells.groupBy(*by, "channel").agg(money_sum("spend").alias("total"))
+    current = at_least_zero(F.expr("total / n_periods")).alias("current_spend")
+    lines = join_segments(coefficients(models), totals, [*by, "channel"])
+    return lines.select(*by, "channel", "coef", current)
+
+
 def _replan_current_spend(cells: DataFrame, models: DataFrame, by: Sequence[str]) -> DataFrame:
     """Plans by channel whose budget is the sum of the channels' current_spend per period."""
     totals = cells.groupBy(*by, "channel").agg(at_least_zero(money_sum("spend")).alias("spend"))

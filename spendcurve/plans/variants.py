@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -13,15 +14,29 @@ from spendcurve.functions.money import money_sum
 from spendcurve.functions.response import response
 from spendcurve.modelling import baselines, carryover, moments, saturation
 from spendcurve.modelling.hierarchy import fit_hierarchy
+from spendcurve.modelling.inventory import share_inventory
 from spendcurve.modelling.models import coefficients, fit_models
 from spendcurve.modelling.wide import fit_wide_model
 from spendcurve.operators.allocation import allocate
 from spendcurve.operators.audits import merge_spellings
+from spendcurve.operators.cleaning import blank_unusable, parse_campaigns
+from spendcurve.operators.insights import current_spends
+from spendcurve.operators.outcomes import NO_FACTS, accepted, refused
 from spendcurve.operators.planning import check_budget, plan_channels, with_budget
 from spendcurve.operators.rollups import period_channel_cells
-from spendcurve.plans.inputs import advertiser_cells, advertiser_models, read_facts, with_industry
+from spendcurve.plans.inputs import (
+    advertiser_cells,
+    advertiser_models,
+    cells_and_models,
+    read_facts,
+    read_records,
+    with_industry,
+)
+from spendcurve.sources.outputs import write_table, write_tables
 from spendcurve.sources.tables import ADVERTISER, read_table
-from spendcurve.sources.workspace import materialize
+from spendcurve.sources.workspace import materialize, new_run_dir, store
+
+log = logging.getLogger(__name__)
 
 
 def _market_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,6 +124,24 @@ def agency_pooled_allocation(
     return plans.select(*pair, "agency_id", "optimal_spend", revenue)
 
 
+def shared_inventory_allocation(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, tolerance: float = 1e-6
+) -> DataFrame:
+    """Plan all advertisers together when they compete for each channel's limited supply.
+
+    Each advertiser may spend, and each channel sell, what it does now in an average period. One row
+    per advertiser and channel has its present and its planned spend, beside what the whole plan
+    earns. A plan that fails the check of its limits and accuracy is withheld, and no_plan says why.
+    """
+    lines = current_spends(*cells_and_models(spark, data_dir), ADVERTISER)
+    plan, reason = share_inventory(lines, ADVERTISER, tolerance)
+    if reason:
+        log.warning("no plan for the shared inventory: %s", reason)
+    outcome = spark.range(1, numPartitions=1).select(F.lit(reason).cast("string").alias("reason"))
+    tables = {"plan": plan.where(F.lit(reason is None)), "no_plan": refused(outcome)}
+    return write_tables(tables, out_dir or new_run_dir(spark, "shared_inventory"))["plan"]
+
+
 def weekday_adjusted_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each advertiser's channel effects with a baseline per weekday.
 
@@ -147,17 +180,22 @@ def carryover_models(
 
 
 def saturation_shape_fit(
-    spark: SparkSession, data_dir: str, budget: float | None = None
+    spark: SparkSession, data_dir: str, budget: float | None = None, out_dir: str | None = None
 ) -> DataFrame:
     """Learn each channel's own saturation curve and carry-over, and plan a day's spend with them.
 
     One row per advertiser and channel has its curve, its present and its optimal daily spend, and
     the held-out error of the curves beside that of the logarithm. The daily ``budget`` is by
     default what the advertiser now spends on an average day, since curves learned from its history
-    say little about spend far beyond it.
+    say little about spend far beyond it. Advertisers without curves are listed in no_model.
     """
-    days = materialize(advertiser_cells(spark, data_dir, per="day"))
-    curves = saturation.fit_curves(days, ADVERTISER)
+    rows = blank_unusable(parse_campaigns(read_records(spark, data_dir)))
+    days = store(period_channel_cells(rows, ADVERTISER, per="day"))
+    outcomes = materialize(saturation.fit_curves(days.where("n_facts > 0"), ADVERTISER))
+    counts = days.groupBy(*ADVERTISER).agg(F.when(F.sum("n_facts") == 0, NO_FACTS).alias("reason"))
+    no_model = refused(outcomes, ADVERTISER).union(refused(counts, ADVERTISER))
+    write_table(no_model, f"{out_dir or new_run_dir(spark, 'curves')}/no_model")
+    curves = accepted(outcomes)
     if budget is None:
         amount = money_sum("current_spend", Window.partitionBy(*ADVERTISER))
     else:

@@ -1,15 +1,17 @@
 """The models without a fixed answer, on simulated histories whose truth is known."""
 
-import os
 from datetime import date, timedelta
 
 import numpy as np
 import pytest
 
+from spendcurve.modelling import hierarchy
 from spendcurve.plans import variants
+from spendcurve.sources.tables import read_table
+from spendcurve.sources.workspace import materialize
 from tests.support import naive
 from tests.support.compare import assert_rows
-from tests.support.datasets import Dataset, campaign
+from tests.support.datasets import Dataset, campaign, sample_dir
 
 
 def _history(key, spend, revenue):
@@ -82,8 +84,41 @@ def test_short_histories_learn_a_channels_shape_from_each_other(spark, tmp_path)
     assert list(exception.decay) == list(decay[::-1]) and exception.own_shape.all()
 
 
-def test_the_curves_predict_the_sample_better_than_the_logarithm(spark):
-    fit = variants.saturation_shape_fit(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.01")
+def test_every_advertiser_has_curves_or_a_reason(spark, tmp_path):
+    costs = {1: ("1e160", "5e159", "0"), 2: ("1e308",) * 3, 3: ("NA",), 4: ("1", "0.5", "0")}
+    rows = [
+        campaign(f"2024-01-0{day}", "A", cost, "2", advertiser_id=key)
+        for key, own in costs.items()
+        for day, cost in enumerate(own, start=1)
+    ]
+    Dataset.write(tmp_path, campaigns=rows)
+    result = variants.saturation_shape_fit(spark, str(tmp_path), out_dir=f"{tmp_path}/out")
+    huge, small = sorted(result.collect())
+    assert (huge.ceiling, huge.r2) == pytest.approx((1e160 * small.ceiling, small.r2))
+    assert huge.projected_revenue == pytest.approx(1e160 * small.projected_revenue)
+    reasons = [(2, "target_overflow"), (3, "no_usable_rows")]
+    assert_rows(spark.read.parquet(f"{tmp_path}/out/no_model"), reasons)
+
+
+def test_held_out_spend_does_not_shape_the_curves_that_it_checks(spark, tmp_path):
+    def fit(spend, revenue):
+        tables = Dataset.write(tmp_path, campaigns=_history(1, spend, revenue))
+        return variants.saturation_shape_fit(spark, tables.dir).first()
+
+    # The last fifth spends far more, and earns just what the curve of the days before predicts.
+    spend = np.array([[50.0], [150.0], [20.0], [180.0]] * 100 + [[1e6]] * 100)
+    revenue = 100 + _curve_revenue(spend, np.zeros(1), 100.0, np.array([1000.0]))
+    early = fit(spend[:400], revenue[:400])
+    curve = np.array([early.decay]), early.half_saturation, np.array([early.ceiling])
+    revenue[400:] = early.intercept + _curve_revenue(spend, *curve)[400:]
+    assert fit(spend, revenue).holdout_rmse < 0.01
+
+
+@pytest.mark.parametrize("last_day", ["2024-06-30", "9999"])
+def test_the_curves_predict_the_sample_better_than_the_logarithm(spark, tmp_path, last_day):
+    rows = read_table(spark, sample_dir("sf0.01"), "campaigns")
+    rows.where(rows.campaign_date <= last_day).write.parquet(f"{tmp_path}/campaigns.parquet")
+    fit = variants.saturation_shape_fit(spark, str(tmp_path))
     checked = fit.where("log_holdout_rmse > 0.01").dropDuplicates(["advertiser_id"])
     assert checked.selectExpr("avg(ln(holdout_rmse / log_holdout_rmse))").first()[0] < 0
 
@@ -106,6 +141,14 @@ def test_hierarchy_plans_every_model_with_ordered_intervals(spark, data):
         assert own[0].intercept == pytest.approx((model.y - model.z @ coefs).mean(), abs=1e-6)
 
 
+def test_the_priors_are_refined_until_they_meet_the_tolerance(spark, caplog):
+    by, moments = ["advertiser_id"], materialize(variants._industry_moments(spark, sample_dir()))
+    with caplog.at_level("INFO", hierarchy.__name__):
+        rough, fine = (hierarchy.settle_priors(moments, by, "industry", t) for t in (1e-2, 1e-5))
+    few, more = (record.args[0] for record in caplog.records if "settled" in record.msg)
+    assert 2 <= few < more and hierarchy._largest_move(rough, fine, by) < 1e-2
+
+
 def test_thin_histories_borrow_as_much_as_their_industry_justifies(spark, tmp_path):
     dice, rows, listed, truth = np.random.default_rng(2), [], [], {}
     industries = {"alike": ([8, 4, 2, 6], 0.3), "diverse": ([5, 5, 7, 6], 2.0)}
