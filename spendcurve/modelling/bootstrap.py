@@ -19,6 +19,7 @@ ORIGINAL = -1
 
 HASH_BUCKETS = 4096
 PERIODS_PER_SHARD = 8192
+RESAMPLES_PER_TASK = 64
 
 
 def bootstrap_models(
@@ -28,9 +29,16 @@ def bootstrap_models(
 
     No resample is ever put together. Periods are hashed into shards, a multinomial draw decides how
     many of a resample's periods come from each shard, and each shard draws its own and sends on
-    their moments. Only the sizes of the ``HASH_BUCKETS`` are fetched. The draws depend only on the
-    data and ``seed``. ``cells`` is read twice.
+    their moments, in one task for every ``RESAMPLES_PER_TASK`` resamples. Only the sizes of the
+    ``HASH_BUCKETS`` are fetched. The draws depend only on the data and ``seed``. ``cells`` is read
+    twice.
     """
+    return accepted(fit_moments(resampled_moments(cells, n_resamples, seed), ["resample"], alpha))
+
+
+def resampled_moments(cells: DataFrame, n_resamples: int, seed: int = 0) -> DataFrame:
+    """Each shard's part of the moments of each ``resample``, and of the ``ORIGINAL`` periods."""
+    n_groups = max(math.ceil(n_resamples / RESAMPLES_PER_TASK), 1)
     bucket = F.pmod(F.hash("period"), F.lit(HASH_BUCKETS))
     buckets = cells.select("period").distinct().groupBy(bucket).count().collect()
     n_periods = sum(count for _, count in buckets)
@@ -41,21 +49,24 @@ def bootstrap_models(
 
     def resample(batches):
         quotas = np.random.default_rng(seed).multinomial(n_periods, shares.clip(0, 1), n_resamples)
-        for (shard,), _, channels, matrix, _ in dense_blocks(batches, 1, whole_segments=True):
-            yield ORIGINAL, *Moments.of(channels, matrix).to_row()
-            random = np.random.default_rng([seed, shard + 1])
-            for number in np.flatnonzero(quotas[:, shard]).tolist():
+        for (task,), _, channels, matrix, _ in dense_blocks(batches, 1, whole_segments=True):
+            shard, group = divmod(task, n_groups)
+            if group == 0:
+                yield ORIGINAL, *Moments.of(channels, matrix).to_row()
+            random = np.random.default_rng([seed, task + 1])
+            numbers = np.flatnonzero(quotas[:, shard])
+            for number in numbers[numbers % n_groups == group].tolist():
                 drawn = random.integers(len(matrix), size=quotas[number, shard])
                 yield number, *Moments.of(channels, matrix[drawn]).to_row()
 
-    shards = (
-        cells.withColumns({"shard": bucket % n_shards, "log_spend": F.log1p("spend")})
-        .select("shard", "period", "channel", "log_spend", "revenue")
-        .repartitionById(n_shards, "shard")
-        .sortWithinPartitions("shard", "period", "channel")
+    first_task = bucket % n_shards * n_groups
+    task = F.explode(F.sequence(first_task, first_task + (n_groups - 1))).alias("task")
+    dealt = (
+        cells.select(task, "period", "channel", F.log1p("spend").alias("log_spend"), "revenue")
+        .repartitionById(n_shards * n_groups, "task")
+        .sortWithinPartitions("task", "period", "channel")
     )
-    pieces = map_partitions(shards, resample, [], f"resample INT, {MOMENT_FIELDS}")
-    return accepted(fit_moments(pieces, ["resample"], alpha))
+    return map_partitions(dealt, resample, [], f"resample INT, {MOMENT_FIELDS}")
 
 
 def coefficient_intervals(resampled: DataFrame, coverage: float = 0.9) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendcurve.functions.columns import ColumnOrName, as_column
+from spendcurve.functions.dates import month_number
 from spendcurve.modelling.blocks import by_segment, dense_blocks, key_tuples, map_partitions
 
 MOMENT_FIELDS = "channels ARRAY<STRING>, n BIGINT, mean ARRAY<DOUBLE>, scatter ARRAY<DOUBLE>"
@@ -116,8 +117,8 @@ def partial_moments(
     ``feature`` is a cell's value for its channel, by default ``ln(1 + spend)``, and ``target`` is
     its part of the period's target.
 
-    Periods are dealt to tasks by year and minute of the day. Daily data stays in one piece per
-    year, and no piece can exceed 366 * 60 periods however finely a segment reports.
+    Periods are dealt to tasks by calendar month and minute of the day. Daily data stays in one
+    piece per month, and no piece can exceed 31 * 60 periods however finely a segment reports.
     """
     n_keys = len(by)
 
@@ -130,7 +131,7 @@ def partial_moments(
     part_of_target = as_column(target).cast("double")
     dealt = (
         cells.select(*by, "period", "channel", value.alias("value"), part_of_target.alias("target"))
-        .repartition(*by, F.year("period"), F.hour("period"), F.minute("period"))
+        .repartition(*by, month_number("period"), F.hour("period"), F.minute("period"))
         .sortWithinPartitions(*by, "period", "channel")
     )
     return map_partitions(dealt, summarise, by, MOMENT_FIELDS)

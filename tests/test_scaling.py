@@ -4,6 +4,7 @@ import re
 import subprocess
 import sys
 from datetime import datetime, timedelta
+from functools import partial
 from itertools import accumulate
 from types import SimpleNamespace
 
@@ -11,19 +12,36 @@ import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
+from spendcurve.modelling.bootstrap import resampled_moments
+from spendcurve.modelling.clusters import channel_mixes
+from spendcurve.modelling.moments import partial_moments
 from spendcurve.operators.rollups import number_periods
-from spendcurve.operators.skew import attach, explode_range, keep_keys, running_totals
+from spendcurve.operators.skew import (
+    attach,
+    explode_range,
+    join_summary,
+    keep_keys,
+    measure_salts,
+    running_totals,
+    spread_small_scan,
+)
 from spendcurve.plans import (
     advertisers,
     diagnostics,
     history,
+    portfolio,
     profiles,
+    quality,
     requests,
+    scenarios,
     uploads,
     variants,
 )
 from spendcurve.sources.workspace import materialize, shared_dir
+from spendcurve.streaming.feeds import await_all, read_feed
+from spendcurve.streaming.totals import maintain_totals
 from tests.support.compare import assert_rows
+from tests.support.datasets import Dataset, campaign
 
 
 def _final_plan(rows):
@@ -51,7 +69,8 @@ def test_running_totals_split_a_dominant_group_and_stay_exact(spark, many_tasks)
     assert tasks.count() > 3
 
 
-def test_attach_lets_spark_split_a_hot_key_even_before_an_aggregation(spark, many_tasks, settings):
+@pytest.mark.parametrize("join", [partial(attach, spread=["id"]), join_summary])
+def test_spark_can_split_a_hot_key_even_before_an_aggregation(spark, many_tasks, settings, join):
     settings(
         {
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
@@ -62,7 +81,7 @@ def test_attach_lets_spark_split_a_hot_key_even_before_an_aggregation(spark, man
     )
     rows = spark.range(0, 90_000, 1, 8).selectExpr("IF(id % 2 = 0, 0, id % 1000) AS key", "id")
     sizes = rows.groupBy("key").count()
-    joined = attach(rows, sizes, ["key"], spread=["id"]).groupBy("key").max("count", "id")
+    joined = join(rows, sizes, ["key"]).groupBy("key").max("count", "id")
     assert "skew=true" in _final_plan(joined)
     assert_rows(joined.select("key", "`max(count)`"), sizes.collect())
 
@@ -78,6 +97,92 @@ def test_keys_are_broadcast_only_if_they_are_few(spark, monkeypatch, spread, lim
     assert_rows(kept, [(n % 5 or None, n) for n in range(20) if n % 5 in (0, 2)])
 
 
+@pytest.mark.parametrize(("limit", "is_broadcast"), [(3, True), (2, False)])
+def test_a_lookup_without_keys_is_counted(spark, many_tasks, monkeypatch, limit, is_broadcast):
+    monkeypatch.setattr("spendcurve.operators.skew.MAX_BROADCAST_KEYS", limit)
+    joined = attach(spark.range(5), spark.range(3).toDF("other"), [], ["id"])
+    assert ("Broadcast" in _final_plan(joined)) == is_broadcast
+    assert_rows(joined, [(n, other) for n in range(5) for other in range(3)])
+
+
+def test_measured_salts_spread_only_the_hot_key(spark, many_tasks):
+    rows = spark.range(6000).selectExpr("IF(id % 4 > 0, 0, id) AS key", "id")
+    salts = measure_salts(rows, ["key"])
+    assert_rows(salts, [(0, 10)])
+    joined = attach(rows, rows.groupBy("key").count(), ["key"], ["id"], salts=salts)
+    placed = joined.selectExpr("*", "spark_partition_id() AS task").collect()
+    assert sorted(row.id for row in placed) == list(range(6000))
+    assert len({row.task for row in placed if row.key == 0}) > 4
+
+
+def test_a_daily_history_and_its_resamples_are_summarised_by_many_tasks(spark, many_tasks):
+    period = "timestamp_ntz'2023-01-01' + make_dt_interval(id) AS period"
+    cells = spark.range(730).selectExpr("1 AS key", period, "'A' AS channel", "1d * id AS spend")
+    cells = cells.withColumn("revenue", 2 * F.col("spend"))
+    for pieces in (
+        partial_moments(cells), partial_moments(cells, ["key"]), resampled_moments(cells, 1000)
+    ):
+        assert pieces.selectExpr("spark_partition_id()").distinct().count() >= 8
+
+
+def test_a_mix_holds_only_the_channels_of_its_segment(spark, many_tasks):
+    facts = spark.range(3000).selectExpr("id DIV 2 AS key", "string(id) AS channel", "1d AS cost")
+    assert_rows(channel_mixes(facts, ["key"]).selectExpr("size(mix)"), [(2,)] * 1500)
+
+
+def test_only_a_scan_with_few_splits_is_dealt_out(spark):
+    n_cores = spark.sparkContext.defaultParallelism
+    assert spread_small_scan(spark.range(99, numPartitions=1)).rdd.getNumPartitions() == n_cores
+    assert "Exchange" not in _final_plan(spread_small_scan(spark.range(99, numPartitions=n_cores)))
+
+
+def _scans_during(spark, action):
+    """The format and location of every file scan in the queries that ``action`` runs."""
+    events = spark.sparkContext._jsc.sc().listenerBus()
+    executions = spark._jsparkSession.sharedState().statusStore()
+    spark.range(1).count()
+    events.waitUntilEmpty()
+    first = executions.executionsList().last().executionId() + 1
+    action()
+    events.waitUntilEmpty()
+    found = map(
+        executions.execution, range(first, executions.executionsList().last().executionId() + 1)
+    )
+    plans = "".join(run.get().physicalPlanDescription() for run in found if run.isDefined())
+    return re.findall(r"\) Scan (parquet|text|csv) \n(?:.+\n)*?Location: .*?\[(.*)\]", plans)
+
+
+@pytest.mark.parametrize(
+    ("job", "n_text_scans"),
+    [
+        (quality.clean_campaign_facts, 0),
+        (advertisers.advertiser_response_models, 0),
+        (advertisers.advertiser_budget_reports, 0),
+        (profiles.missing_roi_imputation, 0),
+        (portfolio.budget_report, 2),
+    ],
+)
+def test_jobs_with_several_outputs_read_campaigns_once(spark, tmp_path, job, n_text_scans):
+    Dataset.write(
+        tmp_path, campaigns=[campaign("2024-01-01", "A", cost, "1") for cost in ("$1,000", "5%")]
+    )
+    scans = _scans_during(spark, lambda: job(spark, str(tmp_path)).collect())
+    assert sum(place.endswith("campaigns.parquet") for _, place in scans) == 1
+    assert sum(kind != "parquet" for kind, _ in scans) == n_text_scans
+
+
+def test_totals_and_quarantine_read_their_feed_once(spark, odd_data, tmp_path):
+    spark.read.parquet(f"{odd_data.dir}/campaigns.parquet").write.parquet(f"{tmp_path}/feed")
+    query = maintain_totals(read_feed(spark, f"{tmp_path}/feed", "campaigns", 9), str(tmp_path))
+    await_all(query)
+    assert sum(batch.numInputRows for batch in query.recentProgress) == len(odd_data.campaigns)
+
+
+def test_scenarios_read_their_sorted_slices_three_times(spark, odd_data):
+    plan = scenarios.scenario_allocation(spark, odd_data.dir)._jdf.queryExecution().optimizedPlan()
+    assert plan.toString().count("LogicalRDD") == 3
+
+
 def test_periods_are_numbered_across_weeks_and_for_a_null_segment(spark, many_tasks):
     periods = [datetime(2024, 1, 1) + timedelta(hours=31 * n) for n in range(40)]
     rows = [(key, period, channel) for key in (None, 1) for period in periods for channel in "ab"]
