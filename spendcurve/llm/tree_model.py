@@ -57,7 +57,7 @@ _LENGTH_STEPS = (1, 12, 25, 50, 100, 200, 500, 1500)
 _SHARE_STEPS = (0.02, 0.1, 0.25, 0.5, 0.75, 0.98)
 _COUNT_STEPS = (1, 2, 3, 5, 10)
 TEMPLATE_VALUES = 256
-N_TEMPLATES = 14
+N_TEMPLATES = 16
 
 
 def name_hint(name: str) -> int:
@@ -95,11 +95,12 @@ class Forest:
         firsts = np.flatnonzero(run_starts(self.parents[nodes]))
         totals[self.parents[nodes[firsts]]] += np.add.reduceat(values, firsts)
 
-    def subtree_sums(self, values: np.ndarray) -> np.ndarray:
-        """Each node's value plus those of all nodes below it."""
+    def subtree_sums(self, values: np.ndarray, sealed: np.ndarray | None = None) -> np.ndarray:
+        """Each node's value plus those of all nodes below it; ``sealed`` nodes pass nothing up."""
         totals = values.astype(np.float64)
         for nodes in reversed(self.levels):
-            self.add_to_parents(totals, nodes, totals[nodes])
+            passed = totals[nodes] if sealed is None else totals[nodes] * ~sealed[nodes]
+            self.add_to_parents(totals, nodes, passed)
         return totals
 
     def _features(self, family: np.ndarray, hint: np.ndarray, own_linked: np.ndarray) -> np.ndarray:
@@ -121,9 +122,13 @@ class Forest:
 
         def whereabouts(below: np.ndarray, own: np.ndarray) -> np.ndarray:
             """Whether the page has such an element: in this node, before it, after it, or not."""
-            return np.select([below > 0, earlier_on_page(own) > 0, below[self.roots] > 0], [1, 2, 3])
+            return np.select(
+                [below > 0, earlier_on_page(own) > 0, below[self.roots] > 0], [1, 2, 3]
+            )
 
         prose = length - linked
+        is_aside = np.isin(family, [_FAMILY_OF[tag] for tag in ("aside", "header", "form")])
+        unmarked = self.subtree_sums(own_length - own_linked, is_aside | (hint & ~2 > 0))
         title, landmark = whereabouts(n_titles, is_title), whereabouts(n_landmarks, own[-1])
         kind = 16 * (is_text + 2 * (n_blocks > 1))
         page_share = share(prose, prose[self.roots])
@@ -142,6 +147,8 @@ class Forest:
             kind + np.digitize(n_blocks, _COUNT_STEPS),
             kind + 4 * title + landmark,
             16 * family + share(linked, length),
+            16 * family + share(unmarked, unmarked[self.roots]),
+            16 * hint + share(unmarked, unmarked[self.roots]),
         ]
         return np.array(templates) + TEMPLATE_VALUES * np.arange(N_TEMPLATES)[:, None]
 
