@@ -64,7 +64,7 @@ def whole_groups(
         starts[0] = not held or held[-1][key][-1] != batch[key][0]
         row_bytes, done = batch.nbytes / len(batch), 0
         borders = np.flatnonzero(starts)
-        while (at := np.searchsorted(borders, done + (min_bytes - size) / row_bytes)) < len(borders):
+        while (at := borders.searchsorted(done + (min_bytes - size) / row_bytes)) < len(borders):
             yield pa.concat_batches([*held, batch[done : borders[at]]])
             held, size, done = [], 0.0, borders[at]
         held.append(batch[done:])

@@ -19,14 +19,16 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node that points to a lower one has no other edge."""
     tangled = (F.min("root") < F.col("node")) & (F.count("*") > 1)
-    return _both_ways(edges).groupBy("node").agg(tangled.alias("tangled")).where("tangled").isEmpty()
+    nodes = _both_ways(edges).groupBy("node").agg(tangled.alias("tangled"))
+    return nodes.where("tangled").isEmpty()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Rows of (node, root) that join each linked node to the lowest node of its component.
 
-    ``edges`` has two columns of node numbers. A root has no row of its own. Each pass aggregates and
-    joins, so no task gathers a component, and is stored, so a lost executor costs at most one pass.
+    ``edges`` has two columns of node numbers. A root has no row of its own. Each pass aggregates
+    and joins, so no task gathers a component, and is stored, so a lost executor costs at most one
+    pass.
     """
     ends = F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("root")
     edges = edges.select(*ends)

@@ -49,8 +49,8 @@ _LONG_NUMBER = re.compile(r"&#0*(\d{1,8})\d*")
 class Tree:
     """Nodes in page order, each after its parent; node 0 is the page and its own parent.
 
-    ``names`` are an element's class, id and role. ``texts`` are empty except in ``TEXT`` leaves, and
-    ``linked`` counts their characters inside links.
+    ``names`` are an element's class, id and role. ``texts`` are empty except in ``TEXT`` leaves,
+    and ``linked`` counts their characters inside links.
     """
 
     parents: list[int] = field(default_factory=lambda: [0])

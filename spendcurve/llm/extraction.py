@@ -24,7 +24,7 @@ _ASIDES = frozenset(["aside", "dialog", "footer", "form", "menu", "nav"])
 
 @dataclass(frozen=True)
 class Extractor:
-    """Fitted potentials; a block is kept if it is content with a probability above ``threshold``."""
+    """Fitted potentials; a block is kept if its chance of being content exceeds ``threshold``."""
 
     weights: np.ndarray
     threshold: float = 0.5
@@ -49,9 +49,9 @@ def train_extractor(
 ) -> Extractor:
     """Fit the potentials on rows of ``page_id``, ``html`` and its main ``text``.
 
-    Blocks of ``text`` are separated by an empty line. The fit sees at most ``max_pages`` pages of at
-    most ``max_page_bytes`` each. Rows with a null html or text teach nothing, and an extractor that
-    was taught nothing keeps nothing.
+    Blocks of ``text`` are separated by an empty line. The fit sees at most ``max_pages`` pages of
+    at most ``max_page_bytes`` each. Rows with a null html or text teach nothing, and an extractor
+    that was taught nothing keeps nothing.
     """
     known = labelled.where(F.octet_length("text") <= max_page_bytes)
     sample = sample_pages(known, max_pages, max_page_bytes, seed)
@@ -69,7 +69,9 @@ def main_text(extractor: Extractor, column: str = "html") -> Column:
 
     def extract_main_text(pages: pa.Array) -> pa.Array:
         blocks = (pages[block].to_pylist() for block in text_slices(pages, BLOCK_BYTES))
-        return pa.concat_arrays([pa.array(extractor.extract(block), pa.string()) for block in blocks])
+        return pa.concat_arrays(
+            [pa.array(extractor.extract(block), pa.string()) for block in blocks]
+        )
 
     return F.arrow_udf(extract_main_text, "STRING")(valid_text(column))
 

@@ -57,7 +57,9 @@ def _sketch(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterat
                     "doc_id": batch["doc_id"][block],
                     "digest": [xxhash.xxh3_128_digest(shingles) for shingles in sets],
                     "n_shingles": [len(shingles) for shingles in sets],
-                    "bands": pa.ListArray.from_arrays(offsets, signatures(sets, similarity).ravel()),
+                    "bands": pa.ListArray.from_arrays(
+                        offsets, signatures(sets, similarity).ravel()
+                    ),
                 }
             )
 
@@ -81,7 +83,7 @@ def _tiles(nodes: DataFrame, block_nodes: int) -> DataFrame:
 
 
 def _prune_tiles(batches: Iterator[pa.RecordBatch], allowed: list[int]) -> Iterator[pa.RecordBatch]:
-    """The nodes of surviving pairs: their ``seat`` in the tile, and their later partners as bits."""
+    """The nodes of surviving pairs: their ``seat`` in the tile, and later partners as bits."""
     for batch in whole_groups(batches, "tile", BLOCK_BYTES):
         rows, side = np.arange(len(batch)), batch["side"].to_numpy()
         borders = np.flatnonzero(run_starts(batch["tile"].to_numpy()))
@@ -101,7 +103,9 @@ def _prune_tiles(batches: Iterator[pa.RecordBatch], allowed: list[int]) -> Itera
             bits[8 * bit_offsets[left] + right - tile_start[right]] = True
             paired[left] = paired[right] = True
 
-        buffers = [None, pa.py_buffer(bit_offsets.astype(np.int32)), pa.py_buffer(np.packbits(bits))]
+        buffers = [
+            None, pa.py_buffer(bit_offsets.astype(np.int32)), pa.py_buffer(np.packbits(bits))
+        ]
         partners = pa.Array.from_buffers(pa.binary(), len(batch), buffers)
         found = {"tile": batch["tile"], "node": batch["node"], "seat": rows - tile_start}
         yield pa.record_batch(found | {"partners": partners}).filter(paired)
@@ -166,7 +170,8 @@ def _classify(
         .repartition(width, "tile")
         .sortWithinPartitions("tile")
         .mapInArrow(
-            partial(_verify_tiles, similarity=similarity), "node BIGINT, root BIGINT, n_links BIGINT"
+            partial(_verify_tiles, similarity=similarity),
+            "node BIGINT, root BIGINT, n_links BIGINT",
         )
     )
 
@@ -191,7 +196,8 @@ def find_near_copies(
     """Link the rows whose whole texts are similar, and group those that links connect.
 
     Returns one row per input row: ``doc_id``, the smallest id of its class as ``class_id``, the
-    ``class_size`` in rows, ``n_links`` to other rows, and whether it has the class's id as ``kept``.
+    ``class_size`` in rows, ``n_links`` to other rows, and whether it has the class's id as
+    ``kept``.
 
     Every link is verified on the full sets of shingles, as 64-bit hashes, and a similarity exactly
     at the threshold counts. With the defaults, such a pair is missed about once in a million, and

@@ -147,7 +147,7 @@ def _lexicons(words: Words, text_labels: np.ndarray, n_languages: int) -> list[p
 
 
 def _splice(words: Words, mean_run: float, random: np.random.Generator) -> np.ndarray:
-    """Positions of a batch of words: runs of geometric length from random places of random texts."""
+    """Positions of a batch of words: runs of geometric length from random places and texts."""
     count = BATCH_SEQUENCES * SEQUENCE_WORDS
     lengths = np.diff(words.offsets)
     texts = random.choice(np.flatnonzero(lengths), count)
@@ -222,7 +222,7 @@ def predict_language(model: LanguageModel, column: str = "text") -> Column:
     (lang, n_words). A text that is null or has no letter gets ``und``, score 0 and no segments, as
     does every text under a model that knows no language. Equal texts get equal answers.
     """
-    schema = "STRUCT<lang STRING, score DOUBLE, segments ARRAY<STRUCT<lang STRING, n_words BIGINT>>>"
+    schema = "STRUCT<lang STRING, score DOUBLE, segments ARRAY<STRUCT<lang STRING, n_words LONG>>>"
     if not model.languages:
         return F.struct(F.lit(UNDETERMINED), F.lit(0.0), F.array()).cast(schema)
 

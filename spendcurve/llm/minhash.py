@@ -24,9 +24,10 @@ _LOW_BITS = np.uint64(0x7F7F7F7F7F7F7F7F)
 class Similarity:
     """When two texts are linked, and how sure the search for such pairs must be.
 
-    Texts are linked if their sets of ``n_words``-word shingles have a Jaccard similarity of at least
-    ``threshold``. Candidates agree in one of ``n_bands`` bands of ``band_size`` MinHash values. They
-    are dropped once the posterior probability of reaching the threshold is below ``tolerance``.
+    Texts are linked if their sets of ``n_words``-word shingles have a Jaccard similarity of at
+    least ``threshold``. Candidates agree in one of ``n_bands`` bands of ``band_size`` MinHash
+    values. They are dropped once the posterior probability of reaching the threshold is below
+    ``tolerance``.
     """
 
     n_words: int = 5
@@ -54,7 +55,7 @@ class Similarity:
         return density[..., tops >= self.threshold].sum(axis=-1) / density.sum(axis=-1)
 
     def allowed_differences(self) -> list[int]:
-        """After each band, the most values that may have differed without the pair being dropped."""
+        """After each band, the most values that may have differed in a pair that goes on."""
         compared = range(self.band_size, self.band_size * (self.n_bands + 1), self.band_size)
         return [
             int((self.posterior(count, np.arange(1, count + 1)) >= self.tolerance).sum())
@@ -87,7 +88,7 @@ def shingle_sets(texts: pa.Array, n_words: int) -> list[np.ndarray]:
 
 
 def signatures(sets: list[np.ndarray], similarity: Similarity) -> np.ndarray:
-    """For each set, ``n_bands`` integers: the band's number in the top byte, and then its values."""
+    """For each set, ``n_bands`` integers: the band's number in the top byte, then its values."""
     n_hashes = similarity.n_bands * similarity.band_size
     multipliers = scramble(np.arange(1, n_hashes + 1, dtype=np.uint64)).astype(np.uint32) | 1
     offsets = offsets_of([len(shingles) for shingles in sets])
@@ -100,7 +101,9 @@ def signatures(sets: list[np.ndarray], similarity: Similarity) -> np.ndarray:
         found = [np.minimum.reduceat(chunk * multiplier, cuts) for multiplier in multipliers]
         np.minimum(minima[:, first - 1 : end], found, out=minima[:, first - 1 : end])
     packed = np.zeros((len(sets), similarity.n_bands, 8), np.uint8)
-    packed[:, :, : similarity.band_size] = (minima.T >> 1).reshape(len(sets), similarity.n_bands, -1)
+    packed[:, :, : similarity.band_size] = (minima.T >> 1).reshape(
+        len(sets), similarity.n_bands, -1
+    )
     packed[:, :, 7] = np.arange(similarity.n_bands)
     return packed.view("<i8")[:, :, 0]
 

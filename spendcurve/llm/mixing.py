@@ -151,7 +151,9 @@ def split_quotas(sources: DataFrame, n_blocks: int, n_shards: int, seed: int) ->
         nodes = nodes.withColumn("left", draw).select(F.inline(children))
         if level % LEVELS_PER_STAGE == 0:
             nodes = nodes.repartition(shuffle_width(nodes), "first")
-    leaves = nodes.select(first.alias("shard"), F.posexplode(quotas).alias("source_number", "count"))
+    leaves = nodes.select(
+        first.alias("shard"), F.posexplode(quotas).alias("source_number", "count")
+    )
     return leaves.where("count > 0")
 
 

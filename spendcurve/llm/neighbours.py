@@ -101,14 +101,16 @@ class InvertedFiles:
 
 
 def _by_footrule(queries: pa.Table, shard: pa.Table, n_pivots: int, count: int) -> Iterator:
-    """For each query, the ``count`` most promising rows of the shard, and all that tie with them."""
+    """For each query, the shard's ``count`` most promising rows, and all that tie with them."""
     orders, (lengths, directions) = _matrix(shard["pivots"]), _polar(_matrix(shard["vector"]))
     files, cut = InvertedFiles(orders, n_pivots), max(len(shard) - count, 0)
     # Distances become cosines by matching their quantiles, as seen from a few rows of the shard.
     distances = np.sort([files.footrule(order) for order in orders[:CALIBRATION_ROWS]], axis=None)
     cosines = np.sort(directions[:CALIBRATION_ROWS] @ directions.T, axis=None)[::-1]
     distances, firsts = np.unique(distances, return_index=True)
-    cosine_at = np.interp(np.arange(files.length * (files.length + 1) + 1), distances, cosines[firsts])
+    cosine_at = np.interp(
+        np.arange(files.length * (files.length + 1) + 1), distances, cosines[firsts]
+    )
     for order in _matrix(queries["pivots"]):
         # The margin lets a long vector in even if its direction is estimated too low.
         promise = lengths * (cosine_at[files.footrule(order).astype(np.int64)] + 0.1)
@@ -137,7 +139,7 @@ class PermutationIndex:
         shard_rows: int = 8192,
         seed: int = 0,
     ) -> PermutationIndex:
-        """Index all ``usable_vectors`` by their ``prefix`` nearest pivots, in shards of a fixed size.
+        """Index all ``usable_vectors`` by their ``prefix`` nearest pivots, in shards of equal size.
 
         The pivots are a seeded sample of at most ``n_pivots`` rows, and nothing else is fitted.
         Vectors with another number of components than the most common one are left out.
@@ -158,15 +160,17 @@ class PermutationIndex:
     def search(self, queries: DataFrame, k: int, n_candidates: int | None) -> DataFrame:
         """Rows of (query_id, rank, vec_id, score) for the ``k`` best of each query's candidates.
 
-        Each shard offers ``n_candidates``, or all of its rows for None, which is brute force. Blocks
-        of queries meet the shards one pair per task, so a task's memory is bounded.
+        Each shard offers ``n_candidates``, or all of its rows for None, which is brute force.
+        Blocks of queries meet the shards one pair per task, so a task's memory is bounded.
         """
         queries = usable_vectors(queries).where(F.size("vector") == self.pivots.shape[1])
         queries = store(_encode(queries, self.pivots, self.prefix))
         n_blocks = max(math.ceil(queries.count() / QUERIES_PER_BLOCK), 1)
         choose: Callable[[pa.Table, pa.Table], Iterator[np.ndarray]] = _every_row
         if n_candidates is not None:
-            choose = partial(_by_footrule, n_pivots=len(self.pivots), count=max(n_candidates, k) + 1)
+            choose = partial(
+                _by_footrule, n_pivots=len(self.pivots), count=max(n_candidates, k) + 1
+            )
 
         def rerank(block: pa.Table, shard: pa.Table) -> pa.Table:
             found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
@@ -183,13 +187,17 @@ class PermutationIndex:
 
         def to_all(rows: DataFrame, name: str, count: int):
             numbers = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))
-            dealt = rows.withColumn(name, numbers).repartition(shuffle_width(rows), "block", "shard")
+            dealt = rows.withColumn(name, numbers).repartition(
+                shuffle_width(rows), "block", "shard"
+            )
             return dealt.groupBy("block", "shard")
 
         blocks = queries.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)))
         tiles = to_all(blocks, "shard", self.n_shards).cogroup(to_all(self.rows, "block", n_blocks))
         scored = tiles.applyInArrow(rerank, "query_id BIGINT, vec_id BIGINT, score DOUBLE")
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        rank = F.row_number().over(
+            Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        )
         ranked = scored.select("query_id", rank.alias("rank"), "vec_id", "score")
         return ranked.where(F.col("rank") <= k)
 
@@ -212,13 +220,14 @@ def nearest_neighbours(
 ) -> DataFrame:
     """Each query's ``k`` largest inner products found among the other ids of ``embeddings``.
 
-    Both tables have ``vec_id`` and ``embedding``; see ``usable_vectors`` for the rows that take part.
-    Each shard first offers ``20 * k`` candidates. That number doubles until ``n_probes`` sampled
-    queries reach ``min_recall`` against brute force. Pass the ``index`` if one has been built.
+    Both tables have ``vec_id`` and ``embedding``; see ``usable_vectors`` for the rows that take
+    part. Each shard first offers ``20 * k`` candidates. That number doubles until ``n_probes``
+    sampled queries reach ``min_recall`` against brute force. Pass the ``index`` if one has been
+    built.
 
     Returns (query_id, rank, vec_id, score) and the measured ``recall``. Scores are exact in double
-    precision, ranks count from 1, and ties go to the smaller id. With fewer than ``k`` other vectors
-    all are returned, and an empty table on either side gives no rows.
+    precision, ranks count from 1, and ties go to the smaller id. With fewer than ``k`` other
+    vectors all are returned, and an empty table on either side gives no rows.
     """
     if k < 1 or not 0 <= min_recall <= 1:
         raise ValueError("k must be positive and min_recall between 0 and 1")

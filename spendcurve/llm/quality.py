@@ -64,7 +64,7 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
 
 @dataclass
 class QualityModel:
-    """``softmax(mean of embeddings @ output + bias)`` gives the probability of each of ``labels``."""
+    """``softmax(mean of embeddings @ output + bias)`` gives the probabilities of ``labels``."""
 
     labels: list
     embeddings: np.ndarray
@@ -142,8 +142,9 @@ def train_quality_model(
 ) -> QualityModel:
     """Fit a model on the ``text`` of those ``docs`` whose ``doc_id`` has a ``label`` in ``labels``.
 
-    The sample is balanced over the labels and has at most ``max_rows`` whole texts and ``max_bytes``
-    in all. Null ids and labels teach nothing, and neither does an id with conflicting labels.
+    The sample is balanced over the labels and has at most ``max_rows`` whole texts and
+    ``max_bytes`` in all. Null ids and labels teach nothing, and neither does an id with conflicting
+    labels.
     """
     agreed = (
         labels.select("doc_id", F.col(label).alias("given"))
@@ -151,7 +152,9 @@ def train_quality_model(
         .agg(F.when(F.min("given") == F.max("given"), F.min("given")).alias("label"))
     )
     described = describe_rows(docs, "doc_id").join(agreed, "doc_id")
-    return fit_quality_model(*labelled_sample(docs, described, max_rows, max_bytes, seed), seed=seed)
+    return fit_quality_model(
+        *labelled_sample(docs, described, max_rows, max_bytes, seed), seed=seed
+    )
 
 
 def quality_score(model: QualityModel, column: str = "text", label: object = 1) -> Column:

@@ -99,7 +99,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses with all passages of 200 bytes that repeat, and a digest of the rest."""
+    """What each document loses with all repeated passages of 200 bytes, and the rest's digest."""
     return remove_repeated_passages(read_corpus(spark, data_dir, "documents")).select(
         "doc_id",
         "n_bytes",

@@ -33,7 +33,9 @@ def fold_of(n_folds: int) -> Column:
 
 def describe_rows(docs: DataFrame, *more: Column | str) -> DataFrame:
     """The ``key`` and ``n_bytes`` of each row, and ``more`` columns, without the text."""
-    return docs.select(row_key().alias("key"), F.octet_length(text_or_empty()).alias("n_bytes"), *more)
+    return docs.select(
+        row_key().alias("key"), F.octet_length(text_or_empty()).alias("n_bytes"), *more
+    )
 
 
 def labelled_sample(

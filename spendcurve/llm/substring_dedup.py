@@ -72,7 +72,7 @@ def _hash_pair(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def _cut_pieces(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
-    """The pieces of texts, found block by block so that a text of any length needs little memory."""
+    """The pieces of texts, found block by block so that any text needs little memory."""
     anchor_bytes = max(min_bytes // 4, 1)
     for batch in batches:
         data, offsets = flat_bytes(batch["bytes"])
@@ -85,7 +85,9 @@ def _cut_pieces(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[p
             # Pieces end with their anchor, and at the first and last window of each text.
             changes = run_starts(anchors)
             first, last = np.searchsorted(offsets, [base, base + len(block) + 1])
-            borders = np.concatenate([offsets[first:last], offsets[first:last] - min_bytes + 1]) - base
+            borders = np.concatenate(
+                [offsets[first:last], offsets[first:last] - min_bytes + 1]
+            ) - base
             changes[borders[(borders >= 0) & (borders < len(anchors))]] = True
             starts = np.flatnonzero(changes)
             n_parts = -(-np.diff(starts, append=len(anchors)) // PIECE_WINDOWS)
@@ -190,7 +192,11 @@ def _search_shard(shard: pa.RecordBatch, min_bytes: int, scratch: Scratch) -> np
 
 
 def _search_shards(
-    batches: Iterator[pa.RecordBatch], min_bytes: int, shard_bytes: int, scratch: Scratch, width: int
+    batches: Iterator[pa.RecordBatch],
+    min_bytes: int,
+    shard_bytes: int,
+    scratch: Scratch,
+    width: int,
 ) -> Iterator[pa.RecordBatch]:
     """Cut a task's pieces into shards, and pack each shard's claims for ``width`` receivers."""
     for shard in whole_groups(batches, "shard_key", shard_bytes):

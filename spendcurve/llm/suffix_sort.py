@@ -161,7 +161,7 @@ def _settle_bucket(
 def _drain(
     level: _Level, queue: TupleQueue, seeds: TupleQueue, direction: int
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Merge both queues into blocks of (bucket, tuples, whether each was induced), in scan order."""
+    """Merge both queues into blocks of (bucket, tuples, which were induced), in scan order."""
     carried = 0
 
     def next_seeds(bucket: int) -> np.ndarray:
