@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,6 +37,18 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/{job}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def passing_dir(spark: SparkSession, job: str) -> Iterator[str]:
+    """Make a new folder in the shared one, and remove it with its content when the block ends."""
+    path = new_run_dir(spark, job)
+    files, located = _locate(spark, path)
+    files.mkdirs(located)
+    try:
+        yield path
+    finally:
+        files.delete(located, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once for several readers, in storage that outlives any executor."""
     shared_dir(rows.sparkSession)

@@ -37,7 +37,7 @@ from spendcurve.plans import (
     uploads,
     variants,
 )
-from spendcurve.sources.workspace import materialize, shared_dir
+from spendcurve.sources.workspace import glob_paths, materialize, passing_dir, shared_dir
 from spendcurve.streaming.feeds import await_all, read_feed
 from spendcurve.streaming.totals import maintain_totals
 from tests.support.compare import assert_rows
@@ -265,6 +265,14 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert shared_dir(spark) in stored.getCheckpointFile().get()
 
 
+def test_a_passing_folder_takes_only_its_own_content_with_it(spark):
+    with passing_dir(spark, "passing") as outer:
+        with passing_dir(spark, "passing") as inner:
+            spark.range(1).write.parquet(f"{inner}/table")
+        (left,) = glob_paths(spark, shared_dir(spark), "passing-*")
+        assert left.endswith(outer)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
