@@ -124,3 +124,24 @@ def pack_documents(
 
     dealt = pieces.repartition(shuffle_width(docs), "shard")
     return dealt.groupBy("shard").applyInArrow(pack, LAYOUT)
+
+
+def pack_tokens(
+    docs: DataFrame, tokens: Column, costs: Mapping[int, float] | None = None, padding: int = 0
+) -> DataFrame:
+    """Finished sequences from each document's array of ``tokens``, by ``pack_documents``.
+
+    One row per sequence has its ``tokens``, filled up to its length with ``padding``, and the
+    ``pieces`` as (offset, doc_id, start, length), from which attention masks follow.
+    """
+    row_number = F.monotonically_increasing_id().alias("doc_id")
+    rows = store(docs.select(F.col("doc_id").alias("given_id"), tokens.alias("tokens"), row_number))
+    layout = pack_documents(rows, costs, F.size("tokens")).join(rows, "doc_id")
+    piece = F.struct("offset", F.col("given_id").alias("doc_id"), "start", "length").alias("piece")
+    part = F.slice("tokens", F.col("start").cast("int") + 1, F.col("length").cast("int"))
+    sequences = layout.groupBy("sequence_id", "capacity", "used").agg(
+        F.sort_array(F.collect_list(F.struct(piece, part.alias("tokens")))).alias("parts")
+    )
+    filler = F.array_repeat(F.lit(padding), F.expr("int(capacity - used)"))
+    filled = F.concat(F.flatten("parts.tokens"), filler).alias("tokens")
+    return sequences.select("sequence_id", filled, F.col("parts.piece").alias("pieces"))

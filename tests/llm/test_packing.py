@@ -1,3 +1,4 @@
+import os
 import random
 from collections import Counter
 
@@ -6,10 +7,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from spendcurve.llm.packing import CAPACITIES, best_fit, pack_documents
+from spendcurve.llm.packing import CAPACITIES, best_fit, pack_documents, pack_tokens
 from spendcurve.llm.queries import packed_sequences
 from spendcurve.llm.tables import read_corpus
+from spendcurve.llm.tokens import token_ids
 from tests.llm.corpus import documents, odd_rows, words_of
 from tests.support.compare import assert_rows
 from tests.support.datasets import sample_dir
@@ -81,6 +84,24 @@ def test_a_much_repeated_row_is_spread_over_the_shards(spark):
     assert max(Counter(row.sequence_id >> 32 for row in layout).values()) < 150
 
 
+def test_packed_tokens_decode_to_the_texts_again(spark):
+    path = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
+    texts = dict(enumerate([row[1] for row in odd_rows()] + ["spelt out: <|endoftext|>"]))
+    packed = pack_tokens(documents(spark, texts.items()), token_ids(path), padding=-1).collect()
+    parts = []
+    for row in packed:
+        used = sum(piece.length for piece in row.pieces)
+        assert len(row.tokens) in CAPACITIES and set(row.tokens[used:]) <= {-1}
+        parts += [
+            (key, start, row.tokens[at : at + length]) for at, key, start, length in row.pieces
+        ]
+    decode, found = Tokenizer.from_file(path).decode, group(sorted(parts), lambda part: part[0])
+    decoded = {
+        key: decode([token for *_, ids in own for token in ids]) for key, own in found.items()
+    }
+    assert decoded == {key: text for key, text in texts.items() if text}
+
+
 def test_no_documents_and_no_lengths(spark):
     assert pack_documents(documents(spark, [])).isEmpty()
     with pytest.raises(ValueError, match="costs"):
