@@ -145,11 +145,12 @@ def _scans_during(spark, action):
     first = executions.executionsList().last().executionId() + 1
     action()
     events.waitUntilEmpty()
-    found = map(
-        executions.execution, range(first, executions.executionsList().last().executionId() + 1)
-    )
-    plans = "".join(run.get().physicalPlanDescription() for run in found if run.isDefined())
-    return re.findall(r"\) Scan (parquet|text|csv) \n(?:.+\n)*?Location: .*?\[(.*)\]", plans)
+    numbers = range(first, executions.executionsList().last().executionId() + 1)
+    graphs = [
+        executions.planGraph(n).allNodes() for n in numbers if executions.execution(n).isDefined()
+    ]
+    nodes = "\n".join(graph.apply(n).desc() for graph in graphs for n in range(graph.size()))
+    return re.findall(r"^FileScan (\w+) .*Location: .*?\[(.*?)\]", nodes, re.MULTILINE)
 
 
 @pytest.mark.parametrize(
@@ -162,7 +163,9 @@ def _scans_during(spark, action):
         (portfolio.budget_report, 2),
     ],
 )
-def test_jobs_with_several_outputs_read_campaigns_once(spark, tmp_path, job, n_text_scans):
+def test_jobs_with_several_outputs_read_campaigns_once(
+    spark, tmp_path, whole_plans, job, n_text_scans
+):
     Dataset.write(
         tmp_path, campaigns=[campaign("2024-01-01", "A", cost, "1") for cost in ("$1,000", "5%")]
     )
