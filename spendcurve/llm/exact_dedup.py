@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 
 from spendcurve.llm.arrays import offsets_of, whole_groups
 from spendcurve.llm.rows import row_key, take_rows, text_or_empty
-from spendcurve.operators.skew import shuffle_width
+from spendcurve.operators.skew import join_summary, shuffle_width
 from spendcurve.sources.outputs import no_rows
-from spendcurve.sources.workspace import new_run_dir, store
+from spendcurve.sources.workspace import passing_dir, store
 
 KEY_BITS = 60
 # The directory has at most 2**MAX_DEPTH slots. A bucket that deep grows instead of splitting,
@@ -146,7 +146,7 @@ class HashIndex:
     def lookup(self, prints: DataFrame) -> DataFrame:
         """Add ``keep_id`` and ``group_size`` to ``fingerprints``; both null for an unknown text."""
         known = self.entries().select("text_sha256", "keep_id", "group_size")
-        return prints.join(known, "text_sha256", "left")
+        return join_summary(prints, known, ["text_sha256"], "left")
 
     def insert(self, docs: DataFrame, prints: DataFrame | None = None) -> HashIndex:
         """A new version that also holds ``docs``; pass their ``fingerprints`` if they are known."""
@@ -239,9 +239,10 @@ class HashIndex:
 
 
 def _indexed(docs: DataFrame) -> DataFrame:
-    """The fingerprints of ``docs``, looked up in a new index of them."""
+    """The fingerprints of ``docs``, looked up in an index of them that is not kept."""
     spark, prints = docs.sparkSession, fingerprints(docs)
-    return HashIndex(spark, new_run_dir(spark, "hash-index")).insert(docs, prints).lookup(prints)
+    with passing_dir(spark, "hash-index") as folder:
+        return store(HashIndex(spark, folder).insert(docs, prints).lookup(prints))
 
 
 def find_exact_copies(docs: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendcurve.functions.columns import ColumnOrName, exact_column
-from spendcurve.operators.skew import explode_range
+from spendcurve.operators.skew import attach, explode_range, measure_salts
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -48,11 +48,17 @@ def number_repeats(rows: DataFrame) -> DataFrame:
     return explode_range(counted, F.lit(0), "last_repeat", "repeat").drop("last_repeat")
 
 
-def take_rows(docs: DataFrame, picks: DataFrame, content: Sequence[str] = ("text",)) -> DataFrame:
+def take_rows(
+    docs: DataFrame,
+    picks: DataFrame,
+    content: Sequence[str] = ("text",),
+    spread: Sequence[str] = (),
+) -> DataFrame:
     """Give each of ``picks`` the whole row, as the struct ``doc``, that its ``key`` refers to.
 
     Rows with the same key are merged before the shuffle. If they differ in other columns, the one
-    whose other columns come first as JSON stands for all.
+    whose other columns come first as JSON stands for all. If one key may make up much of
+    ``picks``, give the ``spread`` columns by which to salt it.
     """
     columns = {name: exact_column(name) for name in docs.columns}
     others = F.to_json(F.struct(*(columns[name] for name in columns if name not in content)))
@@ -61,4 +67,10 @@ def take_rows(docs: DataFrame, picks: DataFrame, content: Sequence[str] = ("text
         F.struct(*columns.values()).alias("doc"),
         others.alias("others"),
     )
-    return picks.join(packed.groupBy("key").agg(F.min_by("doc", "others").alias("doc")), "key")
+    # A join on the struct itself would cast it, and so shuffle the texts a second time.
+    parts = {"key_id": F.col("key.id"), "key_content": F.col("key.content")}
+    merged = packed.withColumns(parts).groupBy(*parts).agg(F.min_by("doc", "others").alias("doc"))
+    picks = picks.withColumns(parts)
+    if spread and not (salts := measure_salts(picks, list(parts))).isEmpty():
+        return attach(picks, merged, list(parts), spread, salts=salts).drop(*parts)
+    return picks.join(merged, list(parts)).drop(*parts)
