@@ -230,11 +230,12 @@ def plan_mixture(
     documents = rows.join(taken, ["key", "repeat"], "left").select(
         "doc_id", "size", "source_size", "target", or_zero("taken").alias("taken"), "source"
     )
-    return Mixture(sources.drop("source_number"), schedule.drop("repeat"), documents)
+    return Mixture(sources.drop("source_number", "long_size"), schedule.drop("repeat"), documents)
 
 
 def mixed_documents(docs: DataFrame, mixture: Mixture) -> DataFrame:
     """The rows of ``docs`` as often as ``mixture`` uses them, each shard together and in order."""
-    rows = take_rows(docs, mixture.schedule.select("shard", "position", "key"), CONTENT)
-    dealt = rows.repartition(shuffle_width(docs), "shard")
-    return dealt.sortWithinPartitions("shard", "position").select("doc.*")
+    order = ["shard", "position"]
+    rows = take_rows(docs, store(mixture.schedule.select(*order, "key")), CONTENT, spread=order)
+    dealt = rows.repartitionById(shuffle_width(docs), F.col("shard").cast("int"))
+    return dealt.sortWithinPartitions(*order).select("doc.*")
