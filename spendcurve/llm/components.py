@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendcurve.operators.skew import join_summary
 from spendcurve.sources.workspace import store
 
 
@@ -38,7 +39,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             return edges
         # A node hands its higher neighbours to its lowest one, and then its lower ones and itself.
         lowest = _lowest_neighbours(_both_ways(edges)).withColumnRenamed("node", "root")
-        edges = edges.join(lowest, "root").select("node", F.col("lowest").alias("root"))
-        edges = edges.join(_lowest_neighbours(edges), "node").select(
+        edges = join_summary(edges, lowest, ["root"]).selectExpr("node", "lowest AS root")
+        edges = join_summary(edges, _lowest_neighbours(edges), ["node"]).select(
             F.explode(F.array("node", "root")).alias("node"), F.col("lowest").alias("root")
         )

@@ -36,7 +36,7 @@ from spendcurve.llm.minhash import (
 from spendcurve.llm.rows import row_key, take_rows
 from spendcurve.llm.sampling import valid_text
 from spendcurve.llm.words import text_slices
-from spendcurve.operators.skew import shuffle_width
+from spendcurve.operators.skew import join_summary, shuffle_width
 from spendcurve.sources.workspace import store
 
 # In a block, a long text counts as one node for each so many shingles.
@@ -75,7 +75,7 @@ def _tiles(nodes: DataFrame, block_nodes: int) -> DataFrame:
     tile = F.xxhash64("bucket", F.least(own, other), F.greatest(own, other))
     band = F.shiftright("bucket", 56).cast("byte")
     return (
-        postings.join(shared, "bucket")
+        join_summary(postings, shared, ["bucket"])
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
         .select(tile.alias("tile"), side.alias("side"), band.alias("band"), "node")
         .join(nodes.select("node", "bands"), "node")
@@ -186,8 +186,8 @@ def _classify(
     )
     n_links = (or_zero("n_links") + F.col("n_rows") - 1).alias("n_links")
     answers = members.join(degrees, "node", "left").select("digest", "root", n_links)
-    rows = sketches.select("doc_id", "digest").join(answers.join(classes, "root"), "digest")
-    return rows, classes
+    answers = join_summary(answers, classes, ["root"])
+    return sketches.select("doc_id", "digest").join(answers, "digest"), classes
 
 
 def find_near_copies(
