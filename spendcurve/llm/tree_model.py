@@ -52,6 +52,8 @@ HEADER_WORDS = frozenset(["head", "header", "top"])
 
 _FAMILY_OF = {tag: n for n, tags in enumerate(TAG_FAMILIES, start=1) for tag in tags.split()}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# These also count inside a longer word, as in "commentlist" or "topnav".
+_BOILERPLATE_STEM = re.compile(r"advert|banner|comment(?!ary)|cookie|footer|menu|nav\b|sidebar")
 _SENTENCE_ENDS = tuple(".!?…。！？\"”")
 _LENGTH_STEPS = (1, 12, 25, 50, 100, 200, 500, 1500)
 _SHARE_STEPS = (0.02, 0.1, 0.25, 0.5, 0.75, 0.98)
@@ -63,6 +65,7 @@ N_TEMPLATES = 16
 def name_hint(name: str) -> int:
     """Bits for what an element's names suggest: 1 boilerplate, 2 content, 4 a header."""
     words = {word.lower() for word in _NAME_WORD.findall(name)}
+    words.update(_BOILERPLATE_STEM.findall(name.lower()))
     lists = (BOILERPLATE_WORDS, CONTENT_WORDS, HEADER_WORDS)
     return sum(1 << bit for bit, listed in enumerate(lists) if not listed.isdisjoint(words))
 

@@ -14,7 +14,7 @@ from spendcurve.llm.dom import parse
 from spendcurve.llm.extraction import main_text, marked_article, train_extractor
 from spendcurve.llm.queries import page_texts
 from spendcurve.llm.tables import SCHEMAS, read_corpus
-from spendcurve.llm.tree_model import WRAPPER, Forest, sum_product
+from spendcurve.llm.tree_model import WRAPPER, Forest, name_hint, sum_product
 from tests.llm.corpus import prose, with_clashes
 from tests.support.compare import assert_rows
 from tests.support.datasets import sample_dir
@@ -79,6 +79,12 @@ def test_any_string_gives_a_tree(parts):
     assert all(parent < node for node, parent in enumerate(tree.parents) if node)
 
 
+def test_names_are_read_word_by_word():
+    hints = {"adBox": 1, "topnav": 1, "commentlist": 1, "post-footer": 3, "story_body": 2}
+    hints |= {"site-header": 4, "commentary": 0, "reading shadow navy": 0}
+    assert {name: name_hint(name) for name in hints} == hints
+
+
 def test_message_passing_equals_a_sum_over_all_states():
     forest = Forest([parse("<div><p>a</p>b</div><p>c"), parse(""), parse("d")])
     scores = np.random.default_rng(0).normal(size=(len(forest.parents), 3, 3))
