@@ -88,7 +88,6 @@ def _find_headers(lines: DataFrame, required: Sequence[str]) -> DataFrame:
             F.count("*").alias("count"),
             F.max(opens_quote("text")).alias("has_breaks"),
         )
-        .repartition("file", "header")
         .groupBy("file", "header")
         .agg(
             F.min(F.struct("split", "line")).alias("first"),

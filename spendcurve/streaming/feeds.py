@@ -90,14 +90,6 @@ def stateful_session(spark: SparkSession, n_stores: int = STATE_STORES) -> Spark
     return copy_session(spark, on_disk | {"spark.sql.shuffle.partitions": str(n_stores)})
 
 
-def append_to(
-    rows: DataFrame, out_dir: str, name: str, interval: str | None = None
-) -> StreamingQuery:
-    """Append a stream to the Parquet table ``name``, each row exactly once."""
-    writer = rows.writeStream.format("parquet").option("path", f"{out_dir}/{name}")
-    return _start(writer, f"{out_dir}/checkpoints/{name}", interval)
-
-
 def for_each_batch(
     rows: DataFrame,
     handle: Callable[[DataFrame, int], None],

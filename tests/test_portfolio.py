@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 from pyspark.errors import PySparkException
 
-from spendcurve.operators import planning
+from spendcurve.operators import frames, planning
 from spendcurve.plans import portfolio, steps
 from spendcurve.sources.campaign_csv import HEADERS, InputError, campaign_fields, scan_csv
 from tests.support import naive
@@ -99,6 +99,8 @@ def test_wide_frame_and_input_summary(spark, csv_file, tmp_path):
     assert grid.count() == 9
     frame = spark.read.parquet(f"{tmp_path}/model_frame")
     assert frame.columns == ["period", "Email", "Search", "Social", "Net.Sales"]
+    features, target = frames.split_target(frame, "Net.Sales")
+    assert (features.columns, target.columns) == (frame.columns[:-1], ["period", "Net.Sales"])
     days = {1: (1500, 2000, 0, 3750), 2: (0, 300, 100, 600), 4: (0, 0, 501, 1002)}
     assert_rows(frame, [(datetime(2021, 1, day), *row) for day, row in days.items()])
     assert_rows(spark.read.parquet(f"{tmp_path}/input_summary"), [(14, 5, 8, 3, 4401, 5352)])

@@ -7,13 +7,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from spendcurve.streaming import advertisers, facts, totals, uploads
-from spendcurve.streaming.feeds import (
-    append_to,
-    await_all,
-    for_each_batch,
-    read_feed,
-    replay_table,
-)
+from spendcurve.streaming.feeds import await_all, for_each_batch, read_feed, replay_table
 from tests.support import naive
 from tests.support.compare import assert_rows
 from tests.support.datasets import Dataset, campaign, write_rows
@@ -232,7 +226,7 @@ def test_a_failed_query_stops_the_one_beside_it(feed, tmp_path):
         raise InterruptedError("stopped for the test")
 
     stream = feed(campaign("2024-01-01", "A", "1", "1"))
-    endless = append_to(stream, str(tmp_path), "copy", interval="1 second")
+    endless = for_each_batch(stream, lambda *_: None, f"{tmp_path}/other", interval="1 second")
     with pytest.raises(StreamingQueryException, match="stopped for the test"):
         await_all(endless, for_each_batch(stream, fail, str(tmp_path)))
     assert not endless.isActive
