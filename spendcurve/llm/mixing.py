@@ -30,6 +30,8 @@ CONTENT = ("text", "source")
 # A prime above any quota: multiplying by it permutes the residues of every quota.
 STRIDE = 2**61 - 1
 LEVELS_PER_STAGE = 10
+# Documents of up to this many words make up for what the longer ones miss of a target.
+SHORT_WORDS = 512
 
 
 class Mixture(NamedTuple):
@@ -172,6 +174,28 @@ def _draw_blocks(counts: DataFrame, seed: int) -> DataFrame:
     )
 
 
+def _place_uses(rows: DataFrame, n_epochs: int) -> DataFrame:
+    """Each use of a document, with its ``epoch`` and where its ``middle`` is on the source's line.
+
+    An epoch has the long documents first. An incomplete one takes its share of those, and then
+    short ones up to the target, so both kinds are equally likely and the miss is that of a short
+    one.
+    """
+    share = F.least(F.try_divide("target", "source_size") - F.col("epoch"), F.lit(1.0))
+    is_long, middle = F.col("size") > SHORT_WORDS, F.col("end") - F.col("size") / 2
+    passed_over = is_long & (middle >= share * F.col("long_size"))
+    offers = rows.where("size > 0").withColumn("epoch", F.explode(F.lit(list(range(n_epochs)))))
+    gaps = offers.groupBy("source_number", "epoch").agg(
+        F.sum(F.when(passed_over, F.col("size")).otherwise(0)).alias("gap")
+    )
+    start = F.col("epoch") * F.col("source_size") - F.when(is_long, 0).otherwise(F.col("gap"))
+    return (
+        attach(offers.where(~passed_over), store(gaps), ["source_number", "epoch"], ["lot"])
+        .withColumn("middle", start + middle)
+        .where("middle < target")
+    )
+
+
 def plan_mixture(
     docs: DataFrame,
     weight: Column,
@@ -187,18 +211,22 @@ def plan_mixture(
     and ``cycling_weights``, or use a power of the size for temperature sampling.
 
     Documents stay whole, however long: one belongs to the block that holds its middle. So a source
-    misses its target by at most half its longest document, and the uses of its documents differ by
-    at most one. A null source is a source of its own, and a null or negative weight is zero. A text
-    that is null or has no words is never drawn. Repeated rows count as separate documents, and a
-    null id is carried along. No rows give empty tables. The result depends on ``seed``, and not on
-    the order or partitioning of the input.
+    misses its target by at most half a document, as a rule a short one, and the uses of its
+    documents differ by at most one. A null source is a source of its own, and a null or negative
+    weight is zero. A text that is null or has no words is never drawn. Repeated rows count as
+    separate documents, and a null id is carried along. No rows give empty tables. The result
+    depends on ``seed``, and not on the order or partitioning of the input.
     """
     if scale < 0 or min(max_epochs, block_words, blocks_per_shard) <= 0:
         raise ValueError("scale must not be negative, and epochs and sizes must be positive")
     sized = store(
         docs.select(row_key(CONTENT).alias("key"), "doc_id", "source", word_count().alias("size"))
     )
-    sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
+    is_long = F.col("size") > SHORT_WORDS
+    sizes = sized.groupBy("source").agg(
+        F.sum("size").alias("source_size"),
+        F.sum(F.when(is_long, F.col("size")).otherwise(0)).alias("long_size"),
+    )
     sources = store(
         source_targets(sizes, weight, scale, max_epochs).withColumns(
             {
@@ -212,16 +240,12 @@ def plan_mixture(
     blocks = _draw_blocks(store(split_quotas(sources, n_blocks, n_shards, seed)), seed)
 
     rows = number_repeats(sized).withColumn("lot", F.xxhash64(F.lit(seed), "key", "repeat"))
-    lined_up = running_totals(rows, ["source"], ["lot", "key", "repeat"], end="size")
+    lined_up = running_totals(rows, ["source"], [~is_long, "lot", "key", "repeat"], end="size")
     rows = store(attach(lined_up, sources, ["source"], ["lot"]))
 
-    middle = F.col("epoch") * F.col("source_size") + F.col("end") - F.col("size") / 2
-    uses = (
-        rows.withColumn("epoch", F.explode(F.lit(list(range(math.ceil(max_epochs))))))
-        .where((F.col("size") > 0) & (middle < F.col("target")))
-        .withColumn("block", F.floor(middle / block_words))
-        .join(blocks, ["source_number", "block"])
-    )
+    uses = _place_uses(rows, math.ceil(max_epochs))
+    uses = uses.withColumn("block", F.floor(F.col("middle") / block_words))
+    uses = uses.join(blocks, ["source_number", "block"])
     shuffled = Window.partitionBy("shard").orderBy(F.xxhash64("lot", "epoch"), "key", "repeat")
     position = (F.row_number().over(shuffled) - 1).alias("position")
     schedule = uses.select("shard", position, "key", "repeat", "doc_id", "source", "epoch", "size")

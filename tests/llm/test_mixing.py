@@ -50,6 +50,17 @@ def test_the_sample_meets_its_targets_without_python(spark):
     assert not re.search("Python|Pandas|Arrow", final_plan(result))
     rows = read_corpus(spark, sample_dir("sf0.01"), "documents").collect()
     _assert_meets_targets(result.collect(), rows)
+    for own in group(result.collect(), "source").values():
+        assert abs(sum(row.taken for row in own) - own[0].target) <= mixing.SHORT_WORDS / 2
+
+
+def test_a_much_repeated_row_is_mixed_like_as_many_documents(spark, many_tasks):
+    rows = [(1, "same words", "aa", "web")] * 300 + [(n, "a b", "aa", "web") for n in range(2, 302)]
+    docs = documents(spark, rows)
+    uses = Counter(
+        row.doc_id for row in mixing.mixed_documents(docs, standard_mixture(docs)).collect()
+    )
+    assert uses.total() == 900 and 420 < uses[1] < 480
 
 
 def test_odd_rows_are_mixed_alike_in_any_order(spark, many_tasks):
