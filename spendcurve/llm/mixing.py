@@ -125,53 +125,53 @@ def _draw_vector(quotas: Column, total: Column, draws: Column, seed: Column) ->
 
 
 def split_quotas(sources: DataFrame, n_blocks: int, n_shards: int, seed: int) -> DataFrame:
-    """Rows of (shard, source_number, count) that deal out each source's ``quota`` exactly.
+    """Rows of (shard, source_number, start, count) that deal out each source's ``quota`` exactly.
 
     Sources are numbered from 0, and their quotas total ``n_blocks``. Shards differ by at most one
-    block in size.
+    block in size. ``start`` is how many of the source's blocks all earlier shards get.
     """
     even, extra = divmod(n_blocks, n_shards)
 
     def blocks_in(first: Column, end: Column) -> Column:
         return (end - first) * even + F.least(end, F.lit(extra)) - F.least(first, F.lit(extra))
 
-    def node(first: Column, end: Column, quotas: Column) -> Column:
-        return F.struct(first.alias("first"), end.alias("end"), quotas.alias("quotas"))
+    fields = ("first", "end", "quotas", "starts")
 
+    def node(*values: Column) -> Column:
+        return F.struct(*(value.alias(name) for name, value in zip(fields, values)))
+
+    zero = F.lit(0).cast("long")
     vector = F.sort_array(F.collect_list(F.struct("source_number", "quota")))["quota"]
-    root = node(F.lit(0).cast("long"), F.lit(n_shards).cast("long"), vector)
+    root = node(zero, zero + n_shards, vector, F.array_repeat(zero, F.size(vector)))
     nodes = sources.agg(root.alias("root")).select("root.*")
 
-    first, end, quotas, left = map(F.col, ("first", "end", "quotas", "left"))
+    first, end, quotas, starts, left = map(F.col, (*fields, "left"))
     middle = F.shiftright(first + end, 1)
     node_seed = F.xxhash64(F.lit(seed), first, end)
     draw = _draw_vector(quotas, blocks_in(first, end), blocks_in(first, middle), node_seed)
     right = F.zip_with(quotas, left, lambda quota, taken: quota - taken)
-    halves = F.array(node(first, middle, left), node(middle, end, right))
+    right_starts = F.zip_with(starts, left, lambda start, taken: start + taken)
+    halves = F.array(node(first, middle, left, starts), node(middle, end, right, right_starts))
     children = F.filter(halves, lambda half: half["first"] < half["end"])
     for level in range(1, (n_shards - 1).bit_length() + 1):
         nodes = nodes.withColumn("left", draw).select(F.inline(children))
         if level % LEVELS_PER_STAGE == 0:
             nodes = nodes.repartition(shuffle_width(nodes), "first")
-    leaves = nodes.select(
-        first.alias("shard"), F.posexplode(quotas).alias("source_number", "count")
-    )
-    return leaves.where("count > 0")
+    stretches = F.posexplode(F.arrays_zip(starts.alias("start"), quotas.alias("count")))
+    leaves = nodes.select(first.alias("shard"), stretches.alias("source_number", "stretch"))
+    return leaves.select("shard", "source_number", "stretch.*").where("count > 0")
 
 
-def _draw_blocks(counts: DataFrame, seed: int) -> DataFrame:
-    """Rows of (shard, source_number, block): each shard's stretch of each source's permutation."""
-    source = Window.partitionBy("source_number")
-    stretches = counts.withColumns(
-        {"end": F.sum("count").over(source.orderBy("shard")), "quota": F.sum("count").over(source)}
-    )
-    slots = F.explode(F.sequence(F.col("end") - F.col("count"), F.col("end") - 1))
-    shifted = F.col("slot").cast("decimal(16)") * STRIDE + F.xxhash64(F.lit(seed), "source_number")
-    return (
-        stretches.repartition(shuffle_width(counts), "shard", "source_number")
-        .withColumn("slot", slots)
-        .select("shard", "source_number", F.pmod(shifted, "quota").cast("long").alias("block"))
-    )
+def _slots(counts: DataFrame) -> DataFrame:
+    """Rows of (shard, source_number, slot): each shard's stretch of each source's permutation."""
+    slots = F.explode(F.sequence("start", F.col("start") + F.col("count") - 1)).alias("slot")
+    return counts.repartition(shuffle_width(counts)).select("shard", "source_number", slots)
+
+
+def _permute(block: Column, seed: int) -> Column:
+    """A block's slot in a seeded permutation of its source's ``quota`` of blocks."""
+    shifted = block.cast("decimal(16)") * STRIDE + F.xxhash64(F.lit(seed), "source_number")
+    return F.pmod(shifted, F.greatest("quota", F.lit(1))).cast("long")
 
 
 def _place_uses(rows: DataFrame, n_epochs: int) -> DataFrame:
@@ -237,15 +237,16 @@ def plan_mixture(
     )
     n_blocks = sources.agg(F.sum("quota")).first()[0] or 0
     n_shards = max(1, math.ceil(n_blocks / blocks_per_shard))
-    blocks = _draw_blocks(store(split_quotas(sources, n_blocks, n_shards, seed)), seed)
+    slots = _slots(store(split_quotas(sources, n_blocks, n_shards, seed)))
 
     rows = number_repeats(sized).withColumn("lot", F.xxhash64(F.lit(seed), "key", "repeat"))
     lined_up = running_totals(rows, ["source"], [~is_long, "lot", "key", "repeat"], end="size")
     rows = store(attach(lined_up, sources, ["source"], ["lot"]))
 
     uses = _place_uses(rows, math.ceil(max_epochs))
-    uses = uses.withColumn("block", F.floor(F.col("middle") / block_words))
-    uses = uses.join(blocks, ["source_number", "block"])
+    uses = uses.withColumn("slot", _permute(F.floor(F.col("middle") / block_words), seed))
+    # Spark would size the slots by the few counts that they unfold from, and broadcast them.
+    uses = uses.join(slots.hint("merge"), ["source_number", "slot"])
     shuffled = Window.partitionBy("shard").orderBy(F.xxhash64("lot", "epoch"), "key", "repeat")
     position = (F.row_number().over(shuffled) - 1).alias("position")
     schedule = uses.select("shard", position, "key", "repeat", "doc_id", "source", "epoch", "size")

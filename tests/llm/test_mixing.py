@@ -116,9 +116,12 @@ def test_the_tree_deals_out_every_quota_exactly_and_permutations_are_disjoint(sp
     quotas, n_shards = [9000, 0, 1, 2999, 4000], 1100
     sources = spark.createDataFrame(list(enumerate(quotas)), "source_number INT, quota LONG")
     counts = mixing.split_quotas(sources, sum(quotas), n_shards, seed=1)
-    drawn = mixing._draw_blocks(counts, seed=1).collect()
+    drawn = mixing._slots(counts).collect()
     every = [(source, block) for source, quota in enumerate(quotas) for block in range(quota)]
-    assert sorted((row.source_number, row.block) for row in drawn) == every
+    assert sorted((row.source_number, row.slot) for row in drawn) == every
+    blocks = spark.createDataFrame(every, "source_number INT, block LONG")
+    blocks = blocks.join(sources, "source_number")
+    assert_rows(blocks.select("source_number", mixing._permute(blocks.block, seed=1)), every)
     assert set(Counter(row.shard for row in drawn).values()) == {14, 15}
     largest = Counter(row.shard for row in drawn if row.source_number == 0)
     variance = sum((largest[shard] - 9000 / n_shards) ** 2 for shard in range(n_shards)) / n_shards
