@@ -122,9 +122,8 @@ def _newton_step(trial: _Trial, supply: np.ndarray, damping: np.ndarray) -> np.n
     unit = np.sqrt(slope[top])
     matrix = (1 + 1e-12) * np.eye(len(unit)) - trial.demand.substitution / np.outer(unit, unit)
     right = matrix @ (trial.prices[top] * unit) + excess[top] / unit
-    prices[top] = solve_nonnegative(
-        matrix[None], right[None], 1e-15 * np.abs(right[None])
-    )[0] / unit
+    (scaled,) = solve_nonnegative(matrix[None], right[None], 1e-15 * np.abs(right[None]))
+    prices[top] = scaled / unit
     return prices
 
 
