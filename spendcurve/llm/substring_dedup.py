@@ -12,7 +12,8 @@ of a quarter that length, so equal windows have equal anchors (Schleimer and oth
 4. An anchor with very many different pieces, as at the edge of a common passage, is *crowded* and
    dealt to all shards. These then exchange one digest for each distinct window of such pieces.
 
-Equality of whole pieces, and of crowded windows across shards, rests on digests of 128 bits.
+Within a shard, bytes are compared. Whole pieces are identical if their anchors and 64-bit digests
+are, and crowded windows of different shards if their 128-bit digests are.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ from spendcurve.llm.arrays import GOLDEN, flat_bytes, offsets_of, ranges, run_st
 from spendcurve.llm.rows import row_key, text_or_empty
 from spendcurve.llm.spill import Scratch
 from spendcurve.llm.suffix_sort import MAX_LCP, sort_suffixes
-from spendcurve.operators.skew import shuffle_width
+from spendcurve.operators.skew import join_summary, shuffle_width
 from spendcurve.sources.workspace import qualified, shared_dir, store
 
 SCAN_BYTES = 1 << 16
@@ -85,9 +86,8 @@ def _cut_pieces(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[p
             # Pieces end with their anchor, and at the first and last window of each text.
             changes = run_starts(anchors)
             first, last = np.searchsorted(offsets, [base, base + len(block) + 1])
-            borders = np.concatenate(
-                [offsets[first:last], offsets[first:last] - min_bytes + 1]
-            ) - base
+            text_starts = offsets[first:last] - base
+            borders = np.concatenate([text_starts, text_starts - min_bytes + 1])
             changes[borders[(borders >= 0) & (borders < len(anchors))]] = True
             starts = np.flatnonzero(changes)
             n_parts = -(-np.diff(starts, append=len(anchors)) // PIECE_WINDOWS)
@@ -130,7 +130,7 @@ def _triage(pieces: DataFrame, crowd: int) -> DataFrame:
     """
     recurring = pieces.groupBy("anchor").agg(F.sum("n_anchors").alias("count")).where("count > 1")
     candidates = store(
-        pieces.join(recurring, "anchor", "left_semi")
+        join_summary(pieces, recurring, ["anchor"], "left_semi")
         .drop("n_anchors")
         .withColumn("piece", F.monotonically_increasing_id())
     )
@@ -144,7 +144,7 @@ def _triage(pieces: DataFrame, crowd: int) -> DataFrame:
         (F.col("piece") == F.col("witness")) & ~F.col("decided"),
         F.when(F.col("crowded"), F.col("digest")).otherwise(F.col("anchor")),
     )
-    judged = candidates.join(variants.join(anchors, "anchor"), ["anchor", "digest"])
+    judged = candidates.join(join_summary(variants, anchors, ["anchor"]), ["anchor", "digest"])
     return store(judged.select(*_RUN, "copied", "crowded", shard_key.alias("shard_key")))
 
 
@@ -293,7 +293,7 @@ def remove_repeated_passages(
     def with_texts(runs: DataFrame) -> DataFrame:
         run = F.struct(*(name for name in runs.columns if name not in _TEXT_KEY))
         by_text = runs.groupBy(*_TEXT_KEY).agg(F.collect_list(run).alias("runs"))
-        joined = parcels.join(by_text, _TEXT_KEY, "left")
+        joined = join_summary(parcels, by_text, _TEXT_KEY, "left")
         return joined.select(F.array_max("parcel").alias("text"), *_TEXT_KEY, "runs")
 
     piece = F.substring("bytes", F.col("start") + 1, F.col("n_windows") + (min_bytes - 1))
