@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendcurve.llm.rows import text_or_empty
+from spendcurve.operators.skew import join_summary
 from spendcurve.sources.outputs import read_if_written
 from spendcurve.sources.workspace import new_run_dir
 
@@ -156,7 +157,7 @@ def scan_secrets(
     _scan_unseen(addressed.drop("path"), before, rules).write.mode("append").parquet(ledger_dir)
 
     findings = _findings(read_ledger(spark, ledger_dir).where(in_force), rules)
-    return addressed.join(findings, "blob", "left").select(
+    return join_summary(addressed, findings, ["blob"], "left").select(
         "path",
         F.lower(F.hex("blob")).alias("blob"),
         F.coalesce("findings", F.array()).alias("findings"),
