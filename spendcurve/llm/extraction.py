@@ -39,9 +39,15 @@ class Extractor:
 
 
 def sample_pages(pages: DataFrame, max_pages: int, max_page_bytes: int, seed: int = 0) -> DataFrame:
-    """A seeded sample of the pages whose ``html`` is at most ``max_page_bytes`` long."""
+    """A seeded sample of the distinct pages whose ``html`` is at most ``max_page_bytes`` long.
+
+    The lots are drawn first, so that only the chosen pages move.
+    """
     small = pages.where(F.octet_length("html") <= max_page_bytes)
-    return small.orderBy(F.xxhash64(F.lit(seed), "page_id", "html")).limit(max_pages)
+    lot = F.xxhash64(F.lit(seed), "page_id", "html")
+    drawn = small.select(lot.alias("lot")).distinct().orderBy("lot").limit(max_pages).collect()
+    chosen = small.where(lot <= (drawn[-1].lot if drawn else None))
+    return chosen.dropDuplicates(["page_id", "html"]).orderBy(lot).limit(max_pages)
 
 
 def train_extractor(
@@ -53,10 +59,11 @@ def train_extractor(
     at most ``max_page_bytes`` each. Rows with a null html or text teach nothing, and an extractor
     that was taught nothing keeps nothing.
     """
-    known = labelled.where(F.octet_length("text") <= max_page_bytes)
-    sample = sample_pages(known, max_pages, max_page_bytes, seed)
-    rows = sample.select(valid_text("html"), valid_text("text")).collect()
-    return Extractor(fit_weights([parse(page) for page, _ in rows], [text for _, text in rows]))
+    known = labelled.select("page_id", "html", "text").where(
+        F.octet_length("text") <= max_page_bytes
+    )
+    rows = sample_pages(known, max_pages, max_page_bytes, seed).collect()
+    return Extractor(fit_weights([parse(row.html) for row in rows], [row.text for row in rows]))
 
 
 def main_text(extractor: Extractor, column: str = "html") -> Column:
