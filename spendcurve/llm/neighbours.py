@@ -22,10 +22,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendcurve.llm.arrays import offsets_of, ranges
+from spendcurve.llm.rows import uniform
 from spendcurve.operators.skew import shuffle_width
 from spendcurve.sources.workspace import store
 
-QUERIES_PER_BLOCK = 512
+# Every block of queries gets a copy of the index, so blocks are small only to give all tasks work.
+MIN_BLOCK_QUERIES = 512
+MAX_BLOCK_QUERIES = 16_384
 ENCODED_AT_ONCE = 512
 CALIBRATION_ROWS = 16
 
@@ -114,7 +117,7 @@ def _by_footrule(queries: pa.Table, shard: pa.Table, n_pivots: int, count: int)
     for order in _matrix(queries["pivots"]):
         # The margin lets a long vector in even if its direction is estimated too low.
         promise = lengths * (cosine_at[files.footrule(order).astype(np.int64)] + 0.1)
-        yield np.flatnonzero(promise >= np.partition(promise, cut)[cut])
+        yield np.flatnonzero(~(promise < np.partition(promise, cut)[cut]))
 
 
 def _every_row(queries: pa.Table, shard: pa.Table) -> Iterator[np.ndarray]:
@@ -150,11 +153,12 @@ class PermutationIndex:
         sizes = vectors.groupBy(F.size("vector").alias("size")).count()
         dimension, n_rows = sizes.orderBy(F.desc("count"), "size").first() or (1, 0)
         vectors = vectors.where(F.size("vector") == dimension)
-        lot = F.xxhash64(F.lit(seed), "vec_id")
-        sample = vectors.orderBy(lot).limit(n_pivots).toArrow()
+        lot = uniform(F.lit(seed), "vec_id")
+        hopeful = vectors.where(lot * n_rows < 2 * n_pivots + 100)
+        sample = hopeful.orderBy(lot).limit(n_pivots).toArrow()
         pivots = _polar(_matrix(sample["vector"]))[1] if n_rows else np.ones((1, 1))
         prefix, n_shards = min(prefix, len(pivots)), max(math.ceil(n_rows / shard_rows), 1)
-        rows = _encode(vectors, pivots, prefix).withColumn("shard", F.pmod(lot, F.lit(n_shards)))
+        rows = _encode(vectors, pivots, prefix).withColumn("shard", F.floor(lot * n_shards))
         return cls(store(rows), pivots, prefix, n_shards)
 
     def search(self, queries: DataFrame, k: int, n_candidates: int | None) -> DataFrame:
@@ -165,7 +169,11 @@ class PermutationIndex:
         """
         queries = usable_vectors(queries).where(F.size("vector") == self.pivots.shape[1])
         queries = store(_encode(queries, self.pivots, self.prefix))
-        n_blocks = max(math.ceil(queries.count() / QUERIES_PER_BLOCK), 1)
+        n_queries, width = max(queries.count(), 1), shuffle_width(queries)
+        block_size = np.clip(
+            n_queries * self.n_shards / width, MIN_BLOCK_QUERIES, MAX_BLOCK_QUERIES
+        )
+        n_blocks = math.ceil(n_queries / block_size)
         choose: Callable[[pa.Table, pa.Table], Iterator[np.ndarray]] = _every_row
         if n_candidates is not None:
             choose = partial(
@@ -188,7 +196,7 @@ class PermutationIndex:
         def to_all(rows: DataFrame, name: str, count: int):
             numbers = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))
             dealt = rows.withColumn(name, numbers).repartition(
-                shuffle_width(rows), "block", "shard"
+                width, "block", "shard"
             )
             return dealt.groupBy("block", "shard")
 
