@@ -56,8 +56,10 @@ def labelled_sample(
 
     counts = F.map_from_arrays(F.lit(list(population)), F.lit(list(population.values())))
     lot = uniform(F.lit(seed), "key") * counts[F.col("label")]
+    # A label has one lot per unit, so lots this far out do not win and need not leave their task.
+    hopeful = labelled.where(lot < 2 * max_rows + 100).distinct()
     labels, room = {}, max_bytes
-    for key, n_bytes, label in labelled.distinct().orderBy(lot, "label").limit(max_rows).collect():
+    for key, n_bytes, label in hopeful.orderBy(lot, "label").limit(max_rows).collect():
         if n_bytes <= room:
             labels[key], room = label, room - n_bytes
 
