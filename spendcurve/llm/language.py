@@ -30,6 +30,7 @@ LONGEST_NGRAM = 3
 LONGEST_AFFIX = 4
 # Texts are tagged in blocks of this many bytes times languages.
 BLOCK_CELLS = 16 << 20
+CHUNK_WORDS = 1024
 SEQUENCE_WORDS = 32
 BATCH_SEQUENCES = 128
 
@@ -43,6 +44,12 @@ def _letter_words(texts: pa.Array) -> Words:
     return Words(pc.utf8_lower(vocabulary), codes, offsets)
 
 
+def _potentials(scores: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Both as factors of at most 1; a floor keeps a long word's from becoming exactly zero."""
+    evidence = np.exp(np.maximum(scores - scores.max(axis=1, keepdims=True), -30))
+    return evidence, np.exp(transitions - transitions.max()).astype(scores.dtype)
+
+
 def forward_backward(
     scores: np.ndarray, codes: np.ndarray, offsets: np.ndarray, transitions: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -55,10 +62,8 @@ def forward_backward(
     lanes = np.argsort(-lengths, kind="stable")
     widths = np.searchsorted(-lengths[lanes], -np.arange(lengths.max(initial=0)))
     words = offsets[lanes][ranges(0 * widths, widths)] + np.repeat(np.arange(len(widths)), widths)
-    # The floor keeps a long word's evidence from becoming exactly zero.
-    evidence = np.exp(np.maximum(scores - scores.max(axis=1, keepdims=True), -30))
+    evidence, moves = _potentials(scores, transitions)
     evidence = evidence.take(codes[words], axis=0)
-    moves = np.exp(transitions - transitions.max()).astype(scores.dtype)
     ones = np.ones_like(moves)
 
     forward, starts = evidence.copy(), offsets_of(widths).tolist()
@@ -81,6 +86,42 @@ def forward_backward(
     return backward, counts
 
 
+def word_marginals(
+    scores: np.ndarray, codes: np.ndarray, offsets: np.ndarray, transitions: np.ndarray
+) -> np.ndarray:
+    """The probabilities of ``forward_backward``, with long sequences cut to run side by side.
+
+    The cuts change nothing. Each chunk is first summed up as a matrix from its first label to its
+    last, and these carry the rest of the sequence into the scores of the words at every cut.
+    """
+    n_chunks = np.maximum(-(-np.diff(offsets) // CHUNK_WORDS), 1)
+    numbers = ranges(0 * n_chunks, n_chunks)
+    borders = np.append(np.repeat(offsets[:-1], n_chunks) + CHUNK_WORDS * numbers, offsets[-1])
+    is_part = np.repeat(n_chunks > 1, n_chunks)
+    starts, ends, follows = borders[:-1][is_part], borders[1:][is_part], numbers[is_part] > 0
+
+    evidence, moves = _potentials(scores, transitions)
+    through = evidence[codes[starts], :, None] * np.eye(len(moves))
+    for step in range(1, (ends - starts).max(initial=0)):
+        going = np.flatnonzero(starts + step < ends)
+        longer = through[going] @ moves * evidence[codes[starts[going] + step], None]
+        through[going] = longer / longer.sum(axis=(1, 2), keepdims=True)
+
+    from_left, from_right = np.ones((2, len(starts), len(moves)))
+    for chunk in np.flatnonzero(follows):
+        from_left[chunk] = from_left[chunk - 1] @ through[chunk - 1] @ moves
+        from_left[chunk] /= from_left[chunk].sum()
+    for chunk in np.flatnonzero(follows)[::-1]:
+        from_right[chunk - 1] = moves @ through[chunk] @ from_right[chunk]
+        from_right[chunk - 1] /= from_right[chunk - 1].sum()
+
+    scores, codes = np.log(evidence), codes.copy()
+    for words, message in ((starts, from_left), (ends - 1, from_right)):
+        own = (scores[codes[words]] + np.log(message)).astype(scores.dtype)
+        scores, codes[words] = np.concatenate([scores, own]), len(scores) + np.arange(len(own))
+    return forward_backward(scores, codes, borders, transitions)[0]
+
+
 @dataclass
 class LanguageModel:
     """A fitted field; ``lexicons[i]`` lists words of ``languages[i]``.
@@ -114,7 +155,7 @@ class LanguageModel:
         """The prediction for each text, as described at ``predict_language``."""
         words = _letter_words(texts)
         scores = self.word_scores(words.vocabulary)
-        marginals, _ = forward_backward(scores, words.codes, words.offsets, self.transitions)
+        marginals = word_marginals(scores, words.codes, words.offsets, self.transitions)
         owners, n_words = words.owners(), np.diff(words.offsets)
         totals = np.array([np.bincount(owners, column, len(texts)) for column in marginals.T])
         names = pa.array([*self.languages, UNDETERMINED])

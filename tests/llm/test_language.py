@@ -44,6 +44,17 @@ def test_forward_backward_equals_a_sum_over_all_labellings():
     assert found[0] == pytest.approx(marginals) and found[1] == pytest.approx(counts)
 
 
+@pytest.mark.parametrize("chunk_words", [1, 3, 7])
+def test_cutting_long_sequences_changes_no_probability(monkeypatch, chunk_words):
+    monkeypatch.setattr(language, "CHUNK_WORDS", chunk_words)
+    dice, offsets = np.random.default_rng(1), np.array([0, 0, 22, 24, 24, 45, 60, 60])
+    scores, moves = dice.normal(size=(9, 3)), dice.normal(0, 3, (3, 3))
+    problem = scores, dice.integers(9, size=60), offsets, moves
+    assert language.word_marginals(*problem) == pytest.approx(
+        language.forward_backward(*problem)[0]
+    )
+
+
 def test_held_out_documents_are_recognised_and_their_labels_never_read(spark, tmp_path):
     docs = read_corpus(spark, sample_dir("sf0.01"), "documents")
     hidden = docs.withColumn("lang", F.when(fold_of(4) == 2, "xx").otherwise(F.col("lang")))
