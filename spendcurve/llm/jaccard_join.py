@@ -3,6 +3,8 @@
 1. Rows with the same set of shingles become one *node*, so copies are never compared.
 2. Nodes that agree in a band of their MinHash signatures share a bucket. A large bucket is cut into
    blocks of bounded size, and each pair of its blocks is a *tile*, which any task can work on.
+   Nodes that would meet in many large buckets form a *clan*, and meet once in a bucket of their
+   own.
 3. In a tile, pairs compare their signatures band by band, and drop out as soon as the posterior
    probability of reaching the threshold is below the tolerance.
 4. Only nodes with a surviving pair fetch their text, and those pairs are verified exactly.
@@ -19,7 +21,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendcurve.functions.columns import or_zero
@@ -64,28 +66,76 @@ def _sketch(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterat
             )
 
 
-def _tiles(nodes: DataFrame, block_nodes: int) -> DataFrame:
-    """Each node in each of its tiles. ``side`` is 0 or 1 between two blocks, and -1 within one."""
+def _bucket_members(nodes: DataFrame, n_bands: int, block_nodes: int) -> DataFrame:
+    """Rows of (bucket, node, load, clan) for buckets with several nodes, and for the clans' own.
+
+    A clan is named after the lowest node of its members' large buckets, and its bucket is negative.
+    Any clans give the same links; those with many large buckets each are what saves comparisons.
+    """
     load = F.ceil(F.col("n_shingles") / SHINGLES_PER_NODE).alias("load")
-    postings = nodes.select("node", load, F.explode("bands").alias("bucket"))
-    n_blocks = F.least(F.ceil(F.sum("load") / block_nodes), F.count("*")).alias("n_blocks")
-    shared = postings.groupBy("bucket").agg(n_blocks, F.count("*").alias("size")).where("size > 1")
-    own, other = F.pmod(F.xxhash64("node"), "n_blocks"), F.col("other")
-    side = F.when(own == other, -1).otherwise((own > other).cast("int"))
-    tile = F.xxhash64("bucket", F.least(own, other), F.greatest(own, other))
-    band = F.shiftright("bucket", 56).cast("byte")
+    postings = nodes.select(F.explode("bands").alias("bucket"), "node", load)
+    sizes = postings.groupBy("bucket").agg(
+        F.count("*").alias("size"),
+        F.when(F.sum("load") > block_nodes, F.min("node")).alias("lowest"),
+    )
+    shared = store(join_summary(postings, sizes.where("size > 1"), ["bucket"]))
+    clans = (
+        shared.where("lowest IS NOT NULL")
+        .groupBy("node", "load")
+        .agg(F.when(F.count("*") ** 2 >= n_bands, F.min("lowest")).alias("clan"))
+        .where("clan IS NOT NULL")
+    )
+    members = shared.join(clans, ["node", "load"], "left").select("bucket", "node", "load", "clan")
+    return members.union(clans.selectExpr("-1 - clan", "node", "load", "NULL"))
+
+
+def _tiles(members: DataFrame, block_nodes: int) -> DataFrame:
+    """Each member in each of its tiles. ``side`` is 0 or 1 between two blocks, and -1 within one.
+
+    A bucket's largest clan is its host, whose blocks come last and meet only those of the guests.
+    """
+
+    def n_blocks(load: Column, count: Column) -> Column:
+        return F.least(F.ceil(load / block_nodes), count)
+
+    host = F.max(F.when(F.isnotnull("clan"), F.struct("load", "count", "clan")))
+    hosts = [or_zero(host[name]) for name in ("load", "count")]
+    guests = [F.sum(name) - own for name, own in zip(("load", "count"), hosts)]
+    buckets = (
+        members.groupBy("bucket", "clan")
+        .agg(F.sum("load").alias("load"), F.count("*").alias("count"))
+        .groupBy("bucket")
+        .agg(
+            host["clan"].alias("host"),
+            n_blocks(*hosts).alias("n_host_blocks"),
+            n_blocks(*guests).alias("n_guest_blocks"),
+        )
+        .where("n_guest_blocks > 0")
+    )
+    own = F.expr(
+        """IF(clan = host, n_guest_blocks + pmod(xxhash64(node), n_host_blocks),
+        pmod(xxhash64(node), n_guest_blocks))"""
+    )
+    others = F.expr("sequence(0, n_guest_blocks + IF(clan = host, 0, n_host_blocks) - 1)")
+    other = F.col("other")
     return (
-        join_summary(postings, shared, ["bucket"])
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-        .select(tile.alias("tile"), side.alias("side"), band.alias("band"), "node")
-        .join(nodes.select("node", "bands"), "node")
+        join_summary(members, buckets, ["bucket"])
+        .withColumn("other", F.explode(others))
+        .select(
+            F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)).alias("tile"),
+            F.when(own == other, -1).otherwise((own > other).cast("int")).alias("side"),
+            F.greatest(F.shiftright("bucket", 56), F.lit(0)).cast("byte").alias("band"),
+            F.coalesce("clan", -1 - F.col("node")).alias("clan"),
+            "node",
+        )
     )
 
 
 def _prune_tiles(batches: Iterator[pa.RecordBatch], allowed: list[int]) -> Iterator[pa.RecordBatch]:
     """The nodes of surviving pairs: their ``seat`` in the tile, and later partners as bits."""
     for batch in whole_groups(batches, "tile", BLOCK_BYTES):
-        rows, side = np.arange(len(batch)), batch["side"].to_numpy()
+        rows = np.arange(len(batch))
+        side, met_in, clans = (batch[name].to_numpy() for name in ("side", "band", "clan"))
         borders = np.flatnonzero(run_starts(batch["tile"].to_numpy()))
         sizes = np.diff(borders, append=len(batch))
         tile_start, tile_end = np.repeat(borders, sizes), np.repeat(borders + sizes, sizes)
@@ -99,7 +149,8 @@ def _prune_tiles(batches: Iterator[pa.RecordBatch], allowed: list[int]) -> Itera
         for part in slices_by_weight(n_partners, 1 << 16):
             left = np.repeat(rows[part], n_partners[part])
             right = ranges(first_partner[part], n_partners[part])
-            left, right = prune_pairs(bands, left, right, batch["band"].to_numpy(), allowed)
+            strangers = clans[left] != clans[right]
+            left, right = prune_pairs(bands, left[strangers], right[strangers], met_in, allowed)
             bits[8 * bit_offsets[left] + right - tile_start[right]] = True
             paired[left] = paired[right] = True
 
@@ -158,7 +209,8 @@ def _classify(
 
     prune = partial(_prune_tiles, allowed=similarity.allowed_differences())
     survivors = (
-        _tiles(nodes, block_nodes)
+        _tiles(_bucket_members(nodes, similarity.n_bands, block_nodes), block_nodes)
+        .join(nodes.select("node", "bands"), "node")
         .repartition(width, "tile")
         .sortWithinPartitions("tile", "side", "node")
         .mapInArrow(prune, "tile BIGINT, node BIGINT, seat BIGINT, partners BINARY")

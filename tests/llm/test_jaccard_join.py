@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from spendcurve.llm import minhash
+from spendcurve.llm import jaccard_join, minhash
 from spendcurve.llm.components import connected_components
 from spendcurve.llm.jaccard_join import drop_near_copies, find_near_copies
 from spendcurve.llm.queries import NEAR_COPIES_SQL, near_copies
@@ -63,6 +63,14 @@ def test_a_large_group_a_chain_and_odd_rows_equal_brute_force(spark, many_tasks)
     assert {row.doc_id for row in kept} == {row[1] for row in expected}
 
 
+def test_nodes_that_share_many_large_buckets_meet_once(spark):
+    bands = "transform(sequence(0L, 35L), b -> shiftleft(b, 56) + IF((id + b) % 5 = 0, id + 1, 0))"
+    nodes = spark.range(400).selectExpr("id AS node", "100 AS n_shingles", f"{bands} AS bands")
+    tiles = jaccard_join._tiles(jaccard_join._bucket_members(nodes, 36, 50), 50)
+    sizes = [size for _, size in tiles.groupBy("tile").count().collect()]
+    assert (len(sizes), sum(sizes)) == (8 * 9 // 2, 8 * 400) and max(sizes) < 150
+
+
 def test_very_long_texts_are_compared_to_their_ends(spark):
     start, end, other = (prose(n, 40_000) for n in range(3))
     rows = [(1, f"{start} {end}"), (2, _edited(f"{start} {end}", 0, 50)), (3, f"{start} {other}")]
