@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendcurve.llm.exact_dedup import drop_exact_copies
 from spendcurve.llm.jaccard_join import drop_near_copies
-from spendcurve.llm.language import keep_languages, train_language_model
+from spendcurve.llm.language import has_letter, keep_languages, train_language_model
 from spendcurve.llm.mixing import mixed_documents
 from spendcurve.llm.packing import pack_documents
 from spendcurve.llm.queries import standard_mixture
@@ -25,9 +25,11 @@ from spendcurve.sources.workspace import new_run_dir
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents in which one language of the corpus has at least half of the words.
 
-    Texts that are null or have no letter go. A null ``lang`` only leaves a row out of training.
+    Texts that are null or have no letter go. A null ``lang`` only leaves a row out of training,
+    and if no row has a ``lang``, every text with a letter stays.
     """
-    return keep_languages(docs, train_language_model(docs))
+    model = train_language_model(docs)
+    return keep_languages(docs, model) if model.languages else docs.where(has_letter())
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -25,6 +25,7 @@ from spendcurve.llm.sampling import describe_rows, labelled_sample, valid_text
 from spendcurve.llm.words import LETTERS, Words, buckets, char_ngrams, split_words, text_slices
 
 UNDETERMINED = "und"
+LETTER = r"\p{L}"
 FEATURE_BITS = 17
 LONGEST_NGRAM = 3
 LONGEST_AFFIX = 4
@@ -38,9 +39,9 @@ BATCH_SEQUENCES = 128
 def _letter_words(texts: pa.Array) -> Words:
     """The words in lower case, without ASCII digits and punctuation; each has a letter."""
     vocabulary, codes, offsets = split_words(texts, LETTERS)
-    has_letter = pc.match_substring_regex(vocabulary, r"\p{L}").to_numpy(zero_copy_only=False)
-    if not has_letter.all():
-        codes, offsets = codes[has_letter[codes]], offsets_of(has_letter[codes])[offsets]
+    is_word = pc.match_substring_regex(vocabulary, LETTER).to_numpy(zero_copy_only=False)
+    if not is_word.all():
+        codes, offsets = codes[is_word[codes]], offsets_of(is_word[codes])[offsets]
     return Words(pc.utf8_lower(vocabulary), codes, offsets)
 
 
@@ -274,6 +275,11 @@ def predict_language(model: LanguageModel, column: str = "text") -> Column:
     return F.arrow_udf(tag_language, schema)(valid_text(column))
 
 
+def has_letter(column: str = "text") -> Column:
+    """Whether the text can be in any language at all; false for null."""
+    return valid_text(column).rlike(LETTER)
+
+
 def keep_languages(
     docs: DataFrame,
     model: LanguageModel,

@@ -33,6 +33,14 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert_valid_layout(layout, list(rows[4].elements()))
 
 
+def test_a_corpus_without_language_labels_keeps_its_prose(spark):
+    rows = [(1, prose(1, 40)), (2, prose(2, 40, "cc")), (3, "12 + 34"), (4, None), (5, "")]
+    docs = documents(spark, rows)
+    kept = corpus_pipeline.identify_languages(spark, docs, "unused")
+    assert kept.dtypes == docs.dtypes
+    assert sorted(row.doc_id for row in kept.collect()) == [1, 2]
+
+
 def test_no_documents(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
