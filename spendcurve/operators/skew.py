@@ -34,10 +34,15 @@ def _join(
     return joined.drop(*renamed.values())
 
 
-def spread_small_scan(rows: DataFrame) -> DataFrame:
-    """Deal out a scan that has fewer splits than there are cores; a large one is not moved."""
+def spread_small_scan(rows: DataFrame, by: Sequence[str] = (), min_splits: int = 0) -> DataFrame:
+    """Deal out a scan that has fewer splits than there are cores; a large one is not moved.
+
+    Neither is one with fewer than ``min_splits``. Hashing the columns ``by`` spares the sort that
+    dealing rows in turn needs.
+    """
     n_cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(n_cores) if rows.rdd.getNumPartitions() < n_cores else rows
+    is_small = min_splits <= rows.rdd.getNumPartitions() < n_cores
+    return rows.repartition(n_cores, *by) if is_small else rows
 
 
 def measure_salts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -12,7 +12,7 @@ from spendcurve.operators.cleaning import RAW_FIELDS, screen_campaigns
 from spendcurve.operators.outcomes import accepted, refused
 from spendcurve.operators.planning import fill_budget, plan_budgets, with_budget
 from spendcurve.operators.rollups import history
-from spendcurve.plans.inputs import advertiser_models, cells_and_models
+from spendcurve.plans.inputs import advertiser_models, cells_and_models, read_campaigns
 from spendcurve.sources.model_store import save_models
 from spendcurve.sources.outputs import write_tables
 from spendcurve.sources.tables import ADVERTISER, read_table
@@ -41,7 +41,7 @@ def advertiser_response_models(
     periods. An advertiser that can have no model is listed in no_model with the reason.
     """
     out_dir = out_dir or new_run_dir(spark, "advertiser_models")
-    models = store_advertiser_models(read_table(spark, data_dir, "campaigns"), out_dir, alpha)
+    models = store_advertiser_models(read_campaigns(spark, data_dir), out_dir, alpha)
     return coefficients(models).select(
         *ADVERTISER, "channel", "coef", "intercept", "r2", "n_periods"
     )
@@ -85,7 +85,7 @@ def advertiser_budget_reports(
     beside the advertiser's key figures. Without a requested amount, the default budget is split.
     """
     plans = report_advertisers(
-        read_table(spark, data_dir, "campaigns"),
+        read_campaigns(spark, data_dir),
         read_table(spark, data_dir, "budget_requests"),
         out_dir or new_run_dir(spark, "advertiser_reports"),
     )

@@ -10,20 +10,30 @@ from spendcurve.functions.columns import or_unknown
 from spendcurve.modelling.models import fit_models
 from spendcurve.operators.cleaning import RAW_FIELDS, clean_facts
 from spendcurve.operators.rollups import period_channel_cells
-from spendcurve.operators.skew import attach
+from spendcurve.operators.skew import attach, spread_small_scan
 from spendcurve.sources.campaign_csv import write_campaign_csv
 from spendcurve.sources.tables import ADVERTISER, read_table
 from spendcurve.sources.workspace import materialize, new_run_dir
 
 
+def read_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The campaigns table, in enough tasks for all cores to parse it.
+
+    A row group cannot be split, so a table of a few would be parsed by as few tasks. One that fits
+    in a single split is parsed sooner than it could be shuffled.
+    """
+    campaigns = read_table(spark, data_dir, "campaigns")
+    return spread_small_scan(campaigns, ["record_id"], min_splits=2)
+
+
 def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids and the four text fields of the campaigns table."""
-    return read_table(spark, data_dir, "campaigns").select("record_id", *ADVERTISER, *RAW_FIELDS)
+    return read_campaigns(spark, data_dir).select("record_id", *ADVERTISER, *RAW_FIELDS)
 
 
 def read_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned rows of the campaigns table."""
-    return clean_facts(read_table(spark, data_dir, "campaigns"))
+    return clean_facts(read_campaigns(spark, data_dir))
 
 
 def export_csv(campaigns: DataFrame) -> str:

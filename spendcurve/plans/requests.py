@@ -15,7 +15,12 @@ from spendcurve.operators.planning import by_channel, fill_budget, plan_budgets
 from spendcurve.operators.ranges import channel_totals_in_ranges, dated
 from spendcurve.operators.skew import attach, shuffle_width
 from spendcurve.plans.advertisers import store_advertiser_models
-from spendcurve.plans.inputs import advertiser_cells, advertiser_models, cells_and_models
+from spendcurve.plans.inputs import (
+    advertiser_cells,
+    advertiser_models,
+    cells_and_models,
+    read_campaigns,
+)
 from spendcurve.sources.model_store import load_models
 from spendcurve.sources.outputs import write_tables
 from spendcurve.sources.tables import ADVERTISER, REQUEST, read_table
@@ -72,7 +77,7 @@ def allocate_budget_requests(
     if model_dir:
         models = load_models(spark, model_dir)
     else:
-        models = store_advertiser_models(read_table(spark, data_dir, "campaigns"), out_dir)
+        models = store_advertiser_models(read_campaigns(spark, data_dir), out_dir)
     return answer_requests(read_table(spark, data_dir, "budget_requests"), models, out_dir)
 
 

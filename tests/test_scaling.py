@@ -6,6 +6,7 @@ import sys
 from datetime import datetime, timedelta
 from functools import partial
 from itertools import accumulate
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -29,6 +30,7 @@ from spendcurve.plans import (
     advertisers,
     diagnostics,
     history,
+    inputs,
     portfolio,
     profiles,
     quality,
@@ -136,6 +138,18 @@ def test_only_a_scan_with_few_splits_is_dealt_out(spark):
     assert "Exchange" not in _final_plan(spread_small_scan(spark.range(99, numPartitions=n_cores)))
 
 
+def test_campaigns_in_few_splits_are_parsed_by_all_cores(spark, data, settings):
+    def n_tasks():
+        return inputs.read_campaigns(spark, data.dir).rdd.getNumPartitions()
+
+    assert n_tasks() == 1
+    cells = inputs.advertiser_cells(spark, data.dir).collect()
+    n_bytes = Path(data.dir, "campaigns.parquet").stat().st_size
+    settings({"spark.sql.files.maxPartitionBytes": str(n_bytes // 2 + 1)})
+    assert n_tasks() == max(spark.sparkContext.defaultParallelism, 2)
+    assert_rows(inputs.advertiser_cells(spark, data.dir), cells)
+
+
 def _scans_during(spark, action):
     """The format and location of every file scan in the queries that ``action`` runs."""
     events = spark.sparkContext._jsc.sc().listenerBus()
