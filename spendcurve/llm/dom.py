@@ -15,6 +15,11 @@ BLOCKS = frozenset(
     figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup legend li main menu nav ol p pre
     section summary table tbody td tfoot th thead tr ul""".split()
 )
+# Blocks that hold running text, so that a custom element in them is part of that text.
+_RUNNING_TEXT = frozenset("caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th".split())
+# Attributes that say what an element is for. A label does so only if it is a few words long.
+_NAMING = ("class", "id", "role", "itemprop")
+_LABEL_WORDS = 2
 # Elements without content or end tag.
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Elements whose content is not markup and is not shown as text.
@@ -49,8 +54,9 @@ _LONG_NUMBER = re.compile(r"&#0*(\d{1,8})\d*")
 class Tree:
     """Nodes in page order, each after its parent; node 0 is the page and its own parent.
 
-    ``names`` are an element's class, id and role. ``texts`` are empty except in ``TEXT`` leaves,
-    and ``linked`` counts their characters inside links.
+    ``names`` are what an element is called by its attributes or custom tag. ``texts`` are empty
+    except in ``TEXT`` leaves, and ``linked`` counts their characters inside links. A named inline
+    element is a node only if it encloses a whole leaf.
     """
 
     parents: list[int] = field(default_factory=lambda: [0])
@@ -80,7 +86,18 @@ def _describe(attributes: str) -> tuple[str, bool]:
     """An element's names, and whether it is hidden."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "").lower()))
-    return " ".join(values[key] for key in ("class", "id", "role") if key in values), hidden
+    names = [values[key] for key in _NAMING if key in values]
+    label = values.get("aria-label", "").split()
+    return " ".join(names + label if len(label) <= _LABEL_WORDS else names), hidden
+
+
+@dataclass
+class _Inline:
+    """The element that a run of text begins in, and how many of its tag are open."""
+
+    tag: str
+    attributes: str
+    n_open: int = 1
 
 
 class _Builder:
@@ -92,11 +109,17 @@ class _Builder:
         self.linked, self.in_link = 0, False
         self.unread: Counter[str] = Counter()
         self.unread_tag = ""
+        self.has_text = False
+        self.enclosing: _Inline | None = None
 
     def text(self, text: str) -> None:
         if not self.unread_tag:
             self.parts.append(_decode(text))
             self.linked += self.in_link * len(self.parts[-1])
+            if self.parts[-1].strip():
+                self.has_text = True
+                if self.enclosing and not self.enclosing.n_open:
+                    self.enclosing = None
 
     def start(self, tag: str, attributes: str) -> None:
         if self.unread_tag == "p" and tag in BLOCKS:
@@ -118,6 +141,8 @@ class _Builder:
                 self._open(tag, name)
             elif tag == "a":
                 self.in_link = "href" in attributes.lower()
+            elif tag not in ("html", "head", "body") and not attributes.endswith("/"):
+                self._open_inline(tag, attributes)
 
     def end(self, tag: str) -> None:
         if self.unread_tag:
@@ -136,12 +161,30 @@ class _Builder:
             self.in_link = False
         elif tag == "p":
             self.flush()
+        elif self._is_enclosing(tag):
+            self.enclosing.n_open -= 1
 
     def flush(self) -> None:
         if self.parts:
             if text := " ".join("".join(self.parts).split()):
-                self.tree.add(self.stack[-1], TEXT, "", text, min(self.linked, len(text)))
+                parent = self.stack[-1]
+                if self.enclosing and (name := _describe(self.enclosing.attributes)[0]):
+                    parent = self.tree.add(parent, self.enclosing.tag, name)
+                self.tree.add(parent, TEXT, "", text, min(self.linked, len(text)))
             self.parts, self.linked = [], 0
+        self.has_text, self.enclosing = False, None
+
+    def _is_enclosing(self, tag: str) -> bool:
+        return bool(self.enclosing and self.enclosing.n_open and self.enclosing.tag == tag)
+
+    def _open_inline(self, tag: str, attributes: str) -> None:
+        if self._is_enclosing(tag):
+            self.enclosing.n_open += 1
+        elif not self.has_text and self.tree.tags[self.stack[-1]] not in _RUNNING_TEXT:
+            if "-" in tag:
+                self._open(tag, f"{tag} {_describe(attributes)[0]}".rstrip())
+            elif attributes and not (self.enclosing and self.enclosing.n_open):
+                self.enclosing = _Inline(tag, attributes)
 
     def _open(self, tag: str, name: str) -> None:
         self.flush()

@@ -53,13 +53,15 @@ HEADER_WORDS = frozenset(["head", "header", "top"])
 _FAMILY_OF = {tag: n for n, tags in enumerate(TAG_FAMILIES, start=1) for tag in tags.split()}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # These also count inside a longer word, as in "commentlist" or "topnav".
-_BOILERPLATE_STEM = re.compile(r"advert|banner|comment(?!ary)|cookie|footer|menu|nav\b|sidebar")
+_BOILERPLATE_STEM = re.compile(
+    r"\bads|advert|banner|comment(?!ary)|cookie|footer|menu|nav\b|sidebar"
+)
 _SENTENCE_ENDS = tuple(".!?…。！？\"”")
 _LENGTH_STEPS = (1, 12, 25, 50, 100, 200, 500, 1500)
 _SHARE_STEPS = (0.02, 0.1, 0.25, 0.5, 0.75, 0.98)
 _COUNT_STEPS = (1, 2, 3, 5, 10)
 TEMPLATE_VALUES = 256
-N_TEMPLATES = 16
+N_TEMPLATES = 18
 
 
 def name_hint(name: str) -> int:
@@ -106,6 +108,13 @@ class Forest:
             self.add_to_parents(totals, nodes, passed)
         return totals
 
+    def path_maxima(self, values: np.ndarray) -> np.ndarray:
+        """The largest value among each node and all nodes above it."""
+        maxima = values.copy()
+        for nodes in self.levels:
+            maxima[nodes] = np.maximum(maxima[nodes], maxima[self.parents[nodes]])
+        return maxima
+
     def _features(self, family: np.ndarray, hint: np.ndarray, own_linked: np.ndarray) -> np.ndarray:
         own_length = np.array([len(text) for text in self.texts])
         is_sentence = np.array([text.endswith(_SENTENCE_ENDS) for text in self.texts])
@@ -135,6 +144,10 @@ class Forest:
         title, landmark = whereabouts(n_titles, is_title), whereabouts(n_landmarks, own[-1])
         kind = 16 * (is_text + 2 * (n_blocks > 1))
         page_share = share(prose, prose[self.roots])
+        # Messages add up, so a long thread would outvote the one element that marks it as comments
+        # unless all of its nodes saw the mark. A mark around a title or a landmark says less.
+        is_marked = (hint == 1) | (family == _FAMILY_OF["aside"])
+        mark = is_marked * (1 + (n_titles == 0) + (n_titles + n_landmarks == 0))
         templates = [
             family,
             16 * family[self.parents] + family,
@@ -152,6 +165,8 @@ class Forest:
             16 * family + share(linked, length),
             16 * family + share(unmarked, unmarked[self.roots]),
             16 * hint + share(unmarked, unmarked[self.roots]),
+            kind + self.path_maxima(mark) + 4 * self.path_maxima(family == _FAMILY_OF["article"]),
+            16 * family + hint,
         ]
         return np.array(templates) + TEMPLATE_VALUES * np.arange(N_TEMPLATES)[:, None]
 

@@ -144,3 +144,31 @@ def test_no_pages_and_no_labels(spark):
     nothing = spark.createDataFrame([], f"{LABELLED}, url STRING")
     assert page_texts(nothing, nothing).isEmpty()
     assert train_extractor(nothing).extract([_page(1)[1], "text"]) == ["", ""]
+
+
+@pytest.mark.parametrize(
+    ("page", "named_blocks"),
+    [
+        ("<span class=ad>a <span>b</span> c</span> <p>d", [("ad", "a b c"), ("", "d")]),
+        ("<span class=ad>a</span> b", [("", "a b")]),
+        ("a <span class=ad>b</span>", [("", "a b")]),
+        ("<i class=share></i>a", [("", "a")]),
+        ("<pre><span class=comment>a</span></pre>", [("", "a")]),
+        ("<body class=menu>a", [("", "a")]),
+        ("<site-footer id=x>a</site-footer>b", [("site-footer x", "a"), ("", "b")]),
+        ("<p><user-name>a</user-name> b", [("", "a b")]),
+        ("<div aria-label=Advert itemprop=x>a", [("x Advert", "a")]),
+        ("<div aria-label='A story of cookies'>a", [("", "a")]),
+    ],
+)
+def test_an_element_names_a_block_only_if_it_encloses_all_of_it(page, named_blocks):
+    tree = parse(page)
+    leaves = zip(tree.parents, tree.texts)
+    assert [(tree.names[parent], text) for parent, text in leaves if text] == named_blocks
+
+
+def test_a_value_reaches_all_nodes_below_it_and_no_other_page():
+    forest = Forest([parse("<div><p>a</div><p>b"), parse("c")])
+    assert forest.path_maxima(np.array([1, 3, 2, 0, 0, 0, 0, 0])).tolist() == [
+        1, 3, 3, 3, 1, 1, 0, 0
+    ]
