@@ -9,7 +9,8 @@
    twice or left over, and shuffles its documents locally.
 
 Everything here is built from Spark's own functions, and all chance comes from seeded hashes. A tree
-node holds one number per source, so sources should be corpora or sites rather than documents.
+node lists only the sources that have blocks in it, so no level has more entries than there are
+blocks. The root lists them all, so sources should be corpora or sites rather than documents.
 """
 
 from __future__ import annotations
@@ -29,7 +30,8 @@ from spendcurve.sources.workspace import store
 CONTENT = ("text", "source")
 # A prime above any quota: multiplying by it permutes the residues of every quota.
 STRIDE = 2**61 - 1
-LEVELS_PER_STAGE = 10
+# Nodes are dealt to other tasks after this many levels, since those near the root cost the most.
+LEVELS_PER_STAGE = 4
 # Documents of up to this many words make up for what the longer ones miss of a target.
 SHORT_WORDS = 512
 
@@ -104,8 +106,12 @@ def hypergeometric(total: Column, marked: Column, draws: Column, seed: Column) -
     return F.aggregate(F.sequence(low, high), start, step, lambda state: state["best"]["count"])
 
 
-def _draw_vector(quotas: Column, total: Column, draws: Column, seed: Column) -> Column:
-    """A multivariate hypergeometric draw: each source in turn, given what the earlier ones took."""
+def _total(counts: Column) -> Column:
+    return F.aggregate(counts, F.lit(0).cast("long"), lambda so_far, count: so_far + count)
+
+
+def _draw_in_turn(quotas: Column, draws: Column, seed: Column) -> Column:
+    """How many of the ``draws`` fall on each quota, given what the earlier ones took."""
 
     def state_of(total: Column, draws: Column, taken: Column) -> Column:
         return F.struct(total.alias("total"), draws.alias("draws"), taken.alias("taken"))
@@ -120,46 +126,69 @@ def _draw_vector(quotas: Column, total: Column, draws: Column, seed: Column) ->
         # Passing the count through a lambda has it computed once for both of its uses.
         return F.transform(F.array(count), advance)[0]
 
-    start = state_of(total, draws, F.array().cast("array<bigint>"))
+    start = state_of(_total(quotas), draws, F.array().cast("array<bigint>"))
     return F.aggregate(quotas, start, step, lambda state: state["taken"])
 
 
+def multivariate_hypergeometric(quotas: Column, draws: Column, seed: Column) -> Column:
+    """How many items of each kind turn up in ``draws`` draws from an urn that holds ``quotas``.
+
+    A fold copies its result at every step, so a single one would be quadratic in the kinds. The
+    draws are shared among groups of kinds first, and then within each group, which is the same law.
+    """
+    n_kinds = F.greatest(F.size(quotas), F.lit(1))
+    width = F.ceil(F.sqrt(n_kinds)).cast("int")
+    groups = F.transform(F.sequence(F.lit(1), n_kinds, width), lambda n: F.slice(quotas, n, width))
+    shares = _draw_in_turn(F.transform(groups, _total), draws, F.xxhash64(seed, F.lit(-1)))
+
+    def within(group: Column, number: Column) -> Column:
+        return _draw_in_turn(group["quotas"], group["draws"], F.xxhash64(seed, number))
+
+    shared = F.arrays_zip(groups.alias("quotas"), shares.alias("draws"))
+    return F.flatten(F.transform(shared, within))
+
+
 def split_quotas(sources: DataFrame, n_blocks: int, n_shards: int, seed: int) -> DataFrame:
     """Rows of (shard, source_number, start, count) that deal out each source's ``quota`` exactly.
 
-    Sources are numbered from 0, and their quotas total ``n_blocks``. Shards differ by at most one
-    block in size. ``start`` is how many of the source's blocks all earlier shards get.
+    The quotas total ``n_blocks``, and shards differ by at most one block in size. ``start`` is how
+    many of the source's blocks all earlier shards get.
     """
     even, extra = divmod(n_blocks, n_shards)
 
-    def blocks_in(first: Column, end: Column) -> Column:
-        return (end - first) * even + F.least(end, F.lit(extra)) - F.least(first, F.lit(extra))
+    def stretch(source: Column, start: Column, count: Column) -> Column:
+        return F.struct(source.alias("source_number"), start.alias("start"), count.alias("count"))
+
+    def node(first: Column, end: Column, stretches: Column) -> Column:
+        filled = F.filter(stretches, lambda own: own["count"] > 0)
+        fields = {"first": first, "end": end, "stretches": filled, "quotas": filled["count"]}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
 
-    fields = ("first", "end", "quotas", "starts")
+    def head(own: Column, taken: Column) -> Column:
+        return stretch(own["source_number"], own["start"], taken)
 
-    def node(*values: Column) -> Column:
-        return F.struct(*(value.alias(name) for name, value in zip(fields, values)))
+    def tail(own: Column, taken: Column) -> Column:
+        return stretch(own["source_number"], own["start"] + taken, own["count"] - taken)
 
     zero = F.lit(0).cast("long")
-    vector = F.sort_array(F.collect_list(F.struct("source_number", "quota")))["quota"]
-    root = node(zero, zero + n_shards, vector, F.array_repeat(zero, F.size(vector)))
-    nodes = sources.agg(root.alias("root")).select("root.*")
+    whole = F.sort_array(F.collect_list(stretch(F.col("source_number"), zero, F.col("quota"))))
+    nodes = sources.agg(node(zero, zero + n_shards, whole).alias("root"))
+    nodes = nodes.select(F.inline(F.array("root")))
 
-    first, end, quotas, starts, left = map(F.col, (*fields, "left"))
+    first, end = F.col("first"), F.col("end")
     middle = F.shiftright(first + end, 1)
-    node_seed = F.xxhash64(F.lit(seed), first, end)
-    draw = _draw_vector(quotas, blocks_in(first, end), blocks_in(first, middle), node_seed)
-    right = F.zip_with(quotas, left, lambda quota, taken: quota - taken)
-    right_starts = F.zip_with(starts, left, lambda start, taken: start + taken)
-    halves = F.array(node(first, middle, left, starts), node(middle, end, right, right_starts))
+    n_left = (middle - first) * even + F.least(middle, F.lit(extra)) - F.least(first, F.lit(extra))
+    draw = multivariate_hypergeometric(F.col("quotas"), n_left, F.xxhash64(F.lit(seed), first, end))
+    halves = F.array(
+        node(first, middle, F.zip_with("stretches", "left", head)),
+        node(middle, end, F.zip_with("stretches", "left", tail)),
+    )
     children = F.filter(halves, lambda half: half["first"] < half["end"])
-    for level in range(1, (n_shards - 1).bit_length() + 1):
-        nodes = nodes.withColumn("left", draw).select(F.inline(children))
-        if level % LEVELS_PER_STAGE == 0:
+    for level in range((n_shards - 1).bit_length()):
+        if level and level % LEVELS_PER_STAGE == 0:
             nodes = nodes.repartition(shuffle_width(nodes), "first")
-    stretches = F.posexplode(F.arrays_zip(starts.alias("start"), quotas.alias("count")))
-    leaves = nodes.select(first.alias("shard"), stretches.alias("source_number", "stretch"))
-    return leaves.select("shard", "source_number", "stretch.*").where("count > 0")
+        nodes = nodes.withColumn("left", draw).select(F.inline(children))
+    return nodes.select(first.alias("shard"), F.inline("stretches"))
 
 
 def _slots(counts: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 import math
 import re
 from collections import Counter
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -128,5 +129,27 @@ def test_the_tree_deals_out_every_quota_exactly_and_permutations_are_disjoint(sp
     assert variance == pytest.approx(16_000 / n_shards * 9 / 16 * 7 / 16, rel=0.15)
 
 
+def test_vector_draws_follow_the_multivariate_law_across_groups(spark):
+    quotas, draws, n_trials = [2, 1, 0, 3, 2], 4, 6000
+    urn = F.lit(quotas).cast("array<bigint>")
+    drawn = mixing.multivariate_hypergeometric(urn, F.lit(draws).cast("long"), F.col("id"))
+    counts = Counter(tuple(row[0]) for row in spark.range(n_trials).select(drawn).collect())
+    outcomes = [own for own in product(*(range(n + 1) for n in quotas)) if sum(own) == draws]
+    assert set(counts) == set(outcomes)
+    for outcome in outcomes:
+        chance = math.prod(map(math.comb, quotas, outcome)) / math.comb(sum(quotas), draws)
+        assert abs(counts[outcome] - n_trials * chance) < 4 * math.sqrt(n_trials * chance)
+
+
+def test_the_tree_deals_out_very_many_small_sources(spark):
+    n_sources, n_shards = 21_000, 100
+    sources = spark.range(n_sources).selectExpr("int(id) AS source_number", "id % 3 AS quota")
+    counts = mixing.split_quotas(sources, n_sources, n_shards, seed=2).collect()
+    blocks = [(row, row.start + n) for row in counts for n in range(row["count"])]
+    every = [(source, block) for source in range(n_sources) for block in range(source % 3)]
+    assert sorted((row.source_number, block) for row, block in blocks) == every
+    assert Counter(row.shard for row, _ in blocks) == dict.fromkeys(range(n_shards), 210)
+
+
 def test_no_documents(spark):
     assert all(table.isEmpty() for table in standard_mixture(documents(spark, [])))
