@@ -2,8 +2,9 @@
 
 A *blob* is a text, addressed by its SHA-256, and a rule's *version* is a digest of its definition.
 The ledger is a Parquet folder with one row for each pair of blob and rule version ever scanned,
-clean ones included. A run scans only the pairs that the ledger lacks, so an unchanged file costs a
-hash, and a changed rule costs one pass of that rule. The ledger holds positions, never secrets.
+clean ones included. A run finds the pairs that the ledger lacks from the addresses alone, and then
+reads the texts again to scan just those. So an unchanged file is only hashed, and a changed rule
+costs one pass of that rule. The ledger holds positions, never secrets.
 
 Everything here is built from Spark's own functions.
 """
@@ -18,9 +19,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendcurve.llm.rows import text_or_empty
-from spendcurve.operators.skew import join_summary
+from spendcurve.operators.skew import MAX_BROADCAST_KEYS, join_summary
 from spendcurve.sources.outputs import read_if_written
-from spendcurve.sources.workspace import new_run_dir
+from spendcurve.sources.workspace import new_run_dir, store
 
 LEDGER = "blob BINARY, rule_version STRING, spans ARRAY<STRUCT<start: BIGINT, end: BIGINT>>"
 
@@ -91,17 +92,30 @@ def _matches(rule: Rule) -> Column:
     return F.when(F.regexp_like("text", pattern), F.transform(parts, measure))
 
 
-def _scan_unseen(blobs: DataFrame, ledger: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """New ledger rows. All steps share one partitioning by blob, so each text moves once."""
+def _unseen(paths: DataFrame, ledger: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """The blobs of ``paths`` that lack some rule, with the rule versions that are ``due``."""
     seen = ledger.groupBy("blob").agg(F.collect_set("rule_version").alias("seen"))
     due = F.array_except(F.lit([rule.version for rule in rules]), F.coalesce("seen", F.array()))
-    work = blobs.dropDuplicates(["blob"]).join(seen, "blob", "left")
+    blobs = paths.select("blob").distinct().join(seen, "blob", "left")
+    return blobs.select("blob", due.alias("due")).where(F.size("due") > 0)
+
+
+def _with_texts(unseen: DataFrame, n_unseen: int, texts: DataFrame, n_texts: int) -> DataFrame:
+    """One text for each unseen blob. If those are few, all other texts stay where they are read."""
+    if n_unseen <= min(MAX_BROADCAST_KEYS, n_texts // 2):
+        wanted = F.broadcast(unseen.select(F.xxhash64("blob").alias("wanted")))
+        texts = texts.join(wanted, F.xxhash64("blob") == F.col("wanted"), "left_semi")
+    return texts.dropDuplicates(["blob"]).join(unseen.hint("merge"), "blob")
+
+
+def _scan(work: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """New ledger rows. All steps keep the partitioning by blob, so no text moves again."""
 
     def scan(version: Column) -> Column:
         matches = F.coalesce(*(F.when(version == rule.version, _matches(rule)) for rule in rules))
         return F.struct(version.alias("rule_version"), matches.alias("matches"))
 
-    matches = work.select("blob", F.inline(F.transform(due, scan))).select(
+    matches = work.select("blob", F.inline(F.transform("due", scan))).select(
         "blob", "rule_version", F.posexplode_outer("matches").alias("number", "match")
     )
     so_far = Window.partitionBy("blob", "rule_version").orderBy("number")
@@ -142,8 +156,8 @@ def scan_secrets(
     Positions count code points from 0, and ends are exclusive. Texts are scanned whole, a null text
     is the empty blob, nulls in ``path`` are carried along, and no rows give no rows.
     """
-    if not rules:
-        raise ValueError("at least one rule is needed")
+    if not rules or not path:
+        raise ValueError("at least one rule and one path column are needed")
     spark = versions.sparkSession
     ledger_dir = ledger_dir or new_run_dir(spark, "secret-ledger")
     addressed = versions.select(
@@ -153,11 +167,14 @@ def scan_secrets(
     )
     in_force = F.col("rule_version").isin([rule.version for rule in rules])
 
-    before = read_ledger(spark, ledger_dir).where(in_force)
-    _scan_unseen(addressed.drop("path"), before, rules).write.mode("append").parquet(ledger_dir)
+    paths = store(addressed.drop("text"))
+    unseen = store(_unseen(paths, read_ledger(spark, ledger_dir).where(in_force), rules))
+    if n_unseen := unseen.count():
+        work = _with_texts(unseen, n_unseen, addressed.drop("path"), paths.count())
+        _scan(work, rules).write.mode("append").parquet(ledger_dir)
 
     findings = _findings(read_ledger(spark, ledger_dir).where(in_force), rules)
-    return join_summary(addressed, findings, ["blob"], "left").select(
+    return join_summary(paths, findings, ["blob"], "left").select(
         "path",
         F.lower(F.hex("blob")).alias("blob"),
         F.coalesce("findings", F.array()).alias("findings"),
