@@ -196,13 +196,13 @@ def _search_shards(
     min_bytes: int,
     shard_bytes: int,
     scratch: Scratch,
-    width: int,
+    n_receivers: int,
 ) -> Iterator[pa.RecordBatch]:
-    """Cut a task's pieces into shards, and pack each shard's claims for ``width`` receivers."""
+    """Cut a task's pieces into shards, and pack each shard's claims by their receiver."""
     for shard in whole_groups(batches, "shard_key", shard_bytes):
         claims = _search_shard(shard, min_bytes, scratch)
         digests = np.ascontiguousarray(claims["digest"]).view(np.int64)[::2]
-        receivers = np.where(claims["repeated"], claims["content"], digests) % width
+        receivers = np.where(claims["repeated"], claims["content"], digests) % n_receivers
         order = np.argsort(receivers)
         firsts = np.flatnonzero(run_starts(receivers[order]))
         parcels = [part.tobytes() for part in np.split(claims[order], firsts)[1:]]
@@ -297,11 +297,18 @@ def remove_repeated_passages(
         return joined.select(F.array_max("parcel").alias("text"), *_TEXT_KEY, "runs")
 
     piece = F.substring("bytes", F.col("start") + 1, F.col("n_windows") + (min_bytes - 1))
+    undecided = pieces.where("shard_key IS NOT NULL").drop("copied")
+    # A receiver holds its claims in memory, so it answers for a quarter of a shard's windows.
+    n_windows = undecided.agg(F.sum("n_windows")).first()[0] or 0
     search = partial(
-        _search_shards, min_bytes=min_bytes, shard_bytes=shard_bytes, scratch=scratch, width=width
+        _search_shards,
+        min_bytes=min_bytes,
+        shard_bytes=shard_bytes,
+        scratch=scratch,
+        n_receivers=max(width, 4 * n_windows // shard_bytes),
     )
     found = (
-        with_texts(pieces.where("shard_key IS NOT NULL").drop("copied"))
+        with_texts(undecided)
         .select(*_TEXT_KEY, "text.bytes", F.inline(F.coalesce("runs", F.array())))
         .select(*_TEXT_KEY, "start", "crowded", "shard_key", piece.alias("piece"))
         .repartition(width, "shard_key")
