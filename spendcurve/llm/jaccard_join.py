@@ -10,10 +10,14 @@
 4. Only nodes with a surviving pair fetch their text, and those pairs are verified exactly.
 5. A tile reports each node's number of links and a forest that connects what the links connect, so
    pairs never become rows. The components of these forests are the classes.
+
+If only the classes are wanted, connected nodes need not be compared. So each node of a *crowded*
+bucket first meets a few blocks, and the large components found that way are clans that never meet.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
@@ -21,7 +25,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendcurve.functions.columns import or_zero
@@ -39,10 +43,14 @@ from spendcurve.llm.rows import row_key, take_rows
 from spendcurve.llm.sampling import valid_text
 from spendcurve.llm.words import text_slices
 from spendcurve.operators.skew import join_summary, shuffle_width
+from spendcurve.sources.outputs import no_rows
 from spendcurve.sources.workspace import store
 
 # In a block, a long text counts as one node for each so many shingles.
 SHINGLES_PER_NODE = 2000
+# In how many of its crowded buckets a node meets one block first.
+FIRST_MEETINGS = 3
+_EDGES = "node BIGINT, root BIGINT"
 _SKETCHES = """
     key STRUCT<id: BIGINT, content: BIGINT>, doc_id BIGINT, digest BINARY, n_shingles BIGINT,
     bands ARRAY<BIGINT>"""
@@ -66,29 +74,67 @@ def _sketch(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterat
             )
 
 
-def _bucket_members(nodes: DataFrame, n_bands: int, block_nodes: int) -> DataFrame:
-    """Rows of (bucket, node, load, clan) for buckets with several nodes, and for the clans' own.
+def _nodes(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """Each row's sketch, and each ``node`` with its ``first`` row and its number of rows."""
+    doc_id = F.col("doc_id").cast("long")
+    texts = docs.select(row_key().alias("key"), doc_id, valid_text().alias("text"))
+    sketches = store(texts.mapInArrow(partial(_sketch, similarity=similarity), _SKETCHES))
+    nodes = store(
+        sketches.groupBy("digest", "n_shingles", "bands")
+        .agg(F.min(F.struct("key", "doc_id")).alias("first"), F.count("*").alias("n_rows"))
+        .withColumn("node", F.monotonically_increasing_id())
+    )
+    return sketches, nodes
+
 
-    A clan is named after the lowest node of its members' large buckets, and its bucket is negative.
-    Any clans give the same links; those with many large buckets each are what saves comparisons.
-    """
+def _shared_buckets(nodes: DataFrame) -> DataFrame:
+    """Rows of (bucket, node, load, bucket_load, lowest) for the buckets with several nodes."""
     load = F.ceil(F.col("n_shingles") / SHINGLES_PER_NODE).alias("load")
     postings = nodes.select(F.explode("bands").alias("bucket"), "node", load)
     sizes = postings.groupBy("bucket").agg(
         F.count("*").alias("size"),
-        F.when(F.sum("load") > block_nodes, F.min("node")).alias("lowest"),
+        F.sum("load").alias("bucket_load"),
+        F.min("node").alias("lowest"),
     )
-    shared = store(join_summary(postings, sizes.where("size > 1"), ["bucket"]))
+    return store(join_summary(postings, sizes.where("size > 1").drop("size"), ["bucket"]))
+
+
+def _bucket_members(
+    shared: DataFrame, connected: DataFrame, n_bands: int, block_nodes: int
+) -> DataFrame:
+    """Rows of (bucket, node, load, clan) for the ``shared`` buckets, and for the clans' own.
+
+    Nodes that are ``connected`` to one root are a clan with an odd number and no bucket. Another
+    clan is named after the lowest node of its members' large buckets, and its bucket is negative.
+    Any such clans give the same links; those with many large buckets each save comparisons.
+    """
     clans = (
-        shared.where("lowest IS NOT NULL")
+        shared.where(F.col("bucket_load") > block_nodes)
         .groupBy("node", "load")
-        .agg(F.when(F.count("*") ** 2 >= n_bands, F.min("lowest")).alias("clan"))
+        .agg(F.when(F.count("*") ** 2 >= n_bands, 2 * F.min("lowest")).alias("clan"))
         .where("clan IS NOT NULL")
+        .join(connected, "node", "left_anti")
     )
-    members = shared.join(clans, ["node", "load"], "left").select("bucket", "node", "load", "clan")
+    names = clans.select("node", "clan").union(connected.selectExpr("node", "2 * root + 1"))
+    members = shared.join(names, "node", "left").select("bucket", "node", "load", "clan")
     return members.union(clans.selectExpr("-1 - clan", "node", "load", "NULL"))
 
 
+def _first_tiles(crowded: DataFrame, block_nodes: int) -> DataFrame:
+    """Like ``_tiles``, but a node meets only its own block, in a few of its largest buckets.
+
+    Every bucket is cut differently, so links within blocks are enough to connect a large group.
+    """
+    largest = Window.partitionBy("node").orderBy(F.desc("bucket_load"), "bucket")
+    block = F.pmod(F.xxhash64("bucket", "node"), F.ceil(F.col("bucket_load") / block_nodes))
+    return (
+        crowded.withColumn("rank", F.row_number().over(largest))
+        .where(F.col("rank") <= FIRST_MEETINGS)
+        .withColumn("tile", F.xxhash64("bucket", block))
+        .selectExpr("tile", "-1 AS side", "tinyint(0) AS band", "node AS clan", "node")
+    )
+
+
 def _tiles(members: DataFrame, block_nodes: int) -> DataFrame:
     """Each member in each of its tiles. ``side`` is 0 or 1 between two blocks, and -1 within one.
 
@@ -193,53 +239,30 @@ def _verify_tiles(
         yield found.filter(n_links > 0)
 
 
-def _classify(
-    docs: DataFrame, similarity: Similarity, block_nodes: int
-) -> tuple[DataFrame, DataFrame]:
-    """Each row with its links and its class, and each class with its ``first`` row and size."""
+def _link(tiles: DataFrame, nodes: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """Prune and verify the pairs of all tiles, and store their rows of (node, root, n_links)."""
     width = shuffle_width(docs)
-    doc_id = F.col("doc_id").cast("long")
-    texts = docs.select(row_key().alias("key"), doc_id, valid_text().alias("text"))
-    sketches = store(texts.mapInArrow(partial(_sketch, similarity=similarity), _SKETCHES))
-    nodes = store(
-        sketches.groupBy("digest", "n_shingles", "bands")
-        .agg(F.min(F.struct("key", "doc_id")).alias("first"), F.count("*").alias("n_rows"))
-        .withColumn("node", F.monotonically_increasing_id())
-    )
-
     prune = partial(_prune_tiles, allowed=similarity.allowed_differences())
     survivors = (
-        _tiles(_bucket_members(nodes, similarity.n_bands, block_nodes), block_nodes)
-        .join(nodes.select("node", "bands"), "node")
+        tiles.join(nodes.select("node", "bands"), "node")
         .repartition(width, "tile")
         .sortWithinPartitions("tile", "side", "node")
         .mapInArrow(prune, "tile BIGINT, node BIGINT, seat BIGINT, partners BINARY")
         .join(nodes.select("node", "first.key", "n_rows"), "node")
     )
-    links = store(
+    return store(
         take_rows(docs.select("doc_id", "text"), survivors)
         .select("tile", "node", "seat", "partners", "n_rows", valid_text("doc.text").alias("text"))
         .repartition(width, "tile")
         .sortWithinPartitions("tile")
-        .mapInArrow(
-            partial(_verify_tiles, similarity=similarity),
-            "node BIGINT, root BIGINT, n_links BIGINT",
-        )
+        .mapInArrow(partial(_verify_tiles, similarity=similarity), f"{_EDGES}, n_links BIGINT")
     )
 
-    degrees = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-    members = (
-        nodes.select("node", "digest", "first", "n_rows")
-        .join(connected_components(links.select("node", "root")), "node", "left")
-        .withColumn("root", F.coalesce("root", "node"))
-    )
-    classes = members.groupBy("root").agg(
-        F.min("first").alias("first"), F.sum("n_rows").alias("class_size")
-    )
-    n_links = (or_zero("n_links") + F.col("n_rows") - 1).alias("n_links")
-    answers = members.join(degrees, "node", "left").select("digest", "root", n_links)
-    answers = join_summary(answers, classes, ["root"])
-    return sketches.select("doc_id", "digest").join(answers, "digest"), classes
+
+def _with_roots(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Each node with the ``root`` of its class."""
+    rooted = nodes.drop("bands").join(connected_components(edges), "node", "left")
+    return rooted.withColumn("root", F.coalesce("root", "node"))
 
 
 def find_near_copies(
@@ -260,7 +283,21 @@ def find_near_copies(
     links only to texts with the same words; null and empty texts link to each other. Repeated rows
     link to each other too. A null id names a class only if it has no other. No rows give no rows.
     """
-    rows, _ = _classify(docs, similarity, block_nodes)
+    sketches, nodes = _nodes(docs, similarity)
+    nothing_known = no_rows(docs.sparkSession, _EDGES)
+    shared = _shared_buckets(nodes)
+    members = _bucket_members(shared, nothing_known, similarity.n_bands, block_nodes)
+    links = _link(_tiles(members, block_nodes), nodes, docs, similarity)
+
+    rooted = _with_roots(nodes, links.select("node", "root"))
+    classes = rooted.groupBy("root").agg(
+        F.min("first").alias("first"), F.sum("n_rows").alias("class_size")
+    )
+    degrees = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
+    n_links = (or_zero("n_links") + F.col("n_rows") - 1).alias("n_links")
+    answers = rooted.join(degrees, "node", "left").select("digest", "root", n_links)
+    answers = join_summary(answers, classes, ["root"])
+    rows = sketches.select("doc_id", "digest").join(answers, "digest")
     class_id = F.col("first.doc_id")
     kept = F.col("doc_id").eqNullSafe(class_id).alias("kept")
     return rows.select("doc_id", class_id.alias("class_id"), "class_size", "n_links", kept)
@@ -269,6 +306,22 @@ def find_near_copies(
 def drop_near_copies(
     docs: DataFrame, similarity: Similarity = Similarity(), block_nodes: int = 256
 ) -> DataFrame:
-    """Exactly one row of each class of ``find_near_copies``, unchanged and with all columns."""
-    _, classes = _classify(docs, similarity, block_nodes)
-    return take_rows(docs, classes.select("first.key")).select("doc.*")
+    """Exactly one row of each class of ``find_near_copies``, unchanged and with all columns.
+
+    No links are counted, so a very large group of near copies costs work in proportion to its size.
+    """
+    _, nodes = _nodes(docs, similarity)
+    shared, connected = _shared_buckets(nodes), no_rows(docs.sparkSession, _EDGES)
+    # Such a bucket's tiles have four rows per node of the corpus, which is worth a further pass.
+    crowded = shared.where(F.col("bucket_load") > 2 * math.sqrt(nodes.count() * block_nodes))
+    if not crowded.isEmpty():
+        links = _link(_first_tiles(crowded, block_nodes), nodes, docs, similarity)
+        found = connected_components(links.select("node", "root"))
+        large = found.groupBy("root").count().where(F.col("count") >= block_nodes)
+        connected = store(join_summary(found, large, ["root"], "left_semi"))
+
+    members = _bucket_members(shared, connected, similarity.n_bands, block_nodes)
+    links = _link(_tiles(members, block_nodes), nodes, docs, similarity)
+    rooted = _with_roots(nodes, links.select("node", "root").unionByName(connected))
+    picks = rooted.groupBy("root").agg(F.min("first.key").alias("key")).select("key")
+    return take_rows(docs, picks).select("doc.*")

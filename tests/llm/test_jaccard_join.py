@@ -9,6 +9,7 @@ from spendcurve.llm import jaccard_join, minhash
 from spendcurve.llm.components import connected_components
 from spendcurve.llm.jaccard_join import drop_near_copies, find_near_copies
 from spendcurve.llm.queries import NEAR_COPIES_SQL, near_copies
+from spendcurve.sources.outputs import no_rows
 from tests.llm.corpus import documents, odd_rows, prose, words_of
 from tests.support.compare import assert_rows
 from tests.support.datasets import sample_dir
@@ -66,7 +67,8 @@ def test_a_large_group_a_chain_and_odd_rows_equal_brute_force(spark, many_tasks)
 def test_nodes_that_share_many_large_buckets_meet_once(spark):
     bands = "transform(sequence(0L, 35L), b -> shiftleft(b, 56) + IF((id + b) % 5 = 0, id + 1, 0))"
     nodes = spark.range(400).selectExpr("id AS node", "100 AS n_shingles", f"{bands} AS bands")
-    tiles = jaccard_join._tiles(jaccard_join._bucket_members(nodes, 36, 50), 50)
+    shared, connected = jaccard_join._shared_buckets(nodes), no_rows(spark, "node LONG, root LONG")
+    tiles = jaccard_join._tiles(jaccard_join._bucket_members(shared, connected, 36, 50), 50)
     sizes = [size for _, size in tiles.groupBy("tile").count().collect()]
     assert (len(sizes), sum(sizes)) == (8 * 9 // 2, 8 * 400) and max(sizes) < 150
 
@@ -117,3 +119,31 @@ def test_components_of_a_long_path_and_a_star(spark):
 
 def test_no_documents(spark):
     assert find_near_copies(documents(spark, [])).isEmpty()
+    assert drop_near_copies(documents(spark, [])).isEmpty()
+
+
+def test_crowded_buckets_near_the_threshold_lose_no_link_when_dropping(spark):
+    rows = [(n, _edited(prose(n % 2, 120), n, 1 + n % 5 // 2)) for n in range(240)]
+    kept = drop_near_copies(documents(spark, rows), block_nodes=4).collect()
+    classes = {row[1] for row in _expected(rows)}
+    assert sorted(row.doc_id for row in kept) == sorted(classes) and 20 < len(classes) < 200
+
+
+def test_dropping_a_dominant_group_of_near_copies_takes_linear_work(spark, monkeypatch):
+    def changed(key, places):
+        return key, " ".join(f"w{key}" if at in places else word for at, word in enumerate(words))
+
+    def record(tiles, *arguments):
+        seats.append(tiles.count())
+        return real_link(tiles, *arguments)
+
+    words, n_copies, block_nodes = prose("group", 200).split(), 1200, 16
+    rows = [changed(key, {key % 200}) for key in range(10, 10 + n_copies)]
+    # Text 1 is near to one copy only, and texts 2 and 3 share buckets with many but are too far.
+    rows += [(1, f"{rows[90][1]} {prose('tail', 47)}"), (4, prose("stranger", 200))]
+    rows += [changed(key, range(5 * key, 200, 33)) for key in (2, 3)]
+    seats, real_link = [], jaccard_join._link
+    monkeypatch.setattr(jaccard_join, "_link", record)
+    kept = drop_near_copies(documents(spark, rows), block_nodes=block_nodes)
+    assert sorted(row.doc_id for row in kept.collect()) == [1, 2, 3, 4]
+    assert len(seats) == 2 and sum(seats) <= len(rows) * (jaccard_join.FIRST_MEETINGS + 36 + 1)
