@@ -108,16 +108,17 @@ def _bucket_members(
     clan is named after the lowest node of its members' large buckets, and its bucket is negative.
     Any such clans give the same links; those with many large buckets each save comparisons.
     """
-    clans = (
-        shared.where(F.col("bucket_load") > block_nodes)
-        .groupBy("node", "load")
-        .agg(F.when(F.count("*") ** 2 >= n_bands, 2 * F.min("lowest")).alias("clan"))
-        .where("clan IS NOT NULL")
-        .join(connected, "node", "left_anti")
+    lowest = F.when(F.col("bucket_load") > block_nodes, F.col("lowest"))
+    nodes = shared.groupBy("node").agg(
+        F.max("load").alias("load"),
+        F.collect_list("bucket").alias("buckets"),
+        F.when(F.count(lowest) ** 2 >= n_bands, 2 * F.min(lowest)).alias("clan"),
     )
-    names = clans.select("node", "clan").union(connected.selectExpr("node", "2 * root + 1"))
-    members = shared.join(names, "node", "left").select("bucket", "node", "load", "clan")
-    return members.union(clans.selectExpr("-1 - clan", "node", "load", "NULL"))
+    buckets = "IF(root IS NULL AND clan IS NOT NULL, array_append(buckets, -1 - clan), buckets)"
+    # In a clan's own bucket its members count as strangers, so that they are compared there.
+    clan = "IF(bucket < 0, NULL, coalesce(2 * root + 1, clan)) AS clan"
+    members = nodes.join(connected, "node", "left").withColumn("bucket", F.explode(F.expr(buckets)))
+    return members.selectExpr("bucket", "node", "load", clan)
 
 
 def _first_tiles(crowded: DataFrame, block_nodes: int) -> DataFrame:
