@@ -140,9 +140,9 @@ def prepare_from_csv(
     """Turn a campaign CSV into the time series that the model sees, and return it in long form.
 
     Writes that as model_frame_long; input_summary, with the input's shape and totals; and
-    quarantine, for rows with a malformed number, unless ``strict`` fails the run instead. Last
-    comes model_frame, with a spend column per channel and the revenue as ``target``. So if it fails
-    for more channels than ``spark.sql.pivotMaxValues``, the other tables are complete.
+    quarantine, for rows with a malformed number, unless ``strict`` fails the run instead. Beside
+    them goes model_frame, with a spend column per channel and the revenue as ``target``. For more
+    channels than ``spark.sql.pivotMaxValues`` it fails, but only once the others are complete.
     """
     table = scan_csv(spark, csv_path, headers.values())
     rules = CleaningRules(strict, date_format, roi_floor)
@@ -155,10 +155,12 @@ def prepare_from_csv(
         F.col("spend").alias("total_spend"),
         F.col("revenue").alias("total_revenue"),
     )
-    tables = {"input_summary": summary, "quarantine": malformed}
-    grid = write_tables({"model_frame_long": frames.dense_grid(cells), **tables}, out_dir)
-    write_table(frames.model_frame(cells, target), f"{out_dir}/model_frame")
-    return grid["model_frame_long"]
+    writes = [
+        lambda: write_table(frames.dense_grid(cells), f"{out_dir}/model_frame_long"),
+        lambda: write_table(frames.model_frame(cells, target), f"{out_dir}/model_frame"),
+        lambda: write_tables({"input_summary": summary, "quarantine": malformed}, out_dir),
+    ]
+    return concurrently(spark, writes)[0]
 
 
 def budget_report(

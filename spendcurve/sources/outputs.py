@@ -19,7 +19,10 @@ T = TypeVar("T")
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
-    """Run independent Spark actions side by side, in the caller's job group."""
+    """Run independent Spark actions side by side, in the caller's job group.
+
+    All of them run to their end before the first one's error is raised.
+    """
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
