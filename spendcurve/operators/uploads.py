@@ -15,7 +15,7 @@ from spendcurve.functions.csv_text import has_unclosed_quote, split_fields, spli
 from spendcurve.operators.cleaning import RAW_FIELDS, Screening, clean_facts, screen_campaigns
 from spendcurve.operators.planning import with_budget
 from spendcurve.operators.reports import plan_segments
-from spendcurve.operators.skew import attach, explode_range
+from spendcurve.operators.skew import explode_range, join_summary
 from spendcurve.sources.campaign_csv import HEADERS
 from spendcurve.sources.tables import ADVERTISER, FILE
 from spendcurve.sources.upload_folder import MONTH_FIRST
@@ -133,7 +133,9 @@ def newest_cells(cells: DataFrame) -> DataFrame:
         )
     )
     keys = [*ADVERTISER, *FILE, "day"]
-    return attach(cells.withColumn("day", day), winners, keys, ["period", "channel"]).drop("day")
+    # Spark would size the cells by their compressed files and the winners by the spans before they
+    # are unrolled, and broadcast either. Both grow with the uploads.
+    return join_summary(cells.withColumn("day", day), winners.hint("merge"), keys).drop("day")
 
 
 def plan_uploads(

@@ -5,7 +5,9 @@ from datetime import datetime
 import numpy as np
 
 from spendcurve import fit_models
+from spendcurve.operators.uploads import newest_cells, screen_uploads
 from spendcurve.plans import advertisers, uploads
+from spendcurve.sources.tables import read_table
 from tests.support import naive
 from tests.support.compare import assert_rows
 from tests.support.datasets import Dataset, campaign
@@ -52,6 +54,15 @@ def test_a_newer_file_also_replaces_the_days_that_it_leaves_empty(spark, tmp_pat
     assert_rows(models.select("n_periods"), [(3,)])
 
 
+def test_neither_cells_nor_winners_are_broadcast_however_small_they_look(spark, tmp_path):
+    files = [_file(1, 1, "1,A,1,1", "3,A,3,1"), _file(2, 2, "2,A,2,1", "4,A,4,1")]
+    stored = read_table(spark, Dataset.write(tmp_path, campaign_files=files).dir, "campaign_files")
+    cells = screen_uploads(stored, ["advertiser_id", "uploaded_at"]).cells
+    newest = newest_cells(cells).select("file_id", "spend")
+    assert_rows(newest, [(1, 1), (2, 2), (2, 4)])
+    assert "Broadcast" not in newest._jdf.queryExecution().executedPlan().toString()
+
+
 def _score(facts, model):
     table = naive.tabulate(facts)
     coefs = dict(zip(model.channels, model.coefs)) if model else {}
