@@ -2,24 +2,31 @@
 
 A file's name says what its content does not: ``upload-<file_id>_advertiser-<advertiser_id>.csv``,
 with ``_month-first`` before the extension if its dates are written that way. Files may lie in
-sub-folders at any depth, which lets Spark list a large inbox in parallel.
+sub-folders at any depth, which lets a large inbox be listed in parallel.
+
+Spark's writers cannot name files, and its readers bring the status of every file to one process. So
+tasks write, list and read the folder through pyarrow, which takes its credentials from the
+executors' environment.
 """
 
 from __future__ import annotations
 
 import logging
+import math
 import re
 import uuid
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from itertools import accumulate, batched, groupby
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendcurve.session import copy_session
-from spendcurve.sources.workspace import make_folder, qualified
+from spendcurve.sources.outputs import write_table
+from spendcurve.sources.workspace import make_folder, passing_dir, qualified
 
 log = logging.getLogger(__name__)
 
@@ -30,10 +37,20 @@ ANY_AGE = "36500d"
 
 IDS_PER_SHARD = 1000
 WRITES_AT_ONCE = 8
+READS_AT_ONCE = 8
+NAMES_PER_BATCH = 10_000
+BYTES_PER_BATCH = 8 * 2**20
 
 _NAME = r"upload-(-?[0-9]+)_advertiser-(-?[0-9]+)[^/]*\.csv$"
 _MONTH_FIRST_SUFFIX = "_month-first.csv"
-_BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+_HIDDEN = r"\.|_[^=]*$|.*\._COPYING_$"
+# A name is a path below the drop folder, with a slash in front.
+_ARRIVALS = "name STRING, size BIGINT"
+
+
+def _arrow_uri(spark: SparkSession, folder: str) -> str:
+    uri = re.sub(r"^s3[an]:", "s3:", qualified(spark, folder))
+    return quote(uri, safe="/:@")
 
 
 def write_upload_folder(files: DataFrame, folder: str) -> str:
@@ -41,12 +58,10 @@ def write_upload_folder(files: DataFrame, folder: str) -> str:
 
     Neighbouring ids share a sub-folder. For each Arrow batch a task lists those sub-folders, skips
     the files that are there, and writes the others side by side. A file appears under its name only
-    when complete, so a repeated task or run does no harm. Spark's writers cannot name files, so the
-    store is reached through pyarrow, which takes its credentials from the executors' environment.
+    when complete, so a repeated task or run does no harm.
     """
     make_folder(files.sparkSession, folder)
-    uri = re.sub(r"^s3[an]:", "s3:", qualified(files.sparkSession, folder))
-    uri = uri.replace("%", "%25").replace(" ", "%20")
+    uri = _arrow_uri(files.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, root = fs.FileSystem.from_uri(uri)
@@ -78,30 +93,99 @@ def write_upload_folder(files: DataFrame, folder: str) -> str:
     return folder
 
 
-def watch_upload_folder(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
+def _list_files(spark: SparkSession, folder: str, scratch: str) -> DataFrame:
+    """The name and size of every file that is neither hidden nor empty, found level by level."""
+    uri = _arrow_uri(spark, folder)
+
+    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storage, root = fs.FileSystem.from_uri(uri)
+        entries = (
+            (f"{parent}/{entry.base_name}", entry.size, entry.type == fs.FileType.Directory)
+            for batch in batches
+            for parent in batch["name"].to_pylist()
+            for entry in storage.get_file_info(
+                fs.FileSelector(root + parent, allow_not_found=bool(parent))
+            )
+            if not re.match(_HIDDEN, entry.base_name)
+        )
+        schema = pa.schema({"name": pa.string(), "size": pa.int64(), "is_folder": pa.bool_()})
+        for some in batched(entries, NAMES_PER_BATCH):
+            yield pa.record_batch(list(zip(*some)), schema)
+
+    levels, folders = [], spark.range(1, numPartitions=1).select(F.lit("").alias("name"))
+    while True:
+        levels.append(f"{scratch}/level-{len(levels)}")
+        level = folders.mapInArrow(look, f"{_ARRIVALS}, is_folder BOOLEAN")
+        below = write_table(level, levels[-1]).where("is_folder").select("name")
+        if below.isEmpty():
+            entries = spark.read.schema(level.schema).parquet(*levels)
+            return entries.where("NOT is_folder AND size > 0").drop("is_folder")
+        folders = below.repartition(spark.sparkContext.defaultParallelism)
+
+
+def _note_arrivals(spark: SparkSession, folder: str, arrivals: str, files_per_list: int) -> None:
+    """Add lists of the files that are on no list yet to the Parquet folder ``arrivals``.
+
+    Each call writes to a sub-folder of its own, so what a stopped one left unfinished never counts.
+    """
+    make_folder(spark, arrivals)
+    known = spark.read.schema(_ARRIVALS).parquet(arrivals, recursiveFileLookup=True)
+    with passing_dir(spark, "listing") as scratch:
+        unknown = _list_files(spark, folder, scratch).join(known.hint("merge"), "name", "left_anti")
+        new = write_table(unknown, f"{scratch}/new")
+        if n_new := new.count():
+            writer = new.repartition(math.ceil(n_new / files_per_list)).write
+            writer.option("maxRecordsPerFile", files_per_list).parquet(f"{arrivals}/{uuid.uuid4()}")
+    log.info("found %d new files in %s", n_new, folder)
+
+
+def _read_files(listed: DataFrame, folder: str) -> DataFrame:
+    """The name and content of the listed files; the content is null if a file has gone since."""
+    spark = listed.sparkSession
+    uri = _arrow_uri(spark, folder)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storage, root = fs.FileSystem.from_uri(uri)
+
+        def get(name: str) -> bytes | None:
+            try:
+                with storage.open_input_file(root + name) as file:
+                    return file.read()
+            except FileNotFoundError:
+                return None
+
+        with ThreadPoolExecutor(READS_AT_ONCE) as pool:
+            for batch in batches:
+                ends = zip(batch["name"].to_pylist(), accumulate(batch["size"].to_pylist()))
+                for _, group in groupby(ends, lambda pair: pair[1] // BYTES_PER_BATCH):
+                    names = [name for name, _ in group]
+                    contents = pa.array(list(pool.map(get, names)), pa.binary())
+                    yield pa.record_batch({"name": names, "content": contents})
+
+    dealt = listed.repartition(2 * spark.sparkContext.defaultParallelism, "name")
+    return dealt.mapInArrow(read, "name STRING, content BINARY")
+
+
+def watch_upload_folder(
+    spark: SparkSession, folder: str, files_per_batch: int, arrivals: str
+) -> DataFrame:
     """The folder's files as a stream of path, file_id, advertiser_id, date_format and csv_text.
 
+    Each call looks at the folder once and notes its new files in ``arrivals``, in one list per
+    batch. The stream follows those lists, so it has to remember them and not every file. There must
+    be one caller at a time.
+
     The text is null if the file is not UTF-8, and the ids are null if its name has none.
     """
-    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": ANY_AGE}
-    reader = _for_small_files(spark).readStream.option("recursiveFileLookup", True)
-    return reader.load(folder, "binaryFile", _BINARY_FILE, **options).select(
+    _note_arrivals(spark, folder, arrivals, files_per_batch)
+    options = {"maxFilesPerTrigger": 1, "maxFileAge": ANY_AGE, "recursiveFileLookup": True}
+    listed = spark.readStream.load(arrivals, "parquet", _ARRIVALS, **options)
+    path = F.concat(F.lit(qualified(spark, folder).rstrip("/")), "name")
+    files = _read_files(listed, folder).withColumn("path", path)
+    return files.select(
         "path",
         F.regexp_extract("path", _NAME, 1).try_cast("bigint").alias("file_id"),
         F.regexp_extract("path", _NAME, 2).try_cast("bigint").alias("advertiser_id"),
         F.when(F.col("path").endswith(_MONTH_FIRST_SUFFIX), MONTH_FIRST).alias("date_format"),
         F.try_validate_utf8(F.col("content").cast("string")).alias("csv_text"),
     )
-
-
-def _for_small_files(spark: SparkSession) -> SparkSession:
-    """A copy of the session that lists and reads many small files per task.
-
-    By default Spark starts a task for every file that it lists, and for every 32 that it reads.
-    """
-    n_tasks = 2 * spark.sparkContext.defaultParallelism
-    settings = {
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(n_tasks),
-        "spark.sql.files.openCostInBytes": "64k",
-    }
-    return copy_session(spark, settings)

@@ -17,7 +17,7 @@ from spendcurve.sources.outputs import concurrently, read_if_written, write_tabl
 from spendcurve.sources.tables import ADVERTISER, FILE, read_table
 from spendcurve.sources.upload_folder import watch_upload_folder, write_upload_folder
 from spendcurve.sources.versioned import VersionedTable
-from spendcurve.sources.workspace import materialize, new_run_dir
+from spendcurve.sources.workspace import glob_paths, materialize, new_run_dir
 from spendcurve.streaming.feeds import await_all, for_each_batch, replay_table
 
 _FACTS = """
@@ -34,8 +34,12 @@ def maintain_upload_facts(
 ) -> StreamingQuery:
     """Load the CSV files of a drop folder into ``facts``; list refused ones in ``quarantine``.
 
-    Each batch has its own partition of both tables, which a repeat of the batch replaces.
+    Each batch has its own partition of both tables, which a repeat of the batch replaces. The table
+    ``arrivals`` names the files found so far. The folder is looked at once, or every ``interval``.
     """
+    arrivals = f"{out_dir}/arrivals"
+    if glob_paths(spark, f"{out_dir}/facts", "batch=*") and not glob_paths(spark, arrivals, "*"):
+        raise ValueError(f"{out_dir} has facts but no arrivals, so files would be loaded twice")
 
     def load(files: DataFrame, number: int) -> None:
         validated = materialize(validate_uploads(files))
@@ -46,8 +50,14 @@ def maintain_upload_facts(
         partitions = {f"{name}/batch={number}": t.hint("rebalance") for name, t in tables.items()}
         write_tables(partitions, out_dir)
 
-    files = watch_upload_folder(spark, folder, files_per_batch)
-    return for_each_batch(files, load, out_dir, interval)
+    def catch_up() -> StreamingQuery:
+        files = watch_upload_folder(spark, folder, files_per_batch, arrivals)
+        return for_each_batch(files, load, out_dir)
+
+    if not interval:
+        return catch_up()
+    ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    return for_each_batch(ticks, lambda *_: await_all(catch_up()), f"{out_dir}/clock", interval)
 
 
 def upload_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
