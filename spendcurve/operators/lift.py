@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendcurve.functions.columns import or_zero
 from spendcurve.functions.money import join_money, money_sum, split_money
-from spendcurve.operators.skew import attach
+from spendcurve.operators.skew import join_summary
 from spendcurve.sources.tables import ADVERTISER
 from spendcurve.sources.workspace import store
 
@@ -16,7 +18,53 @@ CAMPAIGN = (*ADVERTISER, "campaign_id", "market")
 SMALLEST_BASE = 1e-6
 
 _PARTS = ("micros", "rest")
-_BEFORE, _START, _END = range(3)
+# The eve of the span before a campaign, the eve of the campaign, and its last day.
+_EDGES = ("2 * first - last - 2", "first - 1", "last")
+_SPANS = {"before": _EDGES[:2], "during": _EDGES[1:]}
+
+
+def _readings(facts: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Per advertiser and area, a map from its campaigns' edges to the running revenue on that day.
+
+    An area is one market, or null for all of them. Its window and its map have at most one entry
+    per calendar day.
+    """
+    series, areas = [*ADVERTISER, "area"], F.explode(F.array("market", F.lit(None)))
+    amounts = [part.alias(name) for name, part in zip(_PARTS, split_money("revenue"))]
+    edges = F.explode(F.array(*map(F.expr, _EDGES))).alias("day")
+    daily = (
+        facts.select(*ADVERTISER, "market", "day", *amounts)
+        .unionByName(campaigns.select(*ADVERTISER, "market", edges), allowMissingColumns=True)
+        .withColumn("area", areas)
+        .groupBy(*series, "day")
+        .agg(F.max(F.isnull("micros")).alias("is_edge"), *(F.sum(p).alias(p) for p in _PARTS))
+    )
+    so_far = Window.partitionBy(series).orderBy("day")
+    total = F.struct(*(or_zero(F.sum(part).over(so_far)).alias(part) for part in _PARTS))
+    return (
+        daily.withColumn("total", total)
+        .where("is_edge")
+        .groupBy(*series)
+        .agg(F.map_from_entries(F.collect_list(F.struct("day", "total"))).alias("readings"))
+    )
+
+
+def _with_spans(
+    campaigns: DataFrame, readings: DataFrame, on: Sequence[str], name: str
+) -> DataFrame:
+    """Add the revenue of one area in both spans of each campaign, as ``<name>_<span>_<part>``."""
+
+    def reading(edge: str) -> Column:
+        return F.col("readings")[F.expr(edge)]
+
+    revenues = {
+        f"{name}_{span}_{part}": reading(end)[part] - reading(eve)[part]
+        for span, (eve, end) in _SPANS.items()
+        for part in _PARTS
+    }
+    # Spark's own estimate rests on compressed file sizes and could choose a broadcast.
+    lookup = readings.select(*on, "readings").hint("merge")
+    return join_summary(campaigns, lookup, on).withColumns(revenues).drop("readings")
 
 
 def market_lift(facts: DataFrame) -> DataFrame:
@@ -26,64 +74,41 @@ def market_lift(facts: DataFrame) -> DataFrame:
     grown like the advertiser's other markets. Facts without a market are left out.
 
     A span's revenue is a difference of running totals, kept per market and for all markets. So a
-    campaign costs six lookups, however long it runs and however many run beside it.
+    campaign stays one row and costs six lookups, however long it runs and however many run beside
+    it.
     """
-    cells = store(
-        facts.where("market IS NOT NULL")
-        .groupBy(*CAMPAIGN, F.unix_date(F.to_date("period")).alias("day"))
-        .agg(money_sum("cost").alias("spend"), money_sum("revenue").alias("revenue"))
-    )
+    day = F.unix_date(F.to_date("period")).alias("day")
+    placed = store(facts.where("market IS NOT NULL").select(*CAMPAIGN, day, "cost", "revenue"))
     campaigns = store(
-        cells.where("campaign_id IS NOT NULL")
+        placed.where("campaign_id IS NOT NULL")
         .groupBy(*CAMPAIGN)
         .agg(
             F.min("day").alias("first"),
             F.max("day").alias("last"),
-            money_sum("spend").alias("spend"),
+            money_sum("cost").alias("spend"),
             money_sum("revenue").alias("reported_revenue"),
         )
     )
-
-    # An area is one market, or null for all of them.
-    series, areas = [*ADVERTISER, "area"], F.explode(F.array("market", F.lit(None))).alias("area")
-    daily = (
-        cells.select("*", areas)
-        .groupBy(*series, "day")
-        .agg(*(F.sum(part).alias(name) for name, part in zip(_PARTS, split_money("revenue"))))
-    )
-    days = F.posexplode(F.expr("array(2 * first - last - 2, first - 1, last)")).alias("edge", "day")
-    edges = campaigns.select("*", areas).select("*", days)
-    probes = edges.select(*series, "day").distinct()
-    so_far = Window.partitionBy(series).orderBy("day")
-    readings = daily.unionByName(probes, allowMissingColumns=True).select(
-        *series,
-        "day",
-        F.isnull("micros").alias("is_probe"),
-        *(or_zero(F.sum(part).over(so_far)).alias(part) for part in _PARTS),
+    readings = store(_readings(placed, campaigns)).withColumnRenamed("area", "market")
+    own = _with_spans(
+        campaigns, readings.where("market IS NOT NULL"), [*ADVERTISER, "market"], "own"
     )
+    both = _with_spans(own, readings.where("market IS NULL"), ADVERTISER, "all")
 
-    def between(start: int, end: int, weight: Column) -> Column:
-        sign = (F.col("edge") == end).cast("int") - (F.col("edge") == start).cast("int")
-        return join_money(*(F.sum(sign * weight * F.col(part)) for part in _PARTS))
+    def market(span: str) -> Column:
+        return join_money(*(F.col(f"own_{span}_{part}") for part in _PARTS))
+
+    def control(span: str) -> Column:
+        return join_money(*(F.expr(f"all_{span}_{part} - own_{span}_{part}") for part in _PARTS))
 
-    own = F.isnotnull("area").cast("int")
-    others = 1 - 2 * own
     has_base = F.least("market_before", "control_before") > SMALLEST_BASE
     lift = F.expr("market_during - market_before * (control_during / control_before)")
-    return (
-        attach(edges, readings.where("is_probe"), [*series, "day"], spread=["campaign_id"])
-        .groupBy(
-            *CAMPAIGN,
-            F.date_from_unix_date("first").alias("start_date"),
-            F.date_from_unix_date("last").alias("end_date"),
-            "spend",
-            "reported_revenue",
-        )
-        .agg(
-            between(_BEFORE, _START, own).alias("market_before"),
-            between(_START, _END, own).alias("market_during"),
-            between(_BEFORE, _START, others).alias("control_before"),
-            between(_START, _END, others).alias("control_during"),
-        )
-        .withColumn("lift", F.when(has_base, lift))
-    )
+    return both.select(
+        *CAMPAIGN,
+        F.date_from_unix_date("first").alias("start_date"),
+        F.date_from_unix_date("last").alias("end_date"),
+        "spend",
+        "reported_revenue",
+        *(market(span).alias(f"market_{span}") for span in _SPANS),
+        *(control(span).alias(f"control_{span}") for span in _SPANS),
+    ).withColumn("lift", F.when(has_base, lift))

@@ -1,9 +1,11 @@
 from datetime import date, timedelta
 
+from spendcurve.operators.lift import market_lift
 from spendcurve.plans import history
 from tests.support import naive
 from tests.support.compare import assert_rows
 from tests.support.datasets import Dataset, campaign
+from tests.support.traffic import traffic
 
 
 def test_lift_equals_plain_sums_over_the_spans(spark, data):
@@ -37,3 +39,19 @@ def test_a_market_that_triples_while_the_others_double(spark, tmp_path):
     result = history.campaign_market_lift(spark, Dataset.write(tmp_path, campaigns=rows).dir)
     days = date(2024, 1, 4), date(2024, 1, 5)
     assert_rows(result, [(1, 7, "north", *days, 30, 30, 10, 30, 50, 100, 10)])
+
+
+def test_a_campaign_is_shuffled_as_one_row_however_many_days_it_has(spark, many_tasks):
+    facts = spark.range(0, 20_000, 1, 2).selectExpr(
+        "1L AS advertiser_id",
+        "id DIV 10 AS campaign_id",
+        "string(id DIV 10 % 2) AS market",
+        "timestamp_ntz'2024-01-01' + make_dt_interval(id % 10 + id DIV 10000 * 10) AS period",
+        "1d AS cost",
+        "2d AS revenue",
+    )
+    expected = [(n, 0, 10_000, None) for n in range(1000)]
+    expected += [(n, 10_000, 10_000, 0) for n in range(1000, 2000)]
+    columns = ["campaign_id", "market_before", "control_during", "lift"]
+    moved = traffic(spark, lambda: assert_rows(market_lift(facts).select(columns), expected))
+    assert 0 < moved.shuffled_rows < 4 * len(expected)
