@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,6 +16,9 @@ SALTS = 4
 # Up to this many keys are broadcast; as a hash table of ids they take some tens of megabytes.
 MAX_BROADCAST_KEYS = 1_000_000
 RANGE_CHUNK = 10_000
+# A Bloom filter has a 64-bit word for every few keys, and takes at most 8 MB.
+KEYS_PER_FILTER_WORD = 4
+MAX_FILTER_WORDS = 2**20
 
 
 def shuffle_width(rows: DataFrame) -> int:
@@ -110,14 +114,44 @@ def join_segments(
     return _join(left, right, by, how) if by else attach(left, right, by, [], how, size=1)
 
 
+def _may_be_among(rows: DataFrame, keys: DataFrame, n_keys: int) -> Column:
+    """A condition that holds for all ``rows`` that have one of the ``keys``, and for few others.
+
+    It is a Bloom filter in which a key sets four bits of one word. Its size is bounded, so more
+    other rows pass once there are tens of millions of keys.
+    """
+    if rows.select(keys.columns).dtypes != keys.dtypes:
+        # Equal values of different types have different hashes.
+        return F.lit(True)
+    n_words = min(n_keys // KEYS_PER_FILTER_WORD + 1, MAX_FILTER_WORDS)
+    hashed = F.xxhash64(*keys.columns)
+    word = F.pmod(F.shiftright(hashed, 24), F.lit(n_words))
+    places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in range(0, 24, 6))
+    one = F.lit(1).cast("bigint")
+    flags = (F.call_function("shiftleft", one, place) for place in places)
+    bits = reduce(lambda some, flag: some.bitwiseOR(flag), flags)
+    blank = keys.sparkSession.range(n_words).select("id", F.lit(0))
+    words = (
+        keys.select(word.alias("word"), bits.alias("bits"))
+        .union(blank)
+        .groupBy("word")
+        .agg(F.bit_or("bits").alias("bits"))
+        .agg(F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"])
+    )
+    return F.get(words.scalar(), word.cast("int")).bitwiseAND(bits) == bits
+
+
 def keep_keys(rows: DataFrame, keys: DataFrame, spread: Sequence[str] = ()) -> DataFrame:
     """The ``rows`` that agree with some row of ``keys`` in all of its columns.
 
     The keys are counted. Few are broadcast, which filters a large table where it is read, without
-    a shuffle. Many are joined, salted by ``spread`` as in ``attach`` if one key may dominate.
+    a shuffle. Many are joined to the rows that pass a Bloom filter of them, salted by ``spread`` as
+    in ``attach`` if one key may dominate.
     """
-    if keys.count() <= MAX_BROADCAST_KEYS:
+    n_keys = keys.count()
+    if n_keys <= MAX_BROADCAST_KEYS:
         return _join(rows, F.broadcast(keys), keys.columns, "left_semi")
+    rows = rows.where(_may_be_among(rows, keys, n_keys))
     # Spark's own estimate rests on compressed file sizes and could still choose a broadcast.
     many = keys.hint("merge")
     if spread:
@@ -125,6 +159,20 @@ def keep_keys(rows: DataFrame, keys: DataFrame, spread: Sequence[str] = ()) -> D
     return _join(rows, many, keys.columns, "left_semi")
 
 
+def drop_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The ``rows`` that equal no row of ``keys`` in all of its columns; a null equals nothing.
+
+    The keys are counted. If they are many, ``rows`` is read twice, and only those that pass a Bloom
+    filter of the keys are shuffled to be compared with them.
+    """
+    n_keys = keys.count()
+    if n_keys <= MAX_BROADCAST_KEYS:
+        return rows.join(keys, keys.columns, "left_anti")
+    in_doubt = _may_be_among(rows, keys, n_keys)
+    cleared = rows.where(in_doubt).join(keys.hint("merge"), keys.columns, "left_anti")
+    return cleared.unionByName(rows.where(~in_doubt))
+
+
 def sorted_slices(rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """Cut ``rows`` into ranges of similar size, numbered in order by ``_slice``.
 

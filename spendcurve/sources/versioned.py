@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spendcurve.functions.money import money_sum
+from spendcurve.operators.skew import drop_keys
 from spendcurve.sources.outputs import no_rows
 from spendcurve.sources.workspace import glob_paths
 
@@ -147,7 +148,7 @@ class VersionedTable(_Table):
         )
 
     def _apply(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        untouched = rows.join(changes.select(*self.key), list(self.key), "left_anti")
+        untouched = drop_keys(rows, changes.select(*self.key))
         return self._latest(changes).unionByName(untouched)
 
 
