@@ -154,7 +154,10 @@ def scan_csv(
     layouts = _layouts(files)
     if any(layout.has_breaks for layout in layouts):
         plain, broken = files.where("NOT has_breaks"), files.where("has_breaks")
-        mended = store(join_broken_records(keep_keys(lines, broken.select("file"), ["line"])))
+        # A broadcast leaves the lines in order, and is smaller than Spark's listing of the files.
+        in_order = lines.join(F.broadcast(broken.select("file")), "file", "left_semi")
+        whole, joined = join_broken_records(in_order)
+        mended = whole.unionByName(store(joined))
         lines = keep_keys(lines, plain.select("file"), ["line"]).unionByName(mended)
         files = materialize(plain.unionByName(_find_headers(mended, required)))
         layouts = _layouts(files)

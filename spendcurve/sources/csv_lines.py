@@ -2,19 +2,24 @@
 
 Whether a line begins inside quotes depends on all lines before it. But each line either keeps that
 state, flips it or sets it, so the state follows from running totals: within each split of a file,
-and then from split to split (Ge and others 2019). No task ever holds more than one split.
+and then from split to split (Ge and others 2019). Splits are followed by the tasks that read them,
+so only the lines of broken records are shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from spendcurve.functions.columns import ColumnOrName, as_column
 from spendcurve.functions.csv_text import is_whole_record
-from spendcurve.sources.workspace import store
+from spendcurve.operators.skew import attach
+from spendcurve.sources.workspace import materialize, store
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -37,6 +42,47 @@ def unreadable(text: Column) -> Column:
     return F.raise_error(F.format_string("unreadable CSV record: %s", F.left(text, F.lit(500))))
 
 
+def _follow_quotes(lines: DataFrame) -> DataFrame:
+    """Add whether each line ``continues`` a record and whether it leaves one ``open``.
+
+    Both come twice: ``_if_outside`` holds if the line's split begins outside quotes, and
+    ``_if_inside`` otherwise. The lines must still be in the tasks and the order of their reading.
+    """
+
+    def states(from_outside, from_inside, starts, entered: bool, carried: bool):
+        """The state before and after each line; ``entered`` at ``starts``, ``carried`` at first."""
+        sets = np.r_[True, starts | (from_outside == from_inside)]
+        value = np.r_[carried, np.where(starts & entered, from_inside, from_outside)]
+        flipped = np.logical_xor.accumulate(value & ~sets)
+        last_set = np.flatnonzero(sets)[np.cumsum(sets) - 1]
+        state = (value ^ flipped)[last_set] ^ flipped
+        return np.where(starts, entered, state[:-1]), state[1:]
+
+    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place, carried = None, {"outside": False, "inside": True}
+        for batch in filter(len, batches):
+            file, split = batch["file"], batch["split"]
+            moved = pc.or_(pc.not_equal(file[1:], file[:-1]), pc.not_equal(split[1:], split[:-1]))
+            starts = np.r_[place != (file[0].as_py(), split[0].as_py()), np.asarray(moved)]
+            place = file[-1].as_py(), split[-1].as_py()
+            effects = np.asarray(batch["from_outside"]), np.asarray(batch["from_inside"])
+            columns = {name: batch[name] for name in ("file", "split", "line", "text")}
+            for side in carried:
+                before, after = states(*effects, starts, side == "inside", carried[side])
+                columns |= {f"continues_if_{side}": before, f"open_if_{side}": after}
+                carried[side] = after[-1]
+            yield pa.record_batch(columns)
+
+    schema = """
+        file STRING, split BIGINT, line BIGINT, text STRING, continues_if_outside BOOLEAN,
+        open_if_outside BOOLEAN, continues_if_inside BOOLEAN, open_if_inside BOOLEAN"""
+    ends_open = {
+        "from_outside": opens_quote("text"),
+        "from_inside": opens_quote(F.concat(F.lit('"'), "text")),
+    }
+    return lines.withColumns(ends_open).mapInArrow(follow, schema)
+
+
 def _accumulate(rows: DataFrame, so_far: WindowSpec) -> DataFrame:
     """Replace each row's own effect on the state by that of all rows up to it.
 
@@ -66,31 +112,32 @@ def _glue(parts: DataFrame, within: Sequence[str]) -> DataFrame:
     )
 
 
-def join_broken_records(lines: DataFrame) -> DataFrame:
-    """The ``read_lines`` of whole files with one row per record, at its first line's place."""
-    from_outside = opens_quote("text")
-    from_inside = opens_quote(F.concat(F.lit('"'), "text"))
-    effects = lines.withColumns(
-        {
-            "sets": F.when(from_outside == from_inside, from_outside),
-            "flips": from_outside & ~from_inside,
-        }
+def _entered_open(followed: DataFrame) -> DataFrame:
+    """The splits that begin inside quotes, from the result of ``_follow_quotes``."""
+    outside, inside = (F.max_by(f"open_if_{side}", "line") for side in ("outside", "inside"))
+    effects = followed.groupBy("file", "split").agg(
+        F.when(outside == inside, outside).alias("sets"), (outside & ~inside).alias("flips")
     )
-    in_split = Window.partitionBy("file", "split").orderBy("line")
-    before = {"set_before": F.lag("sets"), "flipped_before": F.lag("flips", default=False)}
-    lines = _accumulate(effects, in_split)
-    lines = store(lines.withColumns({name: lag.over(in_split) for name, lag in before.items()}))
-
     in_file = Window.partitionBy("file").orderBy("split")
-    last_line = [F.max_by(name, "line").alias(name) for name in ("sets", "flips")]
     ends_open = F.coalesce("sets", F.lit(False)) != F.col("flips")
-    splits = _accumulate(lines.groupBy("file", "split").agg(*last_line), in_file).select(
+    splits = _accumulate(effects, in_file).select(
         "file", "split", F.lag(ends_open, default=False).over(in_file).alias("entered_open")
     )
-    parts = lines.join(splits, ["file", "split"]).withColumns(
+    return splits.where("entered_open")
+
+
+def join_broken_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The lines that are records by themselves, and the other records at their first line's place.
+
+    ``lines`` are the ``read_lines`` of whole files, and must not have been shuffled.
+    """
+    followed = store(_follow_quotes(lines))
+    splits = materialize(_entered_open(followed))
+    located = attach(followed, splits, ["file", "split"], ["line"], "left", size=splits.count())
+    parts = located.withColumns(
         {
-            "continues": F.coalesce("set_before", "entered_open") != F.col("flipped_before"),
-            "open": F.coalesce("sets", "entered_open") != F.col("flips"),
+            name: F.expr(f"IF(entered_open, {name}_if_inside, {name}_if_outside)")
+            for name in ("continues", "open")
         }
     )
 
@@ -98,9 +145,5 @@ def join_broken_records(lines: DataFrame) -> DataFrame:
     inside_splits = store(_glue(parts.where(is_cut), ["file", "split"]))
     across_splits = _glue(inside_splits.where(is_cut), ["file"])
     closed = F.when(F.col("open"), unreadable(F.col("text"))).otherwise(True)
-    return (
-        parts.where(~is_cut)
-        .select(columns)
-        .union(inside_splits.where(~is_cut).select(columns))
-        .union(across_splits.where(closed).select(columns))
-    )
+    joined = inside_splits.where(~is_cut).union(across_splits.where(closed))
+    return parts.where(~is_cut).select(columns), joined.select(columns)

@@ -1,8 +1,11 @@
 """What an action moves around, from Spark's own task metrics."""
 
+from contextlib import suppress
 from types import SimpleNamespace
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
+
 
 def traffic(spark, action):
     """The rows that ``action`` shuffles, and the bytes that its tasks hand back as results."""
@@ -18,9 +21,13 @@ def traffic(spark, action):
         (job,) = context.statusTracker().getJobIdsForGroup(group)
         return max(context.statusTracker().getJobInfo(job).stageIds)
 
-    first = mark() + 1
+    first, ran = mark(), []
     action()
-    ran = [stages.lastStageAttempt(number) for number in range(first, mark())]
+    for number in range(first + 1, mark()):
+        with suppress(Py4JJavaError):
+            ran.append(stages.lastStageAttempt(number))
+    # Spark forgets skipped stages first and then the oldest, so none that ran is missing.
+    assert stages.lastStageAttempt(first).stageId() == first
     return SimpleNamespace(
         shuffled_rows=sum(stage.shuffleWriteRecords() for stage in ran),
         result_bytes=sum(stage.resultSize() for stage in ran),

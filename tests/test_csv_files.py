@@ -10,6 +10,7 @@ from spendcurve.plans import portfolio
 from spendcurve.sources.campaign_csv import InputError, scan_csv
 from tests.support import naive
 from tests.support.compare import assert_rows
+from tests.support.traffic import traffic
 
 HEADER = "Date,Channel_Used,Acquisition_Cost,ROI"
 # Each file has facts of cost 1, 2 and 4 on three days, and another column last.
@@ -81,6 +82,15 @@ def test_quoted_line_breaks_are_read_across_any_splits(spark, tmp_path, settings
     assert (plain.rdd.getNumPartitions() > 1) == (split_bytes == "1500")
 
 
+def test_only_the_lines_of_broken_records_are_shuffled(spark, tmp_path, settings, many_tasks):
+    rows = [(str(n), "two\nlines" if n % 100 == 0 else "one, quoted") for n in range(10_000)]
+    text = "a,b\n" + "".join(f'{number},"{note}"\n' for number, note in rows)
+    folder = _folder(tmp_path, {"notes.csv": text})
+    settings({"spark.sql.files.maxPartitionBytes": "32k"})
+    moved = traffic(spark, lambda: assert_rows(scan_csv(spark, folder, ["a"]).rows, rows))
+    assert 0 < moved.shuffled_rows < 500
+
+
 def test_any_file_that_lacks_columns_is_named_with_them(spark, tmp_path):
     files = {
         "good.csv": f"{HEADER}\n2024-01-01,A,500,1\n",
